@@ -1,0 +1,90 @@
+"""Folders on whatever file system the session is configured for, and scratch space in the shared one."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """Listing and small marker files for one folder. Tables are read and written by Spark itself."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def uri(self) -> str:
+        """The folder's absolute address, with its scheme."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._at(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """What lies directly in a subfolder; nothing if it does not exist."""
+        if not self.exists(name):
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._at(name))]
+
+    def create(self, name: str, text: str = "") -> None:
+        """Write a new file. Fails if the file exists."""
+        stream = self._files.create(self._at(name), False)
+        try:
+            if text:
+                stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._at(name))
+        try:
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def make_temporary(self, label: str) -> str:
+        """Make a subfolder with a new, unique name that is removed when the application ends, and return its path."""
+        name = f"panelworks-{label}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        self._files.deleteOnExit(self._at(name))
+        return f"{self.path}/{name}"
+
+
+_scratch_roots: dict[tuple[str, str], str] = {}
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.startswith("local"):
+        return "file://" + tempfile.gettempdir()
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's own part of the shared checkpoint folder."""
+    owner = (spark.sparkContext.applicationId, _shared_folder(spark))
+    if owner not in _scratch_roots:
+        _scratch_roots[owner] = Folder(spark, owner[1]).make_temporary("scratch")
+    return f"{_scratch_roots[owner]}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as read back. Fails if the path exists."""
+    rows.write.parquet(path, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into shared scratch space. The result survives the loss of any executor."""
+    return write_table(rows, scratch_path(rows.sparkSession, label))
