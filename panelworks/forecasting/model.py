@@ -94,11 +94,12 @@ class QuantileForecaster:
                 raise ValueError(f"{len(lost)} of the files under {SERIES_TABLE} are absent")
             settings = saved["encoder"].pop("settings")
             encoder = Encoder(ForecastSettings(WindowShape(**settings.pop("shape")), **settings), **saved["encoder"])
+            layout = len(encoder.input_names()), len(QUANTILES), encoder.settings.shape.horizon
             scales = spark.read.schema(StructType.fromJson(saved["series_schema"]))
             return cls(
                 spec=PanelSpec(**saved["spec"]),
                 encoder=encoder,
-                weights=np.reshape(saved["weights"], (len(encoder.input_names()), len(QUANTILES), -1)),
+                weights=np.reshape(saved["weights"], layout),
                 input_means=np.array(saved["input_means"]),
                 scales=scales.parquet(f"{folder.path}/{SERIES_TABLE}"),
                 typical_scale=tuple(saved["typical_scale"]),

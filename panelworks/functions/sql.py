@@ -17,8 +17,8 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """A Python string as an SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as an SQL string literal. Left alone, ``${...}`` would be taken for a variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{") + "'"
 
 
 def array_of(items: Iterable[object]) -> str:

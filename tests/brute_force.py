@@ -17,7 +17,7 @@ FIELDS = ["date", "hour", "adm_id", "census_id", *DELIVERED_COUNTS]
 def decode(data):
     for name, codec in (("EUC-KR", "euc_kr"), ("UTF-8", "utf-8")):
         try:
-            return name, [line for line in re.split("\r?\n", data.decode(codec).removeprefix("﻿")) if line]
+            return name, [line for line in re.split("\r?\n", data.decode(codec).removeprefix("\ufeff")) if line]
         except UnicodeDecodeError:
             pass
     return None, []

@@ -125,7 +125,7 @@ def _pop_rows():
 
 
 def _odd_lines():
-    junk = ["*", "", "1e3", "+1", "1.", ".5", " 1", "NaN", "-7.9", "0", "1d", "٣", "7.9", "1\r"] * 2
+    junk = ["*", "", "1e3", "+1", "1.", ".5", " 1", "NaN", "-7.9", "0", "1d", "３", "7.9", "1\r"] * 2
     return [
         csv_line(),
         csv_line(),
@@ -205,7 +205,8 @@ def _catalog_pages():
 
 def _issued_forecasts():
     rows = []
-    for model, block, origin in (("a", "007", 200), ("a", "007", 210), ("b", "7", 110), ("b", "late", 20), ("b", "Z ", 255)):
+    runs = [("a", "007", origin) for origin in (2, 200, 210)] + [("b", "7", 110), ("b", "late", 20), ("b", "Z ", 255)]
+    for model, block, origin in runs:
         for horizon in range(-1, 25):
             values = [cycle(origin + horizon, 80.0) * (0.5 + level) for level in QUANTILES.values()]
             values[horizon % 7] = (None, NAN, INF, 1.0, 500.0)[horizon % 5]

@@ -43,3 +43,26 @@ def empty_tables(tmp_path_factory):
 @pytest.fixture(scope="session", params=["tables", "awkward_tables"])
 def any_tables(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for one test."""
+    previous = {}
+
+    def change(name, value):
+        previous.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(settings):
+    """Keeps Spark from merging the tests' small partitions into one."""
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
