@@ -88,8 +88,8 @@ class _Fit:
         # Not ``inv``: the threaded LU routine of some OpenBLAS builds deadlocks in a process that has forked the JVM.
         self.inverse = np.linalg.pinv(gram + np.diag(self.penalty), hermitian=True)
         weights = np.repeat((self.inverse @ moments)[:, None], len(LEVELS), axis=1)
-        weights[0] += _NORMAL_OFFSETS
-        self.weights = self.best_weights = (self.settings.learning_rate * weights).astype(np.float32)
+        weights[0] += self.settings.learning_rate * _NORMAL_OFFSETS
+        self.weights = self.best_weights = weights.astype(np.float32)
         self.log: list[RoundScore] = []
 
     def _penalty(self, names: np.ndarray) -> np.ndarray:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
@@ -41,6 +42,11 @@ def rounded(value: str, places: int) -> str:
     return f"rint(({value}) * 1e{places}) / 1e{places}"
 
 
+def evaluated_once(value: Column) -> Column:
+    """Keep a costly column from being copied into every later filter on it: no filter moves below a generator."""
+    return F.explode(F.array(value))
+
+
 def with_expressions(rows: DataFrame, expressions: Mapping[str, str], drop: Iterable[str] = ()) -> DataFrame:
     """Add or replace columns given as SQL text, and drop others, in one projection."""
     dropped = set(drop)

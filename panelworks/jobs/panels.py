@@ -7,21 +7,25 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelworks.functions.bands import MEASURE_CODES, ROLLUP, TOTAL
+from panelworks.functions.sql import finite
 from panelworks.functions.times import month_index, step_of, step_time
 from panelworks.operators.cleaning import impute_suppressed, rollup_age_bands, valid_rows
 from panelworks.operators.completeness import (
     complete_series_by_count,
     covered_steps,
+    eligible_series,
     series_coverage,
     series_days,
     series_eligibility,
 )
 from panelworks.operators.gaps import resample_mean, trim_and_fill, zero_to_null
-from panelworks.operators.reshape import unpivot_measures, unpivot_periods
+from panelworks.operators.partitions import shuffle_width
+from panelworks.operators.reshape import pack_periods, unpack_periods, unpivot_measures, unpivot_periods
 from panelworks.operators.scaling import zscore_by_series
-from panelworks.operators.series import StepRange, latest_values, select_target
+from panelworks.operators.series import StepRange, keep_series, latest_values, select_target
 from panelworks.panel import PanelSpec
 from panelworks.sources.folders import materialize
 from panelworks.sources.meter_exports import export_cells, meter_readings
@@ -75,6 +79,20 @@ def check_blocks(totals: DataFrame) -> BlockCheck:
     return BlockCheck(series_eligibility(days, BLOCKS, span), span)
 
 
+class EligibleBlocks(NamedTuple):
+    panel: DataFrame
+    ids: DataFrame
+    last_step: int
+
+
+def eligible_block_panel(rows: DataFrame) -> EligibleBlocks:
+    """The eligible blocks' panel, stored for repeated reading, with their ids and the whole table's last hour."""
+    totals = delivered_totals(rows)
+    eligibility, span = check_blocks(totals)
+    ids = eligible_series(eligibility, BLOCKS)
+    return EligibleBlocks(materialize(keep_series(block_panel(totals), ids), "panel"), ids, span.last)
+
+
 class MeterHours(NamedTuple):
     """Hourly means with 0 as null, the table's first and last hour, and the last hour in which any meter was live."""
 
@@ -105,18 +123,24 @@ def month_span(years: range) -> StepRange:
     return StepRange(step_of(dt.datetime(years[0], 1, 1), "month"), step_of(dt.datetime(years[-1], 12, 1), "month"))
 
 
-def _station_months(sheet: DataFrame, years: range) -> DataFrame:
-    return unpivot_periods(sheet.where("station_id IS NOT NULL"), STATIONS.series, STATIONS.target, years)
-
-
 def station_coverage(sheet: DataFrame, years: range = TRAFFIC_YEARS) -> DataFrame:
     """How well each station covers ``years``, over all of its rows."""
-    return series_coverage(_station_months(sheet, years), STATIONS, month_span(years))
+    months = unpivot_periods(sheet.where("station_id IS NOT NULL"), STATIONS.series, STATIONS.target, years)
+    return series_coverage(months, STATIONS, month_span(years))
 
 
 def station_panel(sheet: DataFrame, years: range = TRAFFIC_YEARS) -> DataFrame:
-    """The monthly volumes of the stations that have exactly one for every month of ``years``."""
-    return complete_series_by_count(_station_months(sheet, years), STATIONS, 12 * len(years))
+    """The monthly volumes of the stations that have exactly one for every month of ``years``.
+
+    Rows are shuffled while they are still wide. Those of a station that open in the same month overlap, so they travel
+    as one, and two copies of it are enough to fail the count. That leaves a station one row per month at most.
+    """
+    packed, steps = pack_periods(sheet.where("station_id IS NOT NULL"), STATIONS.series, years)
+    opening = f"array_position(transform(cells, cell -> {finite('cell')} IS NOT NULL), true) AS opening"
+    rows = packed.selectExpr("*", opening).groupBy("station_id", "opening")
+    rows = rows.agg(F.expr("array_repeat(max(cells), int(least(count(*), 2))) AS copies"))
+    rows = rows.repartition(shuffle_width(sheet), "station_id").selectExpr("station_id", "explode(copies) AS cells")
+    return complete_series_by_count(unpack_periods(rows, steps, STATIONS.target), STATIONS, 12 * len(years))
 
 
 def export_station_panel(sheet: DataFrame, path: str, years: range = TRAFFIC_YEARS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.functions.bands import COUNT_PLACES, ROLLUP, WITHHELD_COUNT
-from panelworks.functions.sql import finite, literal, plain_number, quoted, rounded, with_expressions
+from panelworks.functions.sql import evaluated_once, finite, literal, plain_number, quoted, rounded, with_expressions
 from panelworks.functions.text import HEADER_RULES
 from panelworks.functions.times import HOURS_PER_DAY, compose_time, parse_ymd
 
@@ -40,7 +40,8 @@ def cast_by_name(rows: DataFrame, columns: Iterable[str] | None = None) -> DataF
 
 def _with_time(rows: DataFrame, date: str, hour: str) -> DataFrame:
     step = F.expr(f"unix_date(dt) * {HOURS_PER_DAY}L + {quoted(hour)}")
-    return rows.withColumn("dt", parse_ymd(date)).withColumns({"time": compose_time("dt", hour), "step": step})
+    dated = rows.withColumn("dt", evaluated_once(parse_ymd(date)))
+    return dated.withColumns({"time": compose_time("dt", hour), "step": step})
 
 
 def _requirements(hour: str) -> dict[str, str]:

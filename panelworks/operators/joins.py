@@ -24,10 +24,16 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``, uncompressed, against the session's broadcast threshold."""
+    """Whether ``rows`` are within the session's broadcast threshold.
+
+    Spark's estimate from file sizes settles it for small inputs. It knows nothing of what filters and aggregates leave
+    of a large one, so then the rows are measured.
+    """
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
+    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit:
+        return True
     row_bytes = f"octet_length(string(struct(*))) + {8 * len(rows.columns)}"
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= limit
 

@@ -102,13 +102,18 @@ def forecast_vs_actual(
 
 
 def actual_vs_predicted_by_variable(
-    forecasts: DataFrame, by: Sequence[str], categories: Sequence[str], numbers: Sequence[str], bins: int = 10
+    forecasts: DataFrame,
+    by: Sequence[str],
+    categories: Sequence[str],
+    numbers: Sequence[str],
+    bins: int = 10,
+    prediction: str = MEDIAN,
 ) -> DataFrame:
     """Per group, ``variable`` and ``bucket``: rows ``scored``, ``mean_actual`` and ``mean_predicted``.
 
     A category's bucket is its value. ``numbers`` are cut into equal bins between their extremes over all scored rows.
     """
-    scored = scored_rows(forecasts)
+    scored = scored_rows(forecasts, prediction)
     buckets = {name: quoted(name) for name in categories}
     if numbers:
         extremes = scored.selectExpr(*(f"array(min({name}), max({name}))" for name in map(quoted, numbers))).collect()[0]
@@ -116,6 +121,7 @@ def actual_vs_predicted_by_variable(
             place = f"floor({bins} * ({quoted(name)} - {low}D) / ({high}D - {low}D))"
             buckets[name] = "0" if low == high else f"IF({place} = {bins}, {bins - 1}, {place})"
     cells = array_of(f"struct({literal(name)} AS variable, string({text}) AS bucket)" for name, text in buckets.items())
-    return scored.selectExpr(*map(quoted, by), "actual", MEDIAN, f"inline({cells})").groupBy(*by, "variable", "bucket").agg(
-        F.expr("count(*) AS scored"), F.expr("avg(actual) AS mean_actual"), F.expr(f"avg({MEDIAN}) AS mean_predicted")
+    long = scored.selectExpr(*map(quoted, [*by, "actual", prediction]), f"inline({cells})")
+    return long.groupBy(*by, "variable", "bucket").agg(
+        F.expr("count(*) AS scored"), F.avg("actual").alias("mean_actual"), F.avg(prediction).alias("mean_predicted")
     )

@@ -25,6 +25,11 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *map(F.expr, by)) if len(rows.inputFiles()) < cores else rows
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging those that are about to grow."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def explode_range(rows: DataFrame, first: str, last: str, name: str, rebalance: bool = False) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last`` (SQL expressions, inclusive), held in ``name``.
 

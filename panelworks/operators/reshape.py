@@ -41,14 +41,21 @@ def period_columns(columns: Sequence[str]) -> dict[str, dt.datetime]:
     return dict(sorted(months.items(), key=lambda item: item[1]))
 
 
-def unpivot_periods(sheet: DataFrame, ids: Sequence[str], value: str, years: range | None = None) -> DataFrame:
-    """Turn a column per month into rows with a monthly ``step``. Missing cells stay, as null.
-
-    With ``years``, the other years' columns are not read at all.
-    """
+def pack_periods(sheet: DataFrame, ids: Sequence[str], years: range | None = None) -> tuple[DataFrame, list[int]]:
+    """A sheet's month columns as one array, ``cells``, and the step of each. Other ``years`` are not read at all."""
     months = {name: start for name, start in period_columns(sheet.columns).items() if not years or start.year in years}
-    kept = list(map(quoted, ids))
-    cells = f"CAST({array_of(map(quoted, months))} AS array<double>)"
-    steps = f"CAST({array_of(step_of(start, 'month') for start in months.values())} AS array<bigint>)"
-    long = sheet.selectExpr(*kept, f"posexplode({cells}) AS (_place, _cell)")
-    return long.selectExpr(*kept, f"{steps}[_place] AS step", f"{finite('_cell')} AS {quoted(value)}")
+    cells = f"CAST({array_of(map(quoted, months))} AS array<double>) AS cells"
+    return sheet.selectExpr(*map(quoted, ids), cells), [step_of(start, "month") for start in months.values()]
+
+
+def unpack_periods(packed: DataFrame, steps: Sequence[int], value: str) -> DataFrame:
+    """From ``pack_periods``: a row per cell with its monthly ``step``. Missing cells stay, as null."""
+    kept = [quoted(name) for name in packed.columns if name != "cells"]
+    step = f"CAST({array_of(steps)} AS array<bigint>)[_place] AS step"
+    long = packed.selectExpr(*kept, "posexplode(cells) AS (_place, _cell)")
+    return long.selectExpr(*kept, step, f"{finite('_cell')} AS {quoted(value)}")
+
+
+def unpivot_periods(sheet: DataFrame, ids: Sequence[str], value: str, years: range | None = None) -> DataFrame:
+    """Turn a column per month into rows with a monthly ``step``."""
+    return unpack_periods(*pack_periods(sheet, ids, years), value)

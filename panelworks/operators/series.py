@@ -6,13 +6,17 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.sql import quoted
 from panelworks.functions.times import HOURS_PER_DAY, calendar_features, elapsed_features, step_time
 from panelworks.panel import PanelSpec
 
+# Pairing every value with its arrival needs only one shuffle but makes rows four times as wide. Beyond this many
+# values two narrow shuffles cost less. Either way rows combine on the map side.
+_MOST_PAIRED_VALUES = 4
+
 
 class StepRange(NamedTuple):
     """The first and last step of a table. Both are 0 if it has no rows."""
@@ -23,8 +27,12 @@ class StepRange(NamedTuple):
 
 def latest_values(rows: DataFrame, keys: Sequence[str], values: Sequence[str], arrival: str = "received_at") -> DataFrame:
     """One row per key: of each value, the one that arrived last, and among those the greatest."""
-    latest = (f"max(struct({quoted(arrival)}, {name} AS value)).value AS {name}" for name in map(quoted, values))
-    return rows.groupBy(*keys).agg(*map(F.expr, latest))
+    if len(values) <= _MOST_PAIRED_VALUES:
+        latest = (f"max(struct({quoted(arrival)}, {name} AS value)).value AS {name}" for name in map(quoted, values))
+        return rows.groupBy(*keys).agg(*map(F.expr, latest))
+    arrivals = rows.groupBy(*keys, arrival).agg(*(F.expr(f"max({name}) AS {name}") for name in map(quoted, values)))
+    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(arrival)))
+    return arrivals.withColumn("_recency", recency).where("_recency = 1").drop("_recency", arrival)
 
 
 def select_target(rows: DataFrame, ids: Sequence[str], label: str, alias: str) -> DataFrame:

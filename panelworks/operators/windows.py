@@ -11,6 +11,8 @@ from panelworks.panel import PanelSpec, WindowShape
 
 SEGMENT_STEPS = 2_048
 
+_INDEXES = ("start_idx", "end_idx", "first_prediction_idx")
+
 
 def _last_step(panel: DataFrame, spec: PanelSpec, last_step: int | None) -> int:
     return time_bounds(panel, spec).last if last_step is None else last_step
@@ -125,6 +127,11 @@ def prediction_windows(panel: DataFrame, spec: PanelSpec, shape: WindowShape) ->
     )
 
 
+def count_from(windows: DataFrame, zero_step: int) -> DataFrame:
+    """Restate the indexes of windows as steps since ``zero_step``."""
+    return with_expressions(windows, {name: f"{name} - {zero_step}" for name in _INDEXES if name in windows.columns})
+
+
 def filter_windows(windows: DataFrame, first_prediction_idx: int, series: Column | None = None) -> DataFrame:
     """The windows whose horizon starts at one step, optionally only of the series that meet a condition."""
     chosen = windows.where(f"first_prediction_idx = {first_prediction_idx}")

@@ -7,10 +7,11 @@ import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelworks.forecasting.importance import feature_importance, history_importance
 from panelworks.forecasting.model import QuantileForecaster, best_round
-from panelworks.forecasting.prediction import forecast_at_origin, forecast_future
+from panelworks.forecasting.prediction import forecast_at_origin, forecast_future, forecast_unseen_series, predict_point
 from panelworks.forecasting.settings import HOURLY, MONTHLY
 from panelworks.forecasting.training import fit_quantile_forecaster, select_best_model
 from panelworks.forecasting.tuning import best_settings, tune_forecaster
@@ -28,17 +29,24 @@ from panelworks.jobs.panels import (
     block_panel,
     check_blocks,
     delivered_totals,
+    eligible_block_panel,
     export_station_panel,
     meter_hours,
     month_span,
 )
+from panelworks.operators.baseline import last_values
 from panelworks.operators.completeness import eligible_series
-from panelworks.operators.metrics import quantile_loss
-from panelworks.operators.sampling import DEFAULT_SEED, sample_series
-from panelworks.operators.series import keep_series, series_mean
+from panelworks.operators.metrics import (
+    actual_vs_predicted_by_variable,
+    compare_with_baseline,
+    forecast_vs_actual,
+    quantile_loss,
+)
+from panelworks.operators.sampling import DEFAULT_SEED, sample_series, sample_unseen_series
+from panelworks.operators.series import keep_series, series_mean, with_time_features
 from panelworks.operators.windows import lookback_slice
 from panelworks.plans.meters import FIRST_PREDICTED_INDEX
-from panelworks.sources.folders import materialize, scratch_path, write_table
+from panelworks.sources.folders import materialize, scratch_path, write_report
 from panelworks.sources.tables import METER_LINES, POP_ROWS, read_table, read_traffic_sheet
 
 logger = logging.getLogger(__name__)
@@ -50,14 +58,6 @@ QUICK_RETRAINING = replace(HOURLY, window_fraction=0.5)
 UNTIL_STALLED = replace(HOURLY, learning_rate=0.5, max_rounds=45, patience=5, min_delta=1e-4)
 
 
-def _eligible_panel(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, int]:
-    """The eligible blocks' panel, their ids, and the table's last hour."""
-    totals = delivered_totals(read_table(spark, tables, POP_ROWS))
-    eligibility, span = check_blocks(totals)
-    ids = eligible_series(eligibility, BLOCKS)
-    return materialize(keep_series(block_panel(totals), ids), "panel"), ids, span.last
-
-
 def _meter_panel(spark: SparkSession, tables: str) -> tuple[DataFrame, int, int]:
     """The meters' panel, the table's first hour, and the last hour of any series."""
     hours = meter_hours(read_table(spark, tables, METER_LINES))
@@ -70,7 +70,7 @@ def _by_hour(forecasts: DataFrame, ids: tuple[str, ...], *extra: str) -> DataFra
 
 def population_forecast(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """One model over all eligible blocks, and its forecast of the held-out last 24 hours at seven quantiles."""
-    panel, _, last = _eligible_panel(spark, tables)
+    panel, _, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
     return _by_hour(forecast_holdout(panel, BLOCKS, last, work_dir or scratch_path(spark, "forecast")), BLOCKS.series)
 
 
@@ -83,7 +83,7 @@ def population_forecast_recent(spark: SparkSession, tables: str, work_dir: str |
     recent = materialize(block_panel(lookback_slice(totals, BLOCKS, length, day_end)), "recent")
     blocks = eligibility.join(series_mean(recent, BLOCKS), BLOCKS.ids, "left")
     gaps = blocks.selectExpr("census_id", f"{length} - coalesce(steps, 0) AS missing_hours").where("missing_hours > 0")
-    panel = recent.join(write_table(gaps, f"{folder}/left_out"), BLOCKS.ids, "left_anti")
+    panel = recent.join(write_report(gaps, f"{folder}/left_out"), BLOCKS.ids, "left_anti")
     return _by_hour(forecast_holdout(panel, BLOCKS, day_end, folder, QUICK_RETRAINING), BLOCKS.series)
 
 
@@ -91,12 +91,33 @@ def population_forecast_unseen(
     spark: SparkSession, tables: str, work_dir: str | None = None, fraction: float = 0.05, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A model trained on a small sample of blocks, and its forecasts for all blocks, seen or not."""
-    panel, ids, last = _eligible_panel(spark, tables)
+    panel, ids, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
     sample = materialize(sample_series(ids, fraction, seed, at_least=1), "sample")
     forecasts = forecast_holdout(panel, BLOCKS, last, work_dir or scratch_path(spark, "forecast"), sample=sample)
     return _by_hour(forecasts, BLOCKS.series, "seen")
 
 
+def unseen_sample_mae(
+    spark: SparkSession, tables: str, train_fraction: float = 0.05, test_fraction: float = 0.25, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Whether a model of a few blocks carries over: its error, and the baseline's, on each block of a second sample."""
+    panel, ids, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
+    sample = materialize(sample_series(ids, train_fraction, seed, at_least=1), "sample")
+    model = fit_quantile_forecaster(keep_series(panel, sample), BLOCKS, HOURLY, last - HORIZON)
+    others = keep_series(panel, sample_unseen_series(ids, sample, test_fraction, seed))
+    forecasts = forecast_unseen_series(model, others, last - HORIZON)
+    return compare_with_baseline(forecasts.join(last_values(others, BLOCKS, last - HORIZON), BLOCKS.ids), BLOCKS.series)
+
+
+def population_forecast_plot(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
+    """The trained model's holdout forecast laid out for plotting: per block a week of history, the bands and the loss."""
+    panel, _, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
+    times = {"time": step_time("step"), "origin_time": step_time(F.lit(last - HORIZON))}
+    forecasts = forecast_holdout(panel, BLOCKS, last, work_dir or scratch_path(spark, "forecast")).withColumns(times)
+    actuals = panel.withColumns(times).selectExpr("census_id", "time", "xpop AS actual")
+    return forecast_vs_actual(forecasts.drop("step"), actuals, BLOCKS.series, [], HOURLY.shape.history)
+
+
 def measure_forecast(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """One shared model's forecast of the total and two age bands of every eligible block."""
     rows = read_table(spark, tables, POP_ROWS)
@@ -108,7 +129,7 @@ def measure_forecast(spark: SparkSession, tables: str, work_dir: str | None = No
 
 def saved_model_scoring(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """Per block, the holdout error of the baseline, of a fresh model, and of the same model loaded from its files."""
-    panel, _, last = _eligible_panel(spark, tables)
+    panel, _, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
     origin, path = last - HORIZON, f"{work_dir or scratch_path(spark, 'forecast')}/model"
     model = fit_quantile_forecaster(panel, BLOCKS, HOURLY, origin)
     model.save(path)
@@ -190,6 +211,15 @@ def history_step_importance(spark: SparkSession, tables: str) -> DataFrame:
     return history_importance(*_validated_meter_model(spark, tables))
 
 
+def meter_bias_by_variable(spark: SparkSession, tables: str) -> DataFrame:
+    """The meter model's mean forecast beside the mean actual of its validation hours, across each input's values."""
+    model, panel, origin = _validated_meter_model(spark, tables)
+    forecasts = predict_point(model, panel, origin).join(panel.withColumnRenamed("power_usage", "actual"), METERS.keys)
+    inputs = with_time_features(materialize(forecasts, "scored"), METERS, model.encoder.first_step)
+    categories = ["consumer_id", "horizon", "hour", "day", "day_of_week", "month"]
+    return actual_vs_predicted_by_variable(inputs, [], categories, ["hours_from_start"], prediction="prediction")
+
+
 def traffic_forecast(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """One model over all complete road stations, and its forecast of the held-out last year at seven quantiles."""
     folder, span = work_dir or scratch_path(spark, "forecast"), month_span(TRAFFIC_YEARS)

@@ -21,9 +21,16 @@ from panelworks.jobs.ingest import (
     write_daily_parquet,
     write_monthly_parquet,
 )
-from panelworks.operators.cleaning import check_rows, clean_counts, valid_rows
-from panelworks.sources.deliveries import with_source_file
-from panelworks.sources.folders import scratch_path
+from panelworks.operators.cleaning import (
+    check_rows,
+    clean_counts,
+    impute_suppressed,
+    pair_adjacent_bands,
+    rollup_age_bands,
+    valid_rows,
+)
+from panelworks.sources.deliveries import read_deliveries, with_source_file
+from panelworks.sources.folders import Folder, scratch_path
 from panelworks.sources.population_csv import CSV_COLUMNS, audit_deliveries, header_mapping
 from panelworks.sources.store import Store, Table
 from panelworks.sources.tables import CATALOG_PAGES, POP_ARCHIVES, POP_FILES, POP_ROWS, STORED_OBJECTS, read_table
@@ -72,6 +79,18 @@ def daily_parquet_ingest(
     return rows.selectExpr("source_file", "dt", "time", "adm_id", "census_id", *ROLLED_COUNTS)
 
 
+def archive_to_daily_ingest(
+    spark: SparkSession, tables: str, work_dir: str | None = None, months: Sequence[str] | None = None
+) -> DataFrame:
+    """Unpack the published archives into ``unpacked``, load those folders into the store ``daily``, and sum up its days."""
+    folder = work_dir or scratch_path(spark, "archive-days")
+    archive_extract_months(spark, tables, f"{folder}/unpacked", months)
+    if Folder(spark, folder).exists("unpacked"):
+        ingest_daily(read_deliveries(spark, f"{folder}/unpacked"), f"{folder}/daily", reload=False)
+    sums = ("count(*) AS row_count", "count(DISTINCT census_id) AS blocks", "sum(xpop_total) AS total_sum")
+    return read_days(spark, f"{folder}/daily").groupBy("dt").agg(*map(F.expr, sums))
+
+
 def monthly_parquet_compaction(
     spark: SparkSession, tables: str, work_dir: str | None = None, folders: Sequence[str] | None = None
 ) -> DataFrame:
@@ -98,8 +117,8 @@ def invalid_row_quarantine(spark: SparkSession, tables: str, work_dir: str | Non
 
 def age_band_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """The valid rows with withheld counts imputed and each sex's fourteen age bands rolled up to eight."""
-    rows = clean_counts(valid_rows(read_table(spark, tables, POP_ROWS)))
-    return rows.selectExpr("time", "adm_id", "census_id", *ROLLED_COUNTS)
+    rows = impute_suppressed(valid_rows(read_table(spark, tables, POP_ROWS)))
+    return rollup_age_bands(rows, pair_adjacent_bands(rows.columns)).selectExpr("time", "adm_id", "census_id", *ROLLED_COUNTS)
 
 
 def month_end_days_read(spark: SparkSession, tables: str, work_dir: str | None = None, days: int = 14) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the meter queries return, in DuckDB's SQL."""
 
-from panelworks.plans.shared_sql import METERS, inverse_softplus, time_features
+from panelworks.plans.shared_sql import METERS, hourly_windows, inverse_softplus, time_features
 
 _FEATURES = time_features("date", "(SELECT start FROM bounds)")
 _SCALED = f"""{METERS}, stretched AS (
@@ -43,6 +43,10 @@ SELECT (row_number() OVER (ORDER BY consumer_id, date))::INT AS pos, consumer_id
 FROM series QUALIFY pos <= 10
 """
 
+METER_TRAINING_WINDOWS = f"""{METERS}, training AS (
+    SELECT consumer_id, idx, power_usage FROM series WHERE date <= latest - INTERVAL 24 HOUR
+), {hourly_windows("consumer_id", "power_usage")}"""
+
 METER_WINDOW_INPUTS_AT_ORIGIN = f"""{_SCALED}
 SELECT consumer_id, (idx - 208)::INT AS relative_time_idx, power_usage,
        (count(*) FILTER (idx < 208) OVER meter)::INT AS encoder_length, center AS target_center, scale AS target_scale

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +34,9 @@ from panelworks.operators.series import (
     with_time_features,
 )
 from panelworks.panel import HOURLY_WINDOWS
-from panelworks.sources.folders import materialize, scratch_path, write_table
+from panelworks.sources.folders import materialize, scratch_path, write_report
 from panelworks.sources.tables import POP_ROWS, read_table
 
-logger = logging.getLogger(__name__)
-
 
 def _totals(spark: SparkSession, tables: str) -> DataFrame:
     return delivered_totals(read_table(spark, tables, POP_ROWS))
@@ -58,9 +54,7 @@ def population_panel_build(spark: SparkSession, tables: str, work_dir: str | Non
     """The eligible blocks' hourly totals with time features, each block in time order. The rest go to ``left_out``."""
     totals = _totals(spark, tables)
     eligibility, span = check_blocks(totals)
-    report = f"{work_dir or scratch_path(spark, 'population-panel')}/left_out"
-    write_table(eligibility.where("NOT eligible"), report)
-    logger.info("The blocks left out of the panel, and why, are in %s", report)
+    write_report(eligibility.where("NOT eligible"), f"{work_dir or scratch_path(spark, 'population-panel')}/left_out")
     panel = keep_series(block_panel(totals), eligible_series(eligibility, BLOCKS))
     return with_time_features(sort_by_time(panel, BLOCKS), BLOCKS, span.first)
 
@@ -105,18 +99,15 @@ def population_training_windows(spark: SparkSession, tables: str) -> DataFrame:
     totals = _totals(spark, tables)
     start, last = _span(totals)
     training = _filled_panel(totals.where(f"step <= {last - HOURLY_WINDOWS.horizon}"))
-    indexes = (f"{name} - {start} AS {name}" for name in ("start_idx", "end_idx", "first_prediction_idx"))
-    return windows.training_windows(training, BLOCKS, HOURLY_WINDOWS).selectExpr(
-        "census_id", *indexes, "encoder_length", "decoder_length", "history_mean", "target_mean"
-    )
+    samples = windows.training_windows(training, BLOCKS, HOURLY_WINDOWS)
+    return windows.count_from(samples, start).drop("history", "target")
 
 
 def population_prediction_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Each block's one validation sample: its own last 24 hours and the week before them."""
     totals = _totals(spark, tables)
-    index = f"first_prediction_idx - {_span(totals).first} AS first_prediction_idx"
     samples = windows.prediction_windows(_filled_panel(totals), BLOCKS, HOURLY_WINDOWS)
-    return samples.selectExpr("census_id", index, "encoder_length", "history", "target")
+    return windows.count_from(samples, _span(totals).first)
 
 
 def block_codes_and_scales(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the population panel queries return, in DuckDB's SQL."""
 
-from panelworks.plans.shared_sql import POPULATION, inverse_softplus, time_features
+from panelworks.plans.shared_sql import POPULATION, hourly_windows, inverse_softplus, time_features
 
 _MEASURES = f"""{POPULATION}, measures AS (
     SELECT census_id, time, measure, xpop,
@@ -39,22 +39,10 @@ SELECT census_id, time, idx AS hours_from_start, xpop, is_filled FROM filled
 """
 
 POPULATION_TRAINING_WINDOWS = f"""{POPULATION}, training AS (
-    SELECT census_id, idx, xpop, lo, ending FROM filled JOIN (
+    SELECT census_id, idx, xpop FROM filled JOIN (
         SELECT census_id, max(idx) AS ending FROM panel WHERE idx <= (SELECT max(idx) - 24 FROM panel) GROUP BY ALL
     ) USING (census_id) WHERE idx <= ending
-), spans AS (
-    SELECT census_id, idx AS start_idx, least(idx + 191, ending) AS end_idx FROM training
-    UNION SELECT census_id, greatest(idx - 191, lo), idx FROM training
-), samples AS (
-    SELECT *, end_idx - start_idx + 1 AS steps, least(24, steps - 84)::INT AS decoder_length,
-           end_idx - decoder_length + 1 AS first_prediction_idx
-    FROM spans WHERE steps >= 85
-)
-SELECT census_id, start_idx, end_idx, first_prediction_idx, (steps - decoder_length)::INT AS encoder_length,
-       decoder_length, list_avg(series[start_idx - lo + 1 : first_prediction_idx - lo]) AS history_mean,
-       list_avg(series[first_prediction_idx - lo + 1 : end_idx - lo + 1]) AS target_mean
-FROM samples JOIN (SELECT census_id, lo, list(xpop ORDER BY idx) AS series FROM training GROUP BY ALL) USING (census_id)
-"""
+), {hourly_windows("census_id", "xpop")}"""
 
 POPULATION_PREDICTION_WINDOWS = f"""{POPULATION}
 SELECT census_id, hi - 23 AS first_prediction_idx, (count(*) - 24)::INT AS encoder_length,

@@ -19,6 +19,25 @@ def time_features(time: str, origin: str) -> str:
         (isodow({time}) - 1)::INT AS day_of_week, month({time})::INT AS month"""
 
 
+def hourly_windows(key: str, value: str) -> str:
+    """The end of a statement that lists the sliding samples of a table named ``training``."""
+    return f"""lists AS (
+    SELECT {key}, min(idx) AS lo, max(idx) AS hi, list({value} ORDER BY idx) AS items FROM training GROUP BY ALL
+), spans AS (
+    SELECT {key}, idx AS start_idx, least(idx + 191, hi) AS end_idx FROM training JOIN lists USING ({key})
+    UNION SELECT {key}, greatest(idx - 191, lo), idx FROM training JOIN lists USING ({key})
+), samples AS (
+    SELECT *, end_idx - start_idx + 1 AS steps, least(24, steps - 84)::INT AS decoder_length,
+           end_idx - decoder_length + 1 AS first_prediction_idx
+    FROM spans WHERE steps >= 85
+)
+SELECT {key}, start_idx, end_idx, first_prediction_idx, (steps - decoder_length)::INT AS encoder_length,
+       decoder_length, list_avg(items[start_idx - lo + 1 : first_prediction_idx - lo]) AS history_mean,
+       list_avg(items[first_prediction_idx - lo + 1 : end_idx - lo + 1]) AS target_mean
+FROM samples JOIN lists USING ({key})
+"""
+
+
 CLEAN_COUNTS = ", ".join(f"round({' + '.join(map(imputed, parts))}, 4) AS {name}" for name, parts in ROLLUP.items())
 
 POPULATION = f"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from panelworks.functions.times import epoch_seconds, step_time
@@ -18,13 +16,11 @@ from panelworks.jobs.panels import (
 from panelworks.operators.completeness import completeness_by_start_year
 from panelworks.operators.reshape import unpivot_periods
 from panelworks.operators.scaling import group_normalize
-from panelworks.operators.windows import training_windows
+from panelworks.operators.windows import count_from, prediction_windows, training_windows
 from panelworks.panel import MONTHLY_WINDOWS
-from panelworks.sources.folders import scratch_path
+from panelworks.sources.folders import scratch_path, write_report
 from panelworks.sources.tables import read_traffic_sheet
 
-logger = logging.getLogger(__name__)
-
 STATION_ATTRIBUTES = ("station_id", "route_name", "section_name", "lanes", "address")
 
 _BEFORE_FIRST = month_span(TRAFFIC_YEARS).first - 1
@@ -51,19 +47,27 @@ def traffic_completeness_by_start_year(spark: SparkSession, tables: str) -> Data
 
 
 def traffic_panel_build(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
-    """The complete stations as a standardized long panel, saved as CSV under ``panel`` and read back."""
-    path = f"{work_dir or scratch_path(spark, 'traffic')}/panel"
-    panel = export_station_panel(read_traffic_sheet(spark, tables), path)
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("%d stations are complete; their panel is in %s", panel.where("time_idx = 1").count(), path)
-    return panel
+    """The complete stations as a standardized long panel, saved as CSV in ``panel`` and read back.
+
+    ``station_counts`` says how many stations there are and how many of them are complete.
+    """
+    sheet, folder = read_traffic_sheet(spark, tables), work_dir or scratch_path(spark, "traffic")
+    counts = station_coverage(sheet).selectExpr("count(*) AS stations", "count_if(complete) AS complete")
+    write_report(counts, f"{folder}/station_counts")
+    return export_station_panel(sheet, f"{folder}/panel")
 
 
 def traffic_training_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Training samples of 24 months of history and the 12 that follow, none of them from the held-out year."""
     training = station_panel(read_traffic_sheet(spark, tables)).where(f"step <= {_CUTOFF}")
-    index = f"first_prediction_idx - {_BEFORE_FIRST} AS first_prediction_idx"
-    return training_windows(training, STATIONS, MONTHLY_WINDOWS).selectExpr("station_id", index, "history", "target")
+    samples = count_from(training_windows(training, STATIONS, MONTHLY_WINDOWS), _BEFORE_FIRST)
+    return samples.selectExpr("station_id", "first_prediction_idx", "history", "target")
+
+
+def traffic_prediction_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Each complete station's one validation sample: the held-out year and the 24 months before it."""
+    samples = prediction_windows(station_panel(read_traffic_sheet(spark, tables)), STATIONS, MONTHLY_WINDOWS)
+    return count_from(samples, _BEFORE_FIRST).drop("encoder_length")
 
 
 def traffic_training_scaling(spark: SparkSession, tables: str) -> DataFrame:

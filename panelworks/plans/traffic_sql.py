@@ -45,6 +45,12 @@ SELECT station_id, time_idx AS first_prediction_idx,
 FROM panel WINDOW station AS (PARTITION BY station_id ORDER BY time_idx) QUALIFY time_idx BETWEEN 25 AND 109
 """
 
+TRAFFIC_PREDICTION_WINDOWS = f"""{_TRAFFIC}
+SELECT station_id, 121::BIGINT AS first_prediction_idx, list(volume ORDER BY date)[97:120] AS history,
+       list(volume ORDER BY date)[121:] AS target
+FROM panel GROUP BY station_id
+"""
+
 TRAFFIC_TRAINING_SCALING = f"""{_TRAFFIC}
 SELECT station_id, time_idx, time_idx <= 120 AS is_training, volume, center, scale, (volume - center) / scale AS z
 FROM panel JOIN (

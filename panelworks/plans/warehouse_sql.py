@@ -11,6 +11,10 @@ FROM (SELECT adm_id, census_id, count(*) AS row_count FROM valid GROUP BY ALL)
 LEFT JOIN pop_info USING (adm_id, census_id)
 """
 
+DIMENSION_ROWS_IN_USE = f"""{POPULATION}
+SELECT pop_id, adm_id, census_id FROM pop_info SEMI JOIN valid USING (adm_id, census_id)
+"""
+
 FACT_LOAD_REJECTS = f"""{POPULATION}
 SELECT census_id, time, adm_id, registered_adm_id, in_dimension, xpop AS xpop_total, received_at
 FROM valid JOIN registered USING (census_id) WHERE adm_id <> registered_adm_id

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.text import file_folder, file_stem
 from panelworks.operators.joins import lookup_join
+from panelworks.sources.folders import Folder
 
 IS_CSV = "endswith(file_path, '.csv')"
 _IDENTITY = ["file_path", "delivery_id"]
 
 
-def read_deliveries(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The files under ``paths`` as deliveries. ``file_path`` is a file's name with the folder that directly holds it."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return files.load(paths if isinstance(paths, str) else list(paths)).selectExpr(
+def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The files anywhere under a folder as deliveries, received when last modified. Paths are relative to ``root``."""
+    depth = Folder(spark, root).uri().rstrip("/").count("/") + 1
+    return spark.read.load(root, "binaryFile", recursiveFileLookup=True).selectExpr(
         "xxhash64(path, modificationTime, length) AS delivery_id",
-        "substring_index(path, '/', -2) AS file_path",
+        f"regexp_replace(path, '^([^/]*/){{{depth}}}', '') AS file_path",
         "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01 00:00:00') AS received_at",
         "content AS file_bytes",
     )

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
+LOGGED_REPORT_ROWS = 10
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -24,7 +28,7 @@ class Folder:
 
     def uri(self) -> str:
         """The folder's absolute address, with its scheme."""
-        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString().replace(":///", ":/", 1)
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
@@ -85,6 +89,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_report(rows: DataFrame, path: str) -> DataFrame:
+    """``write_table`` for a table that people read. The log says where it is and shows how it begins."""
+    report = write_table(rows, path)
+    if logger.isEnabledFor(logging.INFO):
+        first = [row.asDict() for row in report.head(LOGGED_REPORT_ROWS)]
+        logger.info("%s holds %d rows, beginning with %s", path, report.count(), first)
+    return report
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space. The result survives the loss of any executor."""
     return write_table(rows, scratch_path(rows.sparkSession, label))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.functions.sql import plain_number, quoted
+from panelworks.functions.sql import evaluated_once, plain_number, quoted
 from panelworks.functions.times import hour_step, parse_time
 from panelworks.operators.joins import lookup_join
 from panelworks.operators.partitions import spread
@@ -35,7 +35,7 @@ def named_meters(headers: DataFrame) -> DataFrame:
 
 def _with_time(lines: DataFrame) -> DataFrame:
     first_field = f"""replace(substring_index(line_text, '{SEPARATOR}', 1), '"') AS time"""
-    return lines.where("line_no != 1").selectExpr("*", first_field).withColumn("time", parse_time("time"))
+    return lines.where("line_no != 1").selectExpr("*", first_field).withColumn("time", evaluated_once(parse_time("time")))
 
 
 def timeless_lines(lines: DataFrame) -> DataFrame:

@@ -8,21 +8,21 @@ expressions. The result is a *scan*: one row per data line, with the 33 typed co
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.functions.bands import DELIVERED_COUNTS
-from panelworks.functions.sql import array_of, literal, quoted
+from panelworks.functions.sql import array_of, literal, plain_number, quoted, with_expressions
 from panelworks.functions.text import translated_header
 from panelworks.operators.cleaning import TYPE_RULES, cast_by_name, check_rows
 from panelworks.operators.partitions import flat_map, spread
 from panelworks.sources.deliveries import IS_CSV, current_deliveries, read_deliveries, with_source_file
 
-CSV_COLUMNS = {"date": "string", "hour": "int", "adm_id": "string", "census_id": "string"} | dict.fromkeys(
-    DELIVERED_COUNTS, "double"
-)
+_KEYS = {"date": "string", "hour": "int", "adm_id": "string", "census_id": "string"}
+CSV_COLUMNS = _KEYS | dict.fromkeys(DELIVERED_COUNTS, "double")
 # The encodings that a file may have, in the order in which they are tried, with Python's codec for each.
 ENCODINGS = {"EUC-KR": "euc_kr", "UTF-8": "utf-8-sig"}
 
@@ -30,24 +30,33 @@ BLOCK_LENGTH = 128 << 10
 BLOCK_COLUMNS = {"part": pa.int64()} | dict.fromkeys(["problem", "encoding", "header", "body"], pa.string())
 
 
+def _as_utf8(data: bytes) -> tuple[str, bytes] | None:
+    """A file's encoding and its text in UTF-8; None if it fits no encoding. As a rule only its first line needs work."""
+    cut = data.find(b"\n") + 1
+    head, plain = (data[:cut], data[cut:]) if data[cut:].isascii() else (data, b"")
+    for encoding, codec in ENCODINGS.items():
+        with suppress(UnicodeDecodeError):
+            return encoding, head.decode(codec).encode() + plain
+    return None
+
+
 def text_blocks(data: bytes, offset: int = 0) -> Iterator[tuple]:
     """A file's own record, then its data lines in blocks, as ``BLOCK_COLUMNS``.
 
     ``part`` counts stretches of ``BLOCK_LENGTH`` from ``offset``, so that a large file can be shared among tasks.
     """
-    for encoding, codec in ENCODINGS.items():
-        try:
-            header, _, body = data.decode(codec).replace("\r\n", "\n").lstrip("\n").partition("\n")
-        except UnicodeDecodeError:
-            continue
-        yield offset // BLOCK_LENGTH, None, encoding, header or None, None
-        start = 0
-        while start < len(body):
-            end = body.find("\n", start + BLOCK_LENGTH) + 1 or len(body)
-            yield (offset + start) // BLOCK_LENGTH, None, encoding, header, body[start:end]
-            start = end
+    decoded = _as_utf8(data)
+    if decoded is None:
+        yield offset // BLOCK_LENGTH, "undecodable", None, None, None
         return
-    yield offset // BLOCK_LENGTH, "undecodable", None, None, None
+    encoding, text = decoded
+    header, _, body = text.replace(b"\r\n", b"\n").lstrip(b"\n").partition(b"\n")
+    yield offset // BLOCK_LENGTH, None, encoding, header or None, None
+    start = 0
+    while start < len(body):
+        end = body.find(b"\n", start + BLOCK_LENGTH) + 1 or len(body)
+        yield (offset + start) // BLOCK_LENGTH, None, encoding, header, body[start:end]
+        start = end
 
 
 def parse_blocks(blocks: DataFrame) -> DataFrame:
@@ -63,9 +72,12 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
         .selectExpr(*kept, "status", "places", f"explode({lines}) AS line")
         .selectExpr("*", """split(replace(line, '"'), ',') AS fields""")
     )
-    texts = (f"get(fields, places[{place}]) AS {name}" for place, name in enumerate(CSV_COLUMNS))
-    rows = split.selectExpr(*kept, "status", "line", "array_size(fields) AS field_count", *texts)
-    return cast_by_name(rows, CSV_COLUMNS)
+    # The counts are read by one loop, which keeps the generated code small.
+    counts = f"transform(slice(places, {len(_KEYS) + 1}, {len(DELIVERED_COUNTS)}), at -> {plain_number('get(fields, at)')})"
+    keys = (f"get(fields, places[{place}]) AS {name}" for place, name in enumerate(_KEYS))
+    rows = split.selectExpr(*kept, "status", "line", "array_size(fields) AS field_count", *keys, f"{counts} AS counts")
+    unpacked = {name: f"counts[{place}]" for place, name in enumerate(DELIVERED_COUNTS)}
+    return with_expressions(cast_by_name(rows, _KEYS), unpacked, drop=["counts"])
 
 
 def scan_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -122,9 +134,9 @@ def header_mapping(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def read_mixed_encoding_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The typed rows of all readable CSV files under ``paths``, in either encoding and any column order."""
-    scan = scan_deliveries(read_deliveries(spark, paths).where(IS_CSV))
+def read_mixed_encoding_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The typed rows of all readable CSV files under ``root``, in either encoding and any column order."""
+    scan = scan_deliveries(read_deliveries(spark, root).where(IS_CSV))
     return with_source_file(scan.where("line IS NOT NULL")).select("source_file", *CSV_COLUMNS)
 
 

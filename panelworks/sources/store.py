@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.sql import literal, quoted
 from panelworks.operators.joins import lookup_join
+from panelworks.session import COMPILABLE_CODE, temporary_settings
 from panelworks.sources.folders import Folder
 
 _FINISHED = "_finished"
@@ -44,6 +45,11 @@ class Table:
         return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
+def _append(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    with temporary_settings(rows.sparkSession, COMPILABLE_CODE):
+        rows.write.partitionBy(*partition_by).parquet(path, mode="append", compression="snappy")
+
+
 class Load:
     """The writes of one run. They become visible together when the ``Store.load`` block ends."""
 
@@ -54,8 +60,7 @@ class Load:
         self._path = f"{store.root}/load={number}"
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        writer = rows.selectExpr(*map(quoted, table.columns)).write.partitionBy(*table.partition_by)
-        writer.parquet(f"{self._path}/table={table.name}", mode="errorifexists", compression="snappy")
+        _append(rows.selectExpr(*map(quoted, table.columns)), f"{self._path}/table={table.name}", table.partition_by)
 
     def write_split(self, rows: DataFrame, routes: Mapping[Table, str]) -> None:
         """Send each row to the first table whose SQL condition it meets, in a single pass over ``rows``.
@@ -70,7 +75,7 @@ class Load:
                 users.setdefault(quoted(name), []).append(literal(table.name))
         columns = (f"IF(`table` IN ({', '.join(tables)}), {name}, NULL) AS {name}" for name, tables in users.items())
         routed = rows.selectExpr("*", f"CASE {branches} END AS `table`").selectExpr("`table`", *columns)
-        routed.write.partitionBy("table", *layout).parquet(self._path, mode="append", compression="snappy")
+        _append(routed, self._path, ["table", *layout])
 
     def read(self, table: Table) -> DataFrame:
         """The table as it will be once this load has finished."""

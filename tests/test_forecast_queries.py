@@ -7,7 +7,7 @@ from statistics import fmean
 import pytest
 
 from panelworks.functions.quantiles import QUANTILES
-from panelworks.plans import forecasts
+from panelworks.plans import forecasts, quality
 from panelworks.plans.population_sql import MEASURE_PANEL
 from panelworks.plans.shared_sql import METERS, POPULATION
 from panelworks.plans.traffic_sql import TRAFFIC_PANEL_BUILD
@@ -165,6 +165,35 @@ def test_the_same_day_last_week_outweighs_the_middle_of_the_history(spark, table
     assert fmean(shares[step] for step in range(-168, -144)) > fmean(shares[step] for step in range(-120, -48))
 
 
+def test_the_second_sample_has_its_size_and_beats_the_baseline(spark, tables):
+    ((eligible,),) = run_sql(tables, f"{POPULATION} SELECT count(*) FROM eligible")[1]
+    drawn = quality.block_sample_split(spark, tables, test_fraction=0.25).where("role = 'test'").collect()
+    assert len(drawn) == round(eligible / 4)
+    rows = forecasts.unseen_sample_mae(spark, tables).collect()
+    held_out = {row[0] for row in run_sql(tables, HELD_OUT_BLOCKS)[1]}
+    assert {row.census_id for row in rows} == {row.census_id for row in drawn} & held_out
+    assert fmean(row.model_mae for row in rows) < fmean(row.baseline_mae for row in rows)
+
+
+def test_a_plot_holds_a_week_of_actuals_and_the_loss_of_its_bands(spark, awkward_tables):
+    sql = f"""{POPULATION}
+    SELECT census_id, date_diff('hour', (SELECT last_hour FROM bounds), time) + 24 AS step, time, xpop
+    FROM panel SEMI JOIN eligible USING (census_id) WHERE step > -168 QUALIFY max(step) OVER (PARTITION BY census_id) > 0
+    """
+    rows = forecasts.population_forecast_plot(spark, awkward_tables).collect()
+    assert_same_rows([(row.census_id, row.step, row.time, row.actual) for row in rows], run_sql(awkward_tables, sql)[1])
+    ahead = [row for row in rows if row.census_id == "007" and row.q50 is not None]
+    errors = [(level, row.actual - row[name]) for row in ahead for name, level in QUANTILES.items()]
+    assert [row.run_loss for row in ahead] == pytest.approx([fmean(max(q * e, (q - 1) * e) for q, e in errors)] * 24)
+
+
+def test_the_meter_model_has_no_large_bias_at_any_hour(spark, tables):
+    rows = forecasts.meter_bias_by_variable(spark, tables).collect()
+    assert len({sum(row.scored for row in rows if row.variable == name) for name in {row.variable for row in rows}}) == 1
+    by_hour = [row.mean_predicted / row.mean_actual for row in rows if row.variable == "hour"]
+    assert by_hour == pytest.approx([1] * 24, abs=0.15)
+
+
 def with_changed_holdout(folder, target):
     """Copy the tables with other values in the last day and year. Meters that were dead by then come back to life."""
     rows, lines, sheet = (table_rows(folder, name) for name in ("pop_rows", "meter_lines", "traffic_wide"))
