@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from panelworks.jobs.holdout import score_saved_model
 from panelworks.jobs.panels import eligible_block_panel
 from panelworks.panel import HOURLY_WINDOWS
-from panelworks.plans import catalog, forecasts, ingest, meters, population, quality, scoring, streams, traffic, warehouse
+from panelworks.plans import (
+    catalog,
+    forecasts,
+    ingest,
+    meters,
+    population,
+    quality,
+    scoring,
+    streams,
+    traffic,
+    warehouse,
+)
 from panelworks.session import build_session
 from panelworks.sources.folders import write_table
 from panelworks.sources.jdbc import Database
@@ -62,7 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(query.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(query=query)
         command.add_argument("tables", help="the folder that holds the input tables")
-        command.add_argument("--out", help="a new folder for the result as Parquet; without it the first rows are shown")
+        command.add_argument(
+            "--out", help="a new folder for the result as Parquet; without it the first rows are shown"
+        )
         for argument in list(inspect.signature(query).parameters.values())[2:]:
             kind = _OPTION_KINDS[argument.annotation.removesuffix(" | None")]
             need = {"required": True} if argument.default is argument.empty else {"default": argument.default}

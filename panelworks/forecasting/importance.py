@@ -31,8 +31,12 @@ def _forecast_shifts(model: QuantileForecaster, panel: DataFrame, origin: int, w
             for windows in encoder.windows(batch):
                 encoded = encoder.encode(windows)
                 full = encoder.forecast(windows, encoded, weights)
-                shifts = [np.abs(encoder.forecast(windows, less, weights) - full).sum() for less in withhold(windows, encoded)]
-                yield pa.record_batch({"place": range(len(shifts)), "samples": [len(full)] * len(shifts), "shift": shifts})
+                shifts = [
+                    np.abs(encoder.forecast(windows, less, weights) - full).sum() for less in withhold(windows, encoded)
+                ]
+                yield pa.record_batch(
+                    {"place": range(len(shifts)), "samples": [len(full)] * len(shifts), "shift": shifts}
+                )
 
     segments = history_segments(model, panel, origin).where(f"history_steps >= {model.shape.min_history}")
     shifts = segments.mapInArrow(run, "place bigint, samples bigint, shift double").groupBy("place")

@@ -70,7 +70,7 @@ class Encoder:
     last_step: int
 
     def windows(self, segments: pa.RecordBatch) -> Iterator[Windows]:
-        """The window of each of the sorted ``origins`` of each segment, from its ``points``, ``center`` and ``scale``."""
+        """The windows at each segment's sorted ``origins``, from its ``points``, ``center`` and ``scale``."""
         shape, season = self.settings.shape, self.settings.season
         for skipped in range(0, segments.num_rows, SEGMENTS_PER_SLICE):
             part = segments.slice(skipped, SEGMENTS_PER_SLICE)
@@ -94,7 +94,9 @@ class Encoder:
                 origin, row = origins[done : done + WINDOWS_PER_BLOCK], owners[done : done + WINDOWS_PER_BLOCK]
                 start = origin + shift[row] - shape.history + 1
                 history, future = np.split(spans[start], [shape.history], axis=1)
-                yield Windows(row + skipped, origin, center[row, None], scale[row, None], history, profiles[start], future)
+                yield Windows(
+                    row + skipped, origin, center[row, None], scale[row, None], history, profiles[start], future
+                )
 
     def _input_groups(self, windows: Windows) -> tuple[dict[str, list[np.ndarray]], np.ndarray]:
         count, limit = len(windows.origin), self.settings.outlier_limit
@@ -105,11 +107,15 @@ class Encoder:
 
         present = cycles == cycles
         trust = np.minimum(np.abs(cycles - zero[:, None]) / (_DROPOUT_SHARE * level[:, None]), 1)
-        departures = np.where(present, (cycles - profile[:, None]) * trust * trust / noise[:, None], 0).reshape(count, -1)
+        departures = np.where(
+            present, (cycles - profile[:, None]) * trust * trust / noise[:, None], 0
+        ).reshape(count, -1)
         seen = present.reshape(count, -1).sum(1, keepdims=True, dtype=np.float32)
         freedom = seen - present.any(1).sum(1, keepdims=True, dtype=np.float32)
         # With a single cycle the profile fits exactly, and the last term is all that is known of the spread.
-        spread = np.abs(departures).sum(1, keepdims=True) / np.maximum(freedom, 1) + _LEAST_SPREAD + 0.5 / (1 + freedom) ** 2
+        spread = np.abs(departures).sum(
+            1, keepdims=True
+        ) / np.maximum(freedom, 1) + _LEAST_SPREAD + 0.5 / (1 + freedom) ** 2
         roughness = (profile - (np.roll(profile, 1, 1) + np.roll(profile, -1, 1)) / 2) / (spread * noise)
 
         groups = {
@@ -121,10 +127,14 @@ class Encoder:
                 1 - seen / self.settings.shape.history,
             ],
             "series": [np.tanh(zero / 8), np.tanh(np.log(windows.scale) / 8)],
-            "elapsed": [((windows.origin[:, None] - self.first_step) / max(self.last_step - self.first_step, 1)).clip(0, 1)],
+            "elapsed": [
+                ((windows.origin[:, None] - self.first_step) / max(self.last_step - self.first_step, 1)).clip(0, 1)
+            ],
         }
         for name, (period, harmonics) in CALENDAR_CYCLES[self.unit].items():
-            angles = np.outer(windows.origin % period * (2 * np.pi / period), range(1, harmonics + 1)).astype(np.float32)
+            angles = np.outer(
+                windows.origin % period * (2 * np.pi / period), range(1, harmonics + 1)
+            ).astype(np.float32)
             groups[name] = [np.sin(angles), np.cos(angles)]
         return groups, spread * noise
 
@@ -137,7 +147,9 @@ class Encoder:
     def input_names(self) -> np.ndarray:
         """For each column of the input matrix, the input it is made from."""
         one, blank = np.ones((1, 1)), np.zeros((1, self.settings.shape.history))
-        groups, _ = self._input_groups(Windows(one[0], one[0], one, one, blank, blank[:, : self.settings.season], blank))
+        groups, _ = self._input_groups(
+            Windows(one[0], one[0], one, one, blank, blank[:, : self.settings.season], blank)
+        )
         return np.repeat(list(groups), [sum(block.shape[1] for block in blocks) for blocks in groups.values()])
 
     def forecast(self, windows: Windows, encoded: Encoded, weights: np.ndarray) -> np.ndarray:

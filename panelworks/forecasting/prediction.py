@@ -69,11 +69,13 @@ def predict_quantiles(model: QuantileForecaster, panel: DataFrame, origin: int)
 
 def predict_point(model: QuantileForecaster, panel: DataFrame, origin: int) -> DataFrame:
     """Only the median forecast, as ``prediction``."""
-    return predict_quantiles(model, panel, origin).select(*model.spec.keys, "horizon", F.col(MEDIAN).alias("prediction"))
+    return predict_quantiles(model, panel, origin).select(
+        *model.spec.keys, "horizon", F.col(MEDIAN).alias("prediction")
+    )
 
 
 def forecast_at_origin(model: QuantileForecaster, panel: DataFrame, origin: int) -> DataFrame:
-    """Replay the model from a past step: ``predict_quantiles`` for the steps that the panel has, with their ``actual``."""
+    """Replay the model from a past step: the forecasts for the steps that the panel has, with their ``actual``."""
     spec = model.spec
     ahead = panel.where(f"{quoted(spec.index)} BETWEEN {origin + 1} AND {origin + model.shape.horizon}")
     actuals = ahead.selectExpr(*map(quoted, spec.keys), f"{quoted(spec.target)} AS actual")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from panelworks.forecasting.inputs import Encoder, Windows
 from panelworks.forecasting.settings import ForecastSettings
 from panelworks.functions.sql import quoted
-from panelworks.operators.scaling import group_normalize
 from panelworks.operators.windows import SEGMENT_STEPS, with_segments
 from panelworks.panel import PanelSpec
 
@@ -34,15 +33,17 @@ def task_count(panel: DataFrame, rows: int) -> int:
 
 def points(spec: PanelSpec) -> str:
     """SQL that gathers a group's steps and values for ``Encoder.windows``."""
-    return f"collect_list(struct(bigint({quoted(spec.index)}) AS step, double({quoted(spec.target)}) AS value)) AS points"
+    point = f"struct(bigint({quoted(spec.index)}) AS step, double({quoted(spec.target)}) AS value)"
+    return f"collect_list({point}) AS points"
 
 
 def training_segments(
-    panel: DataFrame, spec: PanelSpec, settings: ForecastSettings, cutoff: int, tasks: int, length: int = SEGMENT_STEPS
+    scaled: DataFrame, spec: PanelSpec, settings: ForecastSettings, cutoff: int, tasks: int, length: int = SEGMENT_STEPS
 ) -> DataFrame:
-    """Segments with the ``origins`` of their training windows, scaled on the steps up to ``cutoff``, in one shuffle.
+    """Cut a panel that has ``center`` and ``scale`` into segments, with the ``origins`` of their windows.
 
-    ``cutoff`` itself is the origin of each series' validation window.
+    ``cutoff`` ends the training steps and is the origin of each series' validation window. The segments of a long
+    series go to different tasks; their fixed order within a task makes training repeatable.
     """
     index, shape = quoted(spec.index), settings.shape
     is_origin = f"{index} < {cutoff} AND floor({index} / {length}) = segment"
@@ -51,9 +52,9 @@ def training_segments(
         is_origin += f" AND pmod({ticket}, 1000000) < {round(settings.window_fraction * 1_000_000)}"
     training = f"sort_array(collect_list(IF({is_origin}, bigint({index}), NULL)))"
     validation = f"IF(segment = {cutoff // length}, array({cutoff}L), array())"
-    scaled = group_normalize(panel.repartition(tasks, *spec.series), spec, cutoff)
     return (
         with_segments(scaled, spec, shape.history - 1, shape.horizon, length)
+        .repartition(tasks, *spec.series, "segment")
         .groupBy(*spec.series, "segment", "center", "scale")
         .agg(F.expr(points(spec)), F.expr(f"concat({training}, {validation}) AS origins"))
         .where("size(origins) > 0")

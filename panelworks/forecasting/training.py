@@ -10,6 +10,7 @@ from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelworks.forecasting.inputs import CALENDAR_CYCLES, Encoder, Windows
 from panelworks.forecasting.model import QuantileForecaster, RoundScore, best_round
@@ -17,8 +18,11 @@ from panelworks.forecasting.segments import Sums, sum_over_windows, task_count,
 from panelworks.forecasting.settings import HOURLY, OPTIMIZER_SETTINGS, ForecastSettings
 from panelworks.functions.quantiles import MEDIAN, QUANTILES
 from panelworks.functions.sql import finite, quoted, with_expressions
+from panelworks.operators.joins import lookup_join
 from panelworks.operators.scaling import fit_scales
+from panelworks.operators.series import time_bounds
 from panelworks.panel import PanelSpec
+from panelworks.sources.folders import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +59,9 @@ def _least_squares_sums(encoder: Encoder, windows: Windows) -> Sums:
         yield "moments", inputs.T @ targets.clip(-limit, limit)
 
 
-def _round_sums(encoder: Encoder, weights: Mapping[int, np.ndarray], smoothing: Mapping[int, float], windows: Windows) -> Sums:
+def _round_sums(
+    encoder: Encoder, weights: Mapping[int, np.ndarray], smoothing: Mapping[int, float], windows: Windows
+) -> Sums:
     """Each model's validation errors and, if it has a ``smoothing``, the slope and curvature of its training loss."""
     validating = windows.take((windows.origin == encoder.last_step) & _has_history(windows, encoder))
     if len(validating.origin):
@@ -63,7 +69,9 @@ def _round_sums(encoder: Encoder, weights: Mapping[int, np.ndarray], smoothing:
         for key, current in weights.items():
             errors = actual[:, None] - encoder.forecast(validating, encoded, current)
             loss = np.nansum(np.maximum(LEVELS * errors, (LEVELS - 1) * errors)) / len(LEVELS)
-            yield f"validation{key}", np.array([loss, np.nansum(np.abs(errors[:, MEDIAN_PLACE])), np.isfinite(actual).sum()])
+            yield f"validation{key}", np.array(
+                [loss, np.nansum(np.abs(errors[:, MEDIAN_PLACE])), np.isfinite(actual).sum()]
+            )
     if smoothing and (examples := _training_examples(windows, encoder)):
         inputs, targets, known = examples
         counted = known[:, None].astype(np.float32)
@@ -124,12 +132,16 @@ class _Fit:
         """The loss curves like the inputs' Gram matrix times the density of errors at each quantile."""
         curvature = np.maximum(density[:, None] / self.window_count, np.minimum(LEVELS, 1 - LEVELS) / 2)
         pull = slope.reshape(self.weights.shape) / curvature - self.penalty[:, None, None] * self.weights
-        self.weights = (self.weights + self.settings.learning_rate * np.tensordot(self.inverse, pull, 1)).astype(np.float32)
+        self.weights = (
+            self.weights + self.settings.learning_rate * np.tensordot(self.inverse, pull, 1)
+        ).astype(np.float32)
 
 
 def _train(segments: DataFrame, tasks: int, encoder: Encoder, fits: Sequence[_Fit]) -> None:
     origin = f"{encoder.last_step}L"
-    validation_only = with_expressions(segments.where(f"array_max(origins) = {origin}"), {"origins": f"array({origin})"})
+    validation_only = with_expressions(
+        segments.where(f"array_max(origins) = {origin}"), {"origins": f"array({origin})"}
+    )
     active = dict(enumerate(fits))
     while active:
         weights = {key: fit.weights for key, fit in active.items()}
@@ -155,24 +167,31 @@ def fit_variants(
     if unknown := {name for changes in variants for name in changes} - set(OPTIMIZER_SETTINGS):
         raise ValueError(f"only {OPTIMIZER_SETTINGS} can vary between models trained together, not {sorted(unknown)}")
     index = quoted(spec.index)
-    panel = panel.select(*spec.columns).where(f"{finite(quoted(spec.target))} IS NOT NULL")
-    if last_step is not None:
-        panel = panel.where(f"{index} <= {last_step}")
-    rows, first, last = panel.selectExpr("count(*)", f"coalesce(min({index}), 0)", f"coalesce(max({index}), 0)").collect()[0]
-    cutoff = (last if last_step is None else last_step) - settings.shape.horizon
+    last_step = time_bounds(panel, spec).last if last_step is None else last_step
+    cutoff = last_step - settings.shape.horizon
+    panel = panel.select(*spec.columns).where(f"{finite(quoted(spec.target))} IS NOT NULL AND {index} <= {last_step}")
+    extent = F.expr("count(*) AS steps"), F.expr(f"min({index}) AS first_step")
+    series = materialize(fit_scales(panel.where(f"{index} <= {cutoff}"), spec, also=extent), "series")
+    rows, first, *typical = series.selectExpr(
+        "coalesce(sum(steps), 0)",
+        "coalesce(min(first_step), 0)",
+        "coalesce(percentile_approx(center, 0.5), 0)",
+        "coalesce(percentile_approx(scale, 0.5), 1)",
+    ).collect()[0]
+    scales = series.drop("steps", "first_step")
     encoder, tasks = Encoder(settings, spec.unit, first, cutoff), task_count(panel, rows)
 
-    segments = training_segments(panel, spec, settings, cutoff, tasks).persist()
+    segments = training_segments(lookup_join(panel, scales, spec.series), spec, settings, cutoff, tasks).persist()
     try:
         sums = sum_over_windows(segments, tasks, encoder, partial(_least_squares_sums, encoder))
         fits = [_Fit(replace(encoder, settings=replace(settings, **changes)), sums) for changes in variants]
         _train(segments, tasks, encoder, fits)
-        medians = ("coalesce(percentile_approx(center, 0.5), 0)", "coalesce(percentile_approx(scale, 0.5), 1)")
-        typical = tuple(segments.selectExpr(*medians).collect()[0])
     finally:
         segments.unpersist()
-    scales = fit_scales(panel.where(f"{index} <= {cutoff}"), spec)
-    return [QuantileForecaster(spec, fit.encoder, fit.best_weights, fit.input_means, scales, typical, fit.log) for fit in fits]
+    return [
+        QuantileForecaster(spec, fit.encoder, fit.best_weights, fit.input_means, scales, tuple(typical), fit.log)
+        for fit in fits
+    ]
 
 
 def fit_quantile_forecaster(
@@ -181,7 +200,7 @@ def fit_quantile_forecaster(
     """Train one model on all series. Gaps are allowed.
 
     Nothing after ``last_step``, by default the panel's last, is looked at. The horizon that ends there validates and
-    picks the best training round; scales and weights come from the steps before it. ``panel`` is read several times.
+    picks the best training round; scales and weights come from the steps before it. ``panel`` is read twice.
     """
     return fit_variants(panel, spec, settings, [{}], last_step)[0]
 
@@ -189,6 +208,6 @@ def fit_quantile_forecaster(
 def select_best_model(
     panel: DataFrame, spec: PanelSpec, path: str, settings: ForecastSettings = HOURLY, last_step: int | None = None
 ) -> QuantileForecaster:
-    """Train until the validation loss stalls, save the best training round's model to ``path`` and return it reloaded."""
+    """Train until the validation loss stalls, save the best model to ``path`` and return it reloaded."""
     fit_quantile_forecaster(panel, spec, settings, last_step).save(path)
     return QuantileForecaster.load(panel.sparkSession, path)

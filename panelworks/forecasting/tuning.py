@@ -46,13 +46,20 @@ def tune_forecaster(
     grid: Mapping[str, Sequence[float]] = DEFAULT_GRID,
     settings: ForecastSettings = HOURLY,
 ) -> DataFrame:
-    """Train a model for every combination in ``grid``, validate on the horizon up to ``last_step``, and save the trials."""
+    """Try every combination in ``grid``, validating on the horizon up to ``last_step``, and save the trials."""
     variants = [dict(zip(grid, values)) for values in product(*grid.values())]
     scores = [best_round(model.log) for model in fit_variants(panel, spec, settings, variants, last_step)]
     baseline = _baseline_mae(panel, spec, settings, last_step)
     best = min(range(len(scores)), key=lambda place: scores[place].val_mae)
     trials = [
-        (place + 1, json.dumps(changes), score.val_rows, score.val_mae if score.val_rows else None, baseline, place == best)
+        (
+            place + 1,
+            json.dumps(changes),
+            score.val_rows,
+            score.val_mae if score.val_rows else None,
+            baseline,
+            place == best,
+        )
         for place, (changes, score) in enumerate(zip(variants, scores))
     ]
     return write_table(small_table(panel.sparkSession, trials, TRIAL_COLUMNS), path)

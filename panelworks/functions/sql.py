@@ -59,7 +59,10 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], columns:
 
     def record(row: Sequence[object]) -> str:
         texts = ("NULL" if value is None else literal(str(value)) for value in row)
-        fields = (f"CAST({text} AS {kind}) AS {quoted(name)}" for text, (name, kind) in zip(texts, columns.items(), strict=True))
+        fields = (
+            f"CAST({text} AS {kind}) AS {quoted(name)}"
+            for text, (name, kind) in zip(texts, columns.items(), strict=True)
+        )
         return f"struct({', '.join(fields)})"
 
     return spark.sql(f"SELECT inline({array_of(map(record, rows))})")

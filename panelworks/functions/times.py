@@ -62,7 +62,10 @@ def step_of(time: dt.datetime, unit: str = "hour") -> int:
 def elapsed_features(time: Column | str, origin_step: int) -> list[Column]:
     """``hours_from_start``, cut toward zero, and ``days_from_start``, rounded down, since an hourly step."""
     seconds = epoch_seconds(time) - origin_step * 3600
-    return [(seconds / 3600).cast("bigint").alias("hours_from_start"), F.floor(seconds / 86400).alias("days_from_start")]
+    return [
+        (seconds / 3600).cast("bigint").alias("hours_from_start"),
+        F.floor(seconds / 86400).alias("days_from_start"),
+    ]
 
 
 def calendar_features(time: Column | str) -> list[Column]:

@@ -85,6 +85,8 @@ def extract_months(pages: DataFrame, archives: DataFrame, root: str, months: Seq
     published = published_months(pages, months)
     known = materialize(flat_map(published, folders.listing, _MONTH, published.columns, _LISTING), "months")
     waiting = spread(find_archives(known.where("listing IS NULL").drop("listing"), archives), *_MONTH)
-    unpacked = materialize(flat_map(waiting, folders.unpack, [*_MONTH, "seq_no", "zip_bytes"], _MONTH, _LISTING), "files")
+    unpacked = materialize(
+        flat_map(waiting, folders.unpack, [*_MONTH, "seq_no", "zip_bytes"], _MONTH, _LISTING), "files"
+    )
     listings = unpacked.unionByName(known.select(*unpacked.columns))
     return listings.selectExpr(*_MONTH, f"inline(from_json(listing, '{_LISTING_TYPE}'))")

@@ -16,6 +16,7 @@ from panelworks.functions.sql import literal
 from panelworks.functions.text import file_folder
 from panelworks.jobs.side_tables import (
     FILES,
+    INVALID_ROWS,
     SIDE_ROUTES,
     checked_archives,
     checked_deliveries,
@@ -42,7 +43,9 @@ DAILY_ROWS = Table(
     partition_by=("dt",),
 )
 MONTHLY_ROWS = Table("rows", {"dataset": "string"} | _WHOLE_ROW, partition_by=("dataset",))
-FEED_MONTH_ROWS = Table("rows", {"inf_seq": "string", "month": "string"} | _WHOLE_ROW, partition_by=("month", "inf_seq"))
+FEED_MONTH_ROWS = Table(
+    "rows", {"inf_seq": "string", "month": "string"} | _WHOLE_ROW, partition_by=("month", "inf_seq")
+)
 TYPED_FILE_ROWS = Table("rows", {"source": "string"} | CSV_COLUMNS)
 TYPED_ARCHIVE_ROWS = Table("rows", dict.fromkeys(["source", *ARCHIVE_KEY, "member_name"], "string") | CSV_COLUMNS)
 
@@ -92,6 +95,15 @@ def write_daily_parquet(rows: DataFrame, root: str, source: str) -> None:
         load.write_split(union_all(by_day, record, FILES.empty(spark)), {FILES: SIDE_ROUTES[FILES], DAILY_ROWS: "true"})
 
 
+def compact_days(spark: SparkSession, root: str) -> None:
+    """Rewrite the daily store's many small loads as one, with few files a day and without replaced rows."""
+    store = Store(spark, root)
+    with store.compaction() as load:
+        files, invalid, rows = (store.read_current(table, FILES) for table in (FILES, INVALID_ROWS, DAILY_ROWS))
+        current = union_all(files.selectExpr("*", "true AS is_file"), invalid, rows.hint("rebalance", "dt"))
+        load.write_split(current, SIDE_ROUTES | {DAILY_ROWS: "true"})
+
+
 def read_days(spark: SparkSession, root: str, days: Iterable[dt.date] | None = None, strict: bool = False) -> DataFrame:
     """The daily store's rows of some days, by default all. If ``strict``, a day without rows is an error."""
     rows = Store(spark, root).read_current(DAILY_ROWS, FILES)

@@ -22,7 +22,7 @@ from panelworks.operators.completeness import (
     series_eligibility,
 )
 from panelworks.operators.gaps import resample_mean, trim_and_fill, zero_to_null
-from panelworks.operators.partitions import shuffle_width
+from panelworks.operators.partitions import partitions_for
 from panelworks.operators.reshape import pack_periods, unpack_periods, unpivot_measures, unpivot_periods
 from panelworks.operators.scaling import zscore_by_series
 from panelworks.operators.series import StepRange, keep_series, latest_values, select_target
@@ -109,7 +109,9 @@ class MeterHours(NamedTuple):
 def meter_hours(lines: DataFrame) -> MeterHours:
     """Parse the exports once and keep the hourly means, for jobs that need the table's bounds or several passes."""
     means = materialize(zero_to_null(resample_mean(export_cells(lines), METERS), METERS.target), "meter-hours")
-    first, last, last_live = means.selectExpr("min(step)", "max(step)", "max(nvl2(power_usage, step, NULL))").collect()[0]
+    first, last, last_live = means.selectExpr(
+        "min(step)", "max(step)", "max(nvl2(power_usage, step, NULL))"
+    ).collect()[0]
     hourly = means.where("consumer_id IS NOT NULL AND step IS NOT NULL")
     return MeterHours(hourly, StepRange(first or 0, last or 0), last_live or 0, has_lines=first is not None)
 
@@ -139,7 +141,9 @@ def station_panel(sheet: DataFrame, years: range = TRAFFIC_YEARS) -> DataFrame:
     opening = f"array_position(transform(cells, cell -> {finite('cell')} IS NOT NULL), true) AS opening"
     rows = packed.selectExpr("*", opening).groupBy("station_id", "opening")
     rows = rows.agg(F.expr("array_repeat(max(cells), int(least(count(*), 2))) AS copies"))
-    rows = rows.repartition(shuffle_width(sheet), "station_id").selectExpr("station_id", "explode(copies) AS cells")
+    rows = rows.repartition(partitions_for(sheet.select("station_id")), "station_id").selectExpr(
+        "station_id", "explode(copies) AS cells"
+    )
     return complete_series_by_count(unpack_periods(rows, steps, STATIONS.target), STATIONS, 12 * len(years))
 
 

@@ -13,10 +13,10 @@ RUN = ["model_name", "census_id", "origin_time"]
 BLOCK_HOUR = ["census_id", "time"]
 
 
-def distinct_forecasts(issued: DataFrame) -> DataFrame:
-    """Each forecast row once, with its target hour in ``time``. NaN and infinite quantiles become null."""
-    once = issued.dropDuplicates([*RUN, "horizon"])
-    return with_expressions(once, {name: finite(name) for name in QUANTILES} | {"time": "timestampadd(HOUR, horizon, origin_time)"})
+def with_target_hour(issued: DataFrame) -> DataFrame:
+    """Add the hour that each row forecasts, as ``time``. NaN and infinite quantiles become null."""
+    quantiles = {name: finite(name) for name in QUANTILES}
+    return with_expressions(issued, quantiles | {"time": "timestampadd(HOUR, horizon, origin_time)"})
 
 
 def block_actuals(rows: DataFrame) -> DataFrame:
@@ -26,4 +26,4 @@ def block_actuals(rows: DataFrame) -> DataFrame:
 
 def with_actuals(issued: DataFrame, actuals: DataFrame) -> DataFrame:
     """The distinct forecast rows with the ``actual`` of their target hour, null if it was never counted."""
-    return distinct_forecasts(issued).join(actuals, BLOCK_HOUR, "left")
+    return with_target_hour(issued.dropDuplicates([*RUN, "horizon"])).join(actuals, BLOCK_HOUR, "left")

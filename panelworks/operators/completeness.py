@@ -80,7 +80,9 @@ def day_coverage(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     by_day = F.expr("map_from_entries(collect_list(struct(dt, counts))) AS by_day")
     months = days.groupBy(F.last_day("dt").alias("month")).agg(by_day)
     grid = months.select(F.explode(calendar_days("month")).alias("dt"), "by_day")
-    return grid.selectExpr("dt", *(f"coalesce(by_day[dt].{name}, 0) AS {name}" for name in ("row_count", "series", "hours")))
+    return grid.selectExpr(
+        "dt", *(f"coalesce(by_day[dt].{name}, 0) AS {name}" for name in ("row_count", "series", "hours"))
+    )
 
 
 def series_coverage(rows: DataFrame, spec: PanelSpec, span: StepRange) -> DataFrame:
@@ -90,7 +92,9 @@ def series_coverage(rows: DataFrame, spec: PanelSpec, span: StepRange) -> DataFr
     """
     length = span.last - span.first + 1
     place = f"IF({quoted(spec.target)} IS NULL, NULL, {quoted(spec.index)} - {span.first})"
-    inside = rows.selectExpr(*map(quoted, spec.series), f"IF({place} BETWEEN 0 AND {length - 1}, {place}, NULL) AS _place")
+    inside = rows.selectExpr(
+        *map(quoted, spec.series), f"IF({place} BETWEEN 0 AND {length - 1}, {place}, NULL) AS _place"
+    )
     masks = array_of(
         f"bit_or(IF(_place DIV {_MASK_BITS} = {word}, shiftleft(1L, int(_place % {_MASK_BITS})), 0))"
         for word in range((length - 1) // _MASK_BITS + 1)
@@ -120,9 +124,11 @@ def completeness_by_start_year(sheet: DataFrame) -> DataFrame:
     months = period_columns(sheet.columns)
     years = sorted({start.year for start in months.values()})
     year_of = array_of(start.year for start in months.values())
-    gap_years = f"transform({array_of(map(quoted, months))}, (cell, i) -> IF({finite('cell')} IS NULL, {year_of}[i], 0))"
+    cells = array_of(map(quoted, months))
+    gap_years = f"transform({cells}, (cell, i) -> IF({finite('cell')} IS NULL, {year_of}[i], 0))"
     counts = array_of(
-        f"struct({year} AS start_year, '{year}~{years[-1]}' AS year_range, count_if(last_gap < {year}) AS complete_rows)"
+        f"struct({year} AS start_year, '{year}~{years[-1]}' AS year_range, "
+        f"count_if(last_gap < {year}) AS complete_rows)"
         for year in years
     )
     return sheet.selectExpr(f"array_max({gap_years}) AS last_gap").selectExpr(f"inline({counts})")

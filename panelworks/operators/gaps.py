@@ -84,9 +84,13 @@ def missing_steps(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     """Each gap between two steps of a series: ``first_missing``, ``last_missing`` and its length, ``missing_steps``."""
     index = quoted(spec.index)
     gaps = rows.select(*spec.keys).distinct().selectExpr(
-        *map(quoted, spec.series), f"{index} + 1 AS first_missing", f"lead({index}) {_by_step(spec)} - 1 AS last_missing"
+        *map(
+            quoted, spec.series
+        ), f"{index} + 1 AS first_missing", f"lead({index}) {_by_step(spec)} - 1 AS last_missing"
+    )
+    return gaps.where("first_missing <= last_missing").selectExpr(
+        "*", "last_missing - first_missing + 1 AS missing_steps"
     )
-    return gaps.where("first_missing <= last_missing").selectExpr("*", "last_missing - first_missing + 1 AS missing_steps")
 
 
 def require_no_gaps(rows: DataFrame, spec: PanelSpec) -> None:

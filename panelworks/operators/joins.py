@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelworks.operators.partitions import estimated_bytes
+
 ROWS_PER_SALT = 2_000_000
 # Only the most frequent keys are salted, which bounds the list that is broadcast. The others join unsalted.
 MOST_SALTED_KEYS = 1_000
@@ -32,7 +34,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
-    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit:
+    if estimated_bytes(rows) <= limit:
         return True
     row_bytes = f"octet_length(string(struct(*))) + {8 * len(rows.columns)}"
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= limit
@@ -60,7 +62,9 @@ def lookup_join(
     salts = F.broadcast(rows.sparkSession.createDataFrame(plan, sizes.schema))
     # The input partition is the salt: it also splits exact copies, and a retried task gets the same one.
     salted = rows.join(salts, keys, "left").withColumn("_salt", F.expr("spark_partition_id() % coalesce(_salts, 1)"))
-    copies = lookup.join(salts, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
+    copies = lookup.join(salts, keys, "left").withColumn(
+        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    )
     return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

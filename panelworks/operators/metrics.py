@@ -1,4 +1,4 @@
-"""Scores of forecasts. The input has a row per forecast with its quantile columns and its ``actual``, null if unknown."""
+"""Scores of forecasts. Each input row holds a forecast's quantiles and its ``actual``, null if unknown."""
 
 from __future__ import annotations
 
@@ -54,20 +54,28 @@ def compare_with_baseline(forecasts: DataFrame, by: Sequence[str] = (), baseline
     return errors.selectExpr("*", "try_divide(model_mae, baseline_mae) AS mae_ratio")
 
 
+def _on_the_hour(runs: DataFrame) -> DataFrame:
+    """Add the step ``_origin``, and drop runs that start between hours: none of their steps meets an actual."""
+    return runs.withColumn("_origin", hour_step("origin_time")).where(step_time("_origin") == F.col("origin_time"))
+
+
 def last_value_at_origins(forecasts: DataFrame, actuals: DataFrame, series: Sequence[str]) -> DataFrame:
     """Per series and ``origin_time`` that has one, the ``last_value``: its latest actual at or before that time."""
     known = actuals.selectExpr(*map(quoted, series), "time AS origin_time", "actual AS last_value")
-    return value_as_of(forecasts, known, series, "origin_time", "last_value").where("last_value IS NOT NULL")
+    origins = _on_the_hour(forecasts)
+    return value_as_of(origins, known, series, "origin_time", "last_value").where("last_value IS NOT NULL")
 
 
 def _quantile_rows(forecasts: DataFrame, keep: Sequence[str]) -> DataFrame:
-    cells = (f"struct({literal(name)} AS quantile, {level}D AS level, {name} AS value)" for name, level in QUANTILES.items())
+    cells = (
+        f"struct({literal(name)} AS quantile, {level}D AS level, {name} AS value)" for name, level in QUANTILES.items()
+    )
     long = forecasts.selectExpr(*map(quoted, keep), "actual", f"inline({array_of(cells)})")
     return long.selectExpr("*", f"{pinball_loss('actual', 'value', 'level')} AS loss")
 
 
 def quantile_loss(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``quantile``: values ``scored``, their mean pinball ``loss``, and the share at or above the actual."""
+    """Per group and ``quantile``: values ``scored``, mean pinball ``loss``, and ``coverage`` of the actuals."""
     return _quantile_rows(forecasts, by).where("actual IS NOT NULL AND value IS NOT NULL").groupBy(*by, "quantile").agg(
         F.expr("count(*) AS scored"), F.expr("avg(loss) AS loss"), F.expr("avg(double(actual <= value)) AS coverage")
     )
@@ -89,16 +97,18 @@ def forecast_vs_actual(
     days = hours.groupBy(*series, F.expr(f"floor(_hour / {HOURS_PER_DAY}) AS _day")).agg(
         F.expr("collect_list(struct(_hour, time, actual)) AS _hours")
     )
-    on_the_hour = runs.withColumn("_origin", hour_step("origin_time")).where(step_time("_origin") == F.col("origin_time"))
     wanted = f"sequence(floor((_origin - {history - 1}) / {HOURS_PER_DAY}), floor(_origin / {HOURS_PER_DAY}))"
     behind = (
-        on_the_hour.selectExpr("*", f"explode({wanted}) AS _day")
+        _on_the_hour(runs)
+        .selectExpr("*", f"explode({wanted}) AS _day")
         .join(days, [*series, "_day"])
         .selectExpr(*map(quoted, run), "run_loss", "_origin", "inline(_hours)")
         .selectExpr("*", "int(_hour - _origin) AS step")
         .where(f"step BETWEEN {1 - history} AND 0")
     )
-    return ahead.unionByName(behind, allowMissingColumns=True).select(*run, "step", "time", "actual", *QUANTILES, "run_loss")
+    return ahead.unionByName(behind, allowMissingColumns=True).select(
+        *run, "step", "time", "actual", *QUANTILES, "run_loss"
+    )
 
 
 def actual_vs_predicted_by_variable(
@@ -116,7 +126,9 @@ def actual_vs_predicted_by_variable(
     scored = scored_rows(forecasts, prediction)
     buckets = {name: quoted(name) for name in categories}
     if numbers:
-        extremes = scored.selectExpr(*(f"array(min({name}), max({name}))" for name in map(quoted, numbers))).collect()[0]
+        extremes = scored.selectExpr(
+            *(f"array(min({name}), max({name}))" for name in map(quoted, numbers))
+        ).collect()[0]
         for name, (low, high) in zip(numbers, extremes):
             place = f"floor({bins} * ({quoted(name)} - {low}D) / ({high}D - {low}D))"
             buckets[name] = "0" if low == high else f"IF({place} = {bins}, {bins - 1}, {place})"

@@ -28,7 +28,8 @@ def _last_positions(rows: DataFrame, order: Sequence[str], weight: str, name: st
     buckets = materialize(rows.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id()), "ordered")
     sizes = dict(buckets.groupBy("_bucket").agg(F.expr(f"sum({weight})")).collect())
     before = [0, *accumulate(sizes.get(bucket, 0) for bucket in range(max(sizes, default=0) + 1))]
-    within = f"sum({weight}) OVER (PARTITION BY _bucket ORDER BY {', '.join(map(quoted, order))} ROWS UNBOUNDED PRECEDING)"
+    ordering = ", ".join(map(quoted, order))
+    within = f"sum({weight}) OVER (PARTITION BY _bucket ORDER BY {ordering} ROWS UNBOUNDED PRECEDING)"
     position = f"{array_of(f'{count}L' for count in before)}[_bucket] + {within}"
     return Numbered(buckets.selectExpr("*", f"{position} AS {quoted(name)}").drop("_bucket"), before[-1])
 

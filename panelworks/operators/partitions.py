@@ -25,9 +25,14 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *map(F.expr, by)) if len(rows.inputFiles()) < cores else rows
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions. Naming it keeps Spark from merging those that are about to grow."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a result's size, from the sizes of its files. It takes no credit for filters."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def partitions_for(source: DataFrame) -> int:
+    """A partition count for rows of ``source`` that are about to multiply. Left to itself, Spark would merge them."""
+    return max(source.sparkSession.sparkContext.defaultParallelism, source.rdd.getNumPartitions())
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str, rebalance: bool = False) -> DataFrame:

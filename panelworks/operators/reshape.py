@@ -23,10 +23,11 @@ def unpivot_series(rows: DataFrame, time: str, series: str, value: str) -> DataF
 def unpivot_measures(
     rows: DataFrame, measures: Sequence[str], value: str = "xpop", codes: Mapping[str, int] = MEASURE_CODES
 ) -> DataFrame:
-    """Stack measure columns into ``value``, with each one's name in ``measure`` and its code, if any, in ``xpop_id``."""
+    """Stack measure columns into ``value``, with their names in ``measure`` and codes, if any, in ``xpop_id``."""
     kept = [quoted(name) for name in rows.columns if name not in measures]
     cells = (
-        f"struct({literal(name)} AS measure, int({codes.get(name, 'NULL')}) AS xpop_id, {quoted(name)} AS {quoted(value)})"
+        f"struct({literal(name)} AS measure, int({codes.get(name, 'NULL')}) AS xpop_id, "
+        f"{quoted(name)} AS {quoted(value)})"
         for name in measures
     )
     return rows.selectExpr(*kept, f"inline({array_of(cells)})")

@@ -34,13 +34,21 @@ def zscore_by_series(panel: DataFrame, spec: PanelSpec, name: str = "z") -> Data
     return with_expressions(_with_moments(panel, spec, F.col(spec.target)), {name: score}, drop=_MOMENTS)
 
 
-def fit_scales(training: DataFrame, spec: PanelSpec, transformation: Transformation = PLAIN) -> DataFrame:
-    """Each series' ``center`` and ``scale``: mean and sample deviation of the transformed target, 1 if it is constant."""
+def fit_scales(
+    training: DataFrame, spec: PanelSpec, transformation: Transformation = PLAIN, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Each series' ``center`` and ``scale``: the mean and sample deviation of the transformed target.
+
+    A constant series has scale 1. ``also`` are further aggregates to compute in the same pass.
+    """
     values = training.withColumn("_value", transformation.forward(F.col(spec.target)))
-    return _to_scales(values.groupBy(*spec.series).agg(*(moment("_value").alias(name) for name, moment in _MOMENTS.items())))
+    moments = (moment("_value").alias(name) for name, moment in _MOMENTS.items())
+    return _to_scales(values.groupBy(*spec.series).agg(*moments, *also))
 
 
-def group_normalize(panel: DataFrame, spec: PanelSpec, cutoff: int, transformation: Transformation = PLAIN) -> DataFrame:
+def group_normalize(
+    panel: DataFrame, spec: PanelSpec, cutoff: int, transformation: Transformation = PLAIN
+) -> DataFrame:
     """Add ``center`` and ``scale``, fitted on the steps up to ``cutoff`` alone, and the standardized target ``z``.
 
     Series without such steps are left out.

@@ -25,7 +25,9 @@ class StepRange(NamedTuple):
     last: int
 
 
-def latest_values(rows: DataFrame, keys: Sequence[str], values: Sequence[str], arrival: str = "received_at") -> DataFrame:
+def latest_values(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], arrival: str = "received_at"
+) -> DataFrame:
     """One row per key: of each value, the one that arrived last, and among those the greatest."""
     if len(values) <= _MOST_PAIRED_VALUES:
         latest = (f"max(struct({quoted(arrival)}, {name} AS value)).value AS {name}" for name in map(quoted, values))
@@ -104,7 +106,9 @@ def with_time_features(panel: DataFrame, spec: PanelSpec, origin_step: int) -> D
     """Replace an hourly panel's step by ``date``, the time elapsed since ``origin_step`` and the calendar values."""
     others = [name for name in panel.columns if name not in spec.keys]
     dated = panel.withColumn("date", step_time(spec.index))
-    return dated.select(*spec.series, "date", *others, *elapsed_features("date", origin_step), *calendar_features("date"))
+    return dated.select(
+        *spec.series, "date", *others, *elapsed_features("date", origin_step), *calendar_features("date")
+    )
 
 
 def sort_by_time(panel: DataFrame, spec: PanelSpec) -> DataFrame:

@@ -31,4 +31,6 @@ def approx_quantiles(rows: DataFrame, by: Sequence[str], value: str, count: str
     levels = array_of(f"{level}D" for level in QUANTILES.values())
     sketch = F.expr(f"percentile_approx({quoted(value)}, {levels}, {QUANTILE_ACCURACY}) AS _levels")
     groups = rows.groupBy(*by).agg(F.count(value).alias(count), sketch)
-    return groups.selectExpr(*map(quoted, [*by, count]), *(f"_levels[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
+    return groups.selectExpr(
+        *map(quoted, [*by, count]), *(f"_levels[{i}] AS {name}" for i, name in enumerate(QUANTILES))
+    )

@@ -19,9 +19,11 @@ def _last_step(panel: DataFrame, spec: PanelSpec, last_step: int | None) -> int:
 
 
 def holdout_split(panel: DataFrame, spec: PanelSpec, horizon: int, last_step: int | None = None) -> DataFrame:
-    """Add the table-wide ``cutoff``, ``horizon`` steps before the last step, and ``split``: train up to it, else holdout."""
+    """Add the table-wide ``cutoff``, ``horizon`` steps before the end, and ``split``: train or holdout."""
     cutoff = _last_step(panel, spec, last_step) - horizon
-    return panel.selectExpr("*", f"{cutoff}L AS cutoff", f"IF({quoted(spec.index)} <= {cutoff}, 'train', 'holdout') AS split")
+    return panel.selectExpr(
+        "*", f"{cutoff}L AS cutoff", f"IF({quoted(spec.index)} <= {cutoff}, 'train', 'holdout') AS split"
+    )
 
 
 def lookback_slice(panel: DataFrame, spec: PanelSpec, length: int, last_step: int | None = None) -> DataFrame:
@@ -57,7 +59,9 @@ def with_segments(panel: DataFrame, spec: PanelSpec, before: int, after: int, le
     return panel.selectExpr("*", f"explode({reach}) AS segment")
 
 
-def training_windows(panel: DataFrame, spec: PanelSpec, shape: WindowShape, segment_steps: int = SEGMENT_STEPS) -> DataFrame:
+def training_windows(
+    panel: DataFrame, spec: PanelSpec, shape: WindowShape, segment_steps: int = SEGMENT_STEPS
+) -> DataFrame:
     """Every sliding sample of a panel without gaps.
 
     For each step, the longest allowed span that ends there and the longest that starts there are taken, once each, if
@@ -145,9 +149,11 @@ def windows_at(panel: DataFrame, spec: PanelSpec, shape: WindowShape, first_pred
 
 
 def window_features(windows: DataFrame, scales: DataFrame, spec: PanelSpec) -> DataFrame:
-    """A row per window and step: ``relative_time_idx`` (0 starts the horizon), history length and the series' scales."""
+    """A row per window and step: ``relative_time_idx`` (0 starts the horizon), history length and scales."""
     ids = list(map(quoted, spec.series))
-    steps = windows.join(scales, spec.ids, "left").selectExpr("*", "posexplode(concat(history, target)) AS (_place, _value)")
+    steps = windows.join(scales, spec.ids, "left").selectExpr(
+        "*", "posexplode(concat(history, target)) AS (_place, _value)"
+    )
     return steps.selectExpr(
         *ids,
         "first_prediction_idx",

@@ -23,7 +23,9 @@ def catalog_entries(spark: SparkSession, tables: str) -> DataFrame:
 def catalog_month_lookup(spark: SparkSession, tables: str) -> DataFrame:
     """For each feed's published months, the archive number to fetch and the name to store it under."""
     months = lookup_dataset(current_catalog(read_table(spark, tables, CATALOG_PAGES)))
-    return months.select("inf_seq", "month", "seq_no", dataset_name("month").alias("dataset_name"), "entries", "page_id")
+    return months.select(
+        "inf_seq", "month", "seq_no", dataset_name("month").alias("dataset_name"), "entries", "page_id"
+    )
 
 
 def unprocessed_months(spark: SparkSession, tables: str) -> DataFrame:

@@ -65,7 +65,9 @@ def _meter_panel(spark: SparkSession, tables: str) -> tuple[DataFrame, int, int]
 
 
 def _by_hour(forecasts: DataFrame, ids: tuple[str, ...], *extra: str) -> DataFrame:
-    return forecasts.withColumn("time", step_time("step")).selectExpr(*ids, "time", "horizon", "actual", *extra, *QUANTILES)
+    return forecasts.withColumn("time", step_time("step")).selectExpr(
+        *ids, "time", "horizon", "actual", *extra, *QUANTILES
+    )
 
 
 def population_forecast(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
@@ -98,7 +100,11 @@ def population_forecast_unseen(
 
 
 def unseen_sample_mae(
-    spark: SparkSession, tables: str, train_fraction: float = 0.05, test_fraction: float = 0.25, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    tables: str,
+    train_fraction: float = 0.05,
+    test_fraction: float = 0.25,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Whether a model of a few blocks carries over: its error, and the baseline's, on each block of a second sample."""
     panel, ids, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
@@ -110,7 +116,7 @@ def unseen_sample_mae(
 
 
 def population_forecast_plot(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
-    """The trained model's holdout forecast laid out for plotting: per block a week of history, the bands and the loss."""
+    """The model's holdout forecast laid out for plotting: per block a week of history, the bands and the loss."""
     panel, _, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
     times = {"time": step_time("step"), "origin_time": step_time(F.lit(last - HORIZON))}
     forecasts = forecast_holdout(panel, BLOCKS, last, work_dir or scratch_path(spark, "forecast")).withColumns(times)
@@ -124,7 +130,9 @@ def measure_forecast(spark: SparkSession, tables: str, work_dir: str | None = No
     eligibility, span = check_blocks(delivered_totals(rows))
     panel = materialize(keep_series(block_measure_panel(rows), eligible_series(eligibility, BLOCKS)), "panel")
     folder = work_dir or scratch_path(spark, "forecast")
-    return _by_hour(forecast_holdout(panel, BLOCK_MEASURES, span.last, folder, report_by=["xpop_id"]), BLOCK_MEASURES.series)
+    return _by_hour(
+        forecast_holdout(panel, BLOCK_MEASURES, span.last, folder, report_by=["xpop_id"]), BLOCK_MEASURES.series
+    )
 
 
 def saved_model_scoring(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
@@ -157,7 +165,9 @@ def meter_forecast_future(spark: SparkSession, tables: str, work_dir: str | None
     panel, first, last = _meter_panel(spark, tables)
     model = select_best_model(panel, METERS, f"{work_dir or scratch_path(spark, 'forecast')}/model", HOURLY, last)
     forecasts = forecast_future(model, panel, last).withColumn("time", step_time("step"))
-    return forecasts.selectExpr("consumer_id", "horizon", "time", f"step - {first} AS hours_from_start", "last_value", *QUANTILES)
+    return forecasts.selectExpr(
+        "consumer_id", "horizon", "time", f"step - {first} AS hours_from_start", "last_value", *QUANTILES
+    )
 
 
 def meter_forecast_at_origin(
@@ -165,7 +175,9 @@ def meter_forecast_at_origin(
 ) -> DataFrame:
     """The trained meter model replayed from a past hour, for the meters that have a whole window there."""
     panel, first, last = _meter_panel(spark, tables)
-    model = select_best_model(panel, METERS, f"{work_dir or scratch_path(spark, 'forecast')}/model", HOURLY, last - HORIZON)
+    model = select_best_model(
+        panel, METERS, f"{work_dir or scratch_path(spark, 'forecast')}/model", HOURLY, last - HORIZON
+    )
     origin = first + first_predicted - 1
     lasting = lookback_slice(panel, METERS, 1, origin + HORIZON).select("consumer_id")
     forecasts = keep_series(forecast_at_origin(model, panel, origin).where(f"history_steps >= {MIN_HISTORY}"), lasting)

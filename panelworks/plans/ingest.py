@@ -82,7 +82,7 @@ def daily_parquet_ingest(
 def archive_to_daily_ingest(
     spark: SparkSession, tables: str, work_dir: str | None = None, months: Sequence[str] | None = None
 ) -> DataFrame:
-    """Unpack the published archives into ``unpacked``, load those folders into the store ``daily``, and sum up its days."""
+    """Unpack the archives into ``unpacked``, load those folders into the store ``daily``, and sum up its days."""
     folder = work_dir or scratch_path(spark, "archive-days")
     archive_extract_months(spark, tables, f"{folder}/unpacked", months)
     if Folder(spark, folder).exists("unpacked"):
@@ -94,7 +94,7 @@ def archive_to_daily_ingest(
 def monthly_parquet_compaction(
     spark: SparkSession, tables: str, work_dir: str | None = None, folders: Sequence[str] | None = None
 ) -> DataFrame:
-    """Compact each month's CSV files into one dataset of whole-number counts in five-year bands, and return the store."""
+    """Compact each month's CSV files into one dataset of whole counts in five-year bands, and return the store."""
     root = work_dir or scratch_path(spark, "monthly")
     write_monthly_parquet(read_table(spark, tables, POP_FILES), root, folders)
     return read_months(spark, root)
@@ -102,7 +102,9 @@ def monthly_parquet_compaction(
 
 def incremental_month_backfill(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """Load only the published months that the store lacks, from archive to Parquet, and tell how each fared."""
-    pages, stored, archives = (read_table(spark, tables, table) for table in (CATALOG_PAGES, STORED_OBJECTS, POP_ARCHIVES))
+    pages, stored, archives = (
+        read_table(spark, tables, table) for table in (CATALOG_PAGES, STORED_OBJECTS, POP_ARCHIVES)
+    )
     return backfill_months(pages, stored, archives, work_dir or scratch_path(spark, "backfill"))
 
 
@@ -118,7 +120,9 @@ def invalid_row_quarantine(spark: SparkSession, tables: str, work_dir: str | Non
 def age_band_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """The valid rows with withheld counts imputed and each sex's fourteen age bands rolled up to eight."""
     rows = impute_suppressed(valid_rows(read_table(spark, tables, POP_ROWS)))
-    return rollup_age_bands(rows, pair_adjacent_bands(rows.columns)).selectExpr("time", "adm_id", "census_id", *ROLLED_COUNTS)
+    return rollup_age_bands(rows, pair_adjacent_bands(rows.columns)).selectExpr(
+        "time", "adm_id", "census_id", *ROLLED_COUNTS
+    )
 
 
 def month_end_days_read(spark: SparkSession, tables: str, work_dir: str | None = None, days: int = 14) -> DataFrame:

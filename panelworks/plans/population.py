@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelworks.functions.bands import ROLLED_COUNTS
 from panelworks.functions.times import step_time
@@ -67,7 +66,9 @@ def measure_panel(spark: SparkSession, tables: str) -> DataFrame:
 
 def block_measure_means(spark: SparkSession, tables: str) -> DataFrame:
     """Each block's profile by age and sex: the mean of the total and of every ten-year band."""
-    means = series_measure_mean(block_measures(read_table(spark, tables, POP_ROWS), ROLLED_COUNTS), BLOCKS, ROLLED_COUNTS)
+    means = series_measure_mean(
+        block_measures(read_table(spark, tables, POP_ROWS), ROLLED_COUNTS), BLOCKS, ROLLED_COUNTS
+    )
     stacked = unpivot_measures(means, ROLLED_COUNTS, "mean_xpop")
     return stacked.selectExpr("census_id", "measure", "xpop_id", "steps AS hours", "mean_xpop")
 
@@ -84,14 +85,18 @@ def holdout_split(spark: SparkSession, tables: str) -> DataFrame:
     totals = _totals(spark, tables)
     start, last = _span(totals)
     split = windows.holdout_split(block_panel(totals), BLOCKS, HOURLY_WINDOWS.horizon, last)
-    return split.selectExpr("census_id", f"step - {start} AS hours_from_start", "xpop", f"cutoff - {start} AS cutoff", "split")
+    return split.selectExpr(
+        "census_id", f"step - {start} AS hours_from_start", "xpop", f"cutoff - {start} AS cutoff", "split"
+    )
 
 
 def missing_step_fill(spark: SparkSession, tables: str) -> DataFrame:
     """Each block's series without gaps: an absent hour takes the last value before it."""
     totals = _totals(spark, tables)
     filled = _filled_panel(totals).withColumn("time", step_time("step"))
-    return filled.selectExpr("census_id", "time", f"step - {_span(totals).first} AS hours_from_start", "xpop", "is_filled")
+    return filled.selectExpr(
+        "census_id", "time", f"step - {_span(totals).first} AS hours_from_start", "xpop", "is_filled"
+    )
 
 
 def population_training_windows(spark: SparkSession, tables: str) -> DataFrame:

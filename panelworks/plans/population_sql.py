@@ -46,7 +46,8 @@ POPULATION_TRAINING_WINDOWS = f"""{POPULATION}, training AS (
 
 POPULATION_PREDICTION_WINDOWS = f"""{POPULATION}
 SELECT census_id, hi - 23 AS first_prediction_idx, (count(*) - 24)::INT AS encoder_length,
-       list(xpop ORDER BY idx) FILTER (idx <= hi - 24) AS history, list(xpop ORDER BY idx) FILTER (idx > hi - 24) AS target
+       list(xpop ORDER BY idx) FILTER (idx <= hi - 24) AS history,
+       list(xpop ORDER BY idx) FILTER (idx > hi - 24) AS target
 FROM filled WHERE hi - lo + 1 >= 108 AND idx > hi - 192 GROUP BY census_id, hi
 """
 

@@ -29,7 +29,9 @@ def null_profile(spark: SparkSession, tables: str) -> DataFrame:
 def calendar_day_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Every calendar day of the months that have data, with how many rows, blocks and hours it has."""
     days = completeness.day_coverage(_totals(spark, tables), BLOCKS).selectExpr("*", "replace(string(dt), '-') AS ymd")
-    named = days.withColumns({"dataset_name": dataset_name("ymd"), "in_last_14": F.array_contains(last_n_days("dt"), F.col("dt"))})
+    named = days.withColumns(
+        {"dataset_name": dataset_name("ymd"), "in_last_14": F.array_contains(last_n_days("dt"), F.col("dt"))}
+    )
     return named.selectExpr("dt", "ymd", "dataset_name", "in_last_14", "row_count", "series AS blocks", "hours")
 
 
@@ -44,7 +46,11 @@ def eligible_blocks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def block_sample_split(
-    spark: SparkSession, tables: str, train_fraction: float = 0.05, test_fraction: float = 0.003, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    tables: str,
+    train_fraction: float = 0.05,
+    test_fraction: float = 0.003,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Repeatable, disjoint training and test samples of exact size from the eligible blocks."""
     eligible = completeness.eligible_series(eligible_blocks(spark, tables), BLOCKS)

@@ -43,9 +43,13 @@ def forecast_vs_actual(spark: SparkSession, tables: str) -> DataFrame:
 
 def actual_vs_predicted_by_variable(spark: SparkSession, tables: str) -> DataFrame:
     """Mean actual beside mean forecast across the values of each model input, which reveals systematic bias."""
-    scored = metrics.scored_rows(_forecasts(spark, tables)).selectExpr("model_name", "census_id", "horizon", "time", "actual", "q50")
+    scored = metrics.scored_rows(_forecasts(spark, tables)).selectExpr(
+        "model_name", "census_id", "horizon", "time", "actual", "q50"
+    )
     # Equal bins of elapsed hours are the same wherever the count starts, so the step serves.
-    inputs = materialize(scored, "scored").select("*", *calendar_features("time"), hour_step("time").alias("hours_from_start"))
+    inputs = materialize(scored, "scored").select(
+        "*", *calendar_features("time"), hour_step("time").alias("hours_from_start")
+    )
     categories = ["census_id", "horizon", "hour", "day", "day_of_week", "month"]
     return metrics.actual_vs_predicted_by_variable(inputs, ["model_name"], categories, ["hours_from_start"])
 

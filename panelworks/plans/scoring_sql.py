@@ -20,9 +20,11 @@ FROM losses GROUP BY ALL
 
 FORECAST_VS_ACTUAL = f"""{SCORING}, ahead AS (
     SELECT * EXCLUDE (idx) RENAME (horizon AS step) FROM matched WHERE horizon >= 1
+), runs AS (
+    SELECT DISTINCT model_name, census_id, origin_time FROM ahead
 ), behind AS (
     SELECT model_name, runs.census_id, origin_time, step, time, xpop AS actual
-    FROM (SELECT *, unnest(range(-167, 1))::INT AS step FROM (SELECT DISTINCT model_name, census_id, origin_time FROM ahead)) runs
+    FROM (SELECT *, unnest(range(-167, 1))::INT AS step FROM runs) AS runs
     JOIN panel ON panel.census_id = runs.census_id AND time = origin_time + to_hours(step)
 )
 SELECT model_name, census_id, origin_time, step, time, actual, q02, q10, q25, q50, q75, q90, q98, run_loss
@@ -32,9 +34,10 @@ FROM (FROM ahead UNION ALL BY NAME FROM behind) LEFT JOIN (
 """
 
 ACTUAL_VS_PREDICTED_BY_VARIABLE = f"""{SCORING}, inputs AS (
-    SELECT model_name, actual, q50, census_id, horizon::TEXT AS horizon, hour(time)::TEXT AS hour, day(time)::TEXT AS day,
-           (isodow(time) - 1)::TEXT AS day_of_week, month(time)::TEXT AS month,
-           least(9, 10 * (idx - min(idx) OVER ()) // greatest(max(idx) OVER () - min(idx) OVER (), 1))::TEXT AS hours_from_start
+    SELECT model_name, actual, q50, census_id, horizon::TEXT AS horizon, hour(time)::TEXT AS hour,
+           day(time)::TEXT AS day, (isodow(time) - 1)::TEXT AS day_of_week, month(time)::TEXT AS month,
+           least(9, 10 * (idx - min(idx) OVER ()) // greatest(max(idx) OVER () - min(idx) OVER (), 1))::TEXT
+               AS hours_from_start
     FROM scored
 )
 SELECT model_name, variable, bucket, count(*) AS scored, avg(actual) AS mean_actual, avg(q50) AS mean_predicted

@@ -72,7 +72,8 @@ WITH dated AS (
 ), filled AS (
     SELECT grid.census_id, grid.idx, time + to_hours(grid.idx - panel.idx) AS time, xpop,
            grid.idx > panel.idx AS is_filled,
-           min(grid.idx) OVER (PARTITION BY grid.census_id) AS lo, max(grid.idx) OVER (PARTITION BY grid.census_id) AS hi
+           min(grid.idx) OVER (PARTITION BY grid.census_id) AS lo,
+           max(grid.idx) OVER (PARTITION BY grid.census_id) AS hi
     FROM grid ASOF JOIN panel ON grid.census_id = panel.census_id AND grid.idx >= panel.idx
 ), registered AS (
     SELECT census_id, coalesce(pop_info.adm_id, first_adm_id) AS registered_adm_id, pop_id IS NOT NULL AS in_dimension
@@ -90,7 +91,8 @@ SCORING = f"""{POPULATION}, issued AS (
     SELECT * FROM matched WHERE actual IS NOT NULL AND q50 IS NOT NULL
 ), losses AS (
     SELECT *, quantile[2:]::DOUBLE / 100 AS level,
-           CASE WHEN actual >= forecast THEN level * (actual - forecast) ELSE (1 - level) * (forecast - actual) END AS loss
+           CASE WHEN actual >= forecast THEN level * (actual - forecast)
+                ELSE (1 - level) * (forecast - actual) END AS loss
     FROM matched UNPIVOT (forecast FOR quantile IN (q02, q10, q25, q50, q75, q90, q98))
     WHERE actual IS NOT NULL
 )"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelworks.jobs.ingest import read_days
 from panelworks.jobs.star import ARRAYS, StarSchema
-from panelworks.sources.folders import scratch_path
+from panelworks.sources.folders import materialize, scratch_path
 from panelworks.sources.meter_exports import meter_headers
 from panelworks.sources.tables import (
     ISSUED_FORECASTS,
@@ -61,7 +61,7 @@ def stream_meter_hourly(
 ) -> DataFrame:
     """Maintain each meter's hourly mean use while export lines arrive, late and out of order."""
     root = work_dir or scratch_path(spark, "meter-hours")
-    headers = meter_headers(read_table(spark, tables, METER_LINES))
+    headers = materialize(meter_headers(read_table(spark, tables, METER_LINES)), "headers")
     start_meter_hourly(stream_table(spark, tables, METER_LINES, files_per_batch), headers, root).awaitTermination()
     return METER_HOURS.read(spark, root).selectExpr("consumer_id", "date", "readings", "power_usage")
 

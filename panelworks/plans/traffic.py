@@ -73,6 +73,5 @@ def traffic_prediction_windows(spark: SparkSession, tables: str) -> DataFrame:
 def traffic_training_scaling(spark: SparkSession, tables: str) -> DataFrame:
     """Each station's volumes standardized by its training years alone, so that the holdout does not leak."""
     scaled = group_normalize(station_panel(read_traffic_sheet(spark, tables)), STATIONS, _CUTOFF)
-    return scaled.selectExpr(
-        "station_id", f"step - {_BEFORE_FIRST} AS time_idx", f"step <= {_CUTOFF} AS is_training", "volume", "center", "scale", "z"
-    )
+    indexes = f"step - {_BEFORE_FIRST} AS time_idx", f"step <= {_CUTOFF} AS is_training"
+    return scaled.selectExpr("station_id", *indexes, "volume", "center", "scale", "z")

@@ -15,7 +15,8 @@ WITH cells AS (
 )"""
 
 TRAFFIC_LONG = f"""{_TRAFFIC}
-SELECT station_id, route_name, section_name, lanes, address, date, epoch(date)::BIGINT AS epoch_seconds, volume FROM cells
+SELECT station_id, route_name, section_name, lanes, address, date, epoch(date)::BIGINT AS epoch_seconds, volume
+FROM cells
 """
 
 TRAFFIC_STATION_COMPLETENESS = f"""{_TRAFFIC}
@@ -54,7 +55,8 @@ FROM panel GROUP BY station_id
 TRAFFIC_TRAINING_SCALING = f"""{_TRAFFIC}
 SELECT station_id, time_idx, time_idx <= 120 AS is_training, volume, center, scale, (volume - center) / scale AS z
 FROM panel JOIN (
-    SELECT station_id, avg(volume) AS center, CASE WHEN min(volume) = max(volume) THEN 1 ELSE stddev_samp(volume) END AS scale
+    SELECT station_id, avg(volume) AS center,
+           CASE WHEN min(volume) = max(volume) THEN 1 ELSE stddev_samp(volume) END AS scale
     FROM panel WHERE time_idx <= 120 GROUP BY ALL
 ) USING (station_id)
 """

@@ -21,6 +21,9 @@ RECOMMENDED_SETTINGS = COMPILABLE_CODE | {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column expression costs about ten calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets training rounds and micro-batches reuse the classes that were generated for the ones before.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -21,7 +21,16 @@ ARCHIVE_KEY = ["inf_seq", "seq_no"]
 # Why an archive yields no file: it was never downloaded, it does not unpack, or it holds no CSV file.
 MISSING, BROKEN, EMPTY = "missing", "broken", "empty"
 
-_UNPACK_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
+_UNPACK_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def _open_checked(data: bytes) -> zipfile.ZipFile:
@@ -51,7 +60,9 @@ def csv_members(data: bytes | None) -> tuple[str | None, dict[str, Callable[[],
     except _UNPACK_ERRORS:
         return BROKEN, {}
     members = {
-        entry.filename: partial(archive.read, entry) for archive in archives for entry in _outside_folders(archive, ".csv")
+        entry.filename: partial(
+            archive.read, entry
+        ) for archive in archives for entry in _outside_folders(archive, ".csv")
     }
     return (None if members else EMPTY), members
 

@@ -35,7 +35,9 @@ def named_meters(headers: DataFrame) -> DataFrame:
 
 def _with_time(lines: DataFrame) -> DataFrame:
     first_field = f"""replace(substring_index(line_text, '{SEPARATOR}', 1), '"') AS time"""
-    return lines.where("line_no != 1").selectExpr("*", first_field).withColumn("time", evaluated_once(parse_time("time")))
+    return (
+        lines.where("line_no != 1").selectExpr("*", first_field).withColumn("time", evaluated_once(parse_time("time")))
+    )
 
 
 def timeless_lines(lines: DataFrame) -> DataFrame:
@@ -50,7 +52,9 @@ def export_cells(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     line gives at least one row, even in a file without a header.
     """
     headers = meter_headers(lines) if headers is None else headers
-    timed = _with_time(spread(lines, "file_name", f"line_no DIV {_LINES_PER_RUN}")).withColumn("step", hour_step("time"))
+    timed = _with_time(
+        spread(lines, "file_name", f"line_no DIV {_LINES_PER_RUN}")
+    ).withColumn("step", hour_step("time"))
     line = ["file_name", "line_no", "time", "step"]
     cells = (
         lookup_join(timed, headers, ["file_name"], "left")

@@ -31,7 +31,7 @@ BLOCK_COLUMNS = {"part": pa.int64()} | dict.fromkeys(["problem", "encoding", "he
 
 
 def _as_utf8(data: bytes) -> tuple[str, bytes] | None:
-    """A file's encoding and its text in UTF-8; None if it fits no encoding. As a rule only its first line needs work."""
+    """A file's encoding and its text in UTF-8; None if it fits no encoding. Mostly only line 1 needs work."""
     cut = data.find(b"\n") + 1
     head, plain = (data[:cut], data[cut:]) if data[cut:].isascii() else (data, b"")
     for encoding, codec in ENCODINGS.items():
@@ -73,7 +73,8 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
         .selectExpr("*", """split(replace(line, '"'), ',') AS fields""")
     )
     # The counts are read by one loop, which keeps the generated code small.
-    counts = f"transform(slice(places, {len(_KEYS) + 1}, {len(DELIVERED_COUNTS)}), at -> {plain_number('get(fields, at)')})"
+    count_places = f"slice(places, {len(_KEYS) + 1}, {len(DELIVERED_COUNTS)})"
+    counts = f"transform({count_places}, at -> {plain_number('get(fields, at)')})"
     keys = (f"get(fields, places[{place}]) AS {name}" for place, name in enumerate(_KEYS))
     rows = split.selectExpr(*kept, "status", "line", "array_size(fields) AS field_count", *keys, f"{counts} AS counts")
     unpacked = {name: f"counts[{place}]" for place, name in enumerate(DELIVERED_COUNTS)}
@@ -82,12 +83,14 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
 
 def scan_deliveries(deliveries: DataFrame) -> DataFrame:
     """Scan every given delivery. Rows carry ``file_path``, ``delivery_id`` and ``received_at``."""
-    blocks = flat_map(deliveries, text_blocks, ["file_bytes"], ["file_path", "delivery_id", "received_at"], BLOCK_COLUMNS)
+    blocks = flat_map(
+        deliveries, text_blocks, ["file_bytes"], ["file_path", "delivery_id", "received_at"], BLOCK_COLUMNS
+    )
     return parse_blocks(spread(blocks, "delivery_id", "part"))
 
 
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per delivery: whether it can be loaded, its encoding, and how many of its rows are ragged, invalid or withheld."""
+    """Per delivery: whether it can be loaded, its encoding, and its ragged rows, invalid rows and missing counts."""
     scan = check_rows(scan_deliveries(current_deliveries(deliveries)), "date", "hour")
     per_line = {
         "data_rows": "1",
@@ -96,7 +99,10 @@ def audit_deliveries(deliveries: DataFrame) -> DataFrame:
         "invalid_rows": "int(reason IS NOT NULL)",
         "missing_counts": " + ".join(f"int({name} IS NULL)" for name in DELIVERED_COUNTS),
     }
-    counts = (f"sum(CASE WHEN line IS NOT NULL THEN {n} WHEN status = 'ok' THEN 0 END) AS {name}" for name, n in per_line.items())
+    counts = (
+        f"sum(CASE WHEN line IS NOT NULL THEN {n} WHEN status = 'ok' THEN 0 END) AS {name}"
+        for name, n in per_line.items()
+    )
     read = scan.groupBy("delivery_id", "status", "encoding").agg(*map(F.expr, counts))
     status = f"coalesce(status, IF({IS_CSV}, 'superseded', 'not_csv')) AS status"
     audited = deliveries.select("delivery_id", "file_path").join(read, "delivery_id", "left")
@@ -115,8 +121,11 @@ def header_mapping(deliveries: DataFrame) -> DataFrame:
     """
     headers = flat_map(current_deliveries(deliveries), _header, ["file_bytes"], ["file_path"], BLOCK_COLUMNS)
     # One letter per field; replacing from the left without overlap marks each pair's members as 1 and 2.
-    letters = "array_join(transform(names, name -> IF(contains(name, '0to') AND NOT contains(name, '9'), 'a', 'b')), '')"
-    kinds = " ".join(f"WHEN contains(names[i], {literal(part)}) THEN {literal(kind)}" for part, kind in TYPE_RULES.items())
+    opens_decade = "contains(name, '0to') AND NOT contains(name, '9')"
+    letters = f"array_join(transform(names, name -> IF({opens_decade}, 'a', 'b')), '')"
+    kinds = " ".join(
+        f"WHEN contains(names[i], {literal(part)}) THEN {literal(kind)}" for part, kind in TYPE_RULES.items()
+    )
     fields = (
         headers.selectExpr("file_path", "header", f"split({translated_header('header')}, ',') AS names")
         .selectExpr("*", f"split(regexp_replace({letters}, 'a.', '12'), '') AS roles")
@@ -140,7 +149,9 @@ def read_mixed_encoding_csv(spark: SparkSession, root: str) -> DataFrame:
     return with_source_file(scan.where("line IS NOT NULL")).select("source_file", *CSV_COLUMNS)
 
 
-def read_ragged_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], **options: str) -> DataFrame:
+def read_ragged_csv(
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], **options: str
+) -> DataFrame:
     """Read CSV files with a header by position, as text. Surplus fields are dropped and absent ones are null."""
     reader = spark.read.schema(", ".join(f"{quoted(name)} string" for name in columns)).options(**options)
     return reader.csv(paths if isinstance(paths, str) else list(paths), header=True, mode="PERMISSIVE")

@@ -13,7 +13,7 @@ writer at a time.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -26,6 +26,7 @@ from panelworks.session import COMPILABLE_CODE, temporary_settings
 from panelworks.sources.folders import Folder
 
 _FINISHED = "_finished"
+_COMPACTION = "_compaction"
 
 
 @dataclass(frozen=True, eq=False)
@@ -90,14 +91,19 @@ class Store:
         self._folder = Folder(spark, root)
         self.root = self._folder.path
 
-    def finished(self) -> dict[int, str]:
-        """The finished loads, oldest first, with the name that each was given."""
+    def _markers(self) -> dict[int, str]:
         markers = (name.partition(".") for name in self._folder.names(_FINISHED))
         return dict(sorted((int(number), unquote(name)) for number, _, name in markers if number.isdigit()))
 
+    def finished(self) -> dict[int, str]:
+        """The finished loads from the last compaction on, oldest first, with the name that each was given."""
+        loads = self._markers()
+        start = max((number for number, name in loads.items() if name == _COMPACTION), default=0)
+        return {number: name for number, name in loads.items() if number >= start}
+
     def has(self, name: str) -> bool:
-        """Whether a load of this name has finished."""
-        return name in self.finished().values()
+        """Whether a load of this name has ever finished."""
+        return name in self._markers().values()
 
     def started(self) -> list[int]:
         """Every load that has a folder, finished or not."""
@@ -123,32 +129,30 @@ class Store:
         rows = self.spark.read.schema(f"{table.schema}, load int").option("basePath", self.root).parquet(*paths)
         # A folder name cannot tell an empty text from null.
         folder_texts = {name for name in table.partition_by if table.columns[name] == "string"}
-        columns = (f"coalesce({name}, '') AS {name}" if name in folder_texts else quoted(name) for name in table.columns)
+        columns = (
+            f"coalesce({name}, '') AS {name}" if name in folder_texts else quoted(name) for name in table.columns
+        )
         return rows.selectExpr(*columns, "load")
 
-    def _claims(self, ledger: Table, loads: Sequence[int]) -> tuple[DataFrame, list[int], list[int]]:
-        """The pairs of source and load that were replaced, and the loads replaced wholly and in part."""
-        is_replaced = F.col("load") < F.max("load").over(Window.partitionBy("source"))
-        claims = self.read(ledger, loads).select("source", "load").distinct().withColumn("is_replaced", is_replaced)
-        states = claims.groupBy("load").agg(F.bool_and("is_replaced"), F.bool_or("is_replaced")).collect()
-        wholly = sorted(number for number, every, _ in states if every)
-        partly = sorted(number for number, every, some in states if some and not every)
-        return claims.where("is_replaced").drop("is_replaced"), wholly, partly
-
     def read_current(self, table: Table, ledger: Table) -> DataFrame:
         """A table without replaced rows: each ``source`` belongs to the last load that names it in ``ledger``."""
         loads = list(self.finished())
         if len(loads) < 2:
             return self.read(table, loads).drop("load")
-        replaced, wholly, partly = self._claims(ledger, loads)
-        rows = self.read(table, sorted(set(loads) - set(wholly)))
-        if partly:
-            rows = lookup_join(rows, replaced.where(F.col("load").isin(partly)), ["source", "load"], "left_anti")
+        is_replaced = F.col("load") < F.max("load").over(Window.partitionBy("source"))
+        claims = self.read(ledger, loads).select("source", "load").distinct().withColumn("is_replaced", is_replaced)
+        states = claims.groupBy("load").agg(F.bool_and("is_replaced"), F.bool_or("is_replaced")).collect()
+        rows = self.read(table, sorted(set(loads) - {number for number, wholly, _ in states if wholly}))
+        if partly := [number for number, wholly, at_all in states if at_all and not wholly]:
+            replaced = claims.where(F.col("is_replaced") & F.col("load").isin(partly)).drop("is_replaced")
+            rows = lookup_join(rows, replaced, ["source", "load"], "left_anti")
         return rows.selectExpr(*map(quoted, table.columns))
 
-    def obsolete_paths(self, tables: Sequence[Table], ledger: Table) -> list[str]:
-        """Folders that ``read_current`` no longer reads, for the owner to remove while no load is running."""
-        loads = list(self.finished())
-        abandoned = [f"load={number}" for number in self.started() if number not in loads]
-        replaced = [f"load={number}/table={table.name}" for number in self._claims(ledger, loads)[1] for table in tables]
-        return [f"{self.root}/{folder}" for folder in abandoned + replaced if self._folder.exists(folder)]
+    def compaction(self) -> AbstractContextManager[Load]:
+        """A load that takes the place of all earlier ones. It must write whatever is to be kept of every table."""
+        return self.load(_COMPACTION)
+
+    def obsolete_paths(self) -> list[str]:
+        """The folders of abandoned and compacted loads, which the store's owner may remove while no job is running."""
+        finished = self.finished()
+        return [f"{self.root}/load={number}" for number in self.started() if number not in finished]

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelworks.functions.times import HOURS_PER_DAY, step_time
 from panelworks.jobs.panels import METERS, delivered_totals
-from panelworks.jobs.scoring import BLOCK_HOUR, RUN, distinct_forecasts
+from panelworks.jobs.scoring import BLOCK_HOUR, RUN, with_target_hour
 from panelworks.operators.cleaning import valid_rows
 from panelworks.operators.gaps import mean_of_totals, step_totals, zero_to_null
+from panelworks.operators.joins import lookup_join
 from panelworks.sources.meter_exports import meter_readings
 from panelworks.sources.store import Table
 from panelworks.streaming.sinks import RunningTable
@@ -59,7 +60,9 @@ def start_day_completeness(rows: DataFrame, root: str, every: str | None = None)
         days = batch.groupBy("census_id", "dt")
         return days.agg(F.expr("count(*) AS row_count"), F.expr(f"array({arrivals}) AS first_received"))
 
-    return DAY_STATUS.start(valid_rows(rows).selectExpr("census_id", "dt", "hour_of_day", "received_at"), observe, root, every)
+    return DAY_STATUS.start(
+        valid_rows(rows).selectExpr("census_id", "dt", "hour_of_day", "received_at"), observe, root, every
+    )
 
 
 _METER_TOTALS = ("readings", "total", "magnitude")
@@ -95,13 +98,22 @@ def start_meter_hourly(lines: DataFrame, headers: DataFrame, root: str, every: s
 
     def observe(batch: DataFrame) -> DataFrame:
         totals = step_totals(meter_readings(batch, headers), METERS).where("readings > 0")
-        return totals.withColumn("date", step_time("step")).selectExpr("consumer_id", "date", "date(date) AS dt", *_METER_TOTALS)
+        return totals.withColumn("date", step_time("step")).selectExpr(
+            "consumer_id", "date", "date(date) AS dt", *_METER_TOTALS
+        )
 
     return METER_HOURS.start(lines, observe, root, every)
 
 
+_ARRIVAL_TYPE = "struct<received_at: timestamp_ntz, actual: double>"
+
+
+def _latest_by_horizon(forecasts: DataFrame) -> DataFrame:
+    return forecasts.groupBy(*RUN, "dt", "horizon", "q50").agg(F.max("latest").alias("latest"))
+
+
 def _summarize_runs(forecasts: DataFrame) -> DataFrame:
-    latest = forecasts.groupBy(*RUN, "dt", "horizon", "q50").agg(F.max("latest").alias("latest"))
+    latest = _latest_by_horizon(forecasts)
     return latest.groupBy(*RUN, "dt").agg(
         F.expr("count(*) AS scored"),
         F.expr("avg(abs(latest.actual - q50)) AS mae"),
@@ -118,7 +130,7 @@ RUN_SCORES = RunningTable(
             "origin_time": "timestamp_ntz",
             "scored": "bigint",
             "mae": "double",
-            "horizons": "array<struct<horizon: int, q50: double, latest: struct<received_at: timestamp_ntz, actual: double>>>",
+            "horizons": f"array<struct<horizon: int, q50: double, latest: {_ARRIVAL_TYPE}>>",
             "dt": "date",
         },
         partition_by=("dt",),
@@ -130,11 +142,16 @@ RUN_SCORES = RunningTable(
 
 
 def start_forecast_scoring(rows: DataFrame, issued: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``RUN_SCORES`` up to date. A run remembers the actual of each horizon, so a correction takes its place."""
+    """Keep ``RUN_SCORES`` up to date. A run remembers the actual of each horizon, so a correction takes its place.
+
+    The batch is the lookup side of the join, so a small one never makes the issued forecasts move.
+    """
+    forecasts = with_target_hour(issued).where("q50 IS NOT NULL").selectExpr("*", "date(origin_time) AS dt")
 
     def observe(batch: DataFrame) -> DataFrame:
         actuals = batch.groupBy(*BLOCK_HOUR).agg(F.expr("max(struct(received_at, xpop_total AS actual)) AS latest"))
-        scored = actuals.join(distinct_forecasts(issued).where("q50 IS NOT NULL"), BLOCK_HOUR)
-        return scored.selectExpr(*RUN, "date(origin_time) AS dt", "horizon", "q50", "latest")
+        return _latest_by_horizon(lookup_join(forecasts, actuals, BLOCK_HOUR))
 
-    return RUN_SCORES.start(delivered_totals(rows).selectExpr(*BLOCK_HOUR, "received_at", "xpop_total"), observe, root, every)
+    return RUN_SCORES.start(
+        delivered_totals(rows).selectExpr(*BLOCK_HOUR, "received_at", "xpop_total"), observe, root, every
+    )

@@ -73,6 +73,11 @@ class RunningTable:
             finally:
                 observations.unpersist()
 
+    def compact(self, spark: SparkSession, root: str) -> None:
+        """Rewrite the table without its old versions, between two runs of the stream."""
+        with Store(spark, root).compaction() as load:
+            load.write(self.table, self.read(spark, root).hint("rebalance", "dt"))
+
     def start(
         self, stream: DataFrame, observe: Callable[[DataFrame], DataFrame], root: str, every: str | None = None
     ) -> StreamingQuery:

@@ -69,7 +69,10 @@ def clean_rows(rows):
 
 
 def whole_rows(rows):
-    return [(row_time(row).date(), *row[1:4], *(int(count or 0) for count in row[4:])) for row in filter(row_time, rows or [])]
+    return [
+        (row_time(row).date(), *row[1:4], *(int(count or 0) for count in row[4:]))
+        for row in filter(row_time, rows or [])
+    ]
 
 
 def current_files(folder):
@@ -105,7 +108,9 @@ def _attribute(tag, name):
 def read_page(text):
     """The feed and the (date, number) entries of a page whose tags are all closed."""
     text = re.sub("(?s)<!--.*?-->", "", text or "")
-    feeds = [_attribute(tag, "value") for tag in re.findall("(?i)<input[^>]*>", text) if _attribute(tag, "id") == "infSeq"]
+    feeds = [
+        _attribute(tag, "value") for tag in re.findall("(?i)<input[^>]*>", text) if _attribute(tag, "id") == "infSeq"
+    ]
     tables = re.findall("(?is)(<table[^>]*>)(.*?)</table>", text)
     listing = next((body for tag, body in tables if "dataset01" in (_attribute(tag, "class") or "").split()), "")
     entries = []
@@ -132,10 +137,15 @@ def published(folder):
 
 def month_archives(folder):
     """Feed, month, archive number, why it has no members if so, and the members."""
-    archives = {(row["inf_seq"], row["seq_no"]): members(row["zip_bytes"]) for row in table_rows(folder, "pop_archives")}
+    archives = {
+        (row["inf_seq"], row["seq_no"]): members(row["zip_bytes"]) for row in table_rows(folder, "pop_archives")
+    }
     for (feed, month), (_, (number, *_)) in published(folder).items():
         files = archives.get((feed, number))
-        problem = "missing" if (feed, number) not in archives else "broken" if files is None else None if files else "empty"
+        problem = "missing" if (
+            feed,
+            number,
+        ) not in archives else "broken" if files is None else None if files else "empty"
         yield feed, month, number, problem, files or {}
 
 

@@ -62,7 +62,10 @@ def write_tables(folder, **rows):
 
 def pop_row(block, offset, total, district="d1", late=0, **changes):
     time = hour(offset)
-    bands = {name: None if (offset + place) % 9 == 0 else place + offset % 7 / 8 for place, name in enumerate(DELIVERED_COUNTS)}
+    bands = {
+        name: None if (offset + place) % 9 == 0 else place + offset % 7 / 8
+        for place, name in enumerate(DELIVERED_COUNTS)
+    }
     keys = {"ymd": f"{time:%Y%m%d}", "hour_of_day": time.hour, "adm_id": district, "census_id": block}
     return keys | bands | {"xpop_total": total, "received_at": hour(offset + 30 + late)} | changes
 
@@ -76,7 +79,9 @@ def csv_line(date="20240130", hour="7", district="d1", block="007", total="10.5"
 
 
 def csv_bytes(lines, encoding="euc_kr", header=HEADER, end="\n", quote=""):
-    return "".join(",".join(quote + field + quote for field in fields) + end for fields in [header, *lines]).encode(encoding)
+    return "".join(
+        ",".join(quote + field + quote for field in fields) + end for fields in [header, *lines]
+    ).encode(encoding)
 
 
 def zip_bytes(*members):
@@ -110,16 +115,31 @@ def _pop_rows():
         "한": range(96),
         "once": [50],
     }
-    rows = [pop_row(block, offset, cycle(offset, 3.0 * len(block) ** 3)) for block, span in spans.items() for offset in span]
+    rows = [
+        pop_row(block, offset, cycle(offset, 3.0 * len(block) ** 3)) for block, span in spans.items() for offset in span
+    ]
     rows += [pop_row("flat", offset, None, "d2") for offset in days]
     rows += [pop_row("moves", offset, cycle(offset), "d2" if offset < 200 else "d0") for offset in days]
     rows += [pop_row("007", 5, total, late=9) for total in (1.0, NAN, 1.5)] + [pop_row("007", 6, 0.0, late=9)] * 3
     rows += [pop_row("007", 7, INF, late=1, xpop_m_0to9=-INF), pop_row("007", 8, 9999.0, "d9", late=-1)]
     rows += [pop_row("tie", 9, 1.0, "b"), pop_row("tie", 9, 2.0, "a"), pop_row("tie", 1, 3.0, "0", late=20)]
-    dates = (None, "", "20230229", "2024-02-28", "2024022", "20240228\n", " 20240228", "２０２４０２２８", "00000101", "20241301")
+    dates = (
+        None,
+        "",
+        "20230229",
+        "2024-02-28",
+        "2024022",
+        "20240228\n",
+        " 20240228",
+        "２０２４０２２８",
+        "00000101",
+        "20241301",
+    )
     rows += [pop_row("007", 1, 5.0, ymd=text) for text in dates]
     rows += [pop_row("007", 1, NAN, hour_of_day=value) for value in (None, -1, 24, 2**31 - 1)]
-    rows += [pop_row(block, -90, 5.0, district) for bad in (None, "", "*") for block, district in ((bad, "d1"), ("0", bad))]
+    rows += [
+        pop_row(block, -90, 5.0, district) for bad in (None, "", "*") for block, district in ((bad, "d1"), ("0", bad))
+    ]
     random.Random(1).shuffle(rows)
     return rows
 
@@ -152,7 +172,11 @@ def _pop_files():
     deliveries = [
         ("local-202401/a.csv", 0, csv_bytes(lines)),
         ("local-202401/b.csv", 0, csv_bytes(lines, "utf-8-sig", end="\r\n", quote='"')),
-        ("local-202401/c.csv", 0, b"\n\r\n" + csv_bytes([line[::-1] for line in lines[:6]], "utf-8", HEADER[::-1])[:-1]),
+        (
+            "local-202401/c.csv",
+            0,
+            b"\n\r\n" + csv_bytes([line[::-1] for line in lines[:6]], "utf-8", HEADER[::-1])[:-1],
+        ),
         ("local-202402/a.csv", 0, csv_bytes([csv_line("20240201")], header=['?"기준일ID"', *HEADER[1:]])),
         ("no folder.csv.csv", 0, good),
         ("x/월=1/d.csv", 0, good),
@@ -175,7 +199,11 @@ def _pop_archives():
     one, two, odd = (csv_bytes(lines) for lines in ([csv_line()], [csv_line(total="20.9")] * 2, _odd_lines()))
     inner = zip_bytes(("a.csv", two), ("sub/x.csv", one), ("deep.zip", zip_bytes(("y.csv", one))))
     return [
-        ("1", "01", zip_bytes(("in.zip", inner), ("a.csv", one), ("b.csv", one), ("b.csv", odd), ("bad.csv", b"\xff\xfe"))),
+        (
+            "1",
+            "01",
+            zip_bytes(("in.zip", inner), ("a.csv", one), ("b.csv", one), ("b.csv", odd), ("bad.csv", b"\xff\xfe")),
+        ),
         ("1", "1", zip_bytes(("a.csv", one))),
         ("1", "2", zip_bytes(("a.csv", one))[:-9]),
         ("1", "3", zip_bytes(("a.csv", one), ("in.zip", b"no archive"))),
@@ -273,7 +301,13 @@ def _traffic_rows():
 
 def write_awkward_tables(folder):
     """Tables in which nearly every row is odd in some way."""
-    objects = ["local-202308.parquet", "LOCAL-202301.parquet", "local-202302.parquet.tmp", "local-202303.parquet\n", "_SUCCESS"]
+    objects = [
+        "local-202308.parquet",
+        "LOCAL-202301.parquet",
+        "local-202302.parquet.tmp",
+        "local-202303.parquet\n",
+        "_SUCCESS",
+    ]
     return write_tables(
         folder,
         pop_rows=_pop_rows(),

@@ -5,6 +5,8 @@ import pytest
 from panelworks.session import build_session
 from tests.builders import write_awkward_tables, write_tables
 
+JVM_FOR_SHORT_JOBS = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,7 +15,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+        "spark.driver.extraJavaOptions": JVM_FOR_SHORT_JOBS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

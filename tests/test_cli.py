@@ -19,7 +19,9 @@ def restore_log_level():
 
 
 def test_options_follow_the_arguments_of_the_query():
-    options = build_parser().parse_args(["archive_extract_months", "in", "--months", "202301", "202302", "--work-dir", "w"])
+    options = build_parser().parse_args(
+        ["archive_extract_months", "in", "--months", "202301", "202302", "--work-dir", "w"]
+    )
     assert (options.tables, options.months, options.work_dir) == ("in", ["202301", "202302"], "w")
 
 

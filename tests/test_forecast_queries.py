@@ -49,9 +49,11 @@ SELECT station_id, date, month(date), volume, max(volume) FILTER (time_idx = 120
 FROM ({TRAFFIC_PANEL_BUILD}) QUALIFY time_idx > 120
 """
 FUTURE_METERS = f"""{METERS}, ahead AS (
-    SELECT *, unnest(range(1, 25)) AS horizon FROM series WHERE date = latest AND date_diff('hour', first_active, date) >= 83
+    SELECT *, unnest(range(1, 25)) AS horizon FROM series
+    WHERE date = latest AND date_diff('hour', first_active, date) >= 83
 )
-SELECT ahead.consumer_id, horizon, ahead.date + to_hours(horizon), ahead.idx + horizon, ahead.power_usage, past.power_usage
+SELECT ahead.consumer_id, horizon, ahead.date + to_hours(horizon), ahead.idx + horizon,
+       ahead.power_usage, past.power_usage
 FROM ahead LEFT JOIN series AS past ON past.consumer_id = ahead.consumer_id AND past.idx = ahead.idx + horizon - 168
 """
 VALIDATED_METERS = f"""{METERS}, split AS (SELECT *, date_diff('hour', latest, date) + 48 AS horizon FROM series)
@@ -100,7 +102,9 @@ def test_forecast_beats_the_baseline_and_is_calibrated(spark, any_tables, tables
 
 
 def test_a_model_of_a_few_blocks_forecasts_the_others(spark, any_tables, tables, tmp_path):
-    pairs = checked_rows(forecasts.population_forecast_unseen(spark, any_tables, str(tmp_path)), any_tables, HELD_OUT_BLOCKS)
+    pairs = checked_rows(
+        forecasts.population_forecast_unseen(spark, any_tables, str(tmp_path)), any_tables, HELD_OUT_BLOCKS
+    )
     trained_on = {row.census_id for row in spark.read.parquet(f"{tmp_path}/model/series").collect()}
     ((eligible,),) = run_sql(any_tables, f"{POPULATION} SELECT count(*) FROM eligible")[1]
     assert len(trained_on) == max(1, round(eligible / 20))
@@ -115,7 +119,9 @@ def test_a_model_of_a_few_blocks_forecasts_the_others(spark, any_tables, tables,
 def test_future_hours_resemble_the_week_before(spark, any_tables):
     pairs = checked_rows(forecasts.meter_forecast_future(spark, any_tables), any_tables, FUTURE_METERS)
     known = [(row, past) for row, past in pairs if past is not None]
-    assert fmean(abs(row.q50 - past) for row, past in known) < fmean(abs(row.last_value - past) for row, past in known) / 2
+    assert fmean(abs(row.q50 - past) for row, past in known) < fmean(
+        abs(row.last_value - past) for row, past in known
+    ) / 2
     assert fmean(row.q90 > row.q10 for row, _ in pairs) > 0.9
 
 
@@ -153,7 +159,9 @@ def test_the_search_marks_the_best_of_distinct_trials(spark, any_tables):
 
 def test_past_use_is_the_most_important_input(spark, tables):
     rows = forecasts.forecast_input_importance(spark, tables).collect()
-    assert {row.input for row in rows} == set("power_usage consumer_id hours_from_start hour day day_of_week month".split())
+    assert {row.input for row in rows} == set(
+        "power_usage consumer_id hours_from_start hour day day_of_week month".split()
+    )
     assert [(row.input, row.kind) for row in rows if row["rank"] == 1] == [("power_usage", "past")]
     assert sum(row.share for row in rows) == pytest.approx(1)
 
@@ -178,7 +186,8 @@ def test_the_second_sample_has_its_size_and_beats_the_baseline(spark, tables):
 def test_a_plot_holds_a_week_of_actuals_and_the_loss_of_its_bands(spark, awkward_tables):
     sql = f"""{POPULATION}
     SELECT census_id, date_diff('hour', (SELECT last_hour FROM bounds), time) + 24 AS step, time, xpop
-    FROM panel SEMI JOIN eligible USING (census_id) WHERE step > -168 QUALIFY max(step) OVER (PARTITION BY census_id) > 0
+    FROM panel SEMI JOIN eligible USING (census_id) WHERE step > -168
+    QUALIFY max(step) OVER (PARTITION BY census_id) > 0
     """
     rows = forecasts.population_forecast_plot(spark, awkward_tables).collect()
     assert_same_rows([(row.census_id, row.step, row.time, row.actual) for row in rows], run_sql(awkward_tables, sql)[1])
@@ -189,7 +198,9 @@ def test_a_plot_holds_a_week_of_actuals_and_the_loss_of_its_bands(spark, awkward
 
 def test_the_meter_model_has_no_large_bias_at_any_hour(spark, tables):
     rows = forecasts.meter_bias_by_variable(spark, tables).collect()
-    assert len({sum(row.scored for row in rows if row.variable == name) for name in {row.variable for row in rows}}) == 1
+    assert len(
+        {sum(row.scored for row in rows if row.variable == name) for name in {row.variable for row in rows}}
+    ) == 1
     by_hour = [row.mean_predicted / row.mean_actual for row in rows if row.variable == "hour"]
     assert by_hour == pytest.approx([1] * 24, abs=0.15)
 

@@ -29,9 +29,12 @@ from tests.compare import assert_same_rows
 
 SPEC = PanelSpec(("shop id",), "sold")
 SCHEMA = "`shop id` string, step bigint, sold double"
-SETTINGS = ForecastSettings(shape=WindowShape(history=12, horizon=6, min_history=8, min_horizon=1), season=4, max_rounds=5)
+SETTINGS = ForecastSettings(
+    shape=WindowShape(history=12, horizon=6, min_history=8, min_horizon=1), season=4, max_rounds=5
+)
 PATTERN = (10.0, 30.0, 20.0, 5.0)
 LAST = 99
+SCALED = ("*", "15D AS center", "4D AS scale")
 
 
 def shop(name, size, steps=range(-20, LAST + 1)):
@@ -42,7 +45,11 @@ def shop(name, size, steps=range(-20, LAST + 1)):
 @pytest.fixture(scope="module")
 def panel(spark):
     rows = [row for number in range(80) for row in shop(f"s{number}", 1 + number)]
-    odd = [("flat", step, 3.0) for step in range(LAST + 1)] + [("holes", 1, None), ("holes", 2, math.nan), ("holes", 3, 1.0)]
+    odd = [("flat", step, 3.0) for step in range(LAST + 1)] + [
+        ("holes", 1, None),
+        ("holes", 2, math.nan),
+        ("holes", 3, 1.0),
+    ]
     return spark.createDataFrame(rows + odd + shop("gappy", 2, range(0, LAST + 1, 3)), SCHEMA).cache()
 
 
@@ -59,13 +66,18 @@ def test_quantiles_cover_held_out_values_at_their_levels(model, panel):
 def test_unknown_series_are_forecast_at_their_own_size(spark, model):
     rows = shop("s1", 2) + shop("huge", 1e6) + shop("no history", 5, range(LAST - 5, LAST + 1))
     result = forecast_unseen_series(model, spark.createDataFrame(rows, SCHEMA), LAST - 6).collect()
-    assert {(row["shop id"], row.seen, row.history_steps) for row in result} == {("huge", False, 12), ("no history", False, 0)}
+    assert {(row["shop id"], row.seen, row.history_steps) for row in result} == {
+        ("huge", False, 12),
+        ("no history", False, 0),
+    }
     assert all(math.isfinite(row.q02) and 0 <= row.q02 <= row.q50 < row.q98 for row in result)
     assert all(row.q50 == pytest.approx(row.actual, rel=0.2) for row in result if row["shop id"] == "huge")
 
 
 def test_the_future_is_forecast_for_series_that_reach_the_end(spark, model):
-    rows = spark.createDataFrame(shop("s1", 2) + shop("ended", 2, range(LAST)) + shop("young", 2, range(LAST - 6, LAST + 1)), SCHEMA)
+    rows = spark.createDataFrame(
+        shop("s1", 2) + shop("ended", 2, range(LAST)) + shop("young", 2, range(LAST - 6, LAST + 1)), SCHEMA
+    )
     future = forecast_future(model, rows)
     assert_same_rows(future.select("shop id", "step"), [("s1", LAST + ahead) for ahead in range(1, 7)])
     medians = predict_point(model, rows.where("`shop id` = 's1'"), LAST)
@@ -96,23 +108,25 @@ def test_an_incomplete_model_is_refused(model, panel, tmp_path, damage):
 
 def test_every_window_is_met_once_however_series_are_cut_and_sums_are_merged(spark):
     rows = shop("a", 1) + shop("b", 3, range(0, LAST + 1, 3))
-    panel, cutoff = spark.createDataFrame(rows, SCHEMA), LAST - 6
+    panel, cutoff = spark.createDataFrame(rows, SCHEMA).selectExpr(*SCALED), LAST - 6
     origins = [(name, step) for name, step, _ in rows if step < cutoff] + [("a", cutoff), ("b", cutoff)]
-    total = sum(value for name, origin in origins for other, step, value in rows if other == name and -12 < step - origin <= 6)
+    total = sum(
+        value for name, origin in origins for other, step, value in rows if other == name and -12 < step - origin <= 6
+    )
 
     def measure(windows):
         values = np.hstack([windows.history, windows.future]) * windows.scale + windows.center
         yield "sums", np.array([len(values), np.nansum(values)])
 
     for length, tasks in ((2048, 1), (7, 9)):
-        segments = training_segments(panel, SPEC, SETTINGS, cutoff, 1, length).repartition(tasks)
+        segments = training_segments(panel, SPEC, SETTINGS, cutoff, tasks, length)
         sums = sum_over_windows(segments, tasks, Encoder(SETTINGS, "hour", 0, cutoff), measure, fan_in=2)
         assert sums["sums"] == pytest.approx([len(origins), total], rel=1e-6)
 
 
 def test_a_fraction_of_the_windows_is_drawn_repeatably(panel):
     def origins(tasks, **changes):
-        segments = training_segments(panel.where("NOT isnan(sold)").dropna(), SPEC, replace(SETTINGS, **changes), LAST, tasks)
+        segments = training_segments(panel.selectExpr(*SCALED), SPEC, replace(SETTINGS, **changes), LAST, tasks)
         return set(segments.selectExpr("`shop id`", "explode(origins)").collect())
 
     half = origins(1, window_fraction=0.5)
@@ -125,7 +139,9 @@ def test_models_trained_together_equal_those_trained_alone(spark, model, panel,
     assert [len(variant.log) for variant in together] == [2, 5]
     np.testing.assert_allclose(together[1].weights, model.weights, atol=1e-5)
     path = str(tmp_path / "trials")
-    (best,) = tune_forecaster(panel, SPEC, path, LAST - 6, {"ridge": (0.001, 50.0)}, SETTINGS).where("is_best").collect()
+    (best,) = tune_forecaster(
+        panel, SPEC, path, LAST - 6, {"ridge": (0.001, 50.0)}, SETTINGS
+    ).where("is_best").collect()
     assert best_settings(spark, path, SETTINGS) == replace(SETTINGS, **json.loads(best.params))
     with pytest.raises(ValueError, match="season"):
         fit_variants(panel, SPEC, SETTINGS, [{"season": 2}])

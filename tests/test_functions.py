@@ -8,7 +8,10 @@ from panelworks.functions.transforms import inverse_softplus, softplus
 
 
 def evaluate(spark, function, values, kind="string"):
-    return [row[0] for row in sql.small_table(spark, [[value] for value in values], {"x": kind}).select(function("x")).collect()]
+    return [
+        row[0]
+        for row in sql.small_table(spark, [[value] for value in values], {"x": kind}).select(function("x")).collect()
+    ]
 
 
 def test_only_real_days_parse(spark):
@@ -19,14 +22,18 @@ def test_only_real_days_parse(spark):
 def test_times_do_not_shift_where_the_session_zone_skips_an_hour(spark):
     skipped = dt.datetime(2024, 3, 10, 2)
     assert evaluate(spark, lambda x: times.compose_time(times.parse_ymd(x), F.lit(2)), ["20240310"]) == [skipped]
-    steps = evaluate(spark, lambda x: times.hour_step(times.parse_time(x)), ["2024-03-10 02:59:59", "1969-12-31 23:30:00"])
+    steps = evaluate(
+        spark, lambda x: times.hour_step(times.parse_time(x)), ["2024-03-10 02:59:59", "1969-12-31 23:30:00"]
+    )
     assert steps == [times.step_of(skipped), -1]
     assert evaluate(spark, times.step_time, steps[:1], "bigint") == [skipped]
 
 
 def test_elapsed_hours_are_cut_toward_zero_and_days_rounded_down(spark):
     def features(time):
-        return F.struct(*times.elapsed_features(time, times.step_of(dt.datetime(2023, 5, 1))), *times.calendar_features(time))
+        return F.struct(
+            *times.elapsed_features(time, times.step_of(dt.datetime(2023, 5, 1))), *times.calendar_features(time)
+        )
 
     found = evaluate(spark, features, ["2023-05-02 03:00:00", "2023-04-30 22:30:00"], "timestamp_ntz")
     assert found == [(27, 1, 3, 2, 1, 5), (-1, -1, 22, 30, 6, 4)]
@@ -35,7 +42,9 @@ def test_elapsed_hours_are_cut_toward_zero_and_days_rounded_down(spark):
 def test_months_follow_the_real_calendar(spark):
     months = ["2024-02-10", "2023-02-01", "2024-04-30"]
     assert [len(days) for days in evaluate(spark, times.calendar_days, months, "date")] == [29, 28, 30]
-    assert [(days[0].day, days[-1].day) for days in evaluate(spark, times.last_n_days, months, "date")] == [(16, 29), (15, 28), (17, 30)]
+    assert [
+        (days[0].day, days[-1].day) for days in evaluate(spark, times.last_n_days, months, "date")
+    ] == [(16, 29), (15, 28), (17, 30)]
     assert evaluate(spark, lambda x: times.month_index(x, 2013), ["2013-01-01", "2023-12-01"], "date") == [1, 132]
     assert evaluate(spark, times.epoch_seconds, ["1970-01-02"], "date") == [86400]
 
@@ -43,7 +52,9 @@ def test_months_follow_the_real_calendar(spark):
 def test_names(spark):
     assert evaluate(spark, text.first_digits, ["PEOPLE_0202305.zip 7", "３", None]) == ["0202305", None, None]
     assert evaluate(spark, text.dataset_name, ["202305", "20230517"]) == ["local-202305"] * 2
-    assert evaluate(spark, text.dataset_month, ["local-202305", "local-202305.zip", "Local-202305"]) == ["202305", "", ""]
+    assert evaluate(
+        spark, text.dataset_month, ["local-202305", "local-202305.zip", "Local-202305"]
+    ) == ["202305", "", ""]
     assert evaluate(spark, text.file_stem, ["a/b/c.csv", "d.csv.csv", "e.txt"]) == ["c", "d.csv", "e.txt"]
     assert evaluate(spark, text.file_folder, ["a/b/c.csv", "d.csv"]) == ["a/b", ""]
 
@@ -54,6 +65,10 @@ def test_any_text_survives_as_a_literal_or_a_name(spark):
 
 
 def test_softplus_is_undone_by_its_inverse(spark):
-    assert evaluate(spark, lambda x: inverse_softplus(F.col(x)), [1.0, 25.0, None], "double") == [pytest.approx(0.541325), 25, None]
+    assert evaluate(spark, lambda x: inverse_softplus(F.col(x)), [1.0, 25.0, None], "double") == [
+        pytest.approx(0.541325),
+        25,
+        None,
+    ]
     restored = evaluate(spark, lambda x: softplus(inverse_softplus(F.col(x))), [-3.0, 0.0, 0.5, 20.0, 1e9], "double")
     assert restored == pytest.approx([1e-6, 1e-6, 0.5, 20.0, 1e9])

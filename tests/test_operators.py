@@ -38,7 +38,9 @@ def panel_of(spark):
     """Builds a panel from a list of values, or a mapping of steps to values, per series."""
 
     def build(**values):
-        steps = {name: points.items() if isinstance(points, dict) else enumerate(points) for name, points in values.items()}
+        steps = {
+            name: points.items() if isinstance(points, dict) else enumerate(points) for name, points in values.items()
+        }
         rows = [(name, step, None if y is None else float(y)) for name, points in steps.items() for step, y in points]
         return spark.createDataFrame(rows, "id string, t bigint, y double")
 
@@ -92,7 +94,13 @@ def test_series_are_trimmed_to_their_live_steps(panel_of):
 def test_gaps_are_filled_once_or_refused(panel_of):
     panel = panel_of(a={-2: 1, 1: 4}, b={7: 9})
     filled = gaps.handle_missing_steps(panel, SPEC)
-    expected = [("a", -2, 1.0, False), ("a", -1, 1.0, True), ("a", 0, 1.0, True), ("a", 1, 4.0, False), ("b", 7, 9.0, False)]
+    expected = [
+        ("a", -2, 1.0, False),
+        ("a", -1, 1.0, True),
+        ("a", 0, 1.0, True),
+        ("a", 1, 4.0, False),
+        ("b", 7, 9.0, False),
+    ]
     assert_same_rows(filled, expected)
     assert_same_rows(gaps.handle_missing_steps(filled, SPEC, allow=False), expected)
     with pytest.raises(gaps.MissingStepsError):
@@ -102,7 +110,9 @@ def test_gaps_are_filled_once_or_refused(panel_of):
 def test_long_ranges_are_whole(spark):
     last = 2 * LONGEST_SEQUENCE + 1
     ranges = spark.createDataFrame([(-1, last), (5, 4), (None, 1)], "a int, b int")
-    summary = explode_range(ranges, "a", "b", "n", rebalance=True).selectExpr("min(n)", "max(n)", "count(DISTINCT n)", "count(*)")
+    summary = explode_range(ranges, "a", "b", "n", rebalance=True).selectExpr(
+        "min(n)", "max(n)", "count(DISTINCT n)", "count(*)"
+    )
     assert summary.first() == (-1, last, last + 2, last + 2)
 
 
@@ -156,7 +166,10 @@ def test_scaling(panel_of):
 
 
 def test_categories_are_coded_in_sorted_order(spark):
-    known, rows = (spark.createDataFrame([(name,) for name in names], "id string") for names in (["b", "B", "b", None], ["b", "B", "c", None]))
+    known, rows = (
+        spark.createDataFrame([(name,) for name in names], "id string")
+        for names in (["b", "B", "b", None], ["b", "B", "c", None])
+    )
     assert_same_rows(scaling.encode_categories(rows, known, ["id"]), [("B", 1), ("b", 2), ("c", 0), (None, 0)])
 
 
@@ -178,7 +191,9 @@ def test_samples_have_exact_sizes_and_ignore_layout(spark, many_partitions):
     training = sampling.sample_series(ids, 0.05)
     drawn = set(training.collect())
     assert len(drawn) == 12
-    assert drawn == set(sampling.sample_series(ids.repartition(7), 0.05).collect()) != set(sampling.sample_series(ids, 0.05, seed=1).collect())
+    assert drawn == set(sampling.sample_series(ids.repartition(7), 0.05).collect()) != set(
+        sampling.sample_series(ids, 0.05, seed=1).collect()
+    )
     unseen = set(sampling.sample_unseen_series(ids, training, 0.1).collect())
     assert len(unseen) == 25 and not unseen & drawn
     roles = sampling.split_series(ids, 0.05, 0.1).collect()
@@ -187,7 +202,9 @@ def test_samples_have_exact_sizes_and_ignore_layout(spark, many_partitions):
 
 def test_every_row_becomes_a_fact_or_a_reject(spark):
     pairs = [("a", "1"), ("a", "1"), ("b", "1"), ("b", "2")]
-    delivered = [pop_row(block, offset, 5.0, district, xpop_f_0to9=99.0) for offset, (district, block) in enumerate(pairs)]
+    delivered = [
+        pop_row(block, offset, 5.0, district, xpop_f_0to9=99.0) for offset, (district, block) in enumerate(pairs)
+    ]
     rows = cleaning.clean_counts(cleaning.valid_rows(spark.createDataFrame(delivered, POP_ROWS.schema)))
     blocks = dimension.upsert_dimension(rows, POP_INFO.empty(spark))
     assert_same_rows(blocks.drop("pop_id"), [("a", "1"), ("b", "2")])

@@ -22,7 +22,10 @@ def deliver(spark):
     """Builds deliveries from (id, path, lines); they arrive in the order of their ids."""
 
     def build(*files):
-        rows = [(number, path, hour(number), lines if isinstance(lines, bytes) else csv_bytes(lines)) for number, path, lines in files]
+        rows = [
+            (number, path, hour(number), lines if isinstance(lines, bytes) else csv_bytes(lines))
+            for number, path, lines in files
+        ]
         return spark.createDataFrame(rows, POP_FILES.schema)
 
     return build
@@ -52,7 +55,9 @@ def test_a_redelivery_replaces_its_own_rows_on_every_day_and_no_others(spark, de
         return ingest.read_days(spark, root).selectExpr("source", "day(dt)", "xpop_total")
 
     root, first = str(tmp_path), (2, "m1/a.csv", [csv_line(total="1"), csv_line("20240129", total="1")])
-    ingest.ingest_daily(deliver(first, (3, "m2/a.csv", [csv_line(total="2")]), (4, "m3/a.csv", [csv_line()])), root, ["m1", "m2"])
+    ingest.ingest_daily(
+        deliver(first, (3, "m2/a.csv", [csv_line(total="2")]), (4, "m3/a.csv", [csv_line()])), root, ["m1", "m2"]
+    )
     ingest.ingest_daily(deliver((5, "m1/a.csv", [csv_line(total="3"), csv_line(hour="24")])), root)
     ingest.ingest_daily(deliver(first), root)
     assert_same_rows(stored(), [("m1/a.csv", 30, 3.0), ("m2/a.csv", 30, 2.0)])
@@ -60,7 +65,10 @@ def test_a_redelivery_replaces_its_own_rows_on_every_day_and_no_others(spark, de
     assert_same_rows(store.read_current(INVALID_ROWS, FILES).select("file_path", "reason"), [("m1/a.csv", "bad_hour")])
     ingest.ingest_daily(deliver((6, "m2/a.csv", b"\xff")), root)
     assert_same_rows(stored(), [("m1/a.csv", 30, 3.0)])
-    assert store.obsolete_paths([ingest.DAILY_ROWS], FILES) == [f"{root}/load=1/table=rows"]
+    ingest.compact_days(spark, root)
+    ingest.ingest_daily(deliver(first), root)
+    assert_same_rows(stored(), [("m1/a.csv", 30, 3.0)])
+    assert store.obsolete_paths() == [f"{root}/load={number}" for number in range(1, 5)]
 
 
 def test_compacting_a_month_again_replaces_that_month_whole(spark, deliver, tmp_path):
@@ -105,7 +113,10 @@ def test_a_star_load_accounts_for_every_row_and_follows_redeliveries(spark, awkw
     assert star.files().count() == len(files)
     blocks = star.dimension().collect()
     star.load_files(deliver((99, "local-202402/big.csv", [csv_line(block="b0")])))
-    assert star.facts().count() + star.rejects().count() == valid - 2399
+    accounts = star.source_accounts().collect()
+    assert sum(row.facts + row.rejects for row in accounts) == valid - 2399
+    star.compact()
+    assert_same_rows(star.source_accounts(), accounts)
     assert_same_rows(star.dimension(), blocks)
 
 
@@ -122,8 +133,15 @@ def test_a_database_load_adds_only_what_is_lacking(spark, deliver, tmp_path):
     first = (1, "m/a.csv", [csv_line(), csv_line(), csv_line(district="d2", hour="9")])
     second = (2, "m/b.csv", [csv_line(), csv_line(block="8")])
     with jdbc.embedded_database(spark) as target:
-        runs = [database.load_database(deliver(*files), target, str(tmp_path)) for files in ([first], [first], [first, second])]
-        assert [(run.added_blocks, run.added_facts, run.rejects.count()) for run in runs] == [(1, 2, 1), (0, 0, 1), (1, 2, 1)]
+        runs = [
+            database.load_database(deliver(*files), target, str(tmp_path))
+            for files in ([first], [first], [first, second])
+        ]
+        assert [(run.added_blocks, run.added_facts, run.rejects.count()) for run in runs] == [
+            (1, 2, 1),
+            (0, 0, 1),
+            (1, 2, 1),
+        ]
         assert_same_rows(database.block_accounts(spark, target).select("census_id", "facts"), [("007", 3), ("8", 1)])
 
 

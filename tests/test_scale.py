@@ -32,7 +32,9 @@ def task_sizes(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, settings, how):
-    rows = spark.range(0, 900, 1, 9).selectExpr("CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN nullif(id % 2, 0) ELSE id END AS key")
+    rows = spark.range(0, 900, 1, 9).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN nullif(id % 2, 0) ELSE id END AS key"
+    )
     lookup = spark.range(0, 600, 2).selectExpr("id AS key", "-id AS value")
     expected = rows.join(lookup, "key", how).collect()
     assert "SortMergeJoin" not in plan_of(lookup_join(rows, lookup, ["key"], how))
@@ -85,13 +87,16 @@ def test_scans_read_only_what_is_needed(spark, small_tables):
 
 def test_reading_some_days_skips_the_other_days_folders(spark, awkward_tables, tmp_path):
     ingest_daily(read_table(spark, awkward_tables, POP_FILES), str(tmp_path))
-    assert re.search(r"PartitionFilters: \[.*2024-01-29", plan_of(read_days(spark, str(tmp_path), [dt.date(2024, 1, 29)])))
+    assert re.search(
+        r"PartitionFilters: \[.*2024-01-29", plan_of(read_days(spark, str(tmp_path), [dt.date(2024, 1, 29)]))
+    )
     with pytest.raises(FileNotFoundError, match="2024-01-28"):
         read_days(spark, str(tmp_path), [dt.date(2024, 1, 28), dt.date(2024, 1, 29)], strict=True)
 
 
 def test_small_distinct_counts_are_exact(spark, any_tables):
-    sql = f"{POPULATION} SELECT adm_id, dt, count(*), count(DISTINCT census_id), count(DISTINCT (census_id, time)) FROM valid GROUP BY ALL"
+    counts = "count(*), count(DISTINCT census_id), count(DISTINCT (census_id, time))"
+    sql = f"{POPULATION} SELECT adm_id, dt, {counts} FROM valid GROUP BY ALL"
     assert_same_rows(quality.approx_distinct_blocks(spark, any_tables), run_sql(any_tables, sql)[1])
 
 
@@ -104,8 +109,14 @@ def test_large_distinct_counts_are_close_and_ignore_repeats_and_layout(spark):
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
-        (quality.approx_population_quantiles, f"{POPULATION} SELECT adm_id, hour_of_day, list(xpop) FROM valid GROUP BY ALL"),
-        (scoring.approx_error_quantiles, f"{SCORING} SELECT model_name, horizon, list(actual - q50) FROM scored GROUP BY ALL"),
+        (
+            quality.approx_population_quantiles,
+            f"{POPULATION} SELECT adm_id, hour_of_day, list(xpop) FROM valid GROUP BY ALL",
+        ),
+        (
+            scoring.approx_error_quantiles,
+            f"{SCORING} SELECT model_name, horizon, list(actual - q50) FROM scored GROUP BY ALL",
+        ),
     ],
     ids=["population", "errors"],
 )

@@ -29,13 +29,17 @@ def test_folders_of_csv_files_are_read_in_both_encodings(spark, tmp_path, reader
     (folder / "notes.txt").write_bytes(files["a"])
     for name, data in files.items():
         (folder / f"{name}.csv").write_bytes(data)
-    assert_same_rows(reader(spark, str(tmp_path)), [(name, *row) for name, data in files.items() for row in typed_rows(data)])
+    assert_same_rows(
+        reader(spark, str(tmp_path)), [(name, *row) for name, data in files.items() for row in typed_rows(data)]
+    )
 
 
 def test_zip_files_are_read_with_their_inner_archives(spark, tmp_path):
     (tmp_path / "m.zip").write_bytes(zip_bytes(("in.zip", zip_bytes(("a.csv", csv_bytes(LINES))))))
     (tmp_path / "error.zip").write_text("<html>")
-    assert_same_rows(read_zipped_csv(spark, str(tmp_path)), [("m.zip", "a.csv", *row) for row in typed_rows(csv_bytes(LINES))])
+    assert_same_rows(
+        read_zipped_csv(spark, str(tmp_path)), [("m.zip", "a.csv", *row) for row in typed_rows(csv_bytes(LINES))]
+    )
 
 
 def test_export_lines_keep_their_numbers_when_files_are_split(spark, settings, tmp_path):
@@ -48,11 +52,17 @@ def test_export_lines_keep_their_numbers_when_files_are_split(spark, settings, t
     assert_same_rows(timeless_lines(lines).select("line_no"), [(202,), (203,)] * 2)
     expected = [(hour(offset), *cell) for offset in range(200) for cell in (("A", offset + 0.5), ("B.1", None))] * 2
     assert_same_rows(meter_readings(lines).select("time", "consumer_id", "power_usage"), expected)
-    assert_same_rows(unpivot_series(read_wide_csv(spark, str(tmp_path)), "time", "consumer_id", "power_usage"), expected)
+    assert_same_rows(
+        unpivot_series(read_wide_csv(spark, str(tmp_path)), "time", "consumer_id", "power_usage"), expected
+    )
 
 
 def test_a_panel_survives_csv_and_a_wrong_header_is_refused(spark, tmp_path):
-    rows = [(name, value) for name in ("007", "", " a ", '"', "a,b", "x\r\ny", "\\", "#", "지점") for value in (0.1 + 0.2, None)]
+    rows = [
+        (name, value)
+        for name in ("007", "", " a ", '"', "a,b", "x\r\ny", "\\", "#", "지점")
+        for value in (0.1 + 0.2, None)
+    ]
     write_panel_csv(spark.createDataFrame(rows, "id string, y double"), str(tmp_path / "panel"))
     assert_same_rows(read_panel_csv(spark, str(tmp_path / "panel"), "id string, y double"), rows, tolerance=0)
     with pytest.raises(Exception, match="header"):
@@ -67,13 +77,31 @@ def test_pages_are_read_by_the_rules_of_html(spark):
         (f"<!-- <input id=infSeq value=1>{TABLE} --><script>'{TABLE}'</script>", None, []),
         (f"<table class=dataset01-top>{ROW}{ROW}</table>{TABLE}{TABLE}<input id=infSeq value='a&amp;b'>", "a&b", one),
         ("<table class=dataset01>" + f"<tr>{cells.format('202401', '<a href=5>')}" * 2, None, one * 2),
-        ("<table class=dataset01>" + cells.format("&#91;<b title='1>2'>20&#x32;4<!--9-->01</b>", "<a href='&#53;'><a href=6>"), None, one),
-        ("<![odd]><table class=dataset01><tr><th>1" + cells.format("<table><tr><td>202401</table>", "<a href=5>"), None, one),
+        (
+            "<table class=dataset01>" + cells.format(
+                "&#91;<b title='1>2'>20&#x32;4<!--9-->01</b>", "<a href='&#53;'><a href=6>"
+            ),
+            None,
+            one,
+        ),
+        (
+            "<![odd]><table class=dataset01><tr><th>1" + cells.format("<table><tr><td>202401</table>", "<a href=5>"),
+            None,
+            one,
+        ),
         ("<table class=dataset01>" + cells.format("202401", "<a href=#></a><a href=6>") + ROW, None, one),
     ]
-    stored = spark.createDataFrame([(number, "u", START, page[0]) for number, page in enumerate(pages)], CATALOG_PAGES.schema)
+    stored = spark.createDataFrame(
+        [(number, "u", START, page[0]) for number, page in enumerate(pages)], CATALOG_PAGES.schema
+    )
     expected = [
-        (number, pos, feed, *entry, True) for number, (_, feed, entries) in enumerate(pages) for pos, entry in enumerate(entries, 1)
+        (
+            number,
+            pos,
+            feed,
+            *entry,
+            True,
+        ) for number, (_, feed, entries) in enumerate(pages) for pos, entry in enumerate(entries, 1)
     ]
     assert_same_rows(extract_dataset_catalog(stored), expected)
 

@@ -7,7 +7,9 @@ import pytest
 
 from panelworks.plans import streams
 from panelworks.sources.store import Store
-from tests.builders import write_file
+from panelworks.streaming.monitors import DAY_STATUS
+from panelworks.streaming.sinks import RunningTable
+from tests.builders import hour, pop_row, write_file
 from tests.compare import assert_same_rows, table_rows
 from tests.stops import stop_before_finishing
 
@@ -24,7 +26,10 @@ def newest_first(rows):
 
 def by_arrival(rows):
     times = sorted({row["received_at"] for row in rows})
-    return [[row for row in rows if row["received_at"] in part] for part in map(set, (times[:15], times[15:210], times[210:]))]
+    return [
+        [row for row in rows if row["received_at"] in part]
+        for part in map(set, (times[:15], times[15:210], times[210:]))
+    ]
 
 
 @pytest.mark.parametrize(
@@ -52,3 +57,26 @@ def test_batches_and_a_restart_change_nothing(spark, awkward_tables, tmp_path, q
     result = query(spark, str(inputs), work, files_per_batch=1)
     assert list(Store(spark, work).finished().values()) == ["batch-0", "batch-1", "batch-2"]
     assert_same_rows(result.drop("pop_info_id"), query(spark, awkward_tables).drop("pop_info_id"))
+
+
+def test_a_replayed_batch_is_skipped_even_after_a_compaction(spark, tmp_path):
+    inputs, work = tmp_path / "in", str(tmp_path / "work")
+    write_file(
+        inputs / "pop_rows.parquet" / "1.parquet", "pop_rows", [pop_row("a", offset, 1.0) for offset in range(23)]
+    )
+    update = RunningTable.update
+
+    def update_and_stop(*arguments):
+        update(*arguments)
+        raise InterruptedError("stopped before the stream saved its progress")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped before"):
+        patch.setattr(RunningTable, "update", update_and_stop)
+        streams.stream_day_completeness(spark, str(inputs), work)
+    DAY_STATUS.compact(spark, work)
+    write_file(
+        inputs / "pop_rows.parquet" / "2.parquet", "pop_rows", [pop_row("a", 23, 1.0), pop_row("a", 0, 2.0, late=99)]
+    )
+    assert_same_rows(
+        streams.stream_day_completeness(spark, str(inputs), work), [("a", hour(0).date(), 25, 24, True, hour(53))]
+    )
