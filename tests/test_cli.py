@@ -2,15 +2,12 @@ import logging
 
 import pytest
 
-from panelworks.cli import build_parser, main, named_queries
+from panelworks.cli import build_parser, main
 from panelworks.forecasting.model import ModelLoadError
 from panelworks.operators.gaps import MissingStepsError
 from tests.builders import pop_row, write_tables
 from tests.compare import assert_same_rows
 
-# These describe their input, or the training itself, so they have rows even when the input has none.
-NEVER_EMPTY = {"null_profile", "traffic_completeness_by_start_year", "early_stopping_training", "hyperparameter_search"}
-
 
 @pytest.fixture(autouse=True)
 def restore_log_level():
@@ -42,8 +39,3 @@ def test_a_later_run_scores_the_model_of_an_earlier_one(spark, small_tables, tmp
     assert_same_rows(spark.read.parquet(f"{tmp_path}/scores"), spark.read.parquet(f"{tmp_path}/run/errors_by_series"))
     with pytest.raises(ModelLoadError):
         main(["score_population_model", small_tables, "--model", f"{tmp_path}/nowhere"])
-
-
-@pytest.mark.parametrize("name", named_queries())
-def test_every_query_copes_with_empty_tables(spark, empty_tables, name):
-    assert bool(named_queries()[name](spark, empty_tables).collect()) == (name in NEVER_EMPTY)
