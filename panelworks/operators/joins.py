@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from panelworks.operators.partitions import estimated_bytes
 
-ROWS_PER_SALT = 2_000_000
-# Only the most frequent keys are salted, which bounds the list that is broadcast. The others join unsalted.
-MOST_SALTED_KEYS = 1_000
+# A key is hot if it holds more than one of this many pieces of an average task, and more than the least piece.
+PIECES_PER_TASK = 4
+LEAST_PIECE_ROWS = 10_000
 
 _BYTE_UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 
@@ -40,32 +40,40 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= limit
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], least_piece: int) -> DataFrame | None:
+    """The hot keys, if any, each with the number of ``_salts`` it needs. There cannot be more of them than pieces."""
+    pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.select(F.struct(*keys).alias("key")).rollup("key").count()
+    largest = dict(sizes.orderBy(F.desc("count")).limit(pieces + 1).collect())
+    piece = max(largest.pop(None, 0) / pieces, least_piece)
+    hot = [(key, math.ceil(size / piece)) for key, size in largest.items() if size > piece]
+    return rows.sparkSession.createDataFrame(hot, sizes.schema).selectExpr("key.*", "count AS _salts") if hot else None
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", least_piece: int = LEAST_PIECE_ROWS
 ) -> DataFrame:
     """Join a large table to one with few rows per key, without moving the large one if that can be avoided.
 
-    The lookup is measured and broadcast if it fits. Otherwise both sides are shuffled, and each hot key of ``rows`` is
-    split over as many tasks as it needs. Both inputs are read more than once, so they should come from files.
+    The lookup is broadcast if it fits. Otherwise both sides are shuffled, and each hot key of ``rows`` is split over
+    as many tasks as it needs. Both inputs may be read more than once, so they should come from files.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_salts")).where(f"_salts > {rows_per_salt}")
-    hot = sizes.orderBy(F.desc("_salts")).limit(MOST_SALTED_KEYS).collect()
-    if not hot:
+    hot = _hot_keys(rows, keys, least_piece)
+    if hot is None:
         return rows.join(lookup.hint("merge"), keys, how)
-    plan = [(*key, math.ceil(size / rows_per_salt)) for *key, size in hot]
-    salts = F.broadcast(rows.sparkSession.createDataFrame(plan, sizes.schema))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").selectExpr("*", f"{salt} AS _salt").drop("_salts")
+
     # The input partition is the salt: it also splits exact copies, and a retried task gets the same one.
-    salted = rows.join(salts, keys, "left").withColumn("_salt", F.expr("spark_partition_id() % coalesce(_salts, 1)"))
-    copies = lookup.join(salts, keys, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    )
-    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    split = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    copies = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return split.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def value_as_of(probes: DataFrame, values: DataFrame, ids: Sequence[str], time: str, value: str) -> DataFrame:

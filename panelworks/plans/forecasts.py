@@ -46,7 +46,7 @@ from panelworks.operators.sampling import DEFAULT_SEED, sample_series, sample_un
 from panelworks.operators.series import keep_series, series_mean, with_time_features
 from panelworks.operators.windows import lookback_slice
 from panelworks.plans.meters import FIRST_PREDICTED_INDEX
-from panelworks.sources.folders import materialize, scratch_path, write_report
+from panelworks.sources.folders import materialize, scratch_path, write_report, write_table
 from panelworks.sources.tables import METER_LINES, POP_ROWS, read_table, read_traffic_sheet
 
 logger = logging.getLogger(__name__)
@@ -187,7 +187,8 @@ def meter_forecast_at_origin(
 def early_stopping_training(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """The meter model's validation loss after each training round, until it stalls. The best one's model is saved."""
     panel, _, last = _meter_panel(spark, tables)
-    path = f"{work_dir or scratch_path(spark, 'forecast')}/model"
+    folder = work_dir or scratch_path(spark, "forecast")
+    path = f"{folder}/model"
     model = select_best_model(panel, METERS, path, UNTIL_STALLED, last - HORIZON)
     best = best_round(model.log)
     replayed = forecast_at_origin(model, panel, model.encoder.last_step).where(f"history_steps >= {MIN_HISTORY}")
@@ -195,7 +196,8 @@ def early_stopping_training(spark: SparkSession, tables: str, work_dir: str | No
     if not math.isclose(loss, best.val_loss, rel_tol=1e-3, abs_tol=1e-6):
         raise RuntimeError(f"The model in {path} has a validation loss of {loss}, but had {best.val_loss} in training")
     rows = [(score.round, score.val_loss, score.stale_rounds, score is best) for score in model.log]
-    return small_table(spark, rows, {"round": "int", "val_loss": "double", "stale_rounds": "int", "is_best": "boolean"})
+    columns = {"round": "int", "val_loss": "double", "stale_rounds": "int", "is_best": "boolean"}
+    return write_table(small_table(spark, rows, columns), f"{folder}/training_log")
 
 
 def hyperparameter_search(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, settings, ho
     expected = rows.join(lookup, "key", how).collect()
     assert "SortMergeJoin" not in plan_of(lookup_join(rows, lookup, ["key"], how))
     settings("spark.sql.autoBroadcastJoinThreshold", "1k")
-    salted = lookup_join(rows, lookup, ["key"], how, rows_per_salt=40)
+    salted = lookup_join(rows, lookup, ["key"], how, least_piece=40)
     assert "SortMergeJoin" in plan_of(salted)
     assert_same_rows(salted, expected)
 
@@ -47,7 +47,7 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, settings, ho
 def test_exact_copies_of_a_hot_key_are_split_over_tasks(spark, settings, many_partitions):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = spark.range(0, 3200, 1, 32).selectExpr("IF(id % 10 = 0, id, 0) AS key")
-    joined = lookup_join(rows, spark.range(3200).toDF("key"), ["key"], rows_per_salt=90)
+    joined = lookup_join(rows, spark.range(3200).toDF("key"), ["key"], least_piece=90)
     assert sum(task_sizes(joined)) == 3200 and max(task_sizes(joined)) < 1000
 
 
