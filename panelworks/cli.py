@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelworks.folders import write_table
 from panelworks.jobs.holdout import score_saved_model
 from panelworks.jobs.panels import eligible_block_panel
 from panelworks.panel import HOURLY_WINDOWS
@@ -27,7 +28,6 @@ from panelworks.plans import (
     warehouse,
 )
 from panelworks.session import build_session
-from panelworks.sources.folders import write_table
 from panelworks.sources.jdbc import Database
 from panelworks.sources.tables import POP_ROWS, read_table
 

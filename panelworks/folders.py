@@ -83,6 +83,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_roots[owner]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def run_folder(spark: SparkSession, work_dir: str | None, label: str) -> str:
+    """Where a run puts what is written only once. A ``work_dir`` that is in use is refused before any work is done."""
+    if work_dir is None:
+        return scratch_path(spark, label)
+    if Folder(spark, work_dir).names():
+        raise FileExistsError(
+            f"{work_dir} is not empty; models and reports are never overwritten, so name a new folder"
+        )
+    return work_dir
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. Fails if the path exists."""
     rows.write.parquet(path, mode="errorifexists")

@@ -23,6 +23,10 @@ CALENDAR_CYCLES = {
 
 # Spreads are in standard deviations of the series. Even a perfectly regular window gets this much.
 _LEAST_SPREAD = 0.01
+# The spread of a window that shows none because it has just one value per phase. It fades as more are known.
+_UNKNOWN_SPREAD = 0.5
+# Standardized values are held within this, so that sums of them fit single precision.
+_LARGEST = 1e9
 # The part of the noise that is taken to grow in proportion to the level.
 _PROPORTIONAL_NOISE = 0.8
 # A value under this share of its usual level looks like an outage or a withheld count, and is faded out.
@@ -52,14 +56,37 @@ class Encoded(NamedTuple):
     spread: np.ndarray
 
 
+def is_present(values: np.ndarray) -> np.ndarray:
+    return ~np.isnan(values)
+
+
 def median_of_present(values: np.ndarray) -> np.ndarray:
     """The median along the last axis without NaN; where nothing is present 0, which is the series' mean."""
     ordered = np.sort(values)
-    count = np.count_nonzero(ordered == ordered, axis=-1, keepdims=True)
+    count = np.count_nonzero(is_present(ordered), axis=-1, keepdims=True)
     low, high = (np.take_along_axis(ordered, place, -1) for place in ((count - 1) // 2, count // 2))
     return np.where(count > 0, (low + high) / 2, 0)[..., 0]
 
 
+def _departures(history: np.ndarray, profile: np.ndarray, zero: np.ndarray) -> tuple[np.ndarray, ...]:
+    """How each history departs from its profile. ``zero`` is where the target's zero lies after standardizing.
+
+    Returns the departures, their mean absolute size (the spread), and the factor by which each phase of the cycle is
+    expected to be noisier than the rest. The departures are already divided by that factor.
+    """
+    count, season = profile.shape
+    level = np.abs(profile - zero) + 1e-6
+    noise = 1 - _PROPORTIONAL_NOISE + _PROPORTIONAL_NOISE * level / level.mean(1, keepdims=True)
+    cycles = history.reshape(count, -1, season)
+    present = is_present(cycles)
+    trust = np.minimum(np.abs(cycles - zero[:, None]) / (_DROPOUT_SHARE * level[:, None]), 1) ** 2
+    departures = np.where(present, (cycles - profile[:, None]) * trust / noise[:, None], 0).reshape(count, -1)
+    # Fitting the profile uses up one value of each phase.
+    freedom = (present.sum((1, 2)) - present.any(1).sum(1)).astype(np.float32)[:, None]
+    spread = np.abs(departures).sum(1, keepdims=True) / np.maximum(freedom, 1)
+    return departures, spread + _LEAST_SPREAD + _UNKNOWN_SPREAD / (1 + freedom) ** 2, noise
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Turns segments into model inputs. ``first_step`` and ``last_step`` are the ends of the training period."""
@@ -69,74 +96,67 @@ class Encoder:
     first_step: int
     last_step: int
 
+    def _line_up(self, segments: pa.RecordBatch, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lay each segment's standardized steps from ``first`` to ``last`` end to end on one line.
+
+        Also returns, per segment, what to add to a step to get its place on the line.
+        """
+        lengths = last - first + 1
+        shift = lengths.cumsum() - lengths - first
+        steps, values = (field.to_numpy(zero_copy_only=False) for field in segments["points"].flatten().flatten())
+        owner = np.repeat(np.arange(len(segments)), segments["points"].value_lengths().to_numpy())
+        standardized = (values - segments["center"].to_numpy()[owner]) / segments["scale"].to_numpy()[owner]
+        wanted = (steps >= first[owner]) & (steps <= last[owner])
+        line = np.full(lengths.sum(), np.nan, np.float32)
+        line[(steps + shift[owner])[wanted]] = standardized[wanted].clip(-_LARGEST, _LARGEST)
+        return line, shift
+
     def windows(self, segments: pa.RecordBatch) -> Iterator[Windows]:
         """The windows at each segment's sorted ``origins``, from its ``points``, ``center`` and ``scale``."""
         shape, season = self.settings.shape, self.settings.season
         for skipped in range(0, segments.num_rows, SEGMENTS_PER_SLICE):
             part = segments.slice(skipped, SEGMENTS_PER_SLICE)
-            center, scale = part["center"].to_numpy(), part["scale"].to_numpy()
+            center, scale = part["center"].to_numpy()[:, None], part["scale"].to_numpy()[:, None]
             origins, counts = part["origins"].flatten().to_numpy(), part["origins"].value_lengths().to_numpy()
-            first, last = origins[counts.cumsum() - counts], origins[counts.cumsum() - 1]
-            lengths = last - first + shape.longest
-            # The segments lie end to end on one line; ``shift`` turns a segment's steps into places on it.
-            shift = lengths.cumsum() - lengths + shape.history - 1 - first
-            steps, values = (field.to_numpy(zero_copy_only=False) for field in part["points"].flatten().flatten())
-            owner = np.repeat(np.arange(len(part)), part["points"].value_lengths().to_numpy())
-            used = (steps > first[owner] - shape.history) & (steps <= last[owner] + shape.horizon)
-            line = np.full(lengths.sum(), np.nan, np.float32)
-            line[(steps + shift[owner])[used]] = np.clip((values - center[owner]) / scale[owner], -1e9, 1e9)[used]
+            owners, oldest = np.repeat(np.arange(len(part)), counts), origins - shape.history + 1
+            ends = counts.cumsum()
+            line, shift = self._line_up(part, oldest[ends - counts], origins[ends - 1] + shape.horizon)
 
             spans = sliding_window_view(line, shape.longest)
             same_phase = sliding_window_view(line, shape.history - season + 1)[:, ::season]
             profiles = sliding_window_view(median_of_present(same_phase), season)
-            owners = np.repeat(np.arange(len(part)), counts)
             for done in range(0, len(origins), WINDOWS_PER_BLOCK):
-                origin, row = origins[done : done + WINDOWS_PER_BLOCK], owners[done : done + WINDOWS_PER_BLOCK]
-                start = origin + shift[row] - shape.history + 1
+                block = slice(done, done + WINDOWS_PER_BLOCK)
+                row = owners[block]
+                start = oldest[block] + shift[row]
                 history, future = np.split(spans[start], [shape.history], axis=1)
-                yield Windows(
-                    row + skipped, origin, center[row, None], scale[row, None], history, profiles[start], future
-                )
+                yield Windows(row + skipped, origins[block], center[row], scale[row], history, profiles[start], future)
 
-    def _input_groups(self, windows: Windows) -> tuple[dict[str, list[np.ndarray]], np.ndarray]:
-        count, limit = len(windows.origin), self.settings.outlier_limit
-        cycles, profile = windows.history.reshape(count, -1, self.settings.season), windows.profile
-        zero = (-windows.center / windows.scale).clip(-1e9, 1e9).astype(np.float32)
-        level = np.abs(profile - zero) + 1e-6
-        noise = 1 - _PROPORTIONAL_NOISE + _PROPORTIONAL_NOISE * level / level.mean(1, keepdims=True)
-
-        present = cycles == cycles
-        trust = np.minimum(np.abs(cycles - zero[:, None]) / (_DROPOUT_SHARE * level[:, None]), 1)
-        departures = np.where(
-            present, (cycles - profile[:, None]) * trust * trust / noise[:, None], 0
-        ).reshape(count, -1)
-        seen = present.reshape(count, -1).sum(1, keepdims=True, dtype=np.float32)
-        freedom = seen - present.any(1).sum(1, keepdims=True, dtype=np.float32)
-        # With a single cycle the profile fits exactly, and the last term is all that is known of the spread.
-        spread = np.abs(departures).sum(
-            1, keepdims=True
-        ) / np.maximum(freedom, 1) + _LEAST_SPREAD + 0.5 / (1 + freedom) ** 2
-        roughness = (profile - (np.roll(profile, 1, 1) + np.roll(profile, -1, 1)) / 2) / (spread * noise)
+    def _time_inputs(self, origin: np.ndarray) -> dict[str, list[np.ndarray]]:
+        elapsed = (origin - self.first_step) / max(self.last_step - self.first_step, 1)
+        groups = {"elapsed": [elapsed.clip(0, 1)[:, None]]}
+        for name, (period, harmonics) in CALENDAR_CYCLES[self.unit].items():
+            turns = np.outer(origin % period / period, range(1, harmonics + 1)).astype(np.float32)
+            groups[name] = [np.sin(2 * np.pi * turns), np.cos(2 * np.pi * turns)]
+        return groups
 
+    def _input_groups(self, windows: Windows) -> tuple[dict[str, list[np.ndarray]], np.ndarray]:
+        """The blocks of input columns by name, all of bounded size, and the spread of each phase of the cycle."""
+        profile, limit = windows.profile, self.settings.outlier_limit
+        zero = (-windows.center / windows.scale).clip(-_LARGEST, _LARGEST).astype(np.float32)
+        departures, spread, noise = _departures(windows.history, profile, zero)
+        roughness = profile - (np.roll(profile, 1, 1) + np.roll(profile, -1, 1)) / 2
         groups = {
             "intercept": [np.ones_like(zero)],
             "history": [
                 (departures / spread).clip(-limit, limit),
-                roughness.clip(-limit / 2, limit / 2),
+                (roughness / (spread * noise)).clip(-limit / 2, limit / 2),
                 np.tanh(np.log(spread) / 3),
-                1 - seen / self.settings.shape.history,
+                np.isnan(windows.history).mean(1, keepdims=True, dtype=np.float32),
             ],
             "series": [np.tanh(zero / 8), np.tanh(np.log(windows.scale) / 8)],
-            "elapsed": [
-                ((windows.origin[:, None] - self.first_step) / max(self.last_step - self.first_step, 1)).clip(0, 1)
-            ],
         }
-        for name, (period, harmonics) in CALENDAR_CYCLES[self.unit].items():
-            angles = np.outer(
-                windows.origin % period * (2 * np.pi / period), range(1, harmonics + 1)
-            ).astype(np.float32)
-            groups[name] = [np.sin(angles), np.cos(angles)]
-        return groups, spread * noise
+        return groups | self._time_inputs(windows.origin), spread * noise
 
     def encode(self, windows: Windows) -> Encoded:
         groups, spread = self._input_groups(windows)

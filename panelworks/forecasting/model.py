@@ -10,11 +10,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from panelworks.folders import Folder
 from panelworks.forecasting.inputs import Encoder
 from panelworks.forecasting.settings import ForecastSettings
 from panelworks.functions.quantiles import QUANTILES
 from panelworks.panel import PanelSpec, WindowShape
-from panelworks.sources.folders import Folder
 
 MODEL_FILE = "model.json"
 SERIES_TABLE = "series"

@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.forecasting.inputs import CALENDAR_CYCLES, Encoder, Windows
+from panelworks.folders import materialize
+from panelworks.forecasting.inputs import CALENDAR_CYCLES, Encoder, Windows, is_present
 from panelworks.forecasting.model import QuantileForecaster, RoundScore, best_round
 from panelworks.forecasting.segments import Sums, sum_over_windows, task_count, training_segments
 from panelworks.forecasting.settings import HOURLY, OPTIMIZER_SETTINGS, ForecastSettings
@@ -22,7 +23,6 @@ from panelworks.operators.joins import lookup_join
 from panelworks.operators.scaling import fit_scales
 from panelworks.operators.series import time_bounds
 from panelworks.panel import PanelSpec
-from panelworks.sources.folders import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -32,17 +32,19 @@ MEDIAN_PLACE = list(QUANTILES).index(MEDIAN)
 _NORMAL_OFFSETS = np.vectorize(NormalDist(sigma=(np.pi / 2) ** 0.5).inv_cdf)(LEVELS)
 # A calendar input needs to have repeated this often in training before it is penalized no more than the others.
 _CYCLES_TO_TRUST = 4
+# Calendar effects are shrunk as if this many further series showed none, lest a few series' habits pass for a rule.
+_NEUTRAL_SERIES = 4
 
 
 def _has_history(windows: Windows, encoder: Encoder) -> np.ndarray:
-    return np.count_nonzero(windows.history == windows.history, axis=1) >= encoder.settings.shape.min_history
+    return is_present(windows.history).sum(1) >= encoder.settings.shape.min_history
 
 
 def _training_examples(windows: Windows, encoder: Encoder) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """Inputs, targets in spreads, and which targets are known. Steps after the training period are not."""
     shape = encoder.settings.shape
     in_period = windows.origin[:, None] + np.arange(1, shape.horizon + 1) <= encoder.last_step
-    known = (windows.future == windows.future) & in_period
+    known = is_present(windows.future) & in_period
     usable = _has_history(windows, encoder) & (known.sum(1) >= shape.min_horizon)
     if not usable.any():
         return None
@@ -59,19 +61,25 @@ def _least_squares_sums(encoder: Encoder, windows: Windows) -> Sums:
         yield "moments", inputs.T @ targets.clip(-limit, limit)
 
 
+def _validation_sums(encoder: Encoder, weights: Mapping[int, np.ndarray], windows: Windows) -> Sums:
+    """Per model: the pinball loss, the median's absolute error and the number of values, in the target's units."""
+    windows = windows.take(windows.origin == encoder.last_step)
+    windows = windows.take(_has_history(windows, encoder))
+    if not len(windows.origin):
+        return
+    encoded, actual = encoder.encode(windows), windows.future * windows.scale + windows.center
+    for key, current in weights.items():
+        errors = actual[:, None] - encoder.forecast(windows, encoded, current)
+        loss = np.nansum(np.maximum(LEVELS * errors, (LEVELS - 1) * errors)) / len(LEVELS)
+        absolute_error = np.nansum(np.abs(errors[:, MEDIAN_PLACE]))
+        yield f"validation{key}", np.array([loss, absolute_error, is_present(actual).sum()])
+
+
 def _round_sums(
     encoder: Encoder, weights: Mapping[int, np.ndarray], smoothing: Mapping[int, float], windows: Windows
 ) -> Sums:
     """Each model's validation errors and, if it has a ``smoothing``, the slope and curvature of its training loss."""
-    validating = windows.take((windows.origin == encoder.last_step) & _has_history(windows, encoder))
-    if len(validating.origin):
-        encoded, actual = encoder.encode(validating), validating.future * validating.scale + validating.center
-        for key, current in weights.items():
-            errors = actual[:, None] - encoder.forecast(validating, encoded, current)
-            loss = np.nansum(np.maximum(LEVELS * errors, (LEVELS - 1) * errors)) / len(LEVELS)
-            yield f"validation{key}", np.array(
-                [loss, np.nansum(np.abs(errors[:, MEDIAN_PLACE])), np.isfinite(actual).sum()]
-            )
+    yield from _validation_sums(encoder, weights, windows)
     if smoothing and (examples := _training_examples(windows, encoder)):
         inputs, targets, known = examples
         counted = known[:, None].astype(np.float32)
@@ -102,12 +110,13 @@ class _Fit:
 
     def _penalty(self, names: np.ndarray) -> np.ndarray:
         """The ridge penalty of each input column. All series share one calendar, so a slow cycle is poor evidence."""
-        ridge = np.full(len(names), self.settings.ridge)
+        penalty = np.full(len(names), self.settings.ridge * self.window_count + len(names), float)
         span = max(self.encoder.last_step - self.encoder.first_step, 1)
         periods = {name: period for name, (period, _) in CALENDAR_CYCLES[self.encoder.unit].items()} | {"elapsed": span}
         for name, period in periods.items():
-            ridge[names == name] += max(_CYCLES_TO_TRUST * period / span - 1, 0) ** 2
-        return np.where(names == "intercept", 1e-9, ridge * self.window_count + len(names))
+            doubt = max(_CYCLES_TO_TRUST * period / span - 1, 0) ** 2
+            penalty[names == name] += doubt * self.window_count + _NEUTRAL_SERIES * span
+        return np.where(names == "intercept", 1e-9, penalty)
 
     def record(self, validation: np.ndarray) -> None:
         """Score the current weights, keep them if they are the best so far, and count the stale training rounds."""
@@ -132,9 +141,8 @@ class _Fit:
         """The loss curves like the inputs' Gram matrix times the density of errors at each quantile."""
         curvature = np.maximum(density[:, None] / self.window_count, np.minimum(LEVELS, 1 - LEVELS) / 2)
         pull = slope.reshape(self.weights.shape) / curvature - self.penalty[:, None, None] * self.weights
-        self.weights = (
-            self.weights + self.settings.learning_rate * np.tensordot(self.inverse, pull, 1)
-        ).astype(np.float32)
+        change = self.settings.learning_rate * np.tensordot(self.inverse, pull, 1)
+        self.weights = (self.weights + change).astype(np.float32)
 
 
 def _train(segments: DataFrame, tasks: int, encoder: Encoder, fits: Sequence[_Fit]) -> None:

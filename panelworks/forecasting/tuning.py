@@ -9,6 +9,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelworks.folders import write_table
 from panelworks.forecasting.model import best_round
 from panelworks.forecasting.settings import HOURLY, ForecastSettings
 from panelworks.forecasting.training import fit_variants
@@ -17,7 +18,6 @@ from panelworks.operators.baseline import last_values
 from panelworks.operators.metrics import forecast_mae
 from panelworks.operators.windows import lookback_slice
 from panelworks.panel import PanelSpec
-from panelworks.sources.folders import write_table
 
 DEFAULT_GRID = {"learning_rate": (0.5, 0.9), "ridge": (0.001, 0.1)}
 TRIAL_COLUMNS = {

@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from panelworks.folders import Folder, materialize
 from panelworks.functions.text import DATASET_PREFIX
 from panelworks.operators.partitions import flat_map, spread
 from panelworks.sources.archives import csv_members, find_archives
 from panelworks.sources.catalog import published_months
-from panelworks.sources.folders import Folder, materialize
 
 LISTING_NAME = "_FINISHED.json"
 

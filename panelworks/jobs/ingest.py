@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelworks.folders import materialize
 from panelworks.functions.bands import DELIVERED_COUNTS, ROLLED_COUNTS
 from panelworks.functions.sql import literal
 from panelworks.functions.text import file_folder
@@ -28,7 +29,6 @@ from panelworks.operators.series import union_all
 from panelworks.sources.archives import ARCHIVE_KEY, BROKEN, EMPTY, MISSING, find_archives
 from panelworks.sources.catalog import find_unprocessed, published_months
 from panelworks.sources.deliveries import current_deliveries, in_folders
-from panelworks.sources.folders import materialize
 from panelworks.sources.population_csv import CSV_COLUMNS
 from panelworks.sources.store import Store, Table
 
@@ -98,7 +98,7 @@ def write_daily_parquet(rows: DataFrame, root: str, source: str) -> None:
 def compact_days(spark: SparkSession, root: str) -> None:
     """Rewrite the daily store's many small loads as one, with few files a day and without replaced rows."""
     store = Store(spark, root)
-    with store.compaction() as load:
+    with store.rewrite() as load:
         files, invalid, rows = (store.read_current(table, FILES) for table in (FILES, INVALID_ROWS, DAILY_ROWS))
         current = union_all(files.selectExpr("*", "true AS is_file"), invalid, rows.hint("rebalance", "dt"))
         load.write_split(current, SIDE_ROUTES | {DAILY_ROWS: "true"})

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelworks.folders import materialize
 from panelworks.functions.bands import MEASURE_CODES, ROLLUP, TOTAL
 from panelworks.functions.sql import finite
 from panelworks.functions.times import month_index, step_of, step_time
@@ -27,7 +28,6 @@ from panelworks.operators.reshape import pack_periods, unpack_periods, unpivot_m
 from panelworks.operators.scaling import zscore_by_series
 from panelworks.operators.series import StepRange, keep_series, latest_values, select_target
 from panelworks.panel import PanelSpec
-from panelworks.sources.folders import materialize
 from panelworks.sources.meter_exports import export_cells, meter_readings
 from panelworks.sources.panel_csv import read_panel_csv, write_panel_csv
 
@@ -109,9 +109,8 @@ class MeterHours(NamedTuple):
 def meter_hours(lines: DataFrame) -> MeterHours:
     """Parse the exports once and keep the hourly means, for jobs that need the table's bounds or several passes."""
     means = materialize(zero_to_null(resample_mean(export_cells(lines), METERS), METERS.target), "meter-hours")
-    first, last, last_live = means.selectExpr(
-        "min(step)", "max(step)", "max(nvl2(power_usage, step, NULL))"
-    ).collect()[0]
+    bounds = means.selectExpr("min(step)", "max(step)", "max(step) FILTER (WHERE power_usage IS NOT NULL)")
+    first, last, last_live = bounds.collect()[0]
     hourly = means.where("consumer_id IS NOT NULL AND step IS NOT NULL")
     return MeterHours(hourly, StepRange(first or 0, last or 0), last_live or 0, has_lines=first is not None)
 

@@ -52,7 +52,7 @@ def covered_steps(days: DataFrame) -> StepRange:
 
 
 def series_eligibility(days: DataFrame, spec: PanelSpec, span: StepRange) -> DataFrame:
-    """Judge each row of ``series_days``.
+    """Decide from ``series_days`` which series are complete enough.
 
     A series is ``eligible`` if it appears on the first day of ``span`` and none of its days is incomplete. A day that
     is wholly absent only counts against ``eligible_strict``.

@@ -126,10 +126,8 @@ def actual_vs_predicted_by_variable(
     scored = scored_rows(forecasts, prediction)
     buckets = {name: quoted(name) for name in categories}
     if numbers:
-        extremes = scored.selectExpr(
-            *(f"array(min({name}), max({name}))" for name in map(quoted, numbers))
-        ).collect()[0]
-        for name, (low, high) in zip(numbers, extremes):
+        extremes = scored.selectExpr(*(f"array(min({name}), max({name}))" for name in map(quoted, numbers)))
+        for name, (low, high) in zip(numbers, extremes.collect()[0]):
             place = f"floor({bins} * ({quoted(name)} - {low}D) / ({high}D - {low}D))"
             buckets[name] = "0" if low == high else f"IF({place} = {bins}, {bins - 1}, {place})"
     cells = array_of(f"struct({literal(name)} AS variable, string({text}) AS bucket)" for name, text in buckets.items())

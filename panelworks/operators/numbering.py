@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelworks.folders import materialize
 from panelworks.functions.sql import array_of, quoted
 from panelworks.operators.partitions import explode_range
-from panelworks.sources.folders import materialize
 
 
 class Numbered(NamedTuple):

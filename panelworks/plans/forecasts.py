@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelworks.folders import materialize, run_folder, write_report, write_table
 from panelworks.forecasting.importance import feature_importance, history_importance
 from panelworks.forecasting.model import QuantileForecaster, best_round
 from panelworks.forecasting.prediction import forecast_at_origin, forecast_future, forecast_unseen_series, predict_point
@@ -46,7 +47,6 @@ from panelworks.operators.sampling import DEFAULT_SEED, sample_series, sample_un
 from panelworks.operators.series import keep_series, series_mean, with_time_features
 from panelworks.operators.windows import lookback_slice
 from panelworks.plans.meters import FIRST_PREDICTED_INDEX
-from panelworks.sources.folders import materialize, scratch_path, write_report, write_table
 from panelworks.sources.tables import METER_LINES, POP_ROWS, read_table, read_traffic_sheet
 
 logger = logging.getLogger(__name__)
@@ -65,20 +65,21 @@ def _meter_panel(spark: SparkSession, tables: str) -> tuple[DataFrame, int, int]
 
 
 def _by_hour(forecasts: DataFrame, ids: tuple[str, ...], *extra: str) -> DataFrame:
-    return forecasts.withColumn("time", step_time("step")).selectExpr(
-        *ids, "time", "horizon", "actual", *extra, *QUANTILES
-    )
+    timed = forecasts.withColumn("time", step_time("step"))
+    return timed.selectExpr(*ids, "time", "horizon", "actual", *extra, *QUANTILES)
 
 
 def population_forecast(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """One model over all eligible blocks, and its forecast of the held-out last 24 hours at seven quantiles."""
+    folder = run_folder(spark, work_dir, "forecast")
     panel, _, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
-    return _by_hour(forecast_holdout(panel, BLOCKS, last, work_dir or scratch_path(spark, "forecast")), BLOCKS.series)
+    return _by_hour(forecast_holdout(panel, BLOCKS, last, folder), BLOCKS.series)
 
 
 def population_forecast_recent(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """Quick retraining on the last two weeks, gap-free blocks and half the windows. Other blocks go to ``left_out``."""
-    folder, length = work_dir or scratch_path(spark, "forecast"), RECENT_DAYS * HOURS_PER_DAY
+    folder = run_folder(spark, work_dir, "forecast")
+    length = RECENT_DAYS * HOURS_PER_DAY
     totals = delivered_totals(read_table(spark, tables, POP_ROWS))
     eligibility, span = check_blocks(totals)
     day_end = (span.last // HOURS_PER_DAY + 1) * HOURS_PER_DAY - 1
@@ -93,9 +94,10 @@ def population_forecast_unseen(
     spark: SparkSession, tables: str, work_dir: str | None = None, fraction: float = 0.05, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A model trained on a small sample of blocks, and its forecasts for all blocks, seen or not."""
+    folder = run_folder(spark, work_dir, "forecast")
     panel, ids, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
     sample = materialize(sample_series(ids, fraction, seed, at_least=1), "sample")
-    forecasts = forecast_holdout(panel, BLOCKS, last, work_dir or scratch_path(spark, "forecast"), sample=sample)
+    forecasts = forecast_holdout(panel, BLOCKS, last, folder, sample=sample)
     return _by_hour(forecasts, BLOCKS.series, "seen")
 
 
@@ -117,28 +119,29 @@ def unseen_sample_mae(
 
 def population_forecast_plot(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """The model's holdout forecast laid out for plotting: per block a week of history, the bands and the loss."""
+    folder = run_folder(spark, work_dir, "forecast")
     panel, _, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
     times = {"time": step_time("step"), "origin_time": step_time(F.lit(last - HORIZON))}
-    forecasts = forecast_holdout(panel, BLOCKS, last, work_dir or scratch_path(spark, "forecast")).withColumns(times)
+    forecasts = forecast_holdout(panel, BLOCKS, last, folder).withColumns(times)
     actuals = panel.withColumns(times).selectExpr("census_id", "time", "xpop AS actual")
     return forecast_vs_actual(forecasts.drop("step"), actuals, BLOCKS.series, [], HOURLY.shape.history)
 
 
 def measure_forecast(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """One shared model's forecast of the total and two age bands of every eligible block."""
+    folder = run_folder(spark, work_dir, "forecast")
     rows = read_table(spark, tables, POP_ROWS)
     eligibility, span = check_blocks(delivered_totals(rows))
     panel = materialize(keep_series(block_measure_panel(rows), eligible_series(eligibility, BLOCKS)), "panel")
-    folder = work_dir or scratch_path(spark, "forecast")
-    return _by_hour(
-        forecast_holdout(panel, BLOCK_MEASURES, span.last, folder, report_by=["xpop_id"]), BLOCK_MEASURES.series
-    )
+    forecasts = forecast_holdout(panel, BLOCK_MEASURES, span.last, folder, report_by=["xpop_id"])
+    return _by_hour(forecasts, BLOCK_MEASURES.series)
 
 
 def saved_model_scoring(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """Per block, the holdout error of the baseline, of a fresh model, and of the same model loaded from its files."""
+    folder = run_folder(spark, work_dir, "forecast")
     panel, _, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
-    origin, path = last - HORIZON, f"{work_dir or scratch_path(spark, 'forecast')}/model"
+    origin, path = last - HORIZON, f"{folder}/model"
     model = fit_quantile_forecaster(panel, BLOCKS, HOURLY, origin)
     model.save(path)
     loaded = score_saved_model(path, panel, origin).selectExpr("census_id", "model_mae AS loaded_mae")
@@ -148,12 +151,13 @@ def saved_model_scoring(spark: SparkSession, tables: str, work_dir: str | None =
 
 def meter_forecast(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """One model over all meters, and its forecast of the held-out last 24 hours at seven quantiles."""
+    folder = run_folder(spark, work_dir, "forecast")
     hours = meter_hours(read_table(spark, tables, METER_LINES))
     forecasts = forecast_holdout(
         materialize(hours.panel(), "panel"),
         METERS,
         hours.last_live,
-        work_dir or scratch_path(spark, "forecast"),
+        folder,
         training=hours.panel(until=hours.last_live - HORIZON),
         min_earlier_steps=MIN_HISTORY,
     )
@@ -162,8 +166,9 @@ def meter_forecast(spark: SparkSession, tables: str, work_dir: str | None = None
 
 def meter_forecast_future(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """The 24 hours after the end of the data, forecast for every meter that is still active."""
+    folder = run_folder(spark, work_dir, "forecast")
     panel, first, last = _meter_panel(spark, tables)
-    model = select_best_model(panel, METERS, f"{work_dir or scratch_path(spark, 'forecast')}/model", HOURLY, last)
+    model = select_best_model(panel, METERS, f"{folder}/model", HOURLY, last)
     forecasts = forecast_future(model, panel, last).withColumn("time", step_time("step"))
     return forecasts.selectExpr(
         "consumer_id", "horizon", "time", f"step - {first} AS hours_from_start", "last_value", *QUANTILES
@@ -174,10 +179,9 @@ def meter_forecast_at_origin(
     spark: SparkSession, tables: str, work_dir: str | None = None, first_predicted: int = FIRST_PREDICTED_INDEX
 ) -> DataFrame:
     """The trained meter model replayed from a past hour, for the meters that have a whole window there."""
+    folder = run_folder(spark, work_dir, "forecast")
     panel, first, last = _meter_panel(spark, tables)
-    model = select_best_model(
-        panel, METERS, f"{work_dir or scratch_path(spark, 'forecast')}/model", HOURLY, last - HORIZON
-    )
+    model = select_best_model(panel, METERS, f"{folder}/model", HOURLY, last - HORIZON)
     origin = first + first_predicted - 1
     lasting = lookback_slice(panel, METERS, 1, origin + HORIZON).select("consumer_id")
     forecasts = keep_series(forecast_at_origin(model, panel, origin).where(f"history_steps >= {MIN_HISTORY}"), lasting)
@@ -186,8 +190,8 @@ def meter_forecast_at_origin(
 
 def early_stopping_training(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """The meter model's validation loss after each training round, until it stalls. The best one's model is saved."""
+    folder = run_folder(spark, work_dir, "forecast")
     panel, _, last = _meter_panel(spark, tables)
-    folder = work_dir or scratch_path(spark, "forecast")
     path = f"{folder}/model"
     model = select_best_model(panel, METERS, path, UNTIL_STALLED, last - HORIZON)
     best = best_round(model.log)
@@ -202,8 +206,9 @@ def early_stopping_training(spark: SparkSession, tables: str, work_dir: str | No
 
 def hyperparameter_search(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """Several settings of the meter model tried on one split in time, with the best trial marked."""
+    folder = run_folder(spark, work_dir, "forecast")
     panel, _, last = _meter_panel(spark, tables)
-    path = f"{work_dir or scratch_path(spark, 'tuning')}/trials"
+    path = f"{folder}/trials"
     trials = tune_forecaster(panel, METERS, path, last - HORIZON)
     logger.info("The best settings in %s: %s", path, best_settings(spark, path))
     return trials
@@ -236,7 +241,8 @@ def meter_bias_by_variable(spark: SparkSession, tables: str) -> DataFrame:
 
 def traffic_forecast(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """One model over all complete road stations, and its forecast of the held-out last year at seven quantiles."""
-    folder, span = work_dir or scratch_path(spark, "forecast"), month_span(TRAFFIC_YEARS)
+    folder = run_folder(spark, work_dir, "forecast")
+    span = month_span(TRAFFIC_YEARS)
     saved = export_station_panel(read_traffic_sheet(spark, tables), f"{folder}/panel")
     panel = materialize(saved.selectExpr("station_id", f"time_idx + {span.first - 1} AS step", "volume"), "panel")
     forecasts = forecast_holdout(panel, STATIONS, span.last, folder, MONTHLY)

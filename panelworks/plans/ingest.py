@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelworks.folders import Folder, scratch_path
 from panelworks.functions.bands import ROLLED_COUNTS
 from panelworks.functions.times import last_n_days
 from panelworks.jobs.extract import extract_months
@@ -30,7 +31,6 @@ from panelworks.operators.cleaning import (
     valid_rows,
 )
 from panelworks.sources.deliveries import read_deliveries, with_source_file
-from panelworks.sources.folders import Folder, scratch_path
 from panelworks.sources.population_csv import CSV_COLUMNS, audit_deliveries, header_mapping
 from panelworks.sources.store import Store, Table
 from panelworks.sources.tables import CATALOG_PAGES, POP_ARCHIVES, POP_FILES, POP_ROWS, STORED_OBJECTS, read_table
@@ -111,9 +111,9 @@ def incremental_month_backfill(spark: SparkSession, tables: str, work_dir: str |
 def invalid_row_quarantine(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """Store, whole, the delivered rows whose date, hour or ids cannot be used, and list them with the reason."""
     store = Store(spark, work_dir or scratch_path(spark, "quarantine"))
-    with store.load() as load:
+    with store.rewrite() as load:
         load.write(QUARANTINE, check_rows(read_table(spark, tables, POP_ROWS)).where("reason IS NOT NULL"))
-    stored = store.read(QUARANTINE, [load.number])
+    stored = store.read(QUARANTINE)
     return stored.selectExpr("ymd", "hour_of_day", "adm_id", "census_id", "xpop_total", "received_at", "reason")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelworks.folders import materialize, run_folder, write_report
 from panelworks.functions.bands import ROLLED_COUNTS
 from panelworks.functions.times import step_time
 from panelworks.functions.transforms import SOFTPLUS
@@ -33,7 +34,6 @@ from panelworks.operators.series import (
     with_time_features,
 )
 from panelworks.panel import HOURLY_WINDOWS
-from panelworks.sources.folders import materialize, scratch_path, write_report
 from panelworks.sources.tables import POP_ROWS, read_table
 
 
@@ -51,9 +51,10 @@ def _filled_panel(totals: DataFrame) -> DataFrame:
 
 def population_panel_build(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """The eligible blocks' hourly totals with time features, each block in time order. The rest go to ``left_out``."""
+    folder = run_folder(spark, work_dir, "population-panel")
     totals = _totals(spark, tables)
     eligibility, span = check_blocks(totals)
-    write_report(eligibility.where("NOT eligible"), f"{work_dir or scratch_path(spark, 'population-panel')}/left_out")
+    write_report(eligibility.where("NOT eligible"), f"{folder}/left_out")
     panel = keep_series(block_panel(totals), eligible_series(eligibility, BLOCKS))
     return with_time_features(sort_by_time(panel, BLOCKS), BLOCKS, span.first)
 

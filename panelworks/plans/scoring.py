@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelworks.folders import materialize
 from panelworks.functions.times import calendar_features, hour_step
 from panelworks.jobs.scoring import block_actuals, with_actuals
 from panelworks.operators import metrics
 from panelworks.operators.sketches import approx_quantiles
 from panelworks.panel import HOURLY_WINDOWS
-from panelworks.sources.folders import materialize
 from panelworks.sources.tables import ISSUED_FORECASTS, POP_ROWS, read_table
 
 

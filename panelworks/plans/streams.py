@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelworks.folders import materialize, scratch_path
 from panelworks.jobs.ingest import read_days
 from panelworks.jobs.star import ARRAYS, StarSchema
-from panelworks.sources.folders import materialize, scratch_path
 from panelworks.sources.meter_exports import meter_headers
 from panelworks.sources.tables import (
     ISSUED_FORECASTS,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelworks.folders import run_folder, write_report
 from panelworks.functions.times import epoch_seconds, step_time
 from panelworks.jobs.panels import (
     STATIONS,
@@ -18,7 +19,6 @@ from panelworks.operators.reshape import unpivot_periods
 from panelworks.operators.scaling import group_normalize
 from panelworks.operators.windows import count_from, prediction_windows, training_windows
 from panelworks.panel import MONTHLY_WINDOWS
-from panelworks.sources.folders import scratch_path, write_report
 from panelworks.sources.tables import read_traffic_sheet
 
 STATION_ATTRIBUTES = ("station_id", "route_name", "section_name", "lanes", "address")
@@ -51,7 +51,7 @@ def traffic_panel_build(spark: SparkSession, tables: str, work_dir: str | None =
 
     ``station_counts`` says how many stations there are and how many of them are complete.
     """
-    sheet, folder = read_traffic_sheet(spark, tables), work_dir or scratch_path(spark, "traffic")
+    sheet, folder = read_traffic_sheet(spark, tables), run_folder(spark, work_dir, "traffic")
     counts = station_coverage(sheet).selectExpr("count(*) AS stations", "count_if(complete) AS complete")
     write_report(counts, f"{folder}/station_counts")
     return export_station_panel(sheet, f"{folder}/panel")

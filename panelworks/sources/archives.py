@@ -60,9 +60,9 @@ def csv_members(data: bytes | None) -> tuple[str | None, dict[str, Callable[[],
     except _UNPACK_ERRORS:
         return BROKEN, {}
     members = {
-        entry.filename: partial(
-            archive.read, entry
-        ) for archive in archives for entry in _outside_folders(archive, ".csv")
+        entry.filename: partial(archive.read, entry)
+        for archive in archives
+        for entry in _outside_folders(archive, ".csv")
     }
     return (None if members else EMPTY), members
 

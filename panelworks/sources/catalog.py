@@ -132,8 +132,7 @@ def published_months(pages: DataFrame, months: Sequence[str] | None = None) -> D
 
 def find_unprocessed(published: DataFrame, stored_objects: DataFrame) -> DataFrame:
     """The published months that their feed's store lacks. ``queue_pos`` numbers a feed's months, oldest first."""
-    stored = stored_objects.select(
-        "inf_seq", dataset_month("object_name", ".parquet").alias("month")
-    ).where("month != ''")
+    month = dataset_month("object_name", ".parquet").alias("month")
+    stored = stored_objects.select("inf_seq", month).where("month != ''")
     due = published.join(stored, ["inf_seq", "month"], "left_anti")
     return due.selectExpr("*", "row_number() OVER (PARTITION BY inf_seq ORDER BY month) AS queue_pos")

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelworks.folders import Folder
 from panelworks.functions.text import file_folder, file_stem
 from panelworks.operators.joins import lookup_join
-from panelworks.sources.folders import Folder
 
 IS_CSV = "endswith(file_path, '.csv')"
 _IDENTITY = ["file_path", "delivery_id"]

@@ -52,9 +52,8 @@ def export_cells(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     line gives at least one row, even in a file without a header.
     """
     headers = meter_headers(lines) if headers is None else headers
-    timed = _with_time(
-        spread(lines, "file_name", f"line_no DIV {_LINES_PER_RUN}")
-    ).withColumn("step", hour_step("time"))
+    dealt = spread(lines, "file_name", f"line_no DIV {_LINES_PER_RUN}")
+    timed = _with_time(dealt).withColumn("step", hour_step("time"))
     line = ["file_name", "line_no", "time", "step"]
     cells = (
         lookup_join(timed, headers, ["file_name"], "left")

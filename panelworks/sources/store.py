@@ -20,13 +20,13 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelworks.folders import Folder
 from panelworks.functions.sql import literal, quoted
 from panelworks.operators.joins import lookup_join
 from panelworks.session import COMPILABLE_CODE, temporary_settings
-from panelworks.sources.folders import Folder
 
 _FINISHED = "_finished"
-_COMPACTION = "_compaction"
+_REWRITE = "_rewrite"
 
 
 @dataclass(frozen=True, eq=False)
@@ -96,9 +96,9 @@ class Store:
         return dict(sorted((int(number), unquote(name)) for number, _, name in markers if number.isdigit()))
 
     def finished(self) -> dict[int, str]:
-        """The finished loads from the last compaction on, oldest first, with the name that each was given."""
+        """The finished loads from the last ``rewrite`` on, oldest first, with the name that each was given."""
         loads = self._markers()
-        start = max((number for number, name in loads.items() if name == _COMPACTION), default=0)
+        start = max((number for number, name in loads.items() if name == _REWRITE), default=0)
         return {number: name for number, name in loads.items() if number >= start}
 
     def has(self, name: str) -> bool:
@@ -148,11 +148,11 @@ class Store:
             rows = lookup_join(rows, replaced, ["source", "load"], "left_anti")
         return rows.selectExpr(*map(quoted, table.columns))
 
-    def compaction(self) -> AbstractContextManager[Load]:
+    def rewrite(self) -> AbstractContextManager[Load]:
         """A load that takes the place of all earlier ones. It must write whatever is to be kept of every table."""
-        return self.load(_COMPACTION)
+        return self.load(_REWRITE)
 
     def obsolete_paths(self) -> list[str]:
-        """The folders of abandoned and compacted loads, which the store's owner may remove while no job is running."""
+        """The folders of abandoned and rewritten loads, which the store's owner may remove while no job is running."""
         finished = self.finished()
         return [f"{self.root}/load={number}" for number in self.started() if number not in finished]

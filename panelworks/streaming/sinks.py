@@ -75,7 +75,7 @@ class RunningTable:
 
     def compact(self, spark: SparkSession, root: str) -> None:
         """Rewrite the table without its old versions, between two runs of the stream."""
-        with Store(spark, root).compaction() as load:
+        with Store(spark, root).rewrite() as load:
             load.write(self.table, self.read(spark, root).hint("rebalance", "dt"))
 
     def start(

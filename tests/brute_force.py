@@ -142,10 +142,10 @@ def month_archives(folder):
     }
     for (feed, month), (_, (number, *_)) in published(folder).items():
         files = archives.get((feed, number))
-        problem = "missing" if (
-            feed,
-            number,
-        ) not in archives else "broken" if files is None else None if files else "empty"
+        if files is None:
+            problem = "broken" if (feed, number) in archives else "missing"
+        else:
+            problem = None if files else "empty"
         yield feed, month, number, problem, files or {}
 
 

@@ -79,9 +79,8 @@ def csv_line(date="20240130", hour="7", district="d1", block="007", total="10.5"
 
 
 def csv_bytes(lines, encoding="euc_kr", header=HEADER, end="\n", quote=""):
-    return "".join(
-        ",".join(quote + field + quote for field in fields) + end for fields in [header, *lines]
-    ).encode(encoding)
+    texts = (",".join(quote + field + quote for field in fields) + end for fields in [header, *lines])
+    return "".join(texts).encode(encoding)
 
 
 def zip_bytes(*members):

@@ -5,7 +5,7 @@ from itertools import count
 
 import pytest
 
-from panelworks.sources.folders import Folder
+from panelworks.folders import Folder
 
 
 @contextmanager

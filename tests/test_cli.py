@@ -37,5 +37,7 @@ def test_a_later_run_scores_the_model_of_an_earlier_one(spark, small_tables, tmp
     main(["population_forecast", small_tables, "--work-dir", f"{tmp_path}/run"])
     main(["score_population_model", small_tables, "--model", f"{tmp_path}/run/model", "--out", f"{tmp_path}/scores"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/scores"), spark.read.parquet(f"{tmp_path}/run/errors_by_series"))
+    with pytest.raises(FileExistsError):
+        main(["population_forecast", small_tables, "--work-dir", f"{tmp_path}/run"])
     with pytest.raises(ModelLoadError):
         main(["score_population_model", small_tables, "--model", f"{tmp_path}/nowhere"])

@@ -119,9 +119,8 @@ def test_a_model_of_a_few_blocks_forecasts_the_others(spark, any_tables, tables,
 def test_future_hours_resemble_the_week_before(spark, any_tables):
     pairs = checked_rows(forecasts.meter_forecast_future(spark, any_tables), any_tables, FUTURE_METERS)
     known = [(row, past) for row, past in pairs if past is not None]
-    assert fmean(abs(row.q50 - past) for row, past in known) < fmean(
-        abs(row.last_value - past) for row, past in known
-    ) / 2
+    baseline_distance = fmean(abs(row.last_value - past) for row, past in known)
+    assert fmean(abs(row.q50 - past) for row, past in known) < baseline_distance / 2
     assert fmean(row.q90 > row.q10 for row, _ in pairs) > 0.9
 
 
@@ -159,9 +158,8 @@ def test_the_search_marks_the_best_of_distinct_trials(spark, any_tables):
 
 def test_past_use_is_the_most_important_input(spark, tables):
     rows = forecasts.forecast_input_importance(spark, tables).collect()
-    assert {row.input for row in rows} == set(
-        "power_usage consumer_id hours_from_start hour day day_of_week month".split()
-    )
+    calendar = {"hour", "day", "day_of_week", "month"}
+    assert {row.input for row in rows} == {"power_usage", "consumer_id", "hours_from_start"} | calendar
     assert [(row.input, row.kind) for row in rows if row["rank"] == 1] == [("power_usage", "past")]
     assert sum(row.share for row in rows) == pytest.approx(1)
 
@@ -198,9 +196,8 @@ def test_a_plot_holds_a_week_of_actuals_and_the_loss_of_its_bands(spark, awkward
 
 def test_the_meter_model_has_no_large_bias_at_any_hour(spark, tables):
     rows = forecasts.meter_bias_by_variable(spark, tables).collect()
-    assert len(
-        {sum(row.scored for row in rows if row.variable == name) for name in {row.variable for row in rows}}
-    ) == 1
+    totals = {sum(row.scored for row in rows if row.variable == name) for name in {row.variable for row in rows}}
+    assert len(totals) == 1
     by_hour = [row.mean_predicted / row.mean_actual for row in rows if row.variable == "hour"]
     assert by_hour == pytest.approx([1] * 24, abs=0.15)
 

@@ -45,11 +45,8 @@ def shop(name, size, steps=range(-20, LAST + 1)):
 @pytest.fixture(scope="module")
 def panel(spark):
     rows = [row for number in range(80) for row in shop(f"s{number}", 1 + number)]
-    odd = [("flat", step, 3.0) for step in range(LAST + 1)] + [
-        ("holes", 1, None),
-        ("holes", 2, math.nan),
-        ("holes", 3, 1.0),
-    ]
+    odd = [("flat", step, 3.0) for step in range(LAST + 1)]
+    odd += [("holes", 1, None), ("holes", 2, math.nan), ("holes", 3, 1.0)]
     return spark.createDataFrame(rows + odd + shop("gappy", 2, range(0, LAST + 1, 3)), SCHEMA).cache()
 
 
@@ -139,9 +136,8 @@ def test_models_trained_together_equal_those_trained_alone(spark, model, panel,
     assert [len(variant.log) for variant in together] == [2, 5]
     np.testing.assert_allclose(together[1].weights, model.weights, atol=1e-5)
     path = str(tmp_path / "trials")
-    (best,) = tune_forecaster(
-        panel, SPEC, path, LAST - 6, {"ridge": (0.001, 50.0)}, SETTINGS
-    ).where("is_best").collect()
+    trials = tune_forecaster(panel, SPEC, path, LAST - 6, {"ridge": (0.001, 50.0)}, SETTINGS)
+    (best,) = trials.where("is_best").collect()
     assert best_settings(spark, path, SETTINGS) == replace(SETTINGS, **json.loads(best.params))
     with pytest.raises(ValueError, match="season"):
         fit_variants(panel, SPEC, SETTINGS, [{"season": 2}])

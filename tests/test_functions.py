@@ -42,9 +42,8 @@ def test_elapsed_hours_are_cut_toward_zero_and_days_rounded_down(spark):
 def test_months_follow_the_real_calendar(spark):
     months = ["2024-02-10", "2023-02-01", "2024-04-30"]
     assert [len(days) for days in evaluate(spark, times.calendar_days, months, "date")] == [29, 28, 30]
-    assert [
-        (days[0].day, days[-1].day) for days in evaluate(spark, times.last_n_days, months, "date")
-    ] == [(16, 29), (15, 28), (17, 30)]
+    month_ends = evaluate(spark, times.last_n_days, months, "date")
+    assert [(days[0].day, days[-1].day) for days in month_ends] == [(16, 29), (15, 28), (17, 30)]
     assert evaluate(spark, lambda x: times.month_index(x, 2013), ["2013-01-01", "2023-12-01"], "date") == [1, 132]
     assert evaluate(spark, times.epoch_seconds, ["1970-01-02"], "date") == [86400]
 
@@ -52,9 +51,8 @@ def test_months_follow_the_real_calendar(spark):
 def test_names(spark):
     assert evaluate(spark, text.first_digits, ["PEOPLE_0202305.zip 7", "３", None]) == ["0202305", None, None]
     assert evaluate(spark, text.dataset_name, ["202305", "20230517"]) == ["local-202305"] * 2
-    assert evaluate(
-        spark, text.dataset_month, ["local-202305", "local-202305.zip", "Local-202305"]
-    ) == ["202305", "", ""]
+    names = ["local-202305", "local-202305.zip", "Local-202305"]
+    assert evaluate(spark, text.dataset_month, names) == ["202305", "", ""]
     assert evaluate(spark, text.file_stem, ["a/b/c.csv", "d.csv.csv", "e.txt"]) == ["c", "d.csv", "e.txt"]
     assert evaluate(spark, text.file_folder, ["a/b/c.csv", "d.csv"]) == ["a/b", ""]
 

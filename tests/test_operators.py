@@ -191,9 +191,8 @@ def test_samples_have_exact_sizes_and_ignore_layout(spark, many_partitions):
     training = sampling.sample_series(ids, 0.05)
     drawn = set(training.collect())
     assert len(drawn) == 12
-    assert drawn == set(sampling.sample_series(ids.repartition(7), 0.05).collect()) != set(
-        sampling.sample_series(ids, 0.05, seed=1).collect()
-    )
+    assert drawn == set(sampling.sample_series(ids.repartition(7), 0.05).collect())
+    assert drawn != set(sampling.sample_series(ids, 0.05, seed=1).collect())
     unseen = set(sampling.sample_unseen_series(ids, training, 0.1).collect())
     assert len(unseen) == 25 and not unseen & drawn
     roles = sampling.split_series(ids, 0.05, 0.1).collect()

@@ -87,9 +87,8 @@ def test_scans_read_only_what_is_needed(spark, small_tables):
 
 def test_reading_some_days_skips_the_other_days_folders(spark, awkward_tables, tmp_path):
     ingest_daily(read_table(spark, awkward_tables, POP_FILES), str(tmp_path))
-    assert re.search(
-        r"PartitionFilters: \[.*2024-01-29", plan_of(read_days(spark, str(tmp_path), [dt.date(2024, 1, 29)]))
-    )
+    one_day = read_days(spark, str(tmp_path), [dt.date(2024, 1, 29)])
+    assert re.search(r"PartitionFilters: \[.*2024-01-29", plan_of(one_day))
     with pytest.raises(FileNotFoundError, match="2024-01-28"):
         read_days(spark, str(tmp_path), [dt.date(2024, 1, 28), dt.date(2024, 1, 29)], strict=True)
 

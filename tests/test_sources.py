@@ -2,10 +2,10 @@
 
 import pytest
 
+from panelworks.folders import materialize
 from panelworks.operators.reshape import unpivot_series
 from panelworks.sources.archives import read_zipped_csv
 from panelworks.sources.catalog import extract_dataset_catalog
-from panelworks.sources.folders import materialize
 from panelworks.sources.meter_exports import meter_readings, read_export_lines, read_wide_csv, timeless_lines
 from panelworks.sources.panel_csv import read_panel_csv, write_panel_csv
 from panelworks.sources.population_csv import read_mixed_encoding_csv, read_population_csv
@@ -95,13 +95,9 @@ def test_pages_are_read_by_the_rules_of_html(spark):
         [(number, "u", START, page[0]) for number, page in enumerate(pages)], CATALOG_PAGES.schema
     )
     expected = [
-        (
-            number,
-            pos,
-            feed,
-            *entry,
-            True,
-        ) for number, (_, feed, entries) in enumerate(pages) for pos, entry in enumerate(entries, 1)
+        (number, pos, feed, *entry, True)
+        for number, (_, feed, entries) in enumerate(pages)
+        for pos, entry in enumerate(entries, 1)
     ]
     assert_same_rows(extract_dataset_catalog(stored), expected)
 
