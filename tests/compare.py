@@ -4,11 +4,17 @@ import math
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 SQL_TABLES = ("pop_rows", "pop_info", "issued_forecasts", "meter_lines", "traffic_wide")
 
 
+def checks(*queries):
+    """Names the queries whose ``result`` a test is given."""
+    return pytest.mark.parametrize("query", queries)
+
+
 def table_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

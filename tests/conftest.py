@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -47,6 +48,22 @@ def any_tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def running_queries(request, spark, any_tables):
+    """Starts the queries of all selected tests that ask for ``result``, a few at a time: small jobs mostly wait."""
+    asked = (item.callspec.params for item in request.session.items if "result" in item.fixturenames)
+    queries = [params["query"] for params in asked if request.getfixturevalue(params["any_tables"]) == any_tables]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda run=query: run(spark, any_tables).collect()) for query in dict.fromkeys(queries)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query):
+    """The rows that the test's ``query`` returns on ``any_tables``."""
+    return running_queries[query].result()
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

@@ -12,7 +12,7 @@ from panelworks.plans.population_sql import MEASURE_PANEL
 from panelworks.plans.shared_sql import METERS, POPULATION
 from panelworks.plans.traffic_sql import TRAFFIC_PANEL_BUILD
 from tests.builders import write_tables
-from tests.compare import assert_same_rows, run_sql, table_rows
+from tests.compare import assert_same_rows, checks, run_sql, table_rows
 
 # Each statement gives the leading columns of a query's result and then the baseline's forecast.
 HELD_OUT_BLOCKS = f"""{POPULATION}, split AS (
@@ -65,9 +65,9 @@ SELECT count(*), avg(error) FROM (
 """
 
 
-def checked_rows(result, folder, sql):
+def checked_rows(rows, folder, sql):
     """Assert that the rows are the expected ones with sound quantiles; pair each with the statement's last column."""
-    rows, expected = result.collect(), run_sql(folder, sql)[1]
+    expected = run_sql(folder, sql)[1]
     width = len(expected[0]) - 1 if expected else 0
     assert_same_rows([row[:width] for row in rows], [row[:width] for row in expected])
     for row in rows:
@@ -94,17 +94,16 @@ def error_ratio(pairs):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_forecast_beats_the_baseline_and_is_calibrated(spark, any_tables, tables, query, sql):
-    pairs = checked_rows(query(spark, any_tables), any_tables, sql)
+def test_forecast_beats_the_baseline_and_is_calibrated(result, any_tables, tables, sql):
+    pairs = checked_rows(result, any_tables, sql)
     if any_tables == tables:
         assert error_ratio(pairs) < 0.5
         assert 0.65 < fmean(row.q10 <= row.actual <= row.q90 for row, _ in pairs) < 0.93
 
 
 def test_a_model_of_a_few_blocks_forecasts_the_others(spark, any_tables, tables, tmp_path):
-    pairs = checked_rows(
-        forecasts.population_forecast_unseen(spark, any_tables, str(tmp_path)), any_tables, HELD_OUT_BLOCKS
-    )
+    rows = forecasts.population_forecast_unseen(spark, any_tables, str(tmp_path)).collect()
+    pairs = checked_rows(rows, any_tables, HELD_OUT_BLOCKS)
     trained_on = {row.census_id for row in spark.read.parquet(f"{tmp_path}/model/series").collect()}
     ((eligible,),) = run_sql(any_tables, f"{POPULATION} SELECT count(*) FROM eligible")[1]
     assert len(trained_on) == max(1, round(eligible / 20))
@@ -116,8 +115,9 @@ def test_a_model_of_a_few_blocks_forecasts_the_others(spark, any_tables, tables,
         assert report.mae_ratio < 0.8
 
 
-def test_future_hours_resemble_the_week_before(spark, any_tables):
-    pairs = checked_rows(forecasts.meter_forecast_future(spark, any_tables), any_tables, FUTURE_METERS)
+@checks(forecasts.meter_forecast_future)
+def test_future_hours_resemble_the_week_before(result, any_tables):
+    pairs = checked_rows(result, any_tables, FUTURE_METERS)
     known = [(row, past) for row, past in pairs if past is not None]
     baseline_distance = fmean(abs(row.last_value - past) for row, past in known)
     assert fmean(abs(row.q50 - past) for row, past in known) < baseline_distance / 2
@@ -134,8 +134,9 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, tables):
     assert fmean(row.loaded_mae for row in rows) < fmean(row.baseline_mae for row in rows) / 2
 
 
-def test_training_stops_once_the_loss_stalls(spark, tables):
-    log = forecasts.early_stopping_training(spark, tables).collect()
+@checks(forecasts.early_stopping_training)
+def test_training_stops_once_the_loss_stalls(result):
+    log = sorted(result)
     assert [row.round for row in log] == list(range(1, len(log) + 1))
     mark, stale = math.inf, 0
     for row in log:
@@ -147,8 +148,9 @@ def test_training_stops_once_the_loss_stalls(spark, tables):
     assert not log[0].is_best
 
 
-def test_the_search_marks_the_best_of_distinct_trials(spark, any_tables):
-    trials = forecasts.hyperparameter_search(spark, any_tables).collect()
+@checks(forecasts.hyperparameter_search)
+def test_the_search_marks_the_best_of_distinct_trials(result, any_tables):
+    trials = sorted(result)
     assert len({json.dumps(json.loads(trial.params)) for trial in trials}) == len(trials) >= 4
     expected = run_sql(any_tables, VALIDATED_METERS)[1] * len(trials)
     assert_same_rows([(trial.val_rows, trial.baseline_mae) for trial in trials], expected)
@@ -156,8 +158,9 @@ def test_the_search_marks_the_best_of_distinct_trials(spark, any_tables):
     assert best.val_mae == min(trial.val_mae for trial in trials) < best.baseline_mae
 
 
-def test_past_use_is_the_most_important_input(spark, tables):
-    rows = forecasts.forecast_input_importance(spark, tables).collect()
+@checks(forecasts.forecast_input_importance)
+def test_past_use_is_the_most_important_input(result):
+    rows = sorted(result)
     calendar = {"hour", "day", "day_of_week", "month"}
     assert {row.input for row in rows} == {"power_usage", "consumer_id", "hours_from_start"} | calendar
     assert [(row.input, row.kind) for row in rows if row["rank"] == 1] == [("power_usage", "past")]
