@@ -66,6 +66,7 @@ _OPTION_KINDS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a command for each query."""
     parser = argparse.ArgumentParser(prog="panelworks", description="Run a job over a folder of input tables.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for query in (*named_queries().values(), score_population_model):
@@ -84,6 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, with the library's reports going to the log."""
     options = vars(build_parser().parse_args(arguments))
     query, out = options.pop("query"), options.pop("out")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -33,11 +33,21 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def _paths(self, entries) -> list[str]:
+        """The paths of a listing, fetched from the JVM in one piece."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        text = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return text.split("\0") if text else []
+
     def names(self, name: str = "") -> list[str]:
         """What lies directly in a subfolder; nothing if it does not exist."""
         if not self.exists(name):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._at(name))]
+        return [path.rpartition("/")[2] for path in self._paths(self._files.listStatus(self._at(name)))]
+
+    def subfolders_with(self, name: str) -> list[str]:
+        """The subfolders that hold something of this name."""
+        return [path.split("/")[-2] for path in self._paths(self._files.globStatus(self._at(f"*/{name}")))]
 
     def create(self, name: str, text: str = "") -> None:
         """Write a new file. Fails if the file exists."""

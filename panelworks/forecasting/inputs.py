@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from panelworks.forecasting.settings import ForecastSettings
 
-WINDOWS_PER_BLOCK = 512
+WINDOWS_PER_BLOCK = 1_024
 SEGMENTS_PER_SLICE = 256
 
 # Per step unit: the calendar inputs that repeat, each with its period in steps and its number of harmonics.
@@ -45,6 +45,7 @@ class Windows(NamedTuple):
     future: np.ndarray
 
     def take(self, chosen: np.ndarray) -> Windows:
+        """The windows that a mask picks."""
         return Windows(*(part[chosen] for part in self))
 
 
@@ -159,6 +160,7 @@ class Encoder:
         return groups | self._time_inputs(windows.origin), spread * noise
 
     def encode(self, windows: Windows) -> Encoded:
+        """The input matrix of a block of windows, with the base and spread of each horizon."""
         groups, spread = self._input_groups(windows)
         phases = np.arange(self.settings.shape.horizon) % self.settings.season
         inputs = np.hstack([block for blocks in groups.values() for block in blocks], dtype=np.float32)

@@ -83,6 +83,7 @@ class QuantileForecaster:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> QuantileForecaster:
+        """Load what ``save`` wrote. Raises ``ModelLoadError`` if any part of it is absent."""
         folder = Folder(spark, path)
         if not folder.exists(MODEL_FILE):
             raise ModelLoadError(f"No saved model in {path}: {MODEL_FILE} is absent, so saving never finished there")

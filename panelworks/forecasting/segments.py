@@ -27,6 +27,7 @@ _SUMS_SCHEMA = "name string, total binary"
 
 
 def task_count(panel: DataFrame, rows: int) -> int:
+    """How many tasks train on a panel of this many rows."""
     cores = panel.sparkSession.sparkContext.defaultParallelism
     return max(1, math.ceil(rows / ROWS_PER_TASK), min(cores, rows // LEAST_ROWS_PER_TASK))
 

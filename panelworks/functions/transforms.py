@@ -15,16 +15,20 @@ SOFTPLUS_FLOOR = 1e-6
 
 
 class Transformation(NamedTuple):
+    """A function of a column, and the one that undoes it."""
+
     forward: Callable[[Column], Column]
     backward: Callable[[Column], Column]
 
 
 def inverse_softplus(value: Column) -> Column:
+    """Stretch positive values over the whole number line."""
     stretched = F.log(F.expm1(F.greatest(value, F.lit(SOFTPLUS_FLOOR))))
     return F.when(value <= SOFTPLUS_LINEAR_ABOVE, stretched).otherwise(value)
 
 
 def softplus(value: Column) -> Column:
+    """Map any number to a positive one."""
     return F.when(value <= SOFTPLUS_LINEAR_ABOVE, F.log1p(F.exp(value))).otherwise(value)
 
 

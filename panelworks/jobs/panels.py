@@ -23,7 +23,7 @@ from panelworks.operators.completeness import (
     series_eligibility,
 )
 from panelworks.operators.gaps import resample_mean, trim_and_fill, zero_to_null
-from panelworks.operators.partitions import partitions_for
+from panelworks.operators.partitions import partition_for_growth
 from panelworks.operators.reshape import pack_periods, unpack_periods, unpivot_measures, unpivot_periods
 from panelworks.operators.scaling import zscore_by_series
 from panelworks.operators.series import StepRange, keep_series, latest_values, select_target
@@ -80,13 +80,15 @@ def check_blocks(totals: DataFrame) -> BlockCheck:
 
 
 class EligibleBlocks(NamedTuple):
+    """The eligible blocks' panel, their ids, and the whole table's last hour."""
+
     panel: DataFrame
     ids: DataFrame
     last_step: int
 
 
 def eligible_block_panel(rows: DataFrame) -> EligibleBlocks:
-    """The eligible blocks' panel, stored for repeated reading, with their ids and the whole table's last hour."""
+    """Check the blocks and store the eligible ones' panel for repeated reading."""
     totals = delivered_totals(rows)
     eligibility, span = check_blocks(totals)
     ids = eligible_series(eligibility, BLOCKS)
@@ -121,6 +123,7 @@ def meter_panel(lines: DataFrame) -> DataFrame:
 
 
 def month_span(years: range) -> StepRange:
+    """The monthly steps of the first January and the last December of ``years``."""
     return StepRange(step_of(dt.datetime(years[0], 1, 1), "month"), step_of(dt.datetime(years[-1], 12, 1), "month"))
 
 
@@ -140,9 +143,7 @@ def station_panel(sheet: DataFrame, years: range = TRAFFIC_YEARS) -> DataFrame:
     opening = f"array_position(transform(cells, cell -> {finite('cell')} IS NOT NULL), true) AS opening"
     rows = packed.selectExpr("*", opening).groupBy("station_id", "opening")
     rows = rows.agg(F.expr("array_repeat(max(cells), int(least(count(*), 2))) AS copies"))
-    rows = rows.repartition(partitions_for(sheet.select("station_id")), "station_id").selectExpr(
-        "station_id", "explode(copies) AS cells"
-    )
+    rows = partition_for_growth(rows, "station_id").selectExpr("station_id", "explode(copies) AS cells")
     return complete_series_by_count(unpack_periods(rows, steps, STATIONS.target), STATIONS, 12 * len(years))
 
 

@@ -94,6 +94,7 @@ def missing_steps(rows: DataFrame, spec: PanelSpec) -> DataFrame:
 
 
 def require_no_gaps(rows: DataFrame, spec: PanelSpec) -> None:
+    """Raise ``MissingStepsError``, naming one gap, if there is any."""
     gap = missing_steps(rows, spec).first()
     if gap is not None:
         raise MissingStepsError(f"Missing steps are not allowed, but there is at least one gap: {gap.asDict()}")

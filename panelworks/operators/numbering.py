@@ -19,6 +19,8 @@ from panelworks.operators.partitions import explode_range
 
 
 class Numbered(NamedTuple):
+    """Rows with their positions, and the last position."""
+
     rows: DataFrame
     count: int
 

@@ -12,27 +12,36 @@ from pyspark.sql.types import StructType
 
 from panelworks.functions.sql import quoted
 
+SPLIT_BYTES = 64 << 20
 LONGEST_SEQUENCE = 65_536
 OUTPUT_BATCH_BYTES = 8 << 20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a result's size, from the sizes of its files. It takes no credit for filters."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def input_splits(rows: DataFrame) -> int:
+    """How many tasks' worth of files lie behind ``rows``."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size())) // SPLIT_BYTES
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows out to all cores, ``by`` SQL expressions, if they come from too few files to occupy them.
+    """Deal rows out to all cores, ``by`` SQL expressions, if their files are too small to occupy them.
 
     Large inputs stay where they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *map(F.expr, by)) if len(rows.inputFiles()) < cores else rows
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a result's size, from the sizes of its files. It takes no credit for filters."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores, *map(F.expr, by)) if input_splits(rows) < cores else rows
 
 
-def partitions_for(source: DataFrame) -> int:
-    """A partition count for rows of ``source`` that are about to multiply. Left to itself, Spark would merge them."""
-    return max(source.sparkSession.sparkContext.defaultParallelism, source.rdd.getNumPartitions())
+def partition_for_growth(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle rows that are about to multiply. Spark would size the partitions for the rows as they are now."""
+    spark = rows.sparkSession
+    wanted = min(4 * input_splits(rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(wanted, spark.sparkContext.defaultParallelism), *by)
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str, rebalance: bool = False) -> DataFrame:

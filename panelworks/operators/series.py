@@ -62,6 +62,7 @@ def filter_time_range(rows: DataFrame, column: str, low: object, high: object, c
 
 
 def distinct_series(rows: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The id of each series, once."""
     return rows.select(*spec.series).distinct()
 
 

@@ -4,6 +4,7 @@ from panelworks.functions.bands import ROLLUP
 
 
 def imputed(column: str) -> str:
+    """A count with 2 in place of a missing one."""
     return f"(CASE WHEN isfinite({column}) THEN {column} ELSE 2 END)"
 
 
@@ -12,6 +13,7 @@ def inverse_softplus(value: str) -> str:
 
 
 def time_features(time: str, origin: str) -> str:
+    """The elapsed-time and calendar columns of an hour."""
     return f"""
         date_diff('hour', {origin}, {time}) AS hours_from_start,
         date_diff('hour', {origin}, {time}) // 24 AS days_from_start,

@@ -113,6 +113,7 @@ def current_catalog(pages: DataFrame) -> DataFrame:
 
 
 def filter_monthly_datasets(catalog: DataFrame) -> DataFrame:
+    """The entries that cover a whole month and not a single day."""
     return catalog.where("is_monthly")
 
 

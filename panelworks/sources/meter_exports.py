@@ -30,6 +30,7 @@ def meter_headers(lines: DataFrame) -> DataFrame:
 
 
 def named_meters(headers: DataFrame) -> DataFrame:
+    """Every meter that any header names, whether or not it has readings."""
     return headers.selectExpr("explode(meters) AS consumer_id").where("consumer_id IS NOT NULL").distinct()
 
 

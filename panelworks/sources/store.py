@@ -42,6 +42,7 @@ class Table:
         return ", ".join(f"{quoted(name)} {kind}" for name, kind in self.columns.items())
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """The table's columns without any rows."""
         columns = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.columns.items())
         return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
@@ -61,6 +62,7 @@ class Load:
         self._path = f"{store.root}/load={number}"
 
     def write(self, table: Table, rows: DataFrame) -> None:
+        """Add the table's columns of ``rows`` to this load."""
         _append(rows.selectExpr(*map(quoted, table.columns)), f"{self._path}/table={table.name}", table.partition_by)
 
     def write_split(self, rows: DataFrame, routes: Mapping[Table, str]) -> None:
@@ -87,6 +89,8 @@ class Store:
     """A folder of tables that change together."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        if set(str(root)) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would take {root} for a pattern; a store needs a plain path")
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
@@ -122,8 +126,9 @@ class Store:
 
     def read(self, table: Table, loads: Iterable[int] | None = None) -> DataFrame:
         """All that the finished loads, or the given ones, wrote to a table, with the ``load`` of each row."""
-        folders = (f"load={number}/table={table.name}" for number in (self.finished() if loads is None else loads))
-        paths = [f"{self.root}/{folder}" for folder in folders if self._folder.exists(folder)]
+        written = set(self._folder.subfolders_with(f"table={table.name}"))
+        folders = (f"load={number}" for number in (self.finished() if loads is None else loads))
+        paths = [f"{self.root}/{folder}/table={table.name}" for folder in folders if folder in written]
         if not paths:
             return table.empty(self.spark).selectExpr("*", "0 AS load")
         rows = self.spark.read.schema(f"{table.schema}, load int").option("basePath", self.root).parquet(*paths)

@@ -36,6 +36,7 @@ METER_LINES = Table("meter_lines", {"file_name": "string", "line_no": "bigint",
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read an input table against its declared columns."""
     return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
 
 

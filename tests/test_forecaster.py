@@ -23,8 +23,11 @@ from panelworks.forecasting.settings import ForecastSettings
 from panelworks.forecasting.training import fit_quantile_forecaster, fit_variants
 from panelworks.forecasting.tuning import best_settings, tune_forecaster
 from panelworks.functions.quantiles import QUANTILES
+from panelworks.functions.times import hour_step, step_time
 from panelworks.jobs.holdout import score_saved_model
+from panelworks.operators.gaps import resample_mean
 from panelworks.operators.metrics import quantile_loss
+from tests.builders import cycle, hour
 from tests.compare import assert_same_rows
 
 SPEC = PanelSpec(("shop id",), "sold")
@@ -143,6 +146,16 @@ def test_models_trained_together_equal_those_trained_alone(spark, model, panel,
         fit_variants(panel, SPEC, SETTINGS, [{"season": 2}])
 
 
+def test_raw_readings_become_a_forecast_of_tomorrow(spark):
+    rows = [(sensor, hour(half / 2), cycle(half // 2)) for sensor in "ab" for half in range(2 * 240)]
+    readings = spark.createDataFrame(rows, "sensor string, time timestamp_ntz, value double")
+    spec = PanelSpec(series=["sensor"], target="value")
+    hourly = readings.withColumn("step", hour_step("time")).transform(resample_mean, spec)
+    tomorrow = forecast_future(fit_quantile_forecaster(hourly, spec), hourly)
+    expected = [(sensor, hour(offset), cycle(offset)) for sensor in "ab" for offset in range(240, 264)]
+    assert_same_rows(tomorrow.select("sensor", step_time("step"), "q50"), expected, tolerance=1e-4)
+
+
 def test_the_median_skips_missing_values():
     values = np.array([[3, np.nan, 1, 2], [np.nan, 4, 1, np.nan], [np.nan] * 4])
     assert median_of_present(values).tolist() == [2, 2.5, 0]
