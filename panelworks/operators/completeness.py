@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelworks.functions.sql import array_of, finite, literal, quoted
 from panelworks.functions.times import HOURS_PER_DAY, calendar_days
 from panelworks.operators.reshape import period_columns
-from panelworks.operators.series import StepRange
+from panelworks.operators.series import StepRange, distinct_series, keep_series
 from panelworks.panel import PanelSpec
 
 _MASK_BITS = 62
@@ -68,9 +68,17 @@ def series_eligibility(days: DataFrame, spec: PanelSpec, span: StepRange) -> Dat
     return facts.selectExpr("*", f"{lenient} AS eligible", f"{lenient} AND absent_days = 0 AS eligible_strict")
 
 
-def eligible_series(eligibility: DataFrame, spec: PanelSpec, strict: bool = False) -> DataFrame:
-    """The ids that pass in ``series_eligibility``."""
-    return eligibility.where("eligible_strict" if strict else "eligible").select(*spec.series)
+def eligible_series(
+    eligibility: DataFrame, spec: PanelSpec, strict: bool = False, anchor_rows: DataFrame | None = None
+) -> DataFrame:
+    """The ids that pass in ``series_eligibility``.
+
+    With ``anchor_rows``, such as the rows of some other day, a series must appear there instead of on the first day.
+    """
+    if anchor_rows is None:
+        return eligibility.where("eligible_strict" if strict else "eligible").select(*spec.series)
+    complete = eligibility.where("incomplete_days = 0 AND absent_days = 0" if strict else "incomplete_days = 0")
+    return keep_series(complete.select(*spec.series), distinct_series(anchor_rows, spec))
 
 
 def day_coverage(rows: DataFrame, spec: PanelSpec) -> DataFrame:

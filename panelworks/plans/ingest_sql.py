@@ -3,7 +3,7 @@
 from panelworks.plans.shared_sql import POPULATION
 
 INVALID_ROW_QUARANTINE = f"""{POPULATION}
-SELECT ymd, hour_of_day, adm_id, census_id, xpop_total, received_at, reason FROM judged WHERE reason IS NOT NULL
+SELECT ymd, hour_of_day, adm_id, census_id, xpop_total, received_at, reason FROM checked WHERE reason IS NOT NULL
 """
 
 AGE_BAND_ROLLUP = f"""{POPULATION}

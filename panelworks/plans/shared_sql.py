@@ -47,14 +47,14 @@ WITH dated AS (
     SELECT *, CASE WHEN regexp_full_match(ymd, '[0-9]{{8}}') AND ymd >= '0001'
                    THEN try_strptime(ymd, '%Y%m%d')::DATE END AS dt
     FROM pop_rows
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN dt IS NULL THEN 'bad_date'
                    WHEN hour_of_day IS NULL OR hour_of_day NOT BETWEEN 0 AND 23 THEN 'bad_hour'
                    WHEN coalesce(adm_id, '') IN ('', '*') THEN 'no_adm_id'
                    WHEN coalesce(census_id, '') IN ('', '*') THEN 'no_census_id' END AS reason
     FROM dated
 ), valid AS (
-    SELECT *, dt + to_hours(hour_of_day) AS time, {imputed("xpop_total")} AS xpop FROM judged WHERE reason IS NULL
+    SELECT *, dt + to_hours(hour_of_day) AS time, {imputed("xpop_total")} AS xpop FROM checked WHERE reason IS NULL
 ), clean AS (
     SELECT time, adm_id, census_id, received_at, {CLEAN_COUNTS} FROM valid
 ), bounds AS (

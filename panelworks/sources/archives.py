@@ -36,6 +36,9 @@ _UNPACK_ERRORS = (
 def _open_checked(data: bytes) -> zipfile.ZipFile:
     """Open an archive and unpack all of it once, keeping nothing, so that damage shows before any member is used."""
     archive = zipfile.ZipFile(io.BytesIO(data))
+    # In a cut-off download, the last directory to be found may be that of an inner archive.
+    if data.startswith(b"PK") and min((entry.header_offset for entry in archive.infolist()), default=0) > 0:
+        raise zipfile.BadZipFile("the archive's own directory is missing")
     for entry in archive.infolist():
         with archive.open(entry) as stream:
             while stream.read(1 << 20):

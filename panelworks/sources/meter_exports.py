@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelworks.folders import materialize
 from panelworks.functions.sql import evaluated_once, plain_number, quoted
 from panelworks.functions.times import hour_step, parse_time
 from panelworks.operators.joins import lookup_join
@@ -72,17 +73,19 @@ def meter_readings(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
 
 def read_export_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Text files as ``file_name``, ``line_no`` (from 1) and ``line_text``. Large files are split among tasks."""
-    lines = spark.read.text(paths if isinstance(paths, str) else list(paths)).selectExpr(
+    scanned = spark.read.text(paths if isinstance(paths, str) else list(paths)).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS serial",
         "value AS line_text",
     )
+    # Serial numbers depend on how the scan was divided, so both passes below must see the same ones.
+    lines = materialize(scanned, "export-lines")
     splits = lines.groupBy("file_name", "split").agg(F.expr("min(serial) AS first"), F.expr("count(*) AS size"))
     shifts = splits.selectExpr(
         "file_name", "split", "sum(size) OVER (PARTITION BY file_name ORDER BY split) - size - first + 1 AS shift"
     )
-    numbered = lookup_join(lines, shifts, ["file_name", "split"], "left")
+    numbered = lookup_join(lines, shifts, ["file_name", "split"])
     return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")
 
 

@@ -7,9 +7,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from panelworks import PanelSpec, WindowShape
+from panelworks import HOURLY_WINDOWS, PanelSpec, WindowShape
 from panelworks.functions.bands import DELIVERED_COUNTS, ROLLUP
 from panelworks.functions.quantiles import QUANTILES
+from panelworks.functions.times import hour_step
 from panelworks.operators import (
     baseline,
     cleaning,
@@ -81,9 +82,11 @@ def test_selections(panel_of):
 def test_a_wholly_absent_day_only_fails_the_strict_rule(panel_of):
     hours = {"a": range(48), "b": range(47), "c": range(24), "d": range(24, 48)}
     days = completeness.series_days(panel_of(**{name: dict.fromkeys(steps, 1) for name, steps in hours.items()}), SPEC)
-    judged = completeness.series_eligibility(days, SPEC, completeness.covered_steps(days))
-    assert_same_rows(completeness.eligible_series(judged, SPEC), [("a",), ("c",)])
-    assert_same_rows(completeness.eligible_series(judged, SPEC, strict=True), [("a",)])
+    checked = completeness.series_eligibility(days, SPEC, completeness.covered_steps(days))
+    assert_same_rows(completeness.eligible_series(checked, SPEC), [("a",), ("c",)])
+    assert_same_rows(completeness.eligible_series(checked, SPEC, strict=True), [("a",)])
+    second_day = panel_of(a=[1], b=[1], d=[1, 1])
+    assert_same_rows(completeness.eligible_series(checked, SPEC, anchor_rows=second_day), [("a",), ("d",)])
 
 
 def test_series_are_trimmed_to_their_live_steps(panel_of):
@@ -151,6 +154,21 @@ def test_the_naive_forecast_repeats_the_last_history_value(panel_of):
     assert metrics.forecast_mae(forecasts, prediction="prediction").first().mae == 2
 
 
+def test_operators_chain_on_a_table_of_another_kind(spark, small_tables):
+    spec = PanelSpec(("event_type",), "value")
+    errors = (
+        spark.read.parquet(f"{small_tables}/events.parquet")
+        .withColumn("step", hour_step("ts"))
+        .transform(gaps.resample_mean, spec)
+        .transform(gaps.zero_to_null, "value")
+        .transform(gaps.trim_and_fill, spec)
+        .transform(baseline.naive_forecast, spec, HOURLY_WINDOWS)
+        .transform(metrics.forecast_mae_by_series, spec.series, "prediction")
+    )
+    expected = {"click": 20.091875, "error": 6.94, "purchase": 132.4175, "signup": 18.039792, "view": 19.385833}
+    assert {row.event_type: row.mae for row in errors.collect()} == pytest.approx(expected, abs=1e-6)
+
+
 def test_pinball_losses(spark):
     row = spark.createDataFrame([(10.0, 4.0, 6.0, 8.0, 9.0, 11.0, 13.0, 16.0)], ["actual", *QUANTILES])
     losses = [score.loss for score in sorted(metrics.quantile_loss(row).collect())]

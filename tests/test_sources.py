@@ -35,7 +35,9 @@ def test_folders_of_csv_files_are_read_in_both_encodings(spark, tmp_path, reader
 
 
 def test_zip_files_are_read_with_their_inner_archives(spark, tmp_path):
-    (tmp_path / "m.zip").write_bytes(zip_bytes(("in.zip", zip_bytes(("a.csv", csv_bytes(LINES))))))
+    whole = zip_bytes(("in.zip", zip_bytes(("a.csv", csv_bytes(LINES)))))
+    (tmp_path / "m.zip").write_bytes(whole)
+    (tmp_path / "cut.zip").write_bytes(whole[:-40])
     (tmp_path / "error.zip").write_text("<html>")
     assert_same_rows(
         read_zipped_csv(spark, str(tmp_path)), [("m.zip", "a.csv", *row) for row in typed_rows(csv_bytes(LINES))]
