@@ -43,7 +43,7 @@ def rounded(value: str, places: int) -> str:
 
 
 def evaluated_once(value: Column) -> Column:
-    """Keep a costly column from being copied into every later filter on it: no filter moves below a generator."""
+    """Keep Spark from copying a costly expression into each filter or lambda that uses it, by making it a generator."""
     return F.explode(F.array(value))
 
 

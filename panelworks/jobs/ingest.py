@@ -1,12 +1,14 @@
 """Parquet stores of population rows: typed as delivered, clean by day, and compact by month.
 
-From bytes to Parquet is one pass without a shuffle of the rows; the same pass writes the side tables.
+From bytes to Parquet is one pass, which also writes the side tables. Large inputs are not shuffled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from panelworks.folders import materialize
 from panelworks.functions.bands import DELIVERED_COUNTS, ROLLED_COUNTS
 from panelworks.functions.sql import literal
 from panelworks.functions.text import file_folder
+from panelworks.functions.times import last_n_days
 from panelworks.jobs.side_tables import (
     FILES,
     INVALID_ROWS,
@@ -32,6 +35,8 @@ from panelworks.sources.deliveries import current_deliveries, in_folders
 from panelworks.sources.population_csv import CSV_COLUMNS
 from panelworks.sources.store import Store, Table
 
+logger = logging.getLogger(__name__)
+
 _IDS = {"adm_id": "string", "census_id": "string"}
 _WHOLE_ROW = {"source": "string", "date": "date", "hour": "int"} | _IDS | dict.fromkeys(DELIVERED_COUNTS, "bigint")
 
@@ -122,6 +127,31 @@ def absent_days(spark: SparkSession, root: str, days: Sequence[dt.date]) -> list
     return sorted(set(days) - {row.dt for row in present})
 
 
+class MonthEnds(NamedTuple):
+    """The stored rows of the wanted days, and the wanted days that have none."""
+
+    rows: DataFrame
+    absent_days: list[dt.date]
+
+
+def read_month_ends(spark: SparkSession, root: str, days: int = 14) -> MonthEnds:
+    """Read the last ``days`` of each month, between the daily store's first and last day. Absent days are logged."""
+    months = "sequence(trunc(min(dt), 'month'), max(dt), INTERVAL 1 MONTH)"
+    wanted = (
+        read_days(spark, root)
+        .selectExpr("collect_set(dt) AS stored", f"{months} AS months")
+        .selectExpr("stored", "explode(months) AS month")
+        .select("stored", F.explode(last_n_days("month", days)).alias("dt"))
+        .where("dt BETWEEN array_min(stored) AND array_max(stored)")
+        .selectExpr("dt", "array_contains(stored, dt) AS is_stored")
+        .collect()
+    )
+    absent = [day.dt for day in wanted if not day.is_stored]
+    if absent:
+        logger.warning("%s lacks %d of the wanted days: %s", root, len(absent), ", ".join(map(str, absent)))
+    return MonthEnds(read_days(spark, root, [day.dt for day in wanted if day.is_stored]), absent)
+
+
 def write_monthly_parquet(deliveries: DataFrame, root: str, folders: Sequence[str] | None = None) -> None:
     """Compact each month folder into one dataset of whole-number counts, in place of its earlier version."""
     checked = checked_deliveries(current_deliveries(in_folders(deliveries, folders)))

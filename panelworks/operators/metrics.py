@@ -11,6 +11,7 @@ from panelworks.functions.quantiles import MEDIAN, QUANTILES, pinball_loss
 from panelworks.functions.sql import array_of, literal, quoted
 from panelworks.functions.times import HOURS_PER_DAY, hour_step, step_time
 from panelworks.operators.joins import value_as_of
+from panelworks.operators.series import union_all
 
 
 def scored_rows(forecasts: DataFrame, prediction: str = MEDIAN) -> DataFrame:
@@ -76,7 +77,8 @@ def _quantile_rows(forecasts: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def quantile_loss(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``quantile``: values ``scored``, mean pinball ``loss``, and ``coverage`` of the actuals."""
-    return _quantile_rows(forecasts, by).where("actual IS NOT NULL AND value IS NOT NULL").groupBy(*by, "quantile").agg(
+    values = _quantile_rows(forecasts, by).where("actual IS NOT NULL AND value IS NOT NULL")
+    return values.groupBy(*by, "quantile").agg(
         F.expr("count(*) AS scored"), F.expr("avg(loss) AS loss"), F.expr("avg(double(actual <= value)) AS coverage")
     )
 
@@ -106,9 +108,7 @@ def forecast_vs_actual(
         .selectExpr("*", "int(_hour - _origin) AS step")
         .where(f"step BETWEEN {1 - history} AND 0")
     )
-    return ahead.unionByName(behind, allowMissingColumns=True).select(
-        *run, "step", "time", "actual", *QUANTILES, "run_loss"
-    )
+    return union_all(ahead, behind).select(*run, "step", "time", "actual", *QUANTILES, "run_loss")
 
 
 def actual_vs_predicted_by_variable(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 
 from panelworks.folders import Folder, scratch_path
 from panelworks.functions.bands import ROLLED_COUNTS
-from panelworks.functions.times import last_n_days
 from panelworks.jobs.extract import extract_months
 from panelworks.jobs.ingest import (
     backfill_months,
     ingest_daily,
     read_days,
+    read_month_ends,
     read_months,
     type_archives,
     type_deliveries,
@@ -35,8 +34,6 @@ from panelworks.sources.population_csv import CSV_COLUMNS, audit_deliveries, hea
 from panelworks.sources.store import Store, Table
 from panelworks.sources.tables import CATALOG_PAGES, POP_ARCHIVES, POP_FILES, POP_ROWS, STORED_OBJECTS, read_table
 
-logger = logging.getLogger(__name__)
-
 QUARANTINE = Table("quarantine", POP_ROWS.columns | {"reason": "string"})
 
 
@@ -129,16 +126,4 @@ def month_end_days_read(spark: SparkSession, tables: str, work_dir: str | None =
     """Store the rows by day, then read only the last ``days`` of each month. Days that the store lacks are logged."""
     root = work_dir or scratch_path(spark, "by-day")
     write_daily_parquet(clean_counts(valid_rows(read_table(spark, tables, POP_ROWS))), root, POP_ROWS.name)
-    months = "sequence(trunc(min(dt), 'month'), max(dt), INTERVAL 1 MONTH)"
-    calendar = (
-        read_days(spark, root)
-        .selectExpr("collect_set(dt) AS stored", f"{months} AS months")
-        .selectExpr("stored", "explode(months) AS month")
-        .select("stored", F.explode(last_n_days("month", days)).alias("dt"))
-        .where("dt BETWEEN array_min(stored) AND array_max(stored)")
-    )
-    wanted = dict(calendar.selectExpr("dt", "array_contains(stored, dt)").collect())
-    if lacking := [str(day) for day, is_stored in wanted.items() if not is_stored]:
-        logger.warning("%s lacks %d of the wanted days: %s", root, len(lacking), ", ".join(lacking))
-    present = (day for day, is_stored in wanted.items() if is_stored)
-    return read_days(spark, root, present).selectExpr("dt", "time", "adm_id", "census_id", "xpop_total")
+    return read_month_ends(spark, root, days).rows.selectExpr("dt", "time", "adm_id", "census_id", "xpop_total")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.functions.bands import DELIVERED_COUNTS
-from panelworks.functions.sql import array_of, literal, plain_number, quoted, with_expressions
+from panelworks.functions.sql import array_of, evaluated_once, literal, plain_number, quoted, with_expressions
 from panelworks.functions.text import translated_header
 from panelworks.operators.cleaning import TYPE_RULES, cast_by_name, check_rows
 from panelworks.operators.partitions import flat_map, spread
@@ -65,12 +65,13 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
     declared = array_of(map(literal, CSV_COLUMNS))
     is_readable = f"size(names) = {len(CSV_COLUMNS)} AND array_min(places) >= 0"
     lines = "CASE WHEN body IS NULL THEN array(body) WHEN status = 'ok' THEN array_remove(split(body, '\\n'), '') END"
+    # ``places`` holds, for each declared column, its position in this file's header; -1 if it is not there.
     split = (
         blocks.selectExpr("*", f"split({translated_header('header')}, ',') AS names")
         .selectExpr("*", f"transform({declared}, name -> int(array_position(names, name)) - 1) AS places")
         .selectExpr("*", f"coalesce(problem, IF({is_readable}, 'ok', 'bad_header')) AS status")
         .selectExpr(*kept, "status", "places", f"explode({lines}) AS line")
-        .selectExpr("*", """split(replace(line, '"'), ',') AS fields""")
+        .withColumn("fields", evaluated_once(F.expr("""split(replace(line, '"'), ',')""")))
     )
     # The counts are read by one loop, which keeps the generated code small.
     count_places = f"slice(places, {len(_KEYS) + 1}, {len(DELIVERED_COUNTS)})"
@@ -83,9 +84,8 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
 
 def scan_deliveries(deliveries: DataFrame) -> DataFrame:
     """Scan every given delivery. Rows carry ``file_path``, ``delivery_id`` and ``received_at``."""
-    blocks = flat_map(
-        deliveries, text_blocks, ["file_bytes"], ["file_path", "delivery_id", "received_at"], BLOCK_COLUMNS
-    )
+    keep = ["file_path", "delivery_id", "received_at"]
+    blocks = flat_map(deliveries, text_blocks, ["file_bytes"], keep, BLOCK_COLUMNS)
     return parse_blocks(spread(blocks, "delivery_id", "part"))
 
 
