@@ -7,7 +7,8 @@ import pytest
 
 from panelworks.plans import streams
 from panelworks.sources.store import Store
-from panelworks.streaming.monitors import DAY_STATUS
+from panelworks.sources.tables import POP_ROWS, stream_table
+from panelworks.streaming.monitors import DAY_STATUS, start_day_completeness
 from panelworks.streaming.sinks import RunningTable
 from tests.builders import hour, pop_row, write_file
 from tests.compare import assert_same_rows, table_rows
@@ -80,3 +81,20 @@ def test_a_replayed_batch_is_skipped_even_after_a_compaction(spark, tmp_path):
     assert_same_rows(
         streams.stream_day_completeness(spark, str(inputs), work), [("a", hour(0).date(), 25, 24, True, hour(53))]
     )
+
+
+def test_a_stream_with_a_trigger_keeps_its_table_up_to_date(spark, tmp_path):
+    inputs, work = tmp_path / "in", str(tmp_path / "work")
+    write_file(inputs / "pop_rows.parquet" / "1.parquet", "pop_rows", [pop_row("a", 0, 1.0)])
+    write_file(tmp_path / "later.parquet", "pop_rows", [pop_row("a", 1, 1.0)])
+    query = start_day_completeness(stream_table(spark, str(inputs), POP_ROWS), work, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert DAY_STATUS.read(spark, work).first().hour_count == 1
+        (inputs / "pop_rows.parquet" / "2.parquet").hardlink_to(tmp_path / "later.parquet")
+        # The first wait may end with a poll that had listed the folder before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert DAY_STATUS.read(spark, work).first().hour_count == 2
+    finally:
+        query.stop()
