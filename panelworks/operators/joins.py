@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelworks.functions.sql import quoted
 from panelworks.operators.partitions import estimated_bytes
 
 # A key is hot if it holds more than one of this many pieces of an average task, and more than the least piece.
@@ -51,12 +52,18 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], least_piece: int) -> DataFra
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", least_piece: int = LEAST_PIECE_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    split_by: Sequence[str] = (),
+    least_piece: int = LEAST_PIECE_ROWS,
 ) -> DataFrame:
     """Join a large table to one with few rows per key, without moving the large one if that can be avoided.
 
     The lookup is broadcast if it fits. Otherwise both sides are shuffled, and each hot key of ``rows`` is split over
-    as many tasks as it needs. Both inputs may be read more than once, so they should come from files.
+    as many tasks as it needs, by input partition and by the columns ``split_by``. Both inputs may be read more than
+    once, so they should come from files.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
@@ -70,8 +77,9 @@ def lookup_join(
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return side.join(F.broadcast(hot), keys, "left").selectExpr("*", f"{salt} AS _salt").drop("_salts")
 
-    # The input partition is the salt: it also splits exact copies, and a retried task gets the same one.
-    split = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    # Unlike a random number, the input partition splits exact copies in the same way when a task is retried.
+    variety = f"bigint(hash({', '.join(map(quoted, split_by))}))" if split_by else "0"
+    split = salted(rows, f"pmod(spark_partition_id() + {variety}, coalesce(_salts, 1))")
     copies = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return split.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

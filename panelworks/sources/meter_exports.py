@@ -58,7 +58,7 @@ def export_cells(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     timed = _with_time(dealt).withColumn("step", hour_step("time"))
     line = ["file_name", "line_no", "time", "step"]
     cells = (
-        lookup_join(timed, headers, ["file_name"], "left")
+        lookup_join(timed, headers, ["file_name"], "left", split_by=["step"])
         .selectExpr(*line, "meters", f"{_FIELDS} AS fields")
         .selectExpr(*line, "fields", "posexplode_outer(meters) AS (place, consumer_id)")
         .selectExpr(*line, "place + 1 AS column_no", "consumer_id", "get(fields, place) AS field")

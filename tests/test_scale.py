@@ -51,6 +51,13 @@ def test_exact_copies_of_a_hot_key_are_split_over_tasks(spark, settings, many_pa
     assert sum(task_sizes(joined)) == 3200 and max(task_sizes(joined)) < 1000
 
 
+def test_a_hot_key_within_one_input_partition_is_split_by_a_column(spark, settings, many_partitions):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(0, 3200, 1, 1).selectExpr("id", "0L AS key")
+    sizes = task_sizes(lookup_join(rows, spark.range(9).toDF("key"), ["key"], split_by=["id"], least_piece=90))
+    assert sum(sizes) == 3200 and max(sizes) < 1000
+
+
 def test_one_large_file_is_parsed_by_several_tasks(spark, awkward_tables):
     large = read_table(spark, awkward_tables, POP_FILES).where("endswith(file_path, 'big.csv')")
     assert len(task_sizes(scan_deliveries(large).where("line IS NOT NULL"))) > 1
