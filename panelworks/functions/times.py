@@ -59,6 +59,11 @@ def step_of(time: dt.datetime, unit: str = "hour") -> int:
     return (time - EPOCH) // dt.timedelta(hours=1)
 
 
+def day_steps(first: dt.date, last: dt.date) -> tuple[int, int]:
+    """The first hourly step of one day and the last of another."""
+    return step_of(dt.datetime.combine(first, dt.time.min)), step_of(dt.datetime.combine(last, dt.time.max))
+
+
 def elapsed_features(time: Column | str, origin_step: int) -> list[Column]:
     """``hours_from_start``, cut toward zero, and ``days_from_start``, rounded down, since an hourly step."""
     seconds = epoch_seconds(time) - origin_step * 3600

@@ -80,19 +80,30 @@ def check_blocks(totals: DataFrame) -> BlockCheck:
 
 
 class EligibleBlocks(NamedTuple):
-    """The eligible blocks' panel, their ids, and the whole table's last hour."""
+    """The eligible blocks' panel, their ids, the whole table's last hour, and why each other block is left out."""
 
     panel: DataFrame
     ids: DataFrame
     last_step: int
+    left_out: DataFrame
 
 
-def eligible_block_panel(rows: DataFrame) -> EligibleBlocks:
-    """Check the blocks and store the eligible ones' panel for repeated reading."""
-    totals = delivered_totals(rows)
-    eligibility, span = check_blocks(totals)
+def keep_eligible(panel: DataFrame) -> EligibleBlocks:
+    """Store a block panel for repeated reading and check the blocks on the stored copy, so its input is read once."""
+    stored = materialize(panel, "panel")
+    eligibility, span = check_blocks(stored)
     ids = eligible_series(eligibility, BLOCKS)
-    return EligibleBlocks(materialize(keep_series(block_panel(totals), ids), "panel"), ids, span.last)
+    return EligibleBlocks(keep_series(stored, ids), ids, span.last, eligibility.where("NOT eligible"))
+
+
+def eligible_block_panel(rows: DataFrame) -> EligibleBlocks:
+    """The eligible blocks' totals, from delivered rows."""
+    return keep_eligible(block_panel(delivered_totals(rows)))
+
+
+def rows_of_days(rows: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The delivered rows of some days. The dates are compared as text, so the filter reaches the scan."""
+    return rows.where(F.col("ymd").between(*(day.isoformat().replace("-", "") for day in (first, last))))
 
 
 class MeterHours(NamedTuple):
@@ -103,9 +114,16 @@ class MeterHours(NamedTuple):
     last_live: int
     has_lines: bool
 
-    def panel(self, until: int | None = None) -> DataFrame:
-        """Each meter from its first live hour to its last, gaps as 0. Hours after ``until`` play no part at all."""
-        return trim_and_fill(self.hourly if until is None else self.hourly.where(f"step <= {until}"), METERS)
+    def panel(self) -> DataFrame:
+        """Each meter from its first live hour to its last, gaps as 0."""
+        return trim_and_fill(self.hourly, METERS)
+
+
+def live_until(panel: DataFrame, until: int) -> DataFrame:
+    """A stored meter panel as it would be without the hours after ``until``: each meter ends with a live hour."""
+    earlier = panel.where(f"step <= {until}")
+    ends = earlier.where("power_usage != 0").groupBy(*METERS.series).agg(F.expr("max(step) AS last_live"))
+    return earlier.join(ends, METERS.ids).where("step <= last_live").drop("last_live")
 
 
 def meter_hours(lines: DataFrame) -> MeterHours:
@@ -117,9 +135,10 @@ def meter_hours(lines: DataFrame) -> MeterHours:
     return MeterHours(hourly, StepRange(first or 0, last or 0), last_live or 0, has_lines=first is not None)
 
 
-def meter_panel(lines: DataFrame) -> DataFrame:
-    """The same panel as ``meter_hours(lines).panel()`` as a lazy plan, for a single pass."""
-    return trim_and_fill(zero_to_null(resample_mean(meter_readings(lines), METERS), METERS.target), METERS)
+def meter_panel(lines: DataFrame, last_steps: int | None = None) -> DataFrame:
+    """``meter_hours(lines).panel()`` as a lazy plan for a single pass; optionally only each meter's ``last_steps``."""
+    hourly = zero_to_null(resample_mean(meter_readings(lines), METERS), METERS.target)
+    return trim_and_fill(hourly, METERS, last_steps=last_steps)
 
 
 def month_span(years: range) -> StepRange:

@@ -18,8 +18,8 @@ class MissingStepsError(ValueError):
     """A series has a gap although gaps are forbidden."""
 
 
-def _by_step(spec: PanelSpec) -> str:
-    return f"OVER (PARTITION BY {', '.join(map(quoted, spec.series))} ORDER BY {quoted(spec.index)})"
+def _by_step(spec: PanelSpec, direction: str = "ASC") -> str:
+    return f"OVER (PARTITION BY {', '.join(map(quoted, spec.series))} ORDER BY {quoted(spec.index)} {direction})"
 
 
 def step_totals(readings: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -55,11 +55,22 @@ def active_range(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     return ranges.selectExpr("*", "coalesce(last_step - first_step + 1 - live_steps, 0) AS filled_steps")
 
 
-def _stretch(panel: DataFrame, spec: PanelSpec, span: StepRange | None = None) -> DataFrame:
-    """Repeat each row up to its series' next one, and out to the ends of ``span``. The copies are ``is_filled``."""
+def _stretch(
+    panel: DataFrame, spec: PanelSpec, span: StepRange | None = None, last_steps: int | None = None
+) -> DataFrame:
+    """Repeat each row up to its series' next one, and out to the ends of ``span``. The copies are ``is_filled``.
+
+    With ``last_steps``, only that many steps at each series' end are made, and only that many of its rows leave a task.
+    """
     index, over = quoted(spec.index), _by_step(spec)
-    first = f"IF(lag({index}) {over} IS NULL, {span.first}, {index})" if span else index
-    last = f"coalesce(lead({index}) {over} - 1, {span.last if span else index})"
+    if last_steps is None:
+        first = f"IF(lag({index}) {over} IS NULL, {span.first}, {index})" if span else index
+        last = f"coalesce(lead({index}) {over} - 1, {span.last if span else index})"
+    else:
+        over = _by_step(spec, "DESC")
+        panel = panel.selectExpr("*", f"row_number() {over} AS _back").where(f"_back <= {last_steps}").drop("_back")
+        first = f"greatest({index}, first_value({index}) {over} - {last_steps - 1})"
+        last = f"coalesce(lag({index}) {over} - 1, {index})"
     reach = panel.selectExpr("*", f"{index} AS _own", f"{first} AS _from", f"{last} AS _to")
     steps = explode_range(reach, "_from", "_to", spec.index)
     already = " OR is_filled" if "is_filled" in panel.columns else ""
@@ -73,10 +84,13 @@ def complete_grid(panel: DataFrame, spec: PanelSpec, span: StepRange) -> DataFra
     return with_expressions(_stretch(panel, spec, span), blanks, drop=["is_filled"])
 
 
-def trim_and_fill(panel: DataFrame, spec: PanelSpec, fill: float = 0.0) -> DataFrame:
-    """Cut each series to the steps from its first value to its last, and put ``fill`` in the empty steps between."""
+def trim_and_fill(panel: DataFrame, spec: PanelSpec, fill: float = 0.0, last_steps: int | None = None) -> DataFrame:
+    """Cut each series to the steps from its first value to its last, and put ``fill`` in the empty steps between.
+
+    With ``last_steps``, only that many steps at the end of each series are returned, and no others are filled.
+    """
     target = quoted(spec.target)
-    steps = _stretch(panel.where(f"{target} IS NOT NULL").select(*spec.columns), spec)
+    steps = _stretch(panel.where(f"{target} IS NOT NULL").select(*spec.columns), spec, last_steps=last_steps)
     return steps.selectExpr(*map(quoted, spec.keys), f"IF(is_filled, double({fill}), {target}) AS {target}")
 
 
@@ -100,8 +114,13 @@ def require_no_gaps(rows: DataFrame, spec: PanelSpec) -> None:
         raise MissingStepsError(f"Missing steps are not allowed, but there is at least one gap: {gap.asDict()}")
 
 
-def handle_missing_steps(panel: DataFrame, spec: PanelSpec, allow: bool = True) -> DataFrame:
-    """Fill gaps by carrying the previous row forward, marked ``is_filled``. Unless ``allow``, a gap is an error."""
+def handle_missing_steps(
+    panel: DataFrame, spec: PanelSpec, allow: bool = True, last_steps: int | None = None
+) -> DataFrame:
+    """Fill gaps by carrying the previous row forward, marked ``is_filled``. Unless ``allow``, a gap is an error.
+
+    With ``last_steps``, only that many steps at the end of each series are returned, and no others are filled.
+    """
     if not allow:
         require_no_gaps(panel, spec)
-    return _stretch(panel, spec)
+    return _stretch(panel, spec, last_steps=last_steps)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,14 +41,14 @@ def latest_rows(panel: DataFrame, spec: PanelSpec, last_step: int | None = None)
 
 def future_frame(panel: DataFrame, spec: PanelSpec, horizon: int, last_step: int | None = None) -> DataFrame:
     """Rows for the ``horizon`` steps after the table's last. They repeat its values as placeholders."""
-    ahead = latest_rows(panel, spec, last_step).selectExpr("*", f"explode(sequence(1, {horizon})) AS _ahead")
-    return with_expressions(ahead, {spec.index: f"{quoted(spec.index)} + _ahead"}, drop=["_ahead"])
+    latest = latest_rows(panel, spec, last_step)
+    return reanchor_index(with_expressions(latest, {spec.index: f"explode(sequence(1, {horizon}))"}), latest, spec)
 
 
 def reanchor_index(future: DataFrame, history: DataFrame, spec: PanelSpec) -> DataFrame:
     """Shift all steps of ``future`` alike, so that its first directly follows the last of ``history``."""
     shift = time_bounds(history, spec).last + 1 - time_bounds(future, spec).first
-    return with_expressions(future, {spec.index: f"{quoted(spec.index)} + {shift}"})
+    return with_expressions(future, {spec.index: f"{quoted(spec.index)} + {shift}L"})
 
 
 def with_segments(panel: DataFrame, spec: PanelSpec, before: int, after: int, length: int = SEGMENT_STEPS) -> DataFrame:
@@ -59,6 +61,13 @@ def with_segments(panel: DataFrame, spec: PanelSpec, before: int, after: int, le
     return panel.selectExpr("*", f"explode({reach}) AS segment")
 
 
+def _mean_between(first: str, end: str, most: int, run: int) -> str:
+    """SQL for the mean of at most ``most`` of the ``values``, from whole ``runs`` and single values within the range."""
+    runs = (f"IF({first} + {done + run} <= {end}, runs[{first} + {done}], 0)" for done in range(0, most - run + 1, run))
+    rest = (f"IF(({end} - {first}) % {run} >= {back}, values[{end} - {back}], 0)" for back in range(1, run))
+    return f"({' + '.join([*runs, *rest])}) / ({end} - {first})"
+
+
 def training_windows(
     panel: DataFrame, spec: PanelSpec, shape: WindowShape, segment_steps: int = SEGMENT_STEPS
 ) -> DataFrame:
@@ -68,13 +77,13 @@ def training_windows(
     they are long enough. A span's horizon is as long as it can be while ``min_history`` steps remain before it.
 
     Gives ``start_idx``, ``end_idx``, ``first_prediction_idx``, ``encoder_length``, ``decoder_length``, the arrays
-    ``history`` and ``target``, and their means. Arrays are cut only if selected; means come from running totals.
+    ``history`` and ``target``, and their means. Arrays are cut only if selected. A mean adds up nothing from outside
+    its window, so an extreme value spoils only the windows that hold it.
     """
     ids, index, target = list(map(quoted, spec.series)), quoted(spec.index), quoted(spec.target)
-    running = f"sum({target}) OVER (PARTITION BY {', '.join(ids)}, segment ORDER BY {index} ROWS UNBOUNDED PRECEDING)"
-    points = with_segments(panel, spec, shape.longest - 1, 1, segment_steps).selectExpr("*", f"{running} AS _total")
-    segments = points.groupBy(*spec.series, "segment").agg(
-        F.expr(f"sort_array(collect_list(struct({index}, {target} AS value, _total AS total))) AS points"),
+    run = math.isqrt(shape.history)
+    segments = with_segments(panel, spec, shape.longest - 1, 1, segment_steps).groupBy(*spec.series, "segment").agg(
+        F.expr(f"sort_array(collect_list(struct({index}, {target} AS value))).value AS values"),
         F.expr(f"min({index}) AS first"),
         F.expr(f"max({index}) AS last"),
     )
@@ -84,8 +93,8 @@ def training_windows(
         *ids,
         "first",
         "last",
-        "points.value AS values",
-        "array_prepend(points.total, 0) AS totals",
+        "values",
+        f"transform(values, (_, at) -> {' + '.join(f'get(values, at + {ahead})' for ahead in range(run))}) AS runs",
         f"greatest(segment * {segment_steps}, first + {shape.shortest - 1}) AS first_end",
         f"least((segment + 1) * {segment_steps} - 1, last) AS last_end",
     ).where("first_end <= last_end")
@@ -107,8 +116,8 @@ def training_windows(
         "c - b AS decoder_length",
         "slice(values, a + 1, b - a) AS history",
         "slice(values, b + 1, c - b) AS target",
-        "(totals[b] - totals[a]) / (b - a) AS history_mean",
-        "(totals[c] - totals[b]) / (c - b) AS target_mean",
+        f"{_mean_between('a', 'b', shape.history, run)} AS history_mean",
+        f"{_mean_between('b', 'c', shape.horizon, run)} AS target_mean",
     )
 
 

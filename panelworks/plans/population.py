@@ -45,8 +45,8 @@ def _span(totals: DataFrame) -> StepRange:
     return from_midnight(time_bounds(totals, BLOCKS))
 
 
-def _filled_panel(totals: DataFrame) -> DataFrame:
-    return handle_missing_steps(block_panel(totals), BLOCKS)
+def _filled_panel(totals: DataFrame, last_steps: int | None = None) -> DataFrame:
+    return handle_missing_steps(block_panel(totals), BLOCKS, last_steps=last_steps)
 
 
 def population_panel_build(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ def population_training_windows(spark: SparkSession, tables: str) -> DataFrame:
 def population_prediction_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Each block's one validation sample: its own last 24 hours and the week before them."""
     totals = _totals(spark, tables)
-    samples = windows.prediction_windows(_filled_panel(totals), BLOCKS, HOURLY_WINDOWS)
+    samples = windows.prediction_windows(_filled_panel(totals, HOURLY_WINDOWS.longest), BLOCKS, HOURLY_WINDOWS)
     return windows.count_from(samples, _span(totals).first)
 
 
@@ -129,7 +129,7 @@ def block_codes_and_scales(spark: SparkSession, tables: str) -> DataFrame:
 
 def population_baseline_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """The last-value forecast of each block's final 24 hours, with its error per block and overall."""
-    forecasts = naive_forecast(_filled_panel(_totals(spark, tables)), BLOCKS, HOURLY_WINDOWS)
+    forecasts = naive_forecast(_filled_panel(_totals(spark, tables), HOURLY_WINDOWS.longest), BLOCKS, HOURLY_WINDOWS)
     by_block = "avg(abs(actual - prediction)) OVER (PARTITION BY census_id) AS block_mae"
     scored = materialize(forecasts.selectExpr("*", by_block), "baseline")
     overall = forecast_mae(scored, prediction="prediction").select("mae").scalar()

@@ -110,6 +110,23 @@ def test_gaps_are_filled_once_or_refused(panel_of):
         gaps.handle_missing_steps(panel, SPEC, allow=False)
 
 
+def test_only_the_wanted_tail_of_a_series_is_filled(panel_of):
+    # Filling all steps since the first row would never end.
+    panel = panel_of(a={-(10**15): 7, 2: 1, 4: 3}, b=range(9), c=[5])
+    others = [*(("b", step, float(step)) for step in range(4, 9)), ("c", 0, 5.0)]
+    carried = gaps.handle_missing_steps(panel, SPEC, last_steps=5).drop("is_filled")
+    assert_same_rows(carried, [*(("a", *pair) for pair in enumerate([7.0, 7.0, 1.0, 1.0, 3.0])), *others])
+    zeroed = gaps.trim_and_fill(panel, SPEC, last_steps=5)
+    assert_same_rows(zeroed, [*(("a", *pair) for pair in enumerate([0.0, 0.0, 1.0, 0.0, 3.0])), *others])
+
+
+def test_an_extreme_value_changes_only_the_means_that_hold_it(panel_of):
+    samples = windows.training_windows(panel_of(a=[1e18] + [1.2345] * 230), SPEC, HOURLY_WINDOWS).collect()
+    assert [row.target_mean for row in samples] == pytest.approx([1.2345] * len(samples), rel=1e-12)
+    expected = [1.2345 if row.start_idx else 1e18 / row.encoder_length for row in samples]
+    assert [row.history_mean for row in samples] == pytest.approx(expected, rel=1e-12)
+
+
 def test_long_ranges_are_whole(spark):
     last = 2 * LONGEST_SEQUENCE + 1
     ranges = spark.createDataFrame([(-1, last), (5, 4), (None, 1)], "a int, b int")
