@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
@@ -73,6 +75,11 @@ class Folder:
         return f"{self.path}/{name}"
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """A file system and a path in it, for use inside tasks. Arrow reaches local, HDFS, S3, GCS and Azure folders."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 _scratch_roots: dict[tuple[str, str], str] = {}
 
 
@@ -80,7 +87,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         return "file://" + tempfile.gettempdir()
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

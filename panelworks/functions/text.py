@@ -58,3 +58,8 @@ def file_stem(path: Column | str) -> Column:
 def file_folder(path: Column | str) -> Column:
     """Everything before a path's last slash; empty if it has none."""
     return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+
+
+def uri_path(uri: Column | str) -> Column:
+    """A file's address without its percent escapes. Unlike in a form, a plus stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -12,16 +12,15 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelworks.folders import Folder, materialize
+from panelworks.folders import Folder, locate, materialize
 from panelworks.functions.text import DATASET_PREFIX
 from panelworks.operators.partitions import flat_map, spread
 from panelworks.sources.archives import csv_members, find_archives
@@ -35,10 +34,10 @@ _LISTING_TYPE = "array<struct<file_name: string, seq_no: string, status: string,
 
 
 class _MonthFolders:
-    """The executors' side of the job. Arrow reaches local, HDFS, S3, GCS and Azure folders."""
+    """The executors' side of the job."""
 
     def __init__(self, uri: str) -> None:
-        self._files, self._root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+        self._files, self._root = locate(uri)
 
     def _folder(self, feed: str, month: str) -> str:
         return f"{self._root.rstrip('/')}/feed={quote(feed, safe='')}/{DATASET_PREFIX}-{month}"
@@ -57,6 +56,10 @@ class _MonthFolders:
         except FileNotFoundError:
             yield (None,)
 
+    def read(self, feed: str, month: str, name: str) -> bytes:
+        with self._files.open_input_stream(f"{self._folder(feed, month)}/{name}") as stream:
+            return stream.read()
+
     def unpack(self, feed: str, month: str, seq_no: str, data: bytes | None) -> Iterator[tuple]:
         problem, members = csv_members(data)
         if problem:
@@ -90,3 +93,24 @@ def extract_months(pages: DataFrame, archives: DataFrame, root: str, months: Seq
     )
     listings = unpacked.unionByName(known.select(*unpacked.columns))
     return listings.selectExpr(*_MONTH, f"inline(from_json(listing, '{_LISTING_TYPE}'))")
+
+
+def extracted_deliveries(listing: DataFrame, root: str) -> DataFrame:
+    """The files that ``extract_months`` lists under ``root``, as deliveries.
+
+    Tasks open each by its listed name, because Spark's readers hide or refuse some names. They do so only where
+    ``file_bytes`` is used. A finished month never changes, so all files count as received at the start of 1970.
+    """
+    folders = _MonthFolders(Folder(listing.sparkSession, root).uri())
+
+    def contents(arrivals: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in arrivals:
+            for file in zip(*(values.to_pylist() for values in columns)):
+                yield pa.array([folders.read(*file)], pa.binary())
+
+    return listing.where("status = 'extracted'").select(
+        F.xxhash64(*_MONTH, "file_name", "sha256").alias("delivery_id"),
+        F.format_string(f"feed=%s/{DATASET_PREFIX}-%s/%s", *_MONTH, "file_name").alias("file_path"),
+        F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' AS received_at"),
+        F.arrow_udf(contents, "binary")(*_MONTH, "file_name").alias("file_bytes"),
+    )

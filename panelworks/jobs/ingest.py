@@ -1,6 +1,6 @@
 """Parquet stores of population rows: typed as delivered, clean by day, and compact by month.
 
-From bytes to Parquet is one pass, which also writes the side tables. Large inputs are not shuffled.
+From bytes to Parquet is one pass, which also writes the side tables.
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.folders import materialize
+from panelworks.folders import materialize, scratch_path
 from panelworks.functions.bands import DELIVERED_COUNTS, ROLLED_COUNTS
-from panelworks.functions.sql import literal
 from panelworks.functions.text import file_folder
 from panelworks.functions.times import last_n_days
 from panelworks.jobs.side_tables import (
@@ -24,6 +23,8 @@ from panelworks.jobs.side_tables import (
     SIDE_ROUTES,
     checked_archives,
     checked_deliveries,
+    checked_rows,
+    claim_source,
     log_set_aside,
     with_month_source,
 )
@@ -42,7 +43,7 @@ _WHOLE_ROW = {"source": "string", "date": "date", "hour": "int"} | _IDS | dict.f
 
 DAILY_ROWS = Table(
     "rows",
-    {"source": "string", "delivery_id": "bigint", "dt": "date", "time": "timestamp_ntz"}
+    {"source": "string", "delivery_id": "bigint", "received_at": "timestamp_ntz", "dt": "date", "time": "timestamp_ntz"}
     | _IDS
     | dict.fromkeys(ROLLED_COUNTS, "double"),
     partition_by=("dt",),
@@ -84,20 +85,20 @@ def ingest_daily(
     """
     store = Store(deliveries.sparkSession, root)
     with store.load(name) as load:
-        held = store.read(FILES, load.earlier) if load.earlier else None
+        held = store.read(FILES) if load.earlier else None
+        load.carry(FILES)
         checked = checked_deliveries(current_deliveries(in_folders(deliveries, folders), held, reload))
         load.write_split(clean_counts(checked), SIDE_ROUTES | {DAILY_ROWS: "true"})
     log_set_aside(load)
 
 
 def write_daily_parquet(rows: DataFrame, root: str, source: str) -> None:
-    """Put clean rows into the daily store, in place of any that were written under the same ``source`` name."""
-    spark = rows.sparkSession
-    name = f"{literal(source)} AS source"
-    record = spark.sql(f"SELECT {name}, 'ok' AS status, true AS is_file")
-    by_day = rows.selectExpr("*", name, "false AS is_file").hint("rebalance", "dt")
-    with Store(spark, root).load() as load:
-        load.write_split(union_all(by_day, record, FILES.empty(spark)), {FILES: SIDE_ROUTES[FILES], DAILY_ROWS: "true"})
+    """Clean typed rows into the daily store, in place of any under the same ``source``. Invalid ones are set aside."""
+    by_day = clean_counts(checked_rows(rows, source)).hint("rebalance", "dt")
+    with Store(rows.sparkSession, root).load() as load:
+        load.write_split(by_day, {INVALID_ROWS: SIDE_ROUTES[INVALID_ROWS], DAILY_ROWS: "true"})
+        claim_source(load, source, DAILY_ROWS)
+    log_set_aside(load)
 
 
 def compact_days(spark: SparkSession, root: str) -> None:
@@ -184,9 +185,15 @@ def backfill_months(
         waiting = materialize(due.join(loaded, ["inf_seq", "month"], "left_anti"), "waiting")
     downloaded = waiting.join(archives.select(*ARCHIVE_KEY), ARCHIVE_KEY, "left_semi")
     months = sorted(row.month for row in downloaded.select("month").distinct().collect())
+    found = find_archives(waiting, archives)
+    if len(months) > months_per_load:
+        # Any file of archives may hold any month. Laid out by month once, each turn reads only its own archives.
+        by_month = scratch_path(store.spark, "archives")
+        found.write.partitionBy("month").parquet(by_month)
+        found = store.spark.read.schema(found.schema).parquet(by_month)
     for start in range(0, len(months), months_per_load):
-        turn = waiting.where(F.col("month").isin(months[start : start + months_per_load]))
-        rows = zero_fill_truncate(checked_archives(find_archives(turn, archives))).withColumn("date", F.col("dt"))
+        turn = found.where(F.col("month").isin(months[start : start + months_per_load]))
+        rows = zero_fill_truncate(checked_archives(turn)).withColumn("date", F.col("dt"))
         with store.load(months[start]) as load:
             load.write_split(rows, SIDE_ROUTES | {FEED_MONTH_ROWS: "true"})
         log_set_aside(load)

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from panelworks.functions.sql import literal, quoted, small_table
 from panelworks.operators.cleaning import check_rows
 from panelworks.sources.archives import scan_archives
 from panelworks.sources.population_csv import scan_deliveries
@@ -24,6 +25,7 @@ FILES = Table(
         "status": "string",
         "encoding": "string",
     },
+    carried=True,
 )
 INVALID_ROWS = Table("invalid_rows", {"source": "string", "file_path": "string", "line": "string", "reason": "string"})
 
@@ -45,6 +47,21 @@ def checked_archives(archives: DataFrame) -> DataFrame:
     return _checked(scan_archives(archives).selectExpr("*", "member_name AS file_path", *unknown))
 
 
+def checked_rows(rows: DataFrame, source: str) -> DataFrame:
+    """Validate typed rows for a load, as one ``source``. An invalid row's ``line`` is the row in JSON."""
+    line = f"IF(reason IS NULL, NULL, to_json(struct({', '.join(map(quoted, rows.columns))}))) AS line"
+    unknown = ("string(NULL) AS file_path", "bigint(NULL) AS delivery_id")
+    return check_rows(rows).selectExpr("*", line, f"{literal(source)} AS source", *unknown)
+
+
+def claim_source(load: Load, source: str, rows: Table) -> None:
+    """Name a source that is no file in the ledger, so that what this load writes to ``rows`` replaces its earlier rows."""
+    columns = FILES.columns | {name: rows.columns[name] for name in rows.partition_by}
+    record = dict.fromkeys(columns) | {"source": source, "status": "ok"}
+    # The ledger must be laid out as it is when it is written in one pass with those rows.
+    load.write(Table(FILES.name, columns, rows.partition_by), small_table(load.store.spark, [record.values()], columns))
+
+
 def with_month_source(months: DataFrame) -> DataFrame:
     """Make each feed's month a source."""
     return months.selectExpr("*", "concat(inf_seq, '/', month) AS source")

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from panelworks.functions.sql import quoted
 
 SPLIT_BYTES = 64 << 20
+# What Spark reports for an input whose size it does not know.
+UNKNOWN_BYTES = 2**63 - 1
 LONGEST_SEQUENCE = 65_536
 OUTPUT_BATCH_BYTES = 8 << 20
 
@@ -25,16 +27,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 def input_splits(rows: DataFrame) -> int:
     """How many tasks' worth of files lie behind ``rows``."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size())) // SPLIT_BYTES
+    sizes = (int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
+    return sum(size for size in sizes if size < UNKNOWN_BYTES) // SPLIT_BYTES
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows out to all cores, ``by`` SQL expressions, if their files are too small to occupy them.
-
-    Large inputs stay where they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *map(F.expr, by)) if input_splits(rows) < cores else rows
+    """Deal rows out evenly ``by`` SQL expressions, to a task for each core and one more for each split of the input."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism + input_splits(rows), *map(F.expr, by))
 
 
 def partition_for_growth(rows: DataFrame, *by: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from panelworks.folders import Folder, scratch_path
 from panelworks.functions.bands import ROLLED_COUNTS
-from panelworks.jobs.extract import extract_months
+from panelworks.functions.text import uri_path
+from panelworks.jobs.extract import extract_months, extracted_deliveries
 from panelworks.jobs.ingest import (
     backfill_months,
     ingest_daily,
@@ -23,14 +24,13 @@ from panelworks.jobs.ingest import (
 )
 from panelworks.operators.cleaning import (
     check_rows,
-    clean_counts,
     impute_suppressed,
     pair_adjacent_bands,
     rollup_age_bands,
     valid_rows,
 )
-from panelworks.sources.deliveries import read_deliveries, with_source_file
-from panelworks.sources.population_csv import CSV_COLUMNS, audit_deliveries, header_mapping
+from panelworks.sources.deliveries import with_source_file
+from panelworks.sources.population_csv import CSV_COLUMNS, audit_deliveries, header_mapping, scan_csv_folder
 from panelworks.sources.store import Store, Table
 from panelworks.sources.tables import CATALOG_PAGES, POP_ARCHIVES, POP_FILES, POP_ROWS, STORED_OBJECTS, read_table
 
@@ -81,13 +81,29 @@ def archive_to_daily_ingest(
 ) -> DataFrame:
     """Unpack the archives into ``unpacked``, load those folders into the store ``daily``, and sum up its days."""
     folder = work_dir or scratch_path(spark, "archive-days")
-    archive_extract_months(spark, tables, f"{folder}/unpacked", months)
-    if Folder(spark, folder).exists("unpacked"):
-        ingest_daily(read_deliveries(spark, f"{folder}/unpacked"), f"{folder}/daily", reload=False)
+    listing = archive_extract_months(spark, tables, f"{folder}/unpacked", months)
+    ingest_daily(extracted_deliveries(listing, f"{folder}/unpacked"), f"{folder}/daily", reload=False)
     sums = ("count(*) AS row_count", "count(DISTINCT census_id) AS blocks", "sum(xpop_total) AS total_sum")
     return read_days(spark, f"{folder}/daily").groupBy("dt").agg(*map(F.expr, sums))
 
 
+def unpacked_file_audit(
+    spark: SparkSession, tables: str, work_dir: str | None = None, months: Sequence[str] | None = None
+) -> DataFrame:
+    """Unpack the archives, and tell for each file what Spark's own CSV reader finds in it, or why it finds nothing."""
+    root = work_dir or scratch_path(spark, "unpacked")
+    listing = archive_extract_months(spark, tables, root, months).where("status = 'extracted'").drop("status")
+    files, rows = scan_csv_folder(spark, [root] if Folder(spark, root).exists() else [])
+    sums = ("count(*) AS data_rows", "count(reason) AS invalid_rows", "sum(IF(reason IS NULL, xpop_total, 0)) AS total_sum")
+    counts = check_rows(rows, "date", "hour").groupBy("file_uri").agg(*map(F.expr, sums))
+    parts = ("feed=([^/]*)/[^/]*/[^/]*$", "-([0-9]+)/[^/]*$", "([^/]*)$")
+    key = ["inf_seq", "month", "file_name"]
+    names = {name: uri_path(F.regexp_extract("file_uri", part, 1)) for name, part in zip(key, parts)}
+    audited = listing.join(files.join(counts, "file_uri", "left").withColumns(names), key, "left")
+    status = "coalesce(status, 'bad_name') AS status"
+    return audited.selectExpr(*key, status, "encoding", "data_rows", "invalid_rows", "total_sum").fillna(0)
+
+
 def monthly_parquet_compaction(
     spark: SparkSession, tables: str, work_dir: str | None = None, folders: Sequence[str] | None = None
 ) -> DataFrame:
@@ -125,5 +141,5 @@ def age_band_rollup(spark: SparkSession, tables: str) -> DataFrame:
 def month_end_days_read(spark: SparkSession, tables: str, work_dir: str | None = None, days: int = 14) -> DataFrame:
     """Store the rows by day, then read only the last ``days`` of each month. Days that the store lacks are logged."""
     root = work_dir or scratch_path(spark, "by-day")
-    write_daily_parquet(clean_counts(valid_rows(read_table(spark, tables, POP_ROWS))), root, POP_ROWS.name)
+    write_daily_parquet(read_table(spark, tables, POP_ROWS), root, POP_ROWS.name)
     return read_month_ends(spark, root, days).rows.selectExpr("dt", "time", "adm_id", "census_id", "xpop_total")

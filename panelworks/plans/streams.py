@@ -34,16 +34,21 @@ def stream_daily_ingest(
     """Keep the clean daily store up to date as CSV files arrive. A redelivered file replaces its earlier rows."""
     root = work_dir or scratch_path(spark, "daily")
     start_daily_ingest(stream_table(spark, tables, POP_FILES, files_per_batch), root).awaitTermination()
-    return read_days(spark, root).withColumnRenamed("source", "file_path")
+    return read_days(spark, root).withColumnRenamed("source", "file_path").drop("received_at")
 
 
 def stream_star_load(
-    spark: SparkSession, tables: str, work_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    tables: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    accept_late: bool = False,
 ) -> DataFrame:
-    """Load arriving rows into the star schema, registering new blocks as they first appear."""
+    """Load arriving rows into the star schema, registering each new block by its first received row."""
     root = work_dir or scratch_path(spark, "star")
-    rows = stream_table(spark, tables, POP_ROWS, files_per_batch)
-    start_star_load(rows, read_table(spark, tables, POP_INFO), root, ARRAYS).awaitTermination()
+    rows, backlog = stream_table(spark, tables, POP_ROWS, files_per_batch), stream_table(spark, tables, POP_ROWS)
+    seed = read_table(spark, tables, POP_INFO)
+    start_star_load(rows, seed, root, ARRAYS, backlog=backlog, accept_late=accept_late).awaitTermination()
     return StarSchema(spark, root, ARRAYS).block_facts()
 
 

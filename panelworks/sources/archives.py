@@ -91,10 +91,23 @@ def scan_archives(archives: DataFrame) -> DataFrame:
     return parse_blocks(spread(blocks, *keep, "part"))
 
 
+def _files_holding(archives: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The archives in those of the table's files that hold a wanted one, which the key columns alone show."""
+    if len(archives.inputFiles()) < 2:
+        return archives
+    file = archives.metadataColumn("_metadata")["file_path"]
+    holding = archives.select(*ARCHIVE_KEY, file.alias("file")).join(wanted, ARCHIVE_KEY, "left_semi")
+    return archives.where(file.isin([row.file for row in holding.select("file").distinct().collect()]))
+
+
 def find_archives(months: DataFrame, archives: DataFrame) -> DataFrame:
-    """Add to each catalog row the ``zip_bytes`` of its archive, null if there is none. Other archives are skipped."""
+    """Add to each catalog row the ``zip_bytes`` of its archive, null if there is none.
+
+    Bytes are read only from the files of the table ``archives`` that hold one of these.
+    """
     missing = months.join(archives.select(*ARCHIVE_KEY), ARCHIVE_KEY, "left_anti")
-    return lookup_join(archives, months, ARCHIVE_KEY).unionByName(missing, allowMissingColumns=True)
+    found = lookup_join(_files_holding(archives, months), months, ARCHIVE_KEY)
+    return found.unionByName(missing, allowMissingColumns=True)
 
 
 def read_zipped_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

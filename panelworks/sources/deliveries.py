@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,10 @@ _IDENTITY = ["file_path", "delivery_id"]
 
 
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The files anywhere under a folder as deliveries, received when last modified. Paths are relative to ``root``."""
+    """The files anywhere under a folder as deliveries, received when last modified. Paths are relative to ``root``.
+
+    As in all of Spark's readers, names that begin with ``_`` or ``.`` are hidden.
+    """
     depth = Folder(spark, root).uri().rstrip("/").count("/") + 1
     return spark.read.load(root, "binaryFile", recursiveFileLookup=True).selectExpr(
         "xxhash64(path, modificationTime, length) AS delivery_id",
@@ -28,7 +33,11 @@ def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def in_folders(deliveries: DataFrame, folders: Sequence[str] | None) -> DataFrame:
     """The deliveries of some month folders, such as ``local-202401``; of all folders if None."""
-    return deliveries if folders is None else deliveries.where(file_folder("file_path").isin(list(folders)))
+    if folders is None:
+        return deliveries
+    # Unlike the exact test, a prefix reaches the Parquet scan, which then skips the bytes of other months.
+    prefixes = (F.col("file_path").startswith(folder and f"{folder}/") for folder in folders)
+    return deliveries.where(reduce(or_, prefixes, F.lit(False)) & file_folder("file_path").isin(list(folders)))
 
 
 def with_source_file(rows: DataFrame, path: str = "file_path") -> DataFrame:

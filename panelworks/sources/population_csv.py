@@ -7,69 +7,99 @@ expressions. The result is a *scan*: one row per data line, with the 33 typed co
 
 from __future__ import annotations
 
+import codecs
+import io
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelworks.folders import locate, materialize
 from panelworks.functions.bands import DELIVERED_COUNTS
 from panelworks.functions.sql import array_of, evaluated_once, literal, plain_number, quoted, with_expressions
-from panelworks.functions.text import translated_header
+from panelworks.functions.text import translated_header, uri_path
 from panelworks.operators.cleaning import TYPE_RULES, cast_by_name, check_rows
+from panelworks.operators.joins import lookup_join
 from panelworks.operators.partitions import flat_map, spread
+from panelworks.session import temporary_settings
 from panelworks.sources.deliveries import IS_CSV, current_deliveries, read_deliveries, with_source_file
 
 _KEYS = {"date": "string", "hour": "int", "adm_id": "string", "census_id": "string"}
 CSV_COLUMNS = _KEYS | dict.fromkeys(DELIVERED_COUNTS, "double")
 # The encodings that a file may have, in the order in which they are tried, with Python's codec for each.
-ENCODINGS = {"EUC-KR": "euc_kr", "UTF-8": "utf-8-sig"}
+ENCODINGS = {"EUC-KR": "euc_kr", "UTF-8": "utf-8"}
 
 BLOCK_LENGTH = 128 << 10
 BLOCK_COLUMNS = {"part": pa.int64()} | dict.fromkeys(["problem", "encoding", "header", "body"], pa.string())
 
 
-def _as_utf8(data: bytes) -> tuple[str, bytes] | None:
-    """A file's encoding and its text in UTF-8; None if it fits no encoding. Mostly only line 1 needs work."""
-    cut = data.find(b"\n") + 1
-    head, plain = (data[:cut], data[cut:]) if data[cut:].isascii() else (data, b"")
+def _line_blocks(stream: BinaryIO) -> Iterator[bytes]:
+    """A file from its start: its first line, and then whole lines about ``BLOCK_LENGTH`` at a time."""
+    stream.seek(0)
+    yield stream.readline()
+    while block := stream.read(BLOCK_LENGTH):
+        yield block + stream.readline()
+
+
+def _encoding_of(stream: BinaryIO) -> str | None:
+    """The first encoding that fits the whole file. In both, a line feed is never part of another character."""
     for encoding, codec in ENCODINGS.items():
         with suppress(UnicodeDecodeError):
-            return encoding, head.decode(codec).encode() + plain
+            for block in _line_blocks(stream):
+                if not block.isascii():
+                    block.decode(codec)
+            return encoding
     return None
 
 
+def _stream_blocks(stream: BinaryIO, offset: int = 0) -> Iterator[tuple]:
+    encoding = _encoding_of(stream)
+    if encoding is None:
+        yield offset // BLOCK_LENGTH, "undecodable", None, None, None
+        return
+    header = None
+    for number, block in enumerate(_line_blocks(stream)):
+        text = block if block.isascii() else block.decode(ENCODINGS[encoding]).encode()
+        body = (text if number else text.removeprefix(codecs.BOM_UTF8)).replace(b"\r\n", b"\n")
+        if not header:
+            header, _, body = body.lstrip(b"\n").partition(b"\n")
+            if header:
+                yield offset // BLOCK_LENGTH, None, encoding, header, None
+        if body:
+            yield offset // BLOCK_LENGTH, None, encoding, header, body
+        offset += len(block)
+    if not header:
+        yield offset // BLOCK_LENGTH, None, encoding, None, None
+
+
 def text_blocks(data: bytes, offset: int = 0) -> Iterator[tuple]:
-    """A file's own record, then its data lines in blocks, as ``BLOCK_COLUMNS``.
+    """A file's own record, then its data lines in blocks, as ``BLOCK_COLUMNS``. One block is decoded at a time.
 
     ``part`` counts stretches of ``BLOCK_LENGTH`` from ``offset``, so that a large file can be shared among tasks.
     """
-    decoded = _as_utf8(data)
-    if decoded is None:
-        yield offset // BLOCK_LENGTH, "undecodable", None, None, None
-        return
-    encoding, text = decoded
-    header, _, body = text.replace(b"\r\n", b"\n").lstrip(b"\n").partition(b"\n")
-    yield offset // BLOCK_LENGTH, None, encoding, header or None, None
-    start = 0
-    while start < len(body):
-        end = body.find(b"\n", start + BLOCK_LENGTH) + 1 or len(body)
-        yield (offset + start) // BLOCK_LENGTH, None, encoding, header, body[start:end]
-        start = end
+    return _stream_blocks(io.BytesIO(data), offset)
+
+
+def _with_layout(files: DataFrame) -> DataFrame:
+    """From ``header`` and ``problem``, add ``status`` and ``places``: each declared column's position, or -1."""
+    declared = array_of(map(literal, CSV_COLUMNS))
+    is_readable = f"size(names) = {len(CSV_COLUMNS)} AND array_min(places) >= 0"
+    return (
+        files.selectExpr("*", f"split({translated_header('header')}, ',') AS names")
+        .selectExpr("*", f"transform({declared}, name -> int(array_position(names, name)) - 1) AS places")
+        .selectExpr("*", f"coalesce(problem, IF({is_readable}, 'ok', 'bad_header')) AS status")
+    )
 
 
 def parse_blocks(blocks: DataFrame) -> DataFrame:
     """Turn ``text_blocks`` into a scan. Columns other than the blocks' own are carried along."""
     kept = [quoted(name) for name in blocks.columns if name not in BLOCK_COLUMNS] + ["encoding"]
-    declared = array_of(map(literal, CSV_COLUMNS))
-    is_readable = f"size(names) = {len(CSV_COLUMNS)} AND array_min(places) >= 0"
     lines = "CASE WHEN body IS NULL THEN array(body) WHEN status = 'ok' THEN array_remove(split(body, '\\n'), '') END"
-    # ``places`` holds, for each declared column, its position in this file's header; -1 if it is not there.
     split = (
-        blocks.selectExpr("*", f"split({translated_header('header')}, ',') AS names")
-        .selectExpr("*", f"transform({declared}, name -> int(array_position(names, name)) - 1) AS places")
-        .selectExpr("*", f"coalesce(problem, IF({is_readable}, 'ok', 'bad_header')) AS status")
+        _with_layout(blocks)
         .selectExpr(*kept, "status", "places", f"explode({lines}) AS line")
         .withColumn("fields", evaluated_once(F.expr("""split(replace(line, '"'), ',')""")))
     )
@@ -157,14 +187,47 @@ def read_ragged_csv(
     return reader.csv(paths if isinstance(paths, str) else list(paths), header=True, mode="PERMISSIVE")
 
 
-def read_population_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The typed rows of files known to have the standard column order, by Spark's own reader.
+def _open_header(uri: str) -> Iterator[tuple]:
+    system, path = locate(uri)
+    with io.BufferedReader(system.open_input_file(path), BLOCK_LENGTH) as stream:
+        yield next(_stream_blocks(stream))
+
+
+class CsvFolder(NamedTuple):
+    """Each file's ``file_uri``, ``status`` and ``encoding``; and the typed rows of the readable ones, with their uri."""
 
-    Unlike a scan it splits files of any size and needs no Python, but it does not look at headers. Data lines are
-    ASCII, so one single-byte encoding reads EUC-KR and UTF-8 files together.
+    files: DataFrame
+    rows: DataFrame
+
+
+def scan_csv_folder(spark: SparkSession, paths: str | Sequence[str]) -> CsvFolder:
+    """Check the encoding and header of every CSV file under ``paths``, then read them all with Spark's own reader.
+
+    That reader splits files of any size. It takes fields by position and bytes as they are; each file's checked layout
+    then puts them in order and decodes the ids. Spark hides names that begin with ``_`` or ``.``, and cannot open those
+    with a colon, which get the status ``bad_name``.
     """
-    rows = read_ragged_csv(
-        spark, paths, list(CSV_COLUMNS), encoding="ISO-8859-1", pathGlobFilter="*.csv", recursiveFileLookup="true"
-    )
-    named = with_source_file(rows.selectExpr("*", "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_path"))
-    return cast_by_name(named, CSV_COLUMNS).select("source_file", *CSV_COLUMNS)
+    paths = paths if isinstance(paths, str) else list(paths)
+    listing, uri = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}, "_metadata.file_path AS file_uri"
+    has_colon = "contains(_metadata.file_name, ':')"
+    listed = spark.read.load(paths, "binaryFile", **listing).selectExpr(uri, f"{has_colon} AS has_colon")
+    checked = _with_layout(flat_map(listed, _open_header, ["file_uri"], listed.columns, BLOCK_COLUMNS))
+    status = "IF(has_colon, 'bad_name', status) AS status"
+    files = materialize(checked.selectExpr("file_uri", status, "encoding", "places"), "layouts")
+
+    positions = [f"field{place}" for place in range(len(CSV_COLUMNS))]
+    scanned = read_ragged_csv(spark, paths, positions, encoding="ISO-8859-1", quote="", **listing)
+    fields = scanned.where(f"NOT {has_colon}").selectExpr(uri, f"{array_of(positions)} AS fields")
+    texts = {name: f"""replace(fields[places[{place}]], '"')""" for place, name in enumerate(CSV_COLUMNS)}
+    for name in ("date", "adm_id", "census_id"):
+        raw = f"encode({texts[name]}, 'ISO-8859-1')"
+        texts[name] = f"IF(encoding = 'EUC-KR', decode({raw}, 'EUC-KR'), string({raw}))"
+    with temporary_settings(spark, {"spark.sql.legacy.javaCharsets": "true"}):
+        named = with_expressions(lookup_join(fields, files.where("status = 'ok'"), ["file_uri"]), texts)
+    return CsvFolder(files.drop("places"), cast_by_name(named, CSV_COLUMNS).select("file_uri", *CSV_COLUMNS))
+
+
+def read_population_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The rows of ``scan_csv_folder``, each with its ``source_file``."""
+    rows = scan_csv_folder(spark, paths).rows.withColumn("file_path", uri_path("file_uri"))
+    return with_source_file(rows).select("source_file", *CSV_COLUMNS)

@@ -27,15 +27,22 @@ from panelworks.session import COMPILABLE_CODE, temporary_settings
 
 _FINISHED = "_finished"
 _REWRITE = "_rewrite"
+CARRY_AFTER_LOADS = 8
+# With a file open for each table or day, a task need not sort its rows by their destination first.
+_WRITE_SETTINGS = COMPILABLE_CODE | {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table's name, its columns with their SQL types, and the columns it is laid out by."""
+    """A stored table's name, its columns with their SQL types, and the columns it is laid out by.
+
+    A table is ``carried`` if it is small and every load consults it. See ``Load.carry``.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
+    carried: bool = False
 
     @property
     def schema(self) -> str:
@@ -48,7 +55,7 @@ class Table:
 
 
 def _append(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    with temporary_settings(rows.sparkSession, COMPILABLE_CODE):
+    with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
         rows.write.partitionBy(*partition_by).parquet(path, mode="append", compression="snappy")
 
 
@@ -82,7 +89,12 @@ class Load:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it will be once this load has finished."""
-        return self.store.read(table, [*self.earlier, self.number])
+        return self.store.read(table).unionByName(self.store.read(table, [self.number]))
+
+    def carry(self, table: Table) -> None:
+        """Every few loads, copy a carried table's earlier rows into this load, so that readers open no older one."""
+        if len(self.store.since_copy(table)[1]) >= CARRY_AFTER_LOADS:
+            _append(self.store.read(table).hint("rebalance"), f"{self._path}/earlier-{table.name}", [])
 
 
 class Store:
@@ -124,11 +136,24 @@ class Store:
             raise RuntimeError(f"Another writer changed {self.root} during load {number}; run the job again")
         self._folder.create(f"{_FINISHED}/{number}.{quote(name, safe='')}")
 
+    def since_copy(self, table: Table) -> tuple[str | None, list[int]]:
+        """Where the last copy of a carried table lies, if there is one, and the finished loads that it lacks."""
+        loads = list(self.finished())
+        for place in reversed(range(len(loads)) if table.carried else []):
+            if self._folder.exists(copy := f"load={loads[place]}/earlier-{table.name}"):
+                return f"{self.root}/{copy}", loads[place:]
+        return None, loads
+
     def read(self, table: Table, loads: Iterable[int] | None = None) -> DataFrame:
         """All that the finished loads, or the given ones, wrote to a table, with the ``load`` of each row."""
-        written = set(self._folder.subfolders_with(f"table={table.name}"))
-        folders = (f"load={number}" for number in (self.finished() if loads is None else loads))
-        paths = [f"{self.root}/{folder}/table={table.name}" for folder in folders if folder in written]
+        copy, loads = self.since_copy(table) if loads is None else (None, loads)
+        folders = (f"load={number}/table={table.name}" for number in loads)
+        rows = self.read_folders(table, filter(self._folder.exists, folders))
+        return rows if copy is None else rows.unionByName(self.spark.read.schema(rows.schema).parquet(copy))
+
+    def read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        """A table's rows in some of its folders, which are named from the store's root."""
+        paths = [f"{self.root}/{folder}" for folder in folders]
         if not paths:
             return table.empty(self.spark).selectExpr("*", "0 AS load")
         rows = self.spark.read.schema(f"{table.schema}, load int").option("basePath", self.root).parquet(*paths)
@@ -145,7 +170,7 @@ class Store:
         if len(loads) < 2:
             return self.read(table, loads).drop("load")
         is_replaced = F.col("load") < F.max("load").over(Window.partitionBy("source"))
-        claims = self.read(ledger, loads).select("source", "load").distinct().withColumn("is_replaced", is_replaced)
+        claims = self.read(ledger).select("source", "load").distinct().withColumn("is_replaced", is_replaced)
         states = claims.groupBy("load").agg(F.bool_and("is_replaced"), F.bool_or("is_replaced")).collect()
         rows = self.read(table, sorted(set(loads) - {number for number, wholly, _ in states if wholly}))
         if partly := [number for number, wholly, at_all in states if at_all and not wholly]:

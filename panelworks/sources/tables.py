@@ -19,7 +19,7 @@ POP_FILES = Table(
     {"delivery_id": "bigint", "file_path": "string", "received_at": "timestamp_ntz", "file_bytes": "binary"},
 )
 POP_ARCHIVES = Table("pop_archives", {"inf_seq": "string", "seq_no": "string", "zip_bytes": "binary"})
-POP_INFO = Table("pop_info", {"pop_id": "bigint", "adm_id": "string", "census_id": "string"})
+POP_INFO = Table("pop_info", {"pop_id": "bigint", "adm_id": "string", "census_id": "string"}, carried=True)
 CATALOG_PAGES = Table(
     "catalog_pages", {"page_id": "bigint", "url": "string", "fetched_at": "timestamp_ntz", "html": "string"}
 )

@@ -7,20 +7,63 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelworks.jobs.ingest import ingest_daily
 from panelworks.jobs.star import ARRAYS, FactLayout, StarSchema
+from panelworks.operators.cleaning import valid_rows
+from panelworks.operators.dimension import BLOCK, BY_ARRIVAL, PAIR, first_rows
+from panelworks.sources.store import Store, Table
 from panelworks.streaming.sinks import start_loads
 
+# The first received row of every block that a stream has met so far.
+ARRIVALS = Table(
+    "arrivals", {"census_id": "string", "received_at": "timestamp_ntz", "time": "timestamp_ntz", "adm_id": "string"}
+)
+
+
+class LateDistrictError(RuntimeError):
+    """A row came too late to give its block the district that it should have had."""
+
 
 def start_daily_ingest(deliveries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep the daily store up to date. Deliveries may come in any order: a path's last one always wins."""
     return start_loads(deliveries, root, lambda batch, name: ingest_daily(batch, root, reload=False, name=name), every)
 
 
+def _note_arrivals(batch: DataFrame, root: str) -> DataFrame:
+    """Merge a batch into ``ARRIVALS`` and return them. Doing so twice changes nothing."""
+    store = Store(batch.sparkSession, root)
+    met = store.read(ARRIVALS).drop("load").unionByName(valid_rows(batch).select(*ARRIVALS.columns))
+    with store.rewrite() as load:
+        load.write(ARRIVALS, first_rows(met, BY_ARRIVAL))
+    return store.read(ARRIVALS).drop("load")
+
+
 def start_star_load(
-    rows: DataFrame, seed: DataFrame, root: str, layout: FactLayout = ARRAYS, every: str | None = None
+    rows: DataFrame,
+    seed: DataFrame,
+    root: str,
+    layout: FactLayout = ARRAYS,
+    every: str | None = None,
+    backlog: DataFrame | None = None,
+    accept_late: bool = False,
 ) -> StreamingQuery:
-    """Keep a star schema up to date from typed rows. A block is registered by the first batch that holds it."""
+    """Keep a star schema up to date from typed rows. A new block takes the district of its first received row.
+
+    Files need not come in the order in which their rows were received. ``backlog`` is a stream of the same input whose
+    key columns are read to their end before any fact is loaded, so the order and size of batches change no district.
+
+    A row that turns up afterwards, was received before its block's first known row and names another district would
+    change a dimension row, which never happens. It stops the stream with ``LateDistrictError``, or with ``accept_late``
+    becomes a reject.
+    """
+    arrivals_root = f"{root}/arrivals"
+    if backlog is not None:
+        start_loads(backlog, arrivals_root, lambda batch, _: _note_arrivals(batch, arrivals_root)).awaitTermination()
 
     def load_batch(batch: DataFrame, name: str) -> None:
-        StarSchema(batch.sparkSession, root, layout, seed).load_rows(batch, name)
+        star, arrivals = StarSchema(batch.sparkSession, root, layout, seed), _note_arrivals(batch, arrivals_root)
+        if star.store.finished() and not accept_late:
+            registered = star.dimension().join(seed, BLOCK, "left_anti")
+            if late := arrivals.join(registered, BLOCK, "left_semi").join(registered, PAIR, "left_anti").first():
+                raise LateDistrictError(f"A block is registered under another district than its first row: {late}")
+        star.append_batch(batch, name, arrivals)
 
     return start_loads(rows, root, load_batch, every)

@@ -46,7 +46,6 @@ DAY_STATUS = RunningTable(
         },
         partition_by=("dt",),
     ),
-    keys=("census_id", "dt"),
     summarize=_summarize_days,
     reopen=lambda days: days.select("census_id", "dt", "row_count", "first_received"),
 )
@@ -87,7 +86,6 @@ METER_HOURS = RunningTable(
         },
         partition_by=("dt",),
     ),
-    keys=("consumer_id", "date"),
     summarize=_summarize_meter_hours,
     reopen=lambda hours: hours.drop("power_usage"),
 )
@@ -135,7 +133,6 @@ RUN_SCORES = RunningTable(
         },
         partition_by=("dt",),
     ),
-    keys=tuple(RUN),
     summarize=_summarize_runs,
     reopen=lambda runs: runs.selectExpr(*RUN, "dt", "inline(horizons)"),
 )
@@ -144,13 +141,18 @@ RUN_SCORES = RunningTable(
 def start_forecast_scoring(rows: DataFrame, issued: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep ``RUN_SCORES`` up to date. A run remembers the actual of each horizon, so a correction takes its place.
 
-    The batch is the lookup side of the join, so a small one never makes the issued forecasts move.
+    A batch scans only the forecasts whose origins can reach its hours, by the horizons issued when the stream starts.
+    It is the lookup side of the join, so a small one never makes the forecasts move.
     """
     forecasts = with_target_hour(issued).where("q50 IS NOT NULL").selectExpr("*", "date(origin_time) AS dt")
+    shortest, longest = issued.selectExpr("coalesce(min(horizon), 0)", "coalesce(max(horizon), 0)").first()
 
     def observe(batch: DataFrame) -> DataFrame:
+        reach = (f"timestampadd(HOUR, {-longest}, min(time))", f"timestampadd(HOUR, {-shortest}, max(time))")
+        first, last = (F.lit(text).cast("timestamp_ntz") for text in batch.selectExpr(*map("string({})".format, reach)).first())
         actuals = batch.groupBy(*BLOCK_HOUR).agg(F.expr("max(struct(received_at, xpop_total AS actual)) AS latest"))
-        return _latest_by_horizon(lookup_join(forecasts, actuals, BLOCK_HOUR))
+        within_reach = forecasts.where(F.col("origin_time").between(first, last))
+        return _latest_by_horizon(lookup_join(within_reach, actuals, BLOCK_HOUR))
 
     return RUN_SCORES.start(
         delivered_totals(rows).selectExpr(*BLOCK_HOUR, "received_at", "xpop_total"), observe, root, every

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelworks.functions.sql import quoted
-from panelworks.sources.store import Store, Table
+from panelworks.folders import Folder
+from panelworks.sources.store import Load, Store, Table
+
+_DAYS_FILE = "_days.json"
 
 
 def start_loads(
@@ -36,47 +38,54 @@ class RunningTable:
     """A stored table with a row per key that batches keep up to date. It is laid out by its ``dt`` column.
 
     ``summarize`` turns observations into the table's rows, and ``reopen`` turns such rows back into observations, so
-    that they can be summarized again together with new ones. A batch writes new versions of the rows it changes.
+    that they can be summarized again together with new ones. A batch rewrites the days that it touches, and notes which
+    load holds each day. So it opens one folder per touched day, however many batches came before it.
     """
 
     table: Table
-    keys: tuple[str, ...]
     summarize: Callable[[DataFrame], DataFrame]
     reopen: Callable[[DataFrame], DataFrame]
 
-    def _last_versions(self, versions: DataFrame) -> DataFrame:
-        keys = list(dict.fromkeys([*self.keys, "dt"]))
-        values = ", ".join(quoted(name) for name in self.table.columns if name not in keys)
-        return versions.groupBy(*keys).agg(F.expr(f"max_by(struct({values}), load) AS row")).select(*keys, "row.*")
+    def _days(self, store: Store) -> dict[str, int]:
+        """The load that holds each day, by the name of the day's folder."""
+        loads = store.finished()
+        return json.loads(Folder(store.spark, store.root).read_text(f"load={max(loads)}/{_DAYS_FILE}")) if loads else {}
+
+    def _read_days(self, store: Store, days: Mapping[str, int]) -> DataFrame:
+        folders = (f"load={number}/table={self.table.name}/{day}" for day, number in days.items())
+        return store.read_folders(self.table, folders).drop("load")
+
+    def _write_days(self, load: Load, rows: DataFrame, others: Mapping[str, int]) -> None:
+        load.write(self.table, rows.hint("rebalance", "dt"))
+        folder = Folder(rows.sparkSession, f"{load.store.root}/load={load.number}")
+        written = {name: load.number for name in folder.names(f"table={self.table.name}") if name.startswith("dt=")}
+        folder.create(_DAYS_FILE, json.dumps(others | written))
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The table as it stands. A filter on ``dt`` reads only those days."""
         store = Store(spark, root)
-        loads = store.finished()
-        versions = store.read(self.table, loads)
-        return (self._last_versions(versions) if len(loads) > 1 else versions).selectExpr(*self.table.columns)
+        return self._read_days(store, self._days(store))
 
     def update(self, observations: DataFrame, root: str, name: str) -> None:
         """Merge a batch of observations into the table, as one load."""
         store = Store(observations.sparkSession, root)
         with store.load(name) as load:
-            if not load.earlier:
-                load.write(self.table, self.summarize(observations).hint("rebalance", "dt"))
+            days = self._days(store)
+            if not days:
+                self._write_days(load, self.summarize(observations), days)
                 return
             observations.persist()
             try:
-                days = [row.dt for row in observations.select("dt").distinct().collect()]
-                same_days = store.read(self.table, load.earlier).where(F.col("dt").isin(days))
-                stored = self._last_versions(same_days.join(observations, list(self.keys), "left_semi"))
-                merged = self.summarize(observations.unionByName(self.reopen(stored)))
-                load.write(self.table, merged.hint("rebalance", "dt"))
+                touched = [name for (name,) in observations.selectExpr("'dt=' || dt").distinct().collect()]
+                stored = self._read_days(store, {day: days[day] for day in touched if day in days})
+                self._write_days(load, self.summarize(observations.unionByName(self.reopen(stored))), days)
             finally:
                 observations.unpersist()
 
     def compact(self, spark: SparkSession, root: str) -> None:
-        """Rewrite the table without its old versions, between two runs of the stream."""
+        """Gather all days in one load between two runs of the stream, which makes the earlier loads obsolete."""
         with Store(spark, root).rewrite() as load:
-            load.write(self.table, self.read(spark, root).hint("rebalance", "dt"))
+            self._write_days(load, self.read(spark, root), {})
 
     def start(
         self, stream: DataFrame, observe: Callable[[DataFrame], DataFrame], root: str, every: str | None = None

@@ -12,7 +12,7 @@ from panelworks.sources import jdbc
 from panelworks.sources.store import Store, Table
 from panelworks.sources.tables import CATALOG_PAGES, POP_ARCHIVES, POP_FILES, POP_INFO, STORED_OBJECTS, read_table
 from tests import brute_force as brute
-from tests.builders import csv_bytes, csv_line, hour
+from tests.builders import csv_bytes, csv_line, hour, listing_page, pop_row, write_tables, zip_bytes
 from tests.compare import assert_same_rows
 from tests.stops import stop_before_finishing
 
@@ -120,6 +120,29 @@ def test_a_star_load_accounts_for_every_row_and_follows_redeliveries(spark, awkw
     assert_same_rows(star.dimension(), blocks)
 
 
+def test_a_bulk_load_of_a_grown_table_has_one_fact_per_row(spark, tmp_path):
+    def load(count):
+        rows = [pop_row(f"b{number % 3}", number, 1.0) for number in range(count)] + [pop_row("*", 0, 1.0)]
+        return warehouse.star_bulk_load(spark, write_tables(tmp_path / str(count), pop_rows=rows), work).collect()
+
+    work = str(tmp_path / "star")
+    first, second = load(10), load(11)
+    assert (len(first), len(second)) == (10, 11) and all(fact in second for fact in first)
+    assert StarSchema(spark, work).invalid_rows().count() == 1
+
+
+def test_archive_members_are_loaded_whatever_their_names(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "b 10:00.csv", "100%+é.csv"]
+    archive = zip_bytes(*((name, csv_bytes([csv_line(block=name[:2])])) for name in names))
+    pages = [(1, "u", hour(0), listing_page("a/b", ("202401", "5")))]
+    tables = write_tables(tmp_path / "in", catalog_pages=pages, pop_archives=[("a/b", "5", archive)])
+    for _ in range(2):
+        days = ingest_queries.archive_to_daily_ingest(spark, tables, str(tmp_path / "work"))
+        assert_same_rows(days.select("row_count", "blocks"), [(5, 5)])
+    audit = ingest_queries.unpacked_file_audit(spark, tables).select("file_name", "status", "data_rows")
+    assert_same_rows(audit, [(name, "bad_name", 0) if name in names[1:4] else (name, "ok", 1) for name in names])
+
+
 def test_of_two_overlapping_writers_the_slower_one_fails(spark, tmp_path):
     store, table = Store(spark, str(tmp_path)), Table("numbers", {"id": "bigint"})
     with pytest.raises(RuntimeError, match="Another writer"), store.load() as slow:

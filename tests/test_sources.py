@@ -22,15 +22,17 @@ TABLE = f'<table class="dataset01">{ROW}</table>'
 @pytest.mark.parametrize("reader", [read_population_csv, read_mixed_encoding_csv])
 def test_folders_of_csv_files_are_read_in_both_encodings(spark, tmp_path, reader):
     files = {"a": csv_bytes(LINES), "b 1+1": csv_bytes(LINES, "utf-8-sig", end="\r\n", quote='"'), "c": csv_bytes([])}
-    if reader is read_mixed_encoding_csv:
-        files["turned"] = csv_bytes([csv_line()[::-1]], header=HEADER[::-1])
+    files["turned"] = csv_bytes([csv_line()[::-1]], header=HEADER[::-1])
+    files["swapped"] = csv_bytes([csv_line(district="007", block="d1")], header=[*HEADER[:2], *HEADER[3:1:-1], *HEADER[4:]])
+    files |= {encoding: csv_bytes([csv_line(block="한")], encoding) for encoding in ("euc_kr", "utf-8")}
+    files |= {"short header": csv_bytes(LINES, header=HEADER[:-1]), "undecodable": csv_bytes(LINES) + b"\xff"}
     folder = tmp_path / "local-202401"
     folder.mkdir()
     (folder / "notes.txt").write_bytes(files["a"])
     for name, data in files.items():
         (folder / f"{name}.csv").write_bytes(data)
     assert_same_rows(
-        reader(spark, str(tmp_path)), [(name, *row) for name, data in files.items() for row in typed_rows(data)]
+        reader(spark, str(tmp_path)), [(name, *row) for name, data in files.items() for row in typed_rows(data) or []]
     )
 
 
@@ -110,9 +112,10 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, monk
     assert files and all(str(tmp_path) in name for name in files)
 
 
-def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch, master):
     monkeypatch.setattr(spark.conf, "get", {}.get)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "master", master)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         materialize(spark.range(3), "numbers")

@@ -4,13 +4,16 @@ import os
 import random
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from panelworks.plans import streams
+from panelworks.sources import store
 from panelworks.sources.store import Store
 from panelworks.sources.tables import POP_ROWS, stream_table
+from panelworks.streaming.loads import LateDistrictError
 from panelworks.streaming.monitors import DAY_STATUS, start_day_completeness
 from panelworks.streaming.sinks import RunningTable
-from tests.builders import hour, pop_row, write_file
+from tests.builders import csv_bytes, csv_line, hour, pop_row, write_file
 from tests.compare import assert_same_rows, table_rows
 from tests.stops import stop_before_finishing
 
@@ -33,12 +36,20 @@ def by_arrival(rows):
     ]
 
 
+def write_batches(inputs, table, batches, start=0):
+    for number, rows in enumerate(batches, start):
+        path = inputs / f"{table}.parquet" / f"{number}.parquet"
+        write_file(path, table, rows)
+        os.utime(path, (number + 1, number + 1))
+
+
 @pytest.mark.parametrize(
     ("query", "table", "batches"),
     [
         (streams.stream_daily_ingest, "pop_files", newest_first),
         (streams.stream_daily_ingest, "pop_files", lambda rows: newest_first(rows)[::-1]),
         (streams.stream_star_load, "pop_rows", by_arrival),
+        (streams.stream_star_load, "pop_rows", lambda rows: by_arrival(rows)[::-1]),
         (streams.stream_day_completeness, "pop_rows", shuffled),
         (streams.stream_meter_hourly, "meter_lines", shuffled),
         (streams.stream_forecast_scoring, "pop_rows", shuffled),
@@ -46,10 +57,7 @@ def by_arrival(rows):
 )
 def test_batches_and_a_restart_change_nothing(spark, awkward_tables, tmp_path, query, table, batches):
     inputs, work = tmp_path / "in", str(tmp_path / "work")
-    for number, rows in enumerate(batches(table_rows(awkward_tables, table))):
-        path = inputs / f"{table}.parquet" / f"{number}.parquet"
-        write_file(path, table, rows)
-        os.utime(path, (number + 1, number + 1))
+    write_batches(inputs, table, batches(table_rows(awkward_tables, table)))
     for known in ("pop_info", "issued_forecasts"):
         write_file(inputs / f"{known}.parquet", known, table_rows(awkward_tables, known))
 
@@ -60,6 +68,55 @@ def test_batches_and_a_restart_change_nothing(spark, awkward_tables, tmp_path, q
     assert_same_rows(result.drop("pop_info_id"), query(spark, awkward_tables).drop("pop_info_id"))
 
 
+def test_the_first_received_row_registers_a_block_and_a_later_rival_is_refused(spark, tmp_path):
+    def facts(**options):
+        return streams.stream_star_load(spark, str(inputs), work, files_per_batch=1, **options).select("adm_id")
+
+    inputs, work = tmp_path / "in", str(tmp_path / "work")
+    write_file(inputs / "pop_info.parquet", "pop_info", [])
+    write_batches(inputs, "pop_rows", [[pop_row("a", offset, 1.0, "B") for offset in (6, 7, 8)], [pop_row("a", 5, 1.0, "A")]])
+    assert_same_rows(facts(), [("A",)])
+    write_batches(inputs, "pop_rows", [[pop_row("a", 4, 1.0, "C")]], start=2)
+    with pytest.raises(Exception, match=LateDistrictError.__name__):
+        facts()
+    assert_same_rows(facts(accept_late=True), [("A",)])
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "batches"),
+    [
+        (
+            streams.stream_day_completeness,
+            "pop_rows",
+            [[pop_row("a", 8 * batch + offset, 1.0) for offset in range(-4, 8)] for batch in range(21)],
+        ),
+        (
+            streams.stream_daily_ingest,
+            "pop_files",
+            [[(batch, f"m/{batch % 5}.csv", hour(batch % 7), csv_bytes([csv_line()]))] for batch in range(8)],
+        ),
+        (streams.stream_star_load, "pop_rows", [[pop_row(f"b{batch}", batch, 1.0)] for batch in range(8)]),
+    ],
+    ids=["running table", "ledger", "dimension"],
+)
+def test_the_files_that_a_batch_opens_stop_growing(spark, tmp_path, monkeypatch, query, table, batches):
+    inputs, work, opened, read = tmp_path / "in", tmp_path / "work", {}, DataFrameReader.parquet
+
+    def watch(reader, *paths):
+        rows = read(reader, *paths)
+        opened.setdefault(len(list(work.glob("_finished/[0-9]*"))), set()).update(rows.inputFiles())
+        return rows
+
+    write_file(inputs / "pop_info.parquet", "pop_info", [])
+    write_batches(inputs, table, batches)
+    expected = query(spark, str(inputs)).drop("pop_info_id").collect()
+    monkeypatch.setattr(store, "CARRY_AFTER_LOADS", 2)
+    monkeypatch.setattr(DataFrameReader, "parquet", watch)
+    assert_same_rows(query(spark, str(inputs), str(work), files_per_batch=1).drop("pop_info_id"), expected)
+    counts = [len(opened.get(batch, ())) for batch in range(len(batches))]
+    assert 0 < max(counts[5:]) <= max(counts[:5])
+
+
 def test_a_replayed_batch_is_skipped_even_after_a_compaction(spark, tmp_path):
     inputs, work = tmp_path / "in", str(tmp_path / "work")
     write_file(
