@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import json
 import logging
@@ -46,7 +47,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def score_population_model(spark: SparkSession, tables: str, model: str) -> DataFrame:
     """Score a population model that an earlier run saved on the last 24 hours of the tables, without training."""
-    panel, _, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
+    panel, _, last, _ = eligible_block_panel(read_table(spark, tables, POP_ROWS))
     return score_saved_model(model, panel, last - HOURLY_WINDOWS.horizon)
 
 
@@ -60,6 +61,7 @@ _OPTION_KINDS = {
     "int": {"type": int},
     "float": {"type": float},
     "bool": {"action": "store_true"},
+    "dt.date": {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Sequence[str]": {"nargs": "+"},
     "Database": {"type": _database, "metavar": "JSON_FILE", "help": "a file with the JDBC url and properties"},
 }

@@ -19,7 +19,7 @@ from panelworks.forecasting.prediction import history_segments
 from panelworks.forecasting.training import MEDIAN_PLACE
 from panelworks.functions.sql import array_of, literal
 
-_Withhold = Callable[[Windows, Encoded], Iterator[Encoded]]
+_Withhold = Callable[[Windows, Encoded], Iterator[tuple[Windows, Encoded]]]
 
 
 def _forecast_shifts(model: QuantileForecaster, panel: DataFrame, origin: int, withhold: _Withhold) -> DataFrame:
@@ -31,14 +31,12 @@ def _forecast_shifts(model: QuantileForecaster, panel: DataFrame, origin: int, w
             for windows in encoder.windows(batch):
                 encoded = encoder.encode(windows)
                 full = encoder.forecast(windows, encoded, weights)
-                shifts = [
-                    np.abs(encoder.forecast(windows, less, weights) - full).sum() for less in withhold(windows, encoded)
-                ]
+                shifts = [np.abs(encoder.forecast(*less, weights) - full).sum() for less in withhold(windows, encoded)]
                 yield pa.record_batch(
                     {"place": range(len(shifts)), "samples": [len(full)] * len(shifts), "shift": shifts}
                 )
 
-    segments = history_segments(model, panel, origin).where(f"history_steps >= {model.shape.min_history}")
+    segments = history_segments(model, panel, [origin]).where(f"history_steps >= {model.shape.min_history}")
     shifts = segments.mapInArrow(run, "place bigint, samples bigint, shift double").groupBy("place")
     totals = shifts.agg(F.expr("sum(samples) AS samples"), F.expr("sum(shift) AS importance"))
     # There is one row per variant by now, however many series there are.
@@ -54,18 +52,34 @@ def _forecast_shifts(model: QuantileForecaster, panel: DataFrame, origin: int, w
     )
 
 
+def _as_unseen(windows: Windows, typical: tuple[float, float] | None) -> Windows:
+    """The windows standardized by the ``typical`` center and scale, or else by their own histories."""
+    history, profile = (part * windows.scale + windows.center for part in (windows.history, windows.profile))
+    own = np.nanmean(history, 1, keepdims=True), np.nanstd(history, 1, ddof=1, keepdims=True)
+    center, scale = own if typical is None else (np.full_like(windows.scale, value) for value in typical)
+    scale = np.where(scale > 0, scale, 1)
+    history, profile = (((part - center) / scale).astype(np.float32) for part in (history, profile))
+    return windows._replace(center=center, scale=scale, history=history, profile=profile)
+
+
 def feature_importance(model: QuantileForecaster, panel: DataFrame, origin: int) -> DataFrame:
     """The importance of each ``input``: the target's past, the series, elapsed time and each calendar value.
 
-    A withheld input takes its mean over the training windows. Without its past, a series is at its own mean.
+    A withheld input takes its mean over the training windows. Without its past, a series is at its own mean. Without
+    its id, it is forecast as an unseen series would be.
     """
-    spec, means, columns = model.spec, model.input_means.astype(np.float32), model.encoder.input_names()
+    spec, encoder, means = model.spec, model.encoder, model.input_means.astype(np.float32)
+    columns, typical = encoder.input_names(), model.typical_scale
     groups = [name for name in dict.fromkeys(columns.tolist()) if name != "intercept"]
 
-    def withhold(windows: Windows, encoded: Encoded) -> Iterator[Encoded]:
+    def withhold(windows: Windows, encoded: Encoded) -> Iterator[tuple[Windows, Encoded]]:
         for group in groups:
-            base = np.zeros_like(encoded.base) if group == "history" else encoded.base
-            yield Encoded(np.where(columns == group, means, encoded.inputs), base, encoded.spread)
+            if group == "series":
+                unseen = _as_unseen(windows, typical if encoder.settings.median_for_unseen else None)
+                yield unseen, encoder.encode(unseen)
+            else:
+                base = np.zeros_like(encoded.base) if group == "history" else encoded.base
+                yield windows, Encoded(np.where(columns == group, means, encoded.inputs), base, encoded.spread)
 
     labels = {"history": spec.target, "series": "+".join(spec.series), "elapsed": f"{spec.unit}s_from_start"}
     kinds = {"history": "past", "series": "static"}
@@ -80,12 +94,12 @@ def history_importance(model: QuantileForecaster, panel: DataFrame, origin: int)
     """The importance of each history step, withheld by making it a gap. ``relative_time_idx`` is -1 at the origin."""
     encoder, length, season = model.encoder, model.shape.history, model.encoder.settings.season
 
-    def withhold(windows: Windows, encoded: Encoded) -> Iterator[Encoded]:
+    def withhold(windows: Windows, encoded: Encoded) -> Iterator[tuple[Windows, Encoded]]:
         for place in range(length):
             history, profile, phase = windows.history.copy(), windows.profile.copy(), place % season
             history[:, place] = np.nan
             profile[:, phase] = median_of_present(history[:, phase::season])
-            yield encoder.encode(windows._replace(history=history, profile=profile))
+            yield windows, encoder.encode(windows._replace(history=history, profile=profile))
 
     shifts = _forecast_shifts(model, panel, origin, withhold)
     return shifts.selectExpr(f"place - {length} AS relative_time_idx", "* EXCEPT (place)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,11 +15,13 @@ from panelworks.forecasting.settings import ForecastSettings
 WINDOWS_PER_BLOCK = 1_024
 SEGMENTS_PER_SLICE = 256
 
-# Per step unit: the calendar inputs that repeat, each with its period in steps and its number of harmonics.
+# Per step unit: the calendar inputs, each with the mean length of its cycle in steps and its number of harmonics.
 CALENDAR_CYCLES = {
     "hour": {"hour": (24, 2), "day_of_week": (168, 3), "day": (730.485, 1), "month": (8765.82, 1)},
     "month": {"month": (12, 2)},
 }
+# The hourly step of 5 January 1970.
+_FIRST_MONDAY = 96
 
 # Spreads are in standard deviations of the series. Even a perfectly regular window gets this much.
 _LEAST_SPREAD = 0.01
@@ -61,6 +63,10 @@ def is_present(values: np.ndarray) -> np.ndarray:
     return ~np.isnan(values)
 
 
+def _softplus(values: np.ndarray) -> np.ndarray:
+    return np.maximum(values, 0) + np.log1p(np.exp(-np.minimum(np.abs(values), 50)))
+
+
 def median_of_present(values: np.ndarray) -> np.ndarray:
     """The median along the last axis without NaN; where nothing is present 0, which is the series' mean."""
     ordered = np.sort(values)
@@ -69,21 +75,40 @@ def median_of_present(values: np.ndarray) -> np.ndarray:
     return np.where(count > 0, (low + high) / 2, 0)[..., 0]
 
 
-def _departures(history: np.ndarray, profile: np.ndarray, zero: np.ndarray) -> tuple[np.ndarray, ...]:
-    """How each history departs from its profile. ``zero`` is where the target's zero lies after standardizing.
+def calendar_turns(steps: np.ndarray, unit: str) -> dict[str, np.ndarray]:
+    """How far, from 0 to 1, each step is through its day, week, month and year of the real calendar."""
+    if unit == "month":
+        return {"month": steps % 12 / 12}
+    months = steps.astype("datetime64[h]").astype("datetime64[M]")
+    first, end = (month.astype("datetime64[h]").astype(np.int64) for month in (months, months + 1))
+    day = (steps - first) / (end - first)
+    month = (months.astype(np.int64) % 12 + day) / 12
+    return {"hour": steps % 24 / 24, "day_of_week": (steps - _FIRST_MONDAY) % 168 / 168, "day": day, "month": month}
+
+
+def _departures(windows: Windows, magnitude: Callable[[np.ndarray], np.ndarray], softplus: bool) -> tuple[np.ndarray, ...]:
+    """How each history departs from its profile. ``magnitude`` tells how far from zero a standardized value was.
 
     Returns the departures, their mean absolute size (the spread), and the factor by which each phase of the cycle is
     expected to be noisier than the rest. The departures are already divided by that factor.
     """
-    count, season = profile.shape
-    level = np.abs(profile - zero) + 1e-6
-    noise = 1 - _PROPORTIONAL_NOISE + _PROPORTIONAL_NOISE * level / level.mean(1, keepdims=True)
-    cycles = history.reshape(count, -1, season)
-    present = is_present(cycles)
-    trust = np.minimum(np.abs(cycles - zero[:, None]) / (_DROPOUT_SHARE * level[:, None]), 1) ** 2
-    departures = np.where(present, (cycles - profile[:, None]) * trust / noise[:, None], 0).reshape(count, -1)
+    count, season = windows.profile.shape
+    level = magnitude(windows.profile) + 1e-6
+    # Undoing softplus stretches small values, and their noise with them.
+    swing = level / -np.expm1(-level * windows.scale).astype(np.float32) if softplus else level
+    noise = 1 - _PROPORTIONAL_NOISE + _PROPORTIONAL_NOISE * swing / swing.mean(1, keepdims=True)
+    cycles = windows.history.reshape(count, -1, season)
+    absent = np.isnan(cycles)
+    trust = magnitude(windows.history).reshape(cycles.shape)
+    trust /= _DROPOUT_SHARE * level[:, None]
+    departures = cycles - windows.profile[:, None]
+    departures *= np.square(np.minimum(trust, 1, out=trust), out=trust)
+    departures /= noise[:, None]
+    departures[absent] = 0
+    departures = departures.reshape(count, -1)
     # Fitting the profile uses up one value of each phase.
-    freedom = (present.sum((1, 2)) - present.any(1).sum(1)).astype(np.float32)[:, None]
+    freedom = cycles[0].size - np.count_nonzero(absent, axis=(1, 2)) - season + absent.all(1).sum(1)
+    freedom = freedom.astype(np.float32)[:, None]
     spread = np.abs(departures).sum(1, keepdims=True) / np.maximum(freedom, 1)
     return departures, spread + _LEAST_SPREAD + _UNKNOWN_SPREAD / (1 + freedom) ** 2, noise
 
@@ -134,18 +159,24 @@ class Encoder:
                 yield Windows(row + skipped, origins[block], center[row], scale[row], history, profiles[start], future)
 
     def _time_inputs(self, origin: np.ndarray) -> dict[str, list[np.ndarray]]:
+        """Waves of the first forecast step's calendar values. Each horizon weighs them itself, which moves them on."""
         elapsed = (origin - self.first_step) / max(self.last_step - self.first_step, 1)
         groups = {"elapsed": [elapsed.clip(0, 1)[:, None]]}
-        for name, (period, harmonics) in CALENDAR_CYCLES[self.unit].items():
-            turns = np.outer(origin % period / period, range(1, harmonics + 1)).astype(np.float32)
-            groups[name] = [np.sin(2 * np.pi * turns), np.cos(2 * np.pi * turns)]
+        for name, turn in calendar_turns(origin.astype(np.int64) + 1, self.unit).items():
+            angles = np.outer(2 * np.pi * turn, range(1, CALENDAR_CYCLES[self.unit][name][1] + 1)).astype(np.float32)
+            groups[name] = [np.sin(angles), np.cos(angles)]
         return groups
 
     def _input_groups(self, windows: Windows) -> tuple[dict[str, list[np.ndarray]], np.ndarray]:
         """The blocks of input columns by name, all of bounded size, and the spread of each phase of the cycle."""
         profile, limit = windows.profile, self.settings.outlier_limit
         zero = (-windows.center / windows.scale).clip(-_LARGEST, _LARGEST).astype(np.float32)
-        departures, spread, noise = _departures(windows.history, profile, zero)
+        scale = windows.scale.clip(1 / _LARGEST, _LARGEST).astype(np.float32)
+
+        def magnitude(values: np.ndarray) -> np.ndarray:
+            return _softplus((values - zero) * scale) / scale if self.settings.softplus else np.abs(values - zero)
+
+        departures, spread, noise = _departures(windows, magnitude, self.settings.softplus)
         roughness = profile - (np.roll(profile, 1, 1) + np.roll(profile, -1, 1)) / 2
         groups = {
             "intercept": [np.ones_like(zero)],
@@ -178,4 +209,6 @@ class Encoder:
         """Forecasts in the target's units, by window, quantile and horizon. Sorting keeps quantiles from crossing."""
         standardized = encoded.base[:, None] + encoded.spread[:, None] * np.tensordot(encoded.inputs, weights, 1)
         values = np.sort(standardized, axis=1) * windows.scale[:, None] + windows.center[:, None]
+        if self.settings.softplus:
+            return _softplus(values)
         return np.maximum(values, 0) if self.settings.non_negative else values

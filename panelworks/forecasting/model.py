@@ -18,7 +18,7 @@ from panelworks.panel import PanelSpec, WindowShape
 
 MODEL_FILE = "model.json"
 SERIES_TABLE = "series"
-FORMAT_VERSION = 1
+FORMAT_VERSION = 2
 
 
 class ModelLoadError(RuntimeError):
@@ -47,8 +47,9 @@ class QuantileForecaster:
     Attributes:
         weights: By input column, quantile and horizon, from the best training round.
         input_means: The mean of each input column over the training windows.
-        scales: The series seen in training, each with its ``center`` and ``scale``. It stays distributed.
-        typical_scale: Their median center and scale, for a series that is unknown and has no history either.
+        scales: The series seen in training, each with its ``code`` (from 1, in order of id), ``center`` and ``scale``.
+            It stays distributed.
+        typical_scale: Their median center and scale, for an unseen series that is not scaled by its own history.
         log: The score of every training round.
     """
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,47 +10,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.forecasting.model import QuantileForecaster
-from panelworks.forecasting.segments import points
+from panelworks.forecasting.segments import model_values, points
 from panelworks.functions.quantiles import MEDIAN, QUANTILES
-from panelworks.functions.sql import finite, quoted, with_expressions
+from panelworks.functions.sql import array_of, finite, quoted, with_expressions
 from panelworks.operators.series import time_bounds
 
 
-def history_segments(model: QuantileForecaster, panel: DataFrame, origin: int) -> DataFrame:
-    """A segment for each series that has a row in the window around ``origin``. Values after the origin are blanked.
+def history_segments(model: QuantileForecaster, panel: DataFrame, origins: Sequence[int]) -> DataFrame:
+    """A segment for each origin and each series that has a row in the window around it. Later values are blanked.
 
-    A series that the model has not ``seen`` is scaled by its own history, or by the typical scale if it has none.
+    A series that took no part in training has ``code`` 0. Unless the settings ask for the median, it is scaled by its
+    own history if it has one.
     """
-    spec, shape = model.spec, model.shape
+    spec, shape, settings = model.spec, model.shape, model.encoder.settings
     index, target = quoted(spec.index), quoted(spec.target)
-    window = panel.where(f"{index} BETWEEN {origin - shape.history + 1} AND {origin + shape.horizon}")
-    known = with_expressions(window, {spec.target: f"IF({index} <= {origin}, {finite(target)}, NULL)"})
-    histories = known.groupBy(*spec.series).agg(
+    windows = (
+        panel.select(*spec.columns)
+        .where(f"{index} BETWEEN {min(origins) - shape.history + 1} AND {max(origins) + shape.horizon}")
+        .selectExpr("*", f"explode({array_of(f'{origin}L' for origin in sorted(set(origins)))}) AS origin")
+        .where(f"{index} - origin BETWEEN {1 - shape.history} AND {shape.horizon}")
+    )
+    known = with_expressions(windows, {spec.target: f"IF({index} <= origin, {finite(target)}, NULL)"})
+    histories = model_values(known, spec, settings).groupBy(*spec.series, "origin").agg(
         F.expr(points(spec)),
         F.expr(f"count({target}) AS history_steps"),
         F.expr(f"avg({target}) AS own_center"),
-        F.expr(f"nullif(stddev_samp({target}), 0) AS own_scale"),
+        F.expr(f"coalesce(nullif(stddev_samp({target}), 0), 1) AS own_scale"),
     )
     center, scale = model.typical_scale
+    by_own_history = "false" if settings.median_for_unseen else "history_steps > 0"
     return histories.join(model.scales, spec.ids, "left").selectExpr(
         *map(quoted, spec.series),
-        "center IS NOT NULL AS seen",
+        "coalesce(code, 0) AS code",
         "history_steps",
-        f"coalesce(center, own_center, {center}D) AS center",
-        f"coalesce(scale, own_scale, IF(history_steps > 0, 1, {scale}D)) AS scale",
+        f"coalesce(center, IF({by_own_history}, own_center, {center}D)) AS center",
+        f"coalesce(scale, IF({by_own_history}, own_scale, {scale}D)) AS scale",
         "points",
-        f"array({origin}L) AS origins",
+        "origin",
+        "array(origin) AS origins",
     )
 
 
-def predict_quantiles(model: QuantileForecaster, panel: DataFrame, origin: int) -> DataFrame:
-    """Forecast the steps after ``origin`` from the history that ends there.
+def predict_quantiles(model: QuantileForecaster, panel: DataFrame, *origins: int) -> DataFrame:
+    """Forecast the steps after each origin from the history that ends there.
 
-    One row per series and ``horizon``, with its step, the seven quantiles in the target's units, whether the series
-    was ``seen`` in training, and its number of ``history_steps``.
+    One row per series, ``origin`` and ``horizon``, with its step, the seven quantiles in the target's units, the
+    series' ``code``, whether it was ``seen`` in training, and its number of ``history_steps``.
     """
     encoder, weights = model.encoder, model.weights.astype(np.float64)
-    carried = [*model.spec.series, "seen", "history_steps"]
+    carried = [*model.spec.series, "code", "history_steps", "origin"]
     horizons = np.arange(1, model.shape.horizon + 1, dtype=np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,10 +69,10 @@ def predict_quantiles(model: QuantileForecaster, panel: DataFrame, origin: int)
                 columns += [np.tile(horizons, len(values)), *values.swapaxes(0, 1).reshape(len(QUANTILES), -1)]
                 yield pa.record_batch(columns, names=[*carried, "horizon", *QUANTILES])
 
-    segments = history_segments(model, panel, origin)
+    segments = history_segments(model, panel, origins)
     added = ("0 AS horizon", *(f"0D AS {name}" for name in QUANTILES))
     forecasts = segments.mapInArrow(run, segments.selectExpr(*map(quoted, carried), *added).schema.toNullable())
-    return forecasts.selectExpr("*", f"{origin}L + horizon AS {quoted(model.spec.index)}")
+    return forecasts.selectExpr("*", "code > 0 AS seen", f"origin + horizon AS {quoted(model.spec.index)}")
 
 
 def predict_point(model: QuantileForecaster, panel: DataFrame, origin: int) -> DataFrame:
@@ -87,11 +95,16 @@ def forecast_unseen_series(model: QuantileForecaster, panel: DataFrame, origin:
     return forecast_at_origin(model, panel.join(model.scales, model.spec.ids, "left_anti"), origin)
 
 
-def forecast_future(model: QuantileForecaster, panel: DataFrame, last_step: int | None = None) -> DataFrame:
-    """Forecast past the panel's last step, for the series that reach it with enough history. Adds ``last_value``."""
+def forecast_from(model: QuantileForecaster, panel: DataFrame, *origins: int) -> DataFrame:
+    """Forecast from each origin, for the series that have that step and enough history. Adds ``last_value``."""
     spec = model.spec
-    origin = time_bounds(panel, spec).last if last_step is None else last_step
-    latest = panel.where(f"{quoted(spec.index)} = {origin}")
-    last_values = latest.selectExpr(*map(quoted, spec.series), f"{quoted(spec.target)} AS last_value")
-    forecasts = predict_quantiles(model, panel, origin).where(f"history_steps >= {model.shape.min_history}")
-    return forecasts.join(last_values, spec.ids)
+    latest = panel.where(F.col(quoted(spec.index)).isin(*origins)).selectExpr(
+        *map(quoted, spec.series), f"{quoted(spec.index)} AS origin", f"{quoted(spec.target)} AS last_value"
+    )
+    forecasts = predict_quantiles(model, panel, *origins).where(f"history_steps >= {model.shape.min_history}")
+    return forecasts.join(latest, [*spec.series, "origin"])
+
+
+def forecast_future(model: QuantileForecaster, panel: DataFrame, last_step: int | None = None) -> DataFrame:
+    """``forecast_from`` the panel's last step."""
+    return forecast_from(model, panel, time_bounds(panel, model.spec).last if last_step is None else last_step)

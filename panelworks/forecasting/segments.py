@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelworks.forecasting.inputs import Encoder, Windows
 from panelworks.forecasting.settings import ForecastSettings
 from panelworks.functions.sql import quoted
+from panelworks.functions.transforms import inverse_softplus
 from panelworks.operators.windows import SEGMENT_STEPS, with_segments
 from panelworks.panel import PanelSpec
 
@@ -32,6 +33,12 @@ def task_count(panel: DataFrame, rows: int) -> int:
     return max(1, math.ceil(rows / ROWS_PER_TASK), min(cores, rows // LEAST_ROWS_PER_TASK))
 
 
+def model_values(panel: DataFrame, spec: PanelSpec, settings: ForecastSettings) -> DataFrame:
+    """The panel with its target as the model sees it before standardizing."""
+    target = F.col(quoted(spec.target))
+    return panel.withColumn(spec.target, inverse_softplus(target)) if settings.softplus else panel
+
+
 def points(spec: PanelSpec) -> str:
     """SQL that gathers a group's steps and values for ``Encoder.windows``."""
     point = f"struct(bigint({quoted(spec.index)}) AS step, double({quoted(spec.target)}) AS value)"

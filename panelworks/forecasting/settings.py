@@ -18,27 +18,33 @@ class ForecastSettings:
         shape: The lengths of history and horizon.
         season: Steps in one cycle. The history must hold a whole number of cycles.
         non_negative: Whether forecasts are kept from falling below zero.
+        softplus: Whether the target passes through the inverse of softplus before it is standardized.
+        scale_on_validation: Whether the validating steps also count toward the series' codes, centers and scales.
+        median_for_unseen: Whether an unseen series takes the median center and scale, instead of its own history's.
         outlier_limit: History values count as at most this many spreads away from the seasonal profile.
         window_fraction: The share of training windows that is used, drawn repeatably from ``seed``.
         learning_rate: The part of a full Newton step that each training round takes.
         ridge: The penalty on squared weights, per window.
         smoothing: The width, in spreads, over which the corner of the pinball loss is rounded off.
-        max_rounds: Training ends after this many training rounds at the latest.
-        patience: It ends sooner once this many in a row have not improved the validation loss.
+        patience: Training ends once this many training rounds in a row have not improved the validation loss.
+        max_rounds: It ends after this many if the loss never stalls.
         min_delta: The least fall in validation loss, in the target's units, that counts as an improvement.
     """
 
     shape: WindowShape = HOURLY_WINDOWS
     season: int = 24
     non_negative: bool = True
+    softplus: bool = False
+    scale_on_validation: bool = False
+    median_for_unseen: bool = False
     outlier_limit: float = 10.0
     window_fraction: float = 1.0
     seed: int = 42
     learning_rate: float = 0.8
     ridge: float = 0.003
     smoothing: float = 0.4
-    max_rounds: int = 3
     patience: int = 5
+    max_rounds: int = 45
     min_delta: float = 1e-4
 
     def __post_init__(self) -> None:
@@ -51,4 +57,6 @@ class ForecastSettings:
 
 
 HOURLY = ForecastSettings()
+# For a model that is kept and applied to later data, by the codes and softplus scales of everything it was given.
+LONG_LIVED = ForecastSettings(softplus=True, scale_on_validation=True, median_for_unseen=True)
 MONTHLY = ForecastSettings(shape=MONTHLY_WINDOWS, season=12, non_negative=False)

@@ -12,14 +12,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.folders import materialize
 from panelworks.forecasting.inputs import CALENDAR_CYCLES, Encoder, Windows, is_present
 from panelworks.forecasting.model import QuantileForecaster, RoundScore, best_round
-from panelworks.forecasting.segments import Sums, sum_over_windows, task_count, training_segments
+from panelworks.forecasting.segments import Sums, model_values, sum_over_windows, task_count, training_segments
 from panelworks.forecasting.settings import HOURLY, OPTIMIZER_SETTINGS, ForecastSettings
 from panelworks.functions.quantiles import MEDIAN, QUANTILES
 from panelworks.functions.sql import finite, quoted, with_expressions
+from panelworks.functions.transforms import PLAIN, SOFTPLUS
 from panelworks.operators.joins import lookup_join
+from panelworks.operators.numbering import exact_medians, number_distinct_rows
 from panelworks.operators.scaling import fit_scales
 from panelworks.operators.series import time_bounds
 from panelworks.panel import PanelSpec
@@ -179,7 +180,9 @@ def fit_variants(
     cutoff = last_step - settings.shape.horizon
     panel = panel.select(*spec.columns).where(f"{finite(quoted(spec.target))} IS NOT NULL AND {index} <= {last_step}")
     extent = F.expr("count(*) AS steps"), F.expr(f"min({index}) AS first_step")
-    series = materialize(fit_scales(panel.where(f"{index} <= {cutoff}"), spec, also=extent), "series")
+    scaled_on = panel if settings.scale_on_validation else panel.where(f"{index} <= {cutoff}")
+    series = fit_scales(scaled_on, spec, SOFTPLUS if settings.softplus else PLAIN, also=extent)
+    series = number_distinct_rows(series, spec.series, "code").rows
     rows, first, *typical = series.selectExpr(
         "coalesce(sum(steps), 0)",
         "coalesce(min(first_step), 0)",
@@ -187,9 +190,12 @@ def fit_variants(
         "coalesce(percentile_approx(scale, 0.5), 1)",
     ).collect()[0]
     scales = series.drop("steps", "first_step")
+    if settings.median_for_unseen and rows:
+        typical = exact_medians(scales, ["center", "scale"]).values()
     encoder, tasks = Encoder(settings, spec.unit, first, cutoff), task_count(panel, rows)
 
-    segments = training_segments(lookup_join(panel, scales, spec.series), spec, settings, cutoff, tasks).persist()
+    scaled = lookup_join(model_values(panel, spec, settings), scales.drop("code"), spec.series)
+    segments = training_segments(scaled, spec, settings, cutoff, tasks).persist()
     try:
         sums = sum_over_windows(segments, tasks, encoder, partial(_least_squares_sums, encoder))
         fits = [_Fit(replace(encoder, settings=replace(settings, **changes)), sums) for changes in variants]
@@ -208,7 +214,7 @@ def fit_quantile_forecaster(
     """Train one model on all series. Gaps are allowed.
 
     Nothing after ``last_step``, by default the panel's last, is looked at. The horizon that ends there validates and
-    picks the best training round; scales and weights come from the steps before it. ``panel`` is read twice.
+    picks the best training round; the weights come from the steps before it. ``panel`` is read twice.
     """
     return fit_variants(panel, spec, settings, [{}], last_step)[0]
 

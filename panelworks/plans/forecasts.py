@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import math
 from dataclasses import replace
@@ -13,13 +14,15 @@ from panelworks.folders import materialize, run_folder, write_report, write_tabl
 from panelworks.forecasting.importance import feature_importance, history_importance
 from panelworks.forecasting.model import QuantileForecaster, best_round
 from panelworks.forecasting.prediction import forecast_at_origin, forecast_future, forecast_unseen_series, predict_point
-from panelworks.forecasting.settings import HOURLY, MONTHLY
+from panelworks.forecasting.settings import HOURLY, LONG_LIVED, MONTHLY
 from panelworks.forecasting.training import fit_quantile_forecaster, select_best_model
 from panelworks.forecasting.tuning import best_settings, tune_forecaster
 from panelworks.functions.quantiles import QUANTILES
 from panelworks.functions.sql import small_table
-from panelworks.functions.times import HOURS_PER_DAY, step_time
-from panelworks.jobs.holdout import forecast_holdout, score_model, score_saved_model
+from panelworks.functions.times import EPOCH, HOURS_PER_DAY, day_steps, step_time
+from panelworks.jobs.holdout import forecast_holdout, report_errors, score_model, score_saved_model
+from panelworks.jobs.ingest import ingest_daily, write_daily_parquet
+from panelworks.jobs.issuing import forecast_with_saved_model, issue_forecasts, with_known_actuals
 from panelworks.jobs.panels import (
     BLOCK_MEASURES,
     BLOCKS,
@@ -28,15 +31,18 @@ from panelworks.jobs.panels import (
     TRAFFIC_YEARS,
     block_measure_panel,
     block_panel,
-    check_blocks,
     delivered_totals,
     eligible_block_panel,
     export_station_panel,
+    keep_eligible,
+    live_until,
     meter_hours,
     month_span,
+    rows_of_days,
 )
+from panelworks.jobs.store_forecast import forecast_from_store
 from panelworks.operators.baseline import last_values
-from panelworks.operators.completeness import eligible_series
+from panelworks.operators.cleaning import valid_rows
 from panelworks.operators.metrics import (
     actual_vs_predicted_by_variable,
     compare_with_baseline,
@@ -44,10 +50,17 @@ from panelworks.operators.metrics import (
     quantile_loss,
 )
 from panelworks.operators.sampling import DEFAULT_SEED, sample_series, sample_unseen_series
-from panelworks.operators.series import keep_series, series_mean, with_time_features
+from panelworks.operators.series import (
+    filter_time_range,
+    keep_series,
+    series_mean,
+    time_bounds,
+    union_all,
+    with_time_features,
+)
 from panelworks.operators.windows import lookback_slice
-from panelworks.plans.meters import FIRST_PREDICTED_INDEX
-from panelworks.sources.tables import METER_LINES, POP_ROWS, read_table, read_traffic_sheet
+from panelworks.plans.meters import FIRST_PREDICTED_INDEX, STUDY_PERIOD
+from panelworks.sources.tables import METER_LINES, POP_FILES, POP_ROWS, read_table, read_traffic_sheet
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +68,7 @@ HORIZON = HOURLY.shape.horizon
 MIN_HISTORY = HOURLY.shape.min_history
 RECENT_DAYS = 14
 QUICK_RETRAINING = replace(HOURLY, window_fraction=0.5)
-UNTIL_STALLED = replace(HOURLY, learning_rate=0.5, max_rounds=45, patience=5, min_delta=1e-4)
+SHORT_STEPS = replace(HOURLY, learning_rate=0.5)
 
 
 def _meter_panel(spark: SparkSession, tables: str) -> tuple[DataFrame, int, int]:
@@ -64,6 +77,14 @@ def _meter_panel(spark: SparkSession, tables: str) -> tuple[DataFrame, int, int]
     return materialize(hours.panel(), "panel"), hours.span.first, hours.last_live
 
 
+def _meter_model(panel: DataFrame, last_step: int, work_dir: str | None, saved: str | None) -> QuantileForecaster:
+    """The model in the folder ``saved``. Without one, a model is trained up to ``last_step``, saved and reloaded."""
+    spark = panel.sparkSession
+    if saved is not None:
+        return QuantileForecaster.load(spark, saved)
+    return select_best_model(panel, METERS, f"{run_folder(spark, work_dir, 'forecast')}/model", HOURLY, last_step)
+
+
 def _by_hour(forecasts: DataFrame, ids: tuple[str, ...], *extra: str) -> DataFrame:
     timed = forecasts.withColumn("time", step_time("step"))
     return timed.selectExpr(*ids, "time", "horizon", "actual", *extra, *QUANTILES)
@@ -72,7 +93,7 @@ def _by_hour(forecasts: DataFrame, ids: tuple[str, ...], *extra: str) -> DataFra
 def population_forecast(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """One model over all eligible blocks, and its forecast of the held-out last 24 hours at seven quantiles."""
     folder = run_folder(spark, work_dir, "forecast")
-    panel, _, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
+    panel, _, last, _ = eligible_block_panel(read_table(spark, tables, POP_ROWS))
     return _by_hour(forecast_holdout(panel, BLOCKS, last, folder), BLOCKS.series)
 
 
@@ -80,11 +101,13 @@ def population_forecast_recent(spark: SparkSession, tables: str, work_dir: str |
     """Quick retraining on the last two weeks, gap-free blocks and half the windows. Other blocks go to ``left_out``."""
     folder = run_folder(spark, work_dir, "forecast")
     length = RECENT_DAYS * HOURS_PER_DAY
-    totals = delivered_totals(read_table(spark, tables, POP_ROWS))
-    eligibility, span = check_blocks(totals)
-    day_end = (span.last // HOURS_PER_DAY + 1) * HOURS_PER_DAY - 1
-    recent = materialize(block_panel(lookback_slice(totals, BLOCKS, length, day_end)), "recent")
-    blocks = eligibility.join(series_mean(recent, BLOCKS), BLOCKS.ids, "left")
+    rows = read_table(spark, tables, POP_ROWS)
+    known = materialize(valid_rows(rows).groupBy("census_id").agg(F.expr("max(dt) AS dt")), "blocks")
+    last_day = known.agg(F.max("dt")).first()[0] or EPOCH.date()
+    first_day = dt.date.fromordinal(max(last_day.toordinal() - RECENT_DAYS + 1, 1))
+    _, day_end = day_steps(first_day, last_day)
+    recent = materialize(block_panel(delivered_totals(rows_of_days(rows, first_day, last_day))), "recent")
+    blocks = known.join(series_mean(recent, BLOCKS), BLOCKS.ids, "left")
     gaps = blocks.selectExpr("census_id", f"{length} - coalesce(steps, 0) AS missing_hours").where("missing_hours > 0")
     panel = recent.join(write_report(gaps, f"{folder}/left_out"), BLOCKS.ids, "left_anti")
     return _by_hour(forecast_holdout(panel, BLOCKS, day_end, folder, QUICK_RETRAINING), BLOCKS.series)
@@ -95,7 +118,7 @@ def population_forecast_unseen(
 ) -> DataFrame:
     """A model trained on a small sample of blocks, and its forecasts for all blocks, seen or not."""
     folder = run_folder(spark, work_dir, "forecast")
-    panel, ids, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
+    panel, ids, last, _ = eligible_block_panel(read_table(spark, tables, POP_ROWS))
     sample = materialize(sample_series(ids, fraction, seed, at_least=1), "sample")
     forecasts = forecast_holdout(panel, BLOCKS, last, folder, sample=sample)
     return _by_hour(forecasts, BLOCKS.series, "seen")
@@ -109,7 +132,7 @@ def unseen_sample_mae(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Whether a model of a few blocks carries over: its error, and the baseline's, on each block of a second sample."""
-    panel, ids, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
+    panel, ids, last, _ = eligible_block_panel(read_table(spark, tables, POP_ROWS))
     sample = materialize(sample_series(ids, train_fraction, seed, at_least=1), "sample")
     model = fit_quantile_forecaster(keep_series(panel, sample), BLOCKS, HOURLY, last - HORIZON)
     others = keep_series(panel, sample_unseen_series(ids, sample, test_fraction, seed))
@@ -120,7 +143,7 @@ def unseen_sample_mae(
 def population_forecast_plot(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """The model's holdout forecast laid out for plotting: per block a week of history, the bands and the loss."""
     folder = run_folder(spark, work_dir, "forecast")
-    panel, _, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
+    panel, _, last, _ = eligible_block_panel(read_table(spark, tables, POP_ROWS))
     times = {"time": step_time("step"), "origin_time": step_time(F.lit(last - HORIZON))}
     forecasts = forecast_holdout(panel, BLOCKS, last, folder).withColumns(times)
     actuals = panel.withColumns(times).selectExpr("census_id", "time", "xpop AS actual")
@@ -130,17 +153,52 @@ def population_forecast_plot(spark: SparkSession, tables: str, work_dir: str | N
 def measure_forecast(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """One shared model's forecast of the total and two age bands of every eligible block."""
     folder = run_folder(spark, work_dir, "forecast")
-    rows = read_table(spark, tables, POP_ROWS)
-    eligibility, span = check_blocks(delivered_totals(rows))
-    panel = materialize(keep_series(block_measure_panel(rows), eligible_series(eligibility, BLOCKS)), "panel")
-    forecasts = forecast_holdout(panel, BLOCK_MEASURES, span.last, folder, report_by=["xpop_id"])
+    panel, _, last, _ = keep_eligible(block_measure_panel(read_table(spark, tables, POP_ROWS)))
+    forecasts = forecast_holdout(panel, BLOCK_MEASURES, last, folder, report_by=["xpop_id"])
     return _by_hour(forecasts, BLOCK_MEASURES.series)
 
 
+def daily_store_forecast(
+    spark: SparkSession,
+    tables: str,
+    work_dir: str | None = None,
+    store: str | None = None,
+    first_day: dt.date = dt.date(2024, 2, 1),
+    last_day: dt.date = dt.date(2024, 2, 29),
+    measure: str = "xpop_m_10to19",
+) -> DataFrame:
+    """Load CSV files and typed rows into one daily ``store``, and forecast one measure's last 24 hours of a period."""
+    folder = run_folder(spark, work_dir, "forecast")
+    root = store or f"{folder}/daily"
+    ingest_daily(read_table(spark, tables, POP_FILES), root, reload=False)
+    write_daily_parquet(read_table(spark, tables, POP_ROWS), root, POP_ROWS.name)
+    return _by_hour(forecast_from_store(spark, root, first_day, last_day, folder, measure), BLOCKS.series)
+
+
+def saved_model_daily_forecasts(
+    spark: SparkSession, tables: str, work_dir: str | None = None, model: str | None = None, days: int = 8
+) -> DataFrame:
+    """Issue and store a forecast from each of the last ``days``, all by one saved model, also for blocks it never saw.
+
+    Without the path of a ``model``, one is first trained on the hours through the first origin. With one, ``work_dir``
+    may be that of an earlier run, whose forecasts from other origins are kept.
+    """
+    folder = work_dir if model and work_dir else run_folder(spark, work_dir, "forecast")
+    panel = materialize(block_panel(delivered_totals(read_table(spark, tables, POP_ROWS))), "panel")
+    last = time_bounds(panel, BLOCKS).last
+    origins = [last - back * HOURS_PER_DAY for back in range(days)]
+    if model is None:
+        model = f"{folder}/model"
+        fit_quantile_forecaster(panel, BLOCKS, LONG_LIVED, min(origins)).save(model)
+    issued = with_known_actuals(issue_forecasts(model, panel, origins, f"{folder}/forecasts"), panel, BLOCKS)
+    timed = issued.withColumns({"origin_time": step_time("origin"), "time": step_time("step")})
+    return timed.selectExpr("census_id", "origin_time", "horizon", "time", "actual", "code", *QUANTILES)
+
+
 def saved_model_scoring(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """Per block, the holdout error of the baseline, of a fresh model, and of the same model loaded from its files."""
     folder = run_folder(spark, work_dir, "forecast")
-    panel, _, last = eligible_block_panel(read_table(spark, tables, POP_ROWS))
+    panel, _, last, _ = eligible_block_panel(read_table(spark, tables, POP_ROWS))
     origin, path = last - HORIZON, f"{folder}/model"
     model = fit_quantile_forecaster(panel, BLOCKS, HOURLY, origin)
     model.save(path)
@@ -152,39 +210,60 @@ def saved_model_scoring(spark: SparkSession, tables: str, work_dir: str | None =
 def meter_forecast(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """One model over all meters, and its forecast of the held-out last 24 hours at seven quantiles."""
     folder = run_folder(spark, work_dir, "forecast")
-    hours = meter_hours(read_table(spark, tables, METER_LINES))
-    forecasts = forecast_holdout(
-        materialize(hours.panel(), "panel"),
-        METERS,
-        hours.last_live,
-        folder,
-        training=hours.panel(until=hours.last_live - HORIZON),
-        min_earlier_steps=MIN_HISTORY,
-    )
+    panel, _, last = _meter_panel(spark, tables)
+    training = live_until(panel, last - HORIZON)
+    forecasts = forecast_holdout(panel, METERS, last, folder, training=training, min_earlier_steps=MIN_HISTORY)
     return _by_hour(forecasts, METERS.series)
 
 
-def meter_forecast_future(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
-    """The 24 hours after the end of the data, forecast for every meter that is still active."""
+def meter_study_forecast(
+    spark: SparkSession,
+    tables: str,
+    work_dir: str | None = None,
+    first_day: dt.date = STUDY_PERIOD[0],
+    last_day: dt.date = STUDY_PERIOD[1],
+) -> DataFrame:
+    """Train on the study period alone; from the saved model, forecast its last day and the day after the data ends."""
     folder = run_folder(spark, work_dir, "forecast")
+    panel, _, last = _meter_panel(spark, tables)
+    study = filter_time_range(panel, "step", *day_steps(first_day, last_day))
+    origin, path = time_bounds(study, METERS).last - HORIZON, f"{folder}/model"
+    fit_quantile_forecaster(study, METERS, LONG_LIVED, origin).save(path)
+    both = union_all(
+        forecast_with_saved_model(path, study, [origin]).withColumn("kind", F.lit("holdout")),
+        forecast_with_saved_model(path, panel, [last]).withColumn("kind", F.lit("future")),
+    )
+    forecasts = write_table(with_known_actuals(both, panel.where(f"step > {origin}"), METERS), f"{folder}/forecasts")
+    report_errors(forecasts.where("kind = 'holdout' AND actual IS NOT NULL"), METERS, folder)
+    timed = forecasts.withColumn("time", step_time("step"))
+    return timed.selectExpr("consumer_id", "kind", "horizon", "time", "actual", *QUANTILES)
+
+
+def meter_forecast_future(
+    spark: SparkSession, tables: str, work_dir: str | None = None, model: str | None = None
+) -> DataFrame:
+    """The 24 hours after the end of the data for every meter still active. A saved ``model`` spares the training."""
     panel, first, last = _meter_panel(spark, tables)
-    model = select_best_model(panel, METERS, f"{folder}/model", HOURLY, last)
-    forecasts = forecast_future(model, panel, last).withColumn("time", step_time("step"))
+    forecasts = forecast_future(_meter_model(panel, last, work_dir, model), panel, last)
+    forecasts = forecasts.withColumn("time", step_time("step"))
     return forecasts.selectExpr(
         "consumer_id", "horizon", "time", f"step - {first} AS hours_from_start", "last_value", *QUANTILES
     )
 
 
 def meter_forecast_at_origin(
-    spark: SparkSession, tables: str, work_dir: str | None = None, first_predicted: int = FIRST_PREDICTED_INDEX
+    spark: SparkSession,
+    tables: str,
+    work_dir: str | None = None,
+    first_predicted: int = FIRST_PREDICTED_INDEX,
+    model: str | None = None,
 ) -> DataFrame:
-    """The trained meter model replayed from a past hour, for the meters that have a whole window there."""
-    folder = run_folder(spark, work_dir, "forecast")
+    """A new or a saved meter ``model`` replayed from a past hour, for the meters that have a whole window there."""
     panel, first, last = _meter_panel(spark, tables)
-    model = select_best_model(panel, METERS, f"{folder}/model", HOURLY, last - HORIZON)
     origin = first + first_predicted - 1
+    replayed = forecast_at_origin(_meter_model(panel, last - HORIZON, work_dir, model), panel, origin)
     lasting = lookback_slice(panel, METERS, 1, origin + HORIZON).select("consumer_id")
-    forecasts = keep_series(forecast_at_origin(model, panel, origin).where(f"history_steps >= {MIN_HISTORY}"), lasting)
+    forecasts = keep_series(replayed.where(f"history_steps >= {MIN_HISTORY}"), lasting)
     return forecasts.selectExpr("consumer_id", "horizon", f"step - {first} AS hours_from_start", "actual", *QUANTILES)
 
 
@@ -193,7 +272,7 @@ def early_stopping_training(spark: SparkSession, tables: str, work_dir: str | No
     folder = run_folder(spark, work_dir, "forecast")
     panel, _, last = _meter_panel(spark, tables)
     path = f"{folder}/model"
-    model = select_best_model(panel, METERS, path, UNTIL_STALLED, last - HORIZON)
+    model = select_best_model(panel, METERS, path, SHORT_STEPS, last - HORIZON)
     best = best_round(model.log)
     replayed = forecast_at_origin(model, panel, model.encoder.last_step).where(f"history_steps >= {MIN_HISTORY}")
     loss = quantile_loss(replayed).selectExpr("coalesce(avg(loss), 0)").collect()[0][0]
@@ -214,27 +293,29 @@ def hyperparameter_search(spark: SparkSession, tables: str, work_dir: str | None
     return trials
 
 
-def _validated_meter_model(spark: SparkSession, tables: str) -> tuple[QuantileForecaster, DataFrame, int]:
-    """A model that was validated on the last 24 hours, its panel, and the origin of those validation samples."""
+def _validated_meter_model(
+    spark: SparkSession, tables: str, saved: str | None
+) -> tuple[QuantileForecaster, DataFrame, int]:
+    """A ``saved`` model, or a new one that the last 24 hours validate; the panel; and the origin of those hours."""
     panel, _, last = _meter_panel(spark, tables)
-    return fit_quantile_forecaster(panel, METERS, HOURLY, last), panel, last - HORIZON
+    return _meter_model(panel, last, None, saved), panel, last - HORIZON
 
 
-def forecast_input_importance(spark: SparkSession, tables: str) -> DataFrame:
-    """The meter model's inputs, ranked by how many kW its validation forecasts move when each is withheld."""
-    return feature_importance(*_validated_meter_model(spark, tables))
+def forecast_input_importance(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """A new or a saved meter ``model``'s inputs, ranked by how many kW its forecasts move when each is withheld."""
+    return feature_importance(*_validated_meter_model(spark, tables, model))
 
 
-def history_step_importance(spark: SparkSession, tables: str) -> DataFrame:
-    """For each of the 168 history hours, how many kW the meter model's validation forecasts move without it."""
-    return history_importance(*_validated_meter_model(spark, tables))
+def history_step_importance(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """For each of the 168 history hours, how many kW a new or a saved meter ``model``'s forecasts move without it."""
+    return history_importance(*_validated_meter_model(spark, tables, model))
 
 
-def meter_bias_by_variable(spark: SparkSession, tables: str) -> DataFrame:
-    """The meter model's mean forecast beside the mean actual of its validation hours, across each input's values."""
-    model, panel, origin = _validated_meter_model(spark, tables)
-    forecasts = predict_point(model, panel, origin).join(panel.withColumnRenamed("power_usage", "actual"), METERS.keys)
-    inputs = with_time_features(materialize(forecasts, "scored"), METERS, model.encoder.first_step)
+def meter_bias_by_variable(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """A new or a saved meter ``model``'s mean forecast beside the last day's mean actual, by each input's values."""
+    used, panel, origin = _validated_meter_model(spark, tables, model)
+    forecasts = predict_point(used, panel, origin).join(panel.withColumnRenamed("power_usage", "actual"), METERS.keys)
+    inputs = with_time_features(materialize(forecasts, "scored"), METERS, used.encoder.first_step)
     categories = ["consumer_id", "horizon", "hour", "day", "day_of_week", "month"]
     return actual_vs_predicted_by_variable(inputs, [], categories, ["hours_from_start"], prediction="prediction")
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from statistics import fmean
 
 import pytest
@@ -211,7 +212,7 @@ def with_changed_holdout(folder, target):
     ((last_day,),) = run_sql(folder, f"{POPULATION} SELECT strftime(last_day, '%Y%m%d') FROM bounds")[1]
     ((first_held_out,),) = run_sql(folder, f"{METERS} SELECT (max(latest) - INTERVAL 23 HOUR)::TEXT FROM series")[1]
     for row in rows:
-        row["xpop_total"] = 12345.0 if row["ymd"] == last_day else row["xpop_total"]
+        row |= {name: 12345.0 for name in row if name.startswith("xpop") and row["ymd"] == last_day}
     for line in lines:
         time, *cells = line["line_text"].split(";")
         if line["line_no"] > 1 and time.strip('"') >= first_held_out:
@@ -221,11 +222,24 @@ def with_changed_holdout(folder, target):
     return write_tables(target, pop_rows=rows[::-1], meter_lines=lines, traffic_wide=sheet[::-1])
 
 
-@pytest.mark.parametrize("query", [forecasts.population_forecast, forecasts.meter_forecast, forecasts.traffic_forecast])
+@pytest.mark.parametrize(
+    "query",
+    [
+        forecasts.population_forecast,
+        forecasts.population_forecast_recent,
+        forecasts.population_forecast_unseen,
+        forecasts.measure_forecast,
+        forecasts.meter_forecast,
+        forecasts.traffic_forecast,
+    ],
+)
 def test_held_out_values_change_no_forecast(spark, small_tables, tmp_path, query):
-    before = {row[:2]: row for row in query(spark, small_tables).collect()}
-    after = {row[:2]: row for row in query(spark, with_changed_holdout(small_tables, tmp_path)).collect()}
+    def by_key(folder):
+        return {row[: row.__fields__.index("horizon")]: row for row in query(spark, folder).collect()}
+
+    with ThreadPoolExecutor(2) as pool:
+        before, after = pool.map(by_key, [small_tables, with_changed_holdout(small_tables, tmp_path)])
     assert before
     for key, row in before.items():
         assert after[key].actual != row.actual
-        assert after[key][4:] == pytest.approx(row[4:], rel=1e-9, abs=1e-9)
+        assert after[key][-len(QUANTILES) :] == pytest.approx(row[-len(QUANTILES) :], rel=1e-9, abs=1e-9)

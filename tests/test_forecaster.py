@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from panelworks import PanelSpec, WindowShape
-from panelworks.forecasting.inputs import Encoder, median_of_present
+from panelworks.forecasting.importance import feature_importance
+from panelworks.forecasting.inputs import Encoder, calendar_turns, median_of_present
 from panelworks.forecasting.model import MODEL_FILE, ModelLoadError, QuantileForecaster
 from panelworks.forecasting.prediction import (
     forecast_at_origin,
@@ -23,7 +24,7 @@ from panelworks.forecasting.settings import ForecastSettings
 from panelworks.forecasting.training import fit_quantile_forecaster, fit_variants
 from panelworks.forecasting.tuning import best_settings, tune_forecaster
 from panelworks.functions.quantiles import QUANTILES
-from panelworks.functions.times import hour_step, step_time
+from panelworks.functions.times import hour_step, step_of, step_time
 from panelworks.jobs.holdout import score_saved_model
 from panelworks.operators.gaps import resample_mean
 from panelworks.operators.metrics import quantile_loss
@@ -156,6 +157,40 @@ def test_raw_readings_become_a_forecast_of_tomorrow(spark):
     assert_same_rows(tomorrow.select("sensor", step_time("step"), "q50"), expected, tolerance=1e-4)
 
 
+def test_by_default_training_ends_when_the_loss_stalls(panel):
+    settings = ForecastSettings(shape=SETTINGS.shape, season=SETTINGS.season)
+    log = fit_quantile_forecaster(panel, SPEC, settings).log
+    assert log[-1].stale_rounds == settings.patience and len(log) < settings.max_rounds
+
+
+def test_a_model_keeps_a_code_for_each_series_and_gives_others_zero(spark, model):
+    codes = sorted(model.scales.select("shop id", "code").collect())
+    assert [row.code for row in codes] == list(range(1, 84))
+    forecasts = predict_quantiles(model, spark.createDataFrame(shop("flat", 1) + shop("new", 1), SCHEMA), 50, 60)
+    expected = [(name, origin, code) for name, code in (("flat", 1), ("new", 0)) for origin in (50, 60)]
+    assert_same_rows(forecasts.select("shop id", "origin", "code").distinct(), expected)
+
+
+def test_calendar_inputs_follow_the_real_calendar():
+    turns = calendar_turns(np.array([step_of(hour(36)), step_of(hour(48))]), "hour")
+    assert turns["hour"].tolist() == [0.5, 0] and turns["day"].tolist() == [28.5 / 29, 0]
+    assert turns["day_of_week"] == pytest.approx([3.5 / 7, 4 / 7]) and turns["month"][1] == 2 / 12
+
+
+def test_a_planted_weekday_effect_leads_the_known_inputs(spark):
+    noise, steps = random.Random(1), range(8 * 168)
+    rows = [
+        (f"s{number}", step_of(hour(step)), noise.gauss(100, 4) + 8 * (hour(step).weekday() == 1))
+        for number in range(12)
+        for step in steps
+    ]
+    weekly = spark.createDataFrame(rows, SCHEMA)
+    fitted = fit_quantile_forecaster(weekly, SPEC, ForecastSettings(shape=WindowShape(history=72, horizon=24)))
+    shares = {row.input: row.share for row in feature_importance(fitted, weekly, fitted.encoder.last_step).collect()}
+    del shares["sold"]
+    assert shares.pop("day_of_week") > 3 * max(shares.values())
+
+
 def test_the_median_skips_missing_values():
     values = np.array([[3, np.nan, 1, 2], [np.nan, 4, 1, np.nan], [np.nan] * 4])
     assert median_of_present(values).tolist() == [2, 2.5, 0]

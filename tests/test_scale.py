@@ -7,16 +7,21 @@ import re
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from panelworks.functions.quantiles import QUANTILES
-from panelworks.jobs.ingest import ingest_daily, read_days
+from panelworks.jobs.ingest import backfill_months, ingest_daily, read_days
+from panelworks.operators import partitions
 from panelworks.operators.joins import lookup_join
 from panelworks.operators.sketches import approx_distinct
-from panelworks.plans import ingest, meters, population, quality, scoring, traffic, warehouse
+from panelworks.plans import forecasts, ingest, meters, population, quality, scoring, traffic, warehouse
 from panelworks.plans.shared_sql import POPULATION, SCORING
+from panelworks.sources.archives import find_archives
+from panelworks.sources.deliveries import in_folders
 from panelworks.sources.population_csv import scan_deliveries
-from panelworks.sources.tables import POP_FILES, read_table
+from panelworks.sources.tables import CATALOG_PAGES, POP_ARCHIVES, POP_FILES, STORED_OBJECTS, read_table
+from tests.builders import write_file
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -58,11 +63,61 @@ def test_a_hot_key_within_one_input_partition_is_split_by_a_column(spark, settin
     assert sum(sizes) == 3200 and max(sizes) < 1000
 
 
-def test_one_large_file_is_parsed_by_several_tasks(spark, awkward_tables):
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that is written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watch(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watch)
+    return plans
+
+
+@pytest.mark.parametrize("split_bytes", [partitions.SPLIT_BYTES, 2_000], ids=["small table", "large table"])
+def test_one_large_file_is_parsed_by_several_tasks(spark, awkward_tables, monkeypatch, split_bytes):
+    monkeypatch.setattr(partitions, "SPLIT_BYTES", split_bytes)
     large = read_table(spark, awkward_tables, POP_FILES).where("endswith(file_path, 'big.csv')")
     assert len(task_sizes(scan_deliveries(large).where("line IS NOT NULL"))) > 1
 
 
+def test_a_choice_of_month_folders_reaches_the_scan(spark, small_tables):
+    plan = plan_of(in_folders(read_table(spark, small_tables, POP_FILES), ["local-202401"]))
+    assert re.search(r"PushedFilters: .*StringStartsWith\(file_path,local-202401/\)", plan)
+
+
+def test_quick_retraining_reads_the_counts_of_two_weeks_only(spark, small_tables, written_plans):
+    forecasts.population_forecast_recent(spark, small_tables)
+    (plan,) = (plan for plan in written_plans if "xpop_total" in plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ymd,[0-9]{8}\), LessThanOrEqual\(ymd", plan)
+
+
+def test_a_bulk_load_reads_its_counts_and_joins_its_keys_once(spark, small_tables, settings, written_plans):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse.star_bulk_load(spark, small_tables)
+    (plan,) = (plan for plan in written_plans if "xpop_m_10to14" in plan)
+    assert len(re.findall("ReadSchema: .*xpop_m_10to14", plan)) == len(re.findall(r"\d\) SortMergeJoin", plan)) == 1
+
+
+def test_archives_are_read_only_from_files_that_hold_a_wanted_one(spark, tmp_path):
+    for number in "123":
+        write_file(tmp_path / "pop_archives.parquet" / f"{number}.parquet", "pop_archives", [("feed", number, b"zip")])
+    wanted = spark.createDataFrame([("feed", "2"), ("feed", "9")], "inf_seq string, seq_no string")
+    found = find_archives(wanted, read_table(spark, str(tmp_path), POP_ARCHIVES))
+    assert_same_rows(found.selectExpr("seq_no", "length(zip_bytes)"), [("2", 3), ("9", None)])
+    assert set(re.findall(r"/(\d)\.parquet", plan_of(found))) == {"2"}
+
+
+def test_a_backfill_reads_each_turns_own_archives(spark, awkward_tables, tmp_path, written_plans):
+    inputs = [read_table(spark, awkward_tables, table) for table in (CATALOG_PAGES, STORED_OBJECTS, POP_ARCHIVES)]
+    backfill_months(*inputs, str(tmp_path), months_per_load=4)
+    _, *turns = (plan for plan in written_plans if "zip_bytes" in plan)
+    assert len(turns) > 1
+    assert all("pop_archives" not in plan and re.search(r"PartitionFilters: \[.*month", plan) for plan in turns)
+
+
 @pytest.mark.parametrize(
     "query",
     [
