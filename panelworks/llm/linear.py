@@ -1,7 +1,8 @@
-"""Linear models over hashed features: their inputs, a training sample of them, and an optimizer."""
+"""Linear models over hashed features: their inputs, their scores, and optimizers for their weights."""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ from panelworks.llm.arrays import bounds_of, list_sums, run_starts
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
 FEATURE_COLUMNS = {"slots": pa.list_(pa.int32()), "values": pa.list_(pa.float32())}
+REMEMBERED_STEPS = 10
+LEAST_SLOPE = 1e-5
 
 
 class Features(NamedTuple):
@@ -89,8 +92,30 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins.astype(np.float64)))
 
 
+def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int) -> np.ndarray:
+    """Limited-memory BFGS for a smooth convex ``objective``, which gives its value and gradient."""
+    point, (value, slope), history = start, objective(start), deque(maxlen=REMEMBERED_STEPS)
+    for _ in range(steps):
+        if np.abs(slope).max() < LEAST_SLOPE:
+            break
+        direction, parts = -slope, []
+        for moved, turned in reversed(history):
+            parts.append(moved @ direction / (moved @ turned))
+            direction = direction - parts[-1] * turned
+        if history:
+            direction *= history[-1][0] @ history[-1][1] / (history[-1][1] @ history[-1][1])
+        for (moved, turned), part in zip(history, reversed(parts)):
+            direction += (part - turned @ direction / (moved @ turned)) * moved
+        while (found := objective(point + direction))[0] > value + 1e-4 * slope @ direction:
+            direction /= 2
+        if direction @ (found[1] - slope) > 0:
+            history.append((direction, found[1] - slope))
+        point, (value, slope) = point + direction, found
+    return point
+
+
 def descend(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, rate: float) -> np.ndarray:
-    """Adam (Kingma and Ba, 2015), with a step size that falls from ``rate`` to 0."""
+    """Adam (Kingma and Ba, 2015), for slopes that belong to no smooth function. Steps shrink from ``rate`` to 0."""
     point, mean, square = start.copy(), 0.0, 0.0
     for step in range(1, steps + 1):
         slope = gradient(point)

@@ -80,10 +80,9 @@ def pack_pieces(
     A piece whose length is null or not within 1 to ``capacity`` fits no sequence and gets nulls. Repeated rows and
     rows with null keys each get a place, no rows give no rows, and columns named like the added ones are replaced.
     """
-    spark, grain = pieces.sparkSession, -(-capacity // MOST_LENGTH_CLASSES)
-    classes = capacity // grain
+    spark, classes = pieces.sparkSession, min(capacity, MOST_LENGTH_CLASSES)
     row, unpacked = whole_row(pieces, without=("sequence_id", "offset"))
-    size = F.when(column(length).between(1, capacity), F.least(F.ceil(column(length) / grain), F.lit(classes)))
+    size = F.when(column(length).between(1, capacity), F.ceil(column(length).cast("bigint") * classes / capacity))
     draw = F.xxhash64(*map(column, keys)).alias("draw")
     stored = materialize(pieces.select(row, column(length).alias("length"), size.alias("size"), draw), "pieces")
 

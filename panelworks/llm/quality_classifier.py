@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelworks.llm.arrays import mix, owners_of, ranges
 from panelworks.llm.batches import Kernel, with_kernel_columns
-from panelworks.llm.linear import FEATURE_COLUMNS, Features, LinearScorer, descend, places_of, sigmoid
+from panelworks.llm.linear import FEATURE_COLUMNS, Features, LinearScorer, minimize, places_of, sigmoid
 from panelworks.llm.measures import Measures
 from panelworks.llm.samples import SampleSize, sample_texts
 from panelworks.llm.words import within
@@ -80,8 +80,7 @@ class QualitySettings:
     sample: SampleSize = SampleSize(texts=10_000, text_bytes=16 << 20)
     least_texts: int = 3
     penalty: float = 1e-4
-    steps: int = 100
-    rate: float = 0.2
+    most_steps: int = 500
 
 
 class LabelModel(NamedTuple):
@@ -184,12 +183,14 @@ def fit_quality_model(
     slots = np.flatnonzero(np.bincount(features.slots) >= settings.least_texts)
     features = features.renumbered(places_of(slots))
 
-    def gradient(at: np.ndarray) -> np.ndarray:
-        errors = (sigmoid(features.times(at) + at[-1]) - targets) / max(len(targets), 1)
-        return np.append(features.weighted_sum(errors, len(slots)) + settings.penalty * at[:-1], errors.sum())
+    def log_loss(at: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, margins, texts = at[:-1], features.times(at) + at[-1], max(len(targets), 1)
+        loss = (np.logaddexp(0, margins) - targets * margins).sum() / texts + settings.penalty / 2 * weights @ weights
+        errors = (sigmoid(margins) - targets) / texts
+        return loss, np.append(features.weighted_sum(errors, len(slots)) + settings.penalty * weights, errors.sum())
 
     start = np.append(np.zeros(len(slots)), np.log(labels.good_share / (1 - labels.good_share)))
-    point = descend(gradient, start, settings.steps, settings.rate)
+    point = minimize(log_loss, start, settings.most_steps)
     return QualityModel(labels, LinearScorer(slots, point[:-1], float(point[-1])))
 
 

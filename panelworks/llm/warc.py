@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import io
-import re
 import string
 import uuid
 from collections.abc import Iterator, Sequence
@@ -13,12 +12,11 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.folders import Folder, materialize, write_table
+from panelworks.folders import Folder, locate, materialize, write_table
 from panelworks.llm.batches import column, utf8
 from panelworks.llm.warc_format import build_record, read_archive, write_archive
 from panelworks.operators.partitions import flat_map
@@ -46,10 +44,6 @@ _RECORD_COLUMNS = {
 }
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
-
-
 def read_warc(
     spark: SparkSession, path: str, strict: bool = True, stream: bool = True, largest_record: int = LARGEST_RECORD
 ) -> DataFrame:
@@ -69,7 +63,7 @@ def read_warc(
     files = files.select(F.col("_metadata.file_path").alias("archive"), "content")
 
     def streamed(uri: str) -> Iterator[tuple]:
-        system, name = _locate(uri)
+        system, name = locate(uri)
         with system.open_input_stream(name, compression=None, buffer_size=BUFFER_BYTES) as opened:
             yield from read_archive(opened, largest_record)
 
@@ -171,7 +165,7 @@ def write_warc(
         records = (_record(page, date) for arrived in arrivals for page in arrived.to_pylist())
         if (first := next(records, None)) is None:
             return
-        system, root = _locate(uri)
+        system, root = locate(uri)
         system.create_dir(root)
         name, unfinished = f"part-{TaskContext.get().partitionId():05}{SUFFIX}", f"{root}/.{uuid.uuid4().hex}.part"
         with system.open_output_stream(unfinished, compression=None, buffer_size=BUFFER_BYTES) as opened:
