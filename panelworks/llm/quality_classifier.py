@@ -90,9 +90,14 @@ class LabelModel(NamedTuple):
     vote_rates: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability that a text is good, for each row of votes."""
+        """The probability that a text is good, for each row of votes.
+
+        A text without any bad vote is held to be good. In a corpus without junk, two free classes would otherwise split
+        the good texts between them.
+        """
         evidence = np.log(self.vote_rates[1] / self.vote_rates[0])[np.arange(votes.shape[1]), votes]
-        return sigmoid(np.log(self.good_share / (1 - self.good_share)) + evidence.sum(axis=1))
+        good = sigmoid(np.log(self.good_share / (1 - self.good_share)) + evidence.sum(axis=1))
+        return np.where((votes == BAD).any(axis=1), good, 1.0)
 
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it does not abstain."""
@@ -108,19 +113,17 @@ class QualityModel(NamedTuple):
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7, most_steps: int = 1000) -> LabelModel:
     """Expectation-maximisation over distinct rows of ``votes`` and the number of texts with each.
 
-    It starts from calling every text with a bad vote bad. Texts without one are held to be good: in a corpus without
-    junk, two free classes would split the good texts between them.
+    It starts from calling every text with a bad vote bad.
     """
     cast = np.eye(3)[votes]
-    objected = (votes == BAD).any(axis=1)
     # One made-up text of each kind, on which labellers are mostly right, keeps every rate above zero.
     made_up = np.array([[[0.5, 0.3, 0.2]], [[0.01, 0.29, 0.7]]])
-    good = np.where(objected, 0.0, 1.0)
+    good = np.where((votes == BAD).any(axis=1), 0.0, 1.0)
     for _ in range(most_steps):
         weights = np.stack([1 - good, good]) * counts
         tallies = np.einsum("kp,plv->klv", weights, cast) + made_up
         model = LabelModel((weights[1].sum() + 1) / (counts.sum() + 2), tallies / tallies.sum(axis=2, keepdims=True))
-        previous, good = good, np.where(objected, model.posterior(votes), 1.0)
+        previous, good = good, model.posterior(votes)
         if np.abs(good - previous).max(initial=0) < tolerance:
             break
     return model
