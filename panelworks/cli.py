@@ -9,6 +9,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,14 +33,16 @@ from panelworks.session import build_session
 from panelworks.sources.jdbc import Database
 from panelworks.sources.tables import POP_ROWS, read_table
 
+Query = Callable[..., DataFrame]
+
 AREAS = (catalog, ingest, warehouse, quality, population, meters, traffic, scoring, forecasts, streams)
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the ``plans`` modules, by name."""
+def named_queries(areas: Sequence[ModuleType] = AREAS) -> dict[str, Query]:
+    """The public functions of some modules, by default those of ``plans``, by name."""
     return {
         name: function
-        for area in AREAS
+        for area in areas
         for name, function in vars(area).items()
         if inspect.isfunction(function) and function.__module__ == area.__name__ and not name.startswith("_")
     }
@@ -67,11 +70,11 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a command for each query."""
+def build_parser(queries: Sequence[Query] = ()) -> argparse.ArgumentParser:
+    """A parser with a command for each of ``queries``, by default all jobs on panels."""
     parser = argparse.ArgumentParser(prog="panelworks", description="Run a job over a folder of input tables.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for query in (*named_queries().values(), score_population_model):
+    for query in queries or (*named_queries().values(), score_population_model):
         description = inspect.getdoc(query)
         command = commands.add_parser(query.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(query=query)
@@ -86,9 +89,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Sequence[Query] = ()) -> None:
     """Run one command, with the library's reports going to the log."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(queries).parse_args(arguments))
     query, out = options.pop("query"), options.pop("out")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

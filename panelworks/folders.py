@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import re
+import string
 import tempfile
 import uuid
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +79,8 @@ class Folder:
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """A file system and a path in it, for use inside tasks. Arrow reaches local, HDFS, S3, GCS and Azure folders."""
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+    # Spark leaves letters outside ASCII unescaped in a file's address.
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=string.punctuation))
 
 
 _scratch_roots: dict[tuple[str, str], str] = {}

@@ -86,7 +86,9 @@ def calendar_turns(steps: np.ndarray, unit: str) -> dict[str, np.ndarray]:
     return {"hour": steps % 24 / 24, "day_of_week": (steps - _FIRST_MONDAY) % 168 / 168, "day": day, "month": month}
 
 
-def _departures(windows: Windows, magnitude: Callable[[np.ndarray], np.ndarray], softplus: bool) -> tuple[np.ndarray, ...]:
+def _departures(
+    windows: Windows, magnitude: Callable[[np.ndarray], np.ndarray], softplus: bool
+) -> tuple[np.ndarray, ...]:
     """How each history departs from its profile. ``magnitude`` tells how far from zero a standardized value was.
 
     Returns the departures, their mean absolute size (the spread), and the factor by which each phase of the cycle is

@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.folders import Folder, locate, materialize
-from panelworks.functions.text import DATASET_PREFIX
+from panelworks.functions.text import DATASET_PREFIX, uri_path
+from panelworks.operators.cleaning import check_rows
 from panelworks.operators.partitions import flat_map, spread
 from panelworks.sources.archives import csv_members, find_archives
 from panelworks.sources.catalog import published_months
+from panelworks.sources.population_csv import scan_csv_folder
 
 LISTING_NAME = "_FINISHED.json"
 
@@ -114,3 +116,23 @@ def extracted_deliveries(listing: DataFrame, root: str) -> DataFrame:
         F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' AS received_at"),
         F.arrow_udf(contents, "binary")(*_MONTH, "file_name").alias("file_bytes"),
     )
+
+
+def audit_extracted(listing: DataFrame, root: str) -> DataFrame:
+    """For each file that ``extract_months`` lists under ``root``, what ``scan_csv_folder`` finds in it.
+
+    Gives ``status``, ``encoding``, ``data_rows``, ``invalid_rows`` and the valid rows' ``total_sum``. A file that
+    Spark's reader hides has the status ``bad_name``.
+    """
+    spark, key = listing.sparkSession, [*_MONTH, "file_name"]
+    files, rows = scan_csv_folder(spark, [root] if Folder(spark, root).exists() else [])
+    counts = check_rows(rows, "date", "hour").groupBy("file_uri").agg(
+        F.expr("count(*) AS data_rows"),
+        F.expr("count(reason) AS invalid_rows"),
+        F.expr("sum(xpop_total) FILTER (WHERE reason IS NULL) AS total_sum"),
+    )
+    layout = rf"/feed=([^/]*)/{DATASET_PREFIX}-([^/]*)/([^/]*)\z"
+    feed, month, name = (F.regexp_extract(uri_path("file_uri"), layout, group) for group in (1, 2, 3))
+    scanned = files.join(counts, "file_uri", "left").withColumns(dict(zip(key, [uri_path(feed), month, name])))
+    audited = listing.where("status = 'extracted'").select(*key).join(scanned.drop("file_uri"), key, "left")
+    return audited.fillna({"status": "bad_name"}).fillna(0)

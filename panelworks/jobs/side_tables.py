@@ -55,7 +55,7 @@ def checked_rows(rows: DataFrame, source: str) -> DataFrame:
 
 
 def claim_source(load: Load, source: str, rows: Table) -> None:
-    """Name a source that is no file in the ledger, so that what this load writes to ``rows`` replaces its earlier rows."""
+    """Name a source that is no file in the ledger, so that this load's ``rows`` replace its earlier ones."""
     columns = FILES.columns | {name: rows.columns[name] for name in rows.partition_by}
     record = dict.fromkeys(columns) | {"source": source, "status": "ok"}
     # The ledger must be laid out as it is when it is written in one pass with those rows.

@@ -62,7 +62,7 @@ def with_segments(panel: DataFrame, spec: PanelSpec, before: int, after: int, le
 
 
 def _mean_between(first: str, end: str, most: int, run: int) -> str:
-    """SQL for the mean of at most ``most`` of the ``values``, from whole ``runs`` and single values within the range."""
+    """SQL for the mean of up to ``most`` of the ``values``, from whole ``runs`` and single values within the range."""
     runs = (f"IF({first} + {done + run} <= {end}, runs[{first} + {done}], 0)" for done in range(0, most - run + 1, run))
     rest = (f"IF(({end} - {first}) % {run} >= {back}, values[{end} - {back}], 0)" for back in range(1, run))
     return f"({' + '.join([*runs, *rest])}) / ({end} - {first})"

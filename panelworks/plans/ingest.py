@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.folders import Folder, scratch_path
+from panelworks.folders import scratch_path
 from panelworks.functions.bands import ROLLED_COUNTS
-from panelworks.functions.text import uri_path
-from panelworks.jobs.extract import extract_months, extracted_deliveries
+from panelworks.jobs.extract import audit_extracted, extract_months, extracted_deliveries
 from panelworks.jobs.ingest import (
     backfill_months,
     ingest_daily,
@@ -30,7 +29,7 @@ from panelworks.operators.cleaning import (
     valid_rows,
 )
 from panelworks.sources.deliveries import with_source_file
-from panelworks.sources.population_csv import CSV_COLUMNS, audit_deliveries, header_mapping, scan_csv_folder
+from panelworks.sources.population_csv import CSV_COLUMNS, audit_deliveries, header_mapping
 from panelworks.sources.store import Store, Table
 from panelworks.sources.tables import CATALOG_PAGES, POP_ARCHIVES, POP_FILES, POP_ROWS, STORED_OBJECTS, read_table
 
@@ -92,16 +91,7 @@ def unpacked_file_audit(
 ) -> DataFrame:
     """Unpack the archives, and tell for each file what Spark's own CSV reader finds in it, or why it finds nothing."""
     root = work_dir or scratch_path(spark, "unpacked")
-    listing = archive_extract_months(spark, tables, root, months).where("status = 'extracted'").drop("status")
-    files, rows = scan_csv_folder(spark, [root] if Folder(spark, root).exists() else [])
-    sums = ("count(*) AS data_rows", "count(reason) AS invalid_rows", "sum(IF(reason IS NULL, xpop_total, 0)) AS total_sum")
-    counts = check_rows(rows, "date", "hour").groupBy("file_uri").agg(*map(F.expr, sums))
-    parts = ("feed=([^/]*)/[^/]*/[^/]*$", "-([0-9]+)/[^/]*$", "([^/]*)$")
-    key = ["inf_seq", "month", "file_name"]
-    names = {name: uri_path(F.regexp_extract("file_uri", part, 1)) for name, part in zip(key, parts)}
-    audited = listing.join(files.join(counts, "file_uri", "left").withColumns(names), key, "left")
-    status = "coalesce(status, 'bad_name') AS status"
-    return audited.selectExpr(*key, status, "encoding", "data_rows", "invalid_rows", "total_sum").fillna(0)
+    return audit_extracted(archive_extract_months(spark, tables, root, months), root)
 
 
 def monthly_parquet_compaction(

@@ -194,7 +194,7 @@ def _open_header(uri: str) -> Iterator[tuple]:
 
 
 class CsvFolder(NamedTuple):
-    """Each file's ``file_uri``, ``status`` and ``encoding``; and the typed rows of the readable ones, with their uri."""
+    """Each file's ``file_uri``, ``status`` and ``encoding``; and the readable files' typed rows, with their uri."""
 
     files: DataFrame
     rows: DataFrame

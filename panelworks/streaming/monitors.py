@@ -149,7 +149,8 @@ def start_forecast_scoring(rows: DataFrame, issued: DataFrame, root: str, every:
 
     def observe(batch: DataFrame) -> DataFrame:
         reach = (f"timestampadd(HOUR, {-longest}, min(time))", f"timestampadd(HOUR, {-shortest}, max(time))")
-        first, last = (F.lit(text).cast("timestamp_ntz") for text in batch.selectExpr(*map("string({})".format, reach)).first())
+        bounds = batch.selectExpr(*(f"string({bound})" for bound in reach)).first()
+        first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
         actuals = batch.groupBy(*BLOCK_HOUR).agg(F.expr("max(struct(received_at, xpop_total AS actual)) AS latest"))
         within_reach = forecasts.where(F.col("origin_time").between(first, last))
         return _latest_by_horizon(lookup_join(within_reach, actuals, BLOCK_HOUR))

@@ -23,7 +23,8 @@ TABLE = f'<table class="dataset01">{ROW}</table>'
 def test_folders_of_csv_files_are_read_in_both_encodings(spark, tmp_path, reader):
     files = {"a": csv_bytes(LINES), "b 1+1": csv_bytes(LINES, "utf-8-sig", end="\r\n", quote='"'), "c": csv_bytes([])}
     files["turned"] = csv_bytes([csv_line()[::-1]], header=HEADER[::-1])
-    files["swapped"] = csv_bytes([csv_line(district="007", block="d1")], header=[*HEADER[:2], *HEADER[3:1:-1], *HEADER[4:]])
+    swapped = [*HEADER[:2], HEADER[3], HEADER[2], *HEADER[4:]]
+    files["swapped"] = csv_bytes([csv_line(district="007", block="d1")], header=swapped)
     files |= {encoding: csv_bytes([csv_line(block="한")], encoding) for encoding in ("euc_kr", "utf-8")}
     files |= {"short header": csv_bytes(LINES, header=HEADER[:-1]), "undecodable": csv_bytes(LINES) + b"\xff"}
     folder = tmp_path / "local-202401"

@@ -39,12 +39,14 @@ LEFT JOIN panel ON panel.census_id = origins.census_id AND panel.time = origins.
 STUDY = f"{METERS}, study AS (FROM series WHERE date >= '2023-01-01' AND date < '2023-09-08')"
 STUDY_FORECASTS = f"""{STUDY}, origins AS (
     SELECT 'holdout' AS kind, consumer_id, date, power_usage FROM study
-    QUALIFY row_number() OVER (PARTITION BY consumer_id ORDER BY date) >= 84 AND date = max(date) OVER () - INTERVAL 1 DAY
+    QUALIFY row_number() OVER (PARTITION BY consumer_id ORDER BY date) >= 84
+        AND date = max(date) OVER () - INTERVAL 1 DAY
     UNION ALL
     SELECT 'future', consumer_id, date, power_usage FROM series
     QUALIFY row_number() OVER (PARTITION BY consumer_id ORDER BY date) >= 84 AND date = latest
 )
-SELECT origins.consumer_id, kind, horizon::INT, origins.date + to_hours(horizon), series.power_usage, origins.power_usage
+SELECT origins.consumer_id, kind, horizon::INT, origins.date + to_hours(horizon),
+       series.power_usage, origins.power_usage
 FROM origins CROSS JOIN range(1, 25) AS t(horizon)
 LEFT JOIN series ON series.consumer_id = origins.consumer_id AND series.date = origins.date + to_hours(horizon)
 """
@@ -87,7 +89,8 @@ def test_csv_files_become_a_forecast_and_later_corrections_win(spark, tmp_path):
     found = forecasts.daily_store_forecast(spark, tables, str(tmp_path / "run"), measure="xpop_total")
     expected = [(hour(at), 5.0 if at == 47 else cycle(at), cycle(at)) for at in range(24, 48)]
     assert_same_rows(found.select("time", "actual", "q50"), expected, tolerance=1e-3)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/run/absent_days"), [(dt.date(2024, 2, day),) for day in range(1, 18)])
+    absent = spark.read.parquet(f"{tmp_path}/run/absent_days")
+    assert_same_rows(absent, [(dt.date(2024, 2, day),) for day in range(1, 18)])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/run/left_out").select("census_id"), [("part",)])
 
 
@@ -141,7 +144,8 @@ def test_the_study_model_learns_from_its_training_hours_alone(spark, tables, tmp
     folder = str(tmp_path / "run")
     rows = forecasts.meter_study_forecast(spark, tables, folder).collect()
     assert {row.kind for row in rows} == {"holdout", "future"}
-    assert error_ratio([pair for pair in checked_rows(rows, tables, STUDY_FORECASTS) if pair[0].actual is not None]) < 0.6
+    pairs = checked_rows(rows, tables, STUDY_FORECASTS)
+    assert error_ratio([pair for pair in pairs if pair[0].actual is not None]) < 0.6
     hours = "SELECT consumer_id AS id, power_usage AS y FROM study QUALIFY date <= max(date) OVER () - INTERVAL 1 DAY"
     scales = run_sql(tables, f"{STUDY}, training AS ({hours}) {SOFTPLUS_SCALES}")[1]
     assert_same_rows(saved_scales(spark, folder), scales, tolerance=1e-6)

@@ -74,7 +74,8 @@ def test_the_first_received_row_registers_a_block_and_a_later_rival_is_refused(s
 
     inputs, work = tmp_path / "in", str(tmp_path / "work")
     write_file(inputs / "pop_info.parquet", "pop_info", [])
-    write_batches(inputs, "pop_rows", [[pop_row("a", offset, 1.0, "B") for offset in (6, 7, 8)], [pop_row("a", 5, 1.0, "A")]])
+    later = [pop_row("a", offset, 1.0, "B") for offset in (6, 7, 8)]
+    write_batches(inputs, "pop_rows", [later, [pop_row("a", 5, 1.0, "A")]])
     assert_same_rows(facts(), [("A",)])
     write_batches(inputs, "pop_rows", [[pop_row("a", 4, 1.0, "C")]], start=2)
     with pytest.raises(Exception, match=LateDistrictError.__name__):
