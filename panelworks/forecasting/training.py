@@ -83,12 +83,17 @@ def _round_sums(
     yield from _validation_sums(encoder, weights, windows)
     if smoothing and (examples := _training_examples(windows, encoder)):
         inputs, targets, known = examples
-        counted = known[:, None].astype(np.float32)
+        partial_rows = np.flatnonzero(~known.all(1))
         for key, width in smoothing.items():
-            above = ((targets[:, None] - np.tensordot(inputs, weights[key], 1)) / width).clip(-1, 1)
-            pull = (above / 2 + (LEVELS - 0.5).astype(np.float32)) * counted
-            yield f"slope{key}", inputs.T @ pull.reshape(len(inputs), -1)
-            yield f"density{key}", ((1 - np.abs(above)) * counted).sum(0).mean(1) / width
+            # Twice the slope of the smoothed loss is the error in widths, held within 1, plus twice the level, less 1.
+            pull = np.tensordot(inputs, weights[key] / -width, 1)
+            pull += targets[:, None] / width
+            distance = np.abs(pull.clip(-1, 1, out=pull))
+            pull += (2 * LEVELS - 1).astype(np.float32)
+            for values in (pull, distance):
+                values[partial_rows] *= known[partial_rows, None]
+            yield f"slope{key}", inputs.T @ pull.reshape(len(inputs), -1) / 2
+            yield f"density{key}", (known.sum(0) - distance.sum(0)).mean(1) / width
 
 
 class _Fit:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,11 +59,20 @@ def with_segments(panel: DataFrame, spec: PanelSpec, before: int, after: int, le
     return panel.selectExpr("*", f"explode({reach}) AS segment")
 
 
-def _mean_between(first: str, end: str, most: int, run: int) -> str:
-    """SQL for the mean of up to ``most`` of the ``values``, from whole ``runs`` and single values within the range."""
-    runs = (f"IF({first} + {done + run} <= {end}, runs[{first} + {done}], 0)" for done in range(0, most - run + 1, run))
-    rest = (f"IF(({end} - {first}) % {run} >= {back}, values[{end} - {back}], 0)" for back in range(1, run))
-    return f"({' + '.join([*runs, *rest])}) / ({end} - {first})"
+def _with_run_sums(segments: DataFrame, longest: int) -> DataFrame:
+    """Add ``runs1``, ``runs2``, ``runs4`` and so on: at each place of ``values``, the sum of that many from there."""
+    segments = segments.selectExpr("*", "values AS runs1")
+    for half in (1 << bit for bit in range(longest.bit_length() - 1)):
+        doubled = f"transform(runs{half}, (total, at) -> total + get(runs{half}, at + {half})) AS runs{2 * half}"
+        segments = segments.selectExpr("*", doubled)
+    return segments
+
+
+def _mean_of_runs(first: str, count: str, most: int) -> str:
+    """SQL for the mean of ``count`` values, ``most`` at most, from one run for each bit of that number."""
+    sizes = (1 << bit for bit in range(most.bit_length()))
+    runs = (f"IF({count} & {size} > 0, get(runs{size}, {first} + ({count} & {size - 1})), 0)" for size in sizes)
+    return f"({' + '.join(runs)}) / {count}"
 
 
 def training_windows(
@@ -81,7 +88,6 @@ def training_windows(
     its window, so an extreme value spoils only the windows that hold it.
     """
     ids, index, target = list(map(quoted, spec.series)), quoted(spec.index), quoted(spec.target)
-    run = math.isqrt(shape.history)
     segments = with_segments(panel, spec, shape.longest - 1, 1, segment_steps).groupBy(*spec.series, "segment").agg(
         F.expr(f"sort_array(collect_list(struct({index}, {target} AS value))).value AS values"),
         F.expr(f"min({index}) AS first"),
@@ -94,17 +100,18 @@ def training_windows(
         "first",
         "last",
         "values",
-        f"transform(values, (_, at) -> {' + '.join(f'get(values, at + {ahead})' for ahead in range(run))}) AS runs",
         f"greatest(segment * {segment_steps}, first + {shape.shortest - 1}) AS first_end",
         f"least((segment + 1) * {segment_steps} - 1, last) AS last_end",
     ).where("first_end <= last_end")
     earliest = f"greatest(end_idx - {shape.longest - 1}, first)"
     starts = f"sequence({earliest}, IF(end_idx = last, last - {shape.shortest - 1}, {earliest}))"
     spans = (
-        owned.selectExpr("*", "explode(sequence(first_end, last_end)) AS end_idx")
+        _with_run_sums(owned, max(shape.history, shape.horizon))
+        .selectExpr("*", "explode(sequence(first_end, last_end)) AS end_idx")
         .selectExpr("*", f"explode({starts}) AS start_idx")
         .selectExpr("*", "int(start_idx - first) AS a", "int(end_idx - first + 1) AS c")
         .selectExpr("*", f"greatest(a + {shape.min_history}, c - {shape.horizon}) AS b")
+        .selectExpr("*", "b - a AS encoder_length", "c - b AS decoder_length")
     )
     # Within the segment's arrays the history is [a, b) and the target is [b, c).
     return spans.selectExpr(
@@ -112,12 +119,12 @@ def training_windows(
         "start_idx",
         "end_idx",
         "first + b AS first_prediction_idx",
-        "b - a AS encoder_length",
-        "c - b AS decoder_length",
+        "encoder_length",
+        "decoder_length",
         "slice(values, a + 1, b - a) AS history",
         "slice(values, b + 1, c - b) AS target",
-        f"{_mean_between('a', 'b', shape.history, run)} AS history_mean",
-        f"{_mean_between('b', 'c', shape.horizon, run)} AS target_mean",
+        f"{_mean_of_runs('a', 'encoder_length', shape.history)} AS history_mean",
+        f"{_mean_of_runs('b', 'decoder_length', shape.horizon)} AS target_mean",
     )
 
 

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = COMPILABLE_CODE | {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # With a file open for each table or day of a load, a task need not first sort its rows by their destination.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column expression costs about ten calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets training rounds and micro-batches reuse the classes that were generated for the ones before.
