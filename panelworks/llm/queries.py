@@ -14,7 +14,7 @@ from panelworks.llm.packing import pack_pieces, token_pieces
 from panelworks.llm.quality_classifier import fit_quality_model, score_quality
 from panelworks.llm.quality_rules import apply_cascade, plan_cascade
 from panelworks.llm.token_counts import count_tokens
-from panelworks.llm.toxicity import fit_toxicity_model, score_toxicity
+from panelworks.llm.toxicity import confirmed_examples, fit_toxicity_model, score_toxicity
 from panelworks.llm.warc import PAGE_ID_FIELD, read_warc, resolve_revisits, write_warc
 from panelworks.sources.store import Table
 from panelworks.sources.tables import read_table
@@ -118,6 +118,6 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
     documents, labels = read_table(spark, tables, DOCUMENTS), read_table(spark, tables, LABELS).where(~held_out)
     prior = labels.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 10)").first()[0]
-    confirmed = documents.join(labels.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    confirmed = confirmed_examples(documents, labels.where("toxic = 1").select("doc_id"))
     scored = score_toxicity(documents, fit_toxicity_model(confirmed, documents.where(~held_out), prior))
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5)").alias("predicted"))

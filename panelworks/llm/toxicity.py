@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelworks.folders import materialize
 from panelworks.llm.arrays import mix, owners_of
-from panelworks.llm.batches import Kernel, with_kernel_columns
+from panelworks.llm.batches import Kernel, column, with_kernel_columns
 from panelworks.llm.linear import FEATURE_COLUMNS, Features, LinearScorer, descend, places_of, sigmoid
 from panelworks.llm.samples import SampleSize, sample_texts
 from panelworks.llm.words import Words
@@ -89,6 +89,18 @@ def _telling_features(examples: DataFrame, settings: ToxicitySettings) -> tuple[
     return np.array([row.slot for row in found], int), np.array([row.excess for row in found])
 
 
+def confirmed_examples(
+    documents: DataFrame, toxic_ids: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> DataFrame:
+    """The documents named in ``toxic_ids``, a table of id columns, up to the size of the toxic sample.
+
+    Ids are drawn by hash before the join. That bounds them, so they are broadcast and no text is shuffled.
+    """
+    keys = [column(name) for name in toxic_ids.columns]
+    drawn = toxic_ids.distinct().orderBy(F.xxhash64(*keys), *keys).limit(settings.toxic_sample.texts)
+    return documents.join(F.broadcast(drawn), toxic_ids.columns, "left_semi")
+
+
 def fit_toxicity_model(
     toxic: DataFrame,
     unlabelled: DataFrame,
