@@ -24,6 +24,7 @@ class Quantizer:
         bases, triangles = np.linalg.qr(random.standard_normal((2, self.bits, dimension)))
         # With a positive diagonal the factorization is unique, so every machine finds the same, uniform, rotations.
         self._rotations = bases * np.sign(np.diagonal(triangles, axis1=1, axis2=2))[:, None, :]
+        self._back = (self._rotations / np.sqrt(self.bits)).astype(np.float32)
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each unit vector, a row of packed bits and a row of two correction factors."""
@@ -33,9 +34,8 @@ class Quantizer:
 
     def decode(self, codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
         """Two independent unbiased estimates of each vector, shaped (vectors, 2, dimension)."""
-        signs = np.unpackbits(codes, axis=1).reshape(-1, 2, self.bits).transpose(1, 0, 2) * 2.0 - 1
-        rotated_back = (signs @ self._rotations).transpose(1, 0, 2)
-        return (rotated_back / (factors[:, :, None] * np.sqrt(self.bits))).astype(np.float32)
+        signs = np.unpackbits(codes, axis=1).reshape(-1, 2, self.bits).transpose(1, 0, 2) * np.float32(2) - 1
+        return (signs @ self._back).transpose(1, 0, 2) / factors[:, :, None]
 
 
 def estimate_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -43,10 +43,14 @@ def estimate_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.reshape(len(left), -1) / 2) @ right[:, ::-1].reshape(len(right), -1).T
 
 
-def standard_errors(left: np.ndarray, right: np.ndarray, product: float) -> np.ndarray:
-    """The standard error of each of ``estimate_products``, if the true inner product were ``product``."""
-    free = max(left.shape[2] - 1, 1)
-    errors = [np.maximum(np.square(side).sum(axis=2) - 1, 0) for side in (left, right[:, ::-1])]
+def error_squares(decoded: np.ndarray) -> np.ndarray:
+    """The squared length of the error in each of a decoded vector's two estimates."""
+    return np.maximum(np.einsum("vrd,vrd->vr", decoded, decoded) - 1, 0)
+
+
+def standard_errors(left: np.ndarray, right: np.ndarray, dimension: int, product: float) -> np.ndarray:
+    """From ``error_squares``, the standard error of each of ``estimate_products`` if the true one were ``product``."""
     # Each error meets the part of the other vector that is orthogonal to its own, and the two errors meet each other.
     across = 1 - product**2
-    return np.sqrt(np.maximum((errors[0] + across) @ (errors[1] + across).T - 2 * across**2, 0) / (4 * free))
+    variances = (left + across) @ (right[:, ::-1] + across).T - 2 * across**2
+    return np.sqrt(np.maximum(variances, 0) / (4 * max(dimension - 1, 1)))

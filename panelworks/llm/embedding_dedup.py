@@ -12,7 +12,7 @@ pairs, so nothing is capped. Exact counts within a group of near copies take tim
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from panelworks.folders import materialize
 from panelworks.llm.arrays import matrix_from_binary, matrix_to_binary, matrix_to_lists
 from panelworks.llm.batches import column
-from panelworks.llm.binary_codes import Quantizer, estimate_products, standard_errors
+from panelworks.llm.binary_codes import Quantizer, error_squares, estimate_products, standard_errors
 from panelworks.llm.components import connected_components
-from panelworks.llm.scans import shuffle_partitions
+from panelworks.llm.tiles import map_tiles
 
 BUCKET = ["dimension", "table", "bucket"]
 TILE = [*BUCKET, "x", "y"]
@@ -116,29 +116,39 @@ class _Kernels:
                 }
                 yield pa.record_batch(found)
 
-    def _suspects(self, tile: pa.Table, slack: float) -> np.ndarray:
-        """A symmetric matrix that marks the pairs which belong to this tile and may reach the threshold."""
-        quantizer, threshold = self._quantizer(tile["dimension"][0].as_py()), self.settings.threshold
-        decoded = quantizer.decode(matrix_from_binary(tile["codes"], "u1"), matrix_from_binary(tile["factors"], "<f4"))
-        margin = self.settings.standard_errors * standard_errors(decoded, decoded, threshold)
-        suspects = np.triu(estimate_products(decoded, decoded) + margin >= threshold - slack, 1)
+    def _suspects(self, tile: pa.Table, slack: float) -> tuple[np.ndarray, np.ndarray]:
+        """The rows in pairs that belong to this tile and may reach the threshold, and a symmetric matrix of the pairs."""
+        dimension, threshold = tile["dimension"][0].as_py(), self.settings.threshold
+
+        def least_estimates(errors: np.ndarray) -> np.ndarray:
+            return threshold - slack - self.settings.standard_errors * standard_errors(errors, errors, dimension, threshold)
+
+        codes, factors = matrix_from_binary(tile["codes"], "u1"), matrix_from_binary(tile["factors"], "<f4")
+        decoded = self._quantizer(dimension).decode(codes, factors)
+        estimates, errors = estimate_products(decoded, decoded), error_squares(decoded)
+        np.fill_diagonal(estimates, -np.inf)
+        # Most rows are cleared by the widest bound of the tile, without working out a bound for each of their pairs.
+        rows = np.flatnonzero(estimates.max(axis=1) >= least_estimates(errors.max(axis=0, keepdims=True)) - slack)
+        suspects = np.triu(estimates[np.ix_(rows, rows)] >= least_estimates(errors[rows]))
         if tile["x"][0] != tile["y"][0]:
-            part = tile["part"].to_numpy()
+            part = tile["part"].to_numpy()[rows]
             suspects &= part[:, None] != part
-        rows = np.flatnonzero(suspects.any(axis=1))
-        for bucket in _matrix(tile["earlier"]).T:
-            suspects[rows] &= bucket[rows, None] != bucket
-            rows = rows[suspects[rows].any(axis=1)]
-        return suspects | suspects.T
+        for bucket in _matrix(tile["earlier"])[rows].T if len(rows) else ():
+            open_rows = np.flatnonzero(suspects.any(axis=1))
+            suspects[open_rows] &= bucket[open_rows, None] != bucket
+        suspects |= suspects.T
+        paired = suspects.any(axis=1)
+        return rows[paired], suspects[np.ix_(paired, paired)]
 
     def screen(self, tile: pa.Table) -> pa.Table:
-        return tile.filter(self._suspects(tile, ROUNDING).any(axis=1))
+        rows = self._suspects(tile, ROUNDING)[0]
+        return tile.take(rows) if len(rows) else tile[:0]
 
     def confirm(self, tile: pa.Table) -> pa.Table:
         """Each row's links within the tile, counting copies, and the smallest id that it is connected to there."""
         tile = tile.sort_by("id")
-        units, ids, copies = _units(tile["vector"]), tile["id"].to_numpy(), tile["copies"].to_numpy()
-        linked = self._suspects(tile, 2 * ROUNDING)
+        rows, linked = self._suspects(tile, 2 * ROUNDING)
+        units, ids, copies = _units(tile["vector"])[rows], tile["id"].to_numpy()[rows], tile["copies"].to_numpy()[rows]
         for row in range(len(ids)):
             others = row + np.flatnonzero(linked[row, row:])
             linked[row, others] = linked[others, row] = units[others] @ units[row] >= self.settings.threshold
@@ -146,12 +156,6 @@ class _Kernels:
         return found.filter(linked.any(axis=1))
 
 
-def _in_tiles(rows: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema) -> DataFrame:
-    # A tile's work grows with the square of its bytes, so Spark must not merge partitions that look small.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *TILE)
-    return spread.groupBy(*TILE).applyInArrow(lambda tile: kernel(tile), schema)
-
-
 def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
     """Each vector's codes once for every tile of its buckets. A tile is two parts ``x <= y`` of a bucket."""
     members = index.select("*", F.posexplode("buckets").alias("table", "bucket"))
@@ -188,8 +192,8 @@ def embedding_components(
         kernels.index, "id long, dimension int, codes binary, factors binary, buckets array<int>"
     )
     tiles = _tiles(materialize(coded, "codes"), settings.tile_rows)
-    suspects = _in_tiles(tiles, kernels.screen, tiles.schema).join(distinct, "id")
-    found = materialize(_in_tiles(suspects, kernels.confirm, "a long, b long, links long"), "found")
+    suspects = map_tiles(tiles, TILE, kernels.screen, tiles.schema).join(distinct, "id")
+    found = materialize(map_tiles(suspects, TILE, kernels.confirm, "a long, b long, links long"), "found")
 
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     results = copies.join(links, "id", "left").join(connected_components(found), "id", "left")

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from panelworks.llm.binary_codes import Quantizer, estimate_products, standard_errors
+from panelworks.llm.binary_codes import Quantizer, error_squares, estimate_products, standard_errors
 from panelworks.llm.embedding_dedup import EmbeddingSettings, embedding_components
 from tests.compare import assert_same_rows
 from tests.llm.corpus import components_of
@@ -39,7 +39,8 @@ def test_estimates_are_unbiased_with_the_stated_error(dimension, cosine):
     for seed in range(400):
         quantizer = Quantizer(dimension, seed)
         left, right = np.split(quantizer.decode(*quantizer.encode(pair)), 2)
-        scores.append((estimate_products(left, right) - cosine) / standard_errors(left, right, cosine))
+        error = standard_errors(error_squares(left), error_squares(right), dimension, cosine)
+        scores.append((estimate_products(left, right) - cosine) / error)
     assert np.mean(scores) == pytest.approx(0, abs=0.15) and np.std(scores) == pytest.approx(1, abs=0.15)
 
 
@@ -47,7 +48,7 @@ def test_the_bound_clears_unrelated_pairs_and_no_pair_at_the_threshold():
     random, quantizer = np.random.default_rng(1), Quantizer(64, 0)
     vectors = unit(random.standard_normal((1000, 64)))
     left, right = (quantizer.decode(*quantizer.encode(side)) for side in (vectors, at_cosine(vectors, 0.9, random)))
-    margin = EmbeddingSettings().standard_errors * standard_errors(left, right, 0.9)
+    margin = EmbeddingSettings().standard_errors * standard_errors(error_squares(left), error_squares(right), 64, 0.9)
     suspects = estimate_products(left, right) + margin >= 0.9
     assert suspects.diagonal().all() and suspects.sum() < 1010
 
