@@ -1,4 +1,4 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Nothing else in the library imports this package. ``README.md`` beside this file describes each operator.
+Nothing else in the library imports this package. The README gives an overview of the operators.
 """

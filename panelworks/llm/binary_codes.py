@@ -1,10 +1,10 @@
 """One-bit codes of randomly rotated unit vectors, with unbiased estimates of inner products and their error.
 
-After Gao and Long, "RaBitQ: Quantizing High-Dimensional Vectors with a Theoretical Error Bound", 2024. A vector's code is
-the signs of its rotated coordinates, and its correction factor is the inner product of that code with the vector itself.
-The code divided by the factor equals the vector plus an error that is orthogonal to it and points in a uniformly random
-direction. The paper compares a code with an exact query. Here both sides are codes, so each vector has two, under
-independent rotations: a code under one against a code under the other is still unbiased.
+After Gao and Long, "RaBitQ: Quantizing High-Dimensional Vectors with a Theoretical Error Bound", 2024. A vector's code
+is the signs of its rotated coordinates, and its correction factor is the inner product of that code with the vector
+itself. The code divided by the factor equals the vector plus an error that is orthogonal to it and points in a
+uniformly random direction. The paper compares a code with an exact query. Here both sides are codes, so each vector has
+two, under independent rotations: a code under one against a code under the other is still unbiased.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ LEAST_CODE_BITS = 128
 
 
 class Quantizer:
-    """The two rotations for vectors of one dimension. Short vectors are padded with zeros, which lengthens their codes."""
+    """The two rotations for vectors of one dimension. Short vectors are padded with zeros, for longer codes."""
 
     def __init__(self, dimension: int, seed: int) -> None:
         self.dimension = dimension

@@ -117,11 +117,12 @@ class _Kernels:
                 yield pa.record_batch(found)
 
     def _suspects(self, tile: pa.Table, slack: float) -> tuple[np.ndarray, np.ndarray]:
-        """The rows in pairs that belong to this tile and may reach the threshold, and a symmetric matrix of the pairs."""
+        """The rows in pairs that belong to this tile and may reach the threshold, and the symmetric matrix of pairs."""
         dimension, threshold = tile["dimension"][0].as_py(), self.settings.threshold
 
         def least_estimates(errors: np.ndarray) -> np.ndarray:
-            return threshold - slack - self.settings.standard_errors * standard_errors(errors, errors, dimension, threshold)
+            margins = self.settings.standard_errors * standard_errors(errors, errors, dimension, threshold)
+            return threshold - slack - margins
 
         codes, factors = matrix_from_binary(tile["codes"], "u1"), matrix_from_binary(tile["factors"], "<f4")
         decoded = self._quantizer(dimension).decode(codes, factors)
@@ -197,7 +198,8 @@ def embedding_components(
 
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     results = copies.join(links, "id", "left").join(connected_components(found), "id", "left")
-    results = results.selectExpr(*halves, "coalesce(links, 0) + copies - 1 AS links", "coalesce(component, id) AS first")
+    totals = "coalesce(links, 0) + copies - 1 AS links", "coalesce(component, id) AS first"
+    results = results.selectExpr(*halves, *totals)
     by_id = named.drop("vector").join(materialize(results, "results"), list(halves))
     component = F.coalesce("first", "id")
     return rows.join(by_id, "id", "left").select(

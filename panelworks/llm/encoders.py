@@ -1,7 +1,8 @@
 """Tokenizer files, and encoding texts with them in segments that add up to exactly the whole text's tokens.
 
 Subword tokenizers never join a word with the space that follows it, so a text can be cut before such a space. Cut at
-every one, a corpus falls into short segments of which most have been seen before, and only new ones reach the tokenizer.
+every one, a corpus falls into short segments of which most have been seen before, and only new ones reach the
+tokenizer.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from panelworks.llm.arrays import bounds_of, from_binary, list_sums, ranges, to_
 from panelworks.llm.batches import ROW_BYTES, balanced_slices
 
 # Unicode's white space, and the mark that SentencePiece writes for a space. A space after these may share their token.
-BLANKS = "\t\n\v\f\r \x85\xa0     　▁" + "".join(map(chr, range(0x2000, 0x200B)))
+_WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+BLANKS = "".join(map(chr, _WHITE_SPACE)) + "▁"
 # The pattern by which a byte-level pre-tokenizer splits its input.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A tokenizer's texts are only cut if it gives these the same ids in segments as whole.

@@ -30,8 +30,8 @@ class Features(NamedTuple):
     def count(cls, texts: int, families: Iterable[tuple[np.ndarray, np.ndarray]]) -> Features:
         """How often each text has each feature. A family gives the text and the 64-bit hash of each occurrence."""
         shift = np.uint64(64 - FEATURE_BITS)
-        keys = np.concatenate([owners << FEATURE_BITS | (hashes >> shift).view(np.int64) for owners, hashes in families])
-        keys = np.sort(keys.astype(np.min_scalar_type(texts << FEATURE_BITS)))
+        found = [owners << FEATURE_BITS | (hashes >> shift).view(np.int64) for owners, hashes in families]
+        keys = np.sort(np.concatenate(found).astype(np.min_scalar_type(texts << FEATURE_BITS)))
         firsts = np.flatnonzero(run_starts(keys))
         distinct = keys[firsts].astype(np.int64)
         sizes = np.diff(np.searchsorted(distinct, np.arange(texts + 1) << FEATURE_BITS))

@@ -49,7 +49,9 @@ class Labeller(NamedTuple):
     votes: Callable[[Measures], np.ndarray]
 
 
-def ratio_labeller(name: str, part: str, whole: str, good: tuple[float, float], tolerable: tuple[float, float]) -> Labeller:
+def ratio_labeller(
+    name: str, part: str, whole: str, good: tuple[float, float], tolerable: tuple[float, float]
+) -> Labeller:
     """Votes good if a ratio of two counts lies within ``good``, and bad if it lies outside ``tolerable``."""
 
     def votes(measures: Measures) -> np.ndarray:
@@ -110,7 +112,9 @@ class QualityModel(NamedTuple):
     scorer: LinearScorer
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7, most_steps: int = 1000) -> LabelModel:
+def fit_label_model(
+    votes: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7, most_steps: int = 1000
+) -> LabelModel:
     """Expectation-maximisation over distinct rows of ``votes`` and the number of texts with each.
 
     It starts from calling every text with a bad vote bad.

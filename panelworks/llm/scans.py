@@ -1,7 +1,7 @@
 """Running totals within groups of any size.
 
-A window over a whole group would put it in one task. Here a group is cut into ordered buckets: a window runs within each
-bucket, and a second one over the buckets' totals supplies what came before.
+A window over a whole group would put it in one task. Here a group is cut into ordered buckets: a window runs within
+each bucket, and a second one over the buckets' totals supplies what came before.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """A toxicity classifier learnt from confirmed toxic texts and unlabelled ones, with no text known to be harmless.
 
 Unlabelled text is a mixture: a share ``prior`` of it is toxic. So the risk on harmless texts can be estimated as the
-risk of calling every unlabelled text harmless, less ``prior`` times that risk on the toxic examples. A flexible model can
-drive this difference below zero by memorizing the examples; whenever it does, training climbs back (Kiryo et al.,
+risk of calling every unlabelled text harmless, less ``prior`` times that risk on the toxic examples. A flexible model
+can drive this difference below zero by memorizing the examples; whenever it does, training climbs back (Kiryo et al.,
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 """
 
@@ -34,8 +34,8 @@ SMOOTHING_WORDS = 50
 class ToxicitySettings:
     """The model is fitted on samples of at most these sizes.
 
-    It uses up to ``most_features`` of the features that are commoner in the toxic sample by a likelihood-ratio statistic
-    of ``least_evidence`` or more; only those reach the optimizer. ``penalty`` is on their squared weights.
+    It uses up to ``most_features`` of the features that are commoner in the toxic sample by a likelihood-ratio
+    statistic of ``least_evidence`` or more; only those reach the optimizer. ``penalty`` is on their squared weights.
     """
 
     toxic_sample: SampleSize = SampleSize(texts=10_000, text_bytes=16 << 20)
@@ -71,7 +71,7 @@ def risk_slopes(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tupl
 
 
 def _telling_features(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The slots that more toxic texts have than their share of the sample's bytes explains, and the log of that excess."""
+    """The slots that more toxic texts have than their share of the sample's bytes explains, and the log excess."""
     share = examples.selectExpr("try_divide(sum(IF(toxic, octet_length(text), 0)), sum(octet_length(text)))").first()[0]
     described = with_kernel_columns(
         examples, "text", lambda: lambda texts: word_features(texts).to_columns(), {"slots": FEATURE_COLUMNS["slots"]}

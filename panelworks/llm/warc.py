@@ -173,8 +173,9 @@ def write_warc(
         system.move(unfinished, f"{root}/{name}")
         yield pa.record_batch({"archive": [name], "records": [count]})
 
+    page_id = column(id_column).cast("bigint").alias("page_id")
     described = (
-        pages.select(column(id_column).cast("bigint").alias("page_id"), column(url).alias("url"), utf8(html).alias("payload"))
+        pages.select(page_id, column(url).alias("url"), utf8(html).alias("payload"))
         .withColumn("digest", F.unhex(F.sha1("payload")))
         .withColumn("record", F.unhex(F.md5(F.to_json(F.struct("page_id", "url", "digest")))))
     )

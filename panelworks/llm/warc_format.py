@@ -155,7 +155,8 @@ def read_archive(stream: BinaryIO, largest_record: int) -> Iterator[Record]:
                         parts.append(part)
                     length += len(part)
                 try:
-                    yield Record(offset, length, *parse_record(_decompress(decompressor, b"".join(parts), largest_record)))
+                    data = _decompress(decompressor, b"".join(parts), largest_record)
+                    yield Record(offset, length, *parse_record(data))
                 except (WarcError, zstandard.ZstdError) as error:
                     yield Record(offset, length, problem=str(error))
             else:

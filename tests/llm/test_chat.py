@@ -35,7 +35,8 @@ def test_odd_rows_have_their_stated_results(spark):
     rows = [(1, None, "u", "last"), (1, 5, None, None), (1, 5, "unknown", ""), (None, 0, "u", "of none")]
     rows += [(2, 0, "u", "tie"), (2, 0, "u", "tie"), (2, 0, "u", "TIE"), (3, 0, "ab", "c"), (4, 0, "a", "bc")]
     rows += [(5, 0, "u", long), (6, 0, "u", long + "!")]
-    log = spark.createDataFrame(rows, CONVERSATIONS.schema).selectExpr("*", "0 AS position", "0 AS content", "0 AS part")
+    log = spark.createDataFrame(rows, CONVERSATIONS.schema)
+    log = log.selectExpr("*", "0 AS position", "0 AS content", "0 AS part")
     texts = {row.conv_id: row.text for row in render_conversations(log, PLAIN).collect()}
     assert texts.pop(2) in ("[u]tie;[u]TIE;", "[u]TIE;[u]tie;")
     assert texts == {1: "[unknown];[u]last;", 3: "[ab]c;", 4: "[a]bc;", 5: f"[u]{long};", 6: f"[u]{long}!;"}
@@ -43,7 +44,8 @@ def test_odd_rows_have_their_stated_results(spark):
 
 def test_a_huge_conversation_is_hashed_across_tasks_and_rendered_in_parts(spark, many_partitions):
     rows = [(chat, turn, "u", str(turn)) for chat, length in ((1, 700), (2, 1000)) for turn in range(length)]
-    parts = sorted(render_conversations(spark.createDataFrame(rows, CONVERSATIONS.schema), PLAIN, turns_per_part=300).collect())
+    log = spark.createDataFrame(rows, CONVERSATIONS.schema)
+    parts = sorted(render_conversations(log, PLAIN, turns_per_part=300).collect())
     assert [row[:3] for row in parts] == [(2, 0, 300), (2, 1, 300), (2, 2, 300), (2, 3, 100)]
     assert "".join(row.text for row in parts) == "".join(f"[u]{turn};" for turn in range(1000))
 

@@ -67,7 +67,8 @@ def test_documents_can_be_rebuilt_from_their_sequences(spark):
     packed = pack_pieces(token_pieces(documents(spark, texts), TOKENIZER, 64, end_id=2), 64)
     pieces = sorted(packed.collect())
     checked_sequences(pieces, 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     for number, text in enumerate(texts):
         own = [piece for piece in pieces if piece.doc_id == number]
         found = [id_ for piece in own for id_ in sequences[piece.sequence_id][piece.offset :][: piece.length]]
@@ -80,7 +81,7 @@ def test_documents_can_be_rebuilt_from_their_sequences(spark):
 def test_a_common_length_is_packed_tightly_whatever_the_layout(spark, capacity):
     draw = random.Random(5)
     lengths = [capacity // 4] * 400 + [draw.randint(1, 50) * capacity // 50 - 1 for _ in range(800)]
-    pieces = spark.createDataFrame([(n, 0, length) for n, length in enumerate(lengths)], "doc_id int, piece int, length int")
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id int, length int").selectExpr("*", "0 AS piece")
     packed = pack_pieces(pieces, capacity).collect()
     assert len(packed) == len(lengths)
     assert checked_sequences(packed, capacity) <= 1.03 * math.ceil(sum(lengths) / capacity)
@@ -89,7 +90,8 @@ def test_a_common_length_is_packed_tightly_whatever_the_layout(spark, capacity):
 
 def test_odd_pieces_and_clashing_columns(spark):
     rows = [(1, 0, 4, "a", "b")] * 3 + [(None, None, 8, None, None)] + [(2, 0, n, "a", "b") for n in (None, 0, 9)]
-    packed = pack_pieces(spark.createDataFrame(rows, "doc_id int, piece int, length int, rank string, Offset string"), 8)
+    pieces = spark.createDataFrame(rows, "doc_id int, piece int, length int, rank string, Offset string")
+    packed = pack_pieces(pieces, 8)
     assert packed.columns == ["doc_id", "piece", "length", "rank", "sequence_id", "offset"]
     found = packed.collect()
     assert_same_rows([row[:4] for row in found], [row[:4] for row in rows])

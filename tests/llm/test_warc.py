@@ -84,13 +84,15 @@ def test_no_cut_or_changed_byte_goes_unnoticed():
 def test_pages_come_back_whole_with_copies_as_revisits(spark, tmp_path, many_partitions):
     large, small, long = "é" * 500, "x" * 999, prose(1, 200_000)
     pages = [(n, f"http://example.org/{n}", large) for n in range(30)] + [(3, "http://example.org/3", large)]
-    pages += [(40, None, small), (41, "", small), (42, "a\r\nb: ü", None), (43, "u", ""), (None, "u", long), (44, "u", long)]
+    pages += [(40, None, small), (41, "", small), (42, "a\r\nb: ü", None), (43, "u", "")]
+    pages += [(None, "u", long), (44, "u", long)]
     pages += [(44, "u", long)] + [(100 + n, "u", prose(n)) for n in range(60)]
     folder = str(tmp_path / "web archive")
     manifest = write_warc(spark.createDataFrame(pages, PAGES.schema).selectExpr("*", "1 AS payload"), folder).collect()
     assert len(manifest) > 1 and sum(row.records for row in manifest) == len(pages)
 
-    records = materialize(read_warc(spark, folder).selectExpr("*", "bigint(fields['warc-page-id']) AS page_id"), "records")
+    records = read_warc(spark, folder).selectExpr("*", "bigint(fields['warc-page-id']) AS page_id")
+    records = materialize(records, "records")
     found = resolve_revisits(records, ["page_id", "payload"]).selectExpr(
         "page_id", "string(coalesce(original.payload, payload))", "original.page_id", "length(payload) > 0"
     )
@@ -109,7 +111,8 @@ def test_pages_come_back_whole_with_copies_as_revisits(spark, tmp_path, many_par
 
 def test_a_damaged_archive_fails_the_job_unless_problems_are_asked_for(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes((zstandard.compress(GOOD) * 2)[:-3])
-    assert_same_rows(read_warc(spark, str(tmp_path), strict=False).select("problem"), [(None,), ("the archive is cut off",)])
+    problems = read_warc(spark, str(tmp_path), strict=False).select("problem")
+    assert_same_rows(problems, [(None,), ("the archive is cut off",)])
     with pytest.raises(Exception, match="cut.warc.zst, byte [0-9]+: the archive is cut off"):
         read_warc(spark, str(tmp_path)).count()
 
