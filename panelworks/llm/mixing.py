@@ -46,6 +46,7 @@ def tempered_weights(
 
     A source up to the mean size weighs what it holds; one of x times the mean weighs x ** ``exponent`` times the mean.
     Sources below ``least_share`` of the corpus count together as ``OTHER_SOURCES``, which bounds what is collected.
+    That pool is never held back.
     """
     sizes = documents.select(column(source).cast("string").alias("source"), _size(size).alias("size"))
     least = least_share * (sizes.agg(F.sum("size")).first()[0] or 0)
@@ -53,12 +54,14 @@ def tempered_weights(
     supply = dict(by_source.groupBy(F.when(F.col("size") >= least, F.col("source"))).agg(F.sum("size")).collect())
     mean = sum(supply.values()) / max(len(supply), 1)
     quotas = {name: min(held, mean * (held / mean) ** exponent) for name, held in supply.items()}
+    if OTHER_SOURCES in supply:
+        quotas[OTHER_SOURCES] = supply[OTHER_SOURCES]
     unit = max(math.fsum(quotas.values()) / period, 1)
     return {name: int(quota / unit) for name, quota in quotas.items()}
 
 
 def period_schedule(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """Earliest deadline first over one period: for each ``stream`` (a place in ``weights``) and ``turn``, its ``phase``.
+    """Earliest deadline first over one period: the ``phase`` of each ``turn`` of a ``stream``, a place in ``weights``.
 
     Equal deadlines go to the first stream.
     """
@@ -148,8 +151,9 @@ def mix_sources(
     id_column: str = "doc_id",
     seed: int = 0,
 ) -> DataFrame:
-    """The rows that ``schedule_sources`` selects, in the order of its slots, with exactly the columns they came with."""
+    """The rows that ``schedule_sources`` selects, in the order of its slots, with just the columns they came with."""
     row, unpacked = whole_row(documents)
-    packed = documents.select(row, column(source).alias("source"), _size(size).alias("size"), column(id_column).alias("id"))
+    keys = column(source).alias("source"), _size(size).alias("size"), column(id_column).alias("id")
+    packed = documents.select(row, *keys)
     scheduled = schedule_sources(packed, weights, block_size, "source", "size", "id", seed)
     return scheduled.where("selected").orderBy("slot", "place").select(*unpacked)
