@@ -1,16 +1,18 @@
 """Near-duplicate documents: HyperMinHash bands propose pairs, their sketches screen them, and full sets confirm them.
 
 1. Every text is sketched where it lies. Documents with equal shingle sets continue as one.
-2. Documents that share a band form a bucket. Overlapping buckets are gathered into a neighbourhood, so that a document's
-   set travels to one task and not to one per band.
+2. Documents that share a band form a bucket. Overlapping buckets are gathered into a neighbourhood, so that a
+   document's set travels to one task and not to one per band.
 3. A task takes a neighbourhood and returns only enough links to connect it, never all pairs. A neighbourhood too large
    for a task is dealt into parts, twice and differently, which connects a group of near copies at linear cost.
-4. If a large neighbourhood is still not one component, the documents outside its largest component are compared with
-   all its parts. So no bucket is capped, and no pair that shares a band is skipped unless it is already connected.
+4. In large neighbourhoods, each document then counts the shingles that it shares with any other component. That rules
+   out most pairs exactly, such as all those that have only a passage in common, and tiles cover the rest. So no bucket
+   is capped, and no pair that shares a band is skipped unless it is connected already or cannot reach the threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -29,11 +31,13 @@ from panelworks.llm.arrays import (
     matrix_from_binary,
     matrix_to_binary,
     matrix_to_lists,
+    owners_of,
+    run_starts,
     to_binary,
 )
 from panelworks.llm.batches import column, with_kernel_columns
 from panelworks.llm.components import connected_components
-from panelworks.llm.scans import shuffle_partitions
+from panelworks.llm.tiles import map_tiles
 
 SKETCH_COLUMNS = {
     "n_shingles": pa.int64(),
@@ -44,6 +48,7 @@ SKETCH_COLUMNS = {
     "shingles": pa.binary(),
 }
 SET_KEY = ["set_high", "set_low"]
+MEMBER = ["hood", "id", "component", "n_shingles"]
 # A document weighs this many shingles more than it has, which bounds the documents in a part as well as its bytes.
 DOCUMENT_WEIGHT = 1024
 
@@ -74,7 +79,7 @@ def sketch_documents(
     text: str = "text",
     columns: tuple[str, ...] = ("n_shingles", "registers", "bands"),
 ) -> DataFrame:
-    """Add the chosen ``SKETCH_COLUMNS`` of each whole text. A text without words has no shingles and empty registers."""
+    """Add the chosen ``SKETCH_COLUMNS`` of each whole text. One without words has no shingles and empty registers."""
     width = hyperminhash.registers_per_band(settings.threshold, settings.miss)
 
     def describe(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
@@ -111,7 +116,8 @@ def spanning_links(tile: pa.Table, settings: MinHashSettings) -> pa.Table:
         if not len(others):
             continue
         estimate, buckets = hyperminhash.estimate_jaccard(registers[row], sizes[row], registers[others], sizes[others])
-        others = others[estimate >= threshold - settings.standard_errors * np.sqrt(threshold * (1 - threshold) / buckets)]
+        error = np.sqrt(threshold * (1 - threshold) / buckets)
+        others = others[estimate >= threshold - settings.standard_errors * error]
         if not len(others):
             continue
         held[sets[row]] = True
@@ -140,33 +146,79 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
 
 def _link_tiles(places: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     """``places`` lists under ``tiles`` where each id goes. Its set is fetched once, and copied only after that."""
-    rows = sets.join(places.hint("shuffle_hash"), "id").select("*", F.inline("tiles")).drop("id", "tiles")
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), "hood", "x", "y")
-    return spread.groupBy("hood", "x", "y").applyInArrow(lambda tile: spanning_links(tile, settings), "a long, b long")
+    rows = sets.join(places, "id").select("*", F.inline("tiles")).drop("id", "tiles")
+    return map_tiles(rows, ["hood", "x", "y"], lambda tile: spanning_links(tile, settings), "a long, b long")
 
 
 def _within_parts(neighbours: DataFrame, large: DataFrame) -> DataFrame:
     deal = "struct(x, pmod(xxhash64(x, id), coalesce(parts, 1)) AS y, true AS leads, true AS follows)"
     tiles = f"transform(IF(parts IS NULL, array(0L), array(0L, 1L)), x -> {deal})"
-    return neighbours.join(large, "hood", "left").selectExpr("hood", "id", "id AS component", f"{tiles} AS tiles")
-
-
-def _across_parts(neighbours: DataFrame, components: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Tiles in which each document outside its neighbourhood's largest component, a stray, meets every other."""
-    known = neighbours.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    known = materialize(known, "known")
-    weights = known.groupBy("hood", "component").agg(F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
-    open_hoods = weights.groupBy("hood").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("main"),
-        F.ceil(F.max("weight") / settings.part_shingles).alias("main_parts"),
-        F.ceil((F.sum("weight") - F.max("weight")) / settings.part_shingles).alias("stray_parts"),
+    places = neighbours.join(large, "hood", "left").selectExpr("hood", "id", "id AS component", f"{tiles} AS tiles")
+    return places.hint("shuffle_hash")
+
+
+def _shards(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each sorted set into ``parts`` ranges of hashes, so that equal shingles of a neighbourhood meet."""
+    for arrived in arrivals:
+        hashes, bounds = from_binary(arrived["shingles"], "<u8")
+        owners = owners_of(np.diff(bounds))
+        shard = (hashes >> np.uint64(33)).view(np.int64) * arrived["parts"].to_numpy()[owners] >> 31
+        starts = np.flatnonzero(run_starts(shard) | run_starts(owners))
+        cut = arrived.select(MEMBER).take(owners[starts]).append_column("shard", pa.array(shard[starts]))
+        yield cut.append_column("shingles", to_binary(hashes, np.append(starts, len(hashes))).cast(pa.binary()))
+
+
+def _count_shared(shard: pa.Table) -> pa.Table:
+    """How many of a shard's shingles each row ``holds``, and how many of those it ``shares`` with another component."""
+    hashes, bounds = from_binary(shard["shingles"], "<u8")
+    holders = np.repeat(shard["component"].to_numpy(), np.diff(bounds))
+    _, firsts, codes = np.unique(hashes, return_index=True, return_inverse=True)
+    is_shared = np.bincount(codes, holders != holders[firsts][codes]) > 0
+    counted = shard.select(MEMBER).append_column("holds", pa.array(np.diff(bounds)))
+    return counted.append_column("shares", pa.array(list_sums(is_shared[codes], bounds)))
+
+
+def _still_linkable(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The members that may yet link to another component of their neighbourhood, and whether each is ``far``.
+
+    A set of n shingles that shares s of them with other components is at most s / (n + p) similar to a set of theirs
+    with p unshared ones. That must reach the threshold for p = 0. A member is far if it does not for p = n - s, and
+    then it can only link to one with fewer unshared shingles than its own. So two far members never link.
+    """
+    key = ", ".join(f"{name} long" for name in MEMBER)
+    held = sets.select("id", "shingles").join(members, "id")
+    shards = held.mapInArrow(_shards, f"{key}, shard long, shingles binary")
+    counts = map_tiles(shards, ["hood", "shard"], _count_shared, f"{key}, holds long, shares long")
+    share, least = F.col("share"), threshold - 1e-9
+    shares = counts.groupBy(*MEMBER).agg((F.sum("shares") / F.sum("holds")).alias("share"))
+    return shares.where(share >= least).select(*MEMBER, (share / (2 - share) < least).alias("far"))
+
+
+def _across_parts(members: DataFrame, part_shingles: int) -> DataFrame:
+    """Tiles in which every two members meet, unless both are far or both lie in the neighbourhood's largest component.
+
+    These two facts are the bits of a member's kind. Each kind is dealt into parts, and a tile is two parts whose kinds
+    have no bit in common.
+    """
+    weight = f"n_shingles + {DOCUMENT_WEIGHT}"
+    weights = members.groupBy("hood", "component").agg(
+        F.expr(f"sum(IF(far, 0, {weight})) AS near_weight"), F.expr(f"sum(IF(far, {weight}, 0)) AS far_weight")
+    )
+    hoods = weights.groupBy("hood").agg(
+        F.expr("max(struct(near_weight + far_weight, component, near_weight, far_weight)) AS main"),
+        F.expr("sum(near_weight) AS near_weight"),
+        F.expr("sum(far_weight) AS far_weight"),
     )
-    # Strays make up the parts from 0, and the largest component those after them. A tile is two parts x <= y.
-    part = "IF(component = main, stray_parts + pmod(xxhash64(id), main_parts), pmod(xxhash64(id), stray_parts))"
-    tile = "struct(least(part, other) AS x, greatest(part, other) AS y, part <= other AS leads, part >= other AS follows)"
-    tiles = f"transform(sequence(0, stray_parts - 1 + IF(component = main, 0, main_parts)), other -> {tile})"
-    placed = known.join(materialize(open_hoods.where("stray_parts > 0"), "open"), "hood")
-    return placed.withColumn("part", F.expr(part)).selectExpr("hood", "id", "component", f"{tiles} AS tiles")
+    by_kind = "array(near_weight - main.near_weight, far_weight - main.far_weight, main.near_weight, main.far_weight)"
+    counts = f"transform({by_kind}, weight -> int(ceil(weight / {part_shingles}))) AS counts"
+    placed = members.join(materialize(hoods.selectExpr("hood", "main.component AS main", counts), "kinds"), "hood")
+    # A part's number holds its kind in its last two bits.
+    parts = "transform(counts, (count, kind) -> transform(array_repeat(0, count), (_, number) -> 4L * number + kind))"
+    roles = "part <= other AS leads, part >= other AS follows"
+    tile = f"struct(least(part, other) AS x, greatest(part, other) AS y, {roles})"
+    tiles = f"transform(filter(flatten({parts}), other -> other & own = 0), other -> {tile}) AS tiles"
+    dealt = "int(far) + 2 * int(component = main) AS own", "4 * pmod(xxhash64(id), counts[own]) + own AS part"
+    return placed.selectExpr("*", *dealt).selectExpr("hood", "id", "component", tiles)
 
 
 def near_duplicate_components(
@@ -195,7 +247,10 @@ def near_duplicate_components(
 
     components = connected_components(_link_tiles(_within_parts(neighbours, large), sets, settings))
     if not large.isEmpty():
-        places = _across_parts(neighbours.join(large, "hood", "left_semi"), components, settings)
+        members = neighbours.join(large, "hood").join(components, "id", "left")
+        members = members.withColumn("component", F.coalesce("component", "id"))
+        members = materialize(_still_linkable(members, sets, settings.threshold), "linkable")
+        places = _across_parts(members, settings.part_shingles)
         components = connected_components(_link_tiles(places, sets, settings).union(components))
 
     of_set = distinct.join(components, "id", "left").select(*SET_KEY, F.coalesce("component", "id").alias("first"))

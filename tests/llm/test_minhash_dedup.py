@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from panelworks.llm import hyperminhash
+from panelworks.llm import hyperminhash, minhash_dedup
 from panelworks.llm.components import connected_components
 from panelworks.llm.minhash_dedup import MinHashSettings, drop_near_duplicates, near_duplicate_components
 from tests.compare import assert_same_rows
@@ -29,7 +29,8 @@ def all_pairs_result(texts, size, percent):
 def sketch_pairs(size, shared, trials):
     hashes = np.random.default_rng(size).integers(0, 2**64, (trials, 2, size), np.uint64)
     hashes[:, 1, :shared] = hashes[:, 0, :shared]
-    return hyperminhash.sketch(hyperminhash.ShingleSets(hashes.ravel(), np.full(2 * trials, size))).reshape(trials, 2, -1)
+    sets = hyperminhash.ShingleSets(hashes.ravel(), np.full(2 * trials, size))
+    return hyperminhash.sketch(sets).reshape(trials, 2, -1)
 
 
 def test_a_register_holds_the_leading_zeros_and_the_next_bits_of_the_smallest_hash():
@@ -74,12 +75,28 @@ def test_groups_too_large_for_one_task_lose_no_link(spark):
     base = prose(1, 150)
     strays = [edited(base, 5, seed) for seed in range(30)]
     texts = [base] * 100 + [edited(base, 1 + seed % 3, 100 + seed) for seed in range(90)] + strays
-    texts += [edited(stray, 2, 200 + seed) for seed, stray in enumerate(strays)] + [prose(seed) for seed in range(2, 40)]
+    texts += [edited(stray, 2, 200 + seed) for seed, stray in enumerate(strays)]
+    texts += [prose(seed) for seed in range(2, 40)]
     random.Random(1).shuffle(texts)
     found = near_duplicate_components(documents(spark, texts), MinHashSettings(part_shingles=12_000))
     assert_same_rows(found, all_pairs_result(texts, 5, 80))
 
 
+def test_documents_that_only_share_a_passage_are_not_tiled_pair_by_pair(spark, monkeypatch):
+    placements, link_tiles = [], minhash_dedup._link_tiles
+
+    def watch(places, *others):
+        placements.append(places.selectExpr("explode(tiles)").count())
+        return link_tiles(places, *others)
+
+    monkeypatch.setattr(minhash_dedup, "_link_tiles", watch)
+    texts = [f"{prose(0, 160)} {prose(seed, 22)}" for seed in range(1, 301)]
+    texts += [f"{text} more" for text in texts[:5]]
+    found = near_duplicate_components(documents(spark, texts), MinHashSettings(part_shingles=12_500))
+    assert_same_rows(found, all_pairs_result(texts, 5, 80))
+    assert len(placements) == 2 and max(placements) <= 2 * len(texts)
+
+
 def test_null_ids_and_repeated_rows_stay_with_all_their_columns(spark):
     text = prose(1)
     rows = [(None, text, "a"), (1, text, "b"), (1, text, "b"), (2, text, "c"), (2, text, "c"), (3, None, None)]
