@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelworks.folders import materialize
 from panelworks.functions.sql import quoted
 
 SPLIT_BYTES = 64 << 20
@@ -31,9 +32,18 @@ def input_splits(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < UNKNOWN_BYTES) // SPLIT_BYTES
 
 
+def _task_count(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism + input_splits(rows)
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal rows out evenly ``by`` SQL expressions, to a task for each core and one more for each split of the input."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism + input_splits(rows), *map(F.expr, by))
+    return rows.repartition(_task_count(rows), *map(F.expr, by))
+
+
+def materialize_summary(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` an aggregate's result in as many files as its input warrants, not one per shuffle partition."""
+    return materialize(rows.coalesce(_task_count(rows)), label)
 
 
 def partition_for_growth(rows: DataFrame, *by: str) -> DataFrame:
