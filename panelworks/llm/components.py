@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.folders import materialize
+from panelworks.operators.partitions import materialize_summary
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,12 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     while True:
         ordered = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("lower"))
-        edges = materialize(ordered.where("id > lower").distinct(), "links")
+        edges = materialize_summary(ordered.where("id > lower").distinct(), "links")
         ends = edges.selectExpr("inline(array(struct(id, lower, 1 AS down), struct(lower AS id, lower, 0 AS down)))")
         nodes = ends.groupBy("id").agg(
             F.min("lower").alias("parent"), F.expr("max(down) = 1 AND count(*) > 1").alias("unsettled")
         )
-        nodes = materialize(nodes, "parents")
+        nodes = materialize_summary(nodes, "parents")
         if nodes.where("unsettled").isEmpty():
             return edges.withColumnRenamed("lower", "component")
         of_lower = nodes.selectExpr("id AS lower", "parent AS b")

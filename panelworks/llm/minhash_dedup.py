@@ -38,6 +38,7 @@ from panelworks.llm.arrays import (
 from panelworks.llm.batches import column, with_kernel_columns
 from panelworks.llm.components import connected_components
 from panelworks.llm.tiles import map_tiles
+from panelworks.operators.partitions import materialize_summary
 
 SKETCH_COLUMNS = {
     "n_shingles": pa.int64(),
@@ -138,10 +139,10 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     """
     members = distinct.select("id", "n_shingles", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    shared = members.join(materialize(buckets.drop("size"), "buckets").hint("shuffle_hash"), "band")
+    shared = members.join(materialize_summary(buckets.drop("size"), "buckets").hint("shuffle_hash"), "band")
     nearby = materialize(shared.withColumn("first", F.min("first").over(Window.partitionBy("id"))), "members")
-    hoods = materialize(nearby.groupBy("band").agg(F.min("first").alias("hood")), "hoods")
-    return materialize(nearby.join(hoods, "band").select("hood", "id", "n_shingles").distinct(), "neighbours")
+    hoods = materialize_summary(nearby.groupBy("band").agg(F.min("first").alias("hood")), "hoods")
+    return materialize_summary(nearby.join(hoods, "band").select("hood", "id", "n_shingles").distinct(), "neighbours")
 
 
 def _link_tiles(places: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -211,14 +212,14 @@ def _across_parts(members: DataFrame, part_shingles: int) -> DataFrame:
     )
     by_kind = "array(near_weight - main.near_weight, far_weight - main.far_weight, main.near_weight, main.far_weight)"
     counts = f"transform({by_kind}, weight -> int(ceil(weight / {part_shingles}))) AS counts"
-    placed = members.join(materialize(hoods.selectExpr("hood", "main.component AS main", counts), "kinds"), "hood")
+    kinds = materialize_summary(hoods.selectExpr("hood", "main.component AS main", counts), "kinds")
     # A part's number holds its kind in its last two bits.
     parts = "transform(counts, (count, kind) -> transform(array_repeat(0, count), (_, number) -> 4L * number + kind))"
     roles = "part <= other AS leads, part >= other AS follows"
     tile = f"struct(least(part, other) AS x, greatest(part, other) AS y, {roles})"
     tiles = f"transform(filter(flatten({parts}), other -> other & own = 0), other -> {tile}) AS tiles"
     dealt = "int(far) + 2 * int(component = main) AS own", "4 * pmod(xxhash64(id), counts[own]) + own AS part"
-    return placed.selectExpr("*", *dealt).selectExpr("hood", "id", "component", tiles)
+    return members.join(kinds, "hood").selectExpr("*", *dealt).selectExpr("hood", "id", "component", tiles)
 
 
 def near_duplicate_components(
@@ -236,20 +237,20 @@ def near_duplicate_components(
     sketches = materialize(sketched.drop("text"), "sketches")
     linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     distinct = linkable.groupBy(*SET_KEY, "n_shingles").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    distinct = materialize(distinct, "sets")
+    distinct = materialize_summary(distinct, "sets")
 
     neighbours = _neighbourhoods(distinct)
     candidates = texts.join(neighbours.select("id").hint("shuffle_hash"), "id", "left_semi")
     sets = sketch_documents(candidates, settings, columns=("n_shingles", "registers", "bands", "shingles"))
     sets = materialize(sets.drop("text").where("n_shingles > 0"), "shingles")
     parts = F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT) / settings.part_shingles)
-    large = materialize(neighbours.groupBy("hood").agg(parts.alias("parts")).where("parts > 1"), "large")
+    large = materialize_summary(neighbours.groupBy("hood").agg(parts.alias("parts")).where("parts > 1"), "large")
 
     components = connected_components(_link_tiles(_within_parts(neighbours, large), sets, settings))
     if not large.isEmpty():
         members = neighbours.join(large, "hood").join(components, "id", "left")
         members = members.withColumn("component", F.coalesce("component", "id"))
-        members = materialize(_still_linkable(members, sets, settings.threshold), "linkable")
+        members = materialize_summary(_still_linkable(members, sets, settings.threshold), "linkable")
         places = _across_parts(members, settings.part_shingles)
         components = connected_components(_link_tiles(places, sets, settings).union(components))
 
