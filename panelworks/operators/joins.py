@@ -3,28 +3,19 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.sql import quoted
 from panelworks.operators.partitions import estimated_bytes
+from panelworks.session import byte_setting
 
 # A key is hot if it holds more than one of this many pieces of an average task, and more than the least piece.
 PIECES_PER_TASK = 4
 LEAST_PIECE_ROWS = 10_000
 
-_BYTE_UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) << _BYTE_UNITS[unit]
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's broadcast threshold.
@@ -32,7 +23,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark's estimate from file sizes settles it for small inputs. It knows nothing of what filters and aggregates leave
     of a large one, so then the rows are measured.
     """
-    limit = broadcast_limit(rows.sparkSession)
+    limit = byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit < 0:
         return False
     if estimated_bytes(rows) <= limit:

@@ -12,10 +12,12 @@ from pyspark.sql.types import StructType
 
 from panelworks.folders import materialize
 from panelworks.functions.sql import quoted
+from panelworks.session import byte_setting
 
 SPLIT_BYTES = 64 << 20
 # What Spark reports for an input whose size it does not know.
 UNKNOWN_BYTES = 2**63 - 1
+LEAST_FILE_BYTES = 4 << 20
 LONGEST_SEQUENCE = 65_536
 OUTPUT_BATCH_BYTES = 8 << 20
 
@@ -25,15 +27,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def input_splits(rows: DataFrame) -> int:
+def input_splits(rows: DataFrame, split_bytes: int | None = None) -> int:
     """How many tasks' worth of files lie behind ``rows``."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
-    return sum(size for size in sizes if size < UNKNOWN_BYTES) // SPLIT_BYTES
+    return sum(size for size in sizes if size < UNKNOWN_BYTES) // (split_bytes or SPLIT_BYTES)
 
 
-def _task_count(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism + input_splits(rows)
+def _task_count(rows: DataFrame, split_bytes: int | None = None) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism + input_splits(rows, split_bytes)
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
@@ -43,7 +45,8 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
 def materialize_summary(rows: DataFrame, label: str) -> DataFrame:
     """``materialize`` an aggregate's result in as many files as its input warrants, not one per shuffle partition."""
-    return materialize(rows.coalesce(_task_count(rows)), label)
+    task_bytes = byte_setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return materialize(rows.coalesce(_task_count(rows, max(task_bytes, LEAST_FILE_BYTES))), label)
 
 
 def partition_for_growth(rows: DataFrame, *by: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -31,6 +32,8 @@ RECOMMENDED_SETTINGS = COMPILABLE_CODE | {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_BYTE_UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master`` the one given to ``spark-submit`` applies."""
@@ -38,6 +41,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A size setting such as ``64MB`` in bytes; negative if it is turned off."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(amount) << _BYTE_UNITS[unit]
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to the jobs that run within the block."""
