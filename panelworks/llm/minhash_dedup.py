@@ -214,10 +214,10 @@ def _across_parts(members: DataFrame, part_shingles: int) -> DataFrame:
     counts = f"transform({by_kind}, weight -> int(ceil(weight / {part_shingles}))) AS counts"
     kinds = materialize_summary(hoods.selectExpr("hood", "main.component AS main", counts), "kinds")
     # A part's number holds its kind in its last two bits.
-    parts = "transform(counts, (count, kind) -> transform(array_repeat(0, count), (_, number) -> 4L * number + kind))"
+    partners = "transform(array_repeat(0, IF(kind & own = 0, count, 0)), (_, number) -> 4L * number + kind)"
     roles = "part <= other AS leads, part >= other AS follows"
     tile = f"struct(least(part, other) AS x, greatest(part, other) AS y, {roles})"
-    tiles = f"transform(filter(flatten({parts}), other -> other & own = 0), other -> {tile}) AS tiles"
+    tiles = f"transform(flatten(transform(counts, (count, kind) -> {partners})), other -> {tile}) AS tiles"
     dealt = "int(far) + 2 * int(component = main) AS own", "4 * pmod(xxhash64(id), counts[own]) + own AS part"
     return members.join(kinds, "hood").selectExpr("*", *dealt).selectExpr("hood", "id", "component", tiles)
 
