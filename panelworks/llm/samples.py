@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelworks.llm.batches import utf8
@@ -19,6 +19,20 @@ class SampleSize:
     text_bytes: int
 
 
+def _smallest_draws(drawn: DataFrame, count: int) -> list[Row]:
+    """The ``count`` smallest distinct draws with their texts' lengths.
+
+    Draws are uniform, so only the rows below a cut-off need to be sorted. It is raised if copies leave too few.
+    """
+    width = 4 * count * 2**64 // max(drawn.count(), 1)
+    while True:
+        low = drawn.where(F.col("draw") <= min(width, 2**64 - 1) - 2**63).select("draw", F.length("text"))
+        first = low.distinct().orderBy("draw").limit(count).collect()
+        if len(first) == count or width >= 2**64:
+            return first
+        width *= 16
+
+
 def sample_texts(rows: DataFrame, text: str, size: SampleSize, seed: int = 0) -> DataFrame:
     """Distinct whole texts with the smallest hashes, as the column ``text``. A null is the empty text.
 
@@ -26,7 +40,7 @@ def sample_texts(rows: DataFrame, text: str, size: SampleSize, seed: int = 0) ->
     likelier than any other. It is chosen on hashes and lengths; only the chosen texts are shuffled.
     """
     drawn = rows.select(utf8(text).alias("text")).withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    first = drawn.select("draw", F.length("text")).distinct().orderBy("draw").limit(size.texts).collect()
+    first = _smallest_draws(drawn, size.texts)
     bytes_before = accumulate((length for _, length in first), initial=0)
     chosen = [draw for (draw, _), before in zip(first, bytes_before) if before < size.text_bytes]
     in_sample = F.col("draw") <= chosen[-1] if chosen else F.lit(False)

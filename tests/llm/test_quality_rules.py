@@ -98,7 +98,7 @@ def test_a_sample_is_bounded_distinct_and_independent_of_layout(spark):
     texts = [f"text {number:05}" for number in range(100)]
     sample = sample_texts(documents(spark, texts), "text", SampleSize(10, 10**6)).collect()
     assert len(set(sample)) == 10
-    assert_same_rows(sample_texts(documents(spark, texts[::-1] * 3), "text", SampleSize(10, 10**6)), sample)
+    assert_same_rows(sample_texts(documents(spark, texts[::-1] * 30), "text", SampleSize(10, 10**6)), sample)
     assert sample_texts(documents(spark, texts), "text", SampleSize(10, 35)).count() == 4
 
 
