@@ -102,6 +102,18 @@ def pack_pieces(
     return packed.unionByName(stored.where("size IS NULL").select(*unpacked), allowMissingColumns=True)
 
 
+def pack_documents(
+    documents: DataFrame, tokenizer: str, capacity: int, end_id: int, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``token_pieces`` with the places that ``pack_pieces`` gives them. The tokens are made once and shuffled once."""
+    pieces = token_pieces(documents, tokenizer, capacity, end_id, id_column, text).withColumnRenamed(id_column, "id")
+    # Serial numbers tell repeated rows apart. Once stored, they are the same for every task that reads them.
+    pieces = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()), "tokens")
+    places = pack_pieces(pieces.drop("ids", "start"), capacity, ["id", "piece"])
+    places = places.select("serial", "sequence_id", "offset").hint("shuffle_hash")
+    return pieces.join(places, "serial").drop("serial").withColumnRenamed("id", id_column)
+
+
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` that attention masks need."""
     piece = F.struct("offset", column(id_column).alias("id"), "length", "ids")

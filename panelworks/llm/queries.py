@@ -35,15 +35,10 @@ BLOCK_DOCUMENTS = 4
 FOLDS = 5
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies, with a checksum of its token ids in place of the ids."""
-    pieces = token_pieces(documents, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
-
-
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Pack all documents into as few sequences of 1,024 tokens as possible, and say where each piece lies."""
-    return packing_layout(read_table(spark, tables, DOCUMENTS))
+    """Pack all documents into as few sequences of 1,024 tokens as possible: each piece's place and checksum."""
+    pieces = token_pieces(read_table(spark, tables, DOCUMENTS), PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def archived_pages(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
@@ -77,11 +72,12 @@ def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     documents = read_table(spark, tables, DOCUMENTS)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = apply_cascade(documents, plan_cascade(documents), report=counts)
-    return judged.selectExpr("doc_id", *counts, "n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed", "kept")
+    base_failed = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed"
+    return judged.selectExpr("doc_id", *counts, base_failed, "kept")
 
 
 def source_schedule(spark: SparkSession, tables: str) -> DataFrame:
-    """Give every document its slot in a mixture that holds back dominant sources, and say whether the mixture has it."""
+    """Give every document its slot in a mixture that holds back dominant sources, and say whether it is selected."""
     documents = read_table(spark, tables, DOCUMENTS).select("doc_id", "source")
     return schedule_sources(documents, tempered_weights(documents), BLOCK_DOCUMENTS)
 
@@ -100,7 +96,10 @@ def document_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count every document's bytes and tokens, and mark those that exceed a context of 4,096 tokens."""
     return count_tokens(read_table(spark, tables, DOCUMENTS), COUNTING_TOKENIZER).selectExpr(
-        "doc_id", "coalesce(octet_length(text), 0L) AS n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit"
+        "doc_id",
+        "coalesce(octet_length(text), 0L) AS n_bytes",
+        "n_tokens",
+        f"n_tokens > {CONTEXT_TOKENS} AS over_limit",
     )
 
 

@@ -15,9 +15,10 @@ from panelworks.folders import Folder, scratch_path, write_table
 from panelworks.llm.batches import whole_row
 from panelworks.llm.minhash_dedup import MinHashSettings, drop_near_duplicates
 from panelworks.llm.mixing import mix_sources, tempered_weights
+from panelworks.llm.packing import pack_documents
 from panelworks.llm.quality_classifier import fit_quality_model, score_quality
 from panelworks.llm.quality_rules import apply_cascade, plan_cascade
-from panelworks.llm.queries import BLOCK_DOCUMENTS, DOCUMENTS, packing_layout
+from panelworks.llm.queries import BLOCK_DOCUMENTS, DOCUMENTS, END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_TOKENS
 from panelworks.sources.tables import read_table
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
@@ -49,8 +50,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Give each piece of each document its sequence and offset. A null or empty text is one end-of-document token."""
-    return packing_layout(docs)
+    """Each piece of each document with its sequence, offset and token ``ids``. A null or empty text is an end token."""
+    packed = pack_documents(docs, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return packed.selectExpr(
+        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
+    )
 
 
 def run_stages(spark: SparkSession, tables: str, stages: Sequence[Stage], work_dir: str | None = None) -> DataFrame:

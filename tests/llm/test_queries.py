@@ -73,10 +73,12 @@ def test_token_counts_are_those_of_whole_texts(spark, tables):
     assert_same_rows(queries.document_token_counts(spark, tables), expected)
 
 
-@pytest.mark.parametrize(("module", "query"), [(chat, queries.rendered_conversations), (mixing, queries.source_schedule)])
+@pytest.mark.parametrize(
+    ("module", "query"), [(chat, queries.rendered_conversations), (mixing, queries.source_schedule)]
+)
 def test_chat_and_mixing_need_no_python_and_no_single_task(spark, tables, monkeypatch, module, query):
     plans, materialize = [], module.materialize
-    monkeypatch.setattr(module, "materialize", lambda rows, label: plans.append(plan_of(rows)) or materialize(rows, label))
+    monkeypatch.setattr(module, "materialize", lambda rows, as_: plans.append(plan_of(rows)) or materialize(rows, as_))
     result = query(spark, tables)
     forbidden = "Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop|SinglePartition"
     assert not re.search(forbidden, "".join([*plans, plan_of(result)])) and result.count() > 0
@@ -96,7 +98,8 @@ def test_toxicity_is_found_without_the_held_out_labels(spark, tables, tmp_path):
     outcomes = Counter((row["toxic"], predicted[row["doc_id"]]) for row in labels if is_held_out(row["doc_id"]))
     assert outcomes[1, 1] > outcomes[1, 0] and outcomes[0, 1] <= 1
     flipped = [row | {"toxic": 1 - row["toxic"]} if is_held_out(row["doc_id"]) else row for row in labels]
-    pq.write_table(pa.Table.from_pylist(flipped, pq.read_schema(f"{tables}/labels.parquet")), tmp_path / "labels.parquet")
+    schema = pq.read_schema(f"{tables}/labels.parquet")
+    pq.write_table(pa.Table.from_pylist(flipped, schema), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{tables}/documents.parquet")
     assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), rows)
 
@@ -114,6 +117,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert (ruled, distinct) == (set(range(204)), set(range(200)))
     assert distinct > mixed and all(number % 10 < 8 for number in distinct - mixed)
     assert {row.doc_id for row in packed} == mixed and checked_sequences(packed, 1024)
+    ids = np.frombuffer(b"".join(row.ids for row in sorted(packed) if row.doc_id == 199), "<u4")
+    assert ids.tolist() == [*whole_text_encoder(queries.PACKING_TOKENIZER)(clean[199]), 2]
 
 
 def test_stages_keep_repeated_rows_and_columns_with_clashing_names(spark):
