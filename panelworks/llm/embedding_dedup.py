@@ -5,8 +5,9 @@
    cosine reaches the threshold. A pair is looked at in the first table where it shares a bucket and in no other.
 3. Full vectors are fetched only for rows with a suspect pair, and those pairs are recomputed in double precision.
 
-Tasks return counts and spanning links, never pairs. A bucket too large for a task is cut into tiles that cover all its
-pairs, so nothing is capped. Exact counts within a group of near copies take time that grows with its square.
+Tasks return counts and spanning links, never pairs. In a bucket too large for a task, the vectors within half the
+threshold's angle of a pivot form a ball. By the triangle inequality they are all linked, so a tight group of near
+copies is counted at linear cost. The bucket's other pairs are covered by tiles, so nothing is capped.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from panelworks.llm.batches import column
 from panelworks.llm.binary_codes import Quantizer, error_squares, estimate_products, standard_errors
 from panelworks.llm.components import connected_components
 from panelworks.llm.tiles import map_tiles
+from panelworks.operators.partitions import materialize_summary
 
 BUCKET = ["dimension", "table", "bucket"]
 TILE = [*BUCKET, "x", "y"]
@@ -134,6 +136,9 @@ class _Kernels:
         if tile["x"][0] != tile["y"][0]:
             part = tile["part"].to_numpy()[rows]
             suspects &= part[:, None] != part
+        if tile["ball"].null_count < len(tile):
+            ball, has_ball = tile["ball"].fill_null(0).to_numpy()[rows], tile["ball"].is_valid().to_numpy()[rows]
+            suspects &= ~((ball[:, None] == ball) & has_ball[:, None] & has_ball)
         for bucket in _matrix(tile["earlier"])[rows].T if len(rows) else ():
             open_rows = np.flatnonzero(suspects.any(axis=1))
             suspects[open_rows] &= bucket[open_rows, None] != bucket
@@ -157,14 +162,58 @@ class _Kernels:
         return found.filter(linked.any(axis=1))
 
 
+def _members(index: DataFrame) -> DataFrame:
+    return index.select("*", F.posexplode("buckets").alias("table", "bucket"))
+
+
+def _balls(index: DataFrame, vectors: DataFrame, settings: EmbeddingSettings) -> DataFrame:
+    """Each ``id`` that is close to the pivot of its most crowded bucket, with that pivot's id as its ``ball``."""
+    members = _members(index)
+    crowds = members.groupBy(*BUCKET).agg(F.expr("count(*) AS size"), F.expr("min_by(id, xxhash64(id)) AS ball"))
+    crowds = materialize_summary(crowds.where(F.col("size") > settings.tile_rows), "crowds")
+    if crowds.isEmpty():
+        return crowds.selectExpr("ball AS id", "ball").limit(0)
+    chosen = members.join(crowds, BUCKET).groupBy("id").agg(F.expr("max(struct(size, ball)).ball AS ball"))
+    paired = chosen.join(vectors, "id").join(vectors.selectExpr("id AS ball", "vector AS pivot"), "ball")
+    dot = "aggregate(zip_with({}, {}, (x, y) -> double(x) * y), 0D, (total, term) -> total + term)".format
+    # A vector whose squares overflow or lose their digits is left to the tiles, which scale it first.
+    norms = [F.sqrt(F.expr(dot(name, name))) for name in ("vector", "pivot")]
+    in_range = norms[0].between(1e-100, 1e100) & norms[1].between(1e-100, 1e100)
+    half_angle = math.sqrt((1 + settings.threshold) / 2) + 1e-9
+    close = in_range & (F.expr(dot("vector", "pivot")) >= half_angle * norms[0] * norms[1])
+    return materialize(paired.where(close).select("id", "ball"), "balls")
+
+
 def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
-    """Each vector's codes once for every tile of its buckets. A tile is two parts ``x <= y`` of a bucket."""
-    members = index.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    parts = members.groupBy(*BUCKET).agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where("parts > 1")
-    placed = members.join(materialize(parts, "large"), BUCKET, "left").fillna(1, ["parts"])
-    paired = placed.selectExpr("*", "pmod(xxhash64(id), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
+    """Each vector's codes once for every tile of its buckets. A tile is two parts ``x <= y`` of a bucket.
+
+    The members of a large bucket's ``main`` ball make up its last parts, which need not meet each other.
+    """
+    members = _members(index)
+    sizes = members.groupBy(*BUCKET, "ball").count().groupBy(*BUCKET).agg(
+        F.expr("sum(count) AS size"), F.expr("max(struct(count, ball)) FILTER (WHERE ball IS NOT NULL) AS main")
+    )
+    large = sizes.where(F.col("size") > tile_rows).selectExpr(
+        *BUCKET,
+        "main.ball AS main",
+        f"ceil(main.count / {tile_rows}) AS main_parts",
+        f"ceil((size - coalesce(main.count, 0)) / {tile_rows}) AS parts",
+    )
+    placed = members.join(materialize_summary(large, "large"), BUCKET, "left").fillna({"parts": 1, "main_parts": 0})
+    paired = placed.where("parts > 0").selectExpr(
+        "*",
+        "IF(ball = main, parts + pmod(xxhash64(id), main_parts), pmod(xxhash64(id), parts)) AS part",
+        "explode(sequence(0, parts - 1 + IF(ball = main, 0, main_parts))) AS other",
+    )
     tile = [*BUCKET, "least(part, other) AS x", "greatest(part, other) AS y"]
-    return paired.selectExpr(*tile, "part", "id", "codes", "factors", "slice(buckets, 1, table) AS earlier")
+    return paired.selectExpr(*tile, "part", "id", "ball", "codes", "factors", "slice(buckets, 1, table) AS earlier")
+
+
+def _ball_links(balls: DataFrame, copies: DataFrame) -> DataFrame:
+    """As ``confirm`` does for a tile: each member of a ball, its pivot, and its links to the other members."""
+    members = balls.join(copies, "id")
+    sizes = materialize_summary(members.groupBy("ball").agg(F.sum("copies").alias("size")), "sizes")
+    return members.join(sizes, "ball").selectExpr("id AS a", "ball AS b", "size - copies AS links")
 
 
 def embedding_components(
@@ -185,16 +234,19 @@ def embedding_components(
     halves = {half: F.xxhash64(F.lit(half), "vector") for half in ("high", "low")}
     named = materialize(rows.where(usable).dropDuplicates(["id"]).withColumns(halves), "vectors")
     copies = named.groupBy(*halves).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    copies = materialize(copies, "copies")
+    copies = materialize_summary(copies, "copies")
     distinct = named.join(copies.select("id", "copies"), "id").select("id", "copies", "vector")
 
     kernels = _Kernels(settings, copies.count())
     coded = distinct.withColumn("dimension", F.size("vector")).mapInArrow(
         kernels.index, "id long, dimension int, codes binary, factors binary, buckets array<int>"
     )
-    tiles = _tiles(materialize(coded, "codes"), settings.tile_rows)
+    index = materialize(coded, "codes")
+    balls = _balls(index, named, settings)
+    tiles = _tiles(index.join(balls, "id", "left"), settings.tile_rows)
     suspects = map_tiles(tiles, TILE, kernels.screen, tiles.schema).join(distinct, "id")
-    found = materialize(map_tiles(suspects, TILE, kernels.confirm, "a long, b long, links long"), "found")
+    confirmed = map_tiles(suspects, TILE, kernels.confirm, "a long, b long, links long")
+    found = materialize(confirmed.union(_ball_links(balls, copies)), "found")
 
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     results = copies.join(links, "id", "left").join(connected_components(found), "id", "left")

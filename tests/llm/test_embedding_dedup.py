@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from panelworks.llm import embedding_dedup
 from panelworks.llm.binary_codes import Quantizer, error_squares, estimate_products, standard_errors
 from panelworks.llm.embedding_dedup import EmbeddingSettings, embedding_components
 from tests.compare import assert_same_rows
@@ -74,6 +75,23 @@ def test_groups_too_large_for_one_task_are_counted_exactly(spark):
     assert_same_rows(found, all_pairs_result(vectors))
 
 
+def test_a_tight_group_is_counted_exactly_without_tiling_its_pairs(spark, monkeypatch):
+    placements, map_tiles = [], embedding_dedup.map_tiles
+
+    def watch(rows, *others):
+        placements.append(rows.count())
+        return map_tiles(rows, *others)
+
+    monkeypatch.setattr(embedding_dedup, "map_tiles", watch)
+    random, settings = np.random.default_rng(4), EmbeddingSettings(miss=1e-7, tile_rows=50)
+    others = unit(random.standard_normal((200, 32)))
+    cosines = np.concatenate([np.full(1500, 0.995), random.uniform(0.88, 0.98, 12)])[:, None]
+    near = at_cosine(np.tile(others[0], (len(cosines), 1)), cosines, random)
+    vectors = random.permutation(np.vstack([others, near, near[:20]]))
+    assert_same_rows(embedding_components(table(spark, vectors), settings), all_pairs_result(vectors))
+    assert placements[0] < 3 * settings.tables(len(vectors))[0] * len(vectors)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300]), (23, [-1.0, -1.0])]
