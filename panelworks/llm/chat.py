@@ -5,13 +5,15 @@ repeat the early turns many times, so only maximal conversations are rendered: t
 
 A rolling 128-bit hash names every prefix of every conversation. Turn k adds the hash of (k, role, text) to it by
 exclusive or, so the hash can be computed by a running total and a turn can be taken out of it again.
+
+The collapse shuffles hashes only. Text is shuffled once, for rendering, unless its conversation must be cut in parts.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.folders import materialize
@@ -20,6 +22,9 @@ from panelworks.llm.scans import XOR, running_totals
 
 UNKNOWN_ROLE = "unknown"
 TURNS_PER_PART = 1024
+HALVES = ("high", "low")
+PART = ["conv_id", "part"]
+TURN_ORDER = ["turn", "content_high", "content_low"]
 
 
 class TurnColumns(NamedTuple):
@@ -49,32 +54,55 @@ def _turns(log: DataFrame, names: TurnColumns) -> DataFrame:
         F.coalesce(column(names.role), F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce(column(names.text), F.lit("")).alias("text"),
     )
-    content = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
-    return turns.where("conv_id IS NOT NULL").withColumn("content", content)
+    return turns.where("conv_id IS NOT NULL")
+
+
+def _with_content(turns: DataFrame) -> DataFrame:
+    return turns.withColumns({f"content_{half}": F.xxhash64(F.lit(half), "role", "text") for half in HALVES})
+
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``, so that no part of a conversation has more than ``turns_per_part`` rows.
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each distinct turn, without its text: its ``position`` from 1, and the hashes ``before`` and ``through`` it."""
-    keys = ["conv_id", "turn", "content"]
-    ordered = turns.select(*keys).distinct().repartitionByRange(*keys)
+    A conversation with more rows is ranked range by range, and its distinct turns fill one part after another.
+    """
+    sizes = turns.groupBy("conv_id").count()
+    long = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"), "long")
+    uncut = turns.withColumn("part", F.lit(0))
+    if long.isEmpty():
+        return uncut
+    keys = ["conv_id", *TURN_ORDER]
+    rows = _with_content(turns.join(long, "conv_id", "left_semi"))
+    ordered = rows.select(*keys).distinct().repartitionByRange(*keys)
     buckets = materialize(ordered.withColumn("bucket", F.spark_partition_id()), "turns")
-    numbered = running_totals(buckets, "conv_id", "bucket", keys[1:], {"position": F.lit(1)})
-    own = {half: F.xxhash64(F.lit(half), "position", "content") for half in ("high", "low")}
-    rolled = running_totals(numbered, "conv_id", "bucket", keys[1:], own, XOR)
-    before = F.struct(*(F.col(half).bitwiseXOR(own[half]).alias(half) for half in own))
-    hashes = rolled.select(*keys, "position", before.alias("before"), F.struct(*own).alias("through"))
-    return materialize(hashes, "prefixes")
+    ranked = running_totals(buckets, "conv_id", "bucket", TURN_ORDER, {"position": F.lit(1)})
+    parts = ranked.selectExpr(*keys, f"int((position - 1) div {turns_per_part}) AS part")
+    cut = materialize(rows.dropDuplicates(keys).join(parts, keys).select(*uncut.columns), "parts")
+    return uncut.join(long, "conv_id", "left_anti").unionByName(cut)
+
+
+def _prefix_hashes(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct turn's ``position`` from 1, the hash ``before`` it and, if it ends a part, that ``through`` it."""
+    in_part = Window.partitionBy(*PART).orderBy(*TURN_ORDER)
+    distinct = _with_content(turns).select(*PART, *TURN_ORDER).repartition(*PART).distinct()
+    earlier = F.col("part").cast("bigint") * turns_per_part
+    numbered = distinct.withColumn("position", earlier + F.row_number().over(in_part))
+    own = {half: F.xxhash64("position", f"content_{half}") for half in HALVES}
+    rolled = running_totals(numbered, *PART, TURN_ORDER, own, XOR)
+    before = F.struct(*(F.col(half).bitwiseXOR(own[half]).alias(half) for half in HALVES))
+    through = F.when(F.lead("position").over(in_part).isNull(), F.struct(*HALVES))
+    return materialize(rolled.select(*PART, "position", before.alias("before"), through.alias("through")), "prefixes")
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    last = [F.max_by(f"through.{half}", "position").alias(half) for half in ("high", "low")]
-    whole = prefixes.groupBy("conv_id").agg(F.max("position").alias("n_turns"), *last)
-    distinct = whole.groupBy("high", "low").agg(
+    last = [F.max_by(f"through.{half}", "position").alias(half) for half in HALVES]
+    whole = prefixes.where("through IS NOT NULL").groupBy("conv_id").agg(F.max("position").alias("n_turns"), *last)
+    distinct = whole.groupBy(*HALVES).agg(
         F.min("conv_id").alias("conv_id"), F.min("n_turns").alias("n_turns"), F.count("*").alias("n_copies")
     )
     # An opening that millions of conversations share is one row on either side of the join.
     continued = prefixes.where("position > 1").select("before.*").distinct()
-    return distinct.join(continued, ["high", "low"], "left_anti").drop("high", "low")
+    return distinct.join(continued, list(HALVES), "left_anti").drop(*HALVES)
 
 
 def maximal_conversations(log: DataFrame, names: TurnColumns = TurnColumns()) -> DataFrame:
@@ -83,7 +111,7 @@ def maximal_conversations(log: DataFrame, names: TurnColumns = TurnColumns()) ->
     Conversations are compared by the roles and texts of their turns in order, not by turn numbers. Of equal ones, the
     smallest id stays. ``render_conversations`` says how odd rows are read.
     """
-    return _maximal(_prefix_hashes(_turns(log, names)))
+    return _maximal(_prefix_hashes(_in_parts(_turns(log, names), TURNS_PER_PART), TURNS_PER_PART))
 
 
 def render_conversations(
@@ -104,18 +132,21 @@ def render_conversations(
     belong to none. A repeated row counts once; different rows with one turn number all count, ordered by a digest of
     their content. Texts are used whole, other columns are ignored, and no rows give no rows.
     """
-    turns = _turns(log, names)
-    prefixes = _prefix_hashes(turns)
-    kept = prefixes.join(materialize(_maximal(prefixes), "maximal"), "conv_id")
-    placed = turns.dropDuplicates(["conv_id", "turn", "content"]).join(kept, ["conv_id", "turn", "content"])
+    if turns_per_part < 1:
+        raise ValueError("a part must hold at least one turn")
+    turns = _in_parts(_turns(log, names), turns_per_part)
+    every_part = f"explode(sequence(0, int((n_turns - 1) div {turns_per_part}))) AS part"
+    kept = _maximal(_prefix_hashes(turns, turns_per_part)).selectExpr("conv_id", every_part, "n_copies")
+    # The join and the grouping share their keys, and so their shuffle.
+    placed = _with_content(turns.join(materialize(kept, "maximal"), PART))
     written = F.struct(
-        "position",
+        *TURN_ORDER,
         F.concat(F.lit(template.before_role), "role", F.lit(template.before_text)).alias("head"),
         F.concat("text", F.lit(template.after_text)).alias("body"),
         (F.col("role") == trained_role).alias("trained"),
     )
-    part = F.expr(f"int((position - 1) div {turns_per_part})").alias("part")
-    parts = placed.groupBy("conv_id", part, "n_copies").agg(F.sort_array(F.collect_list(written)).alias("turns"))
+    in_order = F.array_distinct(F.sort_array(F.collect_list(written)))
+    parts = placed.groupBy(*PART, "n_copies").agg(in_order.alias("turns"))
     start, end = "done.length + length(turn.head)", "done.length + length(turn.head) + length(turn.body)"
     spans = f"""aggregate(
         turns,

@@ -1,7 +1,11 @@
 """All chat turns here are made up for the tests."""
 
 import random
+import re
 
+import pytest
+
+from panelworks.llm import chat as collapse
 from panelworks.llm.chat import Template, TurnColumns, maximal_conversations, render_conversations
 from panelworks.llm.queries import CONVERSATIONS
 from tests.compare import assert_same_rows
@@ -50,5 +54,32 @@ def test_a_huge_conversation_is_hashed_across_tasks_and_rendered_in_parts(spark,
     assert "".join(row.text for row in parts) == "".join(f"[u]{turn};" for turn in range(1000))
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 4])
+def test_cut_and_uncut_conversations_collapse_into_each_other(spark, many_partitions, turns_per_part):
+    draw = random.Random(5)
+    chats = ["".join(draw.choices("ab", k=draw.randint(1, 9))) for _ in range(60)]
+    # Repeated rows take some short conversations past the size of a part.
+    rows = [(n, place, "u", text) for n, chat in enumerate(chats) for place, text in enumerate(chat)]
+    rows += [row for row in rows if row[0] % 3 == 0] * 2
+    prefixes = {chat[:length] for chat in chats for length in range(len(chat))}
+    expected = [
+        (chats.index(chat), part, chats.count(chat), "".join(f"[u]{text};" for text in chat[first:][:turns_per_part]))
+        for chat in set(chats) - prefixes
+        for part, first in enumerate(range(0, len(chat), turns_per_part))
+    ]
+    log = spark.createDataFrame(rows, CONVERSATIONS.schema)
+    rendered = render_conversations(log, PLAIN, turns_per_part=turns_per_part)
+    assert_same_rows(rendered.select("conv_id", "part", "n_copies", "text"), expected)
+
+
+def test_text_is_shuffled_once_even_when_nothing_is_broadcast(spark, tables, settings, monkeypatch, capsys):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = collapse.materialize
+    monkeypatch.setattr(collapse, "materialize", lambda rows, label: rows.explain("formatted") or store(rows, label))
+    render_conversations(spark.read.parquet(f"{tables}/conversations.parquet")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len([columns for columns in shuffled if re.search(r"\b(text|buf)#", columns)]) == 1
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert render_conversations(CONVERSATIONS.empty(spark)).collect() == []
