@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.folders import materialize
@@ -19,6 +20,8 @@ from panelworks.llm.scans import hash_bucket, running_totals
 
 # Patterns grow with the square of the number of lengths. For longer sequences, lengths are rounded up to this many.
 MOST_LENGTH_CLASSES = 1024
+GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
+STRIDES_TRIED = 256
 
 
 def token_pieces(
@@ -68,6 +71,21 @@ def _places(plan: Mapping[Pattern, int]) -> pa.Table:
     return pa.table(list(columns), ["size", "first", "end", "each", "first_sequence"])
 
 
+def _unevenness(stride: int, total: int) -> int:
+    """The sum of the quotients of Euclid's algorithm, which bounds how unevenly the multiples of ``stride`` fall."""
+    return total // stride + _unevenness(total % stride, stride) if stride else 0
+
+
+def interleaved(number: Column, total: int) -> Column:
+    """Renumber 0 to ``total`` - 1 so that any run of new numbers is spread evenly over the old ones.
+
+    Each new number goes to the old one about a golden section of ``total`` further on, wrapping round at the end.
+    """
+    near = (round(total * GOLDEN_SECTION) + more for more in range(STRIDES_TRIED))
+    stride = min((step for step in near if math.gcd(step, total) == 1), key=lambda step: _unevenness(step, total))
+    return (number.cast("decimal(19, 0)") * pow(stride, -1, total) % total).cast("bigint")
+
+
 def pack_pieces(
     pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_id", "piece"), length: str = "length"
 ) -> DataFrame:
@@ -76,6 +94,7 @@ def pack_pieces(
     Only the histogram of lengths is collected. ``plan_patterns`` turns it into a table of places whose size depends on
     the number of length classes alone. Each piece finds its place by its rank among pieces of its length, in the order
     of a hash of its ``keys``, so the result does not depend on partitioning and a common length is shared by all tasks.
+    Patterns take turns in the numbering, so a long run of sequence ids has about the whole table's mix of documents.
 
     A piece whose length is null or not within 1 to ``capacity`` fits no sequence and gets nulls. Repeated rows and
     rows with null keys each get a place, no rows give no rows, and columns named like the added ones are replaced.
@@ -91,10 +110,11 @@ def pack_pieces(
 
     fitting = stored.where("size IS NOT NULL").withColumn("bucket", hash_bucket(spark, F.col("draw")))
     ranked = running_totals(fitting, "size", "bucket", ["draw"], {"rank": F.lit(1)})
+    by_pattern = F.expr("first_sequence + (rank - first - 1) div each")
     placed = (
         ranked.join(F.broadcast(spark.createDataFrame(_places(plan))), "size")
         .where("rank > first AND rank <= end")
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first - 1) div each"))
+        .withColumn("sequence_id", interleaved(by_pattern, max(sum(map(int, plan.values())), 1)))
     )
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
     offset = F.sum("length").over(in_sequence) - F.col("length")

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from panelworks.llm.length_patterns import LEAST_GAIN, best_fit, fit_repeats, full_patterns, plan_patterns
-from panelworks.llm.packing import assemble_sequences, pack_pieces, token_pieces
+from panelworks.llm.packing import assemble_sequences, interleaved, pack_pieces, token_pieces
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.llm.test_token_counts import whole_text_encoder
@@ -88,6 +89,23 @@ def test_a_common_length_is_packed_tightly_whatever_the_layout(spark, capacity):
     assert_same_rows(pack_pieces(pieces.repartition(3), capacity), packed)
 
 
+def test_every_stretch_of_sequences_holds_sources_of_long_and_of_short_documents(spark):
+    rows = [(100, "books")] * 300 + [(50, "news")] * 1000 + [(25, "chat")] * 800
+    pieces = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id int, length int, source string")
+    tokens = Counter()
+    for row in pack_pieces(pieces, 100, keys=["doc_id"]).collect():
+        tokens[row.sequence_id // 100, row.source] += row.length
+    for source, share in {"books": 0.3, "news": 0.5, "chat": 0.2}.items():
+        assert [tokens[tenth, source] / 10_000 for tenth in range(10)] == pytest.approx([share] * 10, abs=0.03)
+
+
+@pytest.mark.parametrize("total", [1, 2, 12, 10**15])
+def test_interleaving_is_a_permutation_at_any_size(spark, total):
+    last = spark.range(max(total - 12, 0), total).select(interleaved(F.col("id"), total))
+    numbers = {number for (number,) in last.collect()}
+    assert len(numbers) == min(total, 12) and all(0 <= number < total for number in numbers)
+
+
 def test_odd_pieces_and_clashing_columns(spark):
     rows = [(1, 0, 4, "a", "b")] * 3 + [(None, None, 8, None, None)] + [(2, 0, n, "a", "b") for n in (None, 0, 9)]
     pieces = spark.createDataFrame(rows, "doc_id int, piece int, length int, rank string, Offset string")
