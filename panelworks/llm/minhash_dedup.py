@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.folders import materialize
-from panelworks.functions.sql import quoted
 from panelworks.llm import hyperminhash
 from panelworks.llm.arrays import (
     bounds_of,
@@ -35,7 +34,7 @@ from panelworks.llm.arrays import (
     run_starts,
     to_binary,
 )
-from panelworks.llm.batches import column, with_kernel_columns
+from panelworks.llm.batches import column, utf8, whole_row, with_kernel_columns
 from panelworks.llm.components import connected_components
 from panelworks.llm.tiles import map_tiles
 from panelworks.operators.partitions import materialize_summary
@@ -267,7 +266,17 @@ def near_duplicate_components(
 def drop_near_duplicates(
     documents: DataFrame, settings: MinHashSettings = MinHashSettings(), id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows that ``near_duplicate_components`` marks as kept, with all their columns."""
-    found = near_duplicate_components(documents, settings, id_column, text)
-    dropped = found.where("NOT kept").select(column(id_column).alias("id")).hint("shuffle_hash")
-    return documents.join(dropped, documents[quoted(id_column)] == dropped["id"], "left_anti")
+    """One row of each component of ``near_duplicate_components``, that with the smallest id, with all its columns.
+
+    Of several rows with that id, the one with the greatest text stays. Rows without an id all stay.
+    """
+    found = near_duplicate_components(documents, settings, id_column, text).toDF("id", "size", "component", "kept")
+    ids = found.where("id IS NOT NULL").groupBy("id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = materialize_summary(ids.where("NOT kept OR rows > 1").drop("rows"), "affected")
+    row, unpacked = whole_row(documents)
+    rows = documents.select(row, column(id_column).cast("bigint").alias("id"), utf8(text).alias("text"))
+    kept, repeated = rows.join(affected.hint("shuffle_hash"), "id", "left_anti").select("row"), affected.where("kept")
+    if not repeated.isEmpty():
+        one_each = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.max_by("row", "text").alias("row"))
+        kept = kept.union(one_each.select("row"))
+    return kept.select(*unpacked)

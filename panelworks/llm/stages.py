@@ -40,7 +40,7 @@ def keep_passing_rules(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Rows without words or without an id stay."""
+    """Keep the smallest id of each group of near copies, once. Documents without words or without an id stay."""
     return drop_near_duplicates(docs, MinHashSettings(shingle_words=5, threshold=0.8))
 
 

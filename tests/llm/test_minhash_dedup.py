@@ -97,11 +97,12 @@ def test_documents_that_only_share_a_passage_are_not_tiled_pair_by_pair(spark, m
     assert len(placements) == 2 and max(placements) <= 2 * len(texts)
 
 
-def test_null_ids_and_repeated_rows_stay_with_all_their_columns(spark):
+def test_null_ids_and_one_of_repeated_rows_stay_with_all_their_columns(spark):
     text = prose(1)
     rows = [(None, text, "a"), (1, text, "b"), (1, text, "b"), (2, text, "c"), (2, text, "c"), (3, None, None)]
+    rows += [(None, text, "a"), (3, None, None), (4, "one text", "d"), (4, "another text", "e")]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string, id string"))
-    assert_same_rows(kept, [row for row in rows if row[0] != 2])
+    assert_same_rows(kept, [(None, text, "a")] * 2 + [(1, text, "b"), (3, None, None), (4, "one text", "d")])
 
 
 def test_an_empty_table_gives_no_rows(spark):

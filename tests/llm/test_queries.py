@@ -121,12 +121,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert ids.tolist() == [*whole_text_encoder(queries.PACKING_TOKENIZER)(clean[199]), 2]
 
 
-def test_stages_keep_repeated_rows_and_columns_with_clashing_names(spark):
+def test_stages_keep_clashing_columns_and_only_deduplication_drops_repeated_rows(spark):
     names = ["kept", "quality_score", "rejected_by", "component_id", "id", "slot", "row", "size", "length"]
     rows = documents(spark, [prose(1), prose(2)]).selectExpr("*", *(f"'{name}' AS {name}" for name in names))
     rows = rows.union(rows).union(rows.selectExpr("NULL", "text", "NULL", "NULL", "NULL", *names)).cache()
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        assert_same_rows(stage(spark, rows, ""), rows)
+        assert_same_rows(stage(spark, rows, ""), rows.distinct() if stage is stages.keep_one_of_near_copies else rows)
     assert stages.pack_sequences(spark, rows, "").count() == 6
 
 
