@@ -46,7 +46,8 @@ def tempered_weights(
 
     A source up to the mean size weighs what it holds; one of x times the mean weighs x ** ``exponent`` times the mean.
     Sources below ``least_share`` of the corpus count together as ``OTHER_SOURCES``, which bounds what is collected.
-    That pool is never held back.
+    That pool is never tempered. Weights are rounded down, because a source that runs dry ends the mixture; so each
+    source may lose one ``period``-th of the mixture's size, and a pool smaller than that gets the weight 0.
     """
     sizes = documents.select(column(source).cast("string").alias("source"), _size(size).alias("size"))
     least = least_share * (sizes.agg(F.sum("size")).first()[0] or 0)
