@@ -22,7 +22,7 @@ from panelworks.operators.completeness import (
     series_days,
     series_eligibility,
 )
-from panelworks.operators.gaps import resample_mean, trim_and_fill, zero_to_null
+from panelworks.operators.gaps import is_long, resample_mean, trim_and_fill, zero_to_null
 from panelworks.operators.partitions import partition_for_growth
 from panelworks.operators.reshape import pack_periods, unpack_periods, unpivot_measures, unpivot_periods
 from panelworks.operators.scaling import zscore_by_series
@@ -116,7 +116,7 @@ class MeterHours(NamedTuple):
 
     def panel(self) -> DataFrame:
         """Each meter from its first live hour to its last, gaps as 0."""
-        return trim_and_fill(self.hourly, METERS)
+        return trim_and_fill(self.hourly, METERS, rebalance=is_long(self.span))
 
 
 def live_until(panel: DataFrame, until: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.functions.sql import quoted, with_expressions
-from panelworks.operators.partitions import explode_range
+from panelworks.operators.partitions import LONGEST_SEQUENCE, explode_range
 from panelworks.operators.series import StepRange
 from panelworks.panel import PanelSpec
 
@@ -55,8 +55,17 @@ def active_range(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     return ranges.selectExpr("*", "coalesce(last_step - first_step + 1 - live_steps, 0) AS filled_steps")
 
 
+def is_long(span: StepRange) -> bool:
+    """Whether a gap within ``span`` can be too long for one task to fill, as after a row with a mistyped year."""
+    return span.last - span.first >= LONGEST_SEQUENCE
+
+
 def _stretch(
-    panel: DataFrame, spec: PanelSpec, span: StepRange | None = None, last_steps: int | None = None
+    panel: DataFrame,
+    spec: PanelSpec,
+    span: StepRange | None = None,
+    last_steps: int | None = None,
+    rebalance: bool = False,
 ) -> DataFrame:
     """Repeat each row up to its series' next one, and out to the ends of ``span``. The copies are ``is_filled``.
 
@@ -72,7 +81,7 @@ def _stretch(
         first = f"greatest({index}, first_value({index}) {over} - {last_steps - 1})"
         last = f"coalesce(lag({index}) {over} - 1, {index})"
     reach = panel.selectExpr("*", f"{index} AS _own", f"{first} AS _from", f"{last} AS _to")
-    steps = explode_range(reach, "_from", "_to", spec.index)
+    steps = explode_range(reach, "_from", "_to", spec.index, rebalance)
     already = " OR is_filled" if "is_filled" in panel.columns else ""
     kept = (quoted(name) for name in panel.columns if name != "is_filled")
     return steps.selectExpr(*kept, f"{index} != _own{already} AS is_filled")
@@ -81,27 +90,28 @@ def _stretch(
 def complete_grid(panel: DataFrame, spec: PanelSpec, span: StepRange) -> DataFrame:
     """Give every series a row for each step of ``span``, which must cover the panel. Added rows hold nulls."""
     blanks = {name: f"IF(is_filled, NULL, {quoted(name)})" for name in panel.columns if name not in spec.keys}
-    return with_expressions(_stretch(panel, spec, span), blanks, drop=["is_filled"])
+    return with_expressions(_stretch(panel, spec, span, rebalance=is_long(span)), blanks, drop=["is_filled"])
 
 
-def trim_and_fill(panel: DataFrame, spec: PanelSpec, fill: float = 0.0, last_steps: int | None = None) -> DataFrame:
+def trim_and_fill(
+    panel: DataFrame, spec: PanelSpec, fill: float = 0.0, last_steps: int | None = None, rebalance: bool = False
+) -> DataFrame:
     """Cut each series to the steps from its first value to its last, and put ``fill`` in the empty steps between.
 
     With ``last_steps``, only that many steps at the end of each series are returned, and no others are filled.
+    ``rebalance`` shares each long gap among tasks, for one more shuffle of the unfilled rows.
     """
     target = quoted(spec.target)
-    steps = _stretch(panel.where(f"{target} IS NOT NULL").select(*spec.columns), spec, last_steps=last_steps)
+    live = panel.where(f"{target} IS NOT NULL").select(*spec.columns)
+    steps = _stretch(live, spec, last_steps=last_steps, rebalance=rebalance)
     return steps.selectExpr(*map(quoted, spec.keys), f"IF(is_filled, double({fill}), {target}) AS {target}")
 
 
 def missing_steps(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     """Each gap between two steps of a series: ``first_missing``, ``last_missing`` and its length, ``missing_steps``."""
     index = quoted(spec.index)
-    gaps = rows.select(*spec.keys).distinct().selectExpr(
-        *map(
-            quoted, spec.series
-        ), f"{index} + 1 AS first_missing", f"lead({index}) {_by_step(spec)} - 1 AS last_missing"
-    )
+    ends = f"{index} + 1 AS first_missing", f"lead({index}) {_by_step(spec)} - 1 AS last_missing"
+    gaps = rows.select(*spec.keys).distinct().selectExpr(*map(quoted, spec.series), *ends)
     return gaps.where("first_missing <= last_missing").selectExpr(
         "*", "last_missing - first_missing + 1 AS missing_steps"
     )
@@ -115,12 +125,13 @@ def require_no_gaps(rows: DataFrame, spec: PanelSpec) -> None:
 
 
 def handle_missing_steps(
-    panel: DataFrame, spec: PanelSpec, allow: bool = True, last_steps: int | None = None
+    panel: DataFrame, spec: PanelSpec, allow: bool = True, last_steps: int | None = None, rebalance: bool = False
 ) -> DataFrame:
     """Fill gaps by carrying the previous row forward, marked ``is_filled``. Unless ``allow``, a gap is an error.
 
     With ``last_steps``, only that many steps at the end of each series are returned, and no others are filled.
+    ``rebalance`` shares each long gap among tasks, for one more shuffle of the unfilled rows.
     """
     if not allow:
         require_no_gaps(panel, spec)
-    return _stretch(panel, spec, last_steps=last_steps)
+    return _stretch(panel, spec, last_steps=last_steps, rebalance=rebalance)

@@ -66,7 +66,7 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str, rebalance:
     starts = f"IF({first} <= {last}, sequence(bigint({first}), bigint({last}), {LONGEST_SEQUENCE}), NULL)"
     pieces = rows.selectExpr(*kept, f"{last} AS _last", f"explode({starts}) AS _first")
     if rebalance:
-        pieces = pieces.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        pieces = partition_for_growth(pieces)
     piece = f"sequence(_first, least(_first + {LONGEST_SEQUENCE - 1}, _last))"
     return pieces.selectExpr(*kept, f"explode({piece}) AS {quoted(name)}")
 

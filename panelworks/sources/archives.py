@@ -20,6 +20,8 @@ from panelworks.sources.population_csv import BLOCK_COLUMNS, CSV_COLUMNS, parse_
 ARCHIVE_KEY = ["inf_seq", "seq_no"]
 # Why an archive yields no file: it was never downloaded, it does not unpack, or it holds no CSV file.
 MISSING, BROKEN, EMPTY = "missing", "broken", "empty"
+# Members are kept from the check for damage until they fill this much. Only the others are unpacked a second time.
+KEPT_BYTES = 128 << 20
 
 _UNPACK_ERRORS = (
     zipfile.BadZipFile,
@@ -33,40 +35,48 @@ _UNPACK_ERRORS = (
 )
 
 
-def _open_checked(data: bytes) -> zipfile.ZipFile:
-    """Open an archive and unpack all of it once, keeping nothing, so that damage shows before any member is used."""
+def _open(data: bytes) -> zipfile.ZipFile:
     archive = zipfile.ZipFile(io.BytesIO(data))
     # In a cut-off download, the last directory to be found may be that of an inner archive.
     if data.startswith(b"PK") and min((entry.header_offset for entry in archive.infolist()), default=0) > 0:
         raise zipfile.BadZipFile("the archive's own directory is missing")
-    for entry in archive.infolist():
-        with archive.open(entry) as stream:
-            while stream.read(1 << 20):
-                pass
     return archive
 
 
-def _outside_folders(archive: zipfile.ZipFile, ending: str) -> list[zipfile.ZipInfo]:
-    return [entry for entry in archive.infolist() if entry.filename.endswith(ending) and "/" not in entry.filename]
+def _outside_folders(entry: zipfile.ZipInfo, ending: str) -> bool:
+    return entry.filename.endswith(ending) and "/" not in entry.filename
+
+
+def _entries(data: bytes) -> Iterator[tuple[zipfile.ZipFile, zipfile.ZipInfo]]:
+    """An archive's entries, and after them, in place of its inner archives, the entries of those."""
+    outer = _open(data)
+    yield from ((outer, entry) for entry in outer.infolist() if not _outside_folders(entry, ".zip"))
+    for inner in (_open(outer.read(entry)) for entry in outer.infolist() if _outside_folders(entry, ".zip")):
+        yield from ((inner, entry) for entry in inner.infolist())
 
 
 def csv_members(data: bytes | None) -> tuple[str | None, dict[str, Callable[[], bytes]]]:
     """Why an archive yields nothing, if so, and a reader for each of its CSV members by name.
 
-    Of equal names the last wins, with inner archives' files after the outer's. Members are unpacked one at a time.
+    Of equal names the last wins, with inner archives' files after the outer's. Every entry is unpacked first, so that
+    damage shows before any member is used.
     """
     if data is None:
         return MISSING, {}
+    members, room = {}, KEPT_BYTES
     try:
-        outer = _open_checked(data)
-        archives = [outer, *(_open_checked(outer.read(entry)) for entry in _outside_folders(outer, ".zip"))]
+        for archive, entry in _entries(data):
+            is_member = _outside_folders(entry, ".csv")
+            if is_member and entry.file_size <= room:
+                members[entry.filename], room = partial(bytes, archive.read(entry)), room - entry.file_size
+                continue
+            with archive.open(entry) as stream:
+                while stream.read(1 << 20):
+                    pass
+            if is_member:
+                members[entry.filename] = partial(archive.read, entry)
     except _UNPACK_ERRORS:
         return BROKEN, {}
-    members = {
-        entry.filename: partial(archive.read, entry)
-        for archive in archives
-        for entry in _outside_folders(archive, ".csv")
-    }
     return (None if members else EMPTY), members
 
 

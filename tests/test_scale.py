@@ -4,20 +4,24 @@ import contextlib
 import datetime as dt
 import io
 import re
+import zipfile
 from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from panelworks import PanelSpec
 from panelworks.functions.quantiles import QUANTILES
 from panelworks.jobs.ingest import backfill_months, ingest_daily, read_days
 from panelworks.operators import partitions
+from panelworks.operators.gaps import complete_grid, handle_missing_steps
 from panelworks.operators.joins import lookup_join
+from panelworks.operators.series import StepRange
 from panelworks.operators.sketches import approx_distinct
 from panelworks.plans import forecasts, ingest, meters, population, quality, scoring, traffic, warehouse
 from panelworks.plans.shared_sql import POPULATION, SCORING
-from panelworks.sources.archives import find_archives
+from panelworks.sources.archives import csv_members, find_archives
 from panelworks.sources.deliveries import in_folders
 from panelworks.sources.population_csv import scan_deliveries
 from panelworks.sources.tables import CATALOG_PAGES, POP_ARCHIVES, POP_FILES, STORED_OBJECTS, read_table
@@ -110,6 +114,41 @@ def test_archives_are_read_only_from_files_that_hold_a_wanted_one(spark, tmp_pat
     assert set(re.findall(r"/(\d)\.parquet", plan_of(found))) == {"2"}
 
 
+@pytest.mark.parametrize(("kept_bytes", "unpacked"), [(6, "ab"), (5, "abb"), (0, "abab")])
+def test_only_members_that_cannot_be_kept_are_unpacked_twice(monkeypatch, kept_bytes, unpacked):
+    files, packed, opened, open_entry = {"a.csv": b"one", "b.csv": b"two"}, io.BytesIO(), [], zipfile.ZipFile.open
+    with zipfile.ZipFile(packed, "w") as archive:
+        for name, content in files.items():
+            archive.writestr(name, content)
+
+    def watch(archive, entry, *arguments):
+        opened.append(entry.filename[0])
+        return open_entry(archive, entry, *arguments)
+
+    monkeypatch.setattr(zipfile.ZipFile, "open", watch)
+    monkeypatch.setattr("panelworks.sources.archives.KEPT_BYTES", kept_bytes)
+    assert {name: read() for name, read in csv_members(packed.getvalue())[1].items()} == files
+    assert "".join(opened) == unpacked
+
+
+def test_a_gap_of_decades_is_filled_by_several_tasks(spark):
+    spec, last = PanelSpec(series=["id"], target="value"), 400_000
+    panel = spark.sql(f"SELECT * FROM VALUES ('a', 0L, 1D), ('a', {last}L, 2D) AS panel(id, step, value)")
+    grid, carried = complete_grid(panel, spec, StepRange(0, last)), handle_missing_steps(panel, spec, rebalance=True)
+    for rows, total in ((grid, 3), (carried, last + 2)):
+        assert rows.selectExpr("count(*)", "count(DISTINCT step)", "sum(value)").first() == (last + 1, last + 1, total)
+        assert max(task_sizes(rows)) < 0.7 * last
+
+
+def test_a_meter_with_a_mistyped_year_is_filled_in_time_order(spark, tmp_path):
+    lines = [";m", "1993-01-01 00:15:00;1,5", "2023-01-01 00:15:00;2,5"]
+    write_file(tmp_path / "meter_lines.parquet", "meter_lines", [("f", *line) for line in enumerate(lines, 1)])
+    panel = meters.meter_panel_build(spark, str(tmp_path)).select("hours_from_start", "power_usage").toArrow()
+    hours = 24 * (dt.date(2023, 1, 1) - dt.date(1993, 1, 1)).days
+    assert panel["hours_from_start"].to_pylist() == list(range(hours + 1))
+    assert panel["power_usage"].to_pylist() == [1.5, *[0] * (hours - 1), 2.5]
+
+
 def test_a_backfill_reads_each_turns_own_archives(spark, awkward_tables, tmp_path, written_plans):
     inputs = [read_table(spark, awkward_tables, table) for table in (CATALOG_PAGES, STORED_OBJECTS, POP_ARCHIVES)]
     backfill_months(*inputs, str(tmp_path), months_per_load=4)
