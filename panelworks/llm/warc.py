@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from panelworks.folders import Folder, locate, materialize, write_table
 from panelworks.llm.batches import column, utf8
 from panelworks.llm.warc_format import build_record, read_archive, write_archive
-from panelworks.operators.partitions import flat_map
+from panelworks.operators.joins import fits_broadcast
+from panelworks.operators.partitions import flat_map, materialize_summary
 
 SUFFIX = ".warc.zst"
 PAGE_ID_FIELD = "WARC-Page-ID"
@@ -179,5 +180,7 @@ def write_warc(
         .withColumn("digest", F.unhex(F.sha1("payload")))
         .withColumn("record", F.unhex(F.md5(F.to_json(F.struct("page_id", "url", "digest")))))
     )
-    typed = described.join(_revisits(described, least_revisit_bytes).hint("shuffle_hash"), "record", "left")
+    revisits = materialize_summary(_revisits(described, least_revisit_bytes), "revisits")
+    # Pages are shuffled only if the revisits are too many to broadcast.
+    typed = described.join(revisits.hint("broadcast" if fits_broadcast(revisits) else "shuffle_hash"), "record", "left")
     return write_table(typed.mapInArrow(write, "archive string, records long"), f"{target.path}/manifest")

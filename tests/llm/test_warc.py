@@ -81,7 +81,9 @@ def test_no_cut_or_changed_byte_goes_unnoticed():
             assert first.payload == b"hello" and second.problem
 
 
-def test_pages_come_back_whole_with_copies_as_revisits(spark, tmp_path, many_partitions):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_pages_come_back_whole_with_copies_as_revisits(spark, tmp_path, many_partitions, settings, broadcast_bytes):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     large, small, long = "é" * 500, "x" * 999, prose(1, 200_000)
     pages = [(n, f"http://example.org/{n}", large) for n in range(30)] + [(3, "http://example.org/3", large)]
     pages += [(40, None, small), (41, "", small), (42, "a\r\nb: ü", None), (43, "u", "")]
