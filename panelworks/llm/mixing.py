@@ -6,7 +6,8 @@ the released block with the earliest deadline. Then after any t slots a source h
 than one.
 
 With whole-number weights the schedule repeats after as many slots as the weights add up to. So one period is scheduled,
-and every block finds its slot in it by arithmetic.
+and every block finds its slot in it by arithmetic. With quotas, that period is the whole mixture. It is cut into
+stretches that are scheduled side by side, with the same result as slot after slot.
 """
 
 from __future__ import annotations
@@ -20,65 +21,146 @@ from pyspark.sql import functions as F
 from panelworks.folders import materialize
 from panelworks.functions.sql import array_of
 from panelworks.llm.batches import column, whole_row
-from panelworks.llm.scans import hash_bucket, running_totals
+from panelworks.llm.scans import hash_bucket, running_totals, shuffle_partitions
 
 # The weight under this key is shared by all sources that are not named, and by rows without a source.
 OTHER_SOURCES = None
 LONGEST_PERIOD = 20_000
+STRETCH_SLOTS = 512
 ADDED = ("block", "release", "deadline", "slot", "place", "selected")
 
-Weights = Mapping[str | None, int]
+Weights = Mapping[str | None, int] | DataFrame
 
 
 def _size(size: str | None) -> Column:
     return F.lit(1) if size is None else F.greatest(column(size).cast("bigint"), F.lit(1))
 
 
+def _source_key(source: str) -> Column:
+    """A text per source that is never null, so that rows without a source are joined and ranked like any others."""
+    return F.coalesce(F.concat(F.lit("="), column(source).cast("string")), F.lit("")).alias("key")
+
+
 def tempered_weights(
     documents: DataFrame,
     exponent: float = 0.5,
     source: str = "source",
     size: str | None = None,
-    period: int = 4096,
     least_share: float = 0.002,
-) -> dict[str | None, int]:
-    """Weights that hold back dominant sources and need no document twice. They add up to ``period`` at most.
+) -> DataFrame:
+    """The ``quota`` of each ``source``, which holds back dominant sources and needs no document twice.
 
-    A source up to the mean size weighs what it holds; one of x times the mean weighs x ** ``exponent`` times the mean.
-    Sources below ``least_share`` of the corpus count together as ``OTHER_SOURCES``, which bounds what is collected.
-    That pool is never tempered. Weights are rounded down, because a source that runs dry ends the mixture; so each
-    source may lose one ``period``-th of the mixture's size, and a pool smaller than that gets the weight 0.
+    A source up to the mean size keeps what it holds; one of x times the mean keeps what begins below x ** ``exponent``
+    times the mean. Sources below ``least_share`` of the corpus count as one in the mean, and are never tempered.
     """
     sizes = documents.select(column(source).cast("string").alias("source"), _size(size).alias("size"))
-    least = least_share * (sizes.agg(F.sum("size")).first()[0] or 0)
-    by_source = sizes.groupBy("source").agg(F.sum("size").alias("size"))
-    supply = dict(by_source.groupBy(F.when(F.col("size") >= least, F.col("source"))).agg(F.sum("size")).collect())
-    mean = sum(supply.values()) / max(len(supply), 1)
-    quotas = {name: min(held, mean * (held / mean) ** exponent) for name, held in supply.items()}
-    if OTHER_SOURCES in supply:
-        quotas[OTHER_SOURCES] = supply[OTHER_SOURCES]
-    unit = max(math.fsum(quotas.values()) / period, 1)
-    return {name: int(quota / unit) for name, quota in quotas.items()}
+    supply = materialize(sizes.groupBy("source").agg(F.sum("size").alias("held")), "supply")
+    held = F.col("held")
+    named = F.when(held >= least_share * (supply.agg(F.sum(held)).first()[0] or 0), F.col("source"))
+    mean = supply.groupBy(named).agg(F.sum(held).alias("held")).agg(F.avg(held)).first()[0] or 1.0
+    # Rounding first keeps a floating-point error from lifting a whole number to the next.
+    tempered = F.when(named.isNotNull(), F.ceil(F.round(mean * (held / mean) ** exponent, 6)))
+    return supply.select("source", F.least(held, tempered).alias("quota"))
+
+
+def _stretch_starts(spark: SparkSession, weights: list[int], length: int) -> DataFrame:
+    """For every ``length``-th slot, as ``start``, the blocks that each stream has ``had`` before it.
+
+    How many released blocks are left waiting at a slot, the backlog, follows from the weights alone. A block's ``room``
+    is the least backlog since its release: of the blocks with a room up to n, only n can still be waiting. Within that
+    bound, earliest deadline first leaves those with the latest deadlines. So no earlier slot has to be scheduled.
+    """
+    period, listed = sum(weights), array_of(f"{weight}L" for weight in weights)
+    tasks = min(shuffle_partitions(spark), -(-period // length))
+    backlog = f"aggregate({listed}, -slot, (total, weight) -> total + (weight * slot + {period - 1}) div {period})"
+    backlogs = f"transform(sequence(start, start - {length - 1}), slot -> {backlog})"
+    block = f"(weight * start div {period})"
+    current = f"""struct(
+        stream AS stream,
+        {block} AS block,
+        (({block} + 1) * {period} + weight - 1) div weight AS deadline,
+        array_min(slice(backlogs, 1, int(least(start - {block} * {period} div weight, {length})))) AS room)"""
+    blocks = spark.range(0, period, length, tasks).toDF("start")
+    of_streams = f"backlogs -> transform({listed}, (weight, stream) -> {current})"
+    blocks = blocks.selectExpr("start", f"inline(transform(array({backlogs}), {of_streams})[0])")
+    blocks = blocks.withColumn("room", F.min("room").over(Window.partitionBy("stream", "block").orderBy("start")))
+
+    seat = "array_max(filter(state.free, seat -> seat <= block.room))"
+    seated = "struct(array_remove(state.free, seat) AS free, concat(state.streams, array(block.stream)) AS streams)"
+    released = f"(weight * start + {period - 1}) div {period}"
+    had = f"""aggregate(
+        latest_first,
+        struct(sequence(1, {len(weights)}) AS free, CAST(array() AS array<int>) AS streams),
+        (state, block) -> transform(array({seat}), seat -> IF(seat IS NULL, state, {seated}))[0],
+        state -> transform({listed}, (weight, stream) -> {released} - int(array_contains(state.streams, stream))))"""
+    latest_first = F.expr("sort_array(collect_list(struct(deadline, stream, room)), false) AS latest_first")
+    stretches = blocks.repartition(tasks, "start").groupBy("start").agg(latest_first)
+    return stretches.selectExpr("start", f"{listed} AS weights", f"{had} AS had")
 
 
 def period_schedule(spark: SparkSession, weights: list[int]) -> DataFrame:
     """Earliest deadline first over one period: the ``phase`` of each ``turn`` of a ``stream``, a place in ``weights``.
 
-    Equal deadlines go to the first stream.
+    Equal deadlines go to the first stream. Each slot costs a pass over the streams.
     """
-    period = sum(weights)
+    period, length = sum(weights), max(STRETCH_SLOTS, len(weights))
+    if (period + 2) * (max(weights) + 1) >= 2**63:
+        raise ValueError(f"the deadlines of {period} slots do not fit in 64 bits; use larger blocks")
     block = f"struct(((had + 1) * {period} + weights[stream] - 1) div weights[stream] AS deadline, stream AS stream)"
     released = f"transform(state.had, (had, stream) -> IF(had * {period} div weights[stream] <= slot, {block}, NULL))"
     served = "transform(state.had, (had, stream) -> had + int(stream = next)) AS had"
-    advance = f"next -> struct({served}, concat(state.streams, array(next)) AS streams)"
-    streams = f"""aggregate(
-        sequence(0, {period - 1}),
-        struct(array_repeat(0, {len(weights)}) AS had, CAST(array() AS array<int>) AS streams),
-        (state, slot) -> transform(array(array_min({released}).stream), {advance})[0],
-        state -> state.streams)"""
-    slots = spark.sql(f"SELECT posexplode({streams}) AS (phase, stream) FROM (SELECT {array_of(weights)} AS weights)")
-    turns = Window.partitionBy("stream").orderBy("phase")
-    return slots.withColumn("turn", F.row_number().over(turns) - 1)
+    taken = "concat(state.turns, array(struct(next AS stream, state.had[next] AS turn))) AS turns"
+    turns = f"""aggregate(
+        sequence(start, least(start + {length}, {period}) - 1),
+        struct(had, CAST(array() AS array<struct<stream: int, turn: bigint>>) AS turns),
+        (state, slot) -> transform(array(array_min({released}).stream), next -> struct({served}, {taken}))[0],
+        state -> state.turns)"""
+    slots = _stretch_starts(spark, weights, length).selectExpr("start", f"posexplode({turns}) AS (step, taken)")
+    return slots.selectExpr("start + step AS phase", "taken.stream", "taken.turn")
+
+
+def _quota_schedule(quotas: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame, int]:
+    """Each source's ``weight`` and ``member`` number, the ``phase`` of each ``turn`` of theirs, and the period.
+
+    A source weighs as many blocks as its quota needs. Sources of equal weight have the same release times and
+    deadlines, so they take the slots of one stream in rotation, which keeps every block within its own window. Only the
+    distinct weights are collected: fewer than sqrt(2 * period), however many sources there are.
+    """
+    spark = quotas.sparkSession
+    sources = quotas.groupBy(_source_key("source")).agg(F.ceil(F.sum("quota")).alias("quota")).where("quota > 0")
+    sources = sources.selectExpr("*", f"(quota + {block_size - 1}) div {block_size} AS weight", "xxhash64(key) AS hash")
+    sources = sources.withColumn("bucket", hash_bucket(spark, F.col("hash")))
+    numbered = running_totals(sources, "weight", "bucket", ["hash", "key"], {"number": F.lit(1)})
+    sources = materialize(numbered.selectExpr("key", "quota", "weight", "number - 1 AS member"), "sources")
+    weights, members = zip(*sorted(sources.groupBy("weight").count().collect(), reverse=True) or [(1, 1)])
+    shares = [weight * count for weight, count in zip(weights, members)]
+    weight, count = (f"{array_of(f'{value}L' for value in values)}[stream]" for values in (weights, members))
+    schedule = period_schedule(spark, shares).selectExpr(
+        f"{weight} AS weight", f"turn % {count} AS member", f"turn div {count} AS turn", "phase"
+    )
+    return sources, materialize(schedule, "period"), sum(shares)
+
+
+def _schedule_quotas(drawn: DataFrame, quotas: DataFrame, block_size: int) -> DataFrame:
+    """The ``row`` and the added columns of documents that have their source's ``key``, a ``size`` and a ``draw``."""
+    sources, schedule, period = _quota_schedule(quotas, block_size)
+    drawn = drawn.withColumn("bucket", hash_bucket(drawn.sparkSession, F.col("draw"), per_partition=4))
+    ranked = running_totals(drawn, "key", "bucket", ["draw"], {"through": F.col("size")})
+    # Joined bucket by bucket, a large source stays spread over all tasks.
+    buckets = drawn.select("key", "bucket").distinct().join(sources, "key")
+    weighted = ranked.join(buckets.hint("shuffle_hash"), ["key", "bucket"], "left")
+    start = "IF(quota IS NULL, NULL, through - size)"
+    blocks = weighted.withColumn("block", F.expr(f"{start} div {block_size}"))
+    found = blocks.withColumn("turn", F.expr("block % weight")).join(schedule, ["weight", "member", "turn"], "left")
+    return found.selectExpr(
+        "row",
+        "block",
+        f"block * {period}BD div weight AS release",
+        f"((block + 1) * {period}BD + weight - 1) div weight AS deadline",
+        f"block div weight * {period} + phase AS slot",
+        f"{start} % {block_size} AS place",
+        f"coalesce({start} < quota, false) AS selected",
+    )
 
 
 def schedule_sources(
@@ -94,14 +176,27 @@ def schedule_sources(
     in the block, and ``selected``.
 
     A source's documents are shuffled by a hash of their ids and cut into blocks of ``block_size`` documents, or of
-    that many units of the column ``size``; a document lies in the block where it begins. The mixture ends at the first
-    slot that its source cannot fill, and ``selected`` marks the rows before it. A large source is ranked by all tasks.
+    that many units of the column ``size``; a document lies in the block where it begins. A large source is ranked by
+    all tasks.
+
+    ``weights`` may be a table of each ``source`` and its ``quota``, as from ``tempered_weights``. Then ``selected``
+    marks exactly the documents that begin below their source's quota. A source that has met its quota, or runs dry
+    before, takes no more part while the others go on. Null is a source like any other.
 
-    Rows of a source without a positive weight get nulls and are not selected. A weighted source without rows ends the
-    mixture at its first slot. Null sources belong to ``OTHER_SOURCES``, a null size counts as 1, and texts play no
-    part. Repeated rows each get a place, no rows give no rows, and columns named like the added ones are replaced.
+    A mapping gives proportions instead. The mixture ends at the first slot that its source cannot fill, even a source
+    without rows, and ``selected`` marks the rows before it. Null sources belong to ``OTHER_SOURCES``.
+
+    Rows of a source without a positive weight or quota get nulls and are not selected. A null size counts as 1, and
+    texts play no part. Repeated rows each get a place, no rows give no rows, and columns named like the added ones are
+    replaced.
     """
     spark = documents.sparkSession
+    row, unpacked = whole_row(documents, without=ADDED)
+    measures = _size(size).alias("size"), F.xxhash64(F.lit(seed), column(id_column)).alias("draw")
+    if isinstance(weights, DataFrame):
+        drawn = documents.select(row, _source_key(source), *measures)
+        return _schedule_quotas(drawn, weights, block_size).select(*unpacked, *ADDED)
+
     names = sorted((name for name in weights if weights[name] > 0), key=lambda name: (name is None, name))
     common = math.gcd(*(weights[name] for name in names))
     shares = [weights[name] // common for name in names] or [1]
@@ -112,10 +207,8 @@ def schedule_sources(
     places = {name: names.index(name) if name in names else -1 for name in [*weights, OTHER_SOURCES]}
     named = F.create_map(*(F.lit(item) for pair in places.items() if pair[0] is not None for item in pair))
     stream = F.coalesce(named.cast("map<string, int>")[column(source).cast("string")], F.lit(places[OTHER_SOURCES]))
-    row, unpacked = whole_row(documents, without=ADDED)
-    drawn = documents.select(
-        row, stream.alias("stream"), _size(size).alias("size"), F.xxhash64(F.lit(seed), column(id_column)).alias("draw")
-    ).withColumn("bucket", hash_bucket(spark, F.col("draw"), per_partition=4))
+    drawn = documents.select(row, stream.alias("stream"), *measures)
+    drawn = drawn.withColumn("bucket", hash_bucket(spark, F.col("draw"), per_partition=4))
 
     # One row per slot of a period, so never more than LONGEST_PERIOD.
     schedule = F.broadcast(materialize(period_schedule(spark, shares), "period"))
