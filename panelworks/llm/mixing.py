@@ -46,20 +46,18 @@ def tempered_weights(
     exponent: float = 0.5,
     source: str = "source",
     size: str | None = None,
-    least_share: float = 0.002,
 ) -> DataFrame:
     """The ``quota`` of each ``source``, which holds back dominant sources and needs no document twice.
 
     A source up to the mean size keeps what it holds; one of x times the mean keeps what begins below x ** ``exponent``
-    times the mean. Sources below ``least_share`` of the corpus count as one in the mean, and are never tempered.
+    times the mean. The mean is over all sources, however small, and rows without a source count as one more.
     """
     sizes = documents.select(column(source).cast("string").alias("source"), _size(size).alias("size"))
     supply = materialize(sizes.groupBy("source").agg(F.sum("size").alias("held")), "supply")
     held = F.col("held")
-    named = F.when(held >= least_share * (supply.agg(F.sum(held)).first()[0] or 0), F.col("source"))
-    mean = supply.groupBy(named).agg(F.sum(held).alias("held")).agg(F.avg(held)).first()[0] or 1.0
+    mean = supply.agg(F.avg(held)).first()[0] or 1.0
     # Rounding first keeps a floating-point error from lifting a whole number to the next.
-    tempered = F.when(named.isNotNull(), F.ceil(F.round(mean * (held / mean) ** exponent, 6)))
+    tempered = F.ceil(F.round(mean * (held / mean) ** exponent, 6))
     return supply.select("source", F.least(held, tempered).alias("quota"))
 
 
@@ -71,7 +69,7 @@ def _stretch_starts(spark: SparkSession, weights: list[int], length: int) -> Dat
     bound, earliest deadline first leaves those with the latest deadlines. So no earlier slot has to be scheduled.
     """
     period, listed = sum(weights), array_of(f"{weight}L" for weight in weights)
-    tasks = min(shuffle_partitions(spark), -(-period // length))
+    tasks = shuffle_partitions(spark)
     backlog = f"aggregate({listed}, -slot, (total, weight) -> total + (weight * slot + {period - 1}) div {period})"
     backlogs = f"transform(sequence(start, start - {length - 1}), slot -> {backlog})"
     block = f"(weight * start div {period})"
@@ -143,21 +141,33 @@ def _quota_schedule(quotas: DataFrame, block_size: int) -> tuple[DataFrame, Data
 
 def _schedule_quotas(drawn: DataFrame, quotas: DataFrame, block_size: int) -> DataFrame:
     """The ``row`` and the added columns of documents that have their source's ``key``, a ``size`` and a ``draw``."""
+    spark = drawn.sparkSession
     sources, schedule, period = _quota_schedule(quotas, block_size)
-    drawn = drawn.withColumn("bucket", hash_bucket(drawn.sparkSession, F.col("draw"), per_partition=4))
+    drawn = drawn.withColumn("bucket", hash_bucket(spark, F.col("draw"), per_partition=4))
+
+    # The slots travel to the buckets, so documents are shuffled once and a large source stays spread over all tasks.
+    buckets = drawn.groupBy("key", "bucket").agg(F.sum("size").alias("size"))
+    buckets = buckets.withColumn("through", F.sum("size").over(Window.partitionBy("key").orderBy("bucket")))
+    buckets = buckets.join(sources, "key").repartition(shuffle_partitions(spark), "key", "bucket")
+    spanned = F.expr(f"explode(sequence((through - size) div {block_size}, (through - 1) div {block_size}))")
+    blocks = buckets.withColumn("block", spanned).withColumn("turn", F.expr("block % weight"))
+    by_bucket = blocks.join(schedule, ["weight", "member", "turn"]).groupBy("key", "bucket")
+    slots = by_bucket.agg(
+        F.expr("min(quota) AS quota"),
+        F.expr("min(weight) AS weight"),
+        F.expr("min(block) AS first_block"),
+        F.expr(f"sort_array(collect_list(block div weight * {period} + phase)) AS slots"),
+    )
+
     ranked = running_totals(drawn, "key", "bucket", ["draw"], {"through": F.col("size")})
-    # Joined bucket by bucket, a large source stays spread over all tasks.
-    buckets = drawn.select("key", "bucket").distinct().join(sources, "key")
-    weighted = ranked.join(buckets.hint("shuffle_hash"), ["key", "bucket"], "left")
+    found = ranked.join(slots.hint("shuffle_hash"), ["key", "bucket"], "left")
     start = "IF(quota IS NULL, NULL, through - size)"
-    blocks = weighted.withColumn("block", F.expr(f"{start} div {block_size}"))
-    found = blocks.withColumn("turn", F.expr("block % weight")).join(schedule, ["weight", "member", "turn"], "left")
-    return found.selectExpr(
+    return found.withColumn("block", F.expr(f"{start} div {block_size}")).selectExpr(
         "row",
         "block",
         f"block * {period}BD div weight AS release",
         f"((block + 1) * {period}BD + weight - 1) div weight AS deadline",
-        f"block div weight * {period} + phase AS slot",
+        "slots[int(block - first_block)] AS slot",
         f"{start} % {block_size} AS place",
         f"coalesce({start} < quota, false) AS selected",
     )
