@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from panelworks.folders import materialize, run_folder
 from panelworks.llm.chat import render_conversations
 from panelworks.llm.embedding_dedup import EmbeddingSettings, embedding_components
+from panelworks.llm.filter_audit import audit_standard_filters
+from panelworks.llm.hard_negatives import mine_hard_negatives
+from panelworks.llm.license_templates import BASE_PHRASES
+from panelworks.llm.licenses import scan_licenses
 from panelworks.llm.minhash_dedup import MinHashSettings, near_duplicate_components
 from panelworks.llm.mixing import schedule_sources, tempered_weights
 from panelworks.llm.packing import pack_pieces, token_pieces
@@ -120,3 +124,29 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     confirmed = confirmed_examples(documents, labels.where("toxic = 1").select("doc_id"))
     scored = score_toxicity(documents, fit_toxicity_model(confirmed, documents.where(~held_out), prior))
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5)").alias("predicted"))
+
+
+def hard_negative_triples(spark: SparkSession, tables: str, anchor_every: int = 100) -> DataFrame:
+    """Mine, among all embeddings, positives and hard negatives for those whose id is a multiple of ``anchor_every``."""
+    return mine_hard_negatives(spark.read.parquet(f"{tables}/embeddings.parquet"), F.col("vec_id") % anchor_every == 0)
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """Per language, what each of five filters removes in each of their 120 orders, and what is lost by it."""
+    return audit_standard_filters(read_table(spark, tables, DOCUMENTS), read_table(spark, tables, LABELS))
+
+
+def license_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """The licenses that every document names or quotes, beside the places of the three base phrases."""
+    names = [template.name for template in BASE_PHRASES]
+    scanned = scan_licenses(read_table(spark, tables, DOCUMENTS))
+    return scanned.withColumn("base", F.filter("matches", lambda match: match["template"].isin(names))).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )

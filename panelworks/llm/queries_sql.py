@@ -68,3 +68,76 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, coalesc
        vec_id = component_id AS kept
 FROM embeddings LEFT JOIN components ON id = vec_id
 """
+
+HARD_NEGATIVE_TRIPLES = """
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS MATERIALIZED (
+    SELECT x.vec_id AS anchor_id, y.vec_id AS id, x.label = y.label AS same,
+           list_inner_product(x.vector, y.vector)::BIGINT AS score
+    FROM vectors x JOIN vectors y ON x.vec_id % 100 = 0 AND x.vec_id != y.vec_id
+), positives AS (
+    FROM scores WHERE same QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
+)
+SELECT anchor_id, p.id AS positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, p.id ORDER BY n.score DESC, n.id))::INT AS rank,
+       n.id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.same AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
+QUALIFY rank <= 10
+"""
+
+FILTER_INTERACTIONS = f"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS t(letter)
+    WHERE NOT contains(filter_order, letter)
+), steps AS (
+    SELECT filter_order, step::INT AS step, filter_order[step] AS letter,
+           string_split(filter_order, '')[:step - 1] AS earlier
+    FROM orders, range(1, 6) AS t(step) WHERE length(filter_order) = 5
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body, {_WORDS.format(text="body")} AS words
+    FROM documents
+), verdicts AS (
+    SELECT doc_id, part, list_distinct([
+        if(len(words) < 200, 'A', NULL),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', NULL),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', NULL),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', NULL),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', NULL)]) AS failed
+    FROM texts
+), fates AS (
+    SELECT *, list_contains(failed, letter) AS fails, list_has_any(failed, earlier) AS gone
+    FROM verdicts LEFT JOIN labels USING (doc_id), steps
+)
+SELECT part, filter_order, step, count(*) FILTER (NOT fails AND NOT gone) AS kept,
+       count(*) FILTER (fails AND NOT gone) AS removed, count(*) FILTER (fails AND gone) AS redundant,
+       count(*) FILTER (failed = [letter]) AS unique_fails,
+       count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+       count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM fates GROUP BY part, filter_order, step, letter
+"""
+
+# The columns of the license labels that rest on the base phrases alone.
+BASE_LICENSE_PHRASES = rf"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts
+), runs AS (
+    SELECT doc_id, place, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS three,
+           three || ' ' || lead(word, 3) OVER text AS four
+    FROM places WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+), found AS (
+    SELECT doc_id, place,
+           CASE WHEN four = 'under the mit license' THEN 'mit' WHEN four = 'apache license version 2' THEN 'apache-2'
+                WHEN three = 'cc by nc' THEN 'cc-by-nc' END AS label
+    FROM runs WHERE label IS NOT NULL
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN found USING (doc_id) GROUP BY ALL
+"""

@@ -25,20 +25,34 @@ def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
+def sql_rows(tables, sql):
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for name in ("documents", "embeddings", "labels"):
+            connection.register(name, pq.read_table(f"{tables}/{name}.parquet"))
+        return connection.execute(sql).fetchall()
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
         (queries.rule_verdicts, queries_sql.RULE_VERDICTS),
         (queries.document_duplicates, queries_sql.DOCUMENT_DUPLICATES),
         (queries.embedding_duplicates, queries_sql.EMBEDDING_DUPLICATES),
+        (queries.hard_negative_triples, queries_sql.HARD_NEGATIVE_TRIPLES),
+        (queries.filter_interactions, queries_sql.FILTER_INTERACTIONS),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_query_agrees_with_its_sql(spark, tables, query, sql):
-    with duckdb.connect(config={"threads": 2}) as connection:
-        for name in ("documents", "embeddings"):
-            connection.register(name, pq.read_table(f"{tables}/{name}.parquet"))
-        assert_same_rows(query(spark, tables), connection.execute(sql).fetchall())
+    assert_same_rows(query(spark, tables), sql_rows(tables, sql))
+
+
+def test_license_labels_hold_the_base_phrases_and_more(spark, tables):
+    rows = queries.license_labels(spark, tables).collect()
+    assert_same_rows([row[:6] for row in rows], sql_rows(tables, queries_sql.BASE_LICENSE_PHRASES))
+    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in rows)
+    noticed = {row["doc_id"] for row in table_rows(tables, "documents") if re.search("Licens|rights res", row["text"])}
+    assert {row.doc_id for row in rows if row.labels} == {row.doc_id for row in rows if row.score > 0} == noticed
 
 
 def test_packed_pieces_hold_the_tokenizers_ids_in_few_sequences(spark, tables):
