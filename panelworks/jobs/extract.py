@@ -1,4 +1,4 @@
-"""Unpacking the published archives into a folder of CSV files per feed and month.
+"""Unpacking archives into folders of CSV files: the published ones by feed and month, or any by their own paths.
 
 ::
 
@@ -11,9 +11,11 @@ Executors write the files. The listing comes last, and only a folder that has on
 from __future__ import annotations
 
 import hashlib
+import io
 import json
 import uuid
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,60 +26,75 @@ from panelworks.folders import Folder, locate, materialize
 from panelworks.functions.text import DATASET_PREFIX, uri_path
 from panelworks.operators.cleaning import check_rows
 from panelworks.operators.partitions import flat_map, spread
+from panelworks.operators.series import union_all
 from panelworks.sources.archives import csv_members, find_archives
 from panelworks.sources.catalog import published_months
+from panelworks.sources.deliveries import IS_ZIP
 from panelworks.sources.population_csv import scan_csv_folder
+from panelworks.sources.ranges import FETCH_BYTES
+from panelworks.sources.zip_files import ADDRESS, ArchiveReader, check_archives
 
 LISTING_NAME = "_FINISHED.json"
 
 _MONTH = ["inf_seq", "month"]
 _LISTING = {"listing": pa.string()}
 _LISTING_TYPE = "array<struct<file_name: string, seq_no: string, status: string, size_bytes: bigint, sha256: string>>"
+_LISTED_FILES = f"inline(from_json(listing, '{_LISTING_TYPE}'))"
 
 
-class _MonthFolders:
-    """The executors' side of the job."""
+def _month_folder(feed: str, month: str) -> str:
+    return f"feed={quote(feed, safe='')}/{DATASET_PREFIX}-{month}"
 
-    def __init__(self, uri: str) -> None:
-        self._files, self._root = locate(uri)
 
-    def _folder(self, feed: str, month: str) -> str:
-        return f"{self._root.rstrip('/')}/feed={quote(feed, safe='')}/{DATASET_PREFIX}-{month}"
+class _Folders:
+    """The executors' side of the jobs. Folders are named from the root."""
+
+    def __init__(self, uri: str) -> None:
+        self._uri, self._reader = uri.rstrip("/"), ArchiveReader()
+        self._files, self._root = locate(self._uri)
 
-    def _write(self, folder: str, name: str, content: bytes) -> None:
+    def _write(self, folder: str, name: str, content: BinaryIO) -> dict[str, object]:
+        """Copy a stream to a file, and return its entry in the listing."""
+        self._files.create_dir(f"{self._root}/{folder}")
         # Two attempts at one task may overlap, so a file appears under its name only once it is whole.
-        unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+        unfinished, digest, size = f"{self._root}/{folder}/.{uuid.uuid4().hex}.part", hashlib.sha256(), 0
         with self._files.open_output_stream(unfinished) as stream:
-            stream.write(content)
-        self._files.move(unfinished, f"{folder}/{name}")
+            while chunk := content.read(FETCH_BYTES):
+                size += stream.write(chunk)
+                digest.update(chunk)
+        self._files.move(unfinished, f"{self._root}/{folder}/{name}")
+        return {"file_name": name, "status": "extracted", "size_bytes": size, "sha256": digest.hexdigest()}
 
-    def listing(self, feed: str, month: str) -> Iterator[tuple]:
+    def listing(self, folder: str) -> Iterator[tuple]:
         try:
-            with self._files.open_input_stream(f"{self._folder(feed, month)}/{LISTING_NAME}") as stream:
+            with self._files.open_input_stream(f"{self._root}/{folder}/{LISTING_NAME}") as stream:
                 yield (stream.read().decode(),)
         except FileNotFoundError:
             yield (None,)
 
-    def read(self, feed: str, month: str, name: str) -> bytes:
-        with self._files.open_input_stream(f"{self._folder(feed, month)}/{name}") as stream:
-            return stream.read()
+    def finish(self, folder: str, entries: Sequence[str]) -> Iterator[tuple]:
+        listing = f"[{', '.join(entries)}]"
+        self._write(folder, LISTING_NAME, io.BytesIO(listing.encode()))
+        yield (listing,)
+
+    def copy_member(self, folder: str, name: str, *address: object) -> Iterator[tuple]:
+        with self._reader.open(*address) as content:
+            yield (json.dumps(self._write(folder, name, content)),)
+
+    def month_listing(self, feed: str, month: str) -> Iterator[tuple]:
+        return self.listing(_month_folder(feed, month))
 
-    def unpack(self, feed: str, month: str, seq_no: str, data: bytes | None) -> Iterator[tuple]:
+    def month_file(self, feed: str, month: str, name: str) -> Iterator[tuple]:
+        yield (f"{self._uri}/{quote(_month_folder(feed, month))}/{quote(name)}",)
+
+    def unpack_month(self, feed: str, month: str, seq_no: str, data: bytes | None) -> Iterator[tuple]:
         problem, members = csv_members(data)
         if problem:
             yield (json.dumps([{"file_name": "", "seq_no": seq_no, "status": problem}]),)
             return
-        folder = self._folder(feed, month)
-        self._files.create_dir(folder)
-        entries = []
-        for name, read in members.items():
-            content = read()
-            self._write(folder, name, content)
-            facts = {"size_bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()}
-            entries.append({"file_name": name, "seq_no": seq_no, "status": "extracted", **facts})
-        listing = json.dumps(entries)
-        self._write(folder, LISTING_NAME, listing.encode())
-        yield (listing,)
+        folder = _month_folder(feed, month)
+        written = (self._write(folder, name, io.BytesIO(read())) for name, read in members.items())
+        yield from self.finish(folder, [json.dumps(entry | {"seq_no": seq_no}) for entry in written])
 
 
 def extract_months(pages: DataFrame, archives: DataFrame, root: str, months: Sequence[str] | None = None) -> DataFrame:
@@ -86,35 +103,47 @@ def extract_months(pages: DataFrame, archives: DataFrame, root: str, months: Seq
     Returns a row per file of those months, with its size and SHA-256 digest, and one with an empty ``file_name`` for
     each month that yields no file, whose ``status`` says why.
     """
-    folders = _MonthFolders(Folder(pages.sparkSession, root).uri())
+    folders = _Folders(Folder(pages.sparkSession, root).uri())
     published = published_months(pages, months)
-    known = materialize(flat_map(published, folders.listing, _MONTH, published.columns, _LISTING), "months")
+    known = materialize(flat_map(published, folders.month_listing, _MONTH, published.columns, _LISTING), "months")
     waiting = spread(find_archives(known.where("listing IS NULL").drop("listing"), archives), *_MONTH)
     unpacked = materialize(
-        flat_map(waiting, folders.unpack, [*_MONTH, "seq_no", "zip_bytes"], _MONTH, _LISTING), "files"
+        flat_map(waiting, folders.unpack_month, [*_MONTH, "seq_no", "zip_bytes"], _MONTH, _LISTING), "files"
     )
-    listings = unpacked.unionByName(known.select(*unpacked.columns))
-    return listings.selectExpr(*_MONTH, f"inline(from_json(listing, '{_LISTING_TYPE}'))")
+    return unpacked.unionByName(known.select(*unpacked.columns)).selectExpr(*_MONTH, _LISTED_FILES)
 
 
-def extracted_deliveries(listing: DataFrame, root: str) -> DataFrame:
-    """The files that ``extract_months`` lists under ``root``, as deliveries.
+def extract_archives(listed: DataFrame, root: str) -> DataFrame:
+    """Unpack each listed ZIP file, of any size, into the ``folder`` of its own path without the ending.
 
-    Tasks open each by its listed name, because Spark's readers hide or refuse some names. They do so only where
-    ``file_bytes`` is used. A finished month never changes, so all files count as received at the start of 1970.
+    Members are streamed from the archive to their files by many tasks. A folder that was finished before is left as it
+    is. Returns the files of all folders as ``extract_months`` does.
     """
-    folders = _MonthFolders(Folder(listing.sparkSession, root).uri())
+    folders = _Folders(Folder(listed.sparkSession, root).uri())
+    archives = listed.where(IS_ZIP).selectExpr(r"regexp_replace(file_path, r'\.zip\z', '') AS folder", "file_uri")
+    known = materialize(flat_map(archives, folders.listing, ["folder"], archives.columns, _LISTING), "archives")
+    found = check_archives(known.where("listing IS NULL").drop("listing"))
+    arguments, entry = ["folder", "member_name", *ADDRESS], {"entry": pa.string()}
+    copied = flat_map(found.dealt(found.members), folders.copy_member, arguments, ["folder"], entry)
+    complete = copied.groupBy("folder").agg(F.expr("sort_array(collect_list(entry)) AS entries"))
+    finished = materialize(flat_map(complete, folders.finish, complete.columns, ["folder"], _LISTING), "files")
+    files = union_all(finished, known).selectExpr("folder", _LISTED_FILES).drop("seq_no")
+    return union_all(files, found.problems.selectExpr("folder", "'' AS file_name", "problem AS status"))
 
-    def contents(arrivals: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for columns in arrivals:
-            for file in zip(*(values.to_pylist() for values in columns)):
-                yield pa.array([folders.read(*file)], pa.binary())
 
-    return listing.where("status = 'extracted'").select(
+def extracted_deliveries(listing: DataFrame, root: str) -> DataFrame:
+    """The files that ``extract_months`` lists under ``root``, as listed deliveries.
+
+    They are named from the listing, because Spark's readers hide or refuse some names. A finished month never changes,
+    so all files count as received at the start of 1970.
+    """
+    folders, files = _Folders(Folder(listing.sparkSession, root).uri()), listing.where("status = 'extracted'")
+    return flat_map(files, folders.month_file, [*_MONTH, "file_name"], files.columns, {"file_uri": pa.string()}).select(
         F.xxhash64(*_MONTH, "file_name", "sha256").alias("delivery_id"),
         F.format_string(f"feed=%s/{DATASET_PREFIX}-%s/%s", *_MONTH, "file_name").alias("file_path"),
         F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' AS received_at"),
-        F.arrow_udf(contents, "binary")(*_MONTH, "file_name").alias("file_bytes"),
+        "size_bytes",
+        "file_uri",
     )
 
 

@@ -1,6 +1,7 @@
 """Parquet stores of population rows: typed as delivered, clean by day, and compact by month.
 
-From bytes to Parquet is one pass, which also writes the side tables.
+From bytes to Parquet is one pass, which also writes the side tables. A delivered day becomes one Parquet file, or
+shares one with other files of that day; only an oversized file is spread over several.
 """
 
 from __future__ import annotations
@@ -30,11 +31,12 @@ from panelworks.jobs.side_tables import (
 )
 from panelworks.operators.cleaning import clean_counts, zero_fill_truncate
 from panelworks.operators.series import union_all
-from panelworks.sources.archives import ARCHIVE_KEY, BROKEN, EMPTY, MISSING, find_archives
+from panelworks.sources.archives import ARCHIVE_KEY, find_archives
 from panelworks.sources.catalog import find_unprocessed, published_months
-from panelworks.sources.deliveries import current_deliveries, in_folders
+from panelworks.sources.deliveries import IS_ZIP, current_deliveries, in_folders
 from panelworks.sources.population_csv import CSV_COLUMNS
 from panelworks.sources.store import Store, Table
+from panelworks.sources.zip_files import BROKEN, EMPTY, MISSING
 
 logger = logging.getLogger(__name__)
 
@@ -92,6 +94,20 @@ def ingest_daily(
     log_set_aside(load)
 
 
+def ingest_daily_archives(listed: DataFrame, root: str) -> None:
+    """Load listed ZIP files of any size straight into the daily store, unless it already holds them.
+
+    An archive that has changed replaces all rows of its path's earlier version, even if it is now broken.
+    """
+    store = Store(listed.sparkSession, root)
+    with store.load("archives") as load:
+        archives = listed.where(IS_ZIP).withColumnRenamed("file_path", "source")
+        waiting = archives.join(store.read_current(FILES, FILES), ["source", "delivery_id"], "left_anti")
+        load.carry(FILES)
+        load.write_split(clean_counts(checked_archives(waiting)), SIDE_ROUTES | {DAILY_ROWS: "true"})
+    log_set_aside(load)
+
+
 def write_daily_parquet(rows: DataFrame, root: str, source: str) -> None:
     """Clean typed rows into the daily store, in place of any under the same ``source``. Invalid ones are set aside."""
     by_day = clean_counts(checked_rows(rows, source)).hint("rebalance", "dt")

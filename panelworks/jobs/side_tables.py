@@ -43,7 +43,8 @@ def checked_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def checked_archives(archives: DataFrame) -> DataFrame:
     """Scan and validate archives that have a ``source`` column for a load."""
-    unknown = ("bigint(NULL) AS delivery_id", "CAST(NULL AS timestamp_ntz) AS received_at")
+    lacking = (name for name in ("delivery_id", "received_at") if name not in archives.columns)
+    unknown = (f"CAST(NULL AS {FILES.columns[name]}) AS {name}" for name in lacking)
     return _checked(scan_archives(archives).selectExpr("*", "member_name AS file_path", *unknown))
 
 

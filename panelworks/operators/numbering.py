@@ -6,7 +6,7 @@ earlier buckets plus its place within its own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelworks.folders import materialize
 from panelworks.functions.sql import array_of, quoted
+from panelworks.operators.joins import lookup_join
 from panelworks.operators.partitions import explode_range
 
 
@@ -25,7 +26,7 @@ class Numbered(NamedTuple):
     count: int
 
 
-def _last_positions(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> Numbered:
+def running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> Numbered:
     """Add ``name``: the sum of ``weight`` (SQL) over all rows up to this one. The order must have no ties."""
     buckets = materialize(rows.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id()), "ordered")
     sizes = dict(buckets.groupBy("_bucket").agg(F.expr(f"sum({weight})")).collect())
@@ -38,14 +39,14 @@ def _last_positions(rows: DataFrame, order: Sequence[str], weight: str, name: st
 
 def number_distinct_rows(rows: DataFrame, order: Sequence[str], name: str = "pos") -> Numbered:
     """Number rows from 1 by ascending ``order``, in which no two rows may be equal."""
-    return _last_positions(rows, order, "1", name)
+    return running_total(rows, order, "1", name)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
     """Number rows from 1 by ascending ``order``. Exact copies travel as one row and take consecutive numbers."""
     order = list(dict.fromkeys([*order, *rows.columns]))
     distinct = rows.groupBy(*order).agg(F.count("*").alias("_copies"))
-    ends = _last_positions(distinct, order, "_copies", "_end").rows
+    ends = running_total(distinct, order, "_copies", "_end").rows
     return explode_range(ends, "_end - _copies + 1", "_end", name, rebalance=True).select(*rows.columns, name)
 
 
@@ -53,7 +54,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     """Each column's median: the mean of the middle two of an even count, and None if it has no values."""
     values = rows.unpivot([], list(columns), "name", "value").where("value IS NOT NULL")
     distinct = values.groupBy("name", "value").agg(F.count("*").alias("copies"))
-    ends = _last_positions(distinct, ["name", "value"], "copies", "last").rows
+    ends = running_total(distinct, ["name", "value"], "copies", "last").rows
     counts = rows.agg(*(F.count(name) for name in sorted(columns))).collect()[0]
     middles, before = [], 0
     for count in counts:
@@ -62,3 +63,27 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
         middles.append(f"IF({count} > 0, ({low} + {high}) / 2, NULL)")
         before += count
     return dict(zip(sorted(columns), ends.selectExpr(*middles).collect()[0]))
+
+
+def exact_quantiles(
+    rows: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float], count: str = "count"
+) -> DataFrame:
+    """Per group with non-null keys: the ``count`` of its values, and a column for each of the named ``levels``.
+
+    A quantile lies at place level * (count - 1) of the ascending values, interpolated between its two neighbours. All
+    tasks share the sorting of a large group.
+    """
+    number, size = quoted(value), quoted(count)
+    distinct = rows.where(f"{number} IS NOT NULL").groupBy(*by, value).agg(F.count("*").alias("_copies"))
+    ends = running_total(distinct, [*by, value], "_copies", "_end").rows
+    groups = ends.groupBy(*by).agg(F.sum("_copies").alias(count), F.expr("min(_end - _copies) AS _start"))
+
+    def at(place: str) -> str:
+        return f"max(IF(_start + {place} BETWEEN _end - _copies AND _end - 1, {number}, NULL))"
+
+    def quantile(place: str) -> str:
+        low, high = at(f"floor({place})"), at(f"ceil({place})")
+        return f"least({low} + ({place} - floor({place})) * ({high} - {low}), {high})"
+
+    found = (F.expr(quantile(f"{level}D * ({size} - 1)")).alias(name) for name, level in levels.items())
+    return lookup_join(ends, materialize(groups, "groups"), by, split_by=[value]).groupBy(*by, count).agg(*found)

@@ -34,19 +34,20 @@ def input_splits(rows: DataFrame, split_bytes: int | None = None) -> int:
     return sum(size for size in sizes if size < UNKNOWN_BYTES) // (split_bytes or SPLIT_BYTES)
 
 
-def _task_count(rows: DataFrame, split_bytes: int | None = None) -> int:
+def task_count(rows: DataFrame, split_bytes: int | None = None) -> int:
+    """A task for each core, and one more for each split of the input."""
     return rows.sparkSession.sparkContext.defaultParallelism + input_splits(rows, split_bytes)
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows out evenly ``by`` SQL expressions, to a task for each core and one more for each split of the input."""
-    return rows.repartition(_task_count(rows), *map(F.expr, by))
+    """Deal rows out evenly ``by`` SQL expressions, to ``task_count`` tasks."""
+    return rows.repartition(task_count(rows), *map(F.expr, by))
 
 
 def materialize_summary(rows: DataFrame, label: str) -> DataFrame:
     """``materialize`` an aggregate's result in as many files as its input warrants, not one per shuffle partition."""
     task_bytes = byte_setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return materialize(rows.coalesce(_task_count(rows, max(task_bytes, LEAST_FILE_BYTES))), label)
+    return materialize(rows.coalesce(task_count(rows, max(task_bytes, LEAST_FILE_BYTES))), label)
 
 
 def partition_for_growth(rows: DataFrame, *by: str) -> DataFrame:

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import io
-import lzma
-import struct
 import zipfile
-import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -14,44 +11,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelworks.operators.joins import lookup_join
-from panelworks.operators.partitions import flat_map, spread
-from panelworks.sources.population_csv import BLOCK_COLUMNS, CSV_COLUMNS, parse_blocks, text_blocks
+from panelworks.operators.partitions import flat_map
+from panelworks.operators.placement import cut_oversized
+from panelworks.sources.decoding import BLOCK_COLUMNS, text_blocks
+from panelworks.sources.deliveries import is_listing
+from panelworks.sources.population_csv import CSV_COLUMNS, parse_blocks
+from panelworks.sources.zip_files import (
+    BROKEN,
+    EMPTY,
+    MISSING,
+    UNPACK_ERRORS,
+    drain,
+    open_archive,
+    outside_folders,
+    stored_member_blocks,
+)
 
 ARCHIVE_KEY = ["inf_seq", "seq_no"]
-# Why an archive yields no file: it was never downloaded, it does not unpack, or it holds no CSV file.
-MISSING, BROKEN, EMPTY = "missing", "broken", "empty"
 # Members are kept from the check for damage until they fill this much. Only the others are unpacked a second time.
 KEPT_BYTES = 128 << 20
-
-_UNPACK_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
-
-
-def _open(data: bytes) -> zipfile.ZipFile:
-    archive = zipfile.ZipFile(io.BytesIO(data))
-    # In a cut-off download, the last directory to be found may be that of an inner archive.
-    if data.startswith(b"PK") and min((entry.header_offset for entry in archive.infolist()), default=0) > 0:
-        raise zipfile.BadZipFile("the archive's own directory is missing")
-    return archive
-
-
-def _outside_folders(entry: zipfile.ZipInfo, ending: str) -> bool:
-    return entry.filename.endswith(ending) and "/" not in entry.filename
+# To tell whether it is oversized, an archive in a table is taken to hold this many times its own size in text.
+TEXT_PER_BYTE = 6
 
 
 def _entries(data: bytes) -> Iterator[tuple[zipfile.ZipFile, zipfile.ZipInfo]]:
     """An archive's entries, and after them, in place of its inner archives, the entries of those."""
-    outer = _open(data)
-    yield from ((outer, entry) for entry in outer.infolist() if not _outside_folders(entry, ".zip"))
-    for inner in (_open(outer.read(entry)) for entry in outer.infolist() if _outside_folders(entry, ".zip")):
+    outer = open_archive(io.BytesIO(data))
+    yield from ((outer, entry) for entry in outer.infolist() if not outside_folders(entry, ".zip"))
+    for packed in (entry for entry in outer.infolist() if outside_folders(entry, ".zip")):
+        inner = open_archive(io.BytesIO(outer.read(packed)))
         yield from ((inner, entry) for entry in inner.infolist())
 
 
@@ -66,16 +54,15 @@ def csv_members(data: bytes | None) -> tuple[str | None, dict[str, Callable[[],
     members, room = {}, KEPT_BYTES
     try:
         for archive, entry in _entries(data):
-            is_member = _outside_folders(entry, ".csv")
+            is_member = outside_folders(entry, ".csv")
             if is_member and entry.file_size <= room:
                 members[entry.filename], room = partial(bytes, archive.read(entry)), room - entry.file_size
                 continue
             with archive.open(entry) as stream:
-                while stream.read(1 << 20):
-                    pass
+                drain(stream)
             if is_member:
                 members[entry.filename] = partial(archive.read, entry)
-    except _UNPACK_ERRORS:
+    except UNPACK_ERRORS:
         return BROKEN, {}
     return (None if members else EMPTY), members
 
@@ -84,21 +71,24 @@ def _member_blocks(data: bytes | None) -> Iterator[tuple]:
     problem, members = csv_members(data)
     if problem:
         yield None, 0, problem, None, None, None
-    offset = 0
     for name, read in members.items():
-        content = read()
-        yield from ((name, *block) for block in text_blocks(content, offset))
-        offset += len(content)
+        yield from ((name, *block) for block in text_blocks(read()))
 
 
 def scan_archives(archives: DataFrame) -> DataFrame:
-    """Scan the CSV members in ``zip_bytes``, carrying the other columns and ``member_name``.
+    """Scan the CSV members of archives, carrying the other columns and ``member_name``.
 
-    An archive without members gives one row whose ``status`` says why.
+    An archive is either held as ``zip_bytes`` or, at any size, listed by its ``file_uri``. One without members gives
+    one row whose ``status`` says why. An ordinary member is parsed by one task; the members of an oversized archive go
+    to different ones.
     """
     keep = [name for name in archives.columns if name != "zip_bytes"]
-    blocks = flat_map(archives, _member_blocks, ["zip_bytes"], keep, {"member_name": pa.string()} | BLOCK_COLUMNS)
-    return parse_blocks(spread(blocks, *keep, "part"))
+    if is_listing(archives):
+        return parse_blocks(stored_member_blocks(archives, keep))
+    results = {"member_name": pa.string()} | BLOCK_COLUMNS
+    to_blocks = partial(flat_map, helper=_member_blocks, arguments=["zip_bytes"], keep=keep, results=results)
+    size = f"{TEXT_PER_BYTE}L * length(zip_bytes)"
+    return parse_blocks(cut_oversized(archives, size, to_blocks, [*keep, "member_name"]))
 
 
 def _files_holding(archives: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -121,8 +111,8 @@ def find_archives(months: DataFrame, archives: DataFrame) -> DataFrame:
 
 
 def read_zipped_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The typed rows in the ZIP files under ``paths``, with ``archive_name`` and ``member_name``."""
+    """The typed rows in the ZIP files under ``paths``, of any size, with ``archive_name`` and ``member_name``."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.zip", recursiveFileLookup=True)
     files = reader.load(paths if isinstance(paths, str) else list(paths))
-    scan = scan_archives(files.selectExpr("substring_index(path, '/', -1) AS archive_name", "content AS zip_bytes"))
-    return scan.where("line IS NOT NULL").select("archive_name", "member_name", *CSV_COLUMNS)
+    listed = files.selectExpr("substring_index(path, '/', -1) AS archive_name", "_metadata.file_path AS file_uri")
+    return scan_archives(listed).where("line IS NOT NULL").select("archive_name", "member_name", *CSV_COLUMNS)

@@ -1,4 +1,8 @@
-"""Deliveries: a row per received file, with its path, arrival time and bytes. A path may be delivered again."""
+"""Deliveries: a row per received file, with its path and arrival time. A path may be delivered again.
+
+The content is either in the row, as ``file_bytes``, or the row only lists the file, with its ``file_uri`` and
+``size_bytes``. Every load takes both kinds.
+"""
 
 from __future__ import annotations
 
@@ -14,23 +18,40 @@ from panelworks.functions.text import file_folder, file_stem
 from panelworks.operators.joins import lookup_join
 
 IS_CSV = "endswith(file_path, '.csv')"
+IS_ZIP = "endswith(file_path, '.zip')"
 _IDENTITY = ["file_path", "delivery_id"]
 
 
-def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The files anywhere under a folder as deliveries, received when last modified. Paths are relative to ``root``.
-
-    As in all of Spark's readers, names that begin with ``_`` or ``.`` are hidden.
-    """
+def _files_under(spark: SparkSession, root: str, *content: str) -> DataFrame:
     depth = Folder(spark, root).uri().rstrip("/").count("/") + 1
     return spark.read.load(root, "binaryFile", recursiveFileLookup=True).selectExpr(
         "xxhash64(path, modificationTime, length) AS delivery_id",
         f"regexp_replace(path, '^([^/]*/){{{depth}}}', '') AS file_path",
         "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01 00:00:00') AS received_at",
-        "content AS file_bytes",
+        "length AS size_bytes",
+        *content,
     )
 
 
+def list_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The files anywhere under a folder as deliveries, received when last modified. Paths are relative to ``root``.
+
+    Files may have any size. As in all of Spark's readers, empty files and names that begin with ``_`` or ``.`` are
+    hidden.
+    """
+    return _files_under(spark, root, "_metadata.file_path AS file_uri")
+
+
+def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """``list_deliveries`` with each file's bytes, up to 2 GB. This also works on file systems that Arrow lacks."""
+    return _files_under(spark, root, "content AS file_bytes")
+
+
+def is_listing(files: DataFrame) -> bool:
+    """Whether rows say where their files are stored, instead of holding them."""
+    return "file_uri" in files.columns
+
+
 def in_folders(deliveries: DataFrame, folders: Sequence[str] | None) -> DataFrame:
     """The deliveries of some month folders, such as ``local-202401``; of all folders if None."""
     if folders is None:

@@ -7,13 +7,10 @@ expressions. The result is a *scan*: one row per data line, with the 33 typed co
 
 from __future__ import annotations
 
-import codecs
-import io
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
-from typing import BinaryIO, NamedTuple
+from functools import partial
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,64 +20,16 @@ from panelworks.functions.sql import array_of, evaluated_once, literal, plain_nu
 from panelworks.functions.text import translated_header, uri_path
 from panelworks.operators.cleaning import TYPE_RULES, cast_by_name, check_rows
 from panelworks.operators.joins import lookup_join
-from panelworks.operators.partitions import flat_map, spread
+from panelworks.operators.partitions import flat_map
+from panelworks.operators.placement import cut_oversized
 from panelworks.session import temporary_settings
-from panelworks.sources.deliveries import IS_CSV, current_deliveries, read_deliveries, with_source_file
+from panelworks.sources.decoding import BLOCK_COLUMNS, text_blocks
+from panelworks.sources.deliveries import IS_CSV, current_deliveries, is_listing, list_deliveries, with_source_file
+from panelworks.sources.ranges import stored_blocks, stored_records
 
 _KEYS = {"date": "string", "hour": "int", "adm_id": "string", "census_id": "string"}
 CSV_COLUMNS = _KEYS | dict.fromkeys(DELIVERED_COUNTS, "double")
-# The encodings that a file may have, in the order in which they are tried, with Python's codec for each.
-ENCODINGS = {"EUC-KR": "euc_kr", "UTF-8": "utf-8"}
-
-BLOCK_LENGTH = 128 << 10
-BLOCK_COLUMNS = {"part": pa.int64()} | dict.fromkeys(["problem", "encoding", "header", "body"], pa.string())
-
-
-def _line_blocks(stream: BinaryIO) -> Iterator[bytes]:
-    """A file from its start: its first line, and then whole lines about ``BLOCK_LENGTH`` at a time."""
-    stream.seek(0)
-    yield stream.readline()
-    while block := stream.read(BLOCK_LENGTH):
-        yield block + stream.readline()
-
-
-def _encoding_of(stream: BinaryIO) -> str | None:
-    """The first encoding that fits the whole file. In both, a line feed is never part of another character."""
-    for encoding, codec in ENCODINGS.items():
-        with suppress(UnicodeDecodeError):
-            for block in _line_blocks(stream):
-                if not block.isascii():
-                    block.decode(codec)
-            return encoding
-    return None
-
-
-def _stream_blocks(stream: BinaryIO, offset: int = 0) -> Iterator[tuple]:
-    encoding = _encoding_of(stream)
-    if encoding is None:
-        yield offset // BLOCK_LENGTH, "undecodable", None, None, None
-        return
-    header = None
-    for number, block in enumerate(_line_blocks(stream)):
-        text = block if block.isascii() else block.decode(ENCODINGS[encoding]).encode()
-        body = (text if number else text.removeprefix(codecs.BOM_UTF8)).replace(b"\r\n", b"\n")
-        if not header:
-            header, _, body = body.lstrip(b"\n").partition(b"\n")
-            if header:
-                yield offset // BLOCK_LENGTH, None, encoding, header, None
-        if body:
-            yield offset // BLOCK_LENGTH, None, encoding, header, body
-        offset += len(block)
-    if not header:
-        yield offset // BLOCK_LENGTH, None, encoding, None, None
-
-
-def text_blocks(data: bytes, offset: int = 0) -> Iterator[tuple]:
-    """A file's own record, then its data lines in blocks, as ``BLOCK_COLUMNS``. One block is decoded at a time.
-
-    ``part`` counts stretches of ``BLOCK_LENGTH`` from ``offset``, so that a large file can be shared among tasks.
-    """
-    return _stream_blocks(io.BytesIO(data), offset)
+_DELIVERY = ["file_path", "delivery_id", "received_at"]
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
@@ -113,10 +62,16 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def scan_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Scan every given delivery. Rows carry ``file_path``, ``delivery_id`` and ``received_at``."""
-    keep = ["file_path", "delivery_id", "received_at"]
-    blocks = flat_map(deliveries, text_blocks, ["file_bytes"], keep, BLOCK_COLUMNS)
-    return parse_blocks(spread(blocks, "delivery_id", "part"))
+    """Scan every given delivery. Rows carry ``file_path``, ``delivery_id`` and ``received_at``.
+
+    One task parses an ordinary file, and several an oversized one. Listed files are read by ranges and never shuffled;
+    of ``file_bytes``, only the oversized are. A column ``size_bytes`` spares the reading that tells which these are.
+    """
+    if is_listing(deliveries):
+        return parse_blocks(stored_blocks(deliveries, _DELIVERY))
+    size = "size_bytes" if "size_bytes" in deliveries.columns else "length(file_bytes)"
+    to_blocks = partial(flat_map, helper=text_blocks, arguments=["file_bytes"], keep=_DELIVERY, results=BLOCK_COLUMNS)
+    return parse_blocks(cut_oversized(deliveries, size, to_blocks, ["delivery_id"]))
 
 
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -174,8 +129,8 @@ def header_mapping(deliveries: DataFrame) -> DataFrame:
 
 
 def read_mixed_encoding_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The typed rows of all readable CSV files under ``root``, in either encoding and any column order."""
-    scan = scan_deliveries(read_deliveries(spark, root).where(IS_CSV))
+    """The typed rows of all readable CSV files under ``root``, of any size, in either encoding and any column order."""
+    scan = scan_deliveries(list_deliveries(spark, root).where(IS_CSV))
     return with_source_file(scan.where("line IS NOT NULL")).select("source_file", *CSV_COLUMNS)
 
 
@@ -187,12 +142,6 @@ def read_ragged_csv(
     return reader.csv(paths if isinstance(paths, str) else list(paths), header=True, mode="PERMISSIVE")
 
 
-def _open_header(uri: str) -> Iterator[tuple]:
-    system, path = locate(uri)
-    with io.BufferedReader(system.open_input_file(path), BLOCK_LENGTH) as stream:
-        yield next(_stream_blocks(stream))
-
-
 class CsvFolder(NamedTuple):
     """Each file's ``file_uri``, ``status`` and ``encoding``; and the readable files' typed rows, with their uri."""
 
@@ -203,15 +152,16 @@ class CsvFolder(NamedTuple):
 def scan_csv_folder(spark: SparkSession, paths: str | Sequence[str]) -> CsvFolder:
     """Check the encoding and header of every CSV file under ``paths``, then read them all with Spark's own reader.
 
-    That reader splits files of any size. It takes fields by position and bytes as they are; each file's checked layout
-    then puts them in order and decodes the ids. Spark hides names that begin with ``_`` or ``.``, and cannot open those
-    with a colon, which get the status ``bad_name``.
+    Both the check and that reader split files of any size. The reader takes fields by position and bytes as they are;
+    each file's checked layout then puts them in order and decodes the ids. Spark hides names that begin with ``_`` or
+    ``.``, and cannot open those with a colon, which get the status ``bad_name``.
     """
     paths = paths if isinstance(paths, str) else list(paths)
     listing, uri = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}, "_metadata.file_path AS file_uri"
     has_colon = "contains(_metadata.file_name, ':')"
-    listed = spark.read.load(paths, "binaryFile", **listing).selectExpr(uri, f"{has_colon} AS has_colon")
-    checked = _with_layout(flat_map(listed, _open_header, ["file_uri"], listed.columns, BLOCK_COLUMNS))
+    listed = spark.read.load(paths, "binaryFile", **listing)
+    listed = listed.selectExpr(uri, "length AS size_bytes", f"{has_colon} AS has_colon")
+    checked = _with_layout(stored_records(listed, ["file_uri", "has_colon"]))
     status = "IF(has_colon, 'bad_name', status) AS status"
     files = materialize(checked.selectExpr("file_uri", status, "encoding", "places"), "layouts")
 

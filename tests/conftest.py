@@ -1,3 +1,4 @@
+import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -85,3 +86,10 @@ def settings(spark):
 def many_partitions(settings):
     """Keeps Spark from merging the tests' small partitions into one."""
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def restore_log_level():
+    """Undoes what the command line does to the library's log."""
+    yield
+    logging.getLogger("panelworks").setLevel(logging.NOTSET)

@@ -1,5 +1,3 @@
-import logging
-
 import pytest
 
 from panelworks.cli import build_parser, main
@@ -8,11 +6,7 @@ from panelworks.operators.gaps import MissingStepsError
 from tests.builders import pop_row, write_tables
 from tests.compare import assert_same_rows
 
-
-@pytest.fixture(autouse=True)
-def restore_log_level():
-    yield
-    logging.getLogger("panelworks").setLevel(logging.NOTSET)
+pytestmark = pytest.mark.usefixtures("restore_log_level")
 
 
 def test_options_follow_the_arguments_of_the_query():
