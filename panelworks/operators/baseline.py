@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.functions.sql import array_of, quoted
-from panelworks.operators.windows import prediction_windows
+from panelworks.operators.windows import SEGMENT_STEPS, prediction_windows, with_segments
 from panelworks.panel import PanelSpec, WindowShape
 
 
@@ -26,14 +26,21 @@ def naive_forecast(panel: DataFrame, spec: PanelSpec, shape: WindowShape) -> Dat
     return steps.selectExpr(*ids, "_place + 1 AS horizon", step, "actual", "prediction")
 
 
-def backtest_naive_forecast(panel: DataFrame, spec: PanelSpec, shape: WindowShape) -> DataFrame:
-    """Per series and ``horizon`` of a panel without gaps, the ``mae`` over all ``origins`` with a full horizon."""
-    ids, target = list(map(quoted, spec.series)), quoted(spec.target)
-    over = f"OVER (PARTITION BY {', '.join(ids)} ORDER BY {quoted(spec.index)})"
+def backtest_naive_forecast(
+    panel: DataFrame, spec: PanelSpec, shape: WindowShape, segment_steps: int = SEGMENT_STEPS
+) -> DataFrame:
+    """Per series and ``horizon`` of a panel without gaps, the ``mae`` over all ``origins`` with a full horizon.
+
+    Each segment of a series answers for its own origins, and sees just enough of its neighbours to do so.
+    """
+    ids, index, target = list(map(quoted, spec.series)), quoted(spec.index), quoted(spec.target)
+    segments = with_segments(panel.select(*spec.columns), spec, shape.min_history - 1, shape.horizon, segment_steps)
+    over = f"OVER (PARTITION BY {', '.join(ids)}, segment ORDER BY {index})"
     horizons = range(1, shape.horizon + 1)
     errors = (f"abs(lead({target}, {ahead}) {over} - {target}) AS _error{ahead}" for ahead in horizons)
-    origins = panel.selectExpr(*ids, f"row_number() {over} AS _seen", *errors).where(
-        f"_seen >= {shape.min_history} AND _error{shape.horizon} IS NOT NULL"
+    is_own = f"floor({index} / {segment_steps}) = segment"
+    origins = segments.selectExpr("*", f"row_number() {over} AS _seen", *errors).where(
+        f"{is_own} AND _seen >= {shape.min_history} AND _error{shape.horizon} IS NOT NULL"
     )
     means = array_of(f"avg(_error{ahead})" for ahead in horizons)
     totals = origins.groupBy(*spec.series).agg(F.expr("count(*) AS origins"), F.expr(f"{means} AS _means"))

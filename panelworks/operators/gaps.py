@@ -1,13 +1,20 @@
-"""Regular series from irregular ones: resampling, trimming, and finding or filling missing steps."""
+"""Regular series from irregular ones: resampling, trimming, and finding or filling missing steps.
+
+No task has to sort or fill a whole series. Series are cut into segments of time; a row finds its successor within its
+segment, and only each segment's last row is passed on to learn where the next segment begins.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.functions.sql import quoted, with_expressions
+from panelworks.functions.sql import array_of, quoted, with_expressions
 from panelworks.operators.partitions import LONGEST_SEQUENCE, explode_range
 from panelworks.operators.series import StepRange
+from panelworks.operators.windows import SEGMENT_STEPS
 from panelworks.panel import PanelSpec
 
 # A sum this small beside its terms is what floating point leaves of readings that cancel exactly.
@@ -18,8 +25,22 @@ class MissingStepsError(ValueError):
     """A series has a gap although gaps are forbidden."""
 
 
-def _by_step(spec: PanelSpec, direction: str = "ASC") -> str:
-    return f"OVER (PARTITION BY {', '.join(map(quoted, spec.series))} ORDER BY {quoted(spec.index)} {direction})"
+def _by_step(spec: PanelSpec, *within: str, direction: str = "ASC") -> str:
+    groups = ", ".join([*map(quoted, spec.series), *within])
+    return f"OVER (PARTITION BY {groups} ORDER BY {quoted(spec.index)} {direction})"
+
+
+def _with_successors(panel: DataFrame, spec: PanelSpec) -> tuple[DataFrame, DataFrame]:
+    """Add ``_next``, the series' next step. Returns the rows that have it in their own segment, and the others.
+
+    Those others end their segments. Their ``_next`` is null at the end of a series, and the first of them also holds
+    the step at which the series begins, as ``_start``.
+    """
+    index, in_segment, in_series = quoted(spec.index), _by_step(spec, "_segment"), _by_step(spec)
+    segments, kept = panel.selectExpr("*", f"floor({index} / {SEGMENT_STEPS}) AS _segment"), map(quoted, panel.columns)
+    rows = segments.selectExpr(*kept, f"lead({index}) {in_segment} AS _next", f"first({index}) {in_segment} AS _start")
+    across = {"_next": f"lead(_start) {in_series}", "_start": f"IF(lag(_start) {in_series} IS NULL, _start, NULL)"}
+    return rows.where("_next IS NOT NULL").drop("_start"), with_expressions(rows.where("_next IS NULL"), across)
 
 
 def step_totals(readings: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -56,62 +77,64 @@ def active_range(panel: DataFrame, spec: PanelSpec) -> DataFrame:
 
 
 def is_long(span: StepRange) -> bool:
-    """Whether a gap within ``span`` can be too long for one task to fill, as after a row with a mistyped year."""
+    """Whether a filled series within ``span`` can be too long for one task, as after a row with a mistyped year."""
     return span.last - span.first >= LONGEST_SEQUENCE
 
 
-def _stretch(
-    panel: DataFrame,
-    spec: PanelSpec,
-    span: StepRange | None = None,
-    last_steps: int | None = None,
-    rebalance: bool = False,
-) -> DataFrame:
+def _copies(rows: DataFrame, spec: PanelSpec, columns: Sequence[str], first: str, last: str, share: bool) -> DataFrame:
+    """Repeat each row for the steps from ``first`` to ``last`` (SQL). Those that are not its own are ``is_filled``."""
+    index = quoted(spec.index)
+    reach = rows.selectExpr(*map(quoted, columns), f"{index} AS _own", f"{first} AS _from", f"{last} AS _to")
+    steps = explode_range(reach, "_from", "_to", spec.index, rebalance=share)
+    already = " OR is_filled" if "is_filled" in columns else ""
+    kept = (quoted(name) for name in columns if name != "is_filled")
+    return steps.selectExpr(*kept, f"{index} != _own{already} AS is_filled")
+
+
+def _stretch(panel: DataFrame, spec: PanelSpec, span: StepRange | None = None) -> DataFrame:
     """Repeat each row up to its series' next one, and out to the ends of ``span``. The copies are ``is_filled``.
 
-    With ``last_steps``, only that many steps at each series' end are made, and only that many of its rows leave a task.
+    A gap within a segment is short, and is filled where it is found. Any other is shared among tasks.
     """
-    index, over = quoted(spec.index), _by_step(spec)
-    if last_steps is None:
-        first = f"IF(lag({index}) {over} IS NULL, {span.first}, {index})" if span else index
-        last = f"coalesce(lead({index}) {over} - 1, {span.last if span else index})"
-    else:
-        over = _by_step(spec, "DESC")
-        panel = panel.selectExpr("*", f"row_number() {over} AS _back").where(f"_back <= {last_steps}").drop("_back")
-        first = f"greatest({index}, first_value({index}) {over} - {last_steps - 1})"
-        last = f"coalesce(lag({index}) {over} - 1, {index})"
-    reach = panel.selectExpr("*", f"{index} AS _own", f"{first} AS _from", f"{last} AS _to")
-    steps = explode_range(reach, "_from", "_to", spec.index, rebalance)
-    already = " OR is_filled" if "is_filled" in panel.columns else ""
-    kept = (quoted(name) for name in panel.columns if name != "is_filled")
-    return steps.selectExpr(*kept, f"{index} != _own{already} AS is_filled")
+    index, (inner, outer) = quoted(spec.index), _with_successors(panel, spec)
+    ranges = [f"struct({index} AS _from, coalesce(_next - 1, {f'{span.last}L' if span else index}) AS _to)"]
+    if span:
+        ranges.append(f"struct({span.first}L AS _from, _start - 1 AS _to)")
+    outer = outer.selectExpr("*", f"inline({array_of(ranges)})")
+    within = _copies(inner, spec, panel.columns, index, "_next - 1", share=False)
+    return within.union(_copies(outer, spec, panel.columns, "_from", "_to", share=True))
+
+
+def _stretch_tails(panel: DataFrame, spec: PanelSpec, steps: int) -> DataFrame:
+    """``_stretch`` for just the last ``steps`` of each series. No more than that many of its rows leave any task."""
+    index, over = quoted(spec.index), _by_step(spec, direction="DESC")
+    tails = panel.selectExpr("*", f"row_number() {over} AS _back").where(f"_back <= {steps}")
+    first, last = f"greatest({index}, first({index}) {over} - {steps - 1})", f"coalesce(lag({index}) {over} - 1, {index})"
+    return _copies(tails, spec, panel.columns, first, last, share=False)
 
 
 def complete_grid(panel: DataFrame, spec: PanelSpec, span: StepRange) -> DataFrame:
     """Give every series a row for each step of ``span``, which must cover the panel. Added rows hold nulls."""
     blanks = {name: f"IF(is_filled, NULL, {quoted(name)})" for name in panel.columns if name not in spec.keys}
-    return with_expressions(_stretch(panel, spec, span, rebalance=is_long(span)), blanks, drop=["is_filled"])
+    return with_expressions(_stretch(panel, spec, span), blanks, drop=["is_filled"])
 
 
-def trim_and_fill(
-    panel: DataFrame, spec: PanelSpec, fill: float = 0.0, last_steps: int | None = None, rebalance: bool = False
-) -> DataFrame:
+def trim_and_fill(panel: DataFrame, spec: PanelSpec, fill: float = 0.0, last_steps: int | None = None) -> DataFrame:
     """Cut each series to the steps from its first value to its last, and put ``fill`` in the empty steps between.
 
     With ``last_steps``, only that many steps at the end of each series are returned, and no others are filled.
-    ``rebalance`` shares each long gap among tasks, for one more shuffle of the unfilled rows.
     """
     target = quoted(spec.target)
     live = panel.where(f"{target} IS NOT NULL").select(*spec.columns)
-    steps = _stretch(live, spec, last_steps=last_steps, rebalance=rebalance)
+    steps = handle_missing_steps(live, spec, last_steps=last_steps)
     return steps.selectExpr(*map(quoted, spec.keys), f"IF(is_filled, double({fill}), {target}) AS {target}")
 
 
 def missing_steps(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     """Each gap between two steps of a series: ``first_missing``, ``last_missing`` and its length, ``missing_steps``."""
-    index = quoted(spec.index)
-    ends = f"{index} + 1 AS first_missing", f"lead({index}) {_by_step(spec)} - 1 AS last_missing"
-    gaps = rows.select(*spec.keys).distinct().selectExpr(*map(quoted, spec.series), *ends)
+    inner, outer = _with_successors(rows.select(*spec.keys).distinct(), spec)
+    ends = f"{quoted(spec.index)} + 1 AS first_missing", "_next - 1 AS last_missing"
+    gaps = inner.union(outer.drop("_start")).selectExpr(*map(quoted, spec.series), *ends)
     return gaps.where("first_missing <= last_missing").selectExpr(
         "*", "last_missing - first_missing + 1 AS missing_steps"
     )
@@ -125,13 +148,12 @@ def require_no_gaps(rows: DataFrame, spec: PanelSpec) -> None:
 
 
 def handle_missing_steps(
-    panel: DataFrame, spec: PanelSpec, allow: bool = True, last_steps: int | None = None, rebalance: bool = False
+    panel: DataFrame, spec: PanelSpec, allow: bool = True, last_steps: int | None = None
 ) -> DataFrame:
     """Fill gaps by carrying the previous row forward, marked ``is_filled``. Unless ``allow``, a gap is an error.
 
     With ``last_steps``, only that many steps at the end of each series are returned, and no others are filled.
-    ``rebalance`` shares each long gap among tasks, for one more shuffle of the unfilled rows.
     """
     if not allow:
         require_no_gaps(panel, spec)
-    return _stretch(panel, spec, last_steps=last_steps, rebalance=rebalance)
+    return _stretch(panel, spec) if last_steps is None else _stretch_tails(panel, spec, last_steps)

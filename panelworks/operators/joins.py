@@ -78,10 +78,17 @@ def lookup_join(
 def value_as_of(probes: DataFrame, values: DataFrame, ids: Sequence[str], time: str, value: str) -> DataFrame:
     """For each distinct id and time of ``probes``, the id's latest ``value`` at or before that time, else null.
 
-    ``values`` holds one row per id and time. Both sides are sorted into one sequence, so no pairs are formed.
+    ``values`` holds one row per id and time. Both sides are sorted into one sequence, so no pairs are formed. That is
+    done month by month, and each month's last value is passed on to the later ones, so no task sorts a whole series.
     """
     asked = probes.select(*ids, time).distinct().withColumn("_is_probe", F.lit(True))
     known = values.select(*ids, time, value, F.lit(False).alias("_is_probe"))
-    so_far = Window.partitionBy(*ids).orderBy(time, "_is_probe").rowsBetween(Window.unboundedPreceding, 0)
-    merged = known.unionByName(asked, allowMissingColumns=True)
-    return merged.withColumn(value, F.last(value, ignorenulls=True).over(so_far)).where("_is_probe").drop("_is_probe")
+    merged = known.unionByName(asked, allowMissingColumns=True).withColumn("_month", F.trunc(time, "month"))
+    in_month = Window.partitionBy(*ids, "_month").orderBy(time, "_is_probe")
+    so_far = F.last(value, ignorenulls=True).over(in_month.rowsBetween(Window.unboundedPreceding, 0))
+    carried = merged.withColumns({value: so_far, "_ends_month": F.lead("_is_probe").over(in_month).isNull()})
+    earlier = Window.partitionBy(*ids).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last(value, ignorenulls=True).over(earlier).alias("_before")
+    openings = carried.where("_ends_month").select(*ids, "_month", before)
+    answered = carried.where("_is_probe").join(openings, [*ids, "_month"], "left")
+    return answered.select(*ids, time, F.coalesce(value, "_before").alias(value))

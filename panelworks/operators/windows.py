@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelworks.functions.sql import quoted, with_expressions
+from panelworks.functions.sql import array_of, quoted, with_expressions
+from panelworks.operators.joins import lookup_join
 from panelworks.operators.series import time_bounds
 from panelworks.panel import PanelSpec, WindowShape
 
@@ -59,6 +62,25 @@ def with_segments(panel: DataFrame, spec: PanelSpec, before: int, after: int, le
     return panel.selectExpr("*", f"explode({reach}) AS segment")
 
 
+def around_origins(panel: DataFrame, spec: PanelSpec, origins: Iterable[int], history: int, horizon: int) -> DataFrame:
+    """Repeat each row for every ``origin`` that has it among its ``history`` steps or the ``horizon`` steps after it.
+
+    Time is cut into buckets as long as a window, and a row looks only at the origins whose windows touch its bucket. So
+    its cost depends on how closely the origins follow each other, not on how many there are.
+    """
+    origins, index, length = sorted(set(origins)), quoted(spec.index), history + horizon
+    touched = f"sequence(floor((origin - {history - 1}) / {length}), floor((origin + {horizon}) / {length}))"
+    listed = panel.sparkSession.sql(f"SELECT explode({array_of(f'{origin}L' for origin in origins)}) AS origin")
+    buckets = listed.selectExpr("origin", f"explode({touched}) AS _bucket").groupBy("_bucket")
+    rows = panel.where(f"{index} BETWEEN {origins[0] - history + 1} AND {origins[-1] + horizon}")
+    if len(origins) == 1:
+        return rows.selectExpr("*", f"{origins[0]}L AS origin")
+    rows = rows.selectExpr("*", f"floor({index} / {length}) AS _bucket")
+    near = lookup_join(rows, buckets.agg(F.collect_list("origin").alias("_near")), ["_bucket"], split_by=spec.series)
+    within = f"filter(_near, origin -> {index} - origin BETWEEN {1 - history} AND {horizon})"
+    return near.selectExpr(*map(quoted, panel.columns), f"explode({within}) AS origin")
+
+
 def _with_run_sums(segments: DataFrame, longest: int) -> DataFrame:
     """Add ``runs1``, ``runs2``, ``runs4`` and so on: at each place of ``values``, the sum of that many from there."""
     segments = segments.selectExpr("*", "values AS runs1")

@@ -19,7 +19,7 @@ from panelworks.jobs.panels import (
 from panelworks.operators import windows
 from panelworks.operators.baseline import backtest_naive_forecast, naive_forecast
 from panelworks.operators.completeness import eligible_series
-from panelworks.operators.gaps import handle_missing_steps, is_long
+from panelworks.operators.gaps import handle_missing_steps
 from panelworks.operators.metrics import forecast_mae
 from panelworks.operators.reshape import unpivot_measures
 from panelworks.operators.scaling import encode_categories, fit_scales, with_fallback_scales
@@ -95,7 +95,7 @@ def missing_step_fill(spark: SparkSession, tables: str) -> DataFrame:
     """Each block's series without gaps: an absent hour takes the last value before it."""
     totals = _totals(spark, tables)
     span = _span(totals)
-    filled = handle_missing_steps(block_panel(totals), BLOCKS, rebalance=is_long(span))
+    filled = handle_missing_steps(block_panel(totals), BLOCKS)
     return filled.withColumn("time", step_time("step")).selectExpr(
         "census_id", "time", f"step - {span.first} AS hours_from_start", "xpop", "is_filled"
     )

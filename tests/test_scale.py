@@ -81,7 +81,8 @@ def written_plans(monkeypatch):
 
 
 @pytest.mark.parametrize("split_bytes", [partitions.SPLIT_BYTES, 2_000], ids=["small table", "large table"])
-def test_one_large_file_is_parsed_by_several_tasks(spark, awkward_tables, monkeypatch, split_bytes):
+def test_one_large_file_is_parsed_by_several_tasks(spark, awkward_tables, settings, monkeypatch, split_bytes):
+    settings("spark.sql.files.maxPartitionBytes", "128k")
     monkeypatch.setattr(partitions, "SPLIT_BYTES", split_bytes)
     large = read_table(spark, awkward_tables, POP_FILES).where("endswith(file_path, 'big.csv')")
     assert len(task_sizes(scan_deliveries(large).where("line IS NOT NULL"))) > 1
@@ -134,7 +135,7 @@ def test_only_members_that_cannot_be_kept_are_unpacked_twice(monkeypatch, kept_b
 def test_a_gap_of_decades_is_filled_by_several_tasks(spark):
     spec, last = PanelSpec(series=["id"], target="value"), 400_000
     panel = spark.sql(f"SELECT * FROM VALUES ('a', 0L, 1D), ('a', {last}L, 2D) AS panel(id, step, value)")
-    grid, carried = complete_grid(panel, spec, StepRange(0, last)), handle_missing_steps(panel, spec, rebalance=True)
+    grid, carried = complete_grid(panel, spec, StepRange(0, last)), handle_missing_steps(panel, spec)
     for rows, total in ((grid, 3), (carried, last + 2)):
         assert rows.selectExpr("count(*)", "count(DISTINCT step)", "sum(value)").first() == (last + 1, last + 1, total)
         assert max(task_sizes(rows)) < 0.7 * last
