@@ -14,11 +14,13 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from panelworks.folders import write_table
+from panelworks.forecasting.study import parse_ranges
 from panelworks.jobs.holdout import score_saved_model
 from panelworks.jobs.panels import eligible_block_panel
 from panelworks.panel import HOURLY_WINDOWS
 from panelworks.plans import (
     catalog,
+    downloads,
     forecasts,
     ingest,
     meters,
@@ -66,23 +68,26 @@ _OPTION_KINDS = {
     "bool": {"action": "store_true"},
     "dt.date": {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Sequence[str]": {"nargs": "+"},
+    "Sequence[int]": {"nargs": "+", "type": int},
+    "Ranges": {"type": parse_ranges, "help": "such as 'history=84..168 ridge=0.001..0.1 scaling=plain,softplus'"},
     "Database": {"type": _database, "metavar": "JSON_FILE", "help": "a file with the JDBC url and properties"},
 }
 
 
 def build_parser(queries: Sequence[Query] = ()) -> argparse.ArgumentParser:
     """A parser with a command for each of ``queries``, by default all jobs on panels."""
-    parser = argparse.ArgumentParser(prog="panelworks", description="Run a job over a folder of input tables.")
+    parser = argparse.ArgumentParser(prog="panelworks", description="Run a job over a folder of tables or files.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for query in queries or (*named_queries().values(), score_population_model):
+    for query in queries or (*named_queries([*AREAS, downloads]).values(), score_population_model):
         description = inspect.getdoc(query)
         command = commands.add_parser(query.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(query=query)
-        command.add_argument("tables", help="the folder that holds the input tables")
+        _, source, *arguments = inspect.signature(query).parameters.values()
+        command.add_argument(source.name, help=f"the folder that holds the input {source.name}")
         command.add_argument(
             "--out", help="a new folder for the result as Parquet; without it the first rows are shown"
         )
-        for argument in list(inspect.signature(query).parameters.values())[2:]:
+        for argument in arguments:
             kind = _OPTION_KINDS[argument.annotation.removesuffix(" | None")]
             need = {"required": True} if argument.default is argument.empty else {"default": argument.default}
             command.add_argument(f"--{argument.name.replace('_', '-')}", **kind, **need)

@@ -19,6 +19,8 @@ from panelworks.forecasting.prediction import history_segments
 from panelworks.forecasting.training import MEDIAN_PLACE
 from panelworks.functions.sql import array_of, literal
 
+# Per step unit: the calendar input whose cycle the slots of effects divide.
+_EFFECT_CYCLES = {"hour": "day_of_week", "month": "month"}
 _Withhold = Callable[[Windows, Encoded], Iterator[tuple[Windows, Encoded]]]
 
 
@@ -66,20 +68,22 @@ def feature_importance(model: QuantileForecaster, panel: DataFrame, origin: int)
     """The importance of each ``input``: the target's past, the series, elapsed time and each calendar value.
 
     A withheld input takes its mean over the training windows. Without its past, a series is at its own mean. Without
-    its id, it is forecast as an unseen series would be.
+    its id, it is forecast as an unseen series would be. Effects that all series share count for the weekday or month.
     """
     spec, encoder, means = model.spec, model.encoder, model.input_means.astype(np.float32)
     columns, typical = encoder.input_names(), model.typical_scale
     groups = [name for name in dict.fromkeys(columns.tolist()) if name != "intercept"]
 
     def withhold(windows: Windows, encoded: Encoded) -> Iterator[tuple[Windows, Encoded]]:
+        common = encoder.common_effect(windows)
+        bases = {"history": windows.effect, _EFFECT_CYCLES[spec.unit]: encoded.base - common}
         for group in groups:
             if group == "series":
-                unseen = _as_unseen(windows, typical if encoder.settings.median_for_unseen else None)
+                unseen = _as_unseen(windows._replace(effect=common), typical if encoder.settings.median_for_unseen else None)
                 yield unseen, encoder.encode(unseen)
             else:
-                base = np.zeros_like(encoded.base) if group == "history" else encoded.base
-                yield windows, Encoded(np.where(columns == group, means, encoded.inputs), base, encoded.spread)
+                inputs = np.where(columns == group, means, encoded.inputs)
+                yield windows, Encoded(inputs, bases.get(group, encoded.base), encoded.spread)
 
     labels = {"history": spec.target, "series": "+".join(spec.series), "elapsed": f"{spec.unit}s_from_start"}
     kinds = {"history": "past", "series": "static"}

@@ -20,6 +20,8 @@ CALENDAR_CYCLES = {
     "hour": {"hour": (24, 2), "day_of_week": (168, 3), "day": (730.485, 1), "month": (8765.82, 1)},
     "month": {"month": (12, 2)},
 }
+# Per step unit: the slots, hours of the week or months of the year, in each of which a series can have its own effect.
+EFFECT_SLOTS = {"hour": 168, "month": 12}
 # The hourly step of 5 January 1970.
 _FIRST_MONDAY = 96
 
@@ -36,7 +38,10 @@ _DROPOUT_SHARE = 0.25
 
 
 class Windows(NamedTuple):
-    """A block of windows, one per array row. Values are standardized, and NaN where a step is missing."""
+    """A block of windows, one per array row. Values are standardized, and NaN where a step is missing.
+
+    ``effect`` is what the series' habits add at each horizon.
+    """
 
     segment: np.ndarray
     origin: np.ndarray
@@ -45,6 +50,7 @@ class Windows(NamedTuple):
     history: np.ndarray
     profile: np.ndarray
     future: np.ndarray
+    effect: np.ndarray
 
     def take(self, chosen: np.ndarray) -> Windows:
         """The windows that a mask picks."""
@@ -58,6 +64,14 @@ class Encoded(NamedTuple):
     base: np.ndarray
     spread: np.ndarray
 
+    def quantiles(self, weights: np.ndarray) -> np.ndarray:
+        """Forecasts in spreads from the base, by window, quantile and horizon. Sorting keeps them from crossing."""
+        return np.sort(np.tensordot(self.inputs, weights, 1), axis=1)
+
+    def targets(self, windows: Windows) -> np.ndarray:
+        """What came, in spreads from the base."""
+        return (windows.future - self.base) / self.spread
+
 
 def is_present(values: np.ndarray) -> np.ndarray:
     return ~np.isnan(values)
@@ -115,14 +129,39 @@ def _departures(
     return departures, spread + _LEAST_SPREAD + _UNKNOWN_SPREAD / (1 + freedom) ** 2, noise
 
 
+def widen(quantiles: np.ndarray, widening: np.ndarray) -> np.ndarray:
+    """Move both ends of each band outward by its ``widening`` at each horizon. No end passes the median."""
+    bands = len(widening)
+    median = quantiles[:, [bands]]
+    lower, upper = quantiles[:, :bands] - widening, quantiles[:, bands + 1 :] + widening[::-1]
+    return np.sort(np.hstack([np.minimum(lower, median), median, np.maximum(upper, median)]), axis=1)
+
+
 @dataclass(frozen=True)
 class Encoder:
-    """Turns segments into model inputs. ``first_step`` and ``last_step`` are the ends of the training period."""
+    """Turns segments into model inputs. ``first_step`` and ``last_step`` are the ends of the training period.
+
+    ``common_effects`` are the effects, by slot, of any series that has none of its own. If empty they are zeros.
+    """
 
     settings: ForecastSettings
     unit: str
     first_step: int
     last_step: int
+    common_effects: tuple[float, ...] = ()
+
+    def _effect_table(self, segments: pa.RecordBatch) -> np.ndarray:
+        """Each segment's effects by slot."""
+        table = np.full((len(segments), EFFECT_SLOTS[self.unit]), self.common_effects or 0, np.float32)
+        if "effects" in segments.schema.names:
+            own = segments["effects"]
+            table[own.is_valid().to_numpy(zero_copy_only=False)] = own.flatten().to_numpy().reshape(-1, table.shape[1])
+        return table
+
+    def common_effect(self, windows: Windows) -> np.ndarray:
+        """What ``common_effects`` add at each horizon of these windows."""
+        steps = windows.origin[:, None] + np.arange(1, self.settings.shape.horizon + 1)
+        return np.array(self.common_effects or [0], np.float32)[steps % max(len(self.common_effects), 1)]
 
     def _line_up(self, segments: pa.RecordBatch, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Lay each segment's standardized steps from ``first`` to ``last`` end to end on one line.
@@ -140,8 +179,9 @@ class Encoder:
         return line, shift
 
     def windows(self, segments: pa.RecordBatch) -> Iterator[Windows]:
-        """The windows at each segment's sorted ``origins``, from its ``points``, ``center`` and ``scale``."""
-        shape, season = self.settings.shape, self.settings.season
+        """The windows at each segment's sorted ``origins``, from its ``points``, scaling and any ``effects``."""
+        shape, season, slots = self.settings.shape, self.settings.season, EFFECT_SLOTS[self.unit]
+        hidden, ahead = shape.history - self.settings.seen_steps, np.arange(1, shape.horizon + 1)
         for skipped in range(0, segments.num_rows, SEGMENTS_PER_SLICE):
             part = segments.slice(skipped, SEGMENTS_PER_SLICE)
             center, scale = part["center"].to_numpy()[:, None], part["scale"].to_numpy()[:, None]
@@ -153,12 +193,31 @@ class Encoder:
             spans = sliding_window_view(line, shape.longest)
             same_phase = sliding_window_view(line, shape.history - season + 1)[:, ::season]
             profiles = sliding_window_view(median_of_present(same_phase), season)
+            recent_profiles = profiles
+            if hidden:
+                without_oldest = np.where(np.arange(same_phase.shape[1]) > 0, same_phase, np.nan)
+                recent_profiles = sliding_window_view(median_of_present(without_oldest), season)
+            effects = self._effect_table(part)
             for done in range(0, len(origins), WINDOWS_PER_BLOCK):
                 block = slice(done, done + WINDOWS_PER_BLOCK)
-                row = owners[block]
+                row, origin = owners[block], origins[block]
                 start = oldest[block] + shift[row]
                 history, future = np.split(spans[start], [shape.history], axis=1)
-                yield Windows(row + skipped, origins[block], center[row], scale[row], history, profiles[start], future)
+                profile, effect = profiles[start], effects[row[:, None], (origin[:, None] + ahead) % slots]
+                history[:, :hidden], profile[:, :hidden] = np.nan, recent_profiles[start, :hidden]
+                yield Windows(row + skipped, origin, center[row], scale[row], history, profile, future, effect)
+
+    def has_history(self, windows: Windows) -> np.ndarray:
+        """Marks the windows with enough history to be learnt from or scored."""
+        return is_present(windows.history).sum(1) >= self.settings.shape.min_history
+
+    def for_training(self, windows: Windows) -> tuple[Windows, np.ndarray]:
+        """The windows that can be learnt from, and which of their future steps are known within the training period."""
+        shape = self.settings.shape
+        in_period = windows.origin[:, None] + np.arange(1, shape.horizon + 1) <= self.last_step
+        known = is_present(windows.future) & in_period
+        usable = self.has_history(windows) & (known.sum(1) >= shape.min_horizon)
+        return windows.take(usable), known[usable]
 
     def _time_inputs(self, origin: np.ndarray) -> dict[str, list[np.ndarray]]:
         """Waves of the first forecast step's calendar values. Each horizon weighs them itself, which moves them on."""
@@ -197,20 +256,27 @@ class Encoder:
         groups, spread = self._input_groups(windows)
         phases = np.arange(self.settings.shape.horizon) % self.settings.season
         inputs = np.hstack([block for blocks in groups.values() for block in blocks], dtype=np.float32)
-        return Encoded(inputs, windows.profile[:, phases], spread[:, phases])
+        return Encoded(inputs, windows.profile[:, phases] + windows.effect, spread[:, phases])
 
     def input_names(self) -> np.ndarray:
         """For each column of the input matrix, the input it is made from."""
         one, blank = np.ones((1, 1)), np.zeros((1, self.settings.shape.history))
         groups, _ = self._input_groups(
-            Windows(one[0], one[0], one, one, blank, blank[:, : self.settings.season], blank)
+            Windows(one[0], one[0], one, one, blank, blank[:, : self.settings.season], blank, blank)
         )
         return np.repeat(list(groups), [sum(block.shape[1] for block in blocks) for blocks in groups.values()])
 
-    def forecast(self, windows: Windows, encoded: Encoded, weights: np.ndarray) -> np.ndarray:
-        """Forecasts in the target's units, by window, quantile and horizon. Sorting keeps quantiles from crossing."""
-        standardized = encoded.base[:, None] + encoded.spread[:, None] * np.tensordot(encoded.inputs, weights, 1)
-        values = np.sort(standardized, axis=1) * windows.scale[:, None] + windows.center[:, None]
-        if self.settings.softplus:
-            return _softplus(values)
+    def restore(self, windows: Windows, standardized: np.ndarray) -> np.ndarray:
+        """Values by window, quantile and horizon in the target's units."""
+        values = standardized * windows.scale[:, None] + windows.center[:, None]
+        return _softplus(values) if self.settings.softplus else values
+
+    def forecast(
+        self, windows: Windows, encoded: Encoded, weights: np.ndarray, widening: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Forecasts in the target's units, by window, quantile and horizon."""
+        quantiles = encoded.quantiles(weights)
+        if widening is not None:
+            quantiles = widen(quantiles, widening)
+        values = self.restore(windows, encoded.base[:, None] + encoded.spread[:, None] * quantiles)
         return np.maximum(values, 0) if self.settings.non_negative else values

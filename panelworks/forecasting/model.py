@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from panelworks.panel import PanelSpec, WindowShape
 
 MODEL_FILE = "model.json"
 SERIES_TABLE = "series"
-FORMAT_VERSION = 2
+FORMAT_VERSION = 3
 
 
 class ModelLoadError(RuntimeError):
@@ -46,9 +46,10 @@ class QuantileForecaster:
 
     Attributes:
         weights: By input column, quantile and horizon, from the best training round.
+        widening: By band, outermost first, and horizon: how many spreads calibration moves both of its ends outward.
         input_means: The mean of each input column over the training windows.
-        scales: The series seen in training, each with its ``code`` (from 1, in order of id), ``center`` and ``scale``.
-            It stays distributed.
+        scales: The series seen in training, each with its ``code`` (from 1, in order of id), ``center``, ``scale``
+            and ``effects`` (null if it showed no habit of its own). It stays distributed.
         typical_scale: Their median center and scale, for an unseen series that is not scaled by its own history.
         log: The score of every training round.
     """
@@ -56,6 +57,7 @@ class QuantileForecaster:
     spec: PanelSpec
     encoder: Encoder
     weights: np.ndarray
+    widening: np.ndarray
     input_means: np.ndarray
     scales: DataFrame
     typical_scale: tuple[float, float]
@@ -65,6 +67,10 @@ class QuantileForecaster:
     def shape(self) -> WindowShape:
         return self.encoder.settings.shape
 
+    def uncalibrated(self) -> QuantileForecaster:
+        """This model with its bands as they were trained."""
+        return replace(self, widening=np.zeros_like(self.widening))
+
     def save(self, path: str) -> None:
         """Save to a folder that holds no model yet. The model file comes last and lists the files it depends on."""
         folder = Folder(self.scales.sparkSession, path)
@@ -78,6 +84,7 @@ class QuantileForecaster:
             "series_schema": self.scales.schema.jsonValue(),
             "series_files": [name for name in folder.names(SERIES_TABLE) if name.endswith(".parquet")],
             "input_means": self.input_means.tolist(),
+            "widening": self.widening.tolist(),
             "weights": self.weights.ravel().tolist(),
         }
         folder.create(MODEL_FILE, json.dumps(description))
@@ -95,6 +102,7 @@ class QuantileForecaster:
             if lost := set(saved["series_files"]) - set(folder.names(SERIES_TABLE)):
                 raise ValueError(f"{len(lost)} of the files under {SERIES_TABLE} are absent")
             settings = saved["encoder"].pop("settings")
+            saved["encoder"]["common_effects"] = tuple(saved["encoder"]["common_effects"])
             encoder = Encoder(ForecastSettings(WindowShape(**settings.pop("shape")), **settings), **saved["encoder"])
             layout = len(encoder.input_names()), len(QUANTILES), encoder.settings.shape.horizon
             scales = spark.read.schema(StructType.fromJson(saved["series_schema"]))
@@ -102,6 +110,7 @@ class QuantileForecaster:
                 spec=PanelSpec(**saved["spec"]),
                 encoder=encoder,
                 weights=np.reshape(saved["weights"], layout),
+                widening=np.array(saved["widening"]),
                 input_means=np.array(saved["input_means"]),
                 scales=scales.parquet(f"{folder.path}/{SERIES_TABLE}"),
                 typical_scale=tuple(saved["typical_scale"]),

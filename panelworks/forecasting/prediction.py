@@ -12,30 +12,30 @@ from pyspark.sql import functions as F
 from panelworks.forecasting.model import QuantileForecaster
 from panelworks.forecasting.segments import model_values, points
 from panelworks.functions.quantiles import MEDIAN, QUANTILES
-from panelworks.functions.sql import array_of, finite, quoted, with_expressions
+from panelworks.functions.sql import finite, quoted, with_expressions
 from panelworks.operators.series import time_bounds
+from panelworks.operators.windows import around_origins
 
 
-def history_segments(model: QuantileForecaster, panel: DataFrame, origins: Sequence[int]) -> DataFrame:
-    """A segment for each origin and each series that has a row in the window around it. Later values are blanked.
+def history_segments(
+    model: QuantileForecaster, panel: DataFrame, origins: Sequence[int], with_future: bool = False
+) -> DataFrame:
+    """A segment for each origin and each series that has a row in the window around it.
 
-    A series that took no part in training has ``code`` 0. Unless the settings ask for the median, it is scaled by its
-    own history if it has one.
+    Later values are blanked unless ``with_future``. A series that took no part in training has ``code`` 0 and no
+    ``effects``. Unless the settings ask for the median, it is scaled by its own history if it has one.
     """
-    spec, shape, settings = model.spec, model.shape, model.encoder.settings
+    spec, settings = model.spec, model.encoder.settings
     index, target = quoted(spec.index), quoted(spec.target)
-    windows = (
-        panel.select(*spec.columns)
-        .where(f"{index} BETWEEN {min(origins) - shape.history + 1} AND {max(origins) + shape.horizon}")
-        .selectExpr("*", f"explode({array_of(f'{origin}L' for origin in sorted(set(origins)))}) AS origin")
-        .where(f"{index} - origin BETWEEN {1 - shape.history} AND {shape.horizon}")
-    )
-    known = with_expressions(windows, {spec.target: f"IF({index} <= origin, {finite(target)}, NULL)"})
+    windows = around_origins(panel.select(*spec.columns), spec, origins, settings.seen_steps, model.shape.horizon)
+    is_visible = "true" if with_future else f"{index} <= origin"
+    known = with_expressions(windows, {spec.target: f"IF({is_visible}, {finite(target)}, NULL)"})
+    past = f"IF({index} <= origin, {target}, NULL)"
     histories = model_values(known, spec, settings).groupBy(*spec.series, "origin").agg(
         F.expr(points(spec)),
-        F.expr(f"count({target}) AS history_steps"),
-        F.expr(f"avg({target}) AS own_center"),
-        F.expr(f"coalesce(nullif(stddev_samp({target}), 0), 1) AS own_scale"),
+        F.expr(f"count({past}) AS history_steps"),
+        F.expr(f"avg({past}) AS own_center"),
+        F.expr(f"coalesce(nullif(stddev_samp({past}), 0), 1) AS own_scale"),
     )
     center, scale = model.typical_scale
     by_own_history = "false" if settings.median_for_unseen else "history_steps > 0"
@@ -45,6 +45,7 @@ def history_segments(model: QuantileForecaster, panel: DataFrame, origins: Seque
         "history_steps",
         f"coalesce(center, IF({by_own_history}, own_center, {center}D)) AS center",
         f"coalesce(scale, IF({by_own_history}, own_scale, {scale}D)) AS scale",
+        "effects",
         "points",
         "origin",
         "array(origin) AS origins",
@@ -57,14 +58,14 @@ def predict_quantiles(model: QuantileForecaster, panel: DataFrame, *origins: int
     One row per series, ``origin`` and ``horizon``, with its step, the seven quantiles in the target's units, the
     series' ``code``, whether it was ``seen`` in training, and its number of ``history_steps``.
     """
-    encoder, weights = model.encoder, model.weights.astype(np.float64)
+    encoder, weights, widening = model.encoder, model.weights.astype(np.float64), model.widening
     carried = [*model.spec.series, "code", "history_steps", "origin"]
     horizons = np.arange(1, model.shape.horizon + 1, dtype=np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for windows in encoder.windows(batch):
-                values = encoder.forecast(windows, encoder.encode(windows), weights)
+                values = encoder.forecast(windows, encoder.encode(windows), weights, widening)
                 columns = batch.select(carried).take(np.repeat(windows.segment, len(horizons))).columns
                 columns += [np.tile(horizons, len(values)), *values.swapaxes(0, 1).reshape(len(QUANTILES), -1)]
                 yield pa.record_batch(columns, names=[*carried, "horizon", *QUANTILES])
@@ -82,12 +83,16 @@ def predict_point(model: QuantileForecaster, panel: DataFrame, origin: int) -> D
     )
 
 
-def forecast_at_origin(model: QuantileForecaster, panel: DataFrame, origin: int) -> DataFrame:
-    """Replay the model from a past step: the forecasts for the steps that the panel has, with their ``actual``."""
+def with_actuals(forecasts: DataFrame, model: QuantileForecaster, panel: DataFrame, origins: Sequence[int]) -> DataFrame:
+    """Of forecasts from ``origins``, those for the steps that the panel has, with their ``actual``."""
     spec = model.spec
-    ahead = panel.where(f"{quoted(spec.index)} BETWEEN {origin + 1} AND {origin + model.shape.horizon}")
-    actuals = ahead.selectExpr(*map(quoted, spec.keys), f"{quoted(spec.target)} AS actual")
-    return predict_quantiles(model, panel, origin).join(actuals, spec.keys)
+    ahead = panel.where(f"{quoted(spec.index)} BETWEEN {min(origins) + 1} AND {max(origins) + model.shape.horizon}")
+    return forecasts.join(ahead.selectExpr(*map(quoted, spec.keys), f"{quoted(spec.target)} AS actual"), spec.keys)
+
+
+def forecast_at_origin(model: QuantileForecaster, panel: DataFrame, *origins: int) -> DataFrame:
+    """Replay the model from past steps: the forecasts for the steps that the panel has, with their ``actual``."""
+    return with_actuals(predict_quantiles(model, panel, *origins), model, panel, origins)
 
 
 def forecast_unseen_series(model: QuantileForecaster, panel: DataFrame, origin: int) -> DataFrame:

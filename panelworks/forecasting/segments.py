@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelworks.forecasting.inputs import Encoder, Windows
 from panelworks.forecasting.settings import ForecastSettings
-from panelworks.functions.sql import quoted
+from panelworks.functions.sql import array_of, quoted, with_expressions
 from panelworks.functions.transforms import inverse_softplus
 from panelworks.operators.windows import SEGMENT_STEPS, with_segments
 from panelworks.panel import PanelSpec
@@ -51,7 +51,8 @@ def training_segments(
     """Cut a panel that has ``center`` and ``scale`` into segments, with the ``origins`` of their windows.
 
     ``cutoff`` ends the training steps and is the origin of each series' validation window. The segments of a long
-    series go to different tasks; their fixed order within a task makes training repeatable.
+    series go to different tasks; their fixed order within a task makes training repeatable. Further columns must
+    describe the series, and are kept.
     """
     index, shape = quoted(spec.index), settings.shape
     is_origin = f"{index} < {cutoff} AND floor({index} / {length}) = segment"
@@ -63,13 +64,25 @@ def training_segments(
     return (
         with_segments(scaled, spec, shape.history - 1, shape.horizon, length)
         .repartition(tasks, *spec.series, "segment")
-        .groupBy(*spec.series, "segment", "center", "scale")
+        .groupBy(*spec.series, "segment", *(name for name in scaled.columns if name not in spec.columns))
         .agg(F.expr(points(spec)), F.expr(f"concat({training}, {validation}) AS origins"))
         .where("size(origins) > 0")
         .sortWithinPartitions(*spec.series, "segment")
     )
 
 
+def window_columns(segments: DataFrame, *also: str) -> DataFrame:
+    """Just the columns that ``Encoder.windows`` reads, and those named."""
+    wanted = {"center", "scale", "effects", "points", "origins", *also}
+    return segments.selectExpr(*(quoted(name) for name in segments.columns if name in wanted))
+
+
+def at_origins(segments: DataFrame, origins: Iterable[int]) -> DataFrame:
+    """The segments that have some of these origins, with those alone."""
+    chosen = f"array_intersect(origins, {array_of(f'{origin}L' for origin in origins)})"
+    return with_expressions(segments, {"origins": chosen}).where("size(origins) > 0")
+
+
 def _add_up(sums: Sums) -> dict[str, np.ndarray]:
     totals: dict[str, np.ndarray] = {}
     for name, values in sums:
@@ -100,7 +113,7 @@ def sum_over_windows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_batches(item for batch in batches for windows in encoder.windows(batch) for item in measure(windows))
 
-    sums = segments.selectExpr("center", "scale", "points", "origins").mapInArrow(run, _SUMS_SCHEMA)
+    sums = window_columns(segments).mapInArrow(run, _SUMS_SCHEMA)
     while tasks > fan_in:
         tasks = math.ceil(tasks / fan_in)
         dealt = sums.withColumn("sender", F.spark_partition_id()).repartition(tasks, "sender")

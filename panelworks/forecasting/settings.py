@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 from panelworks.panel import HOURLY_WINDOWS, MONTHLY_WINDOWS, WindowShape
 
@@ -17,11 +18,16 @@ class ForecastSettings:
     Attributes:
         shape: The lengths of history and horizon.
         season: Steps in one cycle. The history must hold a whole number of cycles.
+        lookback: The most history steps that are seen, if part of the oldest cycle is to stay hidden.
         non_negative: Whether forecasts are kept from falling below zero.
         softplus: Whether the target passes through the inverse of softplus before it is standardized.
         scale_on_validation: Whether the validating steps also count toward the series' codes, centers and scales.
         median_for_unseen: Whether an unseen series takes the median center and scale, instead of its own history's.
         outlier_limit: History values count as at most this many spreads away from the seasonal profile.
+        effect_turns: How often the series' own effects and then the shared weights are fitted in turn. With 0, no
+            series has an effect.
+        calibration_origins: How many origins, a horizon apart and ending with the validating one, set the width of the
+            quantile bands. With 0 the bands stay as trained.
         window_fraction: The share of training windows that is used, drawn repeatably from ``seed``.
         learning_rate: The part of a full Newton step that each training round takes.
         ridge: The penalty on squared weights, per window.
@@ -33,11 +39,14 @@ class ForecastSettings:
 
     shape: WindowShape = HOURLY_WINDOWS
     season: int = 24
+    lookback: int | None = None
     non_negative: bool = True
     softplus: bool = False
     scale_on_validation: bool = False
     median_for_unseen: bool = False
     outlier_limit: float = 10.0
+    effect_turns: int = 1
+    calibration_origins: int = 7
     window_fraction: float = 1.0
     seed: int = 42
     learning_rate: float = 0.8
@@ -54,6 +63,20 @@ class ForecastSettings:
             raise ValueError("window_fraction and learning_rate must lie above 0 and at most at 1")
         if self.max_rounds < 1 or self.patience < 1 or self.smoothing <= 0 or self.ridge < 0:
             raise ValueError("max_rounds, patience and smoothing must be positive, and ridge must not be negative")
+        if not max(self.shape.min_history, self.shape.history - self.season + 1) <= self.seen_steps <= self.shape.history:
+            raise ValueError("the lookback must end within the oldest cycle, and cover the least history")
+        if min(self.effect_turns, self.calibration_origins) < 0:
+            raise ValueError("effect_turns and calibration_origins must not be negative")
+
+    @property
+    def seen_steps(self) -> int:
+        """The most steps of history that a forecast depends on."""
+        return self.shape.history if self.lookback is None else self.lookback
+
+    def with_history(self, steps: int) -> ForecastSettings:
+        """These settings with a history of any length."""
+        whole_cycles = math.ceil(steps / self.season) * self.season
+        return replace(self, shape=replace(self.shape, history=whole_cycles), lookback=steps)
 
 
 HOURLY = ForecastSettings()

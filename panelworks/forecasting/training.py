@@ -1,28 +1,27 @@
-"""Training: a least-squares start, then damped Newton steps on the pinball loss, one Spark pass per step."""
+"""Training: least squares in turn with the series' effects, then damped Newton steps on the pinball loss.
+
+Each step is one Spark pass over all windows.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from panelworks.forecasting.calibration import fit_widening
+from panelworks.forecasting.effects import fit_effects
 from panelworks.forecasting.inputs import CALENDAR_CYCLES, Encoder, Windows, is_present
 from panelworks.forecasting.model import QuantileForecaster, RoundScore, best_round
-from panelworks.forecasting.segments import Sums, model_values, sum_over_windows, task_count, training_segments
+from panelworks.forecasting.segments import Sums
 from panelworks.forecasting.settings import HOURLY, OPTIMIZER_SETTINGS, ForecastSettings
+from panelworks.forecasting.training_set import TrainingSet
 from panelworks.functions.quantiles import MEDIAN, QUANTILES
-from panelworks.functions.sql import finite, quoted, with_expressions
-from panelworks.functions.transforms import PLAIN, SOFTPLUS
-from panelworks.operators.joins import lookup_join
-from panelworks.operators.numbering import exact_medians, number_distinct_rows
-from panelworks.operators.scaling import fit_scales
-from panelworks.operators.series import time_bounds
 from panelworks.panel import PanelSpec
 
 logger = logging.getLogger(__name__)
@@ -30,28 +29,25 @@ logger = logging.getLogger(__name__)
 LEVELS = np.array(list(QUANTILES.values()))[:, None]
 MEDIAN_PLACE = list(QUANTILES).index(MEDIAN)
 # The quantiles of normal noise whose mean absolute size is one spread.
-_NORMAL_OFFSETS = np.vectorize(NormalDist(sigma=(np.pi / 2) ** 0.5).inv_cdf)(LEVELS)
+NORMAL_OFFSETS = np.vectorize(NormalDist(sigma=(np.pi / 2) ** 0.5).inv_cdf)(LEVELS)
 # A calendar input needs to have repeated this often in training before it is penalized no more than the others.
 _CYCLES_TO_TRUST = 4
 # Calendar effects are shrunk as if this many further series showed none, lest a few series' habits pass for a rule.
 _NEUTRAL_SERIES = 4
+# Bands start at the learning rate times the width for normal noise, but at no less than this share of it.
+_LEAST_START_WIDTH = 0.5
 
-
-def _has_history(windows: Windows, encoder: Encoder) -> np.ndarray:
-    return is_present(windows.history).sum(1) >= encoder.settings.shape.min_history
+# Given a model's scores so far, whether to end its training early.
+StopRule = Callable[[Sequence[RoundScore]], bool]
 
 
 def _training_examples(windows: Windows, encoder: Encoder) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """Inputs, targets in spreads, and which targets are known. Steps after the training period are not."""
-    shape = encoder.settings.shape
-    in_period = windows.origin[:, None] + np.arange(1, shape.horizon + 1) <= encoder.last_step
-    known = is_present(windows.future) & in_period
-    usable = _has_history(windows, encoder) & (known.sum(1) >= shape.min_horizon)
-    if not usable.any():
+    windows, known = encoder.for_training(windows)
+    if not len(known):
         return None
-    windows, known = windows.take(usable), known[usable]
-    inputs, base, spread = encoder.encode(windows)
-    return inputs, np.where(known, (windows.future - base) / spread, 0), known
+    encoded = encoder.encode(windows)
+    return encoded.inputs, np.where(known, encoded.targets(windows), 0), known
 
 
 def _least_squares_sums(encoder: Encoder, windows: Windows) -> Sums:
@@ -65,12 +61,12 @@ def _least_squares_sums(encoder: Encoder, windows: Windows) -> Sums:
 def _validation_sums(encoder: Encoder, weights: Mapping[int, np.ndarray], windows: Windows) -> Sums:
     """Per model: the pinball loss, the median's absolute error and the number of values, in the target's units."""
     windows = windows.take(windows.origin == encoder.last_step)
-    windows = windows.take(_has_history(windows, encoder))
+    windows = windows.take(encoder.has_history(windows))
     if not len(windows.origin):
         return
-    encoded, actual = encoder.encode(windows), windows.future * windows.scale + windows.center
+    encoded, actual = encoder.encode(windows), encoder.restore(windows, windows.future[:, None])
     for key, current in weights.items():
-        errors = actual[:, None] - encoder.forecast(windows, encoded, current)
+        errors = actual - encoder.forecast(windows, encoded, current)
         loss = np.nansum(np.maximum(LEVELS * errors, (LEVELS - 1) * errors)) / len(LEVELS)
         absolute_error = np.nansum(np.abs(errors[:, MEDIAN_PLACE]))
         yield f"validation{key}", np.array([loss, absolute_error, is_present(actual).sum()])
@@ -110,7 +106,7 @@ class _Fit:
         # Not ``inv``: the threaded LU routine of some OpenBLAS builds deadlocks in a process that has forked the JVM.
         self.inverse = np.linalg.pinv(gram + np.diag(self.penalty), hermitian=True)
         weights = np.repeat((self.inverse @ moments)[:, None], len(LEVELS), axis=1)
-        weights[0] += self.settings.learning_rate * _NORMAL_OFFSETS
+        weights[0] += max(self.settings.learning_rate, _LEAST_START_WIDTH) * NORMAL_OFFSETS
         self.weights = self.best_weights = weights.astype(np.float32)
         self.log: list[RoundScore] = []
 
@@ -151,77 +147,85 @@ class _Fit:
         self.weights = (self.weights + change).astype(np.float32)
 
 
-def _train(segments: DataFrame, tasks: int, encoder: Encoder, fits: Sequence[_Fit]) -> None:
-    origin = f"{encoder.last_step}L"
-    validation_only = with_expressions(
-        segments.where(f"array_max(origins) = {origin}"), {"origins": f"array({origin})"}
-    )
+def _least_squares(data: TrainingSet) -> Mapping[str, np.ndarray]:
+    """Fit the shared weights and the series' effects in turn. Returns the sums that the last weights came from.
+
+    Those weights are only the start of the Newton steps, which fit them to the last effects.
+    """
+    turns = data.encoder.settings.effect_turns
+    for _ in range(max(turns, 1)):
+        sums = data.total(partial(_least_squares_sums, data.encoder))
+        weights = _Fit(data.encoder, sums).weights[:, MEDIAN_PLACE]
+        if not (turns and data.use_effects(fit_effects(data.segments, data.encoder, weights))):
+            break
+    return sums
+
+
+def _descend(data: TrainingSet, fits: Sequence[_Fit], stop: StopRule | None) -> None:
     active = dict(enumerate(fits))
     while active:
         weights = {key: fit.weights for key, fit in active.items()}
         smoothing = {key: fit.settings.smoothing for key, fit in active.items() if fit.may_go_on}
-        measure = partial(_round_sums, encoder, weights, smoothing)
-        sums = sum_over_windows(segments if smoothing else validation_only, tasks, encoder, measure)
+        measure = partial(_round_sums, data.encoder, weights, smoothing)
+        sums = data.total(measure, None if smoothing else [data.encoder.last_step])
         for key, fit in list(active.items()):
             fit.record(sums.get(f"validation{key}", np.zeros(3)))
-            if fit.is_done:
+            if fit.is_done or (stop and stop(fit.log)):
                 del active[key]
             elif f"slope{key}" in sums:
                 fit.step(sums[f"slope{key}"], sums[f"density{key}"])
 
 
+def train(
+    data: TrainingSet, variants: Sequence[Mapping[str, float]] = ({},), stop: StopRule | None = None
+) -> list[QuantileForecaster]:
+    """Train and calibrate a model for each set of changes to the settings. They share the passes and the effects."""
+    sums, settings = _least_squares(data), data.encoder.settings
+    fits = [_Fit(replace(data.encoder, settings=replace(settings, **changes)), sums) for changes in variants]
+    _descend(data, fits, stop)
+    return [
+        QuantileForecaster(
+            spec=data.spec,
+            encoder=fit.encoder,
+            weights=fit.best_weights,
+            widening=fit_widening(data, fit.best_weights),
+            input_means=fit.input_means,
+            scales=data.series,
+            typical_scale=data.typical_scale,
+            log=fit.log,
+        )
+        for fit in fits
+    ]
+
+
 def fit_variants(
     panel: DataFrame,
     spec: PanelSpec,
     settings: ForecastSettings,
     variants: Sequence[Mapping[str, float]],
     last_step: int | None = None,
+    stop: StopRule | None = None,
 ) -> list[QuantileForecaster]:
     """Train a model for each set of changes to ``settings``. They share every pass over the data."""
     if unknown := {name for changes in variants for name in changes} - set(OPTIMIZER_SETTINGS):
         raise ValueError(f"only {OPTIMIZER_SETTINGS} can vary between models trained together, not {sorted(unknown)}")
-    index = quoted(spec.index)
-    last_step = time_bounds(panel, spec).last if last_step is None else last_step
-    cutoff = last_step - settings.shape.horizon
-    panel = panel.select(*spec.columns).where(f"{finite(quoted(spec.target))} IS NOT NULL AND {index} <= {last_step}")
-    extent = F.expr("count(*) AS steps"), F.expr(f"min({index}) AS first_step")
-    scaled_on = panel if settings.scale_on_validation else panel.where(f"{index} <= {cutoff}")
-    series = fit_scales(scaled_on, spec, SOFTPLUS if settings.softplus else PLAIN, also=extent)
-    series = number_distinct_rows(series, spec.series, "code").rows
-    rows, first, *typical = series.selectExpr(
-        "coalesce(sum(steps), 0)",
-        "coalesce(min(first_step), 0)",
-        "coalesce(percentile_approx(center, 0.5), 0)",
-        "coalesce(percentile_approx(scale, 0.5), 1)",
-    ).collect()[0]
-    scales = series.drop("steps", "first_step")
-    if settings.median_for_unseen and rows:
-        typical = exact_medians(scales, ["center", "scale"]).values()
-    encoder, tasks = Encoder(settings, spec.unit, first, cutoff), task_count(panel, rows)
-
-    scaled = lookup_join(model_values(panel, spec, settings), scales.drop("code"), spec.series)
-    segments = training_segments(scaled, spec, settings, cutoff, tasks).persist()
-    try:
-        sums = sum_over_windows(segments, tasks, encoder, partial(_least_squares_sums, encoder))
-        fits = [_Fit(replace(encoder, settings=replace(settings, **changes)), sums) for changes in variants]
-        _train(segments, tasks, encoder, fits)
-    finally:
-        segments.unpersist()
-    return [
-        QuantileForecaster(spec, fit.encoder, fit.best_weights, fit.input_means, scales, tuple(typical), fit.log)
-        for fit in fits
-    ]
+    with TrainingSet(panel, spec, settings, last_step) as data:
+        return train(data, variants, stop)
 
 
 def fit_quantile_forecaster(
-    panel: DataFrame, spec: PanelSpec, settings: ForecastSettings = HOURLY, last_step: int | None = None
+    panel: DataFrame,
+    spec: PanelSpec,
+    settings: ForecastSettings = HOURLY,
+    last_step: int | None = None,
+    stop: StopRule | None = None,
 ) -> QuantileForecaster:
     """Train one model on all series. Gaps are allowed.
 
-    Nothing after ``last_step``, by default the panel's last, is looked at. The horizon that ends there validates and
-    picks the best training round; the weights come from the steps before it. ``panel`` is read twice.
+    Nothing after ``last_step``, by default the panel's last, is looked at. The horizon that ends there picks the best
+    training round and calibrates the bands; weights and effects come from the steps before it. ``panel`` is read twice.
     """
-    return fit_variants(panel, spec, settings, [{}], last_step)[0]
+    return fit_variants(panel, spec, settings, [{}], last_step, stop)[0]
 
 
 def select_best_model(

@@ -1,4 +1,7 @@
-"""A search over settings on one split in time. Random folds would let the future leak into training."""
+"""A grid of optimizer settings, trained side by side on one split in time at little more than the cost of one model.
+
+To search ranges, or settings that change a model's inputs, see ``study``.
+"""
 
 from __future__ import annotations
 
@@ -38,7 +41,7 @@ def _baseline_mae(panel: DataFrame, spec: PanelSpec, settings: ForecastSettings,
     return forecast_mae(actuals.join(repeated, spec.ids), prediction="last_value").collect()[0].mae
 
 
-def tune_forecaster(
+def search_grid(
     panel: DataFrame,
     spec: PanelSpec,
     path: str,

@@ -5,9 +5,17 @@ from __future__ import annotations
 # Forecast columns and the level of each.
 QUANTILES = {"q02": 0.02, "q10": 0.1, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q90": 0.9, "q98": 0.98}
 MEDIAN = "q50"
+# The lower and upper end of each central band, outermost first.
+BANDS = (("q02", "q98"), ("q10", "q90"), ("q25", "q75"))
 
 
 def pinball_loss(actual: str, forecast: str, level: str) -> str:
     """SQL for the loss of one quantile forecast, from SQL for its parts. At level 0.5 it is half the absolute error."""
     error = f"({actual} - {forecast})"
     return f"greatest({level} * {error}, ({level} - 1) * {error})"
+
+
+def mean_pinball_loss(actual: str = "actual") -> str:
+    """SQL for a row's loss, averaged over all of its quantiles."""
+    losses = (pinball_loss(actual, name, f"{level}D") for name, level in QUANTILES.items())
+    return f"({' + '.join(losses)}) / {len(QUANTILES)}"

@@ -15,6 +15,7 @@ from panelworks.session import byte_setting
 # A key is hot if it holds more than one of this many pieces of an average task, and more than the least piece.
 PIECES_PER_TASK = 4
 LEAST_PIECE_ROWS = 10_000
+STREAM_SALTS = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -54,19 +55,20 @@ def lookup_join(
 
     The lookup is broadcast if it fits. Otherwise both sides are shuffled, and each hot key of ``rows`` is split over
     as many tasks as it needs, by input partition and by the columns ``split_by``. Both inputs may be read more than
-    once, so they should come from files.
+    once, so they should come from files. The hot keys of a stream cannot be known, so all of its keys are split.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = _hot_keys(rows, keys, least_piece)
-    if hot is None:
+    hot = None if rows.isStreaming else _hot_keys(rows, keys, least_piece)
+    if hot is None and not rows.isStreaming:
         return rows.join(lookup.hint("merge"), keys, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(F.broadcast(hot), keys, "left").selectExpr("*", f"{salt} AS _salt").drop("_salts")
+        counted = side.withColumn("_salts", F.lit(STREAM_SALTS)) if hot is None else side.join(F.broadcast(hot), keys, "left")
+        return counted.selectExpr("*", f"{salt} AS _salt").drop("_salts")
 
     # Unlike a random number, the input partition splits exact copies in the same way when a task is retried.
     variety = f"bigint(hash({', '.join(map(quoted, split_by))}))" if split_by else "0"

@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.functions.quantiles import MEDIAN, QUANTILES, pinball_loss
+from panelworks.functions.quantiles import MEDIAN, QUANTILES, mean_pinball_loss, pinball_loss
 from panelworks.functions.sql import array_of, literal, quoted
 from panelworks.functions.times import HOURS_PER_DAY, hour_step, step_time
 from panelworks.operators.joins import value_as_of
 from panelworks.operators.series import union_all
 
+# SQL for whether the actual lies from q10 to q90; null if any of the three is unknown.
+IS_COVERED = "IF(isnull(q10 + q90), NULL, actual BETWEEN q10 AND q90)"
+
 
 def scored_rows(forecasts: DataFrame, prediction: str = MEDIAN) -> DataFrame:
     """The rows that have both a prediction and an actual."""
@@ -55,6 +58,17 @@ def compare_with_baseline(forecasts: DataFrame, by: Sequence[str] = (), baseline
     return errors.selectExpr("*", "try_divide(model_mae, baseline_mae) AS mae_ratio")
 
 
+def backtest_scores(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: ``scored`` rows, ``model_mae``, ``baseline_mae``, mean pinball ``loss`` and ``coverage`` of q10 to q90."""
+    return scored_rows(forecasts).groupBy(*by).agg(
+        F.expr("count(*) AS scored"),
+        F.expr(f"avg(abs(actual - {MEDIAN})) AS model_mae"),
+        F.expr("avg(abs(actual - last_value)) AS baseline_mae"),
+        F.expr(f"avg({mean_pinball_loss()}) AS loss"),
+        F.expr(f"avg(double({IS_COVERED})) AS coverage"),
+    )
+
+
 def _on_the_hour(runs: DataFrame) -> DataFrame:
     """Add the step ``_origin``, and drop runs that start between hours: none of their steps meets an actual."""
     return runs.withColumn("_origin", hour_step("origin_time")).where(step_time("_origin") == F.col("origin_time"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.sql import array_of, quoted, with_expressions
 from panelworks.operators.joins import lookup_join
+from panelworks.operators.partitions import partition_for_growth
 from panelworks.operators.series import time_bounds
 from panelworks.panel import PanelSpec, WindowShape
 
@@ -110,7 +111,8 @@ def training_windows(
     its window, so an extreme value spoils only the windows that hold it.
     """
     ids, index, target = list(map(quoted, spec.series)), quoted(spec.index), quoted(spec.target)
-    segments = with_segments(panel, spec, shape.longest - 1, 1, segment_steps).groupBy(*spec.series, "segment").agg(
+    rows = with_segments(panel.select(*spec.columns), spec, shape.longest - 1, 1, segment_steps)
+    segments = partition_for_growth(rows, *spec.series, "segment").groupBy(*spec.series, "segment").agg(
         F.expr(f"sort_array(collect_list(struct({index}, {target} AS value))).value AS values"),
         F.expr(f"min({index}) AS first"),
         F.expr(f"max({index}) AS last"),

@@ -5,22 +5,34 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.folders import materialize, run_folder, write_report, write_table
+from panelworks.folders import materialize, run_folder, scratch_path, write_report, write_table
+from panelworks.forecasting.boosting import BoostedForecaster, fit_boosted_forecaster
+from panelworks.forecasting.calibration import recalibrate
+from panelworks.forecasting.effects import series_effects
 from panelworks.forecasting.importance import feature_importance, history_importance
 from panelworks.forecasting.model import QuantileForecaster, best_round
-from panelworks.forecasting.prediction import forecast_at_origin, forecast_future, forecast_unseen_series, predict_point
+from panelworks.forecasting.prediction import (
+    forecast_at_origin,
+    forecast_from,
+    forecast_future,
+    forecast_unseen_series,
+    predict_point,
+    with_actuals,
+)
 from panelworks.forecasting.settings import HOURLY, LONG_LIVED, MONTHLY
+from panelworks.forecasting.study import DEFAULT_RANGES, LogRange, Ranges, Study, tune_forecaster
 from panelworks.forecasting.training import fit_quantile_forecaster, select_best_model
-from panelworks.forecasting.tuning import best_settings, tune_forecaster
+from panelworks.forecasting.tuning import best_settings, search_grid
 from panelworks.functions.quantiles import QUANTILES
 from panelworks.functions.sql import small_table
-from panelworks.functions.times import EPOCH, HOURS_PER_DAY, day_steps, step_time
-from panelworks.jobs.holdout import forecast_holdout, report_errors, score_model, score_saved_model
+from panelworks.functions.times import EPOCH, HOURS_PER_DAY, calendar_features, day_steps, step_time
+from panelworks.jobs.holdout import forecast_holdout, forecast_with_baseline, report_errors, score_model, score_saved_model
 from panelworks.jobs.ingest import ingest_daily, write_daily_parquet
 from panelworks.jobs.issuing import forecast_with_saved_model, issue_forecasts, with_known_actuals
 from panelworks.jobs.panels import (
@@ -45,6 +57,7 @@ from panelworks.operators.baseline import last_values
 from panelworks.operators.cleaning import valid_rows
 from panelworks.operators.metrics import (
     actual_vs_predicted_by_variable,
+    backtest_scores,
     compare_with_baseline,
     forecast_vs_actual,
     quantile_loss,
@@ -69,6 +82,8 @@ MIN_HISTORY = HOURLY.shape.min_history
 RECENT_DAYS = 14
 QUICK_RETRAINING = replace(HOURLY, window_fraction=0.5)
 SHORT_STEPS = replace(HOURLY, learning_rate=0.5)
+METER_RANGES = DEFAULT_RANGES | {"learning_rate": LogRange(0.001, 0.1)}
+SHORT_TRIALS = replace(HOURLY, max_rounds=16)
 
 
 def _meter_panel(spark: SparkSession, tables: str) -> tuple[DataFrame, int, int]:
@@ -207,6 +222,56 @@ def saved_model_scoring(spark: SparkSession, tables: str, work_dir: str | None =
     return both.selectExpr("census_id", "int(scored) AS hours", "baseline_mae", "model_mae AS fitted_mae", "loaded_mae")
 
 
+def population_model_backtest(
+    spark: SparkSession, tables: str, model: str | None = None, days: int = 5, every_hours: int = 6
+) -> DataFrame:
+    """A model replayed from many origins of the last ``days``: by horizon, its errors and how well its bands cover.
+
+    ``bands`` are as trained, as calibrated in training, or recalibrated on the week before the first origin. Without
+    the path of a saved ``model``, one is first trained on the hours up to that origin.
+    """
+    panel, _, last, _ = eligible_block_panel(read_table(spark, tables, POP_ROWS))
+    first = last - days * HOURS_PER_DAY
+    used = QuantileForecaster.load(spark, model) if model else fit_quantile_forecaster(panel, BLOCKS, HOURLY, first)
+    origins = range(first, last - HORIZON + 1, every_hours)
+    week_before = range(first - HOURLY.shape.history, first - HORIZON + 1, every_hours)
+    variants = {"trained": used.uncalibrated(), "calibrated": used, "recalibrated": recalibrate(used, panel, week_before)}
+    replays = (forecast_from(variant, panel, *origins).withColumn("bands", F.lit(name)) for name, variant in variants.items())
+    return backtest_scores(with_actuals(union_all(*replays), used, panel, origins), ["bands", "horizon"])
+
+
+def block_habits(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """What a new or a saved ``model`` has learnt of each block: its mean and its largest own effect, in people.
+
+    The largest comes with its ``day_of_week`` and ``hour``. A block that the shared weights explain has zeros and nulls.
+    """
+    panel, _, last, _ = eligible_block_panel(read_table(spark, tables, POP_ROWS))
+    used = QuantileForecaster.load(spark, model) if model else fit_quantile_forecaster(panel, BLOCKS, HOURLY, last)
+    summary = series_effects(used).groupBy("code").agg(
+        F.expr("avg(abs(effect)) AS mean_effect"), F.expr("max(struct(abs(effect), slot, effect)) AS largest")
+    )
+    blocks = used.scales.join(summary, "code", "left").withColumn("time", step_time(F.col("largest.slot")))
+    habits = blocks.select("*", F.col("largest.effect").alias("largest_effect"), *calendar_features("time"))
+    effects = ["mean_effect", "largest_effect"]
+    return habits.select("census_id", "code", *effects, "day_of_week", "hour").fillna(0, effects)
+
+
+def meter_boosted_forecast(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
+    """``meter_forecast`` with boosted trees on top. The validation error of each number of trees goes to ``trees``."""
+    folder = run_folder(spark, work_dir, "forecast")
+    panel, _, last = _meter_panel(spark, tables)
+    origin, path = last - HORIZON, f"{folder}/model"
+    fit_boosted_forecaster(live_until(panel, origin), METERS, HOURLY, last_step=origin).save(path)
+    model = BoostedForecaster.load(spark, path)
+    log = spark.sql("SELECT posexplode(CAST(:errors AS array<double>)) AS (trees, val_error)", {"errors": F.lit(model.errors)})
+    write_report(log, f"{folder}/trees")
+    baseline = last_values(panel, METERS, origin).where(f"earlier_steps >= {MIN_HISTORY}")
+    forecasts = with_actuals(model.predict_quantiles(panel, origin), model.linear, panel, [origin])
+    forecasts = write_table(forecasts.join(baseline, METERS.ids), f"{folder}/forecasts")
+    report_errors(forecasts, METERS, folder)
+    return _by_hour(forecasts, METERS.series)
+
+
 def meter_forecast(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """One model over all meters, and its forecast of the held-out last 24 hours at seven quantiles."""
     folder = run_folder(spark, work_dir, "forecast")
@@ -274,7 +339,8 @@ def early_stopping_training(spark: SparkSession, tables: str, work_dir: str | No
     path = f"{folder}/model"
     model = select_best_model(panel, METERS, path, SHORT_STEPS, last - HORIZON)
     best = best_round(model.log)
-    replayed = forecast_at_origin(model, panel, model.encoder.last_step).where(f"history_steps >= {MIN_HISTORY}")
+    replayed = forecast_at_origin(model.uncalibrated(), panel, model.encoder.last_step)
+    replayed = replayed.where(f"history_steps >= {MIN_HISTORY}")
     loss = quantile_loss(replayed).selectExpr("coalesce(avg(loss), 0)").collect()[0][0]
     if not math.isclose(loss, best.val_loss, rel_tol=1e-3, abs_tol=1e-6):
         raise RuntimeError(f"The model in {path} has a validation loss of {loss}, but had {best.val_loss} in training")
@@ -288,11 +354,46 @@ def hyperparameter_search(spark: SparkSession, tables: str, work_dir: str | None
     folder = run_folder(spark, work_dir, "forecast")
     panel, _, last = _meter_panel(spark, tables)
     path = f"{folder}/trials"
-    trials = tune_forecaster(panel, METERS, path, last - HORIZON)
+    trials = search_grid(panel, METERS, path, last - HORIZON)
     logger.info("The best settings in %s: %s", path, best_settings(spark, path))
     return trials
 
 
+def meter_tuning_study(
+    spark: SparkSession,
+    tables: str,
+    work_dir: str | None = None,
+    ranges: Ranges = METER_RANGES,
+    trials: Sequence[int] = (3, 6),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Tune the meter model over ``ranges`` in the study saved in ``work_dir``, and score the winner on the holdout.
+
+    Each number of ``trials`` is a run that brings the study up to that many. Finished trials are never trained again.
+    """
+    folder = work_dir or scratch_path(spark, "study")
+    panel, _, last = _meter_panel(spark, tables)
+    for count in trials:
+        tune_forecaster(panel, METERS, folder, last - HORIZON, count, ranges, seed, SHORT_TRIALS)
+    study = Study(spark, folder)
+    best = study.best_model()
+    logger.info("The best settings in %s: %s", folder, best.encoder.settings)
+    holdout = compare_with_baseline(forecast_with_baseline(best, panel, last - HORIZON, MIN_HISTORY)).first()
+    drawn = F.from_json("params", "learning_rate double, history int, scaling string")
+    return study.trials().select(
+        "trial",
+        "run",
+        drawn["learning_rate"].alias("learning_rate"),
+        drawn["history"].alias("history_hours"),
+        drawn["scaling"].alias("scaling"),
+        "val_rows",
+        "val_loss",
+        "is_best",
+        F.when(F.col("is_best"), F.lit(holdout.model_mae).cast("double")).alias("holdout_mae"),
+        F.lit(holdout.baseline_mae).cast("double").alias("baseline_mae"),
+    )
+
+
 def _validated_meter_model(
     spark: SparkSession, tables: str, saved: str | None
 ) -> tuple[QuantileForecaster, DataFrame, int]:

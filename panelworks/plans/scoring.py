@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelworks.folders import materialize
-from panelworks.functions.times import calendar_features, hour_step
-from panelworks.jobs.scoring import block_actuals, with_actuals
+from panelworks.folders import materialize, run_folder, write_report
+from panelworks.functions.quantiles import QUANTILES
+from panelworks.functions.times import EPOCH, calendar_features, hour_step
+from panelworks.jobs.recalibration import recalibrate_bands
+from panelworks.jobs.scoring import RUN, block_actuals, with_actuals
 from panelworks.operators import metrics
 from panelworks.operators.sketches import approx_quantiles
 from panelworks.panel import HOURLY_WINDOWS
@@ -67,3 +70,16 @@ def approx_error_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """An estimate of the distribution of each model's signed errors per horizon, from which bands can be set."""
     errors = metrics.scored_rows(_forecasts(spark, tables)).selectExpr("*", "actual - q50 AS error")
     return approx_quantiles(errors, ["model_name", "horizon"], "error", count="scored")
+
+
+def forecast_band_calibration(
+    spark: SparkSession, tables: str, work_dir: str | None = None, hours: int = HOURLY_WINDOWS.history
+) -> DataFrame:
+    """The forecasts of the last ``hours``, with bands set by each model's earlier errors. Reports their ``coverage``."""
+    folder = run_folder(spark, work_dir, "calibration")
+    actuals = materialize(block_actuals(read_table(spark, tables, POP_ROWS)), "actuals")
+    cutoff = actuals.agg(F.expr(f"timestampadd(HOUR, {-hours}, max(time))")).first()[0] or EPOCH
+    issued = read_table(spark, tables, ISSUED_FORECASTS)
+    forecasts, coverage = recalibrate_bands(issued, actuals, cutoff, ["census_id"], ["model_name"])
+    write_report(coverage, f"{folder}/coverage")
+    return forecasts.select(*RUN, "horizon", "actual", "errors", *QUANTILES)

@@ -1,5 +1,6 @@
 """What the forecast scoring queries return, in DuckDB's SQL."""
 
+from panelworks.functions.quantiles import QUANTILES
 from panelworks.plans.shared_sql import SCORING
 
 FORECAST_MAE = f"""{SCORING}
@@ -50,3 +51,20 @@ SELECT model_name, horizon, count(*) AS scored, avg(abs(actual - q50)) AS model_
 FROM scored ASOF JOIN panel ON scored.census_id = panel.census_id AND origin_time >= panel.time
 GROUP BY model_name, horizon
 """
+
+_OFFSETS = ", ".join(f"quantile_cont((actual - median) / scale, {level}) AS {name}" for name, level in QUANTILES.items())
+
+FORECAST_BAND_CALIBRATION = f"""{SCORING}, scales AS (
+    SELECT census_id, stddev_samp(xpop) AS scale FROM panel
+    WHERE time <= (SELECT last_hour - INTERVAL 168 HOUR FROM bounds) GROUP BY ALL HAVING min(xpop) < max(xpop)
+), usable AS (
+    SELECT model_name, census_id, origin_time, horizon, time, actual, q50 AS median, coalesce(scale, 1) AS scale,
+           (SELECT last_hour - INTERVAL 168 HOUR FROM bounds) AS cutoff
+    FROM matched LEFT JOIN scales USING (census_id) WHERE q50 IS NOT NULL
+), offsets AS (
+    SELECT model_name, horizon, count(*) AS errors, {_OFFSETS}
+    FROM usable WHERE time <= cutoff AND actual IS NOT NULL GROUP BY ALL
+)
+SELECT model_name, census_id, origin_time, horizon, actual, errors, greatest(median + scale * COLUMNS('^q[0-9]+$'), 0)
+FROM usable JOIN offsets USING (model_name, horizon) WHERE origin_time >= cutoff
+"""

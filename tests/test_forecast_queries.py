@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from concurrent.futures import ThreadPoolExecutor
 from statistics import fmean
 
@@ -12,7 +13,7 @@ from panelworks.plans import forecasts, quality
 from panelworks.plans.population_sql import MEASURE_PANEL
 from panelworks.plans.shared_sql import METERS, POPULATION
 from panelworks.plans.traffic_sql import TRAFFIC_PANEL_BUILD
-from tests.builders import write_tables
+from tests.builders import cycle, hour, pop_row, write_tables
 from tests.compare import assert_same_rows, checks, run_sql, table_rows
 
 # Each statement gives the leading columns of a query's result and then the baseline's forecast.
@@ -90,6 +91,7 @@ def error_ratio(pairs):
         (forecasts.population_forecast_recent, HELD_OUT_RECENT_BLOCKS),
         (forecasts.measure_forecast, HELD_OUT_MEASURES),
         (forecasts.meter_forecast, HELD_OUT_METERS),
+        (forecasts.meter_boosted_forecast, HELD_OUT_METERS),
         (forecasts.meter_forecast_at_origin, REPLAYED_METERS),
         (forecasts.traffic_forecast, HELD_OUT_STATIONS),
     ],
@@ -159,6 +161,47 @@ def test_the_search_marks_the_best_of_distinct_trials(result, any_tables):
     assert best.val_mae == min(trial.val_mae for trial in trials) < best.baseline_mae
 
 
+def test_a_study_of_two_runs_varies_its_settings_and_its_winner_beats_the_baseline(spark, tables):
+    trials = sorted(forecasts.meter_tuning_study(spark, tables).collect())
+    ((val_rows, _),) = run_sql(tables, VALIDATED_METERS)[1]
+    baseline = fmean(abs(actual - last) for *_, actual, last in run_sql(tables, HELD_OUT_METERS)[1])
+    expected = [(trial, 1 + (trial > 3), val_rows, baseline) for trial in range(1, 7)]
+    assert_same_rows([(row.trial, row.run, row.val_rows, row.baseline_mae) for row in trials], expected)
+    assert len({row.learning_rate for row in trials if 0.001 <= row.learning_rate <= 0.1}) == 6
+    assert len({row.history_hours for row in trials if 84 <= row.history_hours <= 168}) == 6
+    assert {row.scaling for row in trials} == {"plain", "softplus"}
+    (best,) = (row for row in trials if row.is_best or row.holdout_mae is not None)
+    assert best.val_loss == min(row.val_loss for row in trials) and best.holdout_mae < baseline / 2
+
+
+def test_a_backtest_scores_every_origin_and_calibration_changes_only_the_bands(spark, tables):
+    sql = f"""{POPULATION}, origins AS (
+        SELECT *, date_diff('hour', time, (SELECT last_hour FROM bounds)) AS back FROM panel SEMI JOIN eligible USING (census_id)
+        QUALIFY count(*) OVER (PARTITION BY census_id ORDER BY idx RANGE 167 PRECEDING) >= 84
+            AND back % 6 = 0 AND back BETWEEN 24 AND 120
+    )
+    SELECT panel.idx - origins.idx AS horizon, count(*), avg(abs(panel.xpop - origins.xpop))
+    FROM origins JOIN panel USING (census_id) WHERE horizon BETWEEN 1 AND 24 GROUP BY ALL
+    """
+    rows = forecasts.population_model_backtest(spark, tables).collect()
+    assert_same_rows([(row.horizon, row.scored, row.baseline_mae) for row in rows], run_sql(tables, sql)[1] * 3)
+    assert len({(row.horizon, round(row.model_mae, 6)) for row in rows}) == 24
+    assert fmean(row.model_mae for row in rows) < fmean(row.baseline_mae for row in rows) / 2
+    assert fmean(row.coverage for row in rows if row.bands != "trained") == pytest.approx(0.8, abs=0.07)
+
+
+def test_a_block_with_a_weekly_market_shows_it_as_its_largest_effect(spark, tmp_path):
+    def total(block, offset):
+        is_market = block == "b0" and (hour(offset).weekday(), hour(offset).hour) == (5, 10)
+        return cycle(offset) + noise.gauss(0, 3) + 25 * is_market
+
+    noise, blocks = random.Random(0), [f"b{number}" for number in range(8)]
+    rows = [pop_row(block, offset, total(block, offset)) for block in blocks for offset in range(7 * 168)]
+    market, *others = sorted(forecasts.block_habits(spark, write_tables(tmp_path, pop_rows=rows)).collect())
+    assert (market.code, market.day_of_week, market.hour) == (1, 5, 10) and market.largest_effect > 10
+    assert [row[2:] for row in others] == [(0, 0, None, None)] * 7
+
+
 @checks(forecasts.forecast_input_importance)
 def test_past_use_is_the_most_important_input(result):
     rows = sorted(result)

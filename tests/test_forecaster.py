@@ -22,7 +22,7 @@ from panelworks.forecasting.prediction import (
 from panelworks.forecasting.segments import sum_over_windows, training_segments
 from panelworks.forecasting.settings import ForecastSettings
 from panelworks.forecasting.training import fit_quantile_forecaster, fit_variants
-from panelworks.forecasting.tuning import best_settings, tune_forecaster
+from panelworks.forecasting.tuning import best_settings, search_grid
 from panelworks.functions.quantiles import QUANTILES
 from panelworks.functions.times import hour_step, step_of, step_time
 from panelworks.jobs.holdout import score_saved_model
@@ -85,6 +85,12 @@ def test_the_future_is_forecast_for_series_that_reach_the_end(spark, model):
     assert_same_rows(medians, future.select("shop id", "step", "horizon", "q50"))
 
 
+def test_many_origins_at_once_equal_one_at_a_time(model, panel):
+    origins, few = [-15, 0, 17, 18, 60, LAST], panel.where("`shop id` IN ('s1', 'gappy', 'holes')")
+    singly = [row for origin in origins for row in predict_quantiles(model, few, origin).collect()]
+    assert_same_rows(predict_quantiles(model, few, *origins), singly, tolerance=1e-6)
+
+
 def test_a_loaded_model_forecasts_identically(spark, model, panel, tmp_path):
     model.save(str(tmp_path))
     loaded = QuantileForecaster.load(spark, str(tmp_path))
@@ -140,7 +146,7 @@ def test_models_trained_together_equal_those_trained_alone(spark, model, panel,
     assert [len(variant.log) for variant in together] == [2, 5]
     np.testing.assert_allclose(together[1].weights, model.weights, atol=1e-5)
     path = str(tmp_path / "trials")
-    trials = tune_forecaster(panel, SPEC, path, LAST - 6, {"ridge": (0.001, 50.0)}, SETTINGS)
+    trials = search_grid(panel, SPEC, path, LAST - 6, {"ridge": (0.001, 50.0)}, SETTINGS)
     (best,) = trials.where("is_best").collect()
     assert best_settings(spark, path, SETTINGS) == replace(SETTINGS, **json.loads(best.params))
     with pytest.raises(ValueError, match="season"):
@@ -196,7 +202,7 @@ def test_the_median_skips_missing_values():
     assert median_of_present(values).tolist() == [2, 2.5, 0]
 
 
-@pytest.mark.parametrize("changes", [{"season": 5}, {"learning_rate": 0}, {"max_rounds": 0}, {"window_fraction": 2}])
+@pytest.mark.parametrize("changes", [{"season": 5}, {"learning_rate": 0}, {"max_rounds": 0}, {"window_fraction": 2}, {"lookback": 8}])
 def test_unusable_settings_are_refused(changes):
     with pytest.raises(ValueError):
         replace(SETTINGS, **changes)
