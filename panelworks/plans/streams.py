@@ -21,7 +21,7 @@ from panelworks.streaming.loads import start_daily_ingest, start_star_load
 from panelworks.streaming.monitors import (
     DAY_STATUS,
     METER_HOURS,
-    RUN_SCORES,
+    run_scores,
     start_day_completeness,
     start_forecast_scoring,
     start_meter_hourly,
@@ -58,7 +58,7 @@ def stream_day_completeness(
     """Track how many hours each block has for each day, and when the day became complete."""
     root = work_dir or scratch_path(spark, "day-status")
     start_day_completeness(stream_table(spark, tables, POP_ROWS, files_per_batch), root).awaitTermination()
-    return DAY_STATUS.read(spark, root).drop("first_received")
+    return DAY_STATUS.read(spark, root)
 
 
 def stream_meter_hourly(
@@ -68,7 +68,7 @@ def stream_meter_hourly(
     root = work_dir or scratch_path(spark, "meter-hours")
     headers = materialize(meter_headers(read_table(spark, tables, METER_LINES)), "headers")
     start_meter_hourly(stream_table(spark, tables, METER_LINES, files_per_batch), headers, root).awaitTermination()
-    return METER_HOURS.read(spark, root).selectExpr("consumer_id", "date", "readings", "power_usage")
+    return METER_HOURS.read(spark, root)
 
 
 def stream_forecast_scoring(
@@ -78,4 +78,4 @@ def stream_forecast_scoring(
     root = work_dir or scratch_path(spark, "run-scores")
     rows = stream_table(spark, tables, POP_ROWS, files_per_batch)
     start_forecast_scoring(rows, read_table(spark, tables, ISSUED_FORECASTS), root).awaitTermination()
-    return RUN_SCORES.read(spark, root).drop("horizons", "dt")
+    return run_scores(spark, root)

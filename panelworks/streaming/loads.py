@@ -12,9 +12,11 @@ from panelworks.operators.dimension import BLOCK, BY_ARRIVAL, PAIR, first_rows
 from panelworks.sources.store import Store, Table
 from panelworks.streaming.sinks import start_loads
 
-# The first received row of every block that a stream has met so far.
+# Every row that was, when a stream met it, the first received one of its block.
 ARRIVALS = Table(
-    "arrivals", {"census_id": "string", "received_at": "timestamp_ntz", "time": "timestamp_ntz", "adm_id": "string"}
+    "arrivals",
+    {"census_id": "string", "received_at": "timestamp_ntz", "time": "timestamp_ntz", "adm_id": "string"},
+    carried=True,
 )
 
 
@@ -28,12 +30,14 @@ def start_daily_ingest(deliveries: DataFrame, root: str, every: str | None = Non
 
 
 def _note_arrivals(batch: DataFrame, root: str) -> DataFrame:
-    """Merge a batch into ``ARRIVALS`` and return them. Doing so twice changes nothing."""
+    """Append a batch's new first rows to ``ARRIVALS``, and return every block's. Doing so twice changes nothing."""
     store = Store(batch.sparkSession, root)
-    met = store.read(ARRIVALS).drop("load").unionByName(valid_rows(batch).select(*ARRIVALS.columns))
-    with store.rewrite() as load:
-        load.write(ARRIVALS, first_rows(met, BY_ARRIVAL))
-    return store.read(ARRIVALS).drop("load")
+    with store.load() as load:
+        known = store.read(ARRIVALS).drop("load")
+        firsts = first_rows(known.unionByName(valid_rows(batch).select(*ARRIVALS.columns)), BY_ARRIVAL)
+        load.carry(ARRIVALS)
+        load.write(ARRIVALS, firsts.join(known, list(ARRIVALS.columns), "left_anti"))
+    return first_rows(store.read(ARRIVALS), BY_ARRIVAL)
 
 
 def start_star_load(

@@ -1,11 +1,12 @@
-"""Running tables: how complete each block's days are, each meter's hourly use, and each forecast run's error.
+"""Running tables: how complete each block's days are, each meter's hourly use, and each forecast's error.
 
-All three equal the result of reading the input at once, whatever its order and batching.
+Each is a streaming aggregate without a watermark, so no row is too late and the result equals that of reading the input
+at once. The state has an entry per key and only grows; for a large one, have Spark keep it in RocksDB.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,148 +14,71 @@ from panelworks.functions.times import HOURS_PER_DAY, step_time
 from panelworks.jobs.panels import METERS, delivered_totals
 from panelworks.jobs.scoring import BLOCK_HOUR, RUN, with_target_hour
 from panelworks.operators.cleaning import valid_rows
-from panelworks.operators.gaps import mean_of_totals, step_totals, zero_to_null
+from panelworks.operators.gaps import resample_mean, zero_to_null
 from panelworks.operators.joins import lookup_join
+from panelworks.operators.metrics import forecast_mae
 from panelworks.sources.meter_exports import meter_readings
-from panelworks.sources.store import Table
-from panelworks.streaming.sinks import RunningTable
+from panelworks.sources.store import Store, Table
+from panelworks.streaming.sinks import UpdatedTable, start_loads
 
+_BLOCK_DAY = {"census_id": "string", "dt": "date"}
+_COMPLETENESS = {"row_count": "bigint", "hour_count": "int", "is_complete": "boolean", "completed_at": "timestamp_ntz"}
+DAY_STATUS = UpdatedTable(Table("day_status", _BLOCK_DAY | _COMPLETENESS), tuple(_BLOCK_DAY))
 
-def _summarize_days(hours: DataFrame) -> DataFrame:
-    arrivals = ", ".join(f"min(first_received[{hour}])" for hour in range(HOURS_PER_DAY))
-    days = hours.groupBy("census_id", "dt").agg(
-        F.expr("sum(row_count) AS row_count"), F.expr(f"array({arrivals}) AS first_received")
-    )
-    counted = days.selectExpr("*", "size(array_compact(first_received)) AS hour_count")
-    is_complete = f"hour_count = {HOURS_PER_DAY}"
-    return counted.selectExpr(
-        "*", f"{is_complete} AS is_complete", f"IF({is_complete}, array_max(first_received), NULL) AS completed_at"
-    )
-
+_METER_HOUR = {"consumer_id": "string", "date": "timestamp_ntz"}
+METER_HOURS = UpdatedTable(
+    Table("meter_hours", _METER_HOUR | {"readings": "bigint", "power_usage": "double"}), tuple(_METER_HOUR)
+)
 
-DAY_STATUS = RunningTable(
-    Table(
-        "day_status",
-        {
-            "census_id": "string",
-            "dt": "date",
-            "row_count": "bigint",
-            "hour_count": "int",
-            "is_complete": "boolean",
-            "completed_at": "timestamp_ntz",
-            "first_received": "array<timestamp_ntz>",
-        },
-        partition_by=("dt",),
-    ),
-    summarize=_summarize_days,
-    reopen=lambda days: days.select("census_id", "dt", "row_count", "first_received"),
+_FORECAST = {"model_name": "string", "census_id": "string", "origin_time": "timestamp_ntz", "horizon": "int"}
+FORECAST_SCORES = UpdatedTable(
+    Table("forecast_scores", _FORECAST | {"q50": "double", "actual": "double"}), tuple(_FORECAST)
 )
+_CHANGED_ACTUALS = Table("changed_actuals", {"census_id": "string", "time": "timestamp_ntz", "actual": "double"})
 
 
 def start_day_completeness(rows: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep ``DAY_STATUS`` up to date: per block and day, its hours so far and when the last of the 24 first came."""
-
-    def observe(batch: DataFrame) -> DataFrame:
-        arrivals = ", ".join(f"min(IF(hour_of_day = {hour}, received_at, NULL))" for hour in range(HOURS_PER_DAY))
-        days = batch.groupBy("census_id", "dt")
-        return days.agg(F.expr("count(*) AS row_count"), F.expr(f"array({arrivals}) AS first_received"))
-
-    return DAY_STATUS.start(
-        valid_rows(rows).selectExpr("census_id", "dt", "hour_of_day", "received_at"), observe, root, every
+    arrivals = ", ".join(f"min(IF(hour_of_day = {hour}, received_at, NULL))" for hour in range(HOURS_PER_DAY))
+    days = valid_rows(rows).groupBy(*_BLOCK_DAY).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("bit_count(bit_or(shiftleft(1, hour_of_day))) AS hour_count"),
+        F.expr(f"greatest({arrivals}) AS last_arrival"),
     )
-
-
-_METER_TOTALS = ("readings", "total", "magnitude")
-
-
-def _summarize_meter_hours(totals: DataFrame) -> DataFrame:
-    hours = totals.groupBy("consumer_id", "date", "dt").agg(*(F.sum(name).alias(name) for name in _METER_TOTALS))
-    return zero_to_null(hours.withColumn("power_usage", mean_of_totals()), "power_usage")
-
-
-METER_HOURS = RunningTable(
-    Table(
-        "meter_hours",
-        {
-            "consumer_id": "string",
-            "date": "timestamp_ntz",
-            "readings": "bigint",
-            "power_usage": "double",
-            "total": "double",
-            "magnitude": "double",
-            "dt": "date",
-        },
-        partition_by=("dt",),
-    ),
-    summarize=_summarize_meter_hours,
-    reopen=lambda hours: hours.drop("power_usage"),
-)
+    is_complete = f"hour_count = {HOURS_PER_DAY}"
+    status = days.selectExpr("*", f"{is_complete} AS is_complete", f"IF({is_complete}, last_arrival, NULL) AS completed_at")
+    return DAY_STATUS.start(status, root, every)
 
 
 def start_meter_hourly(lines: DataFrame, headers: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep ``METER_HOURS`` up to date. ``headers`` comes from ``meter_headers`` and is read anew for every batch."""
-
-    def observe(batch: DataFrame) -> DataFrame:
-        totals = step_totals(meter_readings(batch, headers), METERS).where("readings > 0")
-        return totals.withColumn("date", step_time("step")).selectExpr(
-            "consumer_id", "date", "date(date) AS dt", *_METER_TOTALS
-        )
-
-    return METER_HOURS.start(lines, observe, root, every)
-
-
-_ARRIVAL_TYPE = "struct<received_at: timestamp_ntz, actual: double>"
-
-
-def _latest_by_horizon(forecasts: DataFrame) -> DataFrame:
-    return forecasts.groupBy(*RUN, "dt", "horizon", "q50").agg(F.max("latest").alias("latest"))
-
-
-def _summarize_runs(forecasts: DataFrame) -> DataFrame:
-    latest = _latest_by_horizon(forecasts)
-    return latest.groupBy(*RUN, "dt").agg(
-        F.expr("count(*) AS scored"),
-        F.expr("avg(abs(latest.actual - q50)) AS mae"),
-        F.expr("collect_list(struct(horizon, q50, latest)) AS horizons"),
-    )
-
-
-RUN_SCORES = RunningTable(
-    Table(
-        "run_scores",
-        {
-            "model_name": "string",
-            "census_id": "string",
-            "origin_time": "timestamp_ntz",
-            "scored": "bigint",
-            "mae": "double",
-            "horizons": f"array<struct<horizon: int, q50: double, latest: {_ARRIVAL_TYPE}>>",
-            "dt": "date",
-        },
-        partition_by=("dt",),
-    ),
-    summarize=_summarize_runs,
-    reopen=lambda runs: runs.selectExpr(*RUN, "dt", "inline(horizons)"),
-)
+    hours = resample_mean(meter_readings(lines, headers).where("power_usage IS NOT NULL"), METERS)
+    return METER_HOURS.start(zero_to_null(hours, METERS.target).withColumn("date", step_time("step")), root, every)
 
 
 def start_forecast_scoring(rows: DataFrame, issued: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``RUN_SCORES`` up to date. A run remembers the actual of each horizon, so a correction takes its place.
+    """Keep ``FORECAST_SCORES`` up to date. The state is each hour's last count, so a correction takes its place.
 
     A batch scans only the forecasts whose origins can reach its hours, by the horizons issued when the stream starts.
     It is the lookup side of the join, so a small one never makes the forecasts move.
     """
-    forecasts = with_target_hour(issued).where("q50 IS NOT NULL").selectExpr("*", "date(origin_time) AS dt")
+    forecasts = with_target_hour(issued).where("q50 IS NOT NULL")
     shortest, longest = issued.selectExpr("coalesce(min(horizon), 0)", "coalesce(max(horizon), 0)").first()
+    reach = (f"timestampadd(HOUR, {-longest}, min(time))", f"timestampadd(HOUR, {-shortest}, max(time))")
 
-    def observe(batch: DataFrame) -> DataFrame:
-        reach = (f"timestampadd(HOUR, {-longest}, min(time))", f"timestampadd(HOUR, {-shortest}, max(time))")
-        bounds = batch.selectExpr(*(f"string({bound})" for bound in reach)).first()
-        first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
-        actuals = batch.groupBy(*BLOCK_HOUR).agg(F.expr("max(struct(received_at, xpop_total AS actual)) AS latest"))
-        within_reach = forecasts.where(F.col("origin_time").between(first, last))
-        return _latest_by_horizon(lookup_join(within_reach, actuals, BLOCK_HOUR))
+    def score(changed: DataFrame, name: str) -> None:
+        with Store(changed.sparkSession, root).load(name) as load:
+            load.write(_CHANGED_ACTUALS, changed)
+            actuals = load.store.read(_CHANGED_ACTUALS, [load.number])
+            bounds = actuals.selectExpr(*(f"string({bound})" for bound in reach)).first()
+            first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+            scored = lookup_join(forecasts.where(F.col("origin_time").between(first, last)), actuals, BLOCK_HOUR)
+            load.write(FORECAST_SCORES.table, scored.dropDuplicates(list(_FORECAST)))
 
-    return RUN_SCORES.start(
-        delivered_totals(rows).selectExpr(*BLOCK_HOUR, "received_at", "xpop_total"), observe, root, every
-    )
+    latest = F.expr("max(struct(received_at, xpop_total)).xpop_total AS actual")
+    return start_loads(delivered_totals(rows).groupBy(*BLOCK_HOUR).agg(latest), root, score, every, "update")
+
+
+def run_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per forecast run in ``FORECAST_SCORES``: how many of its rows are ``scored``, and their ``mae``."""
+    return forecast_mae(FORECAST_SCORES.read(spark, root), RUN).select(*RUN, "scored", "mae")

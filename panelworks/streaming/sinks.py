@@ -2,93 +2,68 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelworks.folders import Folder
-from panelworks.sources.store import Load, Store, Table
-
-_DAYS_FILE = "_days.json"
+from panelworks.sources.store import Store, Table
 
 
 def start_loads(
-    stream: DataFrame, root: str, load_batch: Callable[[DataFrame, str], None], every: str | None = None
+    stream: DataFrame,
+    root: str,
+    load_batch: Callable[[DataFrame, str], None],
+    every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``load_batch`` with a name for its load, unless a load of that name has finished.
 
     The query takes what has arrived and stops, or keeps running with a trigger of ``every``, such as ``"5 minutes"``.
-    Its progress is saved in the store's own folder.
+    Its progress, and the state of an aggregate in the output ``mode`` ``update``, are saved in the store's own folder.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
         if not Store(batch.sparkSession, root).has(name):
             load_batch(batch, name)
+        elif mode == "update":
+            # Spark saves an aggregate's state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_progress")
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", f"{root}/_progress")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 @dataclass(frozen=True)
-class RunningTable:
-    """A stored table with a row per key that batches keep up to date. It is laid out by its ``dt`` column.
+class UpdatedTable:
+    """Where a streaming aggregate's changed rows are appended. Of the rows with one ``key``, the last stands.
 
-    ``summarize`` turns observations into the table's rows, and ``reopen`` turns such rows back into observations, so
-    that they can be summarized again together with new ones. A batch rewrites the days that it touches, and notes which
-    load holds each day. So it opens one folder per touched day, however many batches came before it.
+    The running totals are Spark's own state, so a batch never reads this table.
     """
 
     table: Table
-    summarize: Callable[[DataFrame], DataFrame]
-    reopen: Callable[[DataFrame], DataFrame]
-
-    def _days(self, store: Store) -> dict[str, int]:
-        """The load that holds each day, by the name of the day's folder."""
-        loads = store.finished()
-        return json.loads(Folder(store.spark, store.root).read_text(f"load={max(loads)}/{_DAYS_FILE}")) if loads else {}
+    key: tuple[str, ...]
 
-    def _read_days(self, store: Store, days: Mapping[str, int]) -> DataFrame:
-        folders = (f"load={number}/table={self.table.name}/{day}" for day, number in days.items())
-        return store.read_folders(self.table, folders).drop("load")
+    def append(self, changed: DataFrame, root: str, name: str) -> None:
+        with Store(changed.sparkSession, root).load(name) as load:
+            load.write(self.table, changed)
 
-    def _write_days(self, load: Load, rows: DataFrame, others: Mapping[str, int]) -> None:
-        load.write(self.table, rows.hint("rebalance", "dt"))
-        folder = Folder(rows.sparkSession, f"{load.store.root}/load={load.number}")
-        written = {name: load.number for name in folder.names(f"table={self.table.name}") if name.startswith("dt=")}
-        folder.create(_DAYS_FILE, json.dumps(others | written))
+    def start(self, aggregate: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+        return start_loads(aggregate, root, lambda changed, name: self.append(changed, root, name), every, "update")
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
-        """The table as it stands. A filter on ``dt`` reads only those days."""
+        """The table as it stands. Filters on the key reach the scan."""
         store = Store(spark, root)
-        return self._read_days(store, self._days(store))
-
-    def update(self, observations: DataFrame, root: str, name: str) -> None:
-        """Merge a batch of observations into the table, as one load."""
-        store = Store(observations.sparkSession, root)
-        with store.load(name) as load:
-            days = self._days(store)
-            if not days:
-                self._write_days(load, self.summarize(observations), days)
-                return
-            observations.persist()
-            try:
-                touched = [name for (name,) in observations.selectExpr("'dt=' || dt").distinct().collect()]
-                stored = self._read_days(store, {day: days[day] for day in touched if day in days})
-                self._write_days(load, self.summarize(observations.unionByName(self.reopen(stored))), days)
-            finally:
-                observations.unpersist()
+        loads, values = store.finished(), [name for name in self.table.columns if name not in self.key]
+        rows = store.read(self.table, loads)
+        if len(loads) > 1:
+            rows = rows.groupBy(*self.key).agg(*(F.max_by(name, "load").alias(name) for name in values))
+        return rows.select(*self.table.columns)
 
     def compact(self, spark: SparkSession, root: str) -> None:
-        """Gather all days in one load between two runs of the stream, which makes the earlier loads obsolete."""
+        """Between two runs of the stream, keep only the rows that stand. That makes the earlier loads obsolete."""
         with Store(spark, root).rewrite() as load:
-            self._write_days(load, self.read(spark, root), {})
-
-    def start(
-        self, stream: DataFrame, observe: Callable[[DataFrame], DataFrame], root: str, every: str | None = None
-    ) -> StreamingQuery:
-        """Keep the table up to date with what ``observe`` makes of each micro-batch."""
-        return start_loads(stream, root, lambda batch, name: self.update(observe(batch), root, name), every)
+            load.write(self.table, self.read(spark, root))

@@ -6,15 +6,15 @@ import random
 import pytest
 from pyspark.sql import DataFrameReader
 
-from panelworks.plans import streams
+from panelworks.plans import streams, streams_sql
 from panelworks.sources import store
 from panelworks.sources.store import Store
 from panelworks.sources.tables import POP_ROWS, stream_table
 from panelworks.streaming.loads import LateDistrictError
 from panelworks.streaming.monitors import DAY_STATUS, start_day_completeness
-from panelworks.streaming.sinks import RunningTable
+from panelworks.streaming.sinks import UpdatedTable
 from tests.builders import csv_bytes, csv_line, hour, pop_row, write_file
-from tests.compare import assert_same_rows, table_rows
+from tests.compare import assert_same_rows, run_sql, table_rows
 from tests.stops import stop_before_finishing
 
 
@@ -86,11 +86,6 @@ def test_the_first_received_row_registers_a_block_and_a_later_rival_is_refused(s
 @pytest.mark.parametrize(
     ("query", "table", "batches"),
     [
-        (
-            streams.stream_day_completeness,
-            "pop_rows",
-            [[pop_row("a", 8 * batch + offset, 1.0) for offset in range(-4, 8)] for batch in range(21)],
-        ),
         (
             streams.stream_daily_ingest,
             "pop_files",
@@ -98,7 +93,7 @@ def test_the_first_received_row_registers_a_block_and_a_later_rival_is_refused(s
         ),
         (streams.stream_star_load, "pop_rows", [[pop_row(f"b{batch}", batch, 1.0)] for batch in range(8)]),
     ],
-    ids=["running table", "ledger", "dimension"],
+    ids=["ledger", "dimension"],
 )
 def test_the_files_that_a_batch_opens_stop_growing(spark, tmp_path, monkeypatch, query, table, batches):
     inputs, work, opened, read = tmp_path / "in", tmp_path / "work", {}, DataFrameReader.parquet
@@ -118,19 +113,36 @@ def test_the_files_that_a_batch_opens_stop_growing(spark, tmp_path, monkeypatch,
     assert 0 < max(counts[5:]) <= max(counts[:5])
 
 
+def test_an_aggregate_reads_nothing_back_and_appends_only_what_changed(spark, tmp_path, monkeypatch):
+    inputs, work = tmp_path / "in", str(tmp_path / "work")
+    batches = [[pop_row("a", 8 * batch + offset, 1.0) for offset in range(-4, 8)] for batch in range(7)]
+    write_batches(inputs, "pop_rows", batches)
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", lambda *_: pytest.fail("a batch opened stored files"))
+        start_day_completeness(stream_table(spark, str(inputs), POP_ROWS, 1), work).awaitTermination()
+    assert Store(spark, work).read(DAY_STATUS.table).count() == sum(len({row["ymd"] for row in rows}) for rows in batches)
+    assert_same_rows(DAY_STATUS.read(spark, work), streams.stream_day_completeness(spark, str(inputs)))
+
+
+def test_headers_too_many_to_broadcast_give_the_same_hours(spark, settings, awkward_tables):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    expected = run_sql(awkward_tables, streams_sql.STREAM_METER_HOURLY)[1]
+    assert_same_rows(streams.stream_meter_hourly(spark, awkward_tables), expected)
+
+
 def test_a_replayed_batch_is_skipped_even_after_a_compaction(spark, tmp_path):
     inputs, work = tmp_path / "in", str(tmp_path / "work")
     write_file(
         inputs / "pop_rows.parquet" / "1.parquet", "pop_rows", [pop_row("a", offset, 1.0) for offset in range(23)]
     )
-    update = RunningTable.update
+    update = UpdatedTable.append
 
     def update_and_stop(*arguments):
         update(*arguments)
         raise InterruptedError("stopped before the stream saved its progress")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped before"):
-        patch.setattr(RunningTable, "update", update_and_stop)
+        patch.setattr(UpdatedTable, "append", update_and_stop)
         streams.stream_day_completeness(spark, str(inputs), work)
     DAY_STATUS.compact(spark, work)
     write_file(
