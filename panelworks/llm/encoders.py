@@ -11,6 +11,7 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -35,6 +36,8 @@ ENCODER_BATCH_BYTES = 4 << 20
 # One call returns Python lists, which take some forty times the bytes of their text.
 CALL_BYTES = 1 << 20
 REMEMBERED_BYTES = 16 << 20
+# The pattern matcher of tiktoken overflows its stack on a very long run of white space.
+LONGEST_FAST_SEGMENT = 4096
 
 BatchEncode = Callable[[list[str]], list[list[int]]]
 
@@ -158,13 +161,17 @@ def _tokenizers(source: str) -> Vocabulary:
         return lambda texts: [found.ids for found in loaded.encode_batch_fast(texts, add_special_tokens=False)]
 
     def start_byte_level() -> BatchEncode:
-        """The same merges, which tiktoken applies about five times as fast."""
+        """The same merges, which tiktoken applies about five times as fast, but only to segments of a usual length."""
         loaded = tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        general = cache(start_general)
+
+        def encode_one(text: str) -> list[int]:
+            return general()([text])[0] if len(text) > LONGEST_FAST_SEGMENT else loaded.encode(text, allowed_special="all")
 
         def encode(texts: list[str]) -> list[list[int]]:
             joined = "".join(texts)
-            if any(token in joined for token in added):
-                return [loaded.encode(text, allowed_special="all") for text in texts]
+            if any(token in joined for token in added) or max(map(len, texts)) > LONGEST_FAST_SEGMENT:
+                return list(map(encode_one, texts))
             return list(map(loaded.encode_ordinary, texts))
 
         return encode

@@ -53,6 +53,11 @@ def test_the_fast_byte_level_encoder_splits_every_script_as_the_files_own_librar
     assert_whole_text_ids("byte_bpe_50k.json", [f"{chr(point)}'s  {chr(point)}1" for point in points])
 
 
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_millions_of_blanks_in_a_row_are_encoded_whole(blank):
+    assert_whole_text_ids("byte_bpe_50k.json", [f"before{blank * 2_000_000}after <|endoftext|>", "short"])
+
+
 def test_forgetting_segments_changes_nothing(monkeypatch):
     monkeypatch.setattr(encoders, "REMEMBERED_BYTES", 100)
     for seed in range(3):
