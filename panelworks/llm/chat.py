@@ -123,10 +123,10 @@ def render_conversations(
 ) -> DataFrame:
     """Render the maximal conversations of a log that has one row per turn.
 
-    Returns ``conv_id``, ``part`` (from 0), the part's ``n_turns``, the conversation's ``n_copies``, ``text`` and
-    ``loss_spans``: where each turn of ``trained_role`` lies in the text with its closing mark, in code points from 0,
-    the end excluded. A conversation of more than ``turns_per_part`` turns continues in further parts, so no task ever
-    holds a whole one.
+    Returns ``conv_id``, ``part`` (from 0), the part's ``n_turns``, the conversation's ``n_parts`` and ``n_copies``,
+    ``text`` and ``loss_spans``: where each turn of ``trained_role`` lies in the text with its closing mark, in code
+    points from 0, the end excluded. A conversation of more than ``turns_per_part`` turns continues in further parts, so
+    no task ever holds a whole one. A row with more than one part is a fragment: its context lies in the earlier ones.
 
     A null text is empty, a null role is "unknown", and a null turn number comes last. Rows without a conversation id
     belong to none. A repeated row counts once; different rows with one turn number all count, ordered by a digest of
@@ -135,8 +135,9 @@ def render_conversations(
     if turns_per_part < 1:
         raise ValueError("a part must hold at least one turn")
     turns = _in_parts(_turns(log, names), turns_per_part)
-    every_part = f"explode(sequence(0, int((n_turns - 1) div {turns_per_part}))) AS part"
-    kept = _maximal(_prefix_hashes(turns, turns_per_part)).selectExpr("conv_id", every_part, "n_copies")
+    n_parts = f"int((n_turns - 1) div {turns_per_part}) + 1 AS n_parts"
+    kept = _maximal(_prefix_hashes(turns, turns_per_part)).selectExpr("conv_id", "n_copies", n_parts)
+    kept = kept.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
     # The join and the grouping share their keys, and so their shuffle.
     placed = _with_content(turns.join(materialize(kept, "maximal"), PART))
     written = F.struct(
@@ -146,7 +147,7 @@ def render_conversations(
         (F.col("role") == trained_role).alias("trained"),
     )
     in_order = F.array_distinct(F.sort_array(F.collect_list(written)))
-    parts = placed.groupBy(*PART, "n_copies").agg(in_order.alias("turns"))
+    parts = placed.groupBy(*PART, "n_copies", "n_parts").agg(in_order.alias("turns"))
     start, end = "done.length + length(turn.head)", "done.length + length(turn.head) + length(turn.body)"
     spans = f"""aggregate(
         turns,
@@ -156,6 +157,5 @@ def render_conversations(
             IF(turn.trained, array_append(done.spans, struct({start} AS start, {end} AS end)), done.spans) AS spans),
         done -> done.spans)"""
     text = "array_join(transform(turns, turn -> concat(turn.head, turn.body)), '')"
-    return parts.selectExpr(
-        "conv_id", "part", "size(turns) AS n_turns", "n_copies", f"{text} AS text", f"{spans} AS loss_spans"
-    )
+    counts = "size(turns) AS n_turns", "n_parts", "n_copies"
+    return parts.selectExpr(*PART, *counts, f"{text} AS text", f"{spans} AS loss_spans")

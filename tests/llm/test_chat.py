@@ -50,7 +50,7 @@ def test_a_huge_conversation_is_hashed_across_tasks_and_rendered_in_parts(spark,
     rows = [(chat, turn, "u", str(turn)) for chat, length in ((1, 700), (2, 1000)) for turn in range(length)]
     log = spark.createDataFrame(rows, CONVERSATIONS.schema)
     parts = sorted(render_conversations(log, PLAIN, turns_per_part=300).collect())
-    assert [row[:3] for row in parts] == [(2, 0, 300), (2, 1, 300), (2, 2, 300), (2, 3, 100)]
+    assert [row[:4] for row in parts] == [(2, 0, 300, 4), (2, 1, 300, 4), (2, 2, 300, 4), (2, 3, 100, 4)]
     assert "".join(row.text for row in parts) == "".join(f"[u]{turn};" for turn in range(1000))
 
 
