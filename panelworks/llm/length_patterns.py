@@ -19,6 +19,8 @@ LEAST_GAIN = 0.05
 PRECISION = 1e-9
 STEPS_PER_LENGTH = 20
 PENDING_CHANGES = 32
+# Patterns grow with the square of the number of lengths. Beyond this many, the rarest are left to best fit.
+MOST_FITTED_LENGTHS = 1024
 
 
 def full_patterns(histogram: np.ndarray) -> np.ndarray:
@@ -83,7 +85,9 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray
     A length's misfit weighs as much as the length, because short leftovers are easy to place and long ones are not. The
     method uses no more patterns than there are lengths, so little is lost when the repeats are rounded.
     """
-    fit = _LeastSquares(np.linspace(0, 1, len(histogram)))
+    lengths = np.unique(np.append(patterns, 0))
+    fit = _LeastSquares(lengths / (len(histogram) - 1))
+    patterns, histogram = np.searchsorted(lengths, patterns), histogram[lengths]
     first, second, third = np.ascontiguousarray(patterns.T)
     for _ in range(STEPS_PER_LENGTH * len(histogram)):
         misfit = fit.misfit(histogram)
@@ -96,7 +100,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray
             reach = feasible[negative] / (feasible[negative] - fit.repeats[negative])
             feasible = np.maximum(feasible + reach.min() * (fit.repeats - feasible), 0)
             fit.remove(negative[reach.argmin()])
-    return fit.patterns[fit.repeats > 0], fit.repeats[fit.repeats > 0]
+    return lengths[fit.patterns[fit.repeats > 0]], fit.repeats[fit.repeats > 0]
 
 
 def round_repeats(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> tuple[Counter, np.ndarray]:
@@ -136,7 +140,10 @@ def best_fit(histogram: np.ndarray) -> Counter:
 def plan_patterns(histogram: np.ndarray) -> dict[Pattern, int]:
     """How many sequences to make of each pattern so that every piece has exactly one place.
 
-    ``histogram[n]`` counts the pieces of length ``n``, from an unused 0 up to the capacity of a sequence.
+    ``histogram[n]`` counts the pieces of length ``n``, from an unused 0 up to the capacity of a sequence. No length
+    is ever rounded.
     """
-    fitted, left = round_repeats(*fit_repeats(full_patterns(histogram), histogram), histogram)
+    common = histogram.copy()
+    common[np.argsort(-histogram * np.arange(len(histogram)), kind="stable")[MOST_FITTED_LENGTHS:]] = 0
+    fitted, left = round_repeats(*fit_repeats(full_patterns(common), common), histogram)
     return dict(sorted((fitted + best_fit(left)).items(), reverse=True))

@@ -5,13 +5,13 @@ share w, counted from 0, is released at slot floor(k / w) and must come before s
 the released block with the earliest deadline. Then after any t slots a source has had w * t blocks, give or take less
 than one.
 
-With whole-number weights the schedule repeats after as many slots as the weights add up to. So one period is scheduled,
-and every block finds its slot in it by arithmetic. With quotas, that period is the whole mixture. It is cut into
-stretches that are scheduled side by side, with the same result as slot after slot.
+Target weights become a quota per source, and the quotas together one period of the schedule: the whole mixture. It is
+cut into stretches that are scheduled side by side, with the same result as slot after slot.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 
@@ -19,17 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelworks.folders import materialize
-from panelworks.functions.sql import array_of
+from panelworks.functions.sql import array_of, small_table
 from panelworks.llm.batches import column, whole_row
 from panelworks.llm.scans import hash_bucket, running_totals, shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 # The weight under this key is shared by all sources that are not named, and by rows without a source.
 OTHER_SOURCES = None
-LONGEST_PERIOD = 20_000
 STRETCH_SLOTS = 512
 ADDED = ("block", "release", "deadline", "slot", "place", "selected")
 
-Weights = Mapping[str | None, int] | DataFrame
+Weights = Mapping[str | None, float] | DataFrame
 
 
 def _size(size: str | None) -> Column:
@@ -41,6 +42,44 @@ def _source_key(source: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), column(source).cast("string")), F.lit("")).alias("key")
 
 
+def _supply(documents: DataFrame, source: str, size: str | None) -> DataFrame:
+    sizes = documents.select(column(source).cast("string").alias("source"), _size(size).alias("size"))
+    return materialize(sizes.groupBy("source").agg(F.sum("size").alias("held")), "supply")
+
+
+def target_quotas(
+    documents: DataFrame,
+    weights: Mapping[str | None, float],
+    budget: float | None = None,
+    source: str = "source",
+    size: str | None = None,
+) -> DataFrame:
+    """Share a ``budget`` of documents, or of units of ``size``, by target weights of any scale.
+
+    Returns each ``source`` with what it ``held``, its ``quota`` and its ``shortfall``: how much less that is than its
+    share. The default budget is the largest that every source with rows can fill. The sources under ``OTHER_SOURCES``
+    split that weight by their sizes. A source that falls short, or has no rows, is logged and holds back no other.
+    """
+    if not all(0 <= weight < math.inf for weight in weights.values()) or not any(weights.values()):
+        raise ValueError("weights must be finite and not negative, and one of them must be positive")
+    spark, total = documents.sparkSession, sum(weights.values())
+    is_named = F.col("source").isin([name for name in weights if name is not OTHER_SOURCES])
+    supply = _supply(documents, source, size).withColumn("name", F.when(is_named, F.col("source")))
+    held = dict(supply.groupBy("name").agg(F.sum("held")).collect())
+    shares = {name: weight / total for name, weight in weights.items() if weight}
+    if budget is None:
+        budget = min((held[name] / share for name, share in shares.items() if name in held), default=0)
+    targets = [(name, budget * share, held.get(name, 0)) for name, share in shares.items()]
+    if short := {name: round(wanted - has, 6) for name, wanted, has in targets if round(wanted - has, 6) > 0}:
+        logger.warning("These sources lack part of their share of %g: %s", budget, short)
+    named = small_table(spark, targets, {"target": "string", "wanted": "double", "together": "bigint"})
+    matched = supply.join(F.broadcast(named), F.expr("name <=> target"))
+    present = matched.selectExpr("source", "held", "wanted * held / together AS wanted")
+    absent = named.where("together = 0").selectExpr("target AS source", "0L AS held", "wanted")
+    due = present.union(absent).withColumn("wanted", F.ceil(F.round("wanted", 6)))
+    return due.selectExpr("source", "held", "least(held, wanted) AS quota", "greatest(wanted - held, 0) AS shortfall")
+
+
 def tempered_weights(
     documents: DataFrame,
     exponent: float = 0.5,
@@ -52,9 +91,7 @@ def tempered_weights(
     A source up to the mean size keeps what it holds; one of x times the mean keeps what begins below x ** ``exponent``
     times the mean. The mean is over all sources, however small, and rows without a source count as one more.
     """
-    sizes = documents.select(column(source).cast("string").alias("source"), _size(size).alias("size"))
-    supply = materialize(sizes.groupBy("source").agg(F.sum("size").alias("held")), "supply")
-    held = F.col("held")
+    supply, held = _supply(documents, source, size), F.col("held")
     mean = supply.agg(F.avg(held)).first()[0] or 1.0
     # Rounding first keeps a floating-point error from lifting a whole number to the next.
     tempered = F.ceil(F.round(mean * (held / mean) ** exponent, 6))
@@ -160,7 +197,7 @@ def _schedule_quotas(drawn: DataFrame, quotas: DataFrame, block_size: int) -> Da
     )
 
     ranked = running_totals(drawn, "key", "bucket", ["draw"], {"through": F.col("size")})
-    found = ranked.join(slots.hint("shuffle_hash"), ["key", "bucket"], "left")
+    found = ranked.join(slots, ["key", "bucket"], "left")
     start = "IF(quota IS NULL, NULL, through - size)"
     return found.withColumn("block", F.expr(f"{start} div {block_size}")).selectExpr(
         "row",
@@ -189,61 +226,20 @@ def schedule_sources(
     that many units of the column ``size``; a document lies in the block where it begins. A large source is ranked by
     all tasks.
 
-    ``weights`` may be a table of each ``source`` and its ``quota``, as from ``tempered_weights``. Then ``selected``
-    marks exactly the documents that begin below their source's quota. A source that has met its quota, or runs dry
-    before, takes no more part while the others go on. Null is a source like any other.
-
-    A mapping gives proportions instead. The mixture ends at the first slot that its source cannot fill, even a source
-    without rows, and ``selected`` marks the rows before it. Null sources belong to ``OTHER_SOURCES``.
+    ``weights`` is a table of each ``source`` and its ``quota``, as from ``tempered_weights`` or ``target_quotas``, or a
+    mapping for the latter. ``selected`` marks exactly the documents that begin below their source's quota. A source
+    that has met its quota, or runs dry before, takes no more part while the others go on. Null is a source like any
+    other.
 
     Rows of a source without a positive weight or quota get nulls and are not selected. A null size counts as 1, and
     texts play no part. Repeated rows each get a place, no rows give no rows, and columns named like the added ones are
     replaced.
     """
-    spark = documents.sparkSession
+    quotas = weights if isinstance(weights, DataFrame) else target_quotas(documents, weights, None, source, size)
     row, unpacked = whole_row(documents, without=ADDED)
     measures = _size(size).alias("size"), F.xxhash64(F.lit(seed), column(id_column)).alias("draw")
-    if isinstance(weights, DataFrame):
-        drawn = documents.select(row, _source_key(source), *measures)
-        return _schedule_quotas(drawn, weights, block_size).select(*unpacked, *ADDED)
-
-    names = sorted((name for name in weights if weights[name] > 0), key=lambda name: (name is None, name))
-    common = math.gcd(*(weights[name] for name in names))
-    shares = [weights[name] // common for name in names] or [1]
-    period = sum(shares)
-    if period > LONGEST_PERIOD:
-        raise ValueError(f"in lowest terms the weights add up to {period}; round them to {LONGEST_PERIOD} at most")
-
-    places = {name: names.index(name) if name in names else -1 for name in [*weights, OTHER_SOURCES]}
-    named = F.create_map(*(F.lit(item) for pair in places.items() if pair[0] is not None for item in pair))
-    stream = F.coalesce(named.cast("map<string, int>")[column(source).cast("string")], F.lit(places[OTHER_SOURCES]))
-    drawn = documents.select(row, stream.alias("stream"), *measures)
-    drawn = drawn.withColumn("bucket", hash_bucket(spark, F.col("draw"), per_partition=4))
-
-    # One row per slot of a period, so never more than LONGEST_PERIOD.
-    schedule = F.broadcast(materialize(period_schedule(spark, shares), "period"))
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        weighted = blocks.withColumn("weight", F.expr(f"get({array_of(shares)}, stream)"))
-        found = weighted.withColumn("turn", F.expr("block % weight")).join(schedule, ["stream", "turn"], "left")
-        return found.withColumn("slot", F.expr(f"block div weight * {period} + phase"))
-
-    nothing = spark.sql(f"SELECT explode(sequence(0, {len(shares) - 1})) AS stream, 0 AS size")
-    supply = drawn.select("stream", "size").union(nothing).groupBy("stream")
-    first_missing = supply.agg(F.expr(f"(sum(size) + {block_size - 1}) div {block_size}").alias("block"))
-    end = with_slot(first_missing).agg(F.min("slot")).first()[0]
-
-    ranked = running_totals(drawn, "stream", "bucket", ["draw"], {"through": F.col("size")})
-    start = "IF(stream < 0, NULL, through - size)"
-    return with_slot(ranked.withColumn("block", F.expr(f"{start} div {block_size}"))).select(
-        *unpacked,
-        "block",
-        F.expr(f"block * {period} div weight").alias("release"),
-        F.expr(f"((block + 1) * {period} + weight - 1) div weight").alias("deadline"),
-        "slot",
-        F.expr(f"{start} % {block_size}").alias("place"),
-        F.expr(f"coalesce(slot < {end}, false)").alias("selected"),
-    )
+    drawn = documents.select(row, _source_key(source), *measures)
+    return _schedule_quotas(drawn, quotas, block_size).select(*unpacked, *ADDED)
 
 
 def mix_sources(

@@ -17,9 +17,10 @@ from panelworks.llm.batches import ROW_BYTES, balanced_slices, column, utf8, who
 from panelworks.llm.encoders import ENCODER_BATCH_BYTES, Encoder, load_vocabulary
 from panelworks.llm.length_patterns import Pattern, plan_patterns
 from panelworks.llm.scans import hash_bucket, running_totals
+from panelworks.operators.numbering import number_distinct_rows, running_total
 
-# Patterns grow with the square of the number of lengths. For longer sequences, lengths are rounded up to this many.
-MOST_LENGTH_CLASSES = 1024
+# Ordered pieces are packed this many at a time, which is enough for nearly every sequence to be full.
+WINDOW_PIECES = 32_768
 GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 STRIDES_TRIED = 256
 
@@ -31,7 +32,7 @@ def token_pieces(
 
     Returns the id, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length`` and ``ids``, as
     little-endian unsigned 32-bit integers. A null or empty text is one piece that holds ``end_id``. Null ids are
-    kept, a repeated row gives its pieces again, and other columns are dropped.
+    kept, a repeated row gives its pieces again, other columns are dropped, and no rows give no rows.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -92,21 +93,21 @@ def pack_pieces(
     """Add ``sequence_id`` (from 0, without gaps) and ``offset``, the tokens before the piece in its sequence.
 
     Only the histogram of lengths is collected. ``plan_patterns`` turns it into a table of places whose size depends on
-    the number of length classes alone. Each piece finds its place by its rank among pieces of its length, in the order
+    the capacity alone. Each piece finds its place by its rank among pieces of its length, in the order
     of a hash of its ``keys``, so the result does not depend on partitioning and a common length is shared by all tasks.
     Patterns take turns in the numbering, so a long run of sequence ids has about the whole table's mix of documents.
 
     A piece whose length is null or not within 1 to ``capacity`` fits no sequence and gets nulls. Repeated rows and
     rows with null keys each get a place, no rows give no rows, and columns named like the added ones are replaced.
     """
-    spark, classes = pieces.sparkSession, min(capacity, MOST_LENGTH_CLASSES)
+    spark = pieces.sparkSession
     row, unpacked = whole_row(pieces, without=("sequence_id", "offset"))
-    size = F.when(column(length).between(1, capacity), F.ceil(column(length).cast("bigint") * classes / capacity))
+    size = F.when(column(length).between(1, capacity), column(length).cast("bigint"))
     draw = F.xxhash64(*map(column, keys)).alias("draw")
     stored = materialize(pieces.select(row, column(length).alias("length"), size.alias("size"), draw), "pieces")
 
     counts = dict(stored.groupBy("size").count().collect())
-    plan = plan_patterns(np.array([counts.get(size, 0) for size in range(classes + 1)]))
+    plan = plan_patterns(np.array([counts.get(size, 0) for size in range(capacity + 1)]))
 
     fitting = stored.where("size IS NOT NULL").withColumn("bucket", hash_bucket(spark, F.col("draw")))
     ranked = running_totals(fitting, "size", "bucket", ["draw"], {"rank": F.lit(1)})
@@ -122,20 +123,73 @@ def pack_pieces(
     return packed.unionByName(stored.where("size IS NULL").select(*unpacked), allowMissingColumns=True)
 
 
+def pack_window(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and offset of each of some pieces. Sequences are numbered by where their tokens stood on average."""
+    plan = plan_patterns(np.bincount(lengths, minlength=capacity + 1))
+    wanted = np.concatenate([np.tile(pattern, repeats) for pattern, repeats in plan.items()])
+    counts = np.repeat([len(pattern) for pattern in plan], list(plan.values()))
+    owners, starts = owners_of(counts), bounds_of(wanted)[:-1]
+    place = np.empty(len(lengths), int)
+    place[np.argsort(lengths, kind="stable")] = np.argsort(wanted, kind="stable")
+    sequence = owners[place]
+    centres = np.bincount(sequence, lengths * np.arange(len(lengths))) / np.bincount(sequence, lengths)
+    return centres.argsort(kind="stable").argsort()[sequence], starts[place] - starts[bounds_of(counts)[sequence]]
+
+
+def pack_in_order(pieces: DataFrame, capacity: int, order: Sequence[str], window_pieces: int = WINDOW_PIECES) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each ``serial``, keeping an ``order`` without ties window by window.
+
+    Each run of ``window_pieces`` pieces gets patterns of its own, fitted in a task, and the next sequence ids. So the
+    sequences up to the end of any window hold exactly the pieces up to there. Every ``length`` must fit the capacity.
+    """
+
+    def place(window: pa.Table) -> pa.Table:
+        window = window.sort_by("position")
+        sequence, offset = pack_window(window["length"].to_numpy(), capacity)
+        return pa.table({"window": window["window"], "serial": window["serial"], "sequence": sequence, "offset": offset})
+
+    numbered, count = number_distinct_rows(pieces.select(*dict.fromkeys([*order, "serial", "length"])), order, "position")
+    windows = numbered.selectExpr(f"int((position - 1) div {window_pieces}) AS window", "position", "serial", "length")
+    dealt = windows.repartitionById(max(math.ceil(count / window_pieces), 1), "window").groupBy("window")
+    placed = materialize(dealt.applyInArrow(place, "window int, serial long, sequence long, offset long"), "places")
+    sizes = placed.groupBy("window").agg(F.expr("max(sequence) + 1 AS sequences"))
+    ends = running_total(sizes, ["window"], "sequences", "end").rows
+    return placed.join(ends, "window").selectExpr("serial", "end - sequences + sequence AS sequence_id", "offset")
+
+
 def pack_documents(
-    documents: DataFrame, tokenizer: str, capacity: int, end_id: int, id_column: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    tokenizer: str,
+    capacity: int,
+    end_id: int,
+    id_column: str = "doc_id",
+    text: str = "text",
+    order: Column | None = None,
+    window_pieces: int = WINDOW_PIECES,
 ) -> DataFrame:
-    """``token_pieces`` with the places that ``pack_pieces`` gives them. The tokens are made once and shuffled once."""
-    pieces = token_pieces(documents, tokenizer, capacity, end_id, id_column, text).withColumnRenamed(id_column, "id")
+    """``token_pieces`` with a ``sequence_id`` and ``offset``. The tokens are made once and shuffled once.
+
+    With an ``order``, such as a mixture's slot, the sequences follow it as ``pack_in_order`` says; nulls come first,
+    and ties go by id. Without one, ``pack_pieces`` fits one plan to all. Null, empty and very long texts, null ids and
+    repeated rows are all packed as ``token_pieces`` cuts them. Other columns are dropped, and no rows give no rows.
+    """
+    key = F.struct(column(id_column).alias("id"), (F.lit(0) if order is None else order).alias("order"))
+    pieces = token_pieces(documents.select(key.alias("key"), utf8(text).alias("text")), tokenizer, capacity, end_id, "key")
     # Serial numbers tell repeated rows apart. Once stored, they are the same for every task that reads them.
-    pieces = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()), "tokens")
-    places = pack_pieces(pieces.drop("ids", "start"), capacity, ["id", "piece"])
-    places = places.select("serial", "sequence_id", "offset").hint("shuffle_hash")
-    return pieces.join(places, "serial").drop("serial").withColumnRenamed("id", id_column)
+    pieces = materialize(pieces.selectExpr("key.*", "* EXCEPT (key)", "monotonically_increasing_id() AS serial"), "tokens")
+    if order is None:
+        places = pack_pieces(pieces.drop("ids", "start"), capacity, ["id", "piece"])
+    else:
+        places = pack_in_order(pieces, capacity, ["order", "id", "piece", "serial"], window_pieces)
+    packed = pieces.join(places.select("serial", "sequence_id", "offset"), "serial")
+    return packed.drop("serial", "order").withColumnRenamed("id", id_column)
 
 
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` that attention masks need."""
+    """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` that attention masks need.
+
+    Pieces without a sequence are left out, null ids are kept, other columns are ignored, and no rows give no rows.
+    """
     piece = F.struct("offset", column(id_column).alias("id"), "length", "ids")
     gathered = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
     return gathered.agg(F.sort_array(F.collect_list(piece)).alias("pieces")).select(

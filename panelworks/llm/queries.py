@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from panelworks.llm.hard_negatives import mine_hard_negatives
 from panelworks.llm.license_templates import BASE_PHRASES
 from panelworks.llm.licenses import scan_licenses
 from panelworks.llm.minhash_dedup import MinHashSettings, near_duplicate_components
-from panelworks.llm.mixing import schedule_sources, tempered_weights
+from panelworks.llm.mixing import OTHER_SOURCES, schedule_sources, tempered_weights
 from panelworks.llm.packing import pack_pieces, token_pieces
 from panelworks.llm.quality_classifier import fit_quality_model, score_quality
 from panelworks.llm.quality_rules import apply_cascade, plan_cascade
@@ -35,7 +37,7 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
-BLOCK_DOCUMENTS = 4
+BLOCK_BYTES = 16 << 10
 FOLDS = 5
 
 
@@ -45,11 +47,16 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def archived_pages(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
-    """Archive all pages as WARC records, and report each page as the archives give it back."""
+def archived_pages(
+    spark: SparkSession, tables: str, work_dir: str | None = None, largest_record: int = 2**31 - 1
+) -> DataFrame:
+    """Archive all pages as WARC records, and report each page as the archives give it back.
+
+    The reader's guard against huge records, ``largest_record``, is by default as large as any value that Spark holds.
+    """
     folder = run_folder(spark, work_dir, "warc")
     write_warc(read_table(spark, tables, PAGES), folder)
-    records = read_warc(spark, folder).select(
+    records = read_warc(spark, folder, largest_record=largest_record).select(
         F.col("fields")[PAGE_ID_FIELD.lower()].cast("bigint").alias("page_id"),
         F.length("payload").cast("bigint").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
@@ -80,10 +87,17 @@ def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return judged.selectExpr("doc_id", *counts, base_failed, "kept")
 
 
-def source_schedule(spark: SparkSession, tables: str) -> DataFrame:
-    """Give every document its slot in a mixture that holds back dominant sources, and say whether it is selected."""
-    documents = read_table(spark, tables, DOCUMENTS).select("doc_id", "source")
-    return schedule_sources(documents, tempered_weights(documents), BLOCK_DOCUMENTS)
+def source_schedule(spark: SparkSession, tables: str, weights: Sequence[str] | None = None) -> DataFrame:
+    """Give every document its slot in a mixture of the sources' bytes, and say whether it is selected.
+
+    ``weights`` are targets such as ``web=0.7 books=0.2 *=0.1``, where the star stands for all other sources. Without
+    them a source weighs its bytes up to the mean source's, and beyond that the geometric mean of the two.
+    """
+    sizes = read_table(spark, tables, DOCUMENTS).selectExpr("doc_id", "source", "octet_length(text) AS n_bytes")
+    sizes = materialize(sizes, "sizes")
+    pairs = (weight.rpartition("=") for weight in weights or ())
+    stated = {OTHER_SOURCES if name == "*" else name: float(value) for name, _, value in pairs}
+    return schedule_sources(sizes, stated or tempered_weights(sizes, size="n_bytes"), BLOCK_BYTES, size="n_bytes")
 
 
 def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -117,9 +131,11 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Train the toxicity classifier on four folds of the documents, and score all five.
 
     The held-out fold gives neither labels nor unlabelled text. Labels of 0 serve only to estimate the toxic share.
+    Labels that are null or have no document change nothing.
     """
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
     documents, labels = read_table(spark, tables, DOCUMENTS), read_table(spark, tables, LABELS).where(~held_out)
+    labels = materialize(labels.join(documents, "doc_id", "left_semi"), "labels")
     prior = labels.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 10)").first()[0]
     confirmed = confirmed_examples(documents, labels.where("toxic = 1").select("doc_id"))
     scored = score_toxicity(documents, fit_toxicity_model(confirmed, documents.where(~held_out), prior))

@@ -51,7 +51,7 @@ def running_totals(
     so_far = Window.partitionBy(group, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     buckets = rows.groupBy(group, bucket).agg(*(total.aggregate(value).alias(name) for name, value in values.items()))
     before = [F.coalesce(total.aggregate(F.col(name)).over(earlier), F.lit(0)).alias(name) for name in values]
-    started = rows.join(buckets.select(group, bucket, *before).hint("shuffle_hash"), [group, bucket])
+    started = rows.join(buckets.select(group, bucket, *before), [group, bucket])
     return started.withColumns(
         {name: total.combine(F.col(name), total.aggregate(value).over(so_far)) for name, value in values.items()}
     )

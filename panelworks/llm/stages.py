@@ -7,20 +7,26 @@ of the input tables, which none of these steps needs.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelworks.folders import Folder, scratch_path, write_table
 from panelworks.llm.batches import whole_row
 from panelworks.llm.minhash_dedup import MinHashSettings, drop_near_duplicates
 from panelworks.llm.mixing import mix_sources, tempered_weights
-from panelworks.llm.packing import pack_documents
+from panelworks.llm.packing import WINDOW_PIECES, pack_documents
 from panelworks.llm.quality_classifier import fit_quality_model, score_quality
 from panelworks.llm.quality_rules import apply_cascade, plan_cascade
-from panelworks.llm.queries import BLOCK_DOCUMENTS, DOCUMENTS, END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_TOKENS
+from panelworks.llm.queries import BLOCK_BYTES, DOCUMENTS, END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_TOKENS
 from panelworks.sources.tables import read_table
 
+NEAR_COPIES = MinHashSettings(shingle_words=5, threshold=0.8)
+RUN_FILE = "run.json"
+
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
@@ -41,29 +47,69 @@ def keep_passing_rules(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Documents without words or without an id stay."""
-    return drop_near_duplicates(docs, MinHashSettings(shingle_words=5, threshold=0.8))
+    return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Interleave the sources, and drop what a dominant one holds beyond its weight. Null sources count as one."""
-    return mix_sources(docs, tempered_weights(docs), BLOCK_DOCUMENTS)
+    """Interleave the sources by their bytes, and drop what a dominant one holds beyond its weight.
+
+    The schedule is the order of the result's rows. Null sources count as one.
+    """
+    row, unpacked = whole_row(docs)
+    sized = docs.select(row, "doc_id", "source", F.octet_length("text").alias("n_bytes"))
+    return mix_sources(sized, tempered_weights(sized, size="n_bytes"), BLOCK_BYTES, size="n_bytes").select(*unpacked)
+
+
+def _row_order(docs: DataFrame) -> Column:
+    """The order in which rows were written to their files. Rows that come from no file keep the order they have."""
+    try:
+        stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    # Spark names a file by the number of its task and its own number within the task, but does not read them in order.
+    numbers = (F.regexp_extract(stored["file_name"], pattern, 1).try_cast("int") for pattern in (r"^part-(\d+)", r"c(\d+)\."))
+    return F.array(*numbers, stored["row_index"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Each piece of each document with its sequence, offset and token ``ids``. A null or empty text is an end token."""
-    packed = pack_documents(docs, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    """Each piece of each document with its sequence, offset and token ``ids``. A null or empty text is an end token.
+
+    Sequences follow the order of the documents, window by window, so reading them by id replays the mixture.
+    """
+    packed = pack_documents(
+        docs, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT, order=_row_order(docs), window_pieces=WINDOW_PIECES
+    )
     return packed.selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
     )
 
 
+def _claim(root: Folder, docs: DataFrame, stages: Sequence[Stage]) -> None:
+    """Record what a new run is made of. A folder that holds a run of anything else is refused."""
+    hashed = "sum(CAST(xxhash64(*) AS decimal(38, 0)))"
+    settings = NEAR_COPIES, BLOCK_BYTES, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT, WINDOW_PIECES
+    run = {
+        "documents": list(docs.selectExpr("count(*)", f"string({hashed})").first()),
+        "stages": [name for name, _ in stages],
+        "settings": repr(settings),
+    }
+    if not root.names():
+        root.create(RUN_FILE, json.dumps(run))
+    saved = json.loads(root.read_text(RUN_FILE)) if root.exists(RUN_FILE) else {}
+    if changed := [name for name in run if saved.get(name) != run[name]]:
+        raise ValueError(f"{root.path} holds a run with other {' and '.join(changed)}; name a new folder")
+
+
 def run_stages(spark: SparkSession, tables: str, stages: Sequence[Stage], work_dir: str | None = None) -> DataFrame:
     """Apply ``stages`` to the documents, writing each result as Parquet and reading it back for the next.
 
-    With a ``work_dir`` the results stay there, and a run that was stopped goes on after its last finished stage.
+    With a ``work_dir`` the results stay there, and a run that was stopped goes on after its last finished stage. It
+    must have the same documents, stages and settings.
     """
     root = Folder(spark, work_dir or scratch_path(spark, "corpus"))
     docs = read_table(spark, tables, DOCUMENTS)
+    if work_dir:
+        _claim(root, docs, stages)
     for name, stage in stages:
         attempts = Folder(spark, f"{root.path}/{name}")
         if finished := attempts.subfolders_with("_SUCCESS"):

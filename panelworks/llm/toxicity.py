@@ -94,10 +94,12 @@ def confirmed_examples(
 ) -> DataFrame:
     """The documents named in ``toxic_ids``, a table of id columns, up to the size of the toxic sample.
 
-    Ids are drawn by hash before the join. That bounds them, so they are broadcast and no text is shuffled.
+    Ids that have a document are drawn by hash before any text is joined. That bounds them, so they are broadcast and no
+    text is shuffled. Other ids change nothing.
     """
     keys = [column(name) for name in toxic_ids.columns]
-    drawn = toxic_ids.distinct().orderBy(F.xxhash64(*keys), *keys).limit(settings.toxic_sample.texts)
+    usable = toxic_ids.join(documents.select(*keys), toxic_ids.columns, "left_semi")
+    drawn = usable.distinct().orderBy(F.xxhash64(*keys), *keys).limit(settings.toxic_sample.texts)
     return documents.join(F.broadcast(drawn), toxic_ids.columns, "left_semi")
 
 

@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from panelworks.llm import length_patterns
 from panelworks.llm.length_patterns import LEAST_GAIN, best_fit, fit_repeats, full_patterns, plan_patterns
-from panelworks.llm.packing import assemble_sequences, interleaved, pack_pieces, token_pieces
+from panelworks.llm.packing import assemble_sequences, interleaved, pack_documents, pack_in_order, pack_pieces, token_pieces
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.llm.test_token_counts import whole_text_encoder
@@ -63,6 +64,23 @@ def test_fitted_patterns_beat_best_fit_where_greed_fails():
     assert sum(plan_patterns(histogram).values()) == 1200 < sum(best_fit(histogram).values())
 
 
+def test_long_sequences_are_packed_on_true_lengths(monkeypatch):
+    assert plan_patterns(np.bincount([1025, 1023], minlength=2049) * 1000) == {(1025, 1023): 1000}
+    monkeypatch.setattr(length_patterns, "MOST_FITTED_LENGTHS", 3)
+    assert sum(plan_patterns(np.array([0, *[10] * 99, 0])).values()) == 495
+
+
+def test_ordered_pieces_fill_their_sequences_window_by_window(spark):
+    draw = random.Random(6)
+    rows = [(serial, draw.randint(1, 100), -serial) for serial in range(3000)]
+    pieces = spark.createDataFrame(rows, "serial bigint, length bigint, slot int")
+    packed = sorted(pack_in_order(pieces, 100, ["slot"], 1000).join(pieces, "serial").collect(), key=lambda row: row.slot)
+    assert len(packed) == 3000 and checked_sequences(packed, 100) < 1.03 * sum(row[1] for row in rows) / 100
+    windows = [[row.sequence_id for row in packed[start : start + 1000]] for start in (0, 1000, 2000)]
+    assert max(windows[0]) < min(windows[1]) and max(windows[1]) < min(windows[2])
+    assert np.corrcoef(windows[0], range(1000))[0, 1] > 0.6
+
+
 def test_documents_can_be_rebuilt_from_their_sequences(spark):
     texts = [*ODD_TEXTS[:-2], "a" + " a" * 62, "a" + " a" * 63, "a" + " a" * 126, prose(1, 5_000), prose(2), prose(2)]
     packed = pack_pieces(token_pieces(documents(spark, texts), TOKENIZER, 64, end_id=2), 64)
@@ -119,3 +137,4 @@ def test_odd_pieces_and_clashing_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert pack_pieces(token_pieces(documents(spark, []), TOKENIZER, 64, 2), 64).collect() == []
+    assert assemble_sequences(pack_documents(documents(spark, []), TOKENIZER, 64, 2)).collect() == []

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelworks.llm import chat, mixing, queries, queries_sql, stages
@@ -98,6 +99,12 @@ def test_chat_and_mixing_need_no_python_and_no_single_task(spark, tables, monkey
     assert not re.search(forbidden, "".join([*plans, plan_of(result)])) and result.count() > 0
 
 
+def test_bytes_are_mixed_to_stated_weights(spark, tables):
+    selected = queries.source_schedule(spark, tables, ["src0=0.7", "src1=0.3"]).where("selected")
+    sizes = dict(selected.groupBy("source").sum("n_bytes").collect())
+    assert sizes.keys() == {"src0", "src1"} and sizes["src0"] / sum(sizes.values()) == pytest.approx(0.7, abs=0.05)
+
+
 def test_the_quality_classifier_agrees_with_labels_that_it_never_saw(spark, tables):
     kept = {row.doc_id: row.kept for row in queries.quality_scores(spark, tables).collect()}
     labels = table_rows(tables, "labels")
@@ -105,13 +112,14 @@ def test_the_quality_classifier_agrees_with_labels_that_it_never_saw(spark, tabl
     assert fmean(kept[row["doc_id"]] for row in labels if not row["quality"]) < 0.1
 
 
-def test_toxicity_is_found_without_the_held_out_labels(spark, tables, tmp_path):
+def test_toxicity_is_found_without_held_out_or_unmatched_labels(spark, tables, tmp_path):
     rows, labels = queries.toxicity_scores(spark, tables).collect(), table_rows(tables, "labels")
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.5) for row in rows)
     predicted = {row.doc_id: row.predicted for row in rows}
     outcomes = Counter((row["toxic"], predicted[row["doc_id"]]) for row in labels if is_held_out(row["doc_id"]))
     assert outcomes[1, 1] > outcomes[1, 0] and outcomes[0, 1] <= 1
     flipped = [row | {"toxic": 1 - row["toxic"]} if is_held_out(row["doc_id"]) else row for row in labels]
+    flipped += [{"doc_id": -1 - number, "toxic": 1 if number % 9 else None} for number in range(300_000)]
     schema = pq.read_schema(f"{tables}/labels.parquet")
     pq.write_table(pa.Table.from_pylist(flipped, schema), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{tables}/documents.parquet")
@@ -135,6 +143,25 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert ids.tolist() == [*whole_text_encoder(queries.PACKING_TOKENIZER)(clean[199]), 2]
 
 
+def test_every_prefix_of_the_sequences_holds_the_sources_at_their_weights(spark, tmp_path, monkeypatch):
+    def largest_deviation(mix):
+        packed = stages.run_stages(spark, str(tmp_path), [("mix", mix), ("pack", stages.pack_sequences)]).collect()
+        tokens = np.zeros((checked_sequences(packed, 1024), 3))
+        np.add.at(tokens, ([row.sequence_id for row in packed], [sources[row.doc_id] for row in packed]), [row.length for row in packed])
+        so_far = tokens.cumsum(axis=0)
+        return np.abs(so_far - np.outer(so_far.sum(axis=1), so_far[-1] / tokens.sum())).max()
+
+    def without_a_schedule(spark, docs, tables):
+        return stages.mix_to_weights(spark, docs, tables).orderBy(F.md5("text"))
+
+    monkeypatch.setattr(stages, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(stages, "WINDOW_PIECES", 100)
+    sources = [min(number % 6, 2) for number in range(3000)]
+    texts = [prose(number, 20 + number % 70) for number in range(3000)]
+    documents(spark, texts, list(map(str, sources))).write.parquet(str(tmp_path / "documents.parquet"))
+    assert largest_deviation(stages.mix_to_weights) < 3 * 1024 < largest_deviation(without_a_schedule)
+
+
 def test_stages_keep_clashing_columns_and_only_deduplication_drops_repeated_rows(spark):
     names = ["kept", "quality_score", "rejected_by", "component_id", "id", "slot", "row", "size", "length"]
     rows = documents(spark, [prose(1), prose(2)]).selectExpr("*", *(f"'{name}' AS {name}" for name in names))
@@ -144,12 +171,14 @@ def test_stages_keep_clashing_columns_and_only_deduplication_drops_repeated_rows
     assert stages.pack_sequences(spark, rows, "").count() == 6
 
 
-def test_the_pipeline_accepts_an_empty_table(spark, tmp_path):
+def test_the_pipeline_and_the_toxicity_query_accept_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    queries.LABELS.empty(spark).write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert queries.toxicity_scores(spark, str(tmp_path)).collect() == []
 
 
-def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, small_tables, tmp_path):
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, small_tables, tables, tmp_path):
     def keep_short(spark, docs, tables):
         return docs.where("n_chars < 2000")
 
@@ -160,3 +189,5 @@ def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, small_t
         stages.run_stages(spark, small_tables, [("first", keep_short), ("second", stop)], str(tmp_path))
     resumed = stages.run_stages(spark, small_tables, [("first", stop), ("second", keep_short)], str(tmp_path))
     assert resumed.count() == sum(row["n_chars"] < 2000 for row in table_rows(small_tables, "documents"))
+    with pytest.raises(ValueError, match="other documents"):
+        stages.run_stages(spark, tables, [("first", stop), ("second", stop)], str(tmp_path))
