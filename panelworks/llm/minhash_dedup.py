@@ -36,6 +36,7 @@ from panelworks.llm.arrays import (
 )
 from panelworks.llm.batches import column, utf8, whole_row, with_kernel_columns
 from panelworks.llm.components import connected_components
+from panelworks.llm.id_filter import IdFilter
 from panelworks.llm.tiles import map_tiles
 from panelworks.operators.partitions import materialize_summary
 
@@ -138,7 +139,7 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     """
     members = distinct.select("id", "n_shingles", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    shared = members.join(materialize_summary(buckets.drop("size"), "buckets").hint("shuffle_hash"), "band")
+    shared = members.join(materialize_summary(buckets.drop("size"), "buckets"), "band")
     nearby = materialize(shared.withColumn("first", F.min("first").over(Window.partitionBy("id"))), "members")
     hoods = materialize_summary(nearby.groupBy("band").agg(F.min("first").alias("hood")), "hoods")
     return materialize_summary(nearby.join(hoods, "band").select("hood", "id", "n_shingles").distinct(), "neighbours")
@@ -153,8 +154,7 @@ def _link_tiles(places: DataFrame, sets: DataFrame, settings: MinHashSettings) -
 def _within_parts(neighbours: DataFrame, large: DataFrame) -> DataFrame:
     deal = "struct(x, pmod(xxhash64(x, id), coalesce(parts, 1)) AS y, true AS leads, true AS follows)"
     tiles = f"transform(IF(parts IS NULL, array(0L), array(0L, 1L)), x -> {deal})"
-    places = neighbours.join(large, "hood", "left").selectExpr("hood", "id", "id AS component", f"{tiles} AS tiles")
-    return places.hint("shuffle_hash")
+    return neighbours.join(large, "hood", "left").selectExpr("hood", "id", "id AS component", f"{tiles} AS tiles")
 
 
 def _shards(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +239,7 @@ def near_duplicate_components(
     distinct = materialize_summary(distinct, "sets")
 
     neighbours = _neighbourhoods(distinct)
-    candidates = texts.join(neighbours.select("id").hint("shuffle_hash"), "id", "left_semi")
+    candidates = IdFilter(neighbours).matching(texts)
     sets = sketch_documents(candidates, settings, columns=("n_shingles", "registers", "bands", "shingles"))
     sets = materialize(sets.drop("text").where("n_shingles > 0"), "shingles")
     parts = F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT) / settings.part_shingles)
@@ -275,7 +275,7 @@ def drop_near_duplicates(
     affected = materialize_summary(ids.where("NOT kept OR rows > 1").drop("rows"), "affected")
     row, unpacked = whole_row(documents)
     rows = documents.select(row, column(id_column).cast("bigint").alias("id"), utf8(text).alias("text"))
-    kept, repeated = rows.join(affected.hint("shuffle_hash"), "id", "left_anti").select("row"), affected.where("kept")
+    kept, repeated = IdFilter(affected).others(rows).select("row"), affected.where("kept")
     if not repeated.isEmpty():
         one_each = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.max_by("row", "text").alias("row"))
         kept = kept.union(one_each.select("row"))

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from panelworks.llm import hyperminhash, minhash_dedup
+from panelworks.llm import id_filter, hyperminhash, minhash_dedup
 from panelworks.llm.components import connected_components
 from panelworks.llm.minhash_dedup import MinHashSettings, drop_near_duplicates, near_duplicate_components
 from tests.compare import assert_same_rows
@@ -114,3 +114,13 @@ def test_long_chains_hubs_and_loops_get_their_smallest_id(spark):
     links = [*zip(ids[:60], ids[1:61]), *((ids[100], other) for other in ids[100:300]), *combinations(ids[300:306], 2)]
     expected = [pair for pair in components_of(ids, links).items() if pair[0] != pair[1]]
     assert_same_rows(connected_components(spark.createDataFrame(links * 2, "a bigint, b bigint")), expected)
+
+
+@pytest.mark.parametrize(("most_words", "passing"), [(id_filter.MOST_WORDS, 1200), (1, 10_001)])
+def test_a_filter_of_ids_is_exact_however_full_it_is(spark, monkeypatch, most_words, passing):
+    monkeypatch.setattr(id_filter, "MOST_WORDS", most_words)
+    chosen = id_filter.IdFilter(spark.range(0, 10_000, 10))
+    rows = spark.range(-1, 10_000).selectExpr("nullif(id, -1) AS id")
+    assert_same_rows(chosen.matching(rows), rows.where("id % 10 = 0"))
+    assert_same_rows(chosen.others(rows), rows.where("id % 10 != 0 OR id IS NULL"))
+    assert rows.where(chosen.may_match).count() <= passing
