@@ -3,5 +3,6 @@
 The model is linear with a head per horizon and quantile, and is trained on the pinball loss. It forecasts departures
 from each window's own seasonal profile, in units of the window's own spread, so it carries over between series of
 different sizes and to series it has never seen. Spark scales the series, cuts them into bounded segments and adds up
-what tasks compute on them; only sums the size of the model are collected.
+what tasks compute on them; only sums the size of the model are collected. What belongs to single series, their scales
+and their own effects, stays in a table.
 """

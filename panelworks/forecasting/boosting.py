@@ -116,7 +116,8 @@ def _examples(
 
     added = "0 AS horizon", "array(float(0)) AS features", "0D AS error", "0D AS level", "0D AS unit"
     schema = segments.selectExpr(*map(quoted, carried), *added).schema.toNullable()
-    return window_columns(segments, *carried).mapInArrow(run, schema).withColumn("features", array_to_vector("features"))
+    examples = window_columns(segments, *carried).mapInArrow(run, schema)
+    return examples.withColumn("features", array_to_vector("features"))
 
 
 def _corrected(examples: DataFrame, trees: GBTRegressionModel | None) -> DataFrame:
@@ -130,7 +131,7 @@ def _band_offsets(scored: DataFrame, horizon: int) -> np.ndarray:
     found = {ahead: (count, np.array(values) - values[MEDIAN_PLACE]) for ahead, count, values in groups}
     _, pooled = found.get(None, (0, NORMAL_OFFSETS[:, 0]))
     own = (found.get(ahead, (0, pooled)) for ahead in range(1, horizon + 1))
-    return np.column_stack([(count * values + HORIZON_PRIOR * pooled) / (count + HORIZON_PRIOR) for count, values in own])
+    return np.column_stack([pooled + (values - pooled) * count / (count + HORIZON_PRIOR) for count, values in own])
 
 
 @dataclass(frozen=True, eq=False)
@@ -214,6 +215,7 @@ def fit_boosted_forecaster(
         training = materialize(training.selectExpr("features", label), "examples")
         seen = f"size(filter(points.step, step -> step BETWEEN {cutoff - settings.seen_steps + 1} AND {cutoff}))"
         validating = at_origins(data.segments, [cutoff]).where(f"{seen} >= {settings.shape.min_history}")
-        validation = materialize(_examples(linear, validating).where("NOT isnan(error)").selectExpr("*", label), "examples")
+        validation = _examples(linear, validating).where("NOT isnan(error)")
+        validation = materialize(validation.selectExpr("*", label), "examples")
     trees, errors = _grow(training, validation, boosting, settings.seed)
     return BoostedForecaster(linear, trees, _band_offsets(_corrected(validation, trees), horizon), errors)

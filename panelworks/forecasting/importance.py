@@ -71,7 +71,7 @@ def feature_importance(model: QuantileForecaster, panel: DataFrame, origin: int)
     its id, it is forecast as an unseen series would be. Effects that all series share count for the weekday or month.
     """
     spec, encoder, means = model.spec, model.encoder, model.input_means.astype(np.float32)
-    columns, typical = encoder.input_names(), model.typical_scale
+    columns, typical = encoder.input_names(), model.typical_scale if encoder.settings.median_for_unseen else None
     groups = [name for name in dict.fromkeys(columns.tolist()) if name != "intercept"]
 
     def withhold(windows: Windows, encoded: Encoded) -> Iterator[tuple[Windows, Encoded]]:
@@ -79,7 +79,7 @@ def feature_importance(model: QuantileForecaster, panel: DataFrame, origin: int)
         bases = {"history": windows.effect, _EFFECT_CYCLES[spec.unit]: encoded.base - common}
         for group in groups:
             if group == "series":
-                unseen = _as_unseen(windows._replace(effect=common), typical if encoder.settings.median_for_unseen else None)
+                unseen = _as_unseen(windows._replace(effect=common), typical)
                 yield unseen, encoder.encode(unseen)
             else:
                 inputs = np.where(columns == group, means, encoded.inputs)

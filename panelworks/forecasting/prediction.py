@@ -83,7 +83,9 @@ def predict_point(model: QuantileForecaster, panel: DataFrame, origin: int) -> D
     )
 
 
-def with_actuals(forecasts: DataFrame, model: QuantileForecaster, panel: DataFrame, origins: Sequence[int]) -> DataFrame:
+def with_actuals(
+    forecasts: DataFrame, model: QuantileForecaster, panel: DataFrame, origins: Sequence[int]
+) -> DataFrame:
     """Of forecasts from ``origins``, those for the steps that the panel has, with their ``actual``."""
     spec = model.spec
     ahead = panel.where(f"{quoted(spec.index)} BETWEEN {min(origins) + 1} AND {max(origins) + model.shape.horizon}")

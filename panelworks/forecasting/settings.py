@@ -63,7 +63,7 @@ class ForecastSettings:
             raise ValueError("window_fraction and learning_rate must lie above 0 and at most at 1")
         if self.max_rounds < 1 or self.patience < 1 or self.smoothing <= 0 or self.ridge < 0:
             raise ValueError("max_rounds, patience and smoothing must be positive, and ridge must not be negative")
-        if not max(self.shape.min_history, self.shape.history - self.season + 1) <= self.seen_steps <= self.shape.history:
+        if not (0 <= self.shape.history - self.seen_steps < self.season and self.seen_steps >= self.shape.min_history):
             raise ValueError("the lookback must end within the oldest cycle, and cover the least history")
         if min(self.effect_turns, self.calibration_origins) < 0:
             raise ValueError("effect_turns and calibration_origins must not be negative")

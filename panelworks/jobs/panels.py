@@ -89,11 +89,12 @@ class EligibleBlocks(NamedTuple):
 
 
 def keep_eligible(panel: DataFrame) -> EligibleBlocks:
-    """Store a block panel for repeated reading and check the blocks on the stored copy, so its input is read once."""
+    """Check the blocks on a stored copy of their panel, so its input is read once, and store the eligible ones."""
     stored = materialize(panel, "panel")
     eligibility, span = check_blocks(stored)
     ids = eligible_series(eligibility, BLOCKS)
-    return EligibleBlocks(keep_series(stored, ids), ids, span.last, eligibility.where("NOT eligible"))
+    kept = materialize(keep_series(stored, ids), "eligible")
+    return EligibleBlocks(kept, ids, span.last, eligibility.where("NOT eligible"))
 
 
 def eligible_block_panel(rows: DataFrame) -> EligibleBlocks:

@@ -109,7 +109,8 @@ def _stretch_tails(panel: DataFrame, spec: PanelSpec, steps: int) -> DataFrame:
     """``_stretch`` for just the last ``steps`` of each series. No more than that many of its rows leave any task."""
     index, over = quoted(spec.index), _by_step(spec, direction="DESC")
     tails = panel.selectExpr("*", f"row_number() {over} AS _back").where(f"_back <= {steps}")
-    first, last = f"greatest({index}, first({index}) {over} - {steps - 1})", f"coalesce(lag({index}) {over} - 1, {index})"
+    first = f"greatest({index}, first({index}) {over} - {steps - 1})"
+    last = f"coalesce(lag({index}) {over} - 1, {index})"
     return _copies(tails, spec, panel.columns, first, last, share=False)
 
 

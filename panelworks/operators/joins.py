@@ -67,7 +67,10 @@ def lookup_join(
         return rows.join(lookup.hint("merge"), keys, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        counted = side.withColumn("_salts", F.lit(STREAM_SALTS)) if hot is None else side.join(F.broadcast(hot), keys, "left")
+        if rows.isStreaming:
+            counted = side.withColumn("_salts", F.lit(STREAM_SALTS))
+        else:
+            counted = side.join(F.broadcast(hot), keys, "left")
         return counted.selectExpr("*", f"{salt} AS _salt").drop("_salts")
 
     # Unlike a random number, the input partition splits exact copies in the same way when a task is retried.

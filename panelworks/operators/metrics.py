@@ -59,7 +59,7 @@ def compare_with_baseline(forecasts: DataFrame, by: Sequence[str] = (), baseline
 
 
 def backtest_scores(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: ``scored`` rows, ``model_mae``, ``baseline_mae``, mean pinball ``loss`` and ``coverage`` of q10 to q90."""
+    """Per group: ``scored`` rows, ``model_mae``, ``baseline_mae``, pinball ``loss``, ``coverage`` of q10 to q90."""
     return scored_rows(forecasts).groupBy(*by).agg(
         F.expr("count(*) AS scored"),
         F.expr(f"avg(abs(actual - {MEDIAN})) AS model_mae"),

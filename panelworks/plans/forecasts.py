@@ -32,7 +32,13 @@ from panelworks.forecasting.tuning import best_settings, search_grid
 from panelworks.functions.quantiles import QUANTILES
 from panelworks.functions.sql import small_table
 from panelworks.functions.times import EPOCH, HOURS_PER_DAY, calendar_features, day_steps, step_time
-from panelworks.jobs.holdout import forecast_holdout, forecast_with_baseline, report_errors, score_model, score_saved_model
+from panelworks.jobs.holdout import (
+    forecast_holdout,
+    forecast_with_baseline,
+    report_errors,
+    score_model,
+    score_saved_model,
+)
 from panelworks.jobs.ingest import ingest_daily, write_daily_parquet
 from panelworks.jobs.issuing import forecast_with_saved_model, issue_forecasts, with_known_actuals
 from panelworks.jobs.panels import (
@@ -235,15 +241,15 @@ def population_model_backtest(
     used = QuantileForecaster.load(spark, model) if model else fit_quantile_forecaster(panel, BLOCKS, HOURLY, first)
     origins = range(first, last - HORIZON + 1, every_hours)
     week_before = range(first - HOURLY.shape.history, first - HORIZON + 1, every_hours)
-    variants = {"trained": used.uncalibrated(), "calibrated": used, "recalibrated": recalibrate(used, panel, week_before)}
-    replays = (forecast_from(variant, panel, *origins).withColumn("bands", F.lit(name)) for name, variant in variants.items())
+    models = {"trained": used.uncalibrated(), "calibrated": used, "recalibrated": recalibrate(used, panel, week_before)}
+    replays = (forecast_from(models[name], panel, *origins).withColumn("bands", F.lit(name)) for name in models)
     return backtest_scores(with_actuals(union_all(*replays), used, panel, origins), ["bands", "horizon"])
 
 
 def block_habits(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
     """What a new or a saved ``model`` has learnt of each block: its mean and its largest own effect, in people.
 
-    The largest comes with its ``day_of_week`` and ``hour``. A block that the shared weights explain has zeros and nulls.
+    The largest comes with its ``day_of_week`` and ``hour``. A block without any has zeros and nulls.
     """
     panel, _, last, _ = eligible_block_panel(read_table(spark, tables, POP_ROWS))
     used = QuantileForecaster.load(spark, model) if model else fit_quantile_forecaster(panel, BLOCKS, HOURLY, last)
@@ -263,8 +269,8 @@ def meter_boosted_forecast(spark: SparkSession, tables: str, work_dir: str | Non
     origin, path = last - HORIZON, f"{folder}/model"
     fit_boosted_forecaster(live_until(panel, origin), METERS, HOURLY, last_step=origin).save(path)
     model = BoostedForecaster.load(spark, path)
-    log = spark.sql("SELECT posexplode(CAST(:errors AS array<double>)) AS (trees, val_error)", {"errors": F.lit(model.errors)})
-    write_report(log, f"{folder}/trees")
+    errors = list(enumerate(model.errors or [None]))
+    write_report(small_table(spark, errors, {"trees": "int", "val_error": "double"}), f"{folder}/trees")
     baseline = last_values(panel, METERS, origin).where(f"earlier_steps >= {MIN_HISTORY}")
     forecasts = with_actuals(model.predict_quantiles(panel, origin), model.linear, panel, [origin])
     forecasts = write_table(forecasts.join(baseline, METERS.ids), f"{folder}/forecasts")

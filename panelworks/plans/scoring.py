@@ -75,7 +75,7 @@ def approx_error_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def forecast_band_calibration(
     spark: SparkSession, tables: str, work_dir: str | None = None, hours: int = HOURLY_WINDOWS.history
 ) -> DataFrame:
-    """The forecasts of the last ``hours``, with bands set by each model's earlier errors. Reports their ``coverage``."""
+    """The forecasts of the last ``hours``, with bands set by each model's earlier errors. Reports ``coverage``."""
     folder = run_folder(spark, work_dir, "calibration")
     actuals = materialize(block_actuals(read_table(spark, tables, POP_ROWS)), "actuals")
     cutoff = actuals.agg(F.expr(f"timestampadd(HOUR, {-hours}, max(time))")).first()[0] or EPOCH

@@ -52,7 +52,7 @@ FROM scored ASOF JOIN panel ON scored.census_id = panel.census_id AND origin_tim
 GROUP BY model_name, horizon
 """
 
-_OFFSETS = ", ".join(f"quantile_cont((actual - median) / scale, {level}) AS {name}" for name, level in QUANTILES.items())
+_OFFSETS = ", ".join(f"quantile_cont((actual - median) / scale, {QUANTILES[name]}) AS {name}" for name in QUANTILES)
 
 FORECAST_BAND_CALIBRATION = f"""{SCORING}, scales AS (
     SELECT census_id, stddev_samp(xpop) AS scale FROM panel

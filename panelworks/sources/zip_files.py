@@ -125,7 +125,7 @@ class ArchiveReader:
                     yield outer, inner, within.file_size
 
     def check(self, uri: str | None, outer: int | None, inner: int | None) -> list[tuple]:
-        """Unpack one of ``entries``. Gives a row that says if it is broken, and one for each CSV member it is or has."""
+        """Unpack one of ``entries``. Gives a row for each CSV member that it is or holds, or one for its damage."""
         blank = [None] * (len(_CHECK_COLUMNS) - 1)
         try:
             if outer is not None:
@@ -152,7 +152,7 @@ class ArchiveReader:
 
 
 class CheckedArchives(NamedTuple):
-    """The ``members`` that count, and the ``problem`` of each archive that has none. Both keep the archives' columns."""
+    """The ``members`` that count, and the ``problem`` of each archive that has none, with the archives' columns."""
 
     members: DataFrame
     problems: DataFrame
@@ -193,10 +193,10 @@ def stored_member_blocks(archives: DataFrame, keep: Sequence[str]) -> DataFrame:
     An archive without members gives one record with its ``problem``. An oversized member is unpacked by one task, as
     its compression demands, and handed on to several.
     """
-    found, named = check_archives(archives), [*keep, "member_name"]
+    found, named, reader = check_archives(archives), [*keep, "member_name"], ArchiveReader()
 
     def to_blocks(members: DataFrame) -> DataFrame:
-        return flat_map(found.dealt(members), ArchiveReader().blocks, [*ADDRESS, *VERDICT_COLUMNS], named, BLOCK_COLUMNS)
+        return flat_map(found.dealt(members), reader.blocks, [*ADDRESS, *VERDICT_COLUMNS], named, BLOCK_COLUMNS)
 
     blocks = cut_oversized(found.members, "member_bytes", to_blocks, named, found.layout.tasks)
     return blocks.unionByName(found.problems.selectExpr(*map(quoted, keep), "problem"), allowMissingColumns=True)

@@ -45,9 +45,8 @@ def start_day_completeness(rows: DataFrame, root: str, every: str | None = None)
         F.expr("bit_count(bit_or(shiftleft(1, hour_of_day))) AS hour_count"),
         F.expr(f"greatest({arrivals}) AS last_arrival"),
     )
-    is_complete = f"hour_count = {HOURS_PER_DAY}"
-    status = days.selectExpr("*", f"{is_complete} AS is_complete", f"IF({is_complete}, last_arrival, NULL) AS completed_at")
-    return DAY_STATUS.start(status, root, every)
+    status = days.selectExpr("*", f"hour_count = {HOURS_PER_DAY} AS is_complete")
+    return DAY_STATUS.start(status.selectExpr("*", "IF(is_complete, last_arrival, NULL) AS completed_at"), root, every)
 
 
 def start_meter_hourly(lines: DataFrame, headers: DataFrame, root: str, every: str | None = None) -> StreamingQuery:

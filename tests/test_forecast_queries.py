@@ -176,7 +176,8 @@ def test_a_study_of_two_runs_varies_its_settings_and_its_winner_beats_the_baseli
 
 def test_a_backtest_scores_every_origin_and_calibration_changes_only_the_bands(spark, tables):
     sql = f"""{POPULATION}, origins AS (
-        SELECT *, date_diff('hour', time, (SELECT last_hour FROM bounds)) AS back FROM panel SEMI JOIN eligible USING (census_id)
+        SELECT *, date_diff('hour', time, (SELECT last_hour FROM bounds)) AS back
+        FROM panel SEMI JOIN eligible USING (census_id)
         QUALIFY count(*) OVER (PARTITION BY census_id ORDER BY idx RANGE 167 PRECEDING) >= 84
             AND back % 6 = 0 AND back BETWEEN 24 AND 120
     )

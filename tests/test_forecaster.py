@@ -202,7 +202,9 @@ def test_the_median_skips_missing_values():
     assert median_of_present(values).tolist() == [2, 2.5, 0]
 
 
-@pytest.mark.parametrize("changes", [{"season": 5}, {"learning_rate": 0}, {"max_rounds": 0}, {"window_fraction": 2}, {"lookback": 8}])
+@pytest.mark.parametrize(
+    "changes", [{"season": 5}, {"learning_rate": 0}, {"max_rounds": 0}, {"window_fraction": 2}, {"lookback": 8}]
+)
 def test_unusable_settings_are_refused(changes):
     with pytest.raises(ValueError):
         replace(SETTINGS, **changes)

@@ -72,7 +72,8 @@ def test_ranges_of_any_length_add_up_to_the_whole_file(data, length, block):
         verdicts = [check_range(stream, *span) for span in spans]
         fits = sum(bit for bit in (1, 2) if all(verdict.fits & bit for verdict in verdicts))
         merged = next((verdict for verdict in verdicts if verdict.header_line), Verdict(0))._replace(fits=fits)
-        (_, _, encoding, header, _), *blocks = (found for span in spans for found in decode_range(stream, merged, *span))
+        record, *blocks = (found for span in spans for found in decode_range(stream, merged, *span))
+    _, _, encoding, header, _ = record
     lines = [header, *b"".join(found[-1] for found in blocks).decode().split("\n")]
     assert (encoding, list(filter(None, lines))) == brute.decode(data)
 
@@ -89,7 +90,7 @@ def test_each_delivered_day_becomes_one_parquet_file(spark, settings, monkeypatc
     monkeypatch.setattr(partitions, "SPLIT_BYTES", 20_000)
     files = {f"local-202401/{day}.csv": day_file(day, 2000) for day in range(1, 21)}
     for number, (path, content) in enumerate(files.items()):
-        write_file(tmp_path / "pop_files.parquet" / f"{number}.parquet", "pop_files", [(number, path, hour(0), content)])
+        write_file(tmp_path / f"pop_files.parquet/{number}.parquet", "pop_files", [(number, path, hour(0), content)])
     listed = list_deliveries(spark, as_folder(tmp_path / "in", files))
     deliveries = listed if kind == "listing" else read_table(spark, str(tmp_path), POP_FILES)
     ingest_daily(deliveries, str(tmp_path / "daily"))
@@ -171,7 +172,9 @@ def test_awkward_archives_scan_alike_from_a_table_and_from_storage(spark, settin
     assert_same_rows(scan_archives(held), expected)
 
 
-@pytest.mark.parametrize("pack", [deflated, lambda *days: zip_bytes(("in.zip", deflated(*days)))], ids=["flat", "nested"])
+@pytest.mark.parametrize(
+    "pack", [deflated, lambda *days: zip_bytes(("in.zip", deflated(*days)))], ids=["flat", "nested"]
+)
 def test_several_tasks_decode_one_archive_and_only_a_huge_member_is_cut(spark, settings, tmp_path, pack):
     settings(RANGE_SETTING, "300k")
     days = {f"{day}.csv": day_file(day, 3000 if day == 1 else 1000) for day in range(1, 7)}

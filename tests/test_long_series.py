@@ -30,11 +30,12 @@ HOURS_SINCE_MISTYPED = (START - MISTYPED) // dt.timedelta(hours=1)
 def series():
     draw = random.Random(0)
     counts = {"dense": 90, "sparse": 6, None: 20, "single": 1}
-    return {name: {step: draw.random() for step in sorted(draw.sample(range(-50, 50), n))} for name, n in counts.items()}
+    steps = {name: sorted(draw.sample(range(-50, 50), count)) for name, count in counts.items()}
+    return {name: {step: draw.random() for step in own} for name, own in steps.items()}
 
 
 def as_panel(spark, series):
-    return spark.createDataFrame([(name, *point) for name, values in series.items() for point in values.items()], SCHEMA)
+    return spark.createDataFrame([(name, *point) for name in series for point in series[name].items()], SCHEMA)
 
 
 @pytest.mark.parametrize("length", [1, 7])

@@ -69,8 +69,6 @@ def test_effects_are_saved_with_the_model(spark, model, panel, tmp_path):
 
 def test_effects_hardly_depend_on_how_a_series_is_cut_into_segments(model, panel):
     scaled, cutoff = panel.join(model.scales.drop("effects"), "shop id"), model.encoder.last_step
-    whole, cut = (
-        fit_effects(training_segments(scaled, SPEC, SETTINGS, cutoff, 3, length), model.encoder, model.weights[:, MEDIAN_PLACE])
-        for length in (2048, 100)
-    )
+    cuts = (training_segments(scaled, SPEC, SETTINGS, cutoff, 3, length) for length in (2048, 100))
+    whole, cut = (fit_effects(segments, model.encoder, model.weights[:, MEDIAN_PLACE]) for segments in cuts)
     assert_same_rows(cut, whole, tolerance=0.1)

@@ -120,7 +120,8 @@ def test_an_aggregate_reads_nothing_back_and_appends_only_what_changed(spark, tm
     with monkeypatch.context() as patch:
         patch.setattr(DataFrameReader, "parquet", lambda *_: pytest.fail("a batch opened stored files"))
         start_day_completeness(stream_table(spark, str(inputs), POP_ROWS, 1), work).awaitTermination()
-    assert Store(spark, work).read(DAY_STATUS.table).count() == sum(len({row["ymd"] for row in rows}) for rows in batches)
+    touched_days = sum(len({row["ymd"] for row in rows}) for rows in batches)
+    assert Store(spark, work).read(DAY_STATUS.table).count() == touched_days
     assert_same_rows(DAY_STATUS.read(spark, work), streams.stream_day_completeness(spark, str(inputs)))
 
 

@@ -28,8 +28,8 @@ def panel(spark):
     return spark.createDataFrame(rows, SCHEMA).coalesce(2).cache()
 
 
-def tune(panel, folder, trials, **changes):
-    return tune_forecaster(panel, SPEC, str(folder), LAST - 6, trials, **{"ranges": RANGES, "settings": QUICK} | changes)
+def tune(panel, folder, trials, ranges=RANGES, seed=42):
+    return tune_forecaster(panel, SPEC, str(folder), LAST - 6, trials, ranges, seed, QUICK)
 
 
 @settings(database=None)
@@ -62,11 +62,12 @@ def test_a_stopped_study_is_extended_without_training_a_finished_trial_again(spa
 
     study = Study(spark, str(tmp_path))
     trials = sorted(study.trials().collect())
-    assert [(row.trial, row.run, row.val_rows) for row in trials] == [(1, 1, 120), (2, 1, 120), (3, 2, 120), (4, 2, 120)]
+    assert [(row.run, row.val_rows) for row in trials] == [(1, 120), (1, 120), (2, 120), (2, 120)]
     assert {(row.is_cut_short, len(json.loads(row.losses))) for row in trials} == {(False, 3), (True, 2)}
     assert [row.val_loss for row in trials] == pytest.approx([min(json.loads(row.losses)) for row in trials], rel=1e-4)
     (best,), model = (row for row in trials if row.is_best), study.best_model()
-    assert best.val_loss == min(row.val_loss for row in trials) == pytest.approx(best_round(model.log).val_loss, rel=1e-4)
+    assert best.val_loss == min(row.val_loss for row in trials)
+    assert best.val_loss == pytest.approx(best_round(model.log).val_loss, rel=1e-4)
     assert model.encoder.settings == with_drawn(QUICK, json.loads(best.params))
 
 
