@@ -166,7 +166,9 @@ def _tokenizers(source: str) -> Vocabulary:
         general = cache(start_general)
 
         def encode_one(text: str) -> list[int]:
-            return general()([text])[0] if len(text) > LONGEST_FAST_SEGMENT else loaded.encode(text, allowed_special="all")
+            if len(text) > LONGEST_FAST_SEGMENT:
+                return general()([text])[0]
+            return loaded.encode(text, allowed_special="all")
 
         def encode(texts: list[str]) -> list[list[int]]:
             joined = "".join(texts)

@@ -27,7 +27,8 @@ class Scanner:
     """Compiled templates, applied to one batch of texts at a time."""
 
     def __init__(self, templates: Sequence[Template]) -> None:
-        self._names, self._labels = ([getattr(template, field) for template in templates] for field in ("name", "label"))
+        self._names = [template.name for template in templates]
+        self._labels = [template.label for template in templates]
         self._automata = [Automaton(template.markup) for template in templates]
         spelled = sorted(set().union(*(automaton.words for automaton in self._automata)))
         self._vocabulary = {word: code for code, word in enumerate(spelled)}

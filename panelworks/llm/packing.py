@@ -136,22 +136,26 @@ def pack_window(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndar
     return centres.argsort(kind="stable").argsort()[sequence], starts[place] - starts[bounds_of(counts)[sequence]]
 
 
-def pack_in_order(pieces: DataFrame, capacity: int, order: Sequence[str], window_pieces: int = WINDOW_PIECES) -> DataFrame:
+def pack_in_order(
+    pieces: DataFrame, capacity: int, order: Sequence[str], window_pieces: int = WINDOW_PIECES
+) -> DataFrame:
     """The ``sequence_id`` and ``offset`` of each ``serial``, keeping an ``order`` without ties window by window.
 
     Each run of ``window_pieces`` pieces gets patterns of its own, fitted in a task, and the next sequence ids. So the
     sequences up to the end of any window hold exactly the pieces up to there. Every ``length`` must fit the capacity.
     """
+    columns = {"window": "int", "serial": "bigint", "sequence": "bigint", "offset": "bigint"}
 
     def place(window: pa.Table) -> pa.Table:
         window = window.sort_by("position")
         sequence, offset = pack_window(window["length"].to_numpy(), capacity)
-        return pa.table({"window": window["window"], "serial": window["serial"], "sequence": sequence, "offset": offset})
+        return pa.table([window["window"], window["serial"], sequence, offset], list(columns))
 
-    numbered, count = number_distinct_rows(pieces.select(*dict.fromkeys([*order, "serial", "length"])), order, "position")
+    needed = pieces.select(*dict.fromkeys([*order, "serial", "length"]))
+    numbered, count = number_distinct_rows(needed, order, "position")
     windows = numbered.selectExpr(f"int((position - 1) div {window_pieces}) AS window", "position", "serial", "length")
     dealt = windows.repartitionById(max(math.ceil(count / window_pieces), 1), "window").groupBy("window")
-    placed = materialize(dealt.applyInArrow(place, "window int, serial long, sequence long, offset long"), "places")
+    placed = materialize(dealt.applyInArrow(place, ", ".join(map(" ".join, columns.items()))), "places")
     sizes = placed.groupBy("window").agg(F.expr("max(sequence) + 1 AS sequences"))
     ends = running_total(sizes, ["window"], "sequences", "end").rows
     return placed.join(ends, "window").selectExpr("serial", "end - sequences + sequence AS sequence_id", "offset")
@@ -174,9 +178,10 @@ def pack_documents(
     repeated rows are all packed as ``token_pieces`` cuts them. Other columns are dropped, and no rows give no rows.
     """
     key = F.struct(column(id_column).alias("id"), (F.lit(0) if order is None else order).alias("order"))
-    pieces = token_pieces(documents.select(key.alias("key"), utf8(text).alias("text")), tokenizer, capacity, end_id, "key")
+    texts = documents.select(key.alias("key"), utf8(text).alias("text"))
+    pieces = token_pieces(texts, tokenizer, capacity, end_id, "key").selectExpr("key.*", "* EXCEPT (key)")
     # Serial numbers tell repeated rows apart. Once stored, they are the same for every task that reads them.
-    pieces = materialize(pieces.selectExpr("key.*", "* EXCEPT (key)", "monotonically_increasing_id() AS serial"), "tokens")
+    pieces = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()), "tokens")
     if order is None:
         places = pack_pieces(pieces.drop("ids", "start"), capacity, ["id", "piece"])
     else:

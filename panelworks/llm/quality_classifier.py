@@ -27,7 +27,7 @@ from panelworks.llm.words import within
 BAD, ABSTAIN, GOOD = 0, 1, 2
 # Each labeller triples the patterns that may be collected.
 MOST_LABELLERS = 12
-# Ratios say little about a text of fewer words, so the standard labellers abstain on it.
+# Most ratios say little about a text of fewer words. Only that of symbols is used for it.
 LEAST_WORDS = 10
 # Ratios of ``Measures`` that the scorer sees, each as the levels between 0 and 1 that it reaches.
 RATIOS = (
@@ -50,20 +50,25 @@ class Labeller(NamedTuple):
 
 
 def ratio_labeller(
-    name: str, part: str, whole: str, good: tuple[float, float], tolerable: tuple[float, float]
+    name: str,
+    part: str,
+    whole: str,
+    good: tuple[float, float],
+    tolerable: tuple[float, float],
+    least_words: int = LEAST_WORDS,
 ) -> Labeller:
     """Votes good if a ratio of two counts lies within ``good``, and bad if it lies outside ``tolerable``."""
 
     def votes(measures: Measures) -> np.ndarray:
         ratio = measures.ratio(part, whole)
-        cases = [measures.n_words < LEAST_WORDS, np.clip(ratio, *good) == ratio, np.clip(ratio, *tolerable) != ratio]
+        cases = [measures.n_words < least_words, np.clip(ratio, *good) == ratio, np.clip(ratio, *tolerable) != ratio]
         return np.select(cases, [ABSTAIN, GOOD, BAD], ABSTAIN)
 
     return Labeller(name, votes)
 
 
 STANDARD_LABELLERS = (
-    ratio_labeller("symbols", "n_symbols", "n_words", good=(0, 0.02), tolerable=(0, 0.2)),
+    ratio_labeller("symbols", "n_symbols", "n_words", good=(0, 0.02), tolerable=(0, 0.2), least_words=1),
     ratio_labeller("punctuation", "n_punctuation", "word_chars", good=(0, 0.07), tolerable=(0, 0.11)),
     ratio_labeller("capitals", "n_capitals", "word_chars", good=(0, 0.1), tolerable=(0, 0.3)),
     ratio_labeller("digits", "n_digits", "word_chars", good=(0, 0.05), tolerable=(0, 0.4)),
@@ -153,11 +158,11 @@ def quality_features(measures: Measures) -> Features:
     # A very short text gets faint features, so its score stays near that of an empty one.
     shares = np.sqrt(counted.values / np.repeat(words.counts + LEAST_WORDS, counted.sizes))
 
-    reached = [(np.minimum(measures.ratio(*ratio), 1) * LEVELS).astype(int) for ratio in RATIOS]
+    ratios = (measures.ratio(*ratio) * ("n_symbols" in ratio or words.counts >= LEAST_WORDS) for ratio in RATIOS)
+    reached = [(np.minimum(ratio, 1) * LEVELS).astype(int) for ratio in ratios]
     names = [mix(ranges(-LEVELS * (place + 1), levels)) for place, levels in enumerate(reached)]
     levels = Features.count(texts, zip(map(owners_of, reached), names))
-    trust = np.repeat(words.counts >= LEAST_WORDS, levels.sizes)
-    return counted._replace(values=shares).beside(levels._replace(values=trust * 2 / np.sqrt(LEVELS)))
+    return counted._replace(values=shares).beside(levels._replace(values=np.ones(len(levels.slots)) * 2 / np.sqrt(LEVELS)))
 
 
 def fit_quality_model(
@@ -166,7 +171,7 @@ def fit_quality_model(
     """Estimate the labellers on all rows, and train the scorer on a bounded sample of distinct texts.
 
     Only the counts of vote patterns and the sample's features are collected. No column but the text is read, and a null
-    is the empty text. Without rows, the model gives every text the score 0.5.
+    is the empty text. A text without any vote has no label to learn from. Without rows, the scorer is undecided.
     """
     labellers = tuple(settings.labellers)
     if not 0 < len(labellers) <= MOST_LABELLERS:
@@ -186,6 +191,7 @@ def fit_quality_model(
     sample = sample_texts(documents, text, settings.sample)
     described = with_kernel_columns(sample, "text", lambda: describe, {"pattern": pa.int64()} | FEATURE_COLUMNS)
     table = described.select(F.xxhash64("text").alias("order"), "pattern", *FEATURE_COLUMNS).toArrow().sort_by("order")
+    table = table.filter((_votes_of(table["pattern"], labellers) != ABSTAIN).any(axis=1))
     targets, features = labels.posterior(_votes_of(table["pattern"], labellers)), Features.from_columns(table)
     slots = np.flatnonzero(np.bincount(features.slots) >= settings.least_texts)
     features = features.renumbered(places_of(slots))
@@ -204,16 +210,16 @@ def fit_quality_model(
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """Add ``quality_score``, from 0 to 1, and ``kept``: whether it reaches ``threshold``. Nothing is shuffled.
 
-    Texts are scored whole. A null or empty text has no features and gets the score of the model's bias; rejecting it
-    is left to the rule on length. Repeated rows get the same score, no rows give no rows, and an input column with the
-    name of an added one is replaced.
+    Texts are scored whole. One that is null or has no words scores 0. Repeated rows get the same score, no rows give no
+    rows, and an input column with the name of an added one is replaced.
     """
 
     def start() -> Kernel:
         score = model.scorer.start()
 
         def judge(texts: pa.Array) -> dict[str, np.ndarray]:
-            scores = score(quality_features(Measures(texts)))
+            measures = Measures(texts)
+            scores = np.where(measures.n_words > 0, score(quality_features(measures)), 0)
             return {"quality_score": scores, "kept": scores >= threshold}
 
         return judge

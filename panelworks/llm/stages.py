@@ -36,7 +36,7 @@ def _where_kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> Dat
 
 
 def keep_classified_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop what a classifier, trained on these very documents, scores below 0.5. Null and empty texts stay."""
+    """Drop what a classifier, trained on these very documents, scores below 0.5, as null and empty texts are."""
     return _where_kept(docs, lambda rows: score_quality(rows, fit_quality_model(rows)))
 
 
@@ -67,8 +67,8 @@ def _row_order(docs: DataFrame) -> Column:
     except AnalysisException:
         return F.monotonically_increasing_id()
     # Spark names a file by the number of its task and its own number within the task, but does not read them in order.
-    numbers = (F.regexp_extract(stored["file_name"], pattern, 1).try_cast("int") for pattern in (r"^part-(\d+)", r"c(\d+)\."))
-    return F.array(*numbers, stored["row_index"])
+    numbers = (F.regexp_extract(stored["file_name"], r"^part-(\d+).*c(\d+)\.", group) for group in (1, 2))
+    return F.array(*(number.try_cast("int") for number in numbers), stored["row_index"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -118,5 +118,6 @@ def search_blocks(
         query = readers[reader]
         fits = ((rows.labels[row] == queries.labels[query]) == same_label) & (rows.ids[row] != queries.ids[query])
         copies = sizes[query] * fits
-        leaders.offer(Hits(ranges(firsts[query], copies), scores[reader, row].repeat(copies), rows.ids[row].repeat(copies)))
+        score, row_id = scores[reader, row].repeat(copies), rows.ids[row].repeat(copies)
+        leaders.offer(Hits(ranges(firsts[query], copies), score, row_id))
     return leaders.hits

@@ -8,6 +8,7 @@ import pytest
 from panelworks.llm.quality_classifier import ABSTAIN, BAD, GOOD, fit_label_model, fit_quality_model, score_quality
 from panelworks.llm.toxicity import fit_toxicity_model, risk_slopes, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, junk, prose
+from tests.llm.plain_scores import plain_quality_features, plain_score, plain_toxicity_features
 
 
 def insulting(seed, words=120):
@@ -37,6 +38,10 @@ def test_the_quality_scorer_sorts_held_out_texts_and_scores_odd_ones(spark):
     assert [row.kept for row in scored[:51]] == [True] * 31 + [False] * 20
     assert all(0 <= row.quality_score <= 1 for row in scored) and len(scored) == 51 + len(ODD_TEXTS)
     assert scored[0].quality_score == scored[30].quality_score and scored[51].quality_score == scored[52].quality_score
+    short = documents(spark, [None, " ", "$$$ ### |||", "win$$$", "Kalo mi.", prose(9, 7)])
+    assert [row.kept for row in sorted(score_quality(short, model).collect())] == [False] * 4 + [True] * 2
+    expected = [plain_score(model.scorer, plain_quality_features(row.text)) for row in scored[54:] + scored[:51]]
+    assert [row.quality_score for row in scored[54:] + scored[:51]] == pytest.approx(expected, abs=1e-5)
 
 
 def test_a_corpus_without_junk_loses_nothing(spark):
@@ -72,6 +77,9 @@ def test_toxic_texts_are_found_without_any_negative_label(spark):
     scored = sorted(score_toxicity(documents(spark, toxic + harmless).selectExpr("*", "'x' AS score"), model).collect())
     assert sum(row.score >= 0.5 for row in scored[:50]) >= 48 and scored[49].score >= 0.5
     assert all(0 <= row.score < 0.5 for row in scored[50:]) and len(scored) == 50 + len(harmless)
+    compared = scored[:20] + scored[-len(ODD_TEXTS) :]
+    expected = [plain_score(model, plain_toxicity_features(row.text or "")) for row in compared]
+    assert [row.score for row in compared] == pytest.approx(expected, abs=1e-5)
 
 
 def test_without_examples_every_text_gets_the_prior(spark):

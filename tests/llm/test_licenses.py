@@ -105,7 +105,7 @@ def test_holders_may_change_but_mandatory_wording_may_not():
         ("Creative Commons Attribution-ShareAlike License", {"cc-by-sa"}),
         ("// SPDX-License-Identifier: BSD-3-Clause", {"bsd-3-clause"}),
         ("© Example. All Rights Reserved", {"all-rights-reserved"}),
-        ("They studied at MIT, flew an Apache, version 2, and got a cc by mail: all rights, reserved\xa0or not.", set()),
+        ("We met at MIT, flew an Apache, version 2, and got a cc by mail: all rights, reserved\xa0or not.", set()),
     ],
 )
 def test_notices_get_their_labels(text, labels):

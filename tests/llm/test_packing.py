@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from panelworks.llm import length_patterns
 from panelworks.llm.length_patterns import LEAST_GAIN, best_fit, fit_repeats, full_patterns, plan_patterns
-from panelworks.llm.packing import assemble_sequences, interleaved, pack_documents, pack_in_order, pack_pieces, token_pieces
+from panelworks.llm.packing import (
+    assemble_sequences,
+    interleaved,
+    pack_documents,
+    pack_in_order,
+    pack_pieces,
+    token_pieces,
+)
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.llm.test_token_counts import whole_text_encoder
@@ -74,7 +81,7 @@ def test_ordered_pieces_fill_their_sequences_window_by_window(spark):
     draw = random.Random(6)
     rows = [(serial, draw.randint(1, 100), -serial) for serial in range(3000)]
     pieces = spark.createDataFrame(rows, "serial bigint, length bigint, slot int")
-    packed = sorted(pack_in_order(pieces, 100, ["slot"], 1000).join(pieces, "serial").collect(), key=lambda row: row.slot)
+    packed = pack_in_order(pieces, 100, ["slot"], 1000).join(pieces, "serial").orderBy("slot").collect()
     assert len(packed) == 3000 and checked_sequences(packed, 100) < 1.03 * sum(row[1] for row in rows) / 100
     windows = [[row.sequence_id for row in packed[start : start + 1000]] for start in (0, 1000, 2000)]
     assert max(windows[0]) < min(windows[1]) and max(windows[1]) < min(windows[2])

@@ -147,7 +147,8 @@ def test_every_prefix_of_the_sequences_holds_the_sources_at_their_weights(spark,
     def largest_deviation(mix):
         packed = stages.run_stages(spark, str(tmp_path), [("mix", mix), ("pack", stages.pack_sequences)]).collect()
         tokens = np.zeros((checked_sequences(packed, 1024), 3))
-        np.add.at(tokens, ([row.sequence_id for row in packed], [sources[row.doc_id] for row in packed]), [row.length for row in packed])
+        for row in packed:
+            tokens[row.sequence_id, sources[row.doc_id]] += row.length
         so_far = tokens.cumsum(axis=0)
         return np.abs(so_far - np.outer(so_far.sum(axis=1), so_far[-1] / tokens.sum())).max()
 
