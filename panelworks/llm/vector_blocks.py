@@ -7,6 +7,9 @@
 
 A search is cut into tiles of one batch of queries and one shard. Its task reads the shard's zone maps, and then only
 the row groups that its queries can gain from. Stored vectors are never shuffled again.
+
+A batch first searches its own stretch of the curve and a few shards besides. What it finds there narrows its windows,
+so the many other tiles skip more blocks and return few rows.
 """
 
 from __future__ import annotations
@@ -61,7 +64,8 @@ def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
 
 
 def _as_rows(table: pa.Table, dimensions: int) -> Rows:
-    return Rows(table["id"].to_numpy(), table["label"].to_numpy(), _matrix(table["vector"].combine_chunks(), dimensions))
+    vectors = _matrix(table["vector"].combine_chunks(), dimensions)
+    return Rows(table["id"].to_numpy(), table["label"].to_numpy(), vectors)
 
 
 def _fit_grid(rows: DataFrame) -> Grid:
@@ -160,13 +164,8 @@ class BlockIndex:
         numbers = [int(name.removeprefix("shard=")) for name in root.names("zones") if name.startswith("shard=")]
         return cls(root.uri().rstrip("/"), numbers, grid, layout, context.accumulator(0), context.accumulator(0))
 
-    def search(self, queries: DataFrame, count: int, same_label: bool) -> DataFrame:
-        """The first ``count`` rows in each window of each query, by falling score and then by id.
-
-        ``queries`` is a stored table like the indexed one, with at least one of ``windows``: structs of a ``window``
-        number and the ``low`` and ``high`` score, all long. Rows must have the query's label if ``same_label``, and
-        else another. Returns ``query_id``, ``window``, ``rank`` (from 1), ``id`` and ``score``.
-        """
+    def _search_tiles(self, tiles: DataFrame, expected: int, count: int, same_label: bool) -> DataFrame:
+        """The first rows of each window in each of about ``expected`` tiles: queries by ``batch`` and ``shard``."""
         folder, dimensions, met, read = self.folder, len(self.grid.corner), self.blocks_met, self.blocks_read
 
         def search_tile(tile: pa.Table) -> pa.Table:
@@ -180,13 +179,35 @@ class BlockIndex:
             query_ids = asked.ids[windows.query[hits.window]]
             return pa.table({"query_id": query_ids, "window": names[hits.window], "id": hits.id, "score": hits.score})
 
+        tasks = max(expected // TILES_PER_TASK, min(expected, tiles.sparkSession.sparkContext.defaultParallelism), 1)
+        dealt = tiles.repartition(tasks, "batch", "shard").groupBy("batch", "shard")
+        return dealt.applyInArrow(search_tile, "query_id bigint, window bigint, id bigint, score bigint")
+
+    def search(self, queries: DataFrame, count: int, same_label: bool) -> DataFrame:
+        """The first ``count`` rows in each window of each query, by falling score and then by id.
+
+        ``queries`` is a stored table like the indexed one, with at least one of ``windows``: structs of a ``window``
+        number and the ``low`` and ``high`` score, all long. Rows must have the query's label if ``same_label``, and
+        else another. Returns ``query_id``, ``window``, ``id``, ``score`` and ``rank`` (from 1).
+        """
+
+        def first_rows(hits: DataFrame) -> DataFrame:
+            rank = "row_number() OVER (PARTITION BY query_id, window ORDER BY score DESC, id) AS rank"
+            return hits.selectExpr("*", rank).where(f"rank <= {count}")
+
         # Neighbours on the curve need much the same blocks, so they are batched together.
-        batches = max(math.ceil(queries.count() / self.layout.batch_queries), 1)
+        batches, shards = max(math.ceil(queries.count() / self.layout.batch_queries), 1), len(self.shards)
         batched = materialize(_along_curve(queries, self.grid, batches, "batch"), "queries")
-        cores, tiles = queries.sparkSession.sparkContext.defaultParallelism, batches * len(self.shards)
-        dealt = batched.withColumn("shard", F.explode(F.lit(np.array(self.shards, np.int32))))
-        dealt = dealt.repartition(max(TILES_PER_TASK * cores, tiles // TILES_PER_TASK), "batch", "shard")
-        schema = "query_id bigint, window bigint, id bigint, score bigint"
-        hits = dealt.groupBy("batch", "shard").applyInArrow(search_tile, schema)
-        rank = "row_number() OVER (PARTITION BY query_id, window ORDER BY score DESC, id) AS rank"
-        return hits.selectExpr("query_id", "window", rank, "id", "score").where(f"rank <= {count}")
+        every_shard = F.posexplode(F.lit(np.array(sorted(self.shards), np.int32))).alias("place", "shard")
+        stride = math.isqrt(shards) or 1
+        is_early = f"(place - (2L * batch + 1) * {shards} div {2 * batches}) % {stride} = 0"
+        early = batched.select("*", every_shard).where(is_early)
+        found = self._search_tiles(early, batches * shards // stride, count, same_label)
+        found = materialize(first_rows(found), "hits")
+
+        full = found.where(f"rank = {count}").groupBy(F.col("query_id").alias("id"))
+        floors = full.agg(F.expr("map_from_entries(collect_list(struct(window, score))) AS floors"))
+        raised = "transform(windows, old -> struct(old.window, greatest(old.low, floors[old.window]) AS low, old.high))"
+        narrowed = batched.join(floors, "id", "left").withColumn("windows", F.expr(raised)).drop("floors")
+        late = narrowed.select("*", every_shard).where(f"NOT {is_early}")
+        return first_rows(found.drop("rank").union(self._search_tiles(late, batches * shards, count, same_label)))
