@@ -43,10 +43,9 @@ def cut_oversized(
     of several ``tasks``. ``files`` is read once for each of the two kinds.
     """
     limit, tasks = range_bytes(files.sparkSession), tasks or task_count(files)
-    is_oversized = f"coalesce({size} > {limit}, false)"
     task = F.expr(f"int(pmod(hash({', '.join(map(quoted, identity))}) + offset div {limit}, {tasks}))")
-    ranges = to_blocks(files.where(is_oversized)).repartitionById(tasks, task)
-    return to_blocks(files.where(f"NOT {is_oversized}")).unionByName(ranges)
+    ranges = to_blocks(files.where(f"{size} > {limit}")).repartitionById(tasks, task)
+    return to_blocks(files.where(f"{size} <= {limit} OR {size} IS NULL")).unionByName(ranges)
 
 
 class Layout(NamedTuple):

@@ -65,7 +65,8 @@ def scan_deliveries(deliveries: DataFrame) -> DataFrame:
     """Scan every given delivery. Rows carry ``file_path``, ``delivery_id`` and ``received_at``.
 
     One task parses an ordinary file, and several an oversized one. Listed files are read by ranges and never shuffled;
-    of ``file_bytes``, only the oversized are. A column ``size_bytes`` spares the reading that tells which these are.
+    of ``file_bytes``, only the oversized are. Finding these reads the bytes once more, unless the scan can skip by a
+    column ``size_bytes``.
     """
     if is_listing(deliveries):
         return parse_blocks(stored_blocks(deliveries, _DELIVERY))
