@@ -5,8 +5,8 @@ A panel is a DataFrame with one row per series and step. A step counts whole hou
 for output.
 
 Raw rows become a panel through an aggregate that combines on the map side. From there on a series is bounded by the
-calendar (8,784 rows a year at most) however many raw rows carried its id. Filling gaps can make a series far longer than
-its rows, so fills, sliding windows and backtests go by segments of time.
+calendar (8,784 rows a year at most) however many raw rows carried its id. Filling gaps can make a series far longer
+than its rows, so fills, sliding windows and backtests go by segments of time.
 """
 
 from __future__ import annotations

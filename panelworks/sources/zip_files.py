@@ -3,7 +3,7 @@
 Tasks first read only the directories. The entries are then shared out by size and unpacked side by side, twice: once to
 find damage and each member's encoding, and once for their content. Each is streamed from its own range of the file, so
 no task holds an archive or a member whole. The members of an inner archive that was compressed again cannot be reached
-separately; one task streams through them in order.
+separately; one task streams through them in order. One task also streams through an inner archive for its checksum.
 """
 
 from __future__ import annotations

@@ -15,6 +15,7 @@ from panelworks.cli import main
 from panelworks.jobs.extract import LISTING_NAME
 from panelworks.jobs.ingest import ingest_daily, read_days, write_monthly_parquet
 from panelworks.jobs.side_tables import FILES
+from panelworks.jobs.star import StarSchema
 from panelworks.operators import partitions, placement
 from panelworks.plans import downloads, ingest
 from panelworks.sources import decoding, ranges, zip_files
@@ -134,6 +135,12 @@ def test_awkward_files_load_alike_from_a_table_and_by_small_ranges(spark, settin
     assert not list(tmp_path.glob("daily/load=2/table=*"))
 
 
+def test_listed_files_load_into_the_star_schema(spark, tmp_path):
+    star = StarSchema(spark, str(tmp_path / "star"))
+    star.load_files(list_deliveries(spark, as_folder(tmp_path / "in", {"a.csv": day_file(1, 9), "b.csv": b"\xff"})))
+    assert_same_rows(star.source_accounts(), [("a.csv", 9, 0, 0)])
+
+
 def test_the_last_bytes_of_a_large_file_decide_its_encoding(spark, settings, tmp_path):
     settings(RANGE_SETTING, "100k")
     text = csv_bytes([csv_line()] * 3000, header=brute.FIELDS)
