@@ -1,4 +1,4 @@
-"""Picking wide rows by a table of ids without shuffling them all.
+"""Picking rows by a table of ids without shuffling them all.
 
 A blocked Bloom filter (Putze, Sanders and Singler, 2007) tells most rows apart where they are read. Only those that it
 cannot rule out go through the exact join, so the filter's size affects the shuffle and never the result.
@@ -11,34 +11,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelworks.folders import materialize
+from panelworks.llm.arrays import matrix_to_lists
+
 # At this many ids to a word of 64 bits, about one other id in two hundred passes.
 IDS_PER_WORD = 4
 BITS_PER_ID = 4
-# Bounds what is collected and broadcast, at 64 MB. Beyond some thirty million ids, more rows pass.
-MOST_WORDS = 1 << 23
+# Bounds what is collected and sent to every task, at 32 MB. Beyond some sixteen million ids, more rows pass.
+MOST_WORDS = 1 << 22
 
 
 class IdFilter:
-    """Semi and anti joins on the long column ``id`` with a stored table of ``ids``."""
+    """Semi and anti joins on a long column ``key`` with a stored table of ``ids``."""
 
-    def __init__(self, ids: DataFrame) -> None:
-        self._ids = ids.select("id")
+    def __init__(self, ids: DataFrame, key: str = "id") -> None:
+        self._ids, self._key = ids.select(key), key
         size = min(ids.count() // IDS_PER_WORD + 1, MOST_WORDS)
-        place = F.pmod(F.xxhash64("id"), F.lit(size))
-        bits = F.expr(" | ".join(f"shiftleft(1L, hash(id, {bit}) & 63)" for bit in range(BITS_PER_ID)))
+        place = F.pmod(F.xxhash64(key), F.lit(size)).cast("int")
+        bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {bit}) & 63)" for bit in range(BITS_PER_ID)))
         filled = ids.groupBy(place.alias("place")).agg(F.bit_or(bits).alias("word")).toArrow()
-        words = np.zeros(size, np.int64)
-        words[filled["place"].to_numpy()] = filled["word"].to_numpy()
-        shared = ids.sparkSession.sparkContext.broadcast(words)
-
-        def words_at(places: pa.Array) -> pa.Array:
-            return pa.array(shared.value[places.to_numpy()])
-
-        self.may_match: Column = F.arrow_udf(words_at, "bigint")(place).bitwiseAND(bits) == bits
+        words = np.zeros((1, size), np.int64)
+        words[0, filled["place"].to_numpy()] = filled["word"].to_numpy()
+        # Probed in SQL, because a Python step before the caller's own would double the workers on each executor.
+        stored = materialize(ids.sparkSession.createDataFrame(pa.table({"words": matrix_to_lists(words)})), "filter")
+        self.may_match: Column = F.get(stored.scalar(), place).bitwiseAND(bits) == bits
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.may_match).join(self._ids, "id", "left_semi")
+        return rows.where(self.may_match).join(self._ids, self._key, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows that do not match, those without an id included. ``rows`` is read twice."""
-        return rows.where(~self.may_match).unionByName(rows.where(self.may_match).join(self._ids, "id", "left_anti"))
+        doubtful = rows.where(self.may_match).join(self._ids, self._key, "left_anti")
+        return rows.where(~self.may_match).unionByName(doubtful)
