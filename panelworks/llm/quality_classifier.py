@@ -162,7 +162,8 @@ def quality_features(measures: Measures) -> Features:
     reached = [(np.minimum(ratio, 1) * LEVELS).astype(int) for ratio in ratios]
     names = [mix(ranges(-LEVELS * (place + 1), levels)) for place, levels in enumerate(reached)]
     levels = Features.count(texts, zip(map(owners_of, reached), names))
-    return counted._replace(values=shares).beside(levels._replace(values=np.ones(len(levels.slots)) * 2 / np.sqrt(LEVELS)))
+    levels = levels._replace(values=np.full(len(levels.slots), 2 / np.sqrt(LEVELS)))
+    return counted._replace(values=shares).beside(levels)
 
 
 def fit_quality_model(
