@@ -139,7 +139,8 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     """
     members = distinct.select("id", "n_shingles", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    shared = members.join(materialize_summary(buckets.drop("size"), "buckets"), "band")
+    buckets = materialize_summary(buckets.drop("size"), "buckets")
+    shared = members.where(IdFilter(buckets, "band").may_match).join(buckets, "band")
     nearby = materialize(shared.withColumn("first", F.min("first").over(Window.partitionBy("id"))), "members")
     hoods = materialize_summary(nearby.groupBy("band").agg(F.min("first").alias("hood")), "hoods")
     return materialize_summary(nearby.join(hoods, "band").select("hood", "id", "n_shingles").distinct(), "neighbours")
