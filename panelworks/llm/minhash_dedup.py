@@ -248,11 +248,12 @@ def near_duplicate_components(
 
     components = connected_components(_link_tiles(_within_parts(neighbours, large), sets, settings))
     if not large.isEmpty():
-        members = neighbours.join(large, "hood").join(components, "id", "left")
-        members = members.withColumn("component", F.coalesce("component", "id"))
-        members = materialize_summary(_still_linkable(members, sets, settings.threshold), "linkable")
-        places = _across_parts(members, settings.part_shingles)
-        components = connected_components(_link_tiles(places, sets, settings).union(components))
+        crowded = neighbours.join(large, "hood")
+        members = crowded.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        their_sets = sets.where(IdFilter(crowded).may_match)
+        members = materialize_summary(_still_linkable(members, their_sets, settings.threshold), "linkable")
+        places, their_sets = _across_parts(members, settings.part_shingles), sets.where(IdFilter(members).may_match)
+        components = connected_components(_link_tiles(places, their_sets, settings).union(components))
 
     of_set = distinct.join(components, "id", "left").select(*SET_KEY, F.coalesce("component", "id").alias("first"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("first", "id"))
