@@ -17,9 +17,9 @@ LEAST_CODE_BITS = 128
 class Quantizer:
     """The two rotations for vectors of one dimension. Short vectors are padded with zeros, for longer codes."""
 
-    def __init__(self, dimension: int, seed: int) -> None:
+    def __init__(self, dimension: int, seed: int, least_bits: int = LEAST_CODE_BITS) -> None:
         self.dimension = dimension
-        self.bits = max(LEAST_CODE_BITS, -(-dimension // 64) * 64)
+        self.bits = -(-max(dimension, least_bits) // 64) * 64
         random = np.random.default_rng([seed, dimension])
         bases, triangles = np.linalg.qr(random.standard_normal((2, self.bits, dimension)))
         # With a positive diagonal the factorization is unique, so every machine finds the same, uniform, rotations.
@@ -48,9 +48,8 @@ def error_squares(decoded: np.ndarray) -> np.ndarray:
     return np.maximum(np.einsum("vrd,vrd->vr", decoded, decoded) - 1, 0)
 
 
-def standard_errors(left: np.ndarray, right: np.ndarray, dimension: int, product: float) -> np.ndarray:
+def standard_errors(left: np.ndarray, right: np.ndarray, dimension: int, product: float | np.ndarray) -> np.ndarray:
     """From ``error_squares``, the standard error of each of ``estimate_products`` if the true one were ``product``."""
     # Each error meets the part of the other vector that is orthogonal to its own, and the two errors meet each other.
-    across = 1 - product**2
-    variances = (left + across) @ (right[:, ::-1] + across).T - 2 * across**2
+    variances = (1 - product**2) * (left.sum(axis=1)[:, None] + right.sum(axis=1)) + left @ right[:, ::-1].T
     return np.sqrt(np.maximum(variances, 0) / (4 * max(dimension - 1, 1)))

@@ -1,9 +1,11 @@
 """Near-duplicate embeddings: binary codes decide which pairs are worth an exact cosine.
 
-1. Equal vectors continue as one. Each gets its codes, and a bucket in each of several random-hyperplane tables.
+1. Equal vectors continue as one. Each one's residual from a common centre gets its codes, and a bucket in each of
+   several tables.
 2. Only codes are shuffled into the buckets. There a pair is a suspect if the upper confidence bound of its estimated
-   cosine reaches the threshold. A pair is looked at in the first table where it shares a bucket and in no other.
-3. Full vectors are fetched only for rows with a suspect pair, and those pairs are recomputed in double precision.
+   cosine reaches the threshold.
+3. Full vectors are fetched only for rows with a suspect pair. They tell which table is the first where the pair shares
+   a bucket, and there alone it is recomputed in double precision.
 
 Tasks return counts and spanning links, never pairs. In a bucket too large for a task, the vectors within half the
 threshold's angle of a pivot form a ball. By the triangle inequality they are all linked, so a tight group of near
@@ -24,14 +26,16 @@ from pyspark.sql import functions as F
 from panelworks.folders import materialize
 from panelworks.llm.arrays import matrix_from_binary, matrix_to_binary, matrix_to_lists
 from panelworks.llm.batches import column
-from panelworks.llm.binary_codes import Quantizer, error_squares, estimate_products, standard_errors
+from panelworks.llm.binary_codes import LEAST_CODE_BITS, Quantizer, error_squares, estimate_products, standard_errors
 from panelworks.llm.components import connected_components
+from panelworks.llm.direction_buckets import BucketPlan, plan_buckets
 from panelworks.llm.tiles import map_tiles
 from panelworks.operators.partitions import materialize_summary
 
 BUCKET = ["dimension", "table", "bucket"]
 TILE = [*BUCKET, "x", "y"]
-LEAST_BUCKET_BITS, MOST_BUCKET_BITS = 3, 31
+# Short residuals leave less room between links and other pairs, so their codes are up to this many times as long.
+MOST_CODE_GROWTH = 4
 # Covers the rounding of codes decoded in single precision.
 ROUNDING = 1e-5
 
@@ -40,9 +44,10 @@ ROUNDING = 1e-5
 class EmbeddingSettings:
     """Vectors are linked if their cosine is ``threshold`` or more.
 
-    The tables are sized so that a bucket holds about ``bucket_rows`` evenly spread vectors, and so that a pair exactly
-    at the threshold shares none with a probability of ``miss`` at most. The confidence bound lies ``standard_errors``
-    above the estimate. A task compares about ``tile_rows`` vectors with as many others at most.
+    The centre and the tables are fitted on at most ``sample_vectors`` distinct vectors: so that a bucket holds about
+    ``bucket_rows`` unlinked vectors, and so that a share of about ``miss`` of the pairs exactly at the threshold share
+    none. The confidence bound lies ``standard_errors`` above the estimate. A task compares about ``tile_rows`` vectors
+    with as many others at most.
     """
 
     threshold: float = 0.9
@@ -51,17 +56,12 @@ class EmbeddingSettings:
     bucket_rows: int = 256
     tile_rows: int = 768
     seed: int = 0
+    sample_vectors: int = 1024
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold < 1:
             raise ValueError("the threshold must lie between 0 and 1")
 
-    def tables(self, vectors: int) -> tuple[int, int]:
-        """How many tables this many vectors need, and how many hyperplanes in each."""
-        bits = min(max((vectors // self.bucket_rows).bit_length(), LEAST_BUCKET_BITS), MOST_BUCKET_BITS)
-        together = (1 - math.acos(self.threshold) / math.pi) ** bits
-        return math.ceil(math.log(self.miss) / math.log1p(-together)), bits
-
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
@@ -73,6 +73,12 @@ def _units(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _needed_cosines(distances: np.ndarray, threshold: float) -> np.ndarray:
+    """For unit vectors at these distances from a centre, the cosine of each pair's residuals at the threshold."""
+    own = distances[:, None]
+    return 1 - (1 - threshold - (own - distances) ** 2 / 2) / (own * distances)
+
+
 def _smallest_in_reach(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix of links, the first row of its component."""
     first = np.arange(len(linked))
@@ -86,17 +92,34 @@ def _smallest_in_reach(linked: np.ndarray) -> np.ndarray:
     return first
 
 
+def _fit_plans(named: DataFrame, distinct: int, settings: EmbeddingSettings) -> dict[int, BucketPlan]:
+    """A plan for each dimension among the vectors with the smallest hashes. Only those below a cut-off are sorted."""
+    cut_off = min(2 * settings.sample_vectors * 2**64 // max(distinct, 1), 2**64 - 1) - 2**63
+    drawn = named.where(F.col("high") <= cut_off).dropDuplicates(["high"]).orderBy("high")
+    sample = drawn.limit(settings.sample_vectors).selectExpr("vector", "size(vector) AS dimension").toArrow()
+    dimensions, plans = sample["dimension"].to_numpy(), {}
+    for dimension in np.unique(dimensions).tolist():
+        units = _units(sample["vector"].filter(dimensions == dimension))
+        aims = settings.threshold, settings.miss, settings.bucket_rows
+        plans[dimension] = plan_buckets(units, distinct * len(units) / len(sample), *aims, settings.seed)
+    return plans
+
+
 class _Kernels:
-    """What runs in tasks. Rotations and hyperplanes follow from the seed, so none is broadcast."""
+    """What runs in tasks. Rotations and axes follow from the seed, so only the sample's centres are sent along."""
 
-    def __init__(self, settings: EmbeddingSettings, vectors: int) -> None:
-        self.settings = settings
-        self.tables, self.bits = settings.tables(vectors)
+    def __init__(self, settings: EmbeddingSettings, plans: dict[int, BucketPlan]) -> None:
+        self.settings, self.plans = settings, plans
         self._quantizers: dict[int, Quantizer] = {}
 
+    def _plan(self, dimension: int) -> BucketPlan:
+        """Vectors of a dimension too rare for the sample share one bucket."""
+        return self.plans.get(dimension) or BucketPlan(np.zeros(dimension))
+
     def _quantizer(self, dimension: int) -> Quantizer:
         if dimension not in self._quantizers:
-            self._quantizers = {dimension: Quantizer(dimension, self.settings.seed)}
+            growth = min(max(round(1 / self._plan(dimension).spread), 1), MOST_CODE_GROWTH)
+            self._quantizers = {dimension: Quantizer(dimension, self.settings.seed, growth * LEAST_CODE_BITS)}
         return self._quantizers[dimension]
 
     def index(self, arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,17 +127,17 @@ class _Kernels:
             dimensions = arrived["dimension"].to_numpy()
             for dimension in np.unique(dimensions).tolist():
                 rows = pa.table(arrived.filter(dimensions == dimension))
-                units = _units(rows["vector"])
-                codes, factors = self._quantizer(dimension).encode(units)
-                random = np.random.default_rng([self.settings.seed, dimension, 1])
-                planes = random.standard_normal((self.tables, dimension, self.bits))
-                buckets = np.column_stack([(units @ own > 0) @ (1 << np.arange(self.bits)) for own in planes])
+                plan = self._plan(dimension)
+                directions, distances = plan.residuals(_units(rows["vector"]))
+                codes, factors = self._quantizer(dimension).encode(directions)
+                factors = np.column_stack([factors, distances]).astype("<f4")
+                buckets = np.column_stack([plan.buckets(directions, table) for table in range(plan.tables)])
                 found = {
                     "id": rows["id"].combine_chunks(),
                     "dimension": rows["dimension"].combine_chunks(),
                     "codes": matrix_to_binary(codes).cast(pa.binary()),
                     "factors": matrix_to_binary(factors).cast(pa.binary()),
-                    "buckets": matrix_to_lists(buckets.astype(np.int32)),
+                    "buckets": matrix_to_lists(buckets),
                 }
                 yield pa.record_batch(found)
 
@@ -122,30 +145,40 @@ class _Kernels:
         """The rows in pairs that belong to this tile and may reach the threshold, and the symmetric matrix of pairs."""
         dimension, threshold = tile["dimension"][0].as_py(), self.settings.threshold
 
-        def least_estimates(errors: np.ndarray) -> np.ndarray:
-            margins = self.settings.standard_errors * standard_errors(errors, errors, dimension, threshold)
-            return threshold - slack - margins
+        def least_estimates(errors: np.ndarray, needed: np.ndarray) -> np.ndarray:
+            margins = standard_errors(errors, errors, dimension, np.clip(needed, 0, 1))
+            return needed - self.settings.standard_errors * margins
 
         codes, factors = matrix_from_binary(tile["codes"], "u1"), matrix_from_binary(tile["factors"], "<f4")
-        decoded = self._quantizer(dimension).decode(codes, factors)
+        decoded, distances = self._quantizer(dimension).decode(codes, factors[:, :2]), factors[:, 2]
         estimates, errors = estimate_products(decoded, decoded), error_squares(decoded)
         np.fill_diagonal(estimates, -np.inf)
         # Most rows are cleared by the widest bound of the tile, without working out a bound for each of their pairs.
-        rows = np.flatnonzero(estimates.max(axis=1) >= least_estimates(errors.max(axis=0, keepdims=True)) - slack)
-        suspects = np.triu(estimates[np.ix_(rows, rows)] >= least_estimates(errors[rows]))
+        lowest = _needed_cosines(distances.min(keepdims=True), threshold - 2 * slack)
+        rows = np.flatnonzero(estimates.max(axis=1) >= least_estimates(errors.max(axis=0, keepdims=True), lowest))
+        needed = _needed_cosines(distances[rows], threshold - slack)
+        suspects = np.triu(estimates[np.ix_(rows, rows)] >= least_estimates(errors[rows], needed))
         if tile["x"][0] != tile["y"][0]:
             part = tile["part"].to_numpy()[rows]
             suspects &= part[:, None] != part
         if tile["ball"].null_count < len(tile):
             ball, has_ball = tile["ball"].fill_null(0).to_numpy()[rows], tile["ball"].is_valid().to_numpy()[rows]
             suspects &= ~((ball[:, None] == ball) & has_ball[:, None] & has_ball)
-        for bucket in _matrix(tile["earlier"])[rows].T if len(rows) else ():
-            open_rows = np.flatnonzero(suspects.any(axis=1))
-            suspects[open_rows] &= bucket[open_rows, None] != bucket
         suspects |= suspects.T
         paired = suspects.any(axis=1)
         return rows[paired], suspects[np.ix_(paired, paired)]
 
+    def _clear_repeats(self, pairs: np.ndarray, units: np.ndarray, table: int) -> None:
+        """Unmark the pairs that share a bucket in a table before this one."""
+        plan = self._plan(units.shape[1])
+        directions = plan.residuals(units)[0]
+        for earlier in range(table):
+            rows = np.flatnonzero(pairs.any(axis=1))
+            if not len(rows):
+                return
+            buckets = plan.buckets(directions[rows], earlier)
+            pairs[np.ix_(rows, rows)] &= buckets[:, None] != buckets
+
     def screen(self, tile: pa.Table) -> pa.Table:
         rows = self._suspects(tile, ROUNDING)[0]
         return tile.take(rows) if len(rows) else tile[:0]
@@ -155,7 +188,8 @@ class _Kernels:
         tile = tile.sort_by("id")
         rows, linked = self._suspects(tile, 2 * ROUNDING)
         units, ids, copies = _units(tile["vector"])[rows], tile["id"].to_numpy()[rows], tile["copies"].to_numpy()[rows]
-        for row in range(len(ids)):
+        self._clear_repeats(linked, units, tile["table"][0].as_py())
+        for row in np.flatnonzero(linked.any(axis=1)):
             others = row + np.flatnonzero(linked[row, row:])
             linked[row, others] = linked[others, row] = units[others] @ units[row] >= self.settings.threshold
         found = pa.table({"a": ids, "b": ids[_smallest_in_reach(linked)], "links": linked @ copies})
@@ -206,7 +240,7 @@ def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
         "explode(sequence(0, parts - 1 + IF(ball = main, 0, main_parts))) AS other",
     )
     tile = [*BUCKET, "least(part, other) AS x", "greatest(part, other) AS y"]
-    return paired.selectExpr(*tile, "part", "id", "ball", "codes", "factors", "slice(buckets, 1, table) AS earlier")
+    return paired.selectExpr(*tile, "part", "id", "ball", "codes", "factors")
 
 
 def _ball_links(balls: DataFrame, copies: DataFrame) -> DataFrame:
@@ -237,7 +271,7 @@ def embedding_components(
     copies = materialize_summary(copies, "copies")
     distinct = named.join(copies.select("id", "copies"), "id").select("id", "copies", "vector")
 
-    kernels = _Kernels(settings, copies.count())
+    kernels = _Kernels(settings, _fit_plans(named, copies.count(), settings))
     coded = distinct.withColumn("dimension", F.size("vector")).mapInArrow(
         kernels.index, "id long, dimension int, codes binary, factors binary, buckets array<int>"
     )

@@ -5,6 +5,7 @@ import pytest
 
 from panelworks.llm import embedding_dedup
 from panelworks.llm.binary_codes import Quantizer, error_squares, estimate_products, standard_errors
+from panelworks.llm.direction_buckets import plan_buckets
 from panelworks.llm.embedding_dedup import EmbeddingSettings, embedding_components
 from tests.compare import assert_same_rows
 from tests.llm.corpus import components_of
@@ -32,6 +33,31 @@ def table(spark, vectors):
     return spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
 
 
+def leaning(directions, cosine):
+    """Unit vectors with a common direction added, so that unrelated ones have about this cosine."""
+    return np.column_stack([np.full(len(directions), math.sqrt(cosine)), math.sqrt(1 - cosine) * directions])
+
+
+def leaning_pairs(count, dimension, typical, cosine, random):
+    """Two matrices of leaning vectors, whose rows have this cosine with each other."""
+    directions = unit(random.standard_normal((count, dimension - 1)))
+    partners = at_cosine(directions, (cosine - typical) / (1 - typical), random)
+    return leaning(directions, typical), leaning(partners, typical)
+
+
+@pytest.fixture
+def placements(monkeypatch):
+    """How many rows are sent to tiles: by each run first for the screen, then for the exact cosines."""
+    counts, map_tiles = [], embedding_dedup.map_tiles
+
+    def watch(rows, *others):
+        counts.append(rows.count())
+        return map_tiles(rows, *others)
+
+    monkeypatch.setattr(embedding_dedup, "map_tiles", watch)
+    return counts
+
+
 @pytest.mark.parametrize(("dimension", "cosine"), [(16, 0.9), (64, 0.9), (64, 0.2)])
 def test_estimates_are_unbiased_with_the_stated_error(dimension, cosine):
     first = np.eye(dimension)[:1]
@@ -75,21 +101,48 @@ def test_groups_too_large_for_one_task_are_counted_exactly(spark):
     assert_same_rows(found, all_pairs_result(vectors))
 
 
-def test_a_tight_group_is_counted_exactly_without_tiling_its_pairs(spark, monkeypatch):
-    placements, map_tiles = [], embedding_dedup.map_tiles
-
-    def watch(rows, *others):
-        placements.append(rows.count())
-        return map_tiles(rows, *others)
-
-    monkeypatch.setattr(embedding_dedup, "map_tiles", watch)
+def test_a_tight_group_is_counted_exactly_without_tiling_its_pairs(spark, placements):
     random, settings = np.random.default_rng(4), EmbeddingSettings(miss=1e-7, tile_rows=50)
     others = unit(random.standard_normal((200, 32)))
     cosines = np.concatenate([np.full(1500, 0.995), random.uniform(0.88, 0.98, 12)])[:, None]
     near = at_cosine(np.tile(others[0], (len(cosines), 1)), cosines, random)
     vectors = random.permutation(np.vstack([others, near, near[:20]]))
     assert_same_rows(embedding_components(table(spark, vectors), settings), all_pairs_result(vectors))
-    assert placements[0] < 3 * settings.tables(len(vectors))[0] * len(vectors)
+    assert placements[0] < 51 * len(vectors)
+
+
+@pytest.mark.parametrize(("dimension", "typical"), [(8, 0), (64, 0), (64, 0.5), (64, 0.7), (256, 0.7)])
+def test_planned_tables_miss_few_pairs_at_the_threshold_and_keep_buckets_small(dimension, typical):
+    left, right = leaning_pairs(20_000, dimension, typical, 0.9, np.random.default_rng(5))
+    plan = plan_buckets(left[:1000], len(left), 0.9, 0.01, 256)
+    directions = [plan.residuals(side)[0] for side in (left, right)]
+    buckets = np.array([[plan.buckets(side, number) for side in directions] for number in range(plan.tables)])
+    assert (buckets[:, 0] == buckets[:, 1]).any(axis=0).mean() > 0.98
+    assert np.mean([np.bincount(own)[own].mean() for own in buckets[:, 0]]) < 2 * 256
+    assert [plan.buckets(row[None], 0)[0] for row in directions[0][:200]] == buckets[0, 0, :200].tolist()
+
+
+def test_vectors_with_a_common_direction_get_the_links_of_all_pairs(spark):
+    random = np.random.default_rng(6)
+    vectors = np.vstack(leaning_pairs(700, 64, 0.7, random.uniform(0.89, 0.92, (700, 1)), random))
+    vectors[:, 0] *= random.uniform(0.8, 1.2, len(vectors))
+    vectors = np.vstack([vectors, np.eye(64)[:1], -vectors[:3], -vectors[700:703]])
+    found = embedding_components(table(spark, vectors), EmbeddingSettings(miss=1e-7, bucket_rows=64))
+    assert_same_rows(found, all_pairs_result(vectors))
+
+
+def test_vectors_with_a_common_direction_are_recalled_far_below_the_cost_of_all_pairs(spark, placements):
+    for pairs in (2000, 8000):
+        left, right = leaning_pairs(2 * pairs, 64, 0.7, 0.900001, np.random.default_rng(7))
+        found = embedding_components(table(spark, np.vstack([left[:-1000], right[:1000]])))
+        assert found.where(f"vec_id - component_id = {2 * pairs - 1000}").count() >= 990
+    assert placements[2] < 7 * placements[0] and placements[3] < placements[2] / 4
+
+
+def test_a_dimension_that_the_sample_lacks_is_still_compared(spark):
+    rows = [(n, [1.0] * (2 + n // 2) + [n % 2 / 10]) for n in range(6)]
+    found = embedding_components(spark.createDataFrame(rows, SCHEMA), EmbeddingSettings(sample_vectors=1))
+    assert_same_rows(found, [(n, 1, n - n % 2, n % 2 == 0) for n in range(6)])
 
 
 def test_odd_rows_have_their_stated_results(spark):
