@@ -14,7 +14,7 @@ from panelworks.folders import materialize
 from panelworks.functions.sql import evaluated_once, plain_number, quoted
 from panelworks.functions.times import hour_step, parse_time
 from panelworks.operators.joins import lookup_join
-from panelworks.operators.partitions import spread
+from panelworks.operators.partitions import input_splits, spread
 
 SEPARATOR = ";"
 DECIMAL_MARK = ","
@@ -52,9 +52,12 @@ def export_cells(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
 
     Nothing is filtered. The time is null if it is not real, and the meter is null for the time's own field, so every
     line gives at least one row, even in a file without a header.
+
+    Lines are parsed where they are read. Only an input too small to give every core a split is dealt out first.
     """
     headers = meter_headers(lines) if headers is None else headers
-    dealt = spread(lines, "file_name", f"line_no DIV {_LINES_PER_RUN}")
+    fills_cores = input_splits(lines) >= lines.sparkSession.sparkContext.defaultParallelism
+    dealt = lines if fills_cores else spread(lines, "file_name", f"line_no DIV {_LINES_PER_RUN}")
     timed = _with_time(dealt).withColumn("step", hour_step("time"))
     line = ["file_name", "line_no", "time", "step"]
     cells = (
