@@ -81,6 +81,15 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     return uncut.join(long, "conv_id", "left_anti").unionByName(cut)
 
 
+def _opened_by(turns: DataFrame, role: str) -> DataFrame:
+    """Move each cut on to its part's first turn of ``role``, if it has one, so that an answer stays with its prompt."""
+    place = F.struct(*TURN_ORDER)
+    opening = F.min(F.when(F.col("role") == role, place)).over(Window.partitionBy(*PART))
+    part = F.when(place < opening, F.col("part") - 1).otherwise(F.col("part"))
+    later = _with_content(turns.where("part > 0")).withColumn("part", part)
+    return turns.where("part = 0").union(later.select(*turns.columns))
+
+
 def _prefix_hashes(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Each distinct turn's ``position`` from 1, the hash ``before`` it and, if it ends a part, that ``through`` it."""
     in_part = Window.partitionBy(*PART).orderBy(*TURN_ORDER)
@@ -120,6 +129,7 @@ def render_conversations(
     names: TurnColumns = TurnColumns(),
     trained_role: str = "assistant",
     turns_per_part: int = TURNS_PER_PART,
+    prompt_role: str = "user",
 ) -> DataFrame:
     """Render the maximal conversations of a log that has one row per turn.
 
@@ -127,6 +137,8 @@ def render_conversations(
     ``text`` and ``loss_spans``: where each turn of ``trained_role`` lies in the text with its closing mark, in code
     points from 0, the end excluded. A conversation of more than ``turns_per_part`` turns continues in further parts, so
     no task ever holds a whole one. A row with more than one part is a fragment: its context lies in the earlier ones.
+    Each cut moves on to the next turn of ``prompt_role`` if there is one before the following cut, so a part holds
+    fewer than twice ``turns_per_part`` turns.
 
     A null text is empty, a null role is "unknown", and a null turn number comes last. Rows without a conversation id
     belong to none. A repeated row counts once; different rows with one turn number all count, ordered by a digest of
@@ -139,7 +151,7 @@ def render_conversations(
     kept = _maximal(_prefix_hashes(turns, turns_per_part)).selectExpr("conv_id", "n_copies", n_parts)
     kept = kept.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
     # The join and the grouping share their keys, and so their shuffle.
-    placed = _with_content(turns.join(materialize(kept, "maximal"), PART))
+    placed = _with_content(_opened_by(turns, prompt_role).join(materialize(kept, "maximal"), PART))
     written = F.struct(
         *TURN_ORDER,
         F.concat(F.lit(template.before_role), "role", F.lit(template.before_text)).alias("head"),

@@ -54,6 +54,15 @@ def test_a_huge_conversation_is_hashed_across_tasks_and_rendered_in_parts(spark,
     assert "".join(row.text for row in parts) == "".join(f"[u]{turn};" for turn in range(1000))
 
 
+def test_a_cut_falls_before_a_prompt(spark):
+    roles = ["system", *["user", "assistant", "tool", "assistant"] * 5]
+    log = spark.createDataFrame([(1, turn, role, str(turn)) for turn, role in enumerate(roles)], CONVERSATIONS.schema)
+    parts = sorted(render_conversations(log, PLAIN, turns_per_part=7).collect())
+    assert [row[1:4] for row in parts] == [(0, 9, 3), (1, 8, 3), (2, 4, 3)]
+    assert all(row.text.startswith("[user]") for row in parts[1:])
+    assert "".join(row.text for row in parts) == "".join(f"[{role}]{turn};" for turn, role in enumerate(roles))
+
+
 @pytest.mark.parametrize("turns_per_part", [1, 4])
 def test_cut_and_uncut_conversations_collapse_into_each_other(spark, many_partitions, turns_per_part):
     draw = random.Random(5)
