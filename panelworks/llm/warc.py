@@ -182,5 +182,5 @@ def write_warc(
     )
     revisits = materialize_summary(_revisits(described, least_revisit_bytes), "revisits")
     # Pages are shuffled only if the revisits are too many to broadcast.
-    typed = described.join(revisits.hint("broadcast" if fits_broadcast(revisits) else "shuffle_hash"), "record", "left")
+    typed = described.join(revisits.hint("broadcast" if fits_broadcast(revisits) else "merge"), "record", "left")
     return write_table(typed.mapInArrow(write, "archive string, records long"), f"{target.path}/manifest")
