@@ -31,16 +31,23 @@ def _repeats(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nda
 class Measures:
     """One count per text of a batch under each attribute. A count is computed when it is first read."""
 
-    def __init__(self, texts: pa.Array) -> None:
-        self.texts = texts
+    def __init__(self, texts: pa.Array, places: np.ndarray | None = None) -> None:
+        self._batch = texts
+        self._places = np.arange(len(texts)) if places is None else places
 
     def __len__(self) -> int:
-        return len(self.texts)
+        return len(self._places)
+
+    @cached_property
+    def texts(self) -> pa.Array:
+        return self._batch if len(self) == len(self._batch) else self._batch.take(self._places)
 
     def subset(self, keep: np.ndarray) -> Measures:
-        """The marked texts, with the counts that are already known."""
-        kept = Measures(self.texts.filter(pa.array(keep)))
+        """The marked texts, with the words and counts that are already known."""
+        kept = Measures(self._batch, self._places[keep])
         vars(kept).update({name: known[keep] for name, known in vars(self).items() if isinstance(known, np.ndarray)})
+        if "words" in vars(self):
+            kept.words = self.words.subset(keep)
         return kept
 
     def ratio(self, part: str, whole: str) -> np.ndarray:

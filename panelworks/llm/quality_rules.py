@@ -75,15 +75,19 @@ def plan_cascade(
     text: str = "text",
     sample: SampleSize = PROFILE_SAMPLE,
 ) -> list[Step]:
-    """Time every rule on its own over a sample, on the executors, and order them. Without rows the order stays."""
+    """Time every rule over a sample, on the executors, and order them. Without rows the order stays.
+
+    A cascade splits each text into words once, whatever its order, so a rule is charged only what it adds to that.
+    """
     verdicts = [f"rejected_{place}" for place in range(len(rules))]
     times = [f"seconds_{place}" for place in range(len(rules))]
 
     def profile(texts: pa.Array) -> dict[str, np.ndarray]:
-        found = {}
+        found, split = {}, Measures(texts)
+        every_text = np.ones_like(split.n_words, bool)
         for rule, verdict, seconds in zip(rules, verdicts, times):
             began = time.thread_time()
-            found[verdict] = rule.rejects(Measures(texts))
+            found[verdict] = rule.rejects(split.subset(every_text))
             found[seconds] = np.full(len(texts), (time.thread_time() - began) / len(texts))
         return found
 

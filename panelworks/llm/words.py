@@ -40,6 +40,10 @@ class Words:
             in_word = within(self.data | 32, "a", "z") | within(self.data, "0", "9") | (self.data > 127)
             self.data = np.where(in_word, self.data, np.uint8(ord(" ")))
 
+    def subset(self, keep: np.ndarray) -> Words:
+        """The marked texts, which are neither copied nor split again."""
+        return _SomeWords(self, np.flatnonzero(keep))
+
     def count_bytes(self, marked: np.ndarray) -> np.ndarray:
         """How many of each text's bytes are marked."""
         return np.diff(np.searchsorted(np.flatnonzero(marked), self.bounds))
@@ -93,3 +97,29 @@ class Words:
             rolled *= ODD_MULTIPLIER
             rolled += self.hashes[place : place + total]
         return mix(rolled[first_words]), first_words
+
+
+class _SomeWords(Words):
+    """The texts at some ``places`` of a batch. The other texts' bytes stay in ``data``, but hold no words."""
+
+    def __init__(self, whole: Words, places: np.ndarray) -> None:
+        self._whole, self._places = whole, places
+        self.data, self.bounds = whole.data, np.append(whole.bounds[places], len(whole.data))
+
+    def subset(self, keep: np.ndarray) -> Words:
+        return _SomeWords(self._whole, self._places[keep])
+
+    def count_bytes(self, marked: np.ndarray) -> np.ndarray:
+        return self._whole.count_bytes(marked)[self._places]
+
+    @cached_property
+    def spans(self) -> tuple[np.ndarray, np.ndarray]:
+        kept = np.zeros(len(self._whole.counts), bool)
+        kept[self._places] = True
+        own = np.repeat(kept, self._whole.counts)
+        starts, lengths = self._whole.spans
+        return starts[own], lengths[own]
+
+    @cached_property
+    def word_bounds(self) -> np.ndarray:
+        return bounds_of(self._whole.counts[self._places])

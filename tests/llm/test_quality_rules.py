@@ -10,6 +10,7 @@ from panelworks.llm.batches import balanced_slices
 from panelworks.llm.measures import Measures
 from panelworks.llm.quality_rules import STANDARD_RULES, Rule, apply_cascade, first_rejection, order_rules, plan_cascade
 from panelworks.llm.samples import SampleSize, sample_texts
+from panelworks.llm.words import Words
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, junk, prose
 
@@ -51,6 +52,28 @@ def test_any_texts_are_measured_as_plain_python_measures_them(texts):
     assert_plain_measures(texts)
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.tuples(st.text("ab \n\r.É#7A\x00", max_size=40), st.integers(0, 3)), max_size=8))
+def test_the_texts_that_are_left_are_measured_as_if_they_were_alone(marked):
+    texts, marks = zip(*marked, ("a b a\na b a", 2), ("b\nb", 1))
+    measures, marks = Measures(pa.array(texts)), np.array(marks)
+    assert len(measures.n_words) == len(texts)
+    left = measures.subset(marks > 0).subset(marks[marks > 0] > 1)
+    expected = [plain_measures(text) for text, mark in zip(texts, marks) if mark > 1]
+    for name in plain_measures(""):
+        assert getattr(left, name).tolist() == [counts[name] for counts in expected], name
+
+
+def test_a_cascade_splits_its_texts_once_and_hashes_only_the_words_that_are_left(monkeypatch):
+    splits, hashed, split, windows = [], [], Words.__init__, Words.windows
+    monkeypatch.setattr(Words, "__init__", lambda words, texts: splits.append(len(texts)) or split(words, texts))
+    monkeypatch.setattr(Words, "windows", lambda words, size: hashed.append(len(words.hashes)) or windows(words, size))
+    texts = ["short", "#$% " * 500, prose(1), "LOUD " * 500]
+    rules = sorted(STANDARD_RULES, key=lambda rule: rule.name == "repeated_phrases")
+    assert first_rejection(Measures(pa.array(texts)), rules).tolist() == [0, 1, -1, 4]
+    assert splits == [4] and hashed == [len(WORD.findall(prose(1)))]
+
+
 def test_rules_are_ordered_by_rejection_per_cost_among_the_texts_that_reach_them():
     rules = [Rule(name, None) for name in ("slow", "cheap", "shadowed", "idle")]
     outcomes = {(True, False, False, False): 50, (False, True, True, False): 20, (False, False, False, False): 30}
