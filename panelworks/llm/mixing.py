@@ -22,6 +22,7 @@ from panelworks.folders import materialize
 from panelworks.functions.sql import array_of, small_table
 from panelworks.llm.batches import column, whole_row
 from panelworks.llm.scans import hash_bucket, running_totals, shuffle_partitions
+from panelworks.operators.joins import fits_broadcast
 
 logger = logging.getLogger(__name__)
 
@@ -210,6 +211,36 @@ def _schedule_quotas(drawn: DataFrame, quotas: DataFrame, block_size: int) -> Da
     )
 
 
+def _draws(source: str, size: str | None, id_column: str, seed: int) -> list[Column]:
+    return [_source_key(source), _size(size).alias("size"), F.xxhash64(F.lit(seed), column(id_column)).alias("draw")]
+
+
+def _in_slot_order(drawn: DataFrame, quotas: DataFrame, block_size: int) -> DataFrame:
+    """The ``row`` of each selected document in the order of the schedule, which is made without the rows.
+
+    Each output partition holds one ``run`` of slots. A source's slots rise with its draws, so a few ranges of draws
+    route every row straight to its partition, where it meets its slot. If draws repeat, or the ranges are too many to
+    broadcast, the rows go through the scheduling themselves and are sorted afterwards.
+    """
+    spark = drawn.sparkSession
+    draws = materialize(drawn.drop("row"), "draws")
+    if draws.groupBy("key", "draw").count().where("count > 1").isEmpty():
+        places = _schedule_quotas(draws.withColumn("row", F.struct("key", "draw")), quotas, block_size)
+        places = materialize(places.where("selected").select("row.*", "slot", "place"), "places")
+        runs, last_slot = shuffle_partitions(spark), places.agg(F.max("slot")).first()[0] or 0
+        places = places.withColumn("run", F.expr(f"int(slot div {last_slot // runs + 1})"))
+        cell = F.struct("key", hash_bucket(spark, F.col("draw")).alias("bucket"))
+        routes = places.groupBy(cell.alias("route"), "run").agg(F.min("draw").alias("low"), F.max("draw").alias("high"))
+        if fits_broadcast(routes := materialize(routes, "routes")):
+            on_route = (cell == F.col("route")) & F.expr("draw BETWEEN low AND high")
+            routed = drawn.join(F.broadcast(routes), on_route).select("run", "key", "draw", "row")
+            met = routed.unionByName(places, allowMissingColumns=True).repartitionById(runs, "run")
+            document = Window.partitionBy("run").orderBy("key", "draw", F.col("slot").asc_nulls_last())
+            placed = met.withColumn("order", F.lag(F.struct("slot", "place")).over(document)).where("slot IS NULL")
+            return placed.sortWithinPartitions("order.slot", "order.place")
+    return _schedule_quotas(drawn, quotas, block_size).where("selected").orderBy("slot", "place")
+
+
 def schedule_sources(
     documents: DataFrame,
     weights: Weights,
@@ -237,8 +268,7 @@ def schedule_sources(
     """
     quotas = weights if isinstance(weights, DataFrame) else target_quotas(documents, weights, None, source, size)
     row, unpacked = whole_row(documents, without=ADDED)
-    measures = _size(size).alias("size"), F.xxhash64(F.lit(seed), column(id_column)).alias("draw")
-    drawn = documents.select(row, _source_key(source), *measures)
+    drawn = documents.select(row, *_draws(source, size, id_column, seed))
     return _schedule_quotas(drawn, quotas, block_size).select(*unpacked, *ADDED)
 
 
@@ -251,9 +281,12 @@ def mix_sources(
     id_column: str = "doc_id",
     seed: int = 0,
 ) -> DataFrame:
-    """The rows that ``schedule_sources`` selects, in the order of its slots, with just the columns they came with."""
+    """The rows that ``schedule_sources`` selects, in the order of its slots, with just the columns they came with.
+
+    Only selected rows are shuffled, and only once. It takes two shuffles if an id repeats within a source, or if a few
+    numbers for each source and shuffle partition are too much to broadcast.
+    """
+    quotas = weights if isinstance(weights, DataFrame) else target_quotas(documents, weights, None, source, size)
     row, unpacked = whole_row(documents)
-    keys = column(source).alias("source"), _size(size).alias("size"), column(id_column).alias("id")
-    packed = documents.select(row, *keys)
-    scheduled = schedule_sources(packed, weights, block_size, "source", "size", "id", seed)
-    return scheduled.where("selected").orderBy("slot", "place").select(*unpacked)
+    drawn = documents.select(row, *_draws(source, size, id_column, seed))
+    return _in_slot_order(drawn, quotas, block_size).select(*unpacked)
