@@ -3,6 +3,8 @@
 All but the last return their input's columns, whatever these are called. Every step accepts nulls in any column, texts
 of any length, repeated rows and an empty table, with the result that its operator documents. ``tables`` is the folder
 of the input tables, which none of these steps needs.
+
+The steps give the session the ``TEXT_BATCHES`` settings, unless it has values of its own for them.
 """
 
 from __future__ import annotations
@@ -26,10 +28,20 @@ from panelworks.sources.tables import read_table
 
 NEAR_COPIES = MinHashSettings(shingle_words=5, threshold=0.8)
 RUN_FILE = "run.json"
+# Spark's own batch sizes suit short rows. With whole texts, each task would hold several copies of 64 MB outside the
+# JVM's heap on their way to Python, and 4,096 texts at a time inside it.
+TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": "512"}
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
+def use_text_batches(spark: SparkSession) -> None:
+    """Apply the ``TEXT_BATCHES`` that the session leaves open. They stay, as a step's result is computed only later."""
+    for name, value in TEXT_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def _where_kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     row, unpacked = whole_row(docs)
     return judge(docs.select(row, "text")).where("kept").select(*unpacked)
@@ -37,16 +49,19 @@ def _where_kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> Dat
 
 def keep_classified_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop what a classifier, trained on these very documents, scores below 0.5, as null and empty texts are."""
+    use_text_batches(spark)
     return _where_kept(docs, lambda rows: score_quality(rows, fit_quality_model(rows)))
 
 
 def keep_passing_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop what a standard quality rule rejects, which includes null and empty texts."""
+    use_text_batches(spark)
     return _where_kept(docs, lambda rows: apply_cascade(rows, plan_cascade(rows)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Documents without words or without an id stay."""
+    use_text_batches(spark)
     return drop_near_duplicates(docs, NEAR_COPIES)
 
 
@@ -55,6 +70,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
     The schedule is the order of the result's rows. Null sources count as one.
     """
+    use_text_batches(spark)
     row, unpacked = whole_row(docs)
     sized = docs.select(row, "doc_id", "source", F.octet_length("text").alias("n_bytes"))
     return mix_sources(sized, tempered_weights(sized, size="n_bytes"), BLOCK_BYTES, size="n_bytes").select(*unpacked)
@@ -76,6 +92,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
     Sequences follow the order of the documents, window by window, so reading them by id replays the mixture.
     """
+    use_text_batches(spark)
     packed = pack_documents(
         docs, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT, order=_row_order(docs), window_pieces=WINDOW_PIECES
     )
