@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.sql import quoted
 from panelworks.operators.partitions import estimated_bytes
+from panelworks.panel import PanelSpec
 from panelworks.session import byte_setting
 
 # A key is hot if it holds more than one of this many pieces of an average task, and more than the least piece.
 PIECES_PER_TASK = 4
 LEAST_PIECE_ROWS = 10_000
 STREAM_SALTS = 16
+# The most steps of one series that meet its totals in the same task.
+STRETCH_STEPS = 65_536
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -80,6 +83,21 @@ def lookup_join(
     return split.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_series_totals(panel: DataFrame, spec: PanelSpec, totals: Mapping[str, Column]) -> DataFrame:
+    """Add aggregates over each row's whole series, as a window would, but without putting a series into one task.
+
+    The totals are combined where the rows lie, and one copy of them goes to each stretch of the series that has rows.
+    A null id or step counts as a value of its own, and columns named like the totals are replaced. ``panel`` is read
+    twice.
+    """
+    stretch = F.floor(F.col(spec.index) / STRETCH_STEPS).alias("_number")
+    keyed = panel.withColumn("_stretch", F.struct(*spec.series, stretch))
+    named = (total.alias(name) for name, total in totals.items())
+    wholes = keyed.groupBy(*spec.series).agg(F.collect_set("_stretch").alias("_stretches"), *named)
+    copies = wholes.select(F.explode("_stretches").alias("_stretch"), *totals)
+    return keyed.drop(*totals).join(copies, "_stretch").drop("_stretch")
+
+
 def value_as_of(probes: DataFrame, values: DataFrame, ids: Sequence[str], time: str, value: str) -> DataFrame:
     """For each distinct id and time of ``probes``, the id's latest ``value`` at or before that time, else null.
 

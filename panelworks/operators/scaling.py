@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.sql import quoted, with_expressions
 from panelworks.functions.transforms import PLAIN, Transformation
+from panelworks.operators.joins import with_series_totals
 from panelworks.operators.numbering import exact_medians, number_distinct_rows
 from panelworks.panel import PanelSpec
 
@@ -22,16 +23,15 @@ def _to_scales(moments: DataFrame) -> DataFrame:
     return with_expressions(moments.where("_mean IS NOT NULL"), scales, drop=_MOMENTS)
 
 
-def _with_moments(panel: DataFrame, spec: PanelSpec, value: Column) -> DataFrame:
-    series = Window.partitionBy(*spec.series)
-    moments = {name: moment("_value").over(series) for name, moment in _MOMENTS.items()}
-    return panel.withColumn("_value", value).withColumns(moments).drop("_value")
-
-
 def zscore_by_series(panel: DataFrame, spec: PanelSpec, name: str = "z") -> DataFrame:
-    """Add the target's distance from its series' mean in sample standard deviations; null for a constant series."""
+    """Add the target's distance from its series' mean in sample standard deviations; null for a constant series.
+
+    One pass and one window suit short series, such as a sheet's rows. ``group_normalize`` takes series of any length.
+    """
+    series = Window.partitionBy(*spec.series)
+    moments = {column: moment(spec.target).over(series) for column, moment in _MOMENTS.items()}
     score = f"IF({_IS_CONSTANT}, NULL, ({quoted(spec.target)} - _mean) / _deviation)"
-    return with_expressions(_with_moments(panel, spec, F.col(spec.target)), {name: score}, drop=_MOMENTS)
+    return with_expressions(panel.withColumns(moments), {name: score}, drop=_MOMENTS)
 
 
 def fit_scales(
@@ -51,10 +51,11 @@ def group_normalize(
 ) -> DataFrame:
     """Add ``center`` and ``scale``, fitted on the steps up to ``cutoff`` alone, and the standardized target ``z``.
 
-    Series without such steps are left out.
+    Series without such steps are left out. A long series stays spread over many tasks.
     """
     value = transformation.forward(F.col(spec.target))
-    scaled = _to_scales(_with_moments(panel, spec, F.when(F.col(spec.index) <= cutoff, value)))
+    training = F.when(F.col(spec.index) <= cutoff, value)
+    scaled = _to_scales(with_series_totals(panel, spec, {name: moment(training) for name, moment in _MOMENTS.items()}))
     return scaled.withColumn("z", (value - F.col("center")) / F.col("scale"))
 
 

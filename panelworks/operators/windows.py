@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.functions.sql import array_of, quoted, with_expressions
 from panelworks.operators.joins import lookup_join
+from panelworks.operators.joins import with_series_totals
 from panelworks.operators.partitions import partition_for_growth
 from panelworks.operators.series import time_bounds
 from panelworks.panel import PanelSpec, WindowShape
@@ -158,7 +159,7 @@ def prediction_windows(panel: DataFrame, spec: PanelSpec, shape: WindowShape) ->
     Gives ``first_prediction_idx``, ``encoder_length``, ``history`` and ``target``. Series that are too short give none.
     """
     ids, index = list(map(quoted, spec.series)), quoted(spec.index)
-    ended = panel.withColumn("_last", F.max(spec.index).over(Window.partitionBy(*spec.series)))
+    ended = with_series_totals(panel, spec, {"_last": F.max(spec.index)})
     values = f"sort_array(collect_list(struct({index}, {quoted(spec.target)} AS value))).value AS values"
     tails = ended.where(f"{index} > _last - {shape.longest}").groupBy(*spec.series, "_last")
     tails = tails.agg(F.expr(values), F.expr(f"int(count(*)) - {shape.horizon} AS encoder_length"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelworks import PanelSpec, WindowShape
-from panelworks.operators import gaps
+from panelworks.operators import gaps, joins
 from panelworks.operators.baseline import backtest_naive_forecast
 from panelworks.operators.joins import value_as_of
 from panelworks.operators.series import StepRange
@@ -73,6 +73,17 @@ def test_the_latest_value_is_found_across_empty_months(spark, series):
     assert_same_rows(found, [(*probe, seen[-1]) for probe, seen in zip(probes, earlier)])
 
 
+@pytest.mark.parametrize("length", [1, 7, 1000])
+def test_every_row_meets_the_totals_of_its_whole_series(spark, monkeypatch, settings, series, length):
+    monkeypatch.setattr(joins, "STRETCH_STEPS", length)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1" if length == 7 else "10m")
+    whole = series | {"undated": {None: 1.0, 4: 2.0}}
+    panel = as_panel(spark, whole).withColumn("mean", F.lit("replaced"))
+    found = joins.with_series_totals(panel.union(panel), SPEC, {"mean": F.avg("y"), "size": F.count("*")})
+    totals = {name: (fmean(values.values()), 2 * len(values)) for name, values in whole.items()}
+    assert_same_rows(found, [(name, *point, *totals[name]) for name in whole for point in whole[name].items()] * 2)
+
+
 def test_a_year_of_daily_origins_copies_a_row_eight_times_at_most(spark):
     origins, panel = range(-2400, 265 * 24, 24), spark.range(-3000, 7000).selectExpr("'a' AS id", "id AS step")
     windows = around_origins(panel, SPEC, [*origins, origins[0]], 168, 24)
@@ -106,3 +117,12 @@ def test_a_meter_of_a_thousand_years_is_averaged_and_previewed(spark, mistyped_t
     assert_same_rows(meters.meter_mean_usage(spark, mistyped_tables), [("m", 250 * 24, 0.0)])
     preview = meters.sorted_panel_preview(spark, mistyped_tables, 2).selectExpr("pos", "string(date)", "power_usage")
     assert_same_rows(preview, [(1, "1024-02-28 00:00:00", 1.5), (2, "1024-02-28 01:00:00", 0.0)])
+
+
+def test_a_meter_of_a_thousand_years_is_scaled_by_many_tasks(spark, settings, mistyped_tables, many_partitions):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scaled = meters.meter_softplus_scaling(spark, mistyped_tables)
+    tasks = scaled.groupBy(F.spark_partition_id(), "center", "scale").count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert sum(sizes) == HOURS_SINCE_MISTYPED + 1 and max(sizes) < sum(sizes) / 4
+    assert len({(task.center, task.scale) for task in tasks}) == 1
