@@ -211,6 +211,31 @@ def test_no_task_holds_an_archive_or_a_member_whole(monkeypatch, tmp_path, fetch
     assert for_directories < 20_000 and (outer is deflated or sum(fetched) < 1.01 * len(day))
 
 
+class SparseFile(io.FileIO):
+    """Leaves a hole in place of each ``HOLE``, so that a huge file takes next to no room."""
+
+    HOLE = bytes(16 << 20)
+
+    def write(self, data):
+        if data is not self.HOLE:
+            return super().write(data)
+        self.seek(len(data), io.SEEK_CUR)
+        return len(data)
+
+
+def test_members_beyond_four_gigabytes_of_an_archive_are_read(spark, tmp_path):
+    with SparseFile(tmp_path / "huge.zip", "w") as file, zipfile.ZipFile(file, "w") as archive:
+        archive.writestr("1.csv", day_file(1, 10), zipfile.ZIP_DEFLATED)
+        with archive.open("filler.bin", "w", force_zip64=True) as filler:
+            for _ in range(2**32 // len(SparseFile.HOLE) + 1):
+                filler.write(SparseFile.HOLE)
+        archive.writestr("2.csv", day_file(2, 20), zipfile.ZIP_DEFLATED)
+        archive.writestr("in.zip", deflated(("3.csv", day_file(3, 30))))
+    assert (tmp_path / "huge.zip").stat().st_size > 2**32
+    members = downloads.zip_folder_rows(spark, str(tmp_path)).groupBy("member_name").count()
+    assert_same_rows(members, [("1.csv", 10), ("2.csv", 20), ("3.csv", 30)])
+
+
 def test_a_failure_of_the_storage_is_not_taken_for_a_broken_archive(tmp_path):
     with pytest.raises(StorageError):
         ArchiveReader().check((tmp_path / "unreachable.zip").as_uri(), None, None)
