@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.folders import materialize
 from panelworks.llm.batches import column
-from panelworks.llm.scans import XOR, running_totals
+from panelworks.llm.scans import running_totals
 
 UNKNOWN_ROLE = "unknown"
 TURNS_PER_PART = 1024
@@ -90,6 +90,24 @@ def _opened_by(turns: DataFrame, role: str) -> DataFrame:
     return turns.where("part = 0").union(later.select(*turns.columns))
 
 
+def _across_parts(prefixes: DataFrame, turns_per_part: int) -> DataFrame:
+    """Extend hashes that begin anew in each part to the start of their conversation. Only cut ones are shuffled."""
+    later = prefixes.where("part > 0")
+    if later.isEmpty():
+        return prefixes
+    so_far = Window.partitionBy("conv_id").orderBy("position")
+    carried = (F.bit_xor(f"through.{half}").over(so_far).alias(half) for half in HALVES)
+    full_parts = prefixes.where(F.col("position") % turns_per_part == 0)
+    openings = full_parts.select("conv_id", (F.col("part") + 1).alias("part"), *carried)
+
+    def extended(name: str) -> Column:
+        halves = (F.col(f"{name}.{half}").bitwiseXOR(F.col(half)).alias(half) for half in HALVES)
+        return F.when(F.col(name).isNotNull(), F.struct(*halves)).alias(name)
+
+    continued = later.join(openings, PART).select(*PART, "position", extended("before"), extended("through"))
+    return prefixes.where("part = 0").union(materialize(continued, "continued"))
+
+
 def _prefix_hashes(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Each distinct turn's ``position`` from 1, the hash ``before`` it and, if it ends a part, that ``through`` it."""
     in_part = Window.partitionBy(*PART).orderBy(*TURN_ORDER)
@@ -97,10 +115,12 @@ def _prefix_hashes(turns: DataFrame, turns_per_part: int) -> DataFrame:
     earlier = F.col("part").cast("bigint") * turns_per_part
     numbered = distinct.withColumn("position", earlier + F.row_number().over(in_part))
     own = {half: F.xxhash64("position", f"content_{half}") for half in HALVES}
-    rolled = running_totals(numbered, *PART, TURN_ORDER, own, XOR)
+    so_far = in_part.rowsBetween(Window.unboundedPreceding, 0)
+    rolled = numbered.withColumns({half: F.bit_xor(own[half]).over(so_far) for half in HALVES})
     before = F.struct(*(F.col(half).bitwiseXOR(own[half]).alias(half) for half in HALVES))
     through = F.when(F.lead("position").over(in_part).isNull(), F.struct(*HALVES))
-    return materialize(rolled.select(*PART, "position", before.alias("before"), through.alias("through")), "prefixes")
+    within = materialize(rolled.select(*PART, "position", before.alias("before"), through.alias("through")), "prefixes")
+    return _across_parts(within, turns_per_part)
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:

@@ -6,25 +6,12 @@ each bucket, and a second one over the buckets' totals supplies what came before
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from operator import add
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-class Total(NamedTuple):
-    """An aggregate whose neutral value is 0, and the same operation on two values."""
-
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-SUM = Total(F.sum, add)
-XOR = Total(F.bit_xor, lambda left, right: left.bitwiseXOR(right))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -40,7 +27,6 @@ def running_totals(
     bucket: str,
     order: Sequence[str],
     values: Mapping[str, Column],
-    total: Total = SUM,
 ) -> DataFrame:
     """Add, for each of ``values``, its total over the group's rows up to and including this one.
 
@@ -49,9 +35,7 @@ def running_totals(
     """
     earlier = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(group, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    buckets = rows.groupBy(group, bucket).agg(*(total.aggregate(value).alias(name) for name, value in values.items()))
-    before = [F.coalesce(total.aggregate(F.col(name)).over(earlier), F.lit(0)).alias(name) for name in values]
+    buckets = rows.groupBy(group, bucket).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    before = [F.coalesce(F.sum(F.col(name)).over(earlier), F.lit(0)).alias(name) for name in values]
     started = rows.join(buckets.select(group, bucket, *before), [group, bucket])
-    return started.withColumns(
-        {name: total.combine(F.col(name), total.aggregate(value).over(so_far)) for name, value in values.items()}
-    )
+    return started.withColumns({name: F.col(name) + F.sum(value).over(so_far) for name, value in values.items()})

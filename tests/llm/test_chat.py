@@ -54,6 +54,18 @@ def test_a_huge_conversation_is_hashed_across_tasks_and_rendered_in_parts(spark,
     assert "".join(row.text for row in parts) == "".join(f"[u]{turn};" for turn in range(1000))
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 2])
+def test_snapshots_collapse_alike_wherever_conversations_are_cut(spark, turns_per_part):
+    draw = random.Random(5)
+    chats = ["".join(draw.choices("ab", k=draw.randint(1, 7))) for _ in range(80)]
+    rows = [(number, place, "u", text) for number, chat in enumerate(chats) for place, text in enumerate(chat)]
+    log, found = spark.createDataFrame(rows, CONVERSATIONS.schema), {}
+    for row in sorted(render_conversations(log, PLAIN, turns_per_part=turns_per_part).collect()):
+        found[row.conv_id] = found.get(row.conv_id, "") + "".join(re.findall("[ab]", row.text))
+    prefixes = {chat[:length] for chat in chats for length in range(len(chat))}
+    assert found == {chats.index(chat): chat for chat in set(chats) - prefixes}
+
+
 def test_a_cut_falls_before_a_prompt(spark):
     roles = ["system", *["user", "assistant", "tool", "assistant"] * 5]
     log = spark.createDataFrame([(1, turn, role, str(turn)) for turn, role in enumerate(roles)], CONVERSATIONS.schema)
