@@ -172,6 +172,13 @@ def test_stages_keep_clashing_columns_and_only_deduplication_drops_repeated_rows
     assert stages.pack_sequences(spark, rows, "").count() == 6
 
 
+def test_stages_shrink_the_batches_unless_the_session_chose_their_size(spark):
+    session, (arrow_bytes, parquet_rows) = spark.newSession(), stages.TEXT_BATCHES
+    session.conf.set(parquet_rows, "77")
+    assert stages.keep_passing_rules(session, documents(session, [prose(1), None]), "").count() == 1
+    assert (session.conf.get(arrow_bytes), session.conf.get(parquet_rows)) == ("4m", "77")
+
+
 def test_the_pipeline_and_the_toxicity_query_accept_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     queries.LABELS.empty(spark).write.parquet(str(tmp_path / "labels.parquet"))
