@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.forecasting.inputs import Encoded, Windows, median_of_present
+from panelworks.forecasting.inputs import Encoded, Histories, median_of_present
 from panelworks.forecasting.model import QuantileForecaster
 from panelworks.forecasting.prediction import history_segments
 from panelworks.forecasting.training import MEDIAN_PLACE
@@ -21,7 +21,7 @@ from panelworks.functions.sql import array_of, literal
 
 # Per step unit: the calendar input whose cycle the slots of effects divide.
 _EFFECT_CYCLES = {"hour": "day_of_week", "month": "month"}
-_Withhold = Callable[[Windows, Encoded], Iterator[tuple[Windows, Encoded]]]
+_Withhold = Callable[[Histories, Encoded], Iterator[tuple[Histories, Encoded]]]
 
 
 def _forecast_shifts(model: QuantileForecaster, panel: DataFrame, origin: int, withhold: _Withhold) -> DataFrame:
@@ -30,8 +30,8 @@ def _forecast_shifts(model: QuantileForecaster, panel: DataFrame, origin: int, w
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for windows in encoder.windows(batch):
-                encoded = encoder.encode(windows)
+            for block in encoder.windows(batch):
+                windows, encoded = block.histories(), encoder.encode(block)
                 full = encoder.forecast(windows, encoded, weights)
                 shifts = [np.abs(encoder.forecast(*less, weights) - full).sum() for less in withhold(windows, encoded)]
                 yield pa.record_batch(
@@ -54,7 +54,7 @@ def _forecast_shifts(model: QuantileForecaster, panel: DataFrame, origin: int, w
     )
 
 
-def _as_unseen(windows: Windows, typical: tuple[float, float] | None) -> Windows:
+def _as_unseen(windows: Histories, typical: tuple[float, float] | None) -> Histories:
     """The windows standardized by the ``typical`` center and scale, or else by their own histories."""
     history, profile = (part * windows.scale + windows.center for part in (windows.history, windows.profile))
     own = np.nanmean(history, 1, keepdims=True), np.nanstd(history, 1, ddof=1, keepdims=True)
@@ -74,7 +74,7 @@ def feature_importance(model: QuantileForecaster, panel: DataFrame, origin: int)
     columns, typical = encoder.input_names(), model.typical_scale if encoder.settings.median_for_unseen else None
     groups = [name for name in dict.fromkeys(columns.tolist()) if name != "intercept"]
 
-    def withhold(windows: Windows, encoded: Encoded) -> Iterator[tuple[Windows, Encoded]]:
+    def withhold(windows: Histories, encoded: Encoded) -> Iterator[tuple[Histories, Encoded]]:
         common = encoder.common_effect(windows)
         bases = {"history": windows.effect, _EFFECT_CYCLES[spec.unit]: encoded.base - common}
         for group in groups:
@@ -98,7 +98,7 @@ def history_importance(model: QuantileForecaster, panel: DataFrame, origin: int)
     """The importance of each history step, withheld by making it a gap. ``relative_time_idx`` is -1 at the origin."""
     encoder, length, season = model.encoder, model.shape.history, model.encoder.settings.season
 
-    def withhold(windows: Windows, encoded: Encoded) -> Iterator[tuple[Windows, Encoded]]:
+    def withhold(windows: Histories, encoded: Encoded) -> Iterator[tuple[Histories, Encoded]]:
         for place in range(length):
             history, profile, phase = windows.history.copy(), windows.profile.copy(), place % season
             history[:, place] = np.nan
