@@ -22,7 +22,7 @@ from panelworks.operators.cleaning import TYPE_RULES, cast_by_name, check_rows
 from panelworks.operators.joins import lookup_join
 from panelworks.operators.partitions import flat_map
 from panelworks.operators.placement import cut_oversized
-from panelworks.session import temporary_settings
+from panelworks.session import FILE_BATCHES, temporary_settings
 from panelworks.sources.decoding import BLOCK_COLUMNS, text_blocks
 from panelworks.sources.deliveries import IS_CSV, current_deliveries, is_listing, list_deliveries, with_source_file
 from panelworks.sources.ranges import stored_blocks, stored_records
@@ -75,6 +75,12 @@ def scan_deliveries(deliveries: DataFrame) -> DataFrame:
     return parse_blocks(cut_oversized(deliveries, size, to_blocks, ["delivery_id"]))
 
 
+def _per_file(summaries: DataFrame, label: str) -> DataFrame:
+    """Compute a row per file now, while the files can be handed to Python a few at a time."""
+    with temporary_settings(summaries.sparkSession, FILE_BATCHES):
+        return materialize(summaries, label)
+
+
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per delivery: whether it can be loaded, its encoding, and its ragged rows, invalid rows and missing counts."""
     scan = check_rows(scan_deliveries(current_deliveries(deliveries)), "date", "hour")
@@ -89,7 +95,7 @@ def audit_deliveries(deliveries: DataFrame) -> DataFrame:
         f"sum(CASE WHEN line IS NOT NULL THEN {n} WHEN status = 'ok' THEN 0 END) AS {name}"
         for name, n in per_line.items()
     )
-    read = scan.groupBy("delivery_id", "status", "encoding").agg(*map(F.expr, counts))
+    read = _per_file(scan.groupBy("delivery_id", "status", "encoding").agg(*map(F.expr, counts)), "audit")
     status = f"coalesce(status, IF({IS_CSV}, 'superseded', 'not_csv')) AS status"
     audited = deliveries.select("delivery_id", "file_path").join(read, "delivery_id", "left")
     return audited.selectExpr("delivery_id", "file_path", status, "encoding", *per_line)
@@ -106,6 +112,7 @@ def header_mapping(deliveries: DataFrame) -> DataFrame:
     shifted layout shows up: the wrong neighbour is given the decade's name.
     """
     headers = flat_map(current_deliveries(deliveries), _header, ["file_bytes"], ["file_path"], BLOCK_COLUMNS)
+    headers = _per_file(headers.select("file_path", "header"), "headers")
     # One letter per field; replacing from the left without overlap marks each pair's members as 1 and 2.
     opens_decade = "contains(name, '0to') AND NOT contains(name, '9')"
     letters = f"array_join(transform(names, name -> IF({opens_decade}, 'a', 'b')), '')"
