block_measure_means: shuffle the wide hourly rows once, not twice

Symptom: On 0.07 GB of population rows the query wrote and read 462 MB of shuffle.
Evidence: Picking the latest delivery moved all 17 measures twice, 227 MB each time: by block, hour and arrival, then by block and hour. The first shuffle merged under 1% of the rows.
Fix: One window by block and hour now takes the latest delivery and the greatest of its ties. A narrow count finds hot blocks first, and their rows still combine before they move, at the price of a second scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 518 -> 503 s, shuffle 5.19 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.76 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 604 -> 185 MB; at 6 GB of input CPU 2543 -> 1822 s, shuffle 36.37 -> 21.41 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 4.58 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 772 -> 277 MB; with hot keys, at 1 GB of input CPU 569 -> 540 s, shuffle 4.44 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.55 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 470 -> 185 MB.

@@ -46,6 +46,16 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], least_piece: int) -> DataFra
     return rows.sparkSession.createDataFrame(hot, sizes.schema).selectExpr("key.*", "count AS _salts") if hot else None
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that can be shuffled evenly by ``keys``, and those of the hot keys, if any. Counts ``rows`` to tell."""
+    hot = _hot_keys(rows, keys, LEAST_PIECE_ROWS)
+    if hot is None:
+        return rows, None
+    listed = F.broadcast(hot.select(F.struct(*keys).alias("_hot")))
+    is_listed = F.struct(*keys) == F.col("_hot")
+    return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.sql import quoted
 from panelworks.functions.times import HOURS_PER_DAY, calendar_features, elapsed_features, step_time
+from panelworks.operators.joins import split_hot_keys
 from panelworks.panel import PanelSpec
 
-# Pairing every value with its arrival needs only one shuffle but makes rows four times as wide. Beyond this many
-# values two narrow shuffles cost less. Either way rows combine on the map side.
+# Pairing every value with its arrival lets rows combine on the map side but makes them four times as wide. Beyond this
+# many values it costs less to shuffle them as they are.
 _MOST_PAIRED_VALUES = 4
 
 
@@ -25,16 +26,35 @@ class StepRange(NamedTuple):
     last: int
 
 
+def _latest_by_sorting(rows: DataFrame, keys: Sequence[str], values: Sequence[str], arrival: str) -> DataFrame:
+    """``latest_values`` in one shuffle. The frame of a key's first row holds just the rows that arrived with it."""
+    ids = list(map(quoted, keys))
+    over = f"OVER (PARTITION BY {', '.join(ids)} ORDER BY {quoted(arrival)} DESC)"
+    greatest = (f"max({name}) {over} AS {name}" for name in map(quoted, values))
+    return rows.selectExpr(*ids, *greatest, f"row_number() {over} AS _recency").where("_recency = 1").drop("_recency")
+
+
+def _latest_by_combining(rows: DataFrame, keys: Sequence[str], values: Sequence[str], arrival: str) -> DataFrame:
+    """``latest_values`` in two shuffles. Rows combine before each, so a key may come any number of times."""
+    arrivals = rows.groupBy(*keys, arrival).agg(*(F.expr(f"max({name}) AS {name}") for name in map(quoted, values)))
+    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(arrival)))
+    return arrivals.withColumn("_recency", recency).where("_recency = 1").drop("_recency", arrival)
+
+
 def latest_values(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], arrival: str = "received_at"
 ) -> DataFrame:
-    """One row per key: of each value, the one that arrived last, and among those the greatest."""
+    """One row per key: of each value, the one that arrived last, and among those the greatest.
+
+    Rows with many values are shuffled once, as they are. So that no task gets all copies of a hot key, the series (all
+    ``keys`` but the last) are counted first, and the rows of hot ones combine on the map side instead.
+    """
     if len(values) <= _MOST_PAIRED_VALUES:
         latest = (f"max(struct({quoted(arrival)}, {name} AS value)).value AS {name}" for name in map(quoted, values))
         return rows.groupBy(*keys).agg(*map(F.expr, latest))
-    arrivals = rows.groupBy(*keys, arrival).agg(*(F.expr(f"max({name}) AS {name}") for name in map(quoted, values)))
-    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(arrival)))
-    return arrivals.withColumn("_recency", recency).where("_recency = 1").drop("_recency", arrival)
+    ordinary, hot = split_hot_keys(rows, keys[:-1] or keys)
+    latest = _latest_by_sorting(ordinary, keys, values, arrival)
+    return latest if hot is None else latest.union(_latest_by_combining(hot, keys, values, arrival))
 
 
 def select_target(rows: DataFrame, ids: Sequence[str], label: str, alias: str) -> DataFrame:
