baseline_backtest_by_horizon: build the panel once when filling its gaps

Symptom: On 0.07 GB of population rows the query wrote and read 206 MB of shuffle, and scanned its input twice.
Evidence: The halves of the gap fill, for short and for long gaps, each ran their own scan and their own shuffles of 50 and 35 MB. Spark kept an idle alias under the first half of their union only, so it did not see the plans as equal.
Fix: The first half now names its own columns. The alias goes from both, and they share one scan and its shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 556 -> 430 s, shuffle 2.36 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.22 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2295 -> 1532 s, shuffle 14.87 -> 8.47 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 1.34 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 554 -> 419 s, shuffle 2.01 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.24 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -121,7 +121,10 @@ def _stretch(panel: DataFrame, spec: PanelSpec, span: StepRange | None = None) -
     if span:
         ranges.append(f"struct({span.first}L AS _from, _start - 1 AS _to)")
     outer = outer.selectExpr("*", f"inline({array_of(ranges)})")
-    return _short_copies(inner, spec, panel.columns).union(_copies(outer, spec, panel.columns, "_from", "_to", share=True))
+    short = _short_copies(inner, spec, panel.columns)
+    # The halves share the panel's shuffles only if their plans are equal up to there. Spark drops idle aliases from
+    # both, except those that name the union's columns, so the first half names its columns itself.
+    return short.toDF(*short.columns).union(_copies(outer, spec, panel.columns, "_from", "_to", share=True))
 
 
 def _stretch_tails(panel: DataFrame, spec: PanelSpec, steps: int) -> DataFrame:
