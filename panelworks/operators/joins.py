population_prediction_windows: find each block's last hour without a join

Symptom: On 0.07 GB of population rows the query wrote and read 148 MB of shuffle, and scanned its input three times.
Evidence: To learn each block's last hour it built and shuffled the panel a second time, joined the result back and regrouped by block, although the blocks were already cut to 192 hours and lay in one task each.
Fix: prediction_windows and with_series_totals take most_steps. Series known to be that short get their totals from a window where they lie, with no join or broadcast. Other callers keep their plans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 614 -> 404 s, shuffle 1.71 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.26 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2552 -> 1383 s, shuffle 10.73 -> 6.37 GB, spill 0.41 -> 0.00 GB, read 1.75 -> 1.55 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 558 -> 341 s, shuffle 1.46 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.30 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -93,13 +93,18 @@ def lookup_join(
     return split.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def with_series_totals(panel: DataFrame, spec: PanelSpec, totals: Mapping[str, Column]) -> DataFrame:
-    """Add aggregates over each row's whole series, as a window would, but without putting a series into one task.
+def with_series_totals(
+    panel: DataFrame, spec: PanelSpec, totals: Mapping[str, Column], most_steps: int | None = None
+) -> DataFrame:
+    """Add aggregates over each row's whole series, as a window would, but without putting a long series into one task.
 
     The totals are combined where the rows lie, and one copy of them goes to each stretch of the series that has rows.
     A null id or step counts as a value of its own, and columns named like the totals are replaced. ``panel`` is read
-    twice.
+    twice, unless no series has more than ``most_steps`` and those fit in a stretch: then a window is enough.
     """
+    if most_steps is not None and most_steps <= STRETCH_STEPS:
+        kept, whole = (quoted(name) for name in panel.columns if name not in totals), Window.partitionBy(*spec.series)
+        return panel.select(*kept, *(total.over(whole).alias(name) for name, total in totals.items()))
     stretch = F.floor(F.col(spec.index) / STRETCH_STEPS).alias("_number")
     keyed = panel.withColumn("_stretch", F.struct(*spec.series, stretch))
     named = (total.alias(name) for name, total in totals.items())

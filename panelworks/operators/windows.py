@@ -153,13 +153,16 @@ def training_windows(
     )
 
 
-def prediction_windows(panel: DataFrame, spec: PanelSpec, shape: WindowShape) -> DataFrame:
+def prediction_windows(
+    panel: DataFrame, spec: PanelSpec, shape: WindowShape, most_steps: int | None = None
+) -> DataFrame:
     """One sample per series of a panel without gaps: its own last ``horizon`` steps and the history before them.
 
     Gives ``first_prediction_idx``, ``encoder_length``, ``history`` and ``target``. Series that are too short give none.
+    If the series were already cut to their last steps, give that number as ``most_steps`` to spare a second pass.
     """
     ids, index = list(map(quoted, spec.series)), quoted(spec.index)
-    ended = with_series_totals(panel, spec, {"_last": F.max(spec.index)})
+    ended = with_series_totals(panel, spec, {"_last": F.max(spec.index)}, most_steps)
     values = f"sort_array(collect_list(struct({index}, {quoted(spec.target)} AS value))).value AS values"
     tails = ended.where(f"{index} > _last - {shape.longest}").groupBy(*spec.series, "_last")
     tails = tails.agg(F.expr(values), F.expr(f"int(count(*)) - {shape.horizon} AS encoder_length"))

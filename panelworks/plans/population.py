@@ -113,7 +113,9 @@ def population_training_windows(spark: SparkSession, tables: str) -> DataFrame:
 def population_prediction_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Each block's one validation sample: its own last 24 hours and the week before them."""
     totals = _totals(spark, tables)
-    samples = windows.prediction_windows(_filled_panel(totals, HOURLY_WINDOWS.longest), BLOCKS, HOURLY_WINDOWS)
+    samples = windows.prediction_windows(
+        _filled_panel(totals, HOURLY_WINDOWS.longest), BLOCKS, HOURLY_WINDOWS, most_steps=HOURLY_WINDOWS.longest
+    )
     return windows.count_from(samples, _span(totals).first)
 
 
